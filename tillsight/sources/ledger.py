@@ -1,0 +1,26 @@
+"""Remembering which lines have been delivered, so that each one counts once."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillsight.functions.dates import period_of
+from tillsight.sources.versioned import VersionedTable
+
+
+class LineLedger:
+    """The ids of all lines that any load has brought.
+
+    A copy may come at any later time, so no id is ever forgotten. All copies of a line share its
+    ``loaded_at``, so a load is compared only with the ids from its own quarters of loading.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._ids = VersionedTable(spark, path, partition_by=period_of(F.col("loaded_at")))
+
+    def admit(self, load_id: str, rows: DataFrame) -> DataFrame:
+        """Record a load and return one copy of each line that no load before it had.
+
+        Replaying a load returns the same lines again, whatever has been admitted since.
+        """
+        earlier = self._ids.append(load_id, rows.select("line_id", "loaded_at")).earlier
+        return rows.distinct().join(earlier.select("line_id").distinct(), "line_id", "anti")
