@@ -22,7 +22,8 @@ def non_empty_lines(text: str) -> Column:
 
 def split_fields(line: str) -> Column:
     """The unquoted, untrimmed fields of a line. Only lines with a quote need a pattern."""
-    unquoted = f"""replace(regexp_replace(field, r'{_QUOTED_PART}', '$1'), '""', '"')"""
+    inside = f"""replace(regexp_extract(field, r'{_QUOTED_PART}'), '""', '"')"""
+    unquoted = f"{inside} || regexp_replace(field, r'{_QUOTED_PART}', '')"
     return F.expr(
         f"""if(
             contains({line}, '"'),

@@ -5,20 +5,18 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import period_of
 from tillsight.operators import notifications
-from tillsight.sources.storage import child, work_folder
+from tillsight.sources.storage import child
 from tillsight.sources.tables import stream_table
 from tillsight.sources.versioned import VersionedTable
-from tillsight.streaming.runner import run_stream
+from tillsight.streaming.runner import maintain
 
 
 def stream_arrival_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep ``arrivals`` current: one row per uploaded raw file, however often it is announced."""
-    output_dir = output_dir or work_folder(spark, "arrival-stream")
     deliveries = notifications.deliveries(stream_table(spark, data_dir, "upload_events"))
-    run_stream(deliveries, _update_arrivals, output_dir, interval)
-    return VersionedTable(spark, child(output_dir, "arrivals")).read()
+    return maintain("arrivals", deliveries, _update_arrivals, output_dir, interval)
 
 
 def stream_upload_bursts(
@@ -28,10 +26,8 @@ def stream_upload_bursts(
 
     A late message may extend a burst or join two.
     """
-    output_dir = output_dir or work_folder(spark, "burst-stream")
     uploads = notifications.folder_uploads(stream_table(spark, data_dir, "upload_events"))
-    run_stream(uploads, _update_bursts, output_dir, interval)
-    return VersionedTable(spark, child(output_dir, "bursts")).read()
+    return maintain("bursts", uploads, _update_bursts, output_dir, interval)
 
 
 def _update_arrivals(deliveries: DataFrame, load_id: str, output_dir: str) -> None:

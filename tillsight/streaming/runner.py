@@ -4,21 +4,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillsight.sources.storage import child
+from tillsight.sources.storage import child, empty_table, work_folder
+from tillsight.sources.versioned import VersionedTable
 
 # Takes a batch, its load id and the job's output folder.
 BatchHandler = Callable[[DataFrame, str, str], None]
 
 
-def run_stream(
-    arrivals: DataFrame, apply_batch: BatchHandler, output_dir: str, interval: str | None = None
-) -> None:
-    """Apply every new batch, until nothing is left or, with an interval, until stopped.
+def maintain(
+    table: str,
+    arrivals: DataFrame,
+    apply_batch: BatchHandler,
+    output_dir: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Apply every new batch of a stream, and return the table that the batches keep current.
 
-    A batch that was interrupted comes again with the same rows and the same load id. Tables that
-    already took it skip it, so every row is applied exactly once. The checkpoint lies among the
-    tables, because its batch numbers mean nothing without them.
+    Runs until nothing is left or, with an interval, until it is stopped. A batch that was
+    interrupted comes again with the same rows and the same load id. Tables that already took it
+    skip it, so every row is applied exactly once. The checkpoint lies among the tables, because
+    its batch numbers mean nothing without them.
     """
+    spark = arrivals.sparkSession
+    output_dir = output_dir or work_folder(spark, table)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         arrivals.writeStream.foreachBatch(
@@ -32,3 +40,7 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    result = VersionedTable(spark, child(output_dir, table))
+    if not result.loads():
+        apply_batch(empty_table(spark, arrivals.schema), "nothing-arrived", output_dir)
+    return result.read()

@@ -12,10 +12,10 @@ from tillsight.operators.enrich import with_totals
 from tillsight.operators.skew import salted_join
 from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, dated, last_per_key
 from tillsight.sources.ledger import LineLedger
-from tillsight.sources.storage import child, work_folder
+from tillsight.sources.storage import child
 from tillsight.sources.tables import stream_table
 from tillsight.sources.versioned import VersionedTable
-from tillsight.streaming.runner import run_stream
+from tillsight.streaming.runner import maintain
 
 _ROW_CHECKS = ("total_records", "null_dates", "negative_sales", "zero_sales_days")
 
@@ -24,12 +24,10 @@ def stream_monthly_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each chain's ``monthly_summary`` current, counting a redelivered line once."""
-    output_dir = output_dir or work_folder(spark, "monthly-stream")
     days = _arriving_days(spark, data_dir).selectExpr(
         *LOAD_ORDER, *CHAIN, "sale_year", "sale_month", *AREA_TOTALS, TOTAL
     )
-    run_stream(days, _update_monthly_summary, output_dir, interval)
-    sums = VersionedTable(spark, child(output_dir, "monthly_summary")).read()
+    sums = maintain("monthly_summary", days, _update_monthly_summary, output_dir, interval)
     return as_doubles(periods.round_monthly_sums(sums))
 
 
@@ -37,12 +35,10 @@ def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep ``load_quality`` current: the quality checks and their grade for each day of loading."""
-    output_dir = output_dir or work_folder(spark, "quality-stream")
     days = _arriving_days(spark, data_dir).selectExpr(
         *OUTLET, "datum", TOTAL, "date(loaded_at) AS load_date"
     )
-    run_stream(days, _update_load_quality, output_dir, interval)
-    return VersionedTable(spark, child(output_dir, "load_quality")).read()
+    return maintain("load_quality", days, _update_load_quality, output_dir, interval)
 
 
 def stream_underperformance_alerts(
@@ -52,10 +48,8 @@ def stream_underperformance_alerts(
 
     Late and restated rows revise or withdraw alerts.
     """
-    output_dir = output_dir or work_folder(spark, "alert-stream")
     days = dated(_arriving_days(spark, data_dir)).selectExpr(*OUTLET_DAY, *LOAD_ORDER, TOTAL)
-    run_stream(days, _update_alerts, output_dir, interval)
-    return VersionedTable(spark, child(output_dir, "open_alerts")).read()
+    return maintain("open_alerts", days, _update_alerts, output_dir, interval)
 
 
 def _arriving_days(spark: SparkSession, data_dir: str) -> DataFrame:

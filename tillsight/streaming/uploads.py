@@ -16,10 +16,10 @@ from tillsight.operators.enrich import with_totals
 from tillsight.plans import processing
 from tillsight.session import run_together
 from tillsight.sources.csv_folder import watch_csv_folder
-from tillsight.sources.storage import child, staged, work_folder
+from tillsight.sources.storage import child, staged
 from tillsight.sources.tables import has_table, stream_table
 from tillsight.sources.versioned import VersionedTable
-from tillsight.streaming.runner import run_stream
+from tillsight.streaming.runner import maintain
 
 # The tables that the stream maintains, and which of an outlet's files each of them shows.
 PUBLISHED_TABLES = {
@@ -38,24 +38,18 @@ def upload_triggered_etl_stream(
     ``data_dir`` holds the ``sales_files`` table, or else is watched for CSV files in a folder for
     each outlet. Returns each outlet's runs, and the files that its report and tables come from.
     """
-    output_dir = output_dir or work_folder(spark, "upload-stream")
     if has_table(spark, data_dir, "sales_files"):
         files = stream_table(spark, data_dir, "sales_files")
     else:
         files = watch_csv_folder(spark, data_dir)
-    run_stream(files, _process_uploads, output_dir, interval)
-    return (
-        _table(spark, output_dir, "outlet_runs")
-        .read()
-        .selectExpr(
-            *OUTLET,
-            "runs",
-            "failed_runs",
-            "newest.file_id AS report_file_id",
-            "published.file_id AS published_file_id",
-            "published.total_records AS published_rows",
-            "double(published.baseline_sales) AS published_sales",
-        )
+    return maintain("outlet_runs", files, _process_uploads, output_dir, interval).selectExpr(
+        *OUTLET,
+        "runs",
+        "failed_runs",
+        "newest.file_id AS report_file_id",
+        "published.file_id AS published_file_id",
+        "published.total_records AS published_rows",
+        "double(published.baseline_sales) AS published_sales",
     )
 
 
