@@ -10,6 +10,7 @@ from urllib.parse import unquote_plus
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tillsight.config import AREA_TOTALS
 from tillsight.functions import csv_text, dates, exact, labels, object_keys, therapy
@@ -85,8 +86,8 @@ def test_fields_split_as_in_the_csv_module(spark):
 
 def test_numbers_must_be_plain_decimals(spark):
     texts = ["3", "-3.9", "007", "2147483648", "3.", ".5", "+1", "1e3", "3,5", "NaN", "３", "3\n", None]
-    assert evaluate(spark, csv_text.plain_decimal("t", "DOUBLE"), t=texts) == [3, -3.9, 7, 2**31] + [None] * 9
-    assert evaluate(spark, csv_text.whole_number("t"), t=texts) == [3, -3, 7] + [None] * 10
+    assert evaluate(spark, csv_text.plain_decimal(F.col("t"), "DOUBLE"), t=texts) == [3, -3.9, 7, 2**31] + [None] * 9
+    assert evaluate(spark, csv_text.whole_number(F.col("t")), t=texts) == [3, -3, 7] + [None] * 10
 
 
 def test_keys_decode_as_in_urllib(spark):

@@ -48,5 +48,5 @@ def test_ranks_equal_those_of_a_single_window(amounts):
 
 
 def test_medians_equal_the_built_in(amounts):
-    expected = amounts.groupBy("key").agg(F.median("amount"))
+    expected = amounts.groupBy("key").agg(F.count("*"), F.median("amount"))
     assert sorted(medians(amounts, ["key"], "amount").collect()) == sorted(expected.collect())

@@ -39,17 +39,16 @@ def header_names(line: str) -> Column:
     return F.transform(split_fields(line), lambda name: F.lower(F.trim(name)))
 
 
-def is_plain_decimal(text: str) -> Column:
+def is_plain_decimal(text: Column) -> Column:
     """Whether the text is an optional minus, digits, and optionally a point and more digits."""
-    return F.expr(f"{text} RLIKE r'{_PLAIN_DECIMAL}'")
+    return text.rlike(_PLAIN_DECIMAL)
 
 
-def plain_decimal(text: str, number_type: str) -> Column:
+def plain_decimal(text: Column, number_type: str) -> Column:
     """The text as a number if it is a plain decimal that fits the type, else null."""
-    return F.when(is_plain_decimal(text), F.expr(f"try_cast({text} AS {number_type})"))
+    return F.when(is_plain_decimal(text), text.try_cast(number_type))
 
 
-def whole_number(text: str) -> Column:
+def whole_number(text: Column) -> Column:
     """A plain decimal with its fraction cut off, so that ``3.0`` is month 3; else null."""
-    whole_part = f"substring_index({text}, '.', 1)"
-    return F.when(is_plain_decimal(text), F.expr(f"try_cast({whole_part} AS INT)"))
+    return F.when(is_plain_decimal(text), F.substring_index(text, ".", 1).try_cast("INT"))

@@ -2,15 +2,21 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import AREA_COLUMNS, THERAPY_AREAS, TherapyArea
+from tillsight.functions.exact import fast_sum
 
 
-def area_sums() -> list[Column]:
+def area_sums(days: DataFrame) -> list[Column]:
     """Aggregates: each area's exact sales over the days of a group, named after the area."""
-    return [F.expr(f"sum({area.total}) AS {area.column}") for area in THERAPY_AREAS]
+    return [fast_sum(days, area.total).alias(area.column) for area in THERAPY_AREAS]
+
+
+def area_day_counts() -> list[Column]:
+    """Aggregates: on how many days each area has a total, named ``<area>_days``."""
+    return [F.expr(f"count({area.total}) AS {area.column}_days") for area in THERAPY_AREAS]
 
 
 def dominant_therapy() -> Column:

@@ -9,9 +9,9 @@ and say nothing about demand, so they are skipped.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import AREA_TOTALS, OUTLET, THERAPY_AREAS
+from tillsight.config import AREA_TOTALS, OUTLET
 from tillsight.functions.exact import ratio
-from tillsight.functions.therapy import area_sums, one_row_per_area
+from tillsight.functions.therapy import area_day_counts, area_sums, one_row_per_area
 from tillsight.operators.versions import current_days
 from tillsight.sources.storage import materialise
 
@@ -48,11 +48,10 @@ def backtest(rows: DataFrame, year: int, months: int) -> DataFrame:
 
 def _monthly_series(rows: DataFrame, year: int) -> DataFrame:
     """Monthly sales and days of the outlets and areas with enough history before the year."""
-    counts = (F.expr(f"count({area.total}) AS {area.column}_days") for area in THERAPY_AREAS)
+    days = current_days(rows, *AREA_TOTALS)
     return (
-        current_days(rows, *AREA_TOTALS)
-        .groupBy(*OUTLET, F.expr("year(day) AS year"), F.expr("month(day) AS month"))
-        .agg(*area_sums(), *counts)
+        days.groupBy(*OUTLET, F.expr("year(day) AS year"), F.expr("month(day) AS month"))
+        .agg(*area_sums(days), *area_day_counts())
         .select(*OUTLET, "year", "month", one_row_per_area(sales="{area}", days="{area}_days"))
         .withColumns(
             {

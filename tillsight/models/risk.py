@@ -18,7 +18,7 @@ from tillsight.functions.exact import underperforms
 from tillsight.operators.day_series import over_earlier_days
 from tillsight.operators.enrich import BASELINE_COLUMNS
 from tillsight.operators.versions import OUTLET_DAY, current_days
-from tillsight.sources.storage import materialise
+from tillsight.sources.storage import materialise, staged
 
 LEAD_DAYS = 7
 MIN_HISTORY_DAYS = 100
@@ -77,14 +77,14 @@ def _fit(history: DataFrame) -> Column:
     prior = history.sparkSession.range(2, numPartitions=1).selectExpr(
         *(f"0D AS {feature}" for feature in FEATURES), "id = 1 AS underperformed", "1L AS days"
     )
-    # The grid bounds the number of cells. In one sorted partition they add up the same every time.
-    examples = cells.unionByName(prior).repartition(1).sortWithinPartitions(*cells.columns)
-    model = LogisticRegression(weightCol="days", regParam=1e-4, tol=1e-5).fit(
-        examples.select(
+    # The grid bounds the number of cells. In one sorted file they add up the same every time.
+    in_order = cells.unionByName(prior).repartition(1).sortWithinPartitions(*cells.columns)
+    with staged(in_order, "risk-cells") as counted:
+        examples = counted.select(
             array_to_vector(F.array(*FEATURES)).alias("features"),
             F.expr("double(underperformed) AS label"),
             "days",
         )
-    )
-    terms = (F.col(feature) * float(weight) for feature, weight in zip(FEATURES, model.coefficients))
+        model = LogisticRegression(weightCol="days", regParam=1e-4, tol=1e-5).fit(examples)
+    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

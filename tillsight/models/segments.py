@@ -42,7 +42,7 @@ def mix_segments(days: DataFrame) -> DataFrame:
 
 
 def _shares(days: DataFrame) -> DataFrame:
-    sums = days.where(f"{TOTAL} IS NOT NULL").groupBy(*OUTLET).agg(*area_sums())
+    sums = days.where(f"{TOTAL} IS NOT NULL").groupBy(*OUTLET).agg(*area_sums(days))
     revenue = " + ".join(AREA_COLUMNS)
     shares = (ratio(area, revenue).alias(share) for area, share in zip(AREA_COLUMNS, SHARES))
     return sums.where(f"{revenue} > 0").select(*OUTLET, *shares)

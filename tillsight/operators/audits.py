@@ -67,18 +67,35 @@ def calendar_mismatches(rows: DataFrame) -> DataFrame:
 
 
 def missing_day_gaps(rows: DataFrame) -> DataFrame:
-    """The runs of unreported days between an outlet's first and last reported day."""
-    reported = dated(rows).selectExpr(*OUTLET_DAY).distinct()
+    """The runs of unreported days between an outlet's first and last reported day.
+
+    Reported days are shuffled as bits, 64 days to a number. Only those without a reported
+    neighbour on both sides can border on a gap, so only they are unpacked again.
+    """
+    blocks = (
+        dated(rows)
+        .groupBy(*OUTLET, F.expr("shiftright(unix_date(day), 6) AS block"))
+        .agg(F.expr("bit_or(shiftleft(1L, unix_date(day) & 63)) AS reported"))
+    )
+    borders = (
+        blocks.selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(reported & ~(reported << 1 & reported >>> 1), bit) = 1")
+        .selectExpr(
+            *OUTLET,
+            "date_from_unix_date(64 * block + bit) AS day",
+            "getbit(reported << 1, bit) = 0 AS opens_run",
+        )
+    )
     previous = F.lag("day").over(Window.partitionBy(*OUTLET).orderBy("day"))
     return (
-        reported.withColumn("previous", previous)
+        borders.withColumn("previous", previous)
+        .where("opens_run AND day > previous + 1")
         .selectExpr(
             *OUTLET,
             "previous + 1 AS first_missing",
             "day - 1 AS last_missing",
             "date_diff(day, previous) - 1 AS missing_days",
         )
-        .where("missing_days > 0")
     )
 
 

@@ -7,7 +7,7 @@ from tillsight.config import ALERT_PCT, AREA_TOTALS, CHAIN, OUTLET, THERAPY_AREA
 from tillsight.functions.dates import quarter_of
 from tillsight.functions.exact import growth_percent, mean, ratio, rounded_ratio, underperforms
 from tillsight.functions.therapy import one_row_per_area
-from tillsight.operators.enrich import BASELINE_COLUMNS, with_performance_flag
+from tillsight.operators.enrich import BASELINE_COLUMNS, flag_performance
 from tillsight.operators.periods import in_month_before
 from tillsight.operators.versions import current_days
 
@@ -39,8 +39,9 @@ def trailing_baseline_flags(rows: DataFrame, span_days: int = 90) -> DataFrame:
             "baseline_days": over_earlier_days(F.count(TOTAL), span_days, 1).cast("int"),
         }
     )
-    flagged = with_performance_flag(days.withColumn("baseline", ratio(*BASELINE_COLUMNS)))
-    return flagged.drop("baseline_sales")
+    return flag_performance(
+        days.withColumns({"days": F.col("baseline_days"), "baseline": ratio(*BASELINE_COLUMNS)})
+    ).withColumnRenamed("days", "baseline_days")
 
 
 def underperforming_spells(rows: DataFrame, min_days: int = 7) -> DataFrame:
@@ -141,7 +142,6 @@ def like_for_like_yoy(rows: DataFrame) -> DataFrame:
         .selectExpr(
             *OUTLET, *CHAIN, TOTAL, "year(day) AS year", "100 * month(day) + day(day) AS date_in_year"
         )
-        .repartition(*OUTLET)
         .withColumns(
             {"prev_year": F.lag("year").over(same_date), "prev_total": F.lag(TOTAL).over(same_date)}
         )

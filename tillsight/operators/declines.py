@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import AREA_COLUMNS, OUTLET, THERAPY_AREAS, TOTAL
+from tillsight.config import AREA_COLUMNS, OUTLET, TOTAL
 from tillsight.functions.dates import month_number
 from tillsight.functions.exact import percent, ratio, rounded_mean
-from tillsight.functions.therapy import area_sums, lowest_area, one_row_per_area
+from tillsight.functions.therapy import area_day_counts, area_sums, lowest_area, one_row_per_area
 from tillsight.operators.dashboard import WORST_MONTHS
 from tillsight.operators.periods import HAS_MONTH, in_month_before, per_month, per_year
 from tillsight.operators.reports import mom_report
@@ -17,7 +17,7 @@ def decline_attribution(days: DataFrame) -> DataFrame:
 
     Only days with all amounts count, so that the areas' changes add up to the total change.
     """
-    months = per_month(days.where(f"{TOTAL} IS NOT NULL"), OUTLET).agg(*area_sums())
+    months = per_month(days.where(f"{TOTAL} IS NOT NULL"), OUTLET).agg(*area_sums(days))
     changes = months.withColumns(
         {area: F.col(area) - in_month_before(area, OUTLET) for area in AREA_COLUMNS}
     )
@@ -43,10 +43,9 @@ def decline_attribution(days: DataFrame) -> DataFrame:
 def therapy_decline_streaks(days: DataFrame, min_months: int = 3) -> DataFrame:
     """Runs of calendar months in which an area's mean daily sales fell every month."""
     series = (*OUTLET, "therapy")
-    counts = (F.expr(f"count({area.total}) AS {area.column}_days") for area in THERAPY_AREAS)
     levels = (
         per_month(days, OUTLET)
-        .agg(*area_sums(), *counts)
+        .agg(*area_sums(days), *area_day_counts())
         .select(*OUTLET, "year", "month", one_row_per_area(sales="{area}", days="{area}_days"))
     )
     falling = levels.withColumns(

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from tillsight.config import AREA_TOTALS, THERAPY_AREAS, TOTAL
 from tillsight.functions.dates import day_type_of, quarter_of
-from tillsight.functions.exact import underperforms
+from tillsight.functions.exact import fast_sum, underperforms
 from tillsight.functions.therapy import dominant_therapy
 from tillsight.operators.skew import salted_join
 
 UNDERPERFORMING, ON_TRACK = "Underperforming", "On Track"
-IS_UNDERPERFORMING = f"performance_flag = '{UNDERPERFORMING}'"
+# A mean daily total, kept as a sum and a count so that comparisons with it are exact.
 BASELINE_COLUMNS = ("baseline_sales", "baseline_days")
 
 
 def with_totals(rows: DataFrame) -> DataFrame:
     """Add each therapy area's total and the day's total. A missing amount makes its sums null."""
-    areas = (f"{' + '.join(area.codes)} AS {area.total}" for area in THERAPY_AREAS)
-    return rows.selectExpr("*", *areas).selectExpr("*", f"{' + '.join(AREA_TOTALS)} AS {TOTAL}")
+    areas = (f"{_added(area.codes)} AS {area.total}" for area in THERAPY_AREAS)
+    return rows.selectExpr("*", *areas).selectExpr("*", f"{_added(AREA_TOTALS)} AS {TOTAL}")
 
 
 def classify(rows: DataFrame) -> DataFrame:
@@ -34,27 +34,33 @@ def classify(rows: DataFrame) -> DataFrame:
 
 
 def sales_baselines(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The mean daily total, kept as a sum and a count so that comparisons with it are exact."""
+    """Each key's baseline, the mean of its totals, and its number of records."""
     return days.groupBy(*by).agg(
-        F.expr(f"sum({TOTAL}) AS baseline_sales"), F.expr(f"count({TOTAL}) AS baseline_days")
+        fast_sum(days, TOTAL).alias("baseline_sales"),
+        F.expr(f"count({TOTAL}) AS baseline_days"),
+        F.expr("count(*) AS total_records"),
     )
 
 
 def with_baseline(days: DataFrame, baselines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each day the baseline of its key. Days whose key has no baseline row are left out."""
-    if by:
-        return salted_join(days, baselines.selectExpr(*by, *BASELINE_COLUMNS), by)
-    baseline = baselines.selectExpr(f"struct({', '.join(BASELINE_COLUMNS)})").scalar()
-    return days.withColumn("baseline", baseline).selectExpr("* EXCEPT (baseline)", "baseline.*")
+    if not by:
+        baseline = baselines.selectExpr(f"struct({', '.join(BASELINE_COLUMNS)})").scalar()
+        return days.withColumn("baseline", baseline).selectExpr("* EXCEPT (baseline)", "baseline.*")
+    facts = baselines.selectExpr(*by, *BASELINE_COLUMNS, "total_records")
+    joined = salted_join(days, facts, by, row_count="total_records")
+    return joined.selectExpr(*(f"`{column}`" for column in days.columns), *BASELINE_COLUMNS)
 
 
-def with_performance_flag(days: DataFrame) -> DataFrame:
-    """Flag days against the baseline they carry. Without a total or baseline a day is on track."""
-    below = underperforms(TOTAL, *BASELINE_COLUMNS)
-    return days.withColumn("performance_flag", F.when(below, UNDERPERFORMING).otherwise(ON_TRACK))
+def flag_performance(days: DataFrame) -> DataFrame:
+    """Replace the baseline that days carry with a flag. Without a total or mean it is On Track."""
+    flag = F.when(underperforms(TOTAL, *BASELINE_COLUMNS), UNDERPERFORMING).otherwise(ON_TRACK)
+    return days.withColumn("performance_flag", flag).drop(*BASELINE_COLUMNS)
 
 
-def enrich(rows: DataFrame, by: Sequence[str] = (), baselines: DataFrame | None = None) -> DataFrame:
+def enrich(
+    rows: DataFrame, by: Sequence[str] = (), baselines: DataFrame | None = None
+) -> DataFrame:
     """Classify rows and flag them against their key's mean, keeping all raw columns.
 
     Pass ``baselines`` if they are already known, to save the pass that computes them.
@@ -62,5 +68,12 @@ def enrich(rows: DataFrame, by: Sequence[str] = (), baselines: DataFrame | None
     days = classify(rows)
     if baselines is None:
         baselines = sales_baselines(days, by)
-    flagged = with_performance_flag(with_baseline(days, baselines, by))
-    return flagged.selectExpr(*(f"`{column}`" for column in days.columns), "performance_flag")
+    return flag_performance(with_baseline(days, baselines, by))
+
+
+def _added(columns: Sequence[str]) -> str:
+    """SQL that adds columns in pairs, as a decimal's type grows by a digit with each level."""
+    if len(columns) == 1:
+        return columns[0]
+    half = len(columns) // 2
+    return f"({_added(columns[:half])} + {_added(columns[half:])})"

@@ -64,7 +64,8 @@ def sample_lines(rows: DataFrame) -> DataFrame:
 def revenue_from_sample(rows: DataFrame, sample: DataFrame) -> DataFrame:
     """Yearly revenue and shares per therapy area, scaled up from :func:`sample_lines`."""
     lines = per_year(rows).agg(F.expr("count(DISTINCT line_id) AS lines"))
-    sums = per_year(with_totals(sample)).agg(F.expr("count(*) AS sampled_lines"), *area_sums())
+    days = with_totals(sample)
+    sums = per_year(days).agg(F.expr("count(*) AS sampled_lines"), *area_sums(days))
     years = lines.join(sums, "year", "left").fillna(0, ["sampled_lines", *AREA_COLUMNS])
     return (
         years.select("*", one_row_per_area(sales="{area}"))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import AREA_COLUMNS, CONCENTRATION_PCT, PRODUCT_CODES, TOTAL
-from tillsight.functions.exact import percent
+from tillsight.functions.exact import fast_sum, percent
 from tillsight.functions.therapy import area_sums, highest_area, one_row_per_area
 from tillsight.operators.periods import mom_trends, per_month, per_year
 
 
 def therapy_mom_trends(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Month-over-month growth of each therapy area."""
-    months = per_month(days, by).agg(*area_sums())
+    months = per_month(days, by).agg(*area_sums(days))
     areas = months.select(*by, "year", "month", one_row_per_area(monthly_sales="round({area}, 2)"))
     series = [*by, "therapy"]
     return mom_trends(areas.selectExpr(*series, "year", "month", "monthly_sales"), series)
@@ -33,15 +33,18 @@ def dominant_therapy_days(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def product_code_revenue(rows: DataFrame, therapy_map: DataFrame) -> DataFrame:
     """Yearly revenue and missing amounts per product code, with its share of its mapped area."""
-    codes = ", ".join(
-        f"struct('{code.upper()}' AS product_code, sum({code}) AS sales, "
-        f"count_if({code} IS NULL) AS null_amounts)"
+    codes = (
+        F.struct(
+            F.expr(f"'{code.upper()}' AS product_code"),
+            fast_sum(rows, code).alias("sales"),
+            F.expr(f"count_if({code} IS NULL) AS null_amounts"),
+        )
         for code in PRODUCT_CODES
     )
     same_area = Window.partitionBy("year", "therapy")
     return (
         per_year(rows)
-        .agg(F.expr(f"array({codes}) AS codes"))
+        .agg(F.array(*codes).alias("codes"))
         .selectExpr("year", "inline(codes)")
         .join(therapy_map, "product_code", "left")
         .withColumn("area_sales", F.sum("sales").over(same_area))
@@ -76,4 +79,4 @@ def with_top_area(sums: DataFrame) -> DataFrame:
 
 def concentration_risk(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """For each year with revenue, whether one therapy area brought more than half of it."""
-    return with_top_area(per_year(days, by).agg(*area_sums())).where("total_revenue > 0")
+    return with_top_area(per_year(days, by).agg(*area_sums(days))).where("total_revenue > 0")

@@ -117,7 +117,7 @@ def upload_bursts(uploads: DataFrame) -> DataFrame:
         .select("folder", "slot", "burst")
     )
     per_file = (
-        salted_join(slotted, slots, ("folder", "slot"))
+        salted_join(slotted, slots, ("folder", "slot"), "left")
         .groupBy("folder", "burst", "escaped_key")
         .agg(
             F.expr("min(event_time) AS first_upload"),

@@ -62,7 +62,8 @@ def chain_peer_shortfall(days: DataFrame) -> DataFrame:
     """Per outlet and month, the days that underperformed against the chain's median day."""
     chain_month = (*CHAIN, "sale_year", "sale_month")
     counted = days.where(f"chain_id IS NOT NULL AND {HAS_MONTH} AND {TOTAL} IS NOT NULL")
-    compared = salted_join(counted, medians(counted, chain_month, TOTAL), chain_month)
+    typical = medians(counted, chain_month, TOTAL)
+    compared = salted_join(counted, typical, chain_month, "left", row_count="group_size")
     return per_month(compared, (*CHAIN, *OUTLET)).agg(
         F.expr("any_value(median) AS chain_median"),
         F.expr("count(*) AS days"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.config import AREA_COLUMNS, STRONG_GROWTH_PCT, TOTAL
 from tillsight.functions.dates import month_number, quarter_of
-from tillsight.functions.exact import growth_percent
+from tillsight.functions.exact import fast_sum, growth_percent
 from tillsight.functions.therapy import area_sums
 
 HAS_YEAR = "sale_year IS NOT NULL"
@@ -44,7 +44,9 @@ def in_month_before(value: str, by: Sequence[str]) -> Column:
 def monthly_sums(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Unrounded sales per supplied month, in total and per area, and the number of days."""
     return per_supplied_month(days, by).agg(
-        F.expr(f"sum({TOTAL}) AS monthly_sales"), *area_sums(), F.expr("count(*) AS trading_days")
+        fast_sum(days, TOTAL).alias("monthly_sales"),
+        *area_sums(days),
+        F.expr("count(*) AS trading_days"),
     )
 
 

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import MIN_RECORDS, TOTAL, ZERO_SALES_WARNING_DAYS
+from tillsight.config import FILE, MIN_RECORDS, OUTLET, TOTAL, ZERO_SALES_WARNING_DAYS
 from tillsight.functions.dates import parse_day
 from tillsight.functions.exact import rounded_ratio, underperforms
 from tillsight.operators.enrich import BASELINE_COLUMNS, sales_baselines, with_baseline
@@ -45,26 +45,29 @@ def row_checks() -> list[Column]:
     ]
 
 
-def check_runs(days: DataFrame, by: Sequence[str] = (), runs: DataFrame | None = None) -> DataFrame:
-    """One row per run with a column for each check, the sales baseline and the gate's ``outcome``.
+def check_runs(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per run with a column for each check, the baseline and the gate's ``outcome``."""
+    compared = with_baseline(days, sales_baselines(days, by), by)
+    measured = compared.groupBy(*by).agg(*row_checks(), *_baseline_checks())
+    return _graded(_with_dates(measured, days, by))
 
-    ``runs`` lists the keys of all runs, where some may have no rows at all.
+
+def check_files(days: DataFrame, files: DataFrame) -> DataFrame:
+    """As :func:`check_runs` with a run for each of the ``files``, even one without any days.
+
+    A file is a single value of a single row, so it is known to fit into one task. That allows one
+    pass and one shuffle, and spares parsing the files again for the comparison with their mean.
     """
-    measured = (
-        with_baseline(days, sales_baselines(days, by), by)
-        .groupBy(*by)
-        .agg(
-            *row_checks(),
-            F.count_if(underperforms(TOTAL, *BASELINE_COLUMNS)).alias("underperforming_days"),
-            *(F.expr(f"any_value({column}) AS {column}") for column in BASELINE_COLUMNS),
-        )
+    file = Window.partitionBy(*FILE)
+    compared = days.withColumns(
+        {"baseline_sales": F.sum(TOTAL).over(file), "baseline_days": F.count(TOTAL).over(file)}
     )
-    checked = _with_date_checks(measured, days, by)
-    if runs is not None:
-        checked = runs.join(checked, list(by), "left").fillna(0, [*_COUNTS, "baseline_days"])
-    return checked.withColumns(
-        {"avg_daily_sales": rounded_ratio(*BASELINE_COLUMNS, 2), "outcome": _outcome()}
+    measured = (
+        compared.withColumn("day", parse_day("datum"))
+        .groupBy(*FILE)
+        .agg(*row_checks(), *_baseline_checks(), _dates("size(collect_set(struct(datum)))"))
     )
+    return _graded(files.join(measured, list(FILE), "left"))
 
 
 def report(runs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -81,9 +84,9 @@ def status_counts(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     No graded check needs the mean, so this is cheaper than :func:`check_runs`.
     """
-    checked = _with_date_checks(days.groupBy(*by).agg(*row_checks()), days, by)
+    checked = _graded(_with_dates(days.groupBy(*by).agg(*row_checks()), days, by))
     tally = {"passed": "PASS", "failed": "FAIL", "warnings": "WARN"}
-    return checked.withColumn("outcome", _outcome()).selectExpr(
+    return checked.selectExpr(
         *by,
         *(
             f"size(filter(array({_ALL_STATUSES}), status -> status = '{status}')) AS {column}"
@@ -107,31 +110,42 @@ def worst_status() -> Column:
     )
 
 
-def _outcome() -> Column:
-    failures = " ".join(f"WHEN {check} > 0 THEN '{check}'" for check in CRITICAL_CHECKS)
-    return F.expr(
-        f"CASE {failures} WHEN total_records < {MIN_RECORDS} THEN '{TOO_FEW_RECORDS}' "
-        f"ELSE '{PASSED}' END"
-    )
+def _baseline_checks() -> list[Column]:
+    """Aggregates over days that carry their run's baseline."""
+    sales, days = (f"any_value({column})" for column in BASELINE_COLUMNS)
+    return [
+        F.count_if(underperforms(TOTAL, *BASELINE_COLUMNS)).alias("underperforming_days"),
+        rounded_ratio(sales, days, 2).alias("avg_daily_sales"),
+        F.expr(f"{sales} AS baseline_sales"),
+        F.expr(f"{days} AS baseline_days"),
+    ]
+
 
+def _dates(texts: str) -> Column:
+    """Aggregate: a run's number of distinct date texts, and its first and last day."""
+    return F.expr(f"struct({texts} AS texts, min(day) AS first, max(day) AS last) AS dates")
 
-def _with_date_checks(measured: DataFrame, days: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the duplicates and the date range. Only keys and date texts are shuffled for them.
+
+def _with_dates(measured: DataFrame, days: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each run's ``dates``. Only keys and date texts are shuffled for them.
 
     A date is a duplicate within one outlet, also in a run that spans many outlets.
     """
-    sender = [key for key in days.columns if key in (*by, "outlet_id")]
-    dates = (
-        days.selectExpr(*sender, "datum")
-        .distinct()
-        .withColumn("day", parse_day("datum"))
-        .groupBy(*by)
-        .agg(F.expr("struct(count(*) AS texts, min(day) AS first, max(day) AS last) AS dates"))
-    )
-    both = measured.join(dates, list(by)) if by else measured.withColumn("dates", dates.scalar())
-    return both.selectExpr(
+    sender = [key for key in days.columns if key in (*by, *OUTLET)]
+    texts = days.selectExpr(*sender, "datum").distinct().withColumn("day", parse_day("datum"))
+    dates = texts.groupBy(*by).agg(_dates("count(*)"))
+    return measured.join(dates, list(by)) if by else measured.withColumn("dates", dates.scalar())
+
+
+def _graded(measured: DataFrame) -> DataFrame:
+    checked = measured.selectExpr(
         "* EXCEPT (dates)",
         "total_records - dates.texts AS duplicate_dates",
         "dates.first AS date_range_start",
         "dates.last AS date_range_end",
     )
+    failures = " ".join(f"WHEN {check} > 0 THEN '{check}'" for check in CRITICAL_CHECKS)
+    too_few = f"WHEN total_records < {MIN_RECORDS} THEN '{TOO_FEW_RECORDS}'"
+    outcome = F.expr(f"CASE {failures} {too_few} ELSE '{PASSED}' END")
+    counts = [count for count in _COUNTS if count in checked.columns]
+    return checked.fillna(0, counts).withColumn("outcome", outcome)

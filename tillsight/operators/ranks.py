@@ -22,26 +22,30 @@ def with_rank(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     Keys and values must not be null.
     """
     ranks = _value_positions(rows, by, value).selectExpr(
-        *by, value, "int(group_size - up_to + 1) AS rank", "group_size"
+        *by, value, "occurrences", "int(group_size - up_to + 1) AS rank", "group_size"
     )
-    return salted_join(rows, ranks, [*by, value])
+    ranked = salted_join(rows, ranks, [*by, value], "left", row_count="occurrences")
+    return ranked.drop("occurrences")
 
 
 def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``median``: the middle value, or the mean of the two middle values.
+    """Each ``group_size`` and ``median``: the middle value, or the mean of the two in the middle.
 
     Keys and values must not be null.
     """
     middle = _value_positions(rows, by, value).where(
         "2 * up_to >= group_size AND 2 * (up_to - occurrences) <= group_size"
     )
-    return middle.groupBy(*by).agg(F.expr(f"(min({value}) + max({value})) * 0.5BD AS median"))
+    median = F.expr(f"(min({value}) + max({value})) * 0.5BD AS median")
+    return middle.groupBy(*by, "group_size").agg(median)
 
 
 def _value_positions(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per distinct value: its occurrences, the rows ``up_to`` and including it, the group size."""
     counts = rows.groupBy(*by, value).agg(F.expr("count(*) AS occurrences"))
-    banded = counts.withColumn("band", F.expr(f"floor(double({value}) / {BAND_WIDTH})"))
+    # A band that can't be null adds no filter to the join, so both of its sides share the counts.
+    band = F.expr(f"coalesce(floor(double({value}) / {BAND_WIDTH}), 0)")
+    banded = counts.withColumn("band", band)
     group = Window.partitionBy(*by)
     lower_bands = group.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     bands = (

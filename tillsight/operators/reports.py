@@ -1,17 +1,45 @@
-"""The business reports. Each starts with one aggregation that leaves a few rows per key and year."""
+"""The business reports. Each starts with an aggregation that leaves few rows per key and year."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import ALERT_PCT, AREA_COLUMNS, TOTAL
-from tillsight.functions.exact import growth_percent, percent, rounded_mean, rounded_ratio
+from tillsight.config import ALERT_PCT, AREA_COLUMNS, AREA_TOTALS, TOTAL
+from tillsight.functions.exact import fast_sum, growth_percent, percent, rounded_ratio
 from tillsight.functions.therapy import area_sums, one_row_per_area
-from tillsight.operators.enrich import IS_UNDERPERFORMING
+from tillsight.operators.enrich import UNDERPERFORMING
 from tillsight.operators.periods import in_previous_present, per_month, per_year, with_mom_growth
 
 
+def condense(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sum enriched days into a few rows per month, from which all reports here come out the same.
+
+    Several reports then share one pass over the days.
+    """
+    classes = ("sale_year", "sale_month", "quarter", "day_type", "performance_flag")
+    return _tallied(days).groupBy(*by, *classes).agg(
+        *(fast_sum(days, amount).alias(amount) for amount in (TOTAL, *AREA_TOTALS)),
+        F.expr("sum(total_days) AS total_days"),
+        F.expr("sum(days_with_total) AS days_with_total"),
+        F.expr("max(peak_sales) AS peak_sales"),
+        F.expr("min(lowest_sales) AS lowest_sales"),
+    )
+
+
+def _tallied(days: DataFrame) -> DataFrame:
+    """Single days in the shape of condensed ones, which pass unchanged."""
+    if "total_days" in days.columns:
+        return days
+    return days.selectExpr(
+        "*",
+        "1L AS total_days",
+        f"bigint({TOTAL} IS NOT NULL) AS days_with_total",
+        f"{TOTAL} AS peak_sales",
+        f"{TOTAL} AS lowest_sales",
+    )
+
+
 def yoy_growth(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Annual sales with their growth. The first year stays, without a comparison."""
     years = per_year(days, by).agg(F.expr(f"round(sum({TOTAL}), 2) AS annual_sales"))
@@ -27,7 +55,7 @@ def with_yoy_growth(years: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def revenue_by_year_therapy(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Yearly revenue with one row per therapy area."""
-    years = per_year(days, by).agg(*area_sums())
+    years = per_year(days, by).agg(*area_sums(days))
     return years.select(*by, "year", one_row_per_area(total_revenue="round({area}, 2)"))
 
 
@@ -52,11 +80,11 @@ def mom_report(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def weekend_pattern(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The average, best and worst day of each year, for weekdays and weekends."""
-    return per_year(days, by, "day_type").agg(
-        rounded_mean(TOTAL).alias("avg_daily_sales"),
-        F.expr(f"round(max({TOTAL}), 2) AS peak_sales"),
-        F.expr(f"round(min({TOTAL}), 2) AS lowest_sales"),
-        F.expr("count(*) AS total_days"),
+    return per_year(_tallied(days), by, "day_type").agg(
+        rounded_ratio(f"sum({TOTAL})", "sum(days_with_total)", 2).alias("avg_daily_sales"),
+        F.expr("round(max(peak_sales), 2) AS peak_sales"),
+        F.expr("round(min(lowest_sales), 2) AS lowest_sales"),
+        F.expr("sum(total_days) AS total_days"),
     )
 
 
@@ -69,11 +97,11 @@ def quarterly_rank(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def quarterly_figures(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per quarter of flagged days: unrounded ``sales`` and area sums, and the bad days' share."""
-    quarters = per_year(days, by, "quarter").agg(
-        F.expr(f"sum({TOTAL}) AS sales"),
-        *area_sums(),
-        F.expr("count(*) AS total_days"),
-        F.expr(f"count_if({IS_UNDERPERFORMING}) AS bad_days"),
+    quarters = per_year(_tallied(days), by, "quarter").agg(
+        fast_sum(days, TOTAL).alias("sales"),
+        *area_sums(days),
+        F.expr("sum(total_days) AS total_days"),
+        F.expr(f"sum(if(performance_flag = '{UNDERPERFORMING}', total_days, 0)) AS bad_days"),
     )
     return quarters.withColumn("pct_underperforming", percent("bad_days", "total_days"))
 
@@ -90,7 +118,7 @@ def underperformance_alerts(days: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def revenue_share(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each therapy area's revenue over all time, and its share of all four."""
-    sums = days.groupBy(*by).agg(*area_sums()).fillna(0, AREA_COLUMNS)
+    sums = days.groupBy(*by).agg(*area_sums(days)).fillna(0, AREA_COLUMNS)
     areas = sums.select(
         *by, F.expr(f"{' + '.join(AREA_COLUMNS)} AS all_areas"), one_row_per_area(revenue="{area}")
     )

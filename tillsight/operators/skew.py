@@ -1,43 +1,80 @@
-"""Joins that stay balanced when a few keys hold most of the rows.
+"""Keeping work balanced when a few keys hold most of the rows.
 
-Adaptive execution doesn't split a skewed join whose other side is an aggregate on the join key,
-nor one whose partitioning the next step reuses. Joining an outlet's mean back to its rows is both,
-so hot keys are found and salted here.
+Adaptive execution doesn't split a skewed window, nor a skewed join whose other side is an aggregate
+on the join key or whose partitioning the next step reuses. Joining an outlet's mean back to its
+rows is both, so hot keys are found and salted here.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.tillsight.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
-# Bounds the broadcast list of hot keys to a few megabytes. Smaller keys are joined unsalted.
-MAX_SALTED_KEYS = 100_000
+# Bounds the broadcast list of hot keys to a few megabytes. A key that doesn't make the list has at
+# most a hundred-thousandth of the rows, and is processed whole like any ordinary key.
+MAX_HOT_KEYS = 100_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should take, and how many ``slices`` each needs."""
-    limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    slices = F.expr(f"int(ceil(count(*) / {limit})) AS slices")
-    return rows.groupBy(*keys).agg(slices).where("slices > 1")
+    """The keys with more rows than one task should take, and how many ``slices`` each needs.
+
+    The list is broadcast in joins. If it turns out empty, Spark drops what depends on it.
+    """
+    counts = rows.groupBy(*keys).agg(_slices(rows, "count(*)").alias("slices"))
+    return _hottest(counts, keys)
 
 
 def salted_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_count: str | None = None,
 ) -> DataFrame:
     """The same rows as ``rows.join(facts, keys, how)``, for facts with few rows per key.
 
     Only hot keys are salted, and only their facts are replicated. The salt is the input
     partition, which separates identical rows and is the same when a lost task is run again. If
-    the facts turn out to be small, Spark broadcasts them and ``rows`` isn't shuffled at all.
+    the facts turn out to be small, Spark broadcasts them instead of shuffling ``rows``.
+
+    Finding the hot keys takes a pass over the key columns, unless the facts have exactly one row
+    per key and ``row_count`` names their column with the key's number of rows.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join would repeat the facts of hot keys")
     keys = list(keys)
-    hot = F.broadcast(hot_keys(rows, keys).orderBy(F.desc("slices"), *keys).limit(MAX_SALTED_KEYS))
-    own_salt = F.expr("spark_partition_id() % coalesce(slices, 1)")
-    every_salt = F.expr("explode(sequence(0, coalesce(slices, 1) - 1))")
+    if row_count:
+        sliced = facts.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        sliced = sliced.withColumn("slices", _slices(rows, row_count))
+        hot = _hottest(sliced, keys)
+    else:
+        hot = hot_keys(rows, keys)
+        sliced = facts.join(hot, keys, "left")
+    own_salt = F.expr("spark_partition_id() % greatest(slices, 1)")
+    every_salt = F.expr("explode(sequence(0, greatest(slices, 1) - 1))")
     salted = rows.join(hot, keys, "left").withColumn("salt", own_salt)
-    replicated = facts.join(hot, keys, "left").withColumn("salt", every_salt).drop("slices")
+    replicated = sliced.withColumn("salt", every_salt).drop("slices")
     return salted.join(replicated, [*keys, "salt"], how).drop("salt", "slices")
+
+
+def spread_over_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out by key if they come from fewer files than there are cores.
+
+    A larger input keeps all cores busy as it is, and isn't shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < cores else rows
+
+
+def _slices(rows: DataFrame, row_count: str) -> Column:
+    limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return F.expr(f"int(ceil({row_count} / {limit}))")
+
+
+def _hottest(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Sorting on all columns keeps them from being pruned, so that Spark computes facts which are
+    # also joined only once, and knows their size before it shuffles the rows.
+    largest_first = sliced.where("slices > 1").orderBy(F.desc("slices"), *sliced.columns)
+    return F.broadcast(largest_first.limit(MAX_HOT_KEYS).select(*keys, "slices"))

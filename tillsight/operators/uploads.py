@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import FILE, OUTLET, PRODUCT_CODES
 from tillsight.functions import csv_text
+from tillsight.operators import quality
+from tillsight.operators.enrich import BASELINE_COLUMNS, classify, flag_performance, with_totals
+from tillsight.operators.skew import spread_over_cores
 from tillsight.operators.versions import last_per_key
 
 # The columns of a sales file: their names in the daily table, and their headers in lower case.
@@ -35,36 +38,34 @@ def parse_files(
 ) -> DataFrame:
     """One typed raw daily row per record, with the file's ``keep`` columns.
 
-    Columns are found by name, once per file. What is absent, empty or unreadable becomes null, so
-    no record stops the read. Columns under other headers are kept in the ``extra_columns`` map.
+    What is absent, empty or unreadable becomes null, so no record stops the read. Columns under
+    other headers are kept in the ``extra_columns`` map.
     """
-    # array_position is 0 for an absent header, and ``get`` then returns null.
-    positions = (
-        f"int(array_position(header, '{header}')) - 1 AS {column}_at"
-        for column, header in HEADERS.items()
-    )
-    blocks = _line_blocks(files, keep).selectExpr(
-        "*", *positions, f"array_except(header, array({_KNOWN_HEADERS})) AS extra_headers"
-    )
-    extra_field = "nullif(trim(get(fields, int(array_position(header, name)) - 1)), '')"
-    texts = _records(blocks).selectExpr(
-        *keep,
-        "record_no",
-        *(f"nullif(trim(get(fields, {column}_at)), '') AS {column}" for column in HEADERS),
-        "size(fields) = size(header) AS well_formed",
-        f"map_from_arrays(extra_headers, transform(extra_headers, name -> {extra_field})) "
-        "AS extra_columns",
-    )
-    return texts.withColumns(
-        {code: csv_text.plain_decimal(code, amount_type) for code in PRODUCT_CODES}
-        | {column: csv_text.whole_number(column) for column in ("sale_year", "sale_month")}
+    return _record_texts(files, keep).withColumns(
+        {code: csv_text.plain_decimal(F.col(code), amount_type) for code in PRODUCT_CODES}
+        | {part: csv_text.whole_number(F.col(part)) for part in ("sale_year", "sale_month")}
     )
 
 
+def check_uploads(files: DataFrame) -> DataFrame:
+    """Each file's quality checks and outcome, beside all of its columns but the text."""
+    return quality.check_files(with_totals(parse_files(files)), files.drop("csv_text"))
+
+
+def enrich_uploads(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """The enriched rows of those files that are among the checked ``runs``.
+
+    A file gets its baseline before it is parsed, so no other file is parsed and no row is joined.
+    """
+    carried = (*FILE, *BASELINE_COLUMNS)
+    chosen = files.join(runs.selectExpr(*carried), list(FILE))
+    return flag_performance(classify(parse_files(chosen, carried)))
+
+
 def infer_schemas(files: DataFrame) -> DataFrame:
     """For each header field of each file, the narrowest type that holds all of its values."""
     width = (
-        F.when(~csv_text.is_plain_decimal("field"), 3)
+        F.when(~csv_text.is_plain_decimal(F.col("field")), 3)
         .when(F.expr("contains(field, '.')"), 2)
         .otherwise(1)
     )
@@ -113,15 +114,18 @@ def restatement_diff(files: DataFrame) -> DataFrame:
     """How many days each upload adds, removes, changes and repeats against the one before it.
 
     Of a date that a file repeats, the last record counts. Every file is parsed once, and its
-    records then go to both comparisons that it takes part in.
+    records then go to both comparisons that it takes part in. Most days are repeated to the
+    letter, so amounts are read as numbers only where their texts differ.
     """
     pairs = successive_uploads(files)
     successors = pairs.selectExpr("prev_file_id AS file_id", "file_id AS next_file_id")
-    records = parse_files(files, ["file_id"]).join(successors, "file_id", "left")
+    records = _record_texts(files.join(successors, "file_id", "left"), successors.columns)
+    # No field contains a line break.
+    amounts = rf"array_join(array({', '.join(PRODUCT_CODES)}), '\n', '')"
     sides = records.selectExpr(
         "datum",
         "record_no",
-        f"struct({', '.join(PRODUCT_CODES)}) AS amounts",
+        f"{amounts} AS amounts",
         "stack(2, file_id, true, next_file_id, false) AS (new_file_id, is_new)",
     )
     days = (
@@ -131,12 +135,13 @@ def restatement_diff(files: DataFrame) -> DataFrame:
             F.expr("max_by(amounts, record_no) FILTER (WHERE is_new) AS new"),
             F.expr("max_by(amounts, record_no) FILTER (WHERE NOT is_new) AS old"),
         )
+        .withColumn("same", F.expr("new = old") | (_as_numbers("new") == _as_numbers("old")))
     )
     kinds = {
         "added_days": "old IS NULL",
         "removed_days": "new IS NULL",
-        "changed_days": "new != old",
-        "same_days": "new = old",
+        "changed_days": "NOT same",
+        "same_days": "same",
     }
     counts = days.groupBy("file_id").agg(
         *(F.expr(f"count_if({condition}) AS {kind}") for kind, condition in kinds.items())
@@ -144,6 +149,32 @@ def restatement_diff(files: DataFrame) -> DataFrame:
     return pairs.join(counts, "file_id", "left").fillna(0, list(kinds))
 
 
+def _as_numbers(amounts: str) -> Column:
+    texts = F.split(amounts, "\n")
+    return F.transform(texts, lambda text: csv_text.plain_decimal(text, EXACT_AMOUNT))
+
+
+def _record_texts(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each record's trimmed fields under their column names, which are looked up once per file."""
+    # array_position is 0 for an absent header, and ``get`` then returns null.
+    positions = (
+        f"int(array_position(header, '{header}')) - 1 AS {column}_at"
+        for column, header in HEADERS.items()
+    )
+    blocks = _line_blocks(files, keep).selectExpr(
+        "*", *positions, f"array_except(header, array({_KNOWN_HEADERS})) AS extra_headers"
+    )
+    extra_field = "nullif(trim(get(fields, int(array_position(header, name)) - 1)), '')"
+    return _records(blocks).selectExpr(
+        *keep,
+        "record_no",
+        *(f"nullif(trim(get(fields, {column}_at)), '') AS {column}" for column in HEADERS),
+        "size(fields) = size(header) AS well_formed",
+        f"map_from_arrays(extra_headers, transform(extra_headers, name -> {extra_field})) "
+        "AS extra_columns",
+    )
+
+
 def _with_lines(files: DataFrame) -> DataFrame:
     lines = files.withColumn("lines", csv_text.non_empty_lines("csv_text"))
     return lines.withColumn("header", csv_text.header_names("get(lines, 0)"))
@@ -152,19 +183,15 @@ def _with_lines(files: DataFrame) -> DataFrame:
 def _line_blocks(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The data lines of each file in blocks, each with the header and its first record's number.
 
-    CSV text compresses about tenfold, so a few stored files hold a lot of parsing. If they are
-    fewer than the cores, the blocks are dealt out; a larger input is parsed where it is read.
+    CSV text compresses about tenfold, so even a small table holds a lot of parsing to share out.
     """
     starts = f"explode(sequence(1, greatest(size(lines) - 1, 1), {_LINES_PER_BLOCK}))"
-    blocks = (
+    return (
         _with_lines(files)
         .selectExpr(*keep, "header", "lines", f"{starts} AS first_record")
         .withColumn("lines", F.expr(f"slice(lines, first_record + 1, {_LINES_PER_BLOCK})"))
+        .transform(spread_over_cores, ["file_id", "first_record"])
     )
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < cores:
-        return blocks.repartition(cores, "file_id", "first_record")
-    return blocks
 
 
 def _records(blocks: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import PRODUCT_CODES
+from tillsight.config import OUTLET, PRODUCT_CODES
 from tillsight.functions.dates import parse_day, weekday_name_of
+from tillsight.functions.exact import fast_sum
 from tillsight.operators.enrich import with_totals
+from tillsight.operators.skew import hot_keys
 
 OUTLET_DAY = ("outlet_id", "day")
 LOAD_ORDER = ("loaded_at", "line_id")
@@ -26,22 +28,42 @@ def last_per_key(
 
     An aggregate, unlike a window, reduces a key to one row per task before the shuffle.
     """
-    return _pick("max_by", rows, keys, order, columns)
+    last = f"max_by(struct({', '.join(columns)}), struct({', '.join(order)})) AS last"
+    return rows.groupBy(*keys).agg(F.expr(last)).selectExpr(*keys, "last.*")
 
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """The columns of each key's first row in the given order."""
-    return _pick("min_by", rows, keys, order, columns)
+    first = f"min_by(struct({', '.join(columns)}), struct({', '.join(order)})) AS first"
+    return rows.groupBy(*keys).agg(F.expr(first)).selectExpr(*keys, "first.*")
 
 
 def current_days(rows: DataFrame, *columns: str) -> DataFrame:
-    """One row per outlet and day, with the given raw or total columns of the latest load.
+    """One row per outlet and day of raw rows, with the given columns or totals of its latest."""
+    return latest_per_day(with_totals(dated(rows)), columns, hot_keys(rows, OUTLET))
 
-    An outlet then has no more rows than the calendar has days, so it fits into a window.
+
+def latest_per_day(days: DataFrame, columns: Sequence[str], hot_outlets: DataFrame) -> DataFrame:
+    """The columns of each outlet day's latest row, partitioned by outlet and in date order.
+
+    An outlet then has no more rows than the calendar has days, and windows along that calendar
+    need no further shuffle. Only hot outlets take an extra one, to shed their repeats before
+    their rows meet in one task.
     """
-    return last_per_key(with_totals(dated(rows)), OUTLET_DAY, LOAD_ORDER, columns)
+    carried = [*LOAD_ORDER, *columns]
+    ordinary, hot = (
+        days.join(hot_outlets, list(OUTLET), how).selectExpr(*OUTLET_DAY, *carried)
+        for how in ("anti", "semi")
+    )
+    next_day = F.lead("day").over(Window.partitionBy(*OUTLET).orderBy("day", *LOAD_ORDER))
+    return (
+        ordinary.union(last_per_key(hot, OUTLET_DAY, LOAD_ORDER, carried))
+        .withColumn("next_day", next_day)
+        .where("next_day IS DISTINCT FROM day")
+        .selectExpr(*OUTLET_DAY, *columns)
+    )
 
 
 def consolidate_days(rows: DataFrame) -> DataFrame:
@@ -49,8 +71,12 @@ def consolidate_days(rows: DataFrame) -> DataFrame:
 
     Rows are summed per date text first, so each spelling of a date is parsed only once.
     """
-    sums = [F.expr(f"sum({code}) AS {code}") for code in PRODUCT_CODES]
-    days = dated(rows.groupBy("datum").agg(*sums)).groupBy("day").agg(*sums)
+
+    def summed(parts: DataFrame, key: str) -> DataFrame:
+        sums = (fast_sum(parts, code).alias(code) for code in PRODUCT_CODES)
+        return parts.groupBy(key).agg(*sums)
+
+    days = summed(dated(summed(rows, "datum")), "day")
     return days.withColumn("weekday_name", weekday_name_of("day")).selectExpr(
         "format_string('%d/%d/%04d', month(day), day(day), year(day)) AS datum",
         *PRODUCT_CODES,
@@ -58,10 +84,3 @@ def consolidate_days(rows: DataFrame) -> DataFrame:
         "month(day) AS sale_month",
         "weekday_name",
     )
-
-
-def _pick(
-    function: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    picked = f"{function}(struct({', '.join(columns)}), struct({', '.join(order)})) AS picked"
-    return rows.groupBy(*keys).agg(F.expr(picked)).selectExpr(*keys, "picked.*")

@@ -10,7 +10,7 @@ from tillsight.functions.exact import as_doubles
 from tillsight.operators import dashboard, narrative, reports
 from tillsight.plans.inputs import flagged_days, raw_rows, sales_days
 from tillsight.plans.processing import folder_writer
-from tillsight.plans.reports import export_reports
+from tillsight.plans.reports import BUSINESS_REPORTS, export_reports
 from tillsight.session import run_together
 from tillsight.sources.report_files import load_report
 from tillsight.sources.storage import child, work_folder
@@ -24,7 +24,7 @@ class PortfolioDashboard:
     always shown whole. A report whose file is missing leaves its panels empty.
     """
 
-    REPORTS = ("yoy_growth", "revenue", "mom", "weekend", "quarterly_rank", "underperformance", "quality")
+    REPORTS = (*BUSINESS_REPORTS, "quality")
 
     def __init__(self, spark: SparkSession, exports_dir: str, years: Sequence[int] | None = None):
         loads = (partial(load_report, spark, exports_dir, name) for name in self.REPORTS)

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tillsight.config import AREA_COLUMNS, AREA_TOTALS, OUTLET, TOTAL
 from tillsight.functions.exact import as_doubles
 from tillsight.operators import dashboard, periods, quality
+from tillsight.operators.enrich import classify
 from tillsight.operators.versions import consolidate_days
 from tillsight.plans import processing
 from tillsight.plans.inputs import flagged_days, raw_rows, sales_days
 from tillsight.sources import catalog
-from tillsight.sources.storage import child, staged, work_folder
+from tillsight.sources.storage import child, empty_table, staged, work_folder
 
 # The tables that are registered for SQL, each with the column that adds up to its sales.
 _REGISTERED_TABLES = {
@@ -27,8 +28,12 @@ def daily_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Returns the written quality report with the gate's ``outcome``, also when the gate fails.
     """
     output_dir = output_dir or work_folder(spark, "daily-etl")
-    outcome, report, _ = processing.run_as_one(raw_rows(spark, data_dir), output_dir)
-    return report.drop("colour").withColumn("outcome", F.lit(outcome))
+    try:
+        checked, _ = processing.run_as_one(raw_rows(spark, data_dir), output_dir)
+        outcome = quality.PASSED
+    except processing.QualityGateError as halt:
+        checked, outcome = halt.checked, halt.outcome
+    return checked.report.drop("colour").withColumn("outcome", F.lit(outcome))
 
 
 def portfolio_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,11 +43,12 @@ def portfolio_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output_dir = output_dir or work_folder(spark, "portfolio-etl")
     with staged(consolidate_days(raw_rows(spark, data_dir)), "portfolio-days") as days:
-        _, _, published = processing.run_as_one(days, output_dir)
-    if published:
-        trends = published.mom_trends
-    else:
-        trends = periods.mom_trends(periods.monthly_summary(sales_days(spark, data_dir))).limit(0)
+        try:
+            _, published = processing.run_as_one(days, output_dir)
+            trends = published.mom_trends
+        except processing.QualityGateError:
+            no_days = classify(empty_table(spark, days.schema))
+            trends = periods.mom_trends(periods.monthly_summary(no_days))
     return as_doubles(trends.drop(*AREA_COLUMNS))
 
 
@@ -52,7 +58,7 @@ def outlet_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     Returns the published month-over-month trends. ``run_outcomes`` says why the others failed.
     """
     output_dir = output_dir or work_folder(spark, "outlet-etl")
-    _, published = processing.run_each(raw_rows(spark, data_dir), output_dir, OUTLET)
+    _, published = processing.run_per_outlet(raw_rows(spark, data_dir), output_dir)
     return as_doubles(published.mom_trends.drop("quarter", *AREA_COLUMNS))
 
 
@@ -64,7 +70,7 @@ def catalog_registration_job(
     Returns what SQL finds under each table name: rows, outlets and sales.
     """
     output_dir = output_dir or work_folder(spark, "catalog")
-    checked, published = processing.run_each(raw_rows(spark, data_dir), output_dir, OUTLET)
+    checked, published = processing.run_per_outlet(raw_rows(spark, data_dir), output_dir)
     tables = {"quality_reports": checked.report, **vars(published)}
     catalog.create_database(spark, database, child(output_dir, "database"))
     counts = []
@@ -96,7 +102,7 @@ def monthly_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the portfolio's sales per month, in total and per therapy area, in time order."""
     write = processing.folder_writer(output_dir or work_folder(spark, "monthly-summary"))
     summary = periods.monthly_summary(sales_days(spark, data_dir))
-    return as_doubles(write("monthly_summary", summary.orderBy("year", "month")))
+    return as_doubles(write("monthly_summary", processing.in_one_file(summary)))
 
 
 def mom_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def upsert_days(load: DataFrame, load_id: str, output_dir: str) -> DataFrame:
         )
         return days.selectExpr(*OUTLET_DAY, "latest.*", "versions", "first_load", "last_load")
 
-    number = len(table.loads())
+    number = table.version()
     lines = LineLedger(spark, storage.child(output_dir, "seen_lines")).admit(load_id, load)
     changes = dated(lines).selectExpr(
         "*", "1L AS versions", f"{number} AS first_load", f"{number} AS last_load"
@@ -68,7 +68,7 @@ def refresh_months(load: DataFrame, load_id: str, output_dir: str) -> DataFrame:
         "sale_month AS month",
         f"{TOTAL} AS exact_sales",
         "1L AS trading_days",
-        f"{len(table.loads())} AS last_load",
+        f"{table.version()} AS last_load",
     )
     table.merge(load_id, changes, add_up)
     return table.read()
@@ -141,7 +141,7 @@ def year_backfill(
     rows = raw_rows(spark, data_dir)
     outlet_year = [*OUTLET, "sale_year"]
     first_counts = VersionedTable(spark, storage.child(output_dir, "first_load_counts"))
-    if not first_counts.loads():
+    if not first_counts.version():
         first_id, first_load = next(iter(_loads(rows, cutoff).items()))
         stored = storage.write_table(first_load, table_path, ["sale_year"])
         first_counts.replace(first_id, stored.groupBy(*outlet_year).agg(F.expr("count(*) AS rows_before")))

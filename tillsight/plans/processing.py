@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillsight.config import OUTLET
 from tillsight.operators import periods, quality
 from tillsight.operators.dashboard import coloured_checks
 from tillsight.operators.enrich import enrich, with_totals
@@ -26,7 +27,7 @@ TableWriter = Callable[[str, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Checked:
-    """The written results of the checks: one row per run with its outcome, and nine of report."""
+    """The written results of the checks: for each run, one row of outcome and nine of report."""
 
     runs: DataFrame
     report: DataFrame
@@ -41,6 +42,15 @@ class Published:
     mom_trends: DataFrame
 
 
+class QualityGateError(ValueError):
+    """A run failed a critical check. Its report was written, and nothing was published."""
+
+    def __init__(self, outcome: str, checked: Checked):
+        super().__init__(f"The quality gate halted the run: {outcome}")
+        self.outcome = outcome
+        self.checked = checked
+
+
 def folder_writer(output_dir: str) -> TableWriter:
     """Overwrites each table as a Parquet folder of its name."""
 
@@ -51,40 +61,44 @@ def folder_writer(output_dir: str) -> TableWriter:
     return write
 
 
-def check(
-    rows: DataFrame, write: TableWriter, by: Sequence[str] = (), runs: DataFrame | None = None
-) -> Checked:
-    """Write ``run_outcomes`` and ``quality_reports`` for all runs, passing or not."""
-    outcomes = write("run_outcomes", quality.check_runs(with_totals(rows), by, runs))
-    return Checked(outcomes, write("quality_reports", coloured_checks(quality.report(outcomes, by))))
+def record_checks(runs: DataFrame, write: TableWriter, by: Sequence[str] = ()) -> Checked:
+    """Write ``run_outcomes`` and ``quality_reports`` for all checked runs, passing or not."""
+    outcomes = write("run_outcomes", runs)
+    report = coloured_checks(quality.report(outcomes, by))
+    return Checked(outcomes, write("quality_reports", report))
 
 
-def publish(rows: DataFrame, runs: DataFrame, write: TableWriter, by: Sequence[str] = ()) -> Published:
-    """Write the processed tables of the given checked runs, each table from the one before."""
-    daily = write("daily_enriched", enrich(rows, by, baselines=runs))
+def publish(days: DataFrame, write: TableWriter, by: Sequence[str] = ()) -> Published:
+    """Write the processed tables of enriched days, each table from the one before."""
+    daily = write("daily_enriched", days)
     monthly = periods.monthly_summary(daily, by)
-    monthly = write("monthly_summary", monthly if by else monthly.orderBy("year", "month"))
+    monthly = write("monthly_summary", monthly if by else in_one_file(monthly))
     return Published(daily, monthly, write("mom_trends", periods.mom_trends(monthly, by)))
 
 
-def run_as_one(rows: DataFrame, output_dir: str) -> tuple[str, DataFrame, Published | None]:
-    """Process all rows as a single run; returns its outcome, its report and what it published.
+def in_one_file(months: DataFrame) -> DataFrame:
+    """The portfolio's months in time order. Twelve rows a year need no distributed sort."""
+    return months.repartition(1).sortWithinPartitions("year", "month")
+
+
+def run_as_one(rows: DataFrame, output_dir: str) -> tuple[Checked, Published]:
+    """Process all rows as a single run.
 
-    A run that fails the gate stops after its report, and earlier processed tables stay as they are.
+    If the run fails the gate, :class:`QualityGateError` is raised after the report is written, and
+    earlier processed tables stay as they are.
     """
     write = folder_writer(output_dir)
-    checked = check(rows, write)
+    checked = record_checks(quality.check_runs(with_totals(rows)), write)
     outcome = checked.runs.select("outcome").first()["outcome"]
     if outcome != quality.PASSED:
-        logger.error("The quality gate failed with %s; nothing published in %s", outcome, output_dir)
-        return outcome, checked.report, None
-    return outcome, checked.report, publish(rows, checked.runs, write)
+        logger.error("Nothing is published in %s: the quality gate found %s", output_dir, outcome)
+        raise QualityGateError(outcome, checked)
+    return checked, publish(enrich(rows, baselines=checked.runs), write)
 
 
-def run_each(
-    rows: DataFrame, output_dir: str, by: Sequence[str], runs: DataFrame | None = None
-) -> tuple[Checked, Published]:
-    """Process each key as a run with its own mean, report and gate, and publish those that pass."""
+def run_per_outlet(rows: DataFrame, output_dir: str) -> tuple[Checked, Published]:
+    """Process each outlet as a run with its own mean, report and gate; publish those that pass."""
     write = folder_writer(output_dir)
-    checked = check(rows, write, by, runs)
-    return checked, publish(rows, quality.passing(checked.runs), write, by)
+    checked = record_checks(quality.check_runs(with_totals(rows), OUTLET), write, OUTLET)
+    days = enrich(rows, OUTLET, baselines=quality.passing(checked.runs))
+    return checked, publish(days, write, OUTLET)

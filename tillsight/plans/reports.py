@@ -1,6 +1,8 @@
 """The portfolio's business reports, and the job that exports them for the dashboard."""
 
+from collections.abc import Callable
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,32 +13,43 @@ from tillsight.plans.inputs import flagged_days, sales_days
 from tillsight.plans.processing import folder_writer
 from tillsight.session import run_together
 from tillsight.sources.report_files import export_report, load_report
-from tillsight.sources.storage import child, work_folder
-
-# For each business report, what tells its rows of one year apart, and its main figure.
-_LEAD_VALUES = {
-    "yoy_growth": ("'all'", "annual_sales"),
-    "revenue": ("therapy", "total_revenue"),
-    "mom": ("month", "monthly_sales"),
-    "weekend": ("day_type", "avg_daily_sales"),
-    "quarterly_rank": ("quarter", "quarterly_sales"),
-    "underperformance": ("quarter", "bad_days"),
+from tillsight.sources.storage import child, staged, work_folder
+
+
+class BusinessReport(NamedTuple):
+    """How a report is computed, SQL for what tells its rows of a year apart, and its main figure."""
+
+    build: Callable[[DataFrame], DataFrame]
+    item: str
+    value: str
+
+
+BUSINESS_REPORTS = {
+    "yoy_growth": BusinessReport(reports.yoy_growth, "'all'", "annual_sales"),
+    "revenue": BusinessReport(reports.revenue_by_year_therapy, "therapy", "total_revenue"),
+    "mom": BusinessReport(reports.mom_report, "month", "monthly_sales"),
+    "weekend": BusinessReport(reports.weekend_pattern, "day_type", "avg_daily_sales"),
+    "quarterly_rank": BusinessReport(reports.quarterly_rank, "quarter", "quarterly_sales"),
+    "underperformance": BusinessReport(reports.underperformance, "quarter", "bad_days"),
 }
 
 
 def export_reports(days: DataFrame, folder: str) -> None:
     """Export the six business reports and the quality report of enriched days as CSV files."""
-    builders = {
-        "yoy_growth": reports.yoy_growth,
-        "revenue": reports.revenue_by_year_therapy,
-        "mom": reports.mom_report,
-        "weekend": reports.weekend_pattern,
-        "quarterly_rank": reports.quarterly_rank,
-        "underperformance": reports.underperformance,
-        "quality": lambda days: quality.report(quality.check_runs(days)),
-    }
-    exports = (partial(export_report, build(days), folder, name) for name, build in builders.items())
-    run_together(days.sparkSession, *exports)
+    spark = days.sparkSession
+
+    def export_business_reports() -> None:
+        with staged(reports.condense(days), "condensed-days") as condensed:
+            exports = (
+                partial(export_report, report.build(condensed), folder, name)
+                for name, report in BUSINESS_REPORTS.items()
+            )
+            run_together(spark, *exports)
+
+    def export_quality_report() -> None:
+        export_report(quality.report(quality.check_runs(days)), folder, "quality")
+
+    run_together(spark, export_business_reports, export_quality_report)
 
 
 def business_reports_job(
@@ -52,12 +65,12 @@ def business_reports_job(
     export_reports(days, exports)
 
     def lead_values(name: str) -> DataFrame:
-        item, value = _LEAD_VALUES[name]
+        _, item, value = BUSINESS_REPORTS[name]
         return load_report(spark, exports, name).selectExpr(
             f"'{name}' AS report", "year", f"string({item}) AS item", f"double({value}) AS value"
         )
 
-    loaded = run_together(spark, *(partial(lead_values, name) for name in _LEAD_VALUES))
+    loaded = run_together(spark, *(partial(lead_values, name) for name in BUSINESS_REPORTS))
     return reduce(DataFrame.union, loaded)
 
 

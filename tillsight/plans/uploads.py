@@ -19,16 +19,16 @@ def csv_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     ``data_dir`` holds the ``sales_files`` table, or else a folder of CSV files for each outlet.
     Returns each outlet's outcome, with the rows and sales found for it in the written table.
     """
-    output_dir = output_dir or storage.work_folder(spark, "csv-etl")
+    write = processing.folder_writer(output_dir or storage.work_folder(spark, "csv-etl"))
     files = _read_uploads(spark, data_dir)
-    newest = uploads.newest_files(files)
-    parsed = uploads.parse_files(files.join(newest, list(FILE), "semi"))
-    with storage.staged(parsed, "parsed-uploads") as rows:
-        checked, published = processing.run_each(rows, output_dir, FILE, runs=newest)
+    newest = files.join(uploads.newest_files(files), list(FILE), "semi")
+    runs = processing.record_checks(uploads.check_uploads(newest), write, FILE).runs
+    days = uploads.enrich_uploads(files, quality.passing(runs))
+    published = processing.publish(days, write, FILE)
     written = published.daily_enriched.groupBy(*FILE).agg(
         F.expr("count(*) AS published_rows"), F.expr(f"sum({TOTAL}) AS published_sales")
     )
-    outcomes = checked.runs.select(*FILE, "total_records", "outcome")
+    outcomes = runs.select(*FILE, "total_records", "outcome")
     return as_doubles(outcomes.join(written, list(FILE), "left").fillna(0, ["published_rows"]))
 
 
@@ -44,12 +44,11 @@ def upload_to_dashboard_job(
     write = processing.folder_writer(output_dir)
     files = read_table(spark, data_dir, "sales_files")
     messages = read_table(spark, data_dir, "upload_events")
-    announced = write("announced_files", notifications.announced_files(files.drop("csv_text"), messages))
-    parsed = uploads.parse_files(files.join(announced, "file_id", "semi"))
-    with storage.staged(parsed, "parsed-uploads") as rows:
-        good = quality.passing(processing.check(rows, write, FILE, runs=announced).runs)
-        newest_good = good.join(uploads.newest_files(good), list(FILE), "semi")
-        days = processing.publish(rows, newest_good, write, FILE).daily_enriched
+    announced = notifications.announced_files(files.drop("csv_text"), messages)
+    files = files.join(write("announced_files", announced), "file_id", "semi")
+    runs = processing.record_checks(uploads.check_uploads(files), write, FILE).runs
+    winners = runs.join(uploads.newest_files(quality.passing(runs)), list(FILE), "semi")
+    days = processing.publish(uploads.enrich_uploads(files, winners), write, FILE).daily_enriched
     annual_sales = per_year(days.where("sale_year BETWEEN 1 AND 9999")).agg(
         F.expr("count(DISTINCT outlet_id) AS outlets"),
         F.expr("count(*) AS days"),

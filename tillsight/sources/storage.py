@@ -1,5 +1,6 @@
 """Folders and Parquet tables on whatever file system the cluster shares."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -17,6 +18,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def glob_below(folder: str, pattern: str) -> str:
+    """A glob pattern below a folder whose own name is taken literally."""
+    return child(re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder)), pattern)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table and return it as read back."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -67,12 +73,15 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern."""
+    return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
+
+
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of :func:`list_names`, without fetching the others from the JVM one by one."""
+    matches = _matches(spark, folder, pattern)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -104,6 +113,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    file_system, location = _locate(spark, glob_below(folder, pattern))
+    return file_system.globStatus(location) or []
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -3,11 +3,9 @@
 A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.sources.storage import child, exists
+from tillsight.sources.storage import child, exists, glob_below
 
 SCHEMAS = {
     "daily_sales": """
@@ -48,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table as a stream in which every new file is an arrival."""
     # A file stream takes a plain path for a folder; a pattern matches a single file as well.
-    pattern = child(re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir), f"{{{name}.parquet}}")
+    pattern = glob_below(data_dir, f"{{{name}.parquet}}")
     reader = spark.readStream.schema(SCHEMAS[name])
     return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)
 

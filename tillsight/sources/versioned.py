@@ -21,13 +21,13 @@ from pyspark.sql.types import StructType
 from tillsight.sources import storage
 
 _PARTITION = "part"
-_MANIFEST_NAME = re.compile(r"\d{10}-([\w.-]+)\.json")
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    """One version of a table: its schema, and its folders with the partition each belongs to."""
+    """One version of a table: its schema, and its folders with the partition of each."""
 
+    version: int
     schema: dict
     kept: dict[str, int]
     added: dict[str, int]
@@ -47,32 +47,36 @@ class Appended:
 
 
 class VersionedTable:
-    """A table at ``path``, optionally divided by an integer expression over its columns."""
+    """A table at ``path``, which its writer may divide by an integer expression of its columns."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
         self._spark = spark
         self._path = path
+        self._manifests = storage.child(path, "versions")
         self._partition_by = partition_by
 
-    def loads(self) -> list[str]:
-        """The ids of the loads that have been applied, oldest first."""
-        return list(self._manifest_paths())
+    def version(self) -> int:
+        """How many loads have been applied."""
+        return self._current().version
+
+    def has(self, load_id: str) -> bool:
+        """Whether the load has been applied."""
+        return self._manifest_of(load_id) is not None
 
     def partitions(self) -> list[int]:
         """The partitions that hold rows."""
-        current = self._manifest()
-        return sorted(set(current.folders.values())) if current else []
+        return sorted(set(self._current().folders.values()))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows. Files outside the given partitions aren't even listed."""
-        current = self._manifest()
-        if current is None:
+        current = self._current()
+        if not current.version:
             raise FileNotFoundError(f"Nothing has been loaded into {self._path}")
         return self._scan(current.schema, current.folders, partitions)
 
     def append(self, load_id: str, rows: DataFrame) -> Appended:
-        """Add rows. A replay adds nothing and returns the same as the first time."""
-        manifest = self._manifest(load_id) or self._commit(load_id, rows, replaced=())
+        """Add rows, without a shuffle. A replay adds nothing and returns the same as before."""
+        manifest = self._manifest_of(load_id) or self._commit(load_id, rows, (), rebalance=False)
         partitions = sorted(set(manifest.added.values()))
         return Appended(
             rows=self._scan(manifest.schema, manifest.added),
@@ -84,7 +88,7 @@ class VersionedTable:
         self, load_id: str, rows: DataFrame, partitions: Collection[int] | None = None
     ) -> None:
         """Put rows in the place of the given partitions, or of the whole table."""
-        if load_id not in self.loads():
+        if not self.has(load_id):
             self._commit(load_id, rows, self.partitions() if partitions is None else partitions)
 
     def merge(
@@ -99,23 +103,21 @@ class VersionedTable:
         ``combine`` must return at least the columns of ``changes``. Finding the partitions takes a
         pass over the changes, or over ``partitions_from``, any cheaper rows that cover them.
         """
-        loads = self.loads()
-        if load_id in loads:
+        if self.has(load_id):
             return
-        touched = self._partitions_of(partitions_from or changes) if loads else []
+        touched = self._partitions_of(partitions_from or changes) if self.version() else []
         if touched:
             changes = self.read(touched).selectExpr(*changes.columns).unionByName(changes)
         self._commit(load_id, combine(changes), touched)
 
     def superseded_folders(self) -> list[str]:
         """Folders that only older versions use, for a retention policy to remove."""
-        manifests = [self._read_manifest(path) for path in self._manifest_paths().values()]
-        current = manifests[-1].folders if manifests else {}
+        current = self._current()
+        names = storage.list_names(self._spark, self._manifests, "*.json")[: current.version]
         return [
             storage.child(self._path, folder)
-            for manifest in manifests
-            for folder in manifest.added
-            if folder not in current
+            for manifest in map(self._read_manifest, names)
+            for folder in manifest.added.keys() - current.folders.keys()
         ]
 
     def _partitions_of(self, rows: DataFrame) -> list[int]:
@@ -123,36 +125,34 @@ class VersionedTable:
             return [0]
         return [row[0] for row in rows.select(self._partition_by).distinct().collect()]
 
-    def _commit(self, load_id: str, rows: DataFrame, replaced: Collection[int]) -> _Manifest:
-        loads = self.loads()
-        name = f"{len(loads):010d}-{load_id}.json"
-        if not _MANIFEST_NAME.fullmatch(name):
-            raise ValueError(f"A load id has only letters, digits, '_', '.' and '-': {load_id!r}")
-        previous = self._manifest().folders if loads else {}
+    def _commit(
+        self, load_id: str, rows: DataFrame, replaced: Collection[int], rebalance: bool = True
+    ) -> _Manifest:
+        before = self._current()
         manifest = _Manifest(
+            version=before.version + 1,
             schema=rows.schema.jsonValue(),
-            kept={folder: part for folder, part in previous.items() if part not in replaced},
-            added=self._write(rows, f"data/{load_id}-{uuid.uuid4().hex}"),
+            kept={folder: part for folder, part in before.folders.items() if part not in replaced},
+            added=self._write(rows, f"data/{load_id}-{uuid.uuid4().hex}", rebalance),
         )
-        if self.loads() != loads:
+        if self.version() != before.version:
             raise RuntimeError(f"Another writer changed {self._path} during load {load_id}")
-        path = storage.child(self._path, "versions", name)
+        path = storage.child(self._manifests, f"{manifest.version:010d}@{load_id}.json")
         storage.publish_text(self._spark, path, json.dumps(asdict(manifest)))
         return manifest
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, int]:
+    def _write(self, rows: DataFrame, folder: str, rebalance: bool) -> dict[str, int]:
         path = storage.child(self._path, folder)
         if self._partition_by is None:
             rows.write.parquet(path)
             return {folder: 0}
-        # Rebalancing splits large partitions over many tasks and gives small ones a single file.
-        divided = rows.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
+        divided = rows.withColumn(_PARTITION, self._partition_by)
+        if rebalance:
+            # Splits large partitions over many tasks, and gives each small one a single file.
+            divided = divided.hint("rebalance", _PARTITION)
         divided.write.partitionBy(_PARTITION).parquet(path)
-        return {
-            storage.child(folder, name): int(name.removeprefix(f"{_PARTITION}="))
-            for name in storage.list_names(self._spark, path)
-            if name.startswith(f"{_PARTITION}=")
-        }
+        names = storage.list_names(self._spark, path, f"{_PARTITION}=*")
+        return {storage.child(folder, name): int(name.partition("=")[2]) for name in names}
 
     def _scan(
         self, schema: dict, folders: dict[str, int], partitions: Collection[int] | None = None
@@ -167,16 +167,16 @@ class VersionedTable:
             return storage.empty_table(self._spark, columns)
         return self._spark.read.schema(columns).parquet(*paths)
 
-    def _manifest_paths(self) -> dict[str, str]:
-        folder = storage.child(self._path, "versions")
-        matches = map(_MANIFEST_NAME.fullmatch, storage.list_names(self._spark, folder))
-        return {match[1]: storage.child(folder, match[0]) for match in matches if match}
+    def _current(self) -> _Manifest:
+        name = storage.last_name(self._spark, self._manifests, "*.json")
+        return self._read_manifest(name) if name else _Manifest(0, {}, {}, {})
 
-    def _manifest(self, load_id: str | None = None) -> _Manifest | None:
-        """The manifest of a load, by default the newest; None if there is none."""
-        paths = self._manifest_paths()
-        path = paths.get(load_id) if load_id else max(paths.values(), default=None)
-        return self._read_manifest(path) if path else None
+    def _manifest_of(self, load_id: str) -> _Manifest | None:
+        if not re.fullmatch(r"[\w.-]+", load_id):
+            raise ValueError(f"A load id has only letters, digits, '_', '.' and '-': {load_id!r}")
+        name = storage.last_name(self._spark, self._manifests, f"*@{load_id}.json")
+        return self._read_manifest(name) if name else None
 
-    def _read_manifest(self, path: str) -> _Manifest:
-        return _Manifest(**json.loads(storage.read_text(self._spark, path)))
+    def _read_manifest(self, name: str) -> _Manifest:
+        text = storage.read_text(self._spark, storage.child(self._manifests, name))
+        return _Manifest(**json.loads(text))

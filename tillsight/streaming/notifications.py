@@ -43,7 +43,7 @@ def _update_bursts(uploads: DataFrame, load_id: str, output_dir: str) -> None:
     history = VersionedTable(spark, child(output_dir, "uploads"), period_of(F.col("event_time")))
     bursts = VersionedTable(spark, child(output_dir, "bursts"), ending)
     arrived = history.append(load_id, uploads)
-    if not bursts.loads():
+    if not bursts.version():
         bursts.replace(load_id, notifications.upload_bursts(arrived.rows))
     elif arrived.partitions:
         gap = f"INTERVAL {notifications.BURST_GAP_MINUTES} MINUTES"

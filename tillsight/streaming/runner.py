@@ -41,6 +41,6 @@ def maintain(
     finally:
         query.stop()
     result = VersionedTable(spark, child(output_dir, table))
-    if not result.loads():
+    if not result.version():
         apply_batch(empty_table(spark, arrivals.schema), "nothing-arrived", output_dir)
     return result.read()

@@ -9,8 +9,8 @@ from tillsight.functions.exact import as_doubles
 from tillsight.operators import periods, quality
 from tillsight.operators.day_series import quarter_alerts
 from tillsight.operators.enrich import with_totals
-from tillsight.operators.skew import salted_join
-from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, dated, last_per_key
+from tillsight.operators.skew import hot_keys, salted_join
+from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, dated, latest_per_day
 from tillsight.sources.ledger import LineLedger
 from tillsight.sources.storage import child
 from tillsight.sources.tables import stream_table
@@ -86,10 +86,11 @@ def _update_load_quality(days: DataFrame, load_id: str, output_dir: str) -> None
 
     spark = days.sparkSession
     sightings = VersionedTable(spark, child(output_dir, "seen_dates"), period_of(parse_day("datum")))
-    seen = sightings.append(load_id, earliest(days))
+    seen = sightings.append(load_id, days.drop(TOTAL))
     same_text = F.expr("batch.outlet_id = known.outlet_id AND batch.datum <=> known.datum")
     allowances = (
-        seen.rows.alias("batch")
+        earliest(seen.rows)
+        .alias("batch")
         .join(earliest(seen.earlier).alias("known"), same_text, "left")
         .where("known.load_date IS NULL OR batch.load_date < known.load_date")
         .selectExpr("stack(2, batch.load_date, -1L, known.load_date, 1L) AS (load_date, duplicate_dates)")
@@ -110,11 +111,11 @@ def _update_alerts(days: DataFrame, load_id: str, output_dir: str) -> None:
     evidence = history.read(periods_of_years(judged | {year - 1 for year in touched}))
 
     def judge(rows: DataFrame) -> DataFrame:
-        alerts = quarter_alerts(last_per_key(rows, OUTLET_DAY, LOAD_ORDER, [TOTAL]))
+        alerts = quarter_alerts(latest_per_day(rows, [TOTAL], hot_keys(evidence, OUTLET)))
         return alerts.where(F.col("year").isin(*judged))
 
     table = VersionedTable(spark, child(output_dir, "open_alerts"), F.col("year"))
-    if table.loads():
+    if table.version():
         outlets = arrived.rows.select(*OUTLET).distinct()
         unaffected = table.read(judged).join(outlets, list(OUTLET), "anti")
         alerts = unaffected.unionByName(judge(salted_join(evidence, outlets, OUTLET, "semi")))

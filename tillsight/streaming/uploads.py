@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from tillsight.config import FILE, OUTLET
 from tillsight.operators import quality, uploads
 from tillsight.operators.dashboard import coloured_checks
-from tillsight.operators.enrich import with_totals
 from tillsight.plans import processing
 from tillsight.session import run_together
 from tillsight.sources.csv_folder import watch_csv_folder
-from tillsight.sources.storage import child, staged
+from tillsight.sources.storage import child
 from tillsight.sources.tables import has_table, stream_table
 from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.runner import maintain
@@ -61,34 +60,32 @@ def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame
 
 def compact_published(spark: SparkSession, output_dir: str) -> None:
     """Rewrite the tables without the rows of replaced files. Run it between runs of the stream."""
-    finished = _table(spark, output_dir, "outlet_runs").loads()
-    if finished != _table(spark, output_dir, "run_outcomes").loads():
+    finished = _table(spark, output_dir, "outlet_runs").version()
+    if finished != _table(spark, output_dir, "run_outcomes").version():
         raise RuntimeError("The stream stopped within a batch; run it again before compacting")
     for name in PUBLISHED_TABLES:
         current = read_published(spark, output_dir, name)
-        _table(spark, output_dir, name).replace(f"compacted-{finished[-1]}", current)
+        _table(spark, output_dir, name).replace(f"compacted-{finished}", current)
 
 
 def _process_uploads(files: DataFrame, load_id: str, output_dir: str) -> None:
     spark = files.sparkSession
     outlet_runs = _table(spark, output_dir, "outlet_runs")
-    if load_id in outlet_runs.loads():
+    if outlet_runs.has(load_id):
         return
 
     def append(name: str, rows: DataFrame) -> DataFrame:
         return _table(spark, output_dir, name).append(load_id, rows).rows
 
-    with staged(uploads.parse_files(files), "parsed-uploads") as rows:
-        arrived = files.drop("csv_text")
-        runs = append("run_outcomes", quality.check_runs(with_totals(rows), FILE, arrived))
-        outlets = _tally(runs, outlet_runs.read() if outlet_runs.loads() else None)
-        newest = _of_current_files(runs, outlets, "newest")
-        winners = _of_current_files(runs, outlets, "published")
-        run_together(
-            spark,
-            lambda: append("quality_reports", coloured_checks(quality.report(newest, FILE))),
-            lambda: processing.publish(rows, winners, append, FILE),
-        )
+    runs = append("run_outcomes", uploads.check_uploads(files))
+    outlets = _tally(runs, outlet_runs.read() if outlet_runs.version() else None)
+    report = quality.report(_of_current_files(runs, outlets, "newest"), FILE)
+    days = uploads.enrich_uploads(files, _of_current_files(runs, outlets, "published"))
+    run_together(
+        spark,
+        lambda: append("quality_reports", coloured_checks(report)),
+        lambda: processing.publish(days, append, FILE),
+    )
     outlet_runs.replace(load_id, outlets)
 
 
