@@ -3,7 +3,7 @@
 import csv
 import math
 import random
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 from urllib.parse import unquote_plus
@@ -25,10 +25,22 @@ def random_texts(pieces, count=3000):
     return ["".join(chance.choices(pieces, k=chance.randrange(1, 9))) for _ in range(count)]
 
 
+@pytest.mark.parametrize("digits", [12, 15, 20])
+def test_the_fast_sum_is_exact_even_where_a_long_would_overflow(spark, digits):
+    chance, largest = random.Random(digits), 10**digits - 1
+    units = [largest] * 10_000 + [chance.randint(-largest, largest) for _ in range(10_000)]
+    amounts = [Decimal(unit).scaleb(-3) for unit in units]
+    table = pa.table({"amount": pa.array([*amounts, None], pa.decimal128(digits, 3))})
+    rows = spark.createDataFrame(table)
+    assert rows.agg(exact.fast_sum(rows, "amount")).first()[0] == sum(amounts)
+    assert rows.where("amount IS NULL").agg(exact.fast_sum(rows, "amount")).first()[0] is None
+
+
 @pytest.mark.parametrize("places", [1, 2])
 def test_ratios_round_halves_away_from_zero_exactly(spark, places):
     chance = random.Random(places)
-    pairs = [(chance.randint(-4000, 4000), chance.choice([-8, 3, 16, 40, 200])) for _ in range(2000)]
+    divisors = [-8, 3, 16, 40, 200]
+    pairs = [(chance.randint(-4000, 4000), chance.choice(divisors)) for _ in range(2000)]
     pairs += [(5 * 10**18 - 1, 10**20), (5 * 10**18, 10**20), (-(10**21), 1)]
     numerators, denominators = ([Decimal(n).scaleb(-3) for n in side] for side in zip(*pairs))
 
@@ -42,27 +54,48 @@ def test_ratios_round_halves_away_from_zero_exactly(spark, places):
 
 
 def test_growth_from_zero_or_nothing_is_null(spark):
-    previous = [Decimal(0), None, Decimal(8)]
-    assert evaluate(spark, exact.growth_percent("10", "previous"), previous=previous) == [None, None, 25]
+    growth = exact.growth_percent(F.lit(10), "previous")
+    assert evaluate(spark, growth, previous=[Decimal(0), None, Decimal(8)]) == [None, None, 25]
 
 
 def test_a_day_exactly_on_the_threshold_does_not_underperform(spark):
     totals = [Decimal("0.079"), Decimal("0.080"), None]
-    assert evaluate(spark, exact.underperforms("total", "0.3", "3"), total=totals) == [True, False, None]
+    underperforms = exact.underperforms("total", F.lit(Decimal("0.3")), F.lit(3))
+    assert evaluate(spark, underperforms, total=totals) == [True, False, None]
 
 
 def test_only_real_dates_in_the_agreed_format_are_days(spark):
-    readable = {"3/7/2023": date(2023, 3, 7), "02/29/2024": date(2024, 2, 29), "1/1/0001": date(1, 1, 1)}
-    unreadable = ["2/29/2023", "1/1/0000", " 3/7/2023", "3/7/2023\n", "3/7/23", "３/７/２０２３", "", None]
+    readable = {
+        "3/7/2023": date(2023, 3, 7),
+        "02/29/2024": date(2024, 2, 29),
+        "1/1/0001": date(1, 1, 1),
+    }
+    impossible = ["2/29/2023", "1/1/0000"]
+    unreadable = [*impossible, " 3/7/2023", "3/7/2023\n", "3/7/23", "３/７/２０２３", "", None]
     days = evaluate(spark, dates.parse_day("text"), text=[*readable, *unreadable])
     assert days == [*readable.values()] + [None] * len(unreadable)
 
 
+def test_epoch_micros_ignore_the_session_time_zone(spark, configure):
+    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
+    moments = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 5)]
+    micros = dates.epoch_micros(F.col("text").cast("timestamp_ntz"))
+    assert evaluate(spark, micros, text=[moment.isoformat() for moment in moments]) == [
+        (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1) for moment in moments
+    ]
+
+
 def test_missing_and_impossible_months_fall_into_the_last_quarter(spark):
     quarters = evaluate(spark, dates.quarter_of("month"), month=[1, 3, 4, 6, 7, 9, 10, 0, 13, None])
     assert quarters == ["Q1", "Q1", "Q2", "Q2", "Q3", "Q3", "Q4", "Q4", "Q4", "Q4"]
 
 
+def test_only_the_exact_weekend_names_make_a_weekend(spark):
+    names = ["Saturday", "Sunday", "Friday", "Sun", "sunday", "Sunday ", None]
+    day_types = evaluate(spark, dates.day_type_of("name"), name=names)
+    assert day_types == ["Weekend"] * 2 + ["Weekday"] * 5
+
+
 def test_dominant_therapy_with_ties_and_missing_totals(spark):
     cases = {
         (0, 0, 0, 0): "Anti-Inflammatory",
@@ -78,16 +111,20 @@ def test_dominant_therapy_with_ties_and_missing_totals(spark):
 
 
 def test_fields_split_as_in_the_csv_module(spark):
-    lines = random_texts(['"', '""', ",", ",", " ", "a", "é", "\\", "$1"]) + ['"' + 'x""' * 50_000 + '",1']
+    very_long = '"' + 'x""' * 50_000 + '",1'
+    lines = [*random_texts(['"', '""', ",", ",", " ", "a", "é", "\\", "$1"]), very_long]
     assert evaluate(spark, csv_text.split_fields("line"), line=lines) == [
         next(csv.reader([line])) for line in lines
     ]
 
 
 def test_numbers_must_be_plain_decimals(spark):
-    texts = ["3", "-3.9", "007", "2147483648", "3.", ".5", "+1", "1e3", "3,5", "NaN", "３", "3\n", None]
-    assert evaluate(spark, csv_text.plain_decimal(F.col("t"), "DOUBLE"), t=texts) == [3, -3.9, 7, 2**31] + [None] * 9
-    assert evaluate(spark, csv_text.whole_number(F.col("t")), t=texts) == [3, -3, 7] + [None] * 10
+    plain = ["3", "-3.9", "007", "2147483648"]
+    others = ["3.", ".5", "+1", "1e3", "3,5", "NaN", "３", "3\n", None]
+    decimals = evaluate(spark, csv_text.plain_decimal("text", "double"), text=plain + others)
+    assert decimals == [3, -3.9, 7, 2**31] + [None] * 9
+    whole = evaluate(spark, csv_text.whole_number("text"), text=plain + others)
+    assert whole == [3, -3, 7] + [None] * 10
 
 
 def test_keys_decode_as_in_urllib(spark):
@@ -96,13 +133,18 @@ def test_keys_decode_as_in_urllib(spark):
     assert evaluate(spark, object_keys.decode_key("key"), key=keys) == list(map(unquote_plus, keys))
 
 
-def test_labels(spark):
+def test_percentage_labels(spark):
     percentages = [Decimal("1234.5"), Decimal("0.0"), Decimal("-3.0"), None]
     growth = evaluate(spark, labels.growth_label("pct"), pct=percentages)
     assert growth == ["📈 +1234.5%", "📉 0.0%", "📉 -3.0%", "—"]
     risk = evaluate(spark, labels.risk_label("pct"), pct=[Decimal("40.0")])
     assert risk == ["\N{WARNING SIGN}\N{VARIATION SELECTOR-16} 40.0%"]
-    money = evaluate(spark, labels.money_label("amount"), amount=[Decimal("1234.50"), Decimal("-3.00")])
-    assert money == ["₹1,234.50", "₹-3.00"]
-    assert evaluate(spark, labels.month_name("month"), month=[1, 12, 0, 13]) == ["Jan", "Dec", None, None]
-    assert evaluate(spark, labels.status_colour("status"), status=["WARN", "other"]) == ["yellow", ""]
+
+
+def test_money_month_and_status_labels(spark):
+    amounts = [Decimal("1234.50"), Decimal("-3.00")]
+    assert evaluate(spark, labels.money_label("amount"), amount=amounts) == ["₹1,234.50", "₹-3.00"]
+    months = evaluate(spark, labels.month_name("month"), month=[1, 12, 0, 13])
+    assert months == ["Jan", "Dec", None, None]
+    colours = evaluate(spark, labels.status_colour("status"), status=["WARN", "other"])
+    assert colours == ["yellow", ""]

@@ -1,18 +1,22 @@
-"""Stored tables, the shared folder and the catalog."""
+"""Stored tables, load logs, the shared folder and the catalog."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tillsight.sources import catalog, storage
+from tillsight.sources.csv_folder import read_csv_folder
+from tillsight.sources.load_log import log_load, new_lines
 from tillsight.sources.versioned import VersionedTable
 
 
 def ids(rows):
-    return sorted(row.id for row in rows.collect())
+    return sorted(row[0] for row in rows.collect())
 
 
 @pytest.fixture
@@ -20,17 +24,30 @@ def table(spark, tmp_path):
     return VersionedTable(spark, str(tmp_path), partition_by=F.expr("id DIV 10"))
 
 
-def test_an_append_knows_what_its_partitions_held_also_when_replayed(spark, table):
-    table.append("a", spark.range(8, 12))
-    first_time = table.append("b", spark.range(15, 17))
-    table.append("c", spark.range(18, 19))
-    for appended in (first_time, table.append("b", spark.range(15, 17))):
-        assert (ids(appended.rows), appended.partitions, ids(appended.earlier)) == ([15, 16], [1], [10, 11])
-    assert ids(table.read()) == [8, 9, 10, 11, 15, 16, 18]
+def test_a_logged_load_knows_what_its_periods_held_also_when_replayed(spark, tmp_path):
+    def log(number, rows):
+        return log_load(rows, str(tmp_path), number, period=F.expr("id DIV 10"))
+
+    log(0, spark.range(8, 12))
+    for _ in range(2):
+        load = log(1, spark.range(15, 17))
+        assert (ids(load.rows), load.periods) == ([15, 16], [1])
+        assert ids(load.earlier_in_same_periods()) == [10, 11]
+        assert ids(log(2, spark.range(18, 19)).history()) == [8, 9, 10, 11, 15, 16, 18]
+
+
+def test_a_line_is_new_only_in_the_first_load_that_has_it(spark, tmp_path):
+    def new_ids(number, *line_ids):
+        columns = {"line_id": line_ids, "loaded_at": [datetime(2024, n, 1) for n in line_ids]}
+        return ids(new_lines(spark.createDataFrame(pa.table(columns)), str(tmp_path), number))
+
+    assert new_ids(0, 1, 1, 7) == [1, 7]
+    assert new_ids(1, 1, 2, 2) == [2]
+    assert new_ids(2, 2, 7, 12) == [12]
 
 
 def test_replacing_can_empty_a_partition_and_deletes_nothing(spark, table):
-    table.append("a", spark.range(8, 12))
+    table.replace("a", spark.range(8, 12))
     earlier_reader = table.read()
     table.replace("b", spark.range(0), partitions=[1])
     assert ids(table.read()) == [8, 9]
@@ -38,11 +55,21 @@ def test_replacing_can_empty_a_partition_and_deletes_nothing(spark, table):
     assert ids(spark.read.parquet(*table.superseded_folders())) == [10, 11]
 
 
+def test_a_merge_sees_only_the_partitions_it_touches_and_happens_once(spark, table):
+    def largest(rows):
+        return rows.agg(F.max("id").alias("id"))
+
+    table.replace("a", spark.range(8, 22))
+    table.merge("b", spark.range(12, 13), largest)
+    table.merge("b", spark.range(8, 9), largest)
+    assert (ids(table.read()), table.version()) == ([8, 9, 19, 20, 21], 2)
+
+
 def test_an_unloaded_table_and_a_bad_load_id_are_errors(spark, table):
     with pytest.raises(FileNotFoundError):
         table.read()
     with pytest.raises(ValueError):
-        table.append("../elsewhere", spark.range(1))
+        table.replace("../elsewhere", spark.range(1))
 
 
 def test_a_staged_table_is_removed_after_use(spark):
@@ -63,9 +90,20 @@ def test_work_folders_lie_in_the_configured_folder_which_a_cluster_must_name():
         storage.work_folder(cluster({}), "job")
 
 
+def test_a_csv_file_belongs_to_the_outlet_of_its_folder_or_else_of_its_own_name(spark, tmp_path):
+    top = tmp_path / "raw files+ 9"
+    for name in ["17.csv", "north.CSV", "south.csv", "Shop 5/2023.csv", "Shop 5/2024.csv", "x.txt"]:
+        (top / name).parent.mkdir(parents=True, exist_ok=True)
+        (top / name).write_text(name)
+    outlets = {row.csv_text: row.outlet_id for row in read_csv_folder(spark, str(top)).collect()}
+    assert outlets.pop("north.CSV") != outlets.pop("south.csv")
+    assert outlets == {"17.csv": 17, "Shop 5/2023.csv": 5, "Shop 5/2024.csv": 5}
+
+
 def test_registering_never_drops_a_managed_table(spark, tmp_path):
     catalog.create_database(spark, "guarded", str(tmp_path / "database"))
-    spark.range(2).write.saveAsTable("guarded.precious")
+    rows = spark.range(2)
+    rows.write.saveAsTable("guarded.precious")
     with pytest.raises(ValueError, match="not an external table"):
-        catalog.register_table(spark, "guarded.precious", str(tmp_path / "other"), spark.range(0).schema)
+        catalog.register_table(spark, "guarded.precious", str(tmp_path / "other"), rows.schema)
     assert ids(spark.table("guarded.precious")) == [0, 1]

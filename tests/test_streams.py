@@ -21,7 +21,7 @@ from tillsight.streaming.uploads import (
 
 # Each stream with its input table and the table that it commits last.
 STREAMS = [
-    ("stream_monthly_summary", "daily_sales", "monthly_summary"),
+    ("stream_monthly_summary", "daily_sales", "chain_months"),
     ("stream_quality_monitor", "daily_sales", "load_quality"),
     ("stream_underperformance_alerts", "daily_sales", "open_alerts"),
     ("stream_arrival_dedup", "upload_events", "arrivals"),

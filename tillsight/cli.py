@@ -3,17 +3,19 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from tillsight.jobs import JOBS
+from tillsight.operators.quality import PASSED
 from tillsight.session import build_session
 
+# The exit status of a job that its quality gate halted, so that a scheduler sees a failure.
 GATE_FAILED = 3
 
 # For the jobs that have a single gate, how their result shows that it halted them.
 _HALTED = {
-    "daily_etl_job": lambda report: report.first()["outcome"] != "passed",
+    "daily_etl_job": lambda report: report.first()["outcome"] != PASSED,
     "portfolio_etl_job": lambda trends: trends.isEmpty(),
 }
 
@@ -32,27 +34,33 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    """A subcommand for each job, with an option for each of its optional parameters."""
-    parser = argparse.ArgumentParser(prog="tillsight", description="Daily pharmacy sales analytics.")
+    parser = argparse.ArgumentParser("tillsight", description="Daily pharmacy sales analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        command.add_argument("--save-to", help="write the result to this new Parquet folder")
-        command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.default is not parameter.empty:
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter.default))
+        summary = description.splitlines()[0]
+        _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
+def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    """The arguments that all jobs have, and an option for each optional parameter of this one."""
+    command.add_argument("data_dir", help="the folder of input tables")
+    command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    command.add_argument("--save-to", help="write the result to this new Parquet folder")
+    command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.default is not parameter.empty:
+            command.add_argument(f"--{name.replace('_', '-')}", **_option(parameter.default))
+
+
 def _option(default: object) -> dict:
     """How to read an option, going by the type of its default."""
     if default is None:
         return {}
     option = {"default": default, "help": "default: %(default)s"}
+    if isinstance(default, bool):
+        return option | {"action": argparse.BooleanOptionalAction}
     if isinstance(default, tuple):
         return option | {"nargs": "*", "type": type(default[0])}
     if isinstance(default, date):

@@ -1 +1 @@
-"""Column expressions. Their string arguments are column names or SQL expressions."""
+"""Column expressions, built from Spark's own functions so that they run in the JVM."""

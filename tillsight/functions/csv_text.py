@@ -7,6 +7,8 @@ their own header, so their text is taken apart with built-in string functions in
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import ColumnOrName, as_column
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 # A comma and the field after it. A quote that is never closed runs to the end of the line.
@@ -14,41 +16,48 @@ _FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
 _QUOTED_PART = r'\A"((?:[^"]++|"")*+)"?'
 
 
-def non_empty_lines(text: str) -> Column:
+def non_empty_lines(text: ColumnOrName) -> Column:
     """The lines of a file, ended by LF or CRLF, without a leading byte order mark."""
-    body = f"if(startswith({text}, '{_BYTE_ORDER_MARK}'), substring({text}, 2), {text})"
-    return F.expr(rf"array_remove(split(replace({body}, '\r\n', '\n'), '\n'), '')")
+    text = as_column(text)
+    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.array_remove(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
-def split_fields(line: str) -> Column:
+def split_fields(line: ColumnOrName) -> Column:
     """The unquoted, untrimmed fields of a line. Only lines with a quote need a pattern."""
-    inside = f"""replace(regexp_extract(field, r'{_QUOTED_PART}'), '""', '"')"""
-    unquoted = f"{inside} || regexp_replace(field, r'{_QUOTED_PART}', '')"
-    return F.expr(
-        f"""if(
-            contains({line}, '"'),
-            transform(
-                regexp_extract_all(concat(',', {line}), r'{_FIELD}'),
-                field -> if(startswith(field, '"'), {unquoted}, field)),
-            split({line}, ','))"""
-    )
-
-
-def header_names(line: str) -> Column:
+    line = as_column(line)
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    unquoted = F.transform(as_written, _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
+def header_names(line: ColumnOrName) -> Column:
     """The column names in a header line, trimmed and in lower case."""
     return F.transform(split_fields(line), lambda name: F.lower(F.trim(name)))
 
 
-def is_plain_decimal(text: Column) -> Column:
+def field_at(fields: ColumnOrName, index: ColumnOrName) -> Column:
+    """The trimmed field at an index from 0; null if there is none or it is empty."""
+    return F.nullif(F.trim(F.get(fields, index)), F.lit(""))
+
+
+def is_plain_decimal(text: ColumnOrName) -> Column:
     """Whether the text is an optional minus, digits, and optionally a point and more digits."""
-    return text.rlike(_PLAIN_DECIMAL)
+    return as_column(text).rlike(_PLAIN_DECIMAL)
 
 
-def plain_decimal(text: Column, number_type: str) -> Column:
+def plain_decimal(text: ColumnOrName, number_type: str) -> Column:
     """The text as a number if it is a plain decimal that fits the type, else null."""
+    text = as_column(text)
     return F.when(is_plain_decimal(text), text.try_cast(number_type))
 
 
-def whole_number(text: Column) -> Column:
+def whole_number(text: ColumnOrName) -> Column:
     """A plain decimal with its fraction cut off, so that ``3.0`` is month 3; else null."""
-    return F.when(is_plain_decimal(text), F.substring_index(text, ".", 1).try_cast("INT"))
+    return F.when(is_plain_decimal(text), F.substring_index(text, ".", 1).try_cast("int"))
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, _QUOTED_PART, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, _QUOTED_PART, "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

@@ -3,60 +3,75 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import ColumnOrName, as_column
+
+# The English day names from Monday on, and the labels of the quarters and the day types.
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+QUARTERS = ("Q1", "Q2", "Q3", "Q4")
+WEEKDAY, WEEKEND = "Weekday", "Weekend"
 
 # M/d/yyyy in ASCII digits with nothing around it.
 _DAY_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
-def parse_day(text: str) -> Column:
+def parse_day(text: ColumnOrName) -> Column:
     """The date written as M/d/yyyy, or null if the text is anything else or no real date.
 
-    The text is rearranged for a plain cast, which is about twice as fast as a format pattern and
-    depends neither on the session's time zone nor on its parser policy.
+    The text is rearranged for a plain cast which, unlike a format pattern, depends neither on the
+    session's time zone nor on its parser policy.
     """
-    year = f"substring_index({text}, '/', -1)"
-    month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
-    return F.expr(
-        f"CASE WHEN {text} RLIKE r'{_DAY_PATTERN}' "
-        f"THEN try_cast(concat({year}, '-', {month_and_day}) AS DATE) END"
-    )
+    year = F.substring_index(text, "/", -1)
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    iso_date = F.concat_ws("-", year, month_and_day)
+    return F.when(as_column(text).rlike(_DAY_PATTERN), iso_date.try_cast("date"))
+
+
+def format_day(day: ColumnOrName) -> Column:
+    """A date as the text that :func:`parse_day` reads."""
+    return F.format_string("%d/%d/%04d", F.month(day), F.dayofmonth(day), F.year(day))
 
 
-def quarter_of(month: str) -> Column:
+def quarter_of(month: ColumnOrName) -> Column:
     """Q1 to Q4 from a month number. A missing or impossible month falls into Q4."""
-    return F.expr(f"if({month} BETWEEN 1 AND 9, concat('Q', ({month} + 2) DIV 3), 'Q4')")
+    month = as_column(month)
+    return (
+        F.when(month.between(1, 3), "Q1")
+        .when(month.between(4, 6), "Q2")
+        .when(month.between(7, 9), "Q3")
+        .otherwise("Q4")
+    )
+
+
+def days_in_quarter(day: ColumnOrName) -> Column:
+    """The length of the calendar quarter that a date lies in."""
+    first_day = F.trunc(day, "quarter")
+    return F.date_diff(F.add_months(first_day, 3), first_day)
 
 
-def weekday_name_of(day: str) -> Column:
+def weekday_name_of(day: ColumnOrName) -> Column:
     """The English name of a date's weekday."""
-    names = ", ".join(f"'{name}'" for name in WEEKDAY_NAMES)
-    return F.expr(f"elt(weekday({day}) + 1, {names})")
+    return F.get(F.lit(list(WEEKDAY_NAMES)), F.weekday(day))
 
 
-def day_type_of(weekday_name: str) -> Column:
+def day_type_of(weekday_name: ColumnOrName) -> Column:
     """Weekend for exactly Saturday or Sunday, Weekday for any other name or none."""
-    return F.expr(f"if({weekday_name} IN ('Saturday', 'Sunday'), 'Weekend', 'Weekday')")
+    return F.when(as_column(weekday_name).isin("Saturday", "Sunday"), WEEKEND).otherwise(WEEKDAY)
 
 
-def month_number(year: str = "year", month: str = "month") -> Column:
+def month_number(year: ColumnOrName = "year", month: ColumnOrName = "month") -> Column:
     """A running month count in which neighbouring calendar months differ by 1."""
-    return F.expr(f"12L * {year} + {month}")
+    return as_column(year).cast("long") * 12 + as_column(month)
 
 
-def period_of(moment: Column) -> Column:
+def epoch_micros(moment: ColumnOrName) -> Column:
+    """Microseconds since 1970 of a zoneless timestamp, whatever the session's time zone."""
+    elapsed = as_column(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("long")
+
+
+def period_of(moment: ColumnOrName) -> Column:
     """The calendar quarter of a date or timestamp as a number such as 20234, or 0 for null.
 
-    Tables that are updated in place are divided by it, so a load touches only its own quarters.
+    Stored state is divided by it, so that a load reads and rewrites only its own quarters.
     """
     return F.coalesce(F.year(moment) * 10 + F.quarter(moment), F.lit(0))
-
-
-def year_of_period(period: int) -> int:
-    """The year that a :func:`period_of` number lies in."""
-    return period // 10
-
-
-def periods_of_years(years: set[int]) -> list[int]:
-    """All :func:`period_of` numbers of the given years."""
-    return [year * 10 + quarter for year in sorted(years) for quarter in range(1, 5)]

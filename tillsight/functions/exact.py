@@ -1,14 +1,17 @@
 """Decimal arithmetic whose result doesn't depend on row order or on binary fractions.
 
-Amounts stay decimals from the scan to the last step of a query. Means are carried as a sum and a
-count, and are compared by cross-multiplication.
+Amounts stay decimals from the scan to the last step of a query. A mean is carried as a sum and a
+count, and is compared by cross-multiplication.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillsight.config import UNDERPERFORMANCE_FACTOR
+from tillsight.functions.columns import ColumnOrName, as_column
 
 # A decimal of up to this many digits survives the way through a double unchanged.
 _DOUBLE_DIGITS = 15
@@ -16,7 +19,7 @@ _LOW_BITS = 20
 
 
 def fast_sum(rows: DataFrame, column: str) -> Column:
-    """Aggregate: exactly ``sum(column)``, in about half the time for amounts.
+    """Aggregate: exactly ``sum(column)``, in about two thirds of the time for amounts.
 
     Spark keeps a decimal sum as a byte array that it decodes and encodes again for every row. This
     adds the upper and lower bits of the unscaled values as two longs, which trillions of rows
@@ -25,61 +28,64 @@ def fast_sum(rows: DataFrame, column: str) -> Column:
     kind = rows.schema[column].dataType
     if not isinstance(kind, DecimalType) or kind.precision > _DOUBLE_DIGITS:
         return F.sum(column)
-    units = f"bigint(rint(double({column}) * 1e{kind.scale}))"
-    upper, lower = f"shiftright({units}, {_LOW_BITS})", f"{units} & {2**_LOW_BITS - 1}"
-    total = f"(sum({upper}) * {2**_LOW_BITS}BD + sum({lower})) * 1e-{kind.scale}BD"
-    return F.expr(f"CAST({total} AS DECIMAL({kind.precision + 10}, {kind.scale}))")
+    units = F.rint(F.col(column) * 10.0**kind.scale).cast("long")
+    upper = F.sum(F.shiftright(units, _LOW_BITS))
+    lower = F.sum(units.bitwiseAND(2**_LOW_BITS - 1))
+    total = (upper * Decimal(2**_LOW_BITS) + lower) * Decimal(1).scaleb(-kind.scale)
+    return total.cast(f"decimal({kind.precision + 10}, {kind.scale})")
+
+
+def rounded_sum(value: ColumnOrName) -> Column:
+    """Aggregate: the sum of the non-null values, rounded once, to two places."""
+    return F.round(F.sum(value), 2)
 
 
-def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
+def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
     """The quotient with halves rounded away from zero; null if the denominator is 0.
 
     Decimal division rounds by itself, and rounding that again can turn 0.04999996 into 0.1. So
     the quotient is cut off one digit past ``places`` and rounded only once.
     """
-    shift = 10 ** (places + 1)
-    shifted = f"(({numerator}) * {shift}BD)"
-    cut = f"try_divide({shifted} - try_mod({shifted}, {denominator}), {denominator})"
-    return F.expr(f"round({cut} / {shift}, {places})")
+    shift = Decimal(10 ** (places + 1))
+    shifted = as_column(numerator) * shift
+    cut_off = F.try_divide(shifted - F.try_mod(shifted, denominator), denominator)
+    return F.round(cut_off / shift, places)
 
 
-def percent(part: str, whole: str, places: int = 1) -> Column:
+def percent(part: ColumnOrName, whole: ColumnOrName, places: int = 1) -> Column:
     """``part`` as a rounded percentage of ``whole``; null if that is 0."""
-    return rounded_ratio(f"100BD * ({part})", whole, places)
+    return rounded_ratio(as_column(part) * Decimal(100), whole, places)
 
 
-def growth_percent(current: str, previous: str, places: int = 1) -> Column:
+def growth_percent(current: ColumnOrName, previous: ColumnOrName, places: int = 1) -> Column:
     """The rounded percentage change from ``previous``; null if that is 0."""
-    return percent(f"({current}) - ({previous})", previous, places)
+    return percent(as_column(current) - as_column(previous), previous, places)
 
 
-def rounded_mean(value: str, places: int = 2) -> Column:
-    """Aggregate: the rounded mean of the non-null values."""
-    return rounded_ratio(f"sum({value})", f"count({value})", places)
+def rounded_mean(value: ColumnOrName) -> Column:
+    """Aggregate: the mean of the non-null values, rounded to two places."""
+    return rounded_ratio(F.sum(value), F.count(value), 2)
 
 
-def ratio(numerator: str, denominator: str) -> Column:
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The unrounded quotient as a double; null if the denominator is 0."""
-    return F.expr(f"try_divide(double({numerator}), double({denominator}))")
+    return F.try_divide(as_column(numerator).cast("double"), denominator)
 
 
-def mean(value: str) -> Column:
+def mean(value: ColumnOrName) -> Column:
     """Aggregate: the unrounded mean of the non-null values, from their exact sum."""
-    return ratio(f"sum({value})", f"count({value})")
+    return ratio(F.sum(value), F.count(value))
 
 
-def underperforms(value: str, baseline_sum: str, baseline_count: str = "1") -> Column:
+def underperforms(
+    value: ColumnOrName, baseline_sum: ColumnOrName, baseline_count: ColumnOrName
+) -> Column:
     """Whether ``value`` is strictly below the underperformance share of a baseline mean."""
-    threshold = f"{UNDERPERFORMANCE_FACTOR}BD * ({baseline_sum})"
-    return F.expr(f"({value}) * ({baseline_count}) < {threshold}")
+    threshold = as_column(baseline_sum) * UNDERPERFORMANCE_FACTOR
+    return as_column(value) * as_column(baseline_count) < threshold
 
 
 def as_doubles(result: DataFrame) -> DataFrame:
     """Present a finished result with doubles in place of its decimals."""
-    return result.withColumns(
-        {
-            field.name: F.expr(f"double(`{field.name}`)")
-            for field in result.schema
-            if isinstance(field.dataType, DecimalType)
-        }
-    )
+    decimals = [field.name for field in result.schema if isinstance(field.dataType, DecimalType)]
+    return result.withColumns({name: F.col(name).cast("double") for name in decimals})

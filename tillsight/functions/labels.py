@@ -3,42 +3,42 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import ColumnOrName, as_column, first_true
+
 # Symbols, month names and status colours of the dashboard.
 RISING, FALLING, RISK, NO_VALUE, CURRENCY = "📈", "📉", "⚠️", "—", "₹"
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 STATUS_COLOURS = {"PASS": "green", "FAIL": "red", "WARN": "yellow", "INFO": "blue"}
 
 
-def growth_label(pct: str) -> Column:
+def growth_label(pct: ColumnOrName) -> Column:
     """A growth percentage with its direction. No growth counts as falling."""
-    return F.expr(
-        f"CASE WHEN {pct} IS NULL THEN '{NO_VALUE}' "
-        f"ELSE concat(if({pct} > 0, '{RISING} +', '{FALLING} '), {pct}, '%') END"
-    )
+    direction = F.when(as_column(pct) > 0, f"{RISING} +").otherwise(f"{FALLING} ")
+    return F.coalesce(F.concat(direction, pct, F.lit("%")), F.lit(NO_VALUE))
 
 
-def risk_label(pct: str) -> Column:
+def risk_label(pct: ColumnOrName) -> Column:
     """A share of underperforming days behind a warning sign."""
-    return F.expr(f"concat('{RISK} ', {pct}, '%')")
+    return F.concat(F.lit(f"{RISK} "), pct, F.lit("%"))
 
 
-def money_label(amount: str) -> Column:
+def money_label(amount: ColumnOrName) -> Column:
     """An amount with the currency sign, thousands separators and two decimals."""
-    return F.expr(f"concat('{CURRENCY}', format_number({amount}, 2))")
+    return F.concat(F.lit(CURRENCY), F.format_number(amount, 2))
 
 
-def quarter_label(year: str = "year", quarter: str = "quarter") -> Column:
+def quarter_label(year: ColumnOrName = "year", quarter: ColumnOrName = "quarter") -> Column:
     """A year and quarter such as ``2023 Q2``."""
-    return F.expr(f"concat({year}, ' ', {quarter})")
+    return F.concat(year, F.lit(" "), quarter)
 
 
-def month_name(month: str) -> Column:
+def month_name(month: ColumnOrName) -> Column:
     """Jan to Dec, or null for a number that is no month."""
-    names = ", ".join(f"'{name}'" for name in MONTH_NAMES)
-    return F.expr(f"CASE WHEN {month} BETWEEN 1 AND 12 THEN elt({month}, {names}) END")
+    return F.get(F.lit([None, *MONTH_NAMES]), as_column(month))
 
 
-def status_colour(status: str) -> Column:
+def status_colour(status: ColumnOrName) -> Column:
     """The colour of a quality check's status, or the empty text for an unknown status."""
-    branches = " ".join(f"WHEN '{key}' THEN '{colour}'" for key, colour in STATUS_COLOURS.items())
-    return F.expr(f"CASE {status} {branches} ELSE '' END")
+    status = as_column(status)
+    colours = {colour: status == name for name, colour in STATUS_COLOURS.items()}
+    return first_true(colours).otherwise("")

@@ -3,19 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import ColumnOrName
+
 _STRAY_PERCENT = "%(?![0-9A-Fa-f]{2})"
 _SURROGATE_LEAD_BYTE = "(?i)%ED(?=%[AB][0-9A-F])"
 _REPLACEMENT_CHARACTER = "%EF%BF%BD"
 
 
-def decode_key(key: str) -> Column:
+def decode_key(key: ColumnOrName) -> Column:
     """Undo URL escaping once, without ever failing on a bad key.
 
     A plus is a space, a percent sign that starts no escape stays, and bytes that aren't UTF-8
     become U+FFFD. ``url_decode`` rejects the stray signs, so they are escaped first. It also
     replaces an encoded surrogate as a whole, where Unicode recommends one U+FFFD per byte.
     """
-    escaped = f"regexp_replace({key}, '{_STRAY_PERCENT}', '%25')"
-    return F.expr(
-        f"url_decode(regexp_replace({escaped}, '{_SURROGATE_LEAD_BYTE}', '{_REPLACEMENT_CHARACTER}'))"
-    )
+    escaped = F.regexp_replace(key, _STRAY_PERCENT, "%25")
+    return F.url_decode(F.regexp_replace(escaped, _SURROGATE_LEAD_BYTE, _REPLACEMENT_CHARACTER))

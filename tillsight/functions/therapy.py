@@ -1,22 +1,31 @@
-"""Expressions that sum, compare or list the therapy areas."""
+"""Summing, comparing and listing the therapy areas."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import AREA_COLUMNS, THERAPY_AREAS, TherapyArea
+from tillsight.functions.columns import first_true
 from tillsight.functions.exact import fast_sum
 
 
 def area_sums(days: DataFrame) -> list[Column]:
-    """Aggregates: each area's exact sales over the days of a group, named after the area."""
+    """Aggregates: a column for each area with its exact sales over the days of a group."""
     return [fast_sum(days, area.total).alias(area.column) for area in THERAPY_AREAS]
 
 
-def area_day_counts() -> list[Column]:
-    """Aggregates: on how many days each area has a total, named ``<area>_days``."""
-    return [F.expr(f"count({area.total}) AS {area.column}_days") for area in THERAPY_AREAS]
+def area_sales_and_days(days: DataFrame) -> list[Column]:
+    """Aggregates: a struct for each area with its ``sales`` and the ``days`` that have any."""
+    return [
+        F.struct(
+            fast_sum(days, area.total).alias("sales"),
+            F.count(area.total).alias("days"),
+        ).alias(area.column)
+        for area in THERAPY_AREAS
+    ]
 
 
 def dominant_therapy() -> Column:
@@ -24,36 +33,36 @@ def dominant_therapy() -> Column:
 
     A comparison with a missing total fails, so days with gaps drift towards the last area.
     """
-    branches = []
-    for position, area in enumerate(THERAPY_AREAS[:-1], start=1):
-        leads = " AND ".join(f"{area.total} >= {later.total}" for later in THERAPY_AREAS[position:])
-        branches.append(f"WHEN {leads} THEN '{area.name}'")
-    return F.expr(f"CASE {' '.join(branches)} ELSE '{THERAPY_AREAS[-1].name}' END")
+    totals = [F.col(area.total) for area in THERAPY_AREAS]
+    leads = {
+        area.name: reduce(and_, (totals[place] >= later for later in totals[place + 1 :]))
+        for place, area in enumerate(THERAPY_AREAS[:-1])
+    }
+    return first_true(leads).otherwise(THERAPY_AREAS[-1].name)
 
 
 def highest_area() -> Column:
     """The name of the greatest non-null area column; ties go to the alphabetically first."""
-    return _area_holding("greatest", sorted(THERAPY_AREAS, key=lambda area: area.name))
+    alphabetical = sorted(THERAPY_AREAS, key=lambda area: area.name)
+    return _area_holding(F.greatest(*AREA_COLUMNS), alphabetical)
 
 
 def lowest_area() -> Column:
     """The name of the least non-null area column; ties go to the first area."""
-    return _area_holding("least", THERAPY_AREAS)
+    return _area_holding(F.least(*AREA_COLUMNS), THERAPY_AREAS)
 
 
-def one_row_per_area(**columns: str) -> Column:
-    """Generator: a ``therapy`` row for each area, with the given columns.
+def one_row_per_area(wide: DataFrame, value_name: str) -> DataFrame:
+    """Turn the four area columns into four rows, each with its ``therapy`` and its value.
 
-    Each value is an SQL template in which ``{area}`` stands for the area's column name, as in
-    ``one_row_per_area(revenue="round({area}, 2)")``.
+    Unlike ``DataFrame.unpivot`` this keeps the partitioning, which a later window can reuse.
     """
-    rows = []
-    for area in THERAPY_AREAS:
-        values = (f"{sql.format(area=area.column)} AS {name}" for name, sql in columns.items())
-        rows.append(f"struct('{area.name}' AS therapy, {', '.join(values)})")
-    return F.expr(f"inline(array({', '.join(rows)}))")
+    areas = (
+        F.struct(F.lit(area.name).alias("therapy"), F.col(area.column).alias(value_name))
+        for area in THERAPY_AREAS
+    )
+    return wide.select("*", F.inline(F.array(*areas))).drop(*AREA_COLUMNS)
 
 
-def _area_holding(extreme: str, preference: Iterable[TherapyArea]) -> Column:
-    branches = " ".join(f"WHEN {area.column} THEN '{area.name}'" for area in preference)
-    return F.expr(f"CASE {extreme}({', '.join(AREA_COLUMNS)}) {branches} END")
+def _area_holding(value: Column, preference: Iterable[TherapyArea]) -> Column:
+    return first_true({area.name: F.col(area.column) == value for area in preference})

@@ -51,6 +51,10 @@ JOBS = {
         audits.calendar_mismatches,
         audits.missing_day_gaps,
         audits.reporting_lag,
+        audits.restatement_impact,
+        audits.closure_periods,
+        audits.product_code_outages,
+        audits.keying_error_suspects,
         analyses.therapy_mom_trends,
         analyses.dominant_therapy_days,
         analyses.product_code_revenue,
@@ -68,6 +72,11 @@ JOBS = {
         analyses.region_chain_rollup,
         analyses.outlet_league_table,
         analyses.chain_peer_shortfall,
+        analyses.outlet_pareto_classes,
+        analyses.crisis_recovery,
+        analyses.growth_bridge,
+        analyses.quarterly_sales_targets,
+        analyses.weekday_demand_profile,
         estimates.approx_daily_sales_quantiles,
         estimates.approx_reporting_outlets,
         estimates.sampled_revenue_share,

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import AREA_TOTALS, OUTLET
+from tillsight.functions.dates import month_number
 from tillsight.functions.exact import ratio
-from tillsight.functions.therapy import area_day_counts, area_sums, one_row_per_area
+from tillsight.functions.therapy import area_sales_and_days, one_row_per_area
+from tillsight.operators.periods import per_calendar_month
 from tillsight.operators.versions import current_days
 from tillsight.sources.storage import materialise
 
@@ -26,47 +28,47 @@ def backtest(rows: DataFrame, year: int, months: int) -> DataFrame:
     ``naive`` is the plain mean of the same history, the yardstick that the forecast must beat.
     """
     series = materialise(_monthly_series(rows, year), "forecast")
-    learns = f"year < {year} AND sales > 0"
-    # Rounding before the sum makes the factors independent of the order of the rows.
-    expected = "sum(CAST(days * naive AS DECIMAL(28,6)))"
-    factors = (
-        series.where(f"{learns} AND naive > 0")
-        .groupBy("therapy", "month")
-        .agg(ratio("sum(sales)", expected).alias("factor"))
-    )
-    weight = f"if({learns}, pow({MONTHLY_DECAY}, 12 * ({year} - year) - month), 0)"
-    level = F.try_divide(_series_sum(f"{weight} * sales"), _series_sum(f"{weight} * days * factor"))
+    sales, days, factor = F.col("sales"), F.col("days"), F.col("factor")
+    is_learnt = (F.col("year") < year) & (sales > 0)
+    weight = F.when(is_learnt, F.pow(MONTHLY_DECAY, 12 * year - month_number()))
+    level = F.try_divide(_series_sum(weight * sales), _series_sum(weight * days * factor))
+    # There is at most one factor for each of the four areas and twelve months.
+    factors = F.broadcast(_seasonal_factors(series.where(is_learnt)))
     return (
-        # There is at most one factor per area and month.
-        series.join(F.broadcast(factors), ["therapy", "month"], "left")
+        series.join(factors, ["therapy", "month"], "left")
         .fillna(1.0, ["factor"])
-        .withColumn("forecast", F.zeroifnull(level) * F.col("factor"))
-        .where(f"year = {year} AND month <= {months}")
-        .select(*OUTLET, "therapy", "month", ratio("sales", "days").alias("actual"), "naive", "forecast")
+        .withColumns({"actual": ratio(sales, days), "forecast": F.zeroifnull(level) * factor})
+        .where((F.col("year") == year) & (F.col("month") <= months))
+        .select(*OUTLET, "therapy", "month", "actual", "naive", "forecast")
     )
 
 
 def _monthly_series(rows: DataFrame, year: int) -> DataFrame:
     """Monthly sales and days of the outlets and areas with enough history before the year."""
     days = current_days(rows, *AREA_TOTALS)
+    months = per_calendar_month(days, OUTLET).agg(*area_sales_and_days(days))
+    is_history = F.col("year") < year
     return (
-        days.groupBy(*OUTLET, F.expr("year(day) AS year"), F.expr("month(day) AS month"))
-        .agg(*area_sums(days), *area_day_counts())
-        .select(*OUTLET, "year", "month", one_row_per_area(sales="{area}", days="{area}_days"))
-        .withColumns(
-            {
-                "history_sales": _series_sum(f"if(year < {year}, sales, 0)"),
-                "history_days": _series_sum(f"if(year < {year}, days, 0)"),
-            }
-        )
-        .where(f"days > 0 AND history_days >= {MIN_HISTORY_DAYS}")
+        one_row_per_area(months, "demand")
+        .select(*OUTLET, "therapy", "year", "month", "demand.*")
+        .withColumn("history_sales", _series_sum(F.when(is_history, F.col("sales"))))
+        .withColumn("history_days", _series_sum(F.when(is_history, F.col("days"))))
+        .where((F.col("days") > 0) & (F.col("history_days") >= MIN_HISTORY_DAYS))
         .withColumn("naive", ratio("history_sales", "history_days"))
         .drop("history_sales", "history_days")
     )
 
 
-def _series_sum(value: str) -> Column:
+def _seasonal_factors(history: DataFrame) -> DataFrame:
+    """Per area and month, what all outlets sold against what their own means would predict."""
+    # Rounding before the sum makes the factors independent of the order of the rows.
+    predicted = (F.col("days") * F.col("naive")).cast("decimal(28,6)")
+    factor = ratio(F.sum("sales"), F.sum(predicted))
+    return history.where("naive > 0").groupBy("therapy", "month").agg(factor.alias("factor"))
+
+
+def _series_sum(value: Column) -> Column:
     """The sum over all months of an outlet and area, always added in time order."""
     series = Window.partitionBy(*OUTLET, "therapy").orderBy("year", "month")
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.expr(f"sum({value})").over(whole)
+    return F.sum(value).over(whole)

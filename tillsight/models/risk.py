@@ -3,9 +3,11 @@
 A logistic regression weighs how often the outlet underperformed lately, over the past year and on
 the same weekday, and the time of year. The rates are rounded to a coarse grid, so that days with
 equal features can be counted together: training makes one pass over the days, and its iterations
-run on a few thousand weighted rows however large the input is.
+run on one weighted row per cell of the grid, however large the input is.
 """
 
+import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,9 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import OUTLET, TOTAL
-from tillsight.functions.exact import underperforms
 from tillsight.operators.day_series import over_earlier_days
-from tillsight.operators.enrich import BASELINE_COLUMNS
+from tillsight.operators.enrich import baseline_over, is_below_baseline
 from tillsight.operators.versions import OUTLET_DAY, current_days
 from tillsight.sources.storage import materialise, staged
 
@@ -36,53 +37,54 @@ def underperformance_risk(rows: DataFrame, first_day: date) -> DataFrame:
 
 
 def _features(rows: DataFrame, first_day: date) -> DataFrame:
+    """Each day's outcome and features, for the outlets with enough history."""
     calendar = Window.partitionBy(*OUTLET).orderBy(F.unix_date("day"))
-    whole = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    history = F.when(F.col("day") < first_day, F.col(TOTAL))
+    all_days = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    past_total = F.when(F.col("day") < first_day, F.col(TOTAL))
+    season = F.month("day") * (math.tau / 12)
     return (
         current_days(rows, TOTAL)
-        .where(f"{TOTAL} IS NOT NULL")
-        .withColumns(
-            {"baseline_sales": F.sum(history).over(whole), "baseline_days": F.count(history).over(whole)}
-        )
-        .where(f"baseline_days >= {MIN_HISTORY_DAYS}")
-        .withColumns(
-            {"underperformed": underperforms(TOTAL, *BASELINE_COLUMNS), "weekday": F.weekday("day")}
-        )
+        .where(F.isnotnull(TOTAL))
+        .withColumns(baseline_over(all_days, past_total))
+        .where(F.col("baseline_days") >= MIN_HISTORY_DAYS)
+        .withColumns({"underperformed": is_below_baseline(), "weekday": F.weekday("day")})
         .select(
             *OUTLET_DAY,
             "underperformed",
             _log_odds(28, OUTLET).alias("recent_odds"),
             _log_odds(364, OUTLET).alias("yearly_odds"),
             _log_odds(364, (*OUTLET, "weekday")).alias("weekday_odds"),
-            F.expr("sin(month(day) * pi() / 6) AS season_sin"),
-            F.expr("cos(month(day) * pi() / 6) AS season_cos"),
+            F.sin(season).alias("season_sin"),
+            F.cos(season).alias("season_cos"),
         )
     )
 
 
-def _log_odds(span_days: int, by: tuple[str, ...]) -> Column:
+def _log_odds(span_days: int, by: Sequence[str]) -> Column:
     """Smoothed log odds of a bad day within the span that ends ``LEAD_DAYS`` before each day."""
+    underperformed = F.col("underperformed")
     bad, good = (
-        over_earlier_days(F.expr(f"count_if({outcome})"), LEAD_DAYS + span_days - 1, LEAD_DAYS, by)
-        for outcome in ("underperformed", "NOT underperformed")
+        over_earlier_days(F.count_if(outcome), LEAD_DAYS + span_days - 1, LEAD_DAYS, by)
+        for outcome in (underperformed, ~underperformed)
     )
     return F.rint(F.log((bad + 0.5) / (good + 0.5)) * _GRID_STEPS_PER_UNIT) / _GRID_STEPS_PER_UNIT
 
 
 def _fit(history: DataFrame) -> Column:
     """Fit the regression and return it as an expression over the feature columns."""
-    cells = history.groupBy(*FEATURES, "underperformed").agg(F.expr("count(*) AS days"))
+    cells = history.groupBy(*FEATURES, "underperformed").agg(F.count("*").alias("days"))
     # One neutral day of each outcome keeps the fit finite if the history has only one, or none.
-    prior = history.sparkSession.range(2, numPartitions=1).selectExpr(
-        *(f"0D AS {feature}" for feature in FEATURES), "id = 1 AS underperformed", "1L AS days"
+    prior = history.sparkSession.range(2, numPartitions=1).select(
+        *(F.lit(0.0).alias(feature) for feature in FEATURES),
+        (F.col("id") == 1).alias("underperformed"),
+        F.lit(1).alias("days"),
     )
     # The grid bounds the number of cells. In one sorted file they add up the same every time.
     in_order = cells.unionByName(prior).repartition(1).sortWithinPartitions(*cells.columns)
     with staged(in_order, "risk-cells") as counted:
         examples = counted.select(
             array_to_vector(F.array(*FEATURES)).alias("features"),
-            F.expr("double(underperformed) AS label"),
+            F.col("underperformed").cast("double").alias("label"),
             "days",
         )
         model = LogisticRegression(weightCol="days", regParam=1e-4, tol=1e-5).fit(examples)

@@ -1,8 +1,8 @@
 """An outlet's mean daily sales after trimming outliers until none are left.
 
 Each pass drops the totals that lie more than three standard deviations from the mean of those
-still kept. That always keeps an interval, which follows from the count, sum and sum of squares.
-These are taken in whole thousandths, so a total exactly on the limit is judged correctly.
+still kept. That keeps an interval within the one before, which follows from the count, sum and sum
+of squares. These are taken in whole thousandths, so a total on the limit is judged correctly.
 
 An ordinary outlet is trimmed within one task. An outlet too large for that is trimmed by repeated
 aggregation across the cluster, with the same result.
@@ -18,51 +18,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import OUTLET, TOTAL, UNDERPERFORMANCE_FACTOR
-from tillsight.operators.skew import hot_keys, salted_join
-from tillsight.sources.storage import materialise
+from tillsight.functions.exact import ratio
+from tillsight.operators.skew import hot_keys, split_off_hot
+from tillsight.sources.storage import materialise, staged
 
 MAX_DEVIATIONS = 3
+
 _UNITS = 1000
+_TRIMMED = "days BIGINT, kept_days BIGINT, rounds INT, plain_mean DOUBLE, robust_mean DOUBLE"
 
 # Executors get the task functions below with the job, and need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def robust_baselines(days: DataFrame) -> DataFrame:
-    """Per outlet: the plain and the trimmed mean, and the underperformance threshold of the latter."""
-    totals = days.selectExpr(*OUTLET, f"bigint({TOTAL} * {_UNITS}) AS value")
-    hot = hot_keys(days, OUTLET)
-    if hot.isEmpty():
+    """Per outlet: the plain and the trimmed mean, and the latter's underperformance threshold."""
+    totals = days.select(*OUTLET, (F.col(TOTAL) * _UNITS).cast("long").alias("value"))
+    hot_outlets = hot_keys(days, OUTLET)
+    if hot_outlets.isEmpty():
         trimmed = _trim_in_tasks(totals)
     else:
-        ordinary, large = (totals.join(hot, list(OUTLET), how) for how in ("anti", "semi"))
-        trimmed = _trim_in_tasks(ordinary).unionByName(_trim_across_cluster(large))
-    return trimmed.withColumn("threshold", F.expr(f"{UNDERPERFORMANCE_FACTOR} * robust_mean"))
+        ordinary, hot = split_off_hot(totals, hot_outlets)
+        trimmed = _trim_in_tasks(ordinary).unionByName(_trim_across_cluster(hot))
+    return trimmed.withColumn("threshold", F.col("robust_mean") * UNDERPERFORMANCE_FACTOR)
 
 
-def kept_interval(count: int, total: int, squares: int) -> tuple[int, int]:
+def _kept_interval(count: int, total: int, squares: int) -> tuple[int, int]:
     """The least and greatest whole number within the allowed deviations of the mean."""
     reach = math.isqrt(MAX_DEVIATIONS**2 * (count * squares - total * total))
     return -((reach - total) // count), (total + reach) // count
 
 
-def _trim(values: np.ndarray) -> tuple[int, int, int, float, float]:
-    def moments(part: np.ndarray) -> np.ndarray:
-        exact = part.astype(object)
-        return np.array([len(exact), exact.sum(), (exact * exact).sum()], dtype=object)
+def _moments(values: np.ndarray) -> np.ndarray:
+    """Count, sum and sum of squares as Python integers, which don't overflow."""
+    exact = values.astype(object)
+    return np.array([len(exact), exact.sum(), (exact * exact).sum()], dtype=object)
+
 
-    start = kept = moments(values)
-    rounds = 0
+def _trim(values: np.ndarray) -> tuple[int, int, int, float, float]:
+    """The ``_TRIMMED`` figures of one outlet's totals."""
+    moments = _moments(values)
+    days, total, _ = moments
+    passes = 0
     while True:
-        low, high = kept_interval(*kept)
+        low, high = _kept_interval(*moments)
         inside = (low <= values) & (values <= high)
         if inside.all():
-            return start[0], kept[0], rounds, start[1] / start[0] / _UNITS, kept[1] / kept[0] / _UNITS
-        kept, values, rounds = kept - moments(values[~inside]), values[inside], rounds + 1
+            break
+        moments, values = moments - _moments(values[~inside]), values[inside]
+        passes += 1
+    kept_days, kept_total, _ = moments
+    return days, kept_days, passes, total / days / _UNITS, kept_total / kept_days / _UNITS
 
 
 def _trim_in_tasks(totals: DataFrame) -> DataFrame:
-    @F.pandas_udf("days BIGINT, kept_days BIGINT, rounds INT, plain_mean DOUBLE, robust_mean DOUBLE")
+    """Trim outlets that are known not to be hot, so that each one's totals fit into a list."""
+
+    @F.pandas_udf(_TRIMMED)
     def trim(outlets: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_trim, outlets))
 
@@ -72,36 +84,47 @@ def _trim_in_tasks(totals: DataFrame) -> DataFrame:
 
 
 def _trim_across_cluster(totals: DataFrame) -> DataFrame:
-    @F.pandas_udf("low BIGINT, high BIGINT")
-    def interval(count: pd.Series, total: pd.Series, squares: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(kept_interval(*map(int, row)) for row in zip(count, total, squares))
-
-    def moments(kept: DataFrame, *carried: str) -> DataFrame:
-        sums = kept.groupBy(*OUTLET, *carried).agg(
-            F.expr("sum(copies) AS kept_days"),
-            F.expr("sum(1BD * copies * value) AS total"),
-            F.expr("sum(1BD * copies * value * value) AS squares"),
-        )
-        return sums.withColumns(
+    """Trim hot outlets with one aggregation per pass, over the counts of their distinct totals."""
+    counts = totals.where("value IS NOT NULL").groupBy(*OUTLET, "value").count()
+    with staged(counts, "distinct-totals") as values:
+        start = _summarise(values).withColumns(
             {
-                "robust_mean": F.expr(f"double(total) / kept_days / {_UNITS}"),
-                "keep": interval("kept_days", "total", "squares"),
+                "days": F.col("kept_days"),
+                "plain_mean": F.col("robust_mean"),
+                "rounds": F.lit(0),
+                "shrinking": F.lit(True),
             }
         )
+        state = materialise(start, "robust-baseline")
+        while not state.where("shrinking").isEmpty():
+            # The state has one row for each hot outlet, and the number of hot keys is bounded.
+            before = F.broadcast(state.withColumnRenamed("kept_days", "days_before"))
+            kept = values.join(before, list(OUTLET)).where("value BETWEEN keep.low AND keep.high")
+            after = (
+                _summarise(kept, "days", "plain_mean", "rounds", "days_before")
+                .withColumn("shrinking", F.col("kept_days") < F.col("days_before"))
+                .withColumn("rounds", F.col("rounds") + F.col("shrinking").cast("int"))
+            )
+            state = materialise(after.drop("days_before"), "robust-baseline")
+    return state.select(*OUTLET, "days", "kept_days", "rounds", "plain_mean", "robust_mean")
+
+
+def _summarise(kept: DataFrame, *carried: str) -> DataFrame:
+    """Each outlet's number and mean of kept totals, and the interval to ``keep`` of them."""
 
-    copies = totals.where("value IS NOT NULL").groupBy(*OUTLET, "value").agg(F.expr("count(*) AS copies"))
-    copies = materialise(copies, "robust-baseline")
-    first = moments(copies).selectExpr(
-        "*", "kept_days AS days", "robust_mean AS plain_mean", "0 AS rounds", "true AS shrinking"
+    @F.pandas_udf("low BIGINT, high BIGINT")
+    def interval(count: pd.Series, total: pd.Series, squares: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(_kept_interval(*map(int, row)) for row in zip(count, total, squares))
+
+    subtotal = F.col("count").cast("decimal(19,0)") * F.col("value")
+    sums = kept.groupBy(*OUTLET, *carried).agg(
+        F.sum("count").alias("kept_days"),
+        F.sum(subtotal).alias("total"),
+        F.sum(subtotal * F.col("value")).alias("squares"),
+    )
+    return sums.withColumns(
+        {
+            "robust_mean": ratio("total", "kept_days") / _UNITS,
+            "keep": interval("kept_days", "total", "squares"),
+        }
     )
-    state = materialise(first, "robust-baseline")
-    while not state.where("shrinking").isEmpty():
-        before = state.withColumnRenamed("kept_days", "days_before")
-        kept = salted_join(copies, before, OUTLET).where("value BETWEEN keep.low AND keep.high")
-        after = (
-            moments(kept, "days", "plain_mean", "rounds", "days_before")
-            .withColumn("shrinking", F.expr("kept_days < days_before"))
-            .withColumn("rounds", F.expr("rounds + int(shrinking)"))
-        )
-        state = materialise(after.drop("days_before"), "robust-baseline")
-    return state.select(*OUTLET, "days", "kept_days", "rounds", "plain_mean", "robust_mean")

@@ -11,8 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillsight.config import OUTLET, THERAPY_AREAS
-from tillsight.functions.therapy import one_row_per_area
+from tillsight.config import AREA_TOTALS, OUTLET, THERAPY_AREAS
+from tillsight.functions.columns import add_up
+from tillsight.functions.therapy import area_sales_and_days, one_row_per_area
 from tillsight.sources.storage import materialise
 
 _MONTHS = 12
@@ -20,26 +21,18 @@ _MONTHS = 12
 _LAST_STEP = 3e-4
 _MAX_STEPS = 500
 
+# The twelve indexes of each therapy area. January is at slot 0.
+Indexes = dict[str, np.ndarray]
+
 
 def seasonal_indexes(days: DataFrame) -> DataFrame:
     """Each area's index per month, from the days on which it sold something; the mean is 1."""
     profiles = materialise(_outlet_profiles(days), "seasonality")
-    indexes = {area.name: np.ones(_MONTHS) for area in THERAPY_AREAS}
-    for _ in range(_MAX_STEPS):
-        fit = _misfit(profiles, indexes).collect()
-        steps = {name: _newton_step([row for row in fit if row.therapy == name]) for name in indexes}
-        indexes = {name: index * np.exp(steps[name]) for name, index in indexes.items()}
-        if max(map(np.ptp, steps.values())) < _LAST_STEP:
-            break
-    else:
-        raise ArithmeticError(f"The seasonal indexes did not settle within {_MAX_STEPS} steps")
-
-    for name in {row.therapy for row in fit}:
-        indexes[name] /= np.mean([indexes[name][row.slot] for row in fit if row.therapy == name])
+    indexes = _fit(profiles)
     return (
-        profiles.selectExpr("therapy", "posexplode(days) AS (slot, month_days)")
-        .groupBy("therapy", F.expr("slot + 1 AS month"))
-        .agg(F.expr("sum(month_days) AS days"))
+        profiles.select("therapy", F.posexplode("days").alias("slot", "days"))
+        .groupBy("therapy", (F.col("slot") + 1).alias("month"))
+        .agg(F.sum("days").alias("days"))
         .where("days > 0")
         .withColumn("seasonal_index", F.element_at(_of_therapy(indexes), F.col("month")))
     )
@@ -47,42 +40,64 @@ def seasonal_indexes(days: DataFrame) -> DataFrame:
 
 def _outlet_profiles(days: DataFrame) -> DataFrame:
     """Per outlet and area, twelve counts of selling ``days`` and twelve sums of ``sales``."""
-    sold = (
-        f"struct(count_if({area.total} > 0) AS days, "
-        f"double(sum({area.total}) FILTER (WHERE {area.total} > 0)) AS sales) AS {area.column}"
-        for area in THERAPY_AREAS
+    month = F.col("sale_month")
+    selling = days.where(month.between(1, _MONTHS)).withColumns(
+        {total: F.when(F.col(total) > 0, F.col(total)) for total in AREA_TOTALS}
     )
-    cells = (
-        days.where(f"sale_month BETWEEN 1 AND {_MONTHS}")
-        .groupBy(*OUTLET, "sale_month")
-        .agg(*map(F.expr, sold))
-        .select(*OUTLET, "sale_month", one_row_per_area(days="{area}.days", sales="{area}.sales"))
+    cells = selling.groupBy(*OUTLET, "sale_month").agg(*area_sales_and_days(selling))
+    in_month = [month == slot + 1 for slot in range(_MONTHS)]
+
+    def by_month(value: Column) -> Column:
+        return F.array(*(F.max(F.when(chosen, value).otherwise(0)) for chosen in in_month))
+
+    return (
+        one_row_per_area(cells, "cell")
+        .where("cell.days > 0")
+        .groupBy(*OUTLET, "therapy")
+        .agg(
+            by_month(F.col("cell.days")).alias("days"),
+            by_month(F.col("cell.sales").cast("double")).alias("sales"),
+        )
     )
 
-    def by_month(column: str) -> Column:
-        months = (f"max(if(sale_month = {month + 1}, {column}, 0))" for month in range(_MONTHS))
-        return F.expr(f"array({', '.join(months)}) AS {column}")
 
-    return cells.where("days > 0").groupBy(*OUTLET, "therapy").agg(by_month("days"), by_month("sales"))
+def _fit(profiles: DataFrame) -> Indexes:
+    """Improve flat indexes by Newton steps until they settle.
 
+    A step needs, per area and month, the actual minus the fitted sales, and ``links`` that say how
+    strongly the outlets tie this month to each other month.
+    """
+    weights = [F.col("days")[slot] * F.col("index")[slot] for slot in range(_MONTHS)]
+    outlet_sums = {
+        "weights": F.array(*weights),
+        "exposure": add_up(weights),
+        "outlet_sales": add_up([F.col("sales")[slot] for slot in range(_MONTHS)]),
+    }
+    fitted = F.col("outlet_sales") * (F.get("weights", "slot") / F.col("exposure"))
+    residual = F.sum(F.col("actual") - fitted)
+    links = [F.sum(fitted * F.get("weights", slot) / F.col("exposure")) for slot in range(_MONTHS)]
 
-def _misfit(profiles: DataFrame, indexes: dict[str, np.ndarray]) -> DataFrame:
-    """Per area and month: actual minus fitted sales, and how strongly outlets tie it to each month."""
-    slots = range(_MONTHS)
-    links = ", ".join(f"sum(fitted * days[{slot}] * index[{slot}] / exposure)" for slot in slots)
-    return (
-        profiles.withColumn("index", _of_therapy(indexes))
-        .selectExpr(
-            "*",
-            f"{' + '.join(f'days[{slot}] * index[{slot}]' for slot in slots)} AS exposure",
-            f"{' + '.join(f'sales[{slot}]' for slot in slots)} AS outlet_sales",
+    indexes = {area.name: np.ones(_MONTHS) for area in THERAPY_AREAS}
+    for _ in range(_MAX_STEPS):
+        misfits = (
+            profiles.withColumn("index", _of_therapy(indexes))
+            .withColumns(outlet_sums)
+            .select("*", F.posexplode("sales").alias("slot", "actual"))
+            .where("actual > 0")
+            .groupBy("therapy", "slot")
+            .agg(residual.alias("residual"), F.array(*links).alias("links"))
+            .collect()
         )
-        .selectExpr("*", "posexplode(sales) AS (slot, actual)")
-        .where("actual > 0")
-        .selectExpr("*", "outlet_sales * (days[slot] * index[slot] / exposure) AS fitted")
-        .groupBy("therapy", "slot")
-        .agg(F.expr("sum(actual - fitted) AS residual"), F.expr(f"array({links}) AS links"))
-    )
+        largest_step = 0.0
+        for therapy in {misfit.therapy for misfit in misfits}:
+            months = [misfit for misfit in misfits if misfit.therapy == therapy]
+            step = _newton_step(months)
+            moved = indexes[therapy] * np.exp(step)
+            indexes[therapy] = moved / moved[[month.slot for month in months]].mean()
+            largest_step = max(largest_step, np.ptp(step))
+        if largest_step < _LAST_STEP:
+            return indexes
+    raise ArithmeticError(f"The seasonal indexes did not settle within {_MAX_STEPS} steps")
 
 
 def _newton_step(months: list[Row]) -> np.ndarray:
@@ -100,10 +115,7 @@ def _newton_step(months: list[Row]) -> np.ndarray:
     return step * np.log1p(spread) / spread if spread else step
 
 
-def _of_therapy(indexes: dict[str, np.ndarray]) -> Column:
+def _of_therapy(indexes: Indexes) -> Column:
     """The twelve indexes of each row's ``therapy``."""
-    arrays = (
-        f"'{name}', array({', '.join(f'{value:.17e}D' for value in index)})"
-        for name, index in indexes.items()
-    )
-    return F.expr(f"map({', '.join(arrays)})[therapy]")
+    arrays = F.array(*(F.lit(index.tolist()) for index in indexes.values()))
+    return F.map_from_arrays(F.lit(list(indexes)), arrays)[F.col("therapy")]

@@ -11,58 +11,60 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillsight.config import AREA_COLUMNS, OUTLET, TOTAL
-from tillsight.functions.exact import ratio
+from tillsight.functions.columns import add_up
+from tillsight.functions.exact import mean, ratio
 from tillsight.functions.therapy import area_sums
 from tillsight.sources.storage import materialise
 
-SEGMENTS = 4
+SEGMENTS = range(1, 5)
 SHARES = tuple(f"{area}_share" for area in AREA_COLUMNS)
 # Once no centre moves further than this, no other centre is nearer to an outlet by twice as much.
 _SETTLED = 0.002
 
+# The mean shares of each segment that is in use.
 Centres = dict[int, list[float]]
 
 
 def mix_segments(days: DataFrame) -> DataFrame:
     """Each selling outlet's shares, its ``segment`` and its ``distance`` from that one's centre."""
     outlets = materialise(_shares(days), "segments")
-    segment = F.expr(f"int(array_position(array({', '.join(SHARES)}), greatest({', '.join(SHARES)})))")
+    description = _description()
+    segment = F.array_position(F.array(*SHARES), F.greatest(*SHARES)).cast("int")
     seeds: Centres = {}
     while True:
-        groups = _describe(outlets, segment)
+        groups = sorted(outlets.groupBy(segment.alias("segment")).agg(*description).collect())
         centres = {group.segment: group.centre for group in groups}
         next_seeds = _fill_unused_segments(centres, groups)
         if next_seeds == centres and _settled(seeds, centres):
             break
         seeds = next_seeds
-        segment = F.expr(f"int(array_position({_distances(seeds)}, array_min({_distances(seeds)})))")
-    return outlets.withColumn("segment", segment).withColumn(
-        "distance", F.expr(f"element_at({_distances(centres)}, segment)")
-    )
+        distances = _distances(seeds)
+        segment = F.array_position(distances, F.array_min(distances)).cast("int")
+    distance = F.element_at(_distances(centres), F.col("segment"))
+    return outlets.withColumn("segment", segment).withColumn("distance", distance)
 
 
 def _shares(days: DataFrame) -> DataFrame:
-    sums = days.where(f"{TOTAL} IS NOT NULL").groupBy(*OUTLET).agg(*area_sums(days))
-    revenue = " + ".join(AREA_COLUMNS)
+    sums = days.where(F.isnotnull(TOTAL)).groupBy(*OUTLET).agg(*area_sums(days))
+    revenue = add_up(AREA_COLUMNS)
     shares = (ratio(area, revenue).alias(share) for area, share in zip(AREA_COLUMNS, SHARES))
-    return sums.where(f"{revenue} > 0").select(*OUTLET, *shares)
+    return sums.where(revenue > 0).select(*OUTLET, *shares)
 
 
-def _describe(outlets: DataFrame, segment: Column) -> list[Row]:
-    """Each segment's size, centre and variances. Decimal sums don't depend on row order."""
-    means = (f"double(sum(CAST({share} AS DECIMAL(38,15)))) / count(*)" for share in SHARES)
-    variances = (f"round(var_pop({share}), 10)" for share in SHARES)
-    groups = outlets.groupBy(segment.alias("segment")).agg(
-        F.expr("count(*) AS outlets"),
-        F.expr(f"array({', '.join(means)}) AS centre"),
-        F.expr(f"array({', '.join(variances)}) AS variances"),
-    )
-    return sorted(groups.collect())
+def _description() -> list[Column]:
+    """Aggregates: a segment's size, centre and variances, whatever the order of its rows."""
+    means = (mean(F.col(share).cast("decimal(38,15)")) for share in SHARES)
+    variances = (F.round(F.var_pop(share), 10) for share in SHARES)
+    return [
+        F.count("*").alias("outlets"),
+        F.array(*means).alias("centre"),
+        F.array(*variances).alias("variances"),
+    ]
 
 
 def _fill_unused_segments(centres: Centres, groups: list[Row]) -> Centres:
     """Halve the most scattered segments, across their widest share, while numbers are unused."""
-    unused = (number for number in range(1, SEGMENTS + 1) if number not in centres)
+    unused = (number for number in SEGMENTS if number not in centres)
     scattered = [group for group in groups if max(group.variances) > 0]
     scattered.sort(key=lambda group: -group.outlets * sum(group.variances))
     seeds = dict(centres)
@@ -81,13 +83,12 @@ def _settled(seeds: Centres, centres: Centres) -> bool:
     )
 
 
-def _distances(centres: Centres) -> str:
-    """SQL for an outlet's distance to each segment's centre; null for an unused segment."""
+def _distances(centres: Centres) -> Column:
+    """An array of an outlet's distance to each segment's centre; null for an unused segment."""
 
-    def distance(centre: list[float] | None) -> str:
+    def distance(centre: list[float] | None) -> Column:
         if centre is None:
-            return "double(NULL)"
-        squares = (f"pow({share} - ({mean:.17e}D), 2)" for share, mean in zip(SHARES, centre))
-        return f"sqrt({' + '.join(squares)})"
+            return F.lit(None)
+        return F.sqrt(add_up([(F.col(share) - at) ** 2 for share, at in zip(SHARES, centre)]))
 
-    return f"array({', '.join(distance(centres.get(n)) for n in range(1, SEGMENTS + 1))})"
+    return F.array(*(distance(centres.get(number)) for number in SEGMENTS))

@@ -1,67 +1,46 @@
-"""Finding what is wrong with delivered rows: bad rows, calendars, gaps and delays."""
+"""Finding what is wrong with delivered rows: calendars, gaps, delays and doubtful amounts."""
+
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import CHAIN, OUTLET, TOTAL
+from tillsight.config import CHAIN, OUTLET, PRODUCT_CODES, TOTAL
 from tillsight.functions.dates import parse_day, weekday_name_of
+from tillsight.functions.exact import fast_sum, growth_percent, ratio, rounded_sum
+from tillsight.operators.day_series import unbroken_runs
 from tillsight.operators.enrich import with_totals
-from tillsight.operators.skew import hot_keys
-from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, dated, first_per_key
-
+from tillsight.operators.periods import per_calendar_month
+from tillsight.operators.skew import salted_join
+from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, current_days, dated, first_per_key
 
-def with_quarantine_reason(rows: DataFrame) -> DataFrame:
-    """Add the critical check that each row would fail as ``reason``, null for rows to keep.
+# An outlet's usual amount of a product code is trusted once it rests on this many rows.
+MIN_ROWS_FOR_USUAL_AMOUNT = 30
 
-    Of the otherwise sound rows with one outlet and date text, one copy of the latest is kept.
-    For a hot outlet the choice takes two steps, first within each input partition and then among
-    these winners, so that no number of copies ends up in a single task.
-    """
-    faulted = with_totals(rows).selectExpr(
-        *rows.columns,
-        f"CASE WHEN datum IS NULL THEN 'null_dates' WHEN {TOTAL} < 0 THEN 'negative_sales' END "
-        "AS reason",
-    )
-    hot = hot_keys(rows, OUTLET)
-    ordinary = faulted.join(hot, list(OUTLET), "anti").withColumn("reason", _mark_duplicates())
-    split_up = (
-        faulted.withColumn("heat", F.spark_partition_id())
-        .join(hot, list(OUTLET), "semi")
-        .withColumn("reason", _mark_duplicates("heat"))
-        .withColumn("heat", F.expr("if(reason IS NULL, -1, heat)"))
-        .repartition(*OUTLET, "datum", "heat")
-        .withColumn("reason", _mark_duplicates("heat"))
-        .drop("heat")
-    )
-    return ordinary.unionByName(split_up).selectExpr(*faulted.columns)
 
+def calendar_mismatches(rows: DataFrame) -> DataFrame:
+    """Lines whose date is unreadable or contradicts their year, month or weekday."""
+    datum, day, nothing = F.col("datum"), F.col("day"), F.lit(None)
 
-def _mark_duplicates(*within: str) -> Column:
-    rivals = Window.partitionBy(*OUTLET, "datum", "reason", *within)
-    place = F.row_number().over(rivals.orderBy(*map(F.desc, LOAD_ORDER)))
-    return F.coalesce("reason", F.when(place > 1, "duplicate_dates"))
+    def finding(problem: str, expected: Column) -> Column:
+        return F.struct(F.lit(problem).alias("problem"), expected.cast("string").alias("expected"))
 
+    def contradiction(problem: str, supplied: str, expected: Column) -> tuple[Column, Column]:
+        return day.isNotNull() & ~expected.eqNullSafe(F.col(supplied)), finding(problem, expected)
 
-def calendar_mismatches(rows: DataFrame) -> DataFrame:
-    """Lines whose date is unreadable or contradicts their year, month or weekday."""
-    problems = {
-        "null_date": ("datum IS NULL", "NULL"),
-        "unreadable_date": ("datum IS NOT NULL AND day IS NULL", "NULL"),
-        "wrong_year": ("day IS NOT NULL AND NOT sale_year <=> year(day)", "year(day)"),
-        "wrong_month": ("day IS NOT NULL AND NOT sale_month <=> month(day)", "month(day)"),
-        "wrong_weekday": ("day IS NOT NULL AND NOT weekday_name <=> weekday", "weekday"),
-    }
-    any_problem = " OR ".join(f"({found})" for found, _ in problems.values())
-    findings = ", ".join(
-        f"struct('{problem}' AS problem, {found} AS found, string({expected}) AS expected)"
-        for problem, (found, expected) in problems.items()
+    findings = _rows_where(
+        (datum.isNull(), finding("null_date", nothing)),
+        (datum.isNotNull() & day.isNull(), finding("unreadable_date", nothing)),
+        contradiction("wrong_year", "sale_year", F.year(day)),
+        contradiction("wrong_month", "sale_month", F.month(day)),
+        contradiction("wrong_weekday", "weekday_name", weekday_name_of(day)),
     )
     return (
-        rows.withColumn("day", parse_day("datum"))
-        .withColumn("weekday", weekday_name_of("day"))
-        .selectExpr("line_id", *OUTLET, "datum", f"inline(if({any_problem}, array({findings}), NULL))")
-        .where("found")
-        .selectExpr("line_id", "problem", *OUTLET, "datum", "expected")
+        rows.withColumn("day", parse_day(datum))
+        .withColumn("finding", findings)
+        .where("finding IS NOT NULL")
+        .select("line_id", "finding.problem", *OUTLET, "datum", "finding.expected")
         .distinct()
     )
 
@@ -69,54 +48,134 @@ def calendar_mismatches(rows: DataFrame) -> DataFrame:
 def missing_day_gaps(rows: DataFrame) -> DataFrame:
     """The runs of unreported days between an outlet's first and last reported day.
 
-    Reported days are shuffled as bits, 64 days to a number. Only those without a reported
-    neighbour on both sides can border on a gap, so only they are unpacked again.
+    The reported days of a month are shuffled as the bits of one number. Only those without a
+    reported neighbour on both sides can border on a gap, so only they are unpacked again.
     """
-    blocks = (
+    months = (
         dated(rows)
-        .groupBy(*OUTLET, F.expr("shiftright(unix_date(day), 6) AS block"))
-        .agg(F.expr("bit_or(shiftleft(1L, unix_date(day) & 63)) AS reported"))
+        .groupBy(*OUTLET, F.trunc("day", "month").alias("month"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, dayofmonth(day))")).alias("reported"))
     )
+    number = F.col("day_of_month")
+    before, itself, after = (F.getbit("reported", number + step) == 1 for step in (-1, 0, 1))
     borders = (
-        blocks.selectExpr("*", "explode(sequence(0, 63)) AS bit")
-        .where("getbit(reported & ~(reported << 1 & reported >>> 1), bit) = 1")
-        .selectExpr(
-            *OUTLET,
-            "date_from_unix_date(64 * block + bit) AS day",
-            "getbit(reported << 1, bit) = 0 AS opens_run",
-        )
+        months.withColumn("day_of_month", F.explode(F.sequence(F.lit(1), F.lit(31))))
+        .where(itself & ~(before & after))
+        .select(*OUTLET, F.date_add("month", number - 1).alias("day"), before.alias("continues"))
     )
-    previous = F.lag("day").over(Window.partitionBy(*OUTLET).orderBy("day"))
     return (
-        borders.withColumn("previous", previous)
-        .where("opens_run AND day > previous + 1")
-        .selectExpr(
+        borders.withColumn("previous", F.lag("day").over(Window.partitionBy(*OUTLET).orderBy("day")))
+        .where("NOT continues AND day > previous + 1")
+        .select(
             *OUTLET,
-            "previous + 1 AS first_missing",
-            "day - 1 AS last_missing",
-            "date_diff(day, previous) - 1 AS missing_days",
+            F.date_add("previous", 1).alias("first_missing"),
+            F.date_sub("day", 1).alias("last_missing"),
+            (F.date_diff("day", "previous") - 1).alias("missing_days"),
         )
     )
 
 
-def reporting_lag(rows: DataFrame, late_after_days: int = 30) -> DataFrame:
+def reporting_lag(rows: DataFrame, late_after_days: int) -> DataFrame:
     """Per chain and year, how many days after the sale a day's first row was loaded.
 
     The percentiles are exact. They are read off the counts per whole number of days, of which
     even the largest chain has only a few hundred.
     """
-    arrivals = first_per_key(dated(rows), OUTLET_DAY, LOAD_ORDER, (*CHAIN, "loaded_at"))
-    counts = arrivals.groupBy(
-        *CHAIN, F.expr("year(day) AS year"), F.expr("date_diff(date(loaded_at), day) AS lag")
-    ).agg(F.expr("count(*) AS days"))
+    lines = dated(rows).select(*OUTLET_DAY, *LOAD_ORDER, *CHAIN)
     group = Window.partitionBy(*CHAIN, "year")
-    cumulative = counts.withColumns(
-        {"up_to": F.sum("days").over(group.orderBy("lag")), "group_days": F.sum("days").over(group)}
+    counts = (
+        first_per_key(lines, OUTLET_DAY, LOAD_ORDER)
+        .withColumn("lag", F.date_diff(F.col("loaded_at").cast("date"), "day"))
+        .groupBy(*CHAIN, F.year("day").alias("year"), "lag")
+        .agg(F.count("*").alias("days"))
+        .withColumn("days_up_to", F.sum("days").over(group.orderBy("lag")))
+        .withColumn("group_days", F.sum("days").over(group))
     )
-    return cumulative.groupBy(*CHAIN, "year").agg(
-        F.expr("sum(days) AS days"),
-        F.expr("min(lag) FILTER (WHERE 100 * up_to >= 50 * group_days) AS median_lag"),
-        F.expr("min(lag) FILTER (WHERE 100 * up_to >= 95 * group_days) AS p95_lag"),
-        F.expr("max(lag) AS max_lag"),
-        F.expr(f"sum(if(lag > {late_after_days}, days, 0)) AS late_days"),
+    lag = F.col("lag")
+
+    def percentile(pct: int) -> Column:
+        return F.min(F.when(F.col("days_up_to") * 100 >= F.col("group_days") * pct, lag))
+
+    return counts.groupBy(*CHAIN, "year").agg(
+        F.sum("days").alias("days"),
+        percentile(50).alias("median_lag"),
+        percentile(95).alias("p95_lag"),
+        F.max(lag).alias("max_lag"),
+        F.sum(F.when(lag > late_after_days, F.col("days")).otherwise(0)).alias("late_days"),
     )
+
+
+def restatement_impact(rows: DataFrame) -> DataFrame:
+    """Per calendar month, the portfolio's sales as first reported and as they stand now."""
+    line = F.struct(*LOAD_ORDER, F.col(TOTAL).alias("total"))
+    days = (
+        with_totals(dated(rows))
+        .groupBy(*OUTLET_DAY)
+        .agg(F.min(line).alias("first"), F.max(line).alias("latest"))
+    )
+    months = per_calendar_month(days).agg(
+        F.count("*").alias("days"),
+        F.count_if(F.col("first.line_id") != F.col("latest.line_id")).alias("restated_days"),
+        rounded_sum("first.total").alias("first_sales"),
+        rounded_sum("latest.total").alias("current_sales"),
+    )
+    return months.withColumn("change_pct", growth_percent("current_sales", "first_sales", 2))
+
+
+def closure_periods(rows: DataFrame, min_days: int) -> DataFrame:
+    """Each outlet's unbroken runs of days with a total of 0."""
+    idle_days = current_days(rows, TOTAL).where(F.col(TOTAL) == 0)
+    return unbroken_runs(idle_days, OUTLET).where(F.col("days") >= min_days)
+
+
+def product_code_outages(rows: DataFrame, min_days: int) -> DataFrame:
+    """Each outlet's unbroken runs of reported days that lack the amount of one product code."""
+    missing = _rows_where(*((F.isnull(code), F.lit(code.upper())) for code in PRODUCT_CODES))
+    gaps = current_days(rows, *PRODUCT_CODES).withColumn("product_code", missing)
+    runs = unbroken_runs(gaps.where("product_code IS NOT NULL"), [*OUTLET, "product_code"])
+    return runs.where(F.col("days") >= min_days)
+
+
+def keying_error_suspects(rows: DataFrame, min_factor: int) -> DataFrame:
+    """Amounts of at least ``min_factor`` times what the outlet usually sells of the product code.
+
+    The usual amount is the mean of the outlet's other rows, so an error doesn't hide behind the
+    mean that it raises.
+    """
+    usual = rows.groupBy(*OUTLET).agg(
+        F.count("*").alias("records"),
+        *(fast_sum(rows, code).alias(f"{code}_sum") for code in PRODUCT_CODES),
+        *(F.count(code).alias(f"{code}_rows") for code in PRODUCT_CODES),
+    )
+
+    def suspicion(code: str) -> tuple[Column, Column]:
+        amount = F.col(code)
+        other_sum, other_rows = F.col(f"{code}_sum") - amount, F.col(f"{code}_rows") - 1
+        stands_out = (
+            (amount * other_rows >= other_sum * min_factor)
+            & (other_sum > 0)
+            & (other_rows >= MIN_ROWS_FOR_USUAL_AMOUNT)
+        )
+        return stands_out, F.struct(
+            F.lit(code.upper()).alias("product_code"),
+            amount.alias("amount"),
+            ratio(other_sum, other_rows).alias("usual_amount"),
+        )
+
+    return (
+        salted_join(rows, usual, OUTLET, row_count="records")
+        .withColumn("suspect", _rows_where(*map(suspicion, PRODUCT_CODES)))
+        .where("suspect IS NOT NULL")
+        .select("line_id", *OUTLET, "datum", "suspect.*")
+        .distinct()
+    )
+
+
+def _rows_where(*cases: tuple[Column, Column]) -> Column:
+    """Generator: a row for each pair of condition and value, null where the condition fails.
+
+    An input row that meets no condition, as nearly all do, yields nothing and builds no array.
+    """
+    any_holds = reduce(or_, (condition for condition, _ in cases))
+    values = F.array(*(F.when(condition, value) for condition, value in cases))
+    return F.explode(F.when(any_holds, values))

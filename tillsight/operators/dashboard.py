@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from tillsight.config import AREA_COLUMNS, OUTLET, THERAPY_AREAS
 from tillsight.functions import labels
-from tillsight.functions.exact import rounded_mean
+from tillsight.functions.columns import ColumnOrName, sums_of
+from tillsight.functions.exact import rounded_mean, rounded_sum
 from tillsight.functions.therapy import highest_area
-from tillsight.operators import reports
+from tillsight.operators.periods import with_yoy_growth
+from tillsight.operators.quality import COUNTED_STATUSES
+from tillsight.operators.reports import quarterly_figures
 from tillsight.operators.skew import salted_join
 
+# How many rows the tables of the worst quarters and the worst months show.
 WORST_QUARTERS, WORST_MONTHS = 5, 10
 
 
@@ -27,51 +31,65 @@ def select_years(report: DataFrame, years: Collection[int] | None) -> DataFrame:
 
 
 def apply_saved_filters(report: DataFrame, filters: DataFrame) -> DataFrame:
-    """For each ``filter_id``, the rows of a per-outlet report that the filter shows."""
-    shown = salted_join(filters, report, OUTLET).where(
-        "selected_years IS NULL OR array_contains(selected_years, year)"
+    """For each ``filter_id``, the rows of a per-outlet report that the filter shows.
+
+    The report is computed once per outlet, however many filters the outlet has.
+    """
+    return (
+        salted_join(filters, report, OUTLET)
+        .where("selected_years IS NULL OR array_contains(selected_years, year)")
+        .drop(*OUTLET, "selected_years")
     )
-    return shown.drop(*OUTLET, "selected_years")
 
 
 def available_years(rows: DataFrame, by: Sequence[str] = (), year: str = "year") -> DataFrame:
     """The ``years`` that the filter offers, in ascending order."""
-    distinct = rows.selectExpr(*by, year).distinct()
-    return distinct.groupBy(*by).agg(F.expr(f"sort_array(collect_list({year})) AS years"))
+    distinct = rows.select(*by, year).distinct()
+    return distinct.groupBy(*by).agg(F.sort_array(F.collect_list(year)).alias("years"))
 
 
 def yoy_table(yoy: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The year-over-year report with labelled growth."""
-    return yoy.withColumn("growth_label", labels.growth_label("yoy_growth_pct")).selectExpr(
-        *by, "string(year) AS year", "annual_sales", "prev_year AS prev_year_sales", "growth_label"
+    return yoy.select(
+        *by,
+        F.col("year").cast("string"),
+        "annual_sales",
+        F.col("prev_year").alias("prev_year_sales"),
+        labels.growth_label("yoy_growth_pct").alias("growth_label"),
     )
 
 
 def revenue_by_therapy(revenue: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each therapy area's revenue over the shown years."""
-    total = F.expr("zeroifnull(sum(total_revenue)) AS total_revenue")
-    return revenue.groupBy(*by, "therapy").agg(total)
+    total = F.zeroifnull(F.sum("total_revenue"))
+    return revenue.groupBy(*by, "therapy").agg(total.alias("total_revenue"))
 
 
-def quarter_year_pivot(quarters: DataFrame, years: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
+def quarter_year_pivot(
+    quarters: DataFrame, years: Sequence[int], by: Sequence[str] = ()
+) -> DataFrame:
     """Quarterly sales with a row per quarter and a column ``y<year>`` for each given year."""
     shown = select_years(quarters, years)
     if not years:
         return shown.select(*by, "quarter")
     # One conditional sum per year needs a single shuffle, where ``pivot`` takes two.
-    cells = (f"sum(quarterly_sales) FILTER (WHERE year = {year}) AS `y{year}`" for year in years)
-    return shown.groupBy(*by, "quarter").agg(*map(F.expr, cells))
+    cells = (
+        F.sum(F.when(F.col("year") == year, F.col("quarterly_sales"))).alias(f"y{year}")
+        for year in years
+    )
+    return shown.groupBy(*by, "quarter").agg(*cells)
 
 
 def worst_quarters(underperformance: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The five quarters with the highest share of bad days; ties go to the earlier quarter."""
     order = (F.desc("pct_underperforming"), "year", "quarter")
-    return (
-        _top(underperformance, by, order, WORST_QUARTERS)
-        .withColumns(
-            {"period": labels.quarter_label(), "risk_label": labels.risk_label("pct_underperforming")}
-        )
-        .selectExpr(*by, "position", "period", "bad_days", "total_days", "risk_label")
+    return _top(underperformance, by, order, WORST_QUARTERS).select(
+        *by,
+        "position",
+        labels.quarter_label().alias("period"),
+        "bad_days",
+        "total_days",
+        labels.risk_label("pct_underperforming").alias("risk_label"),
     )
 
 
@@ -81,7 +99,7 @@ def worst_declining_months(mom: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _top(declines, by, ("mom_growth_pct", "year", "month"), WORST_MONTHS).select(
         *by,
         "position",
-        F.expr("string(year) AS year"),
+        F.col("year").cast("string"),
         labels.month_name("month").alias("month"),
         labels.money_label("monthly_sales").alias("sales_label"),
         labels.growth_label("mom_growth_pct").alias("change_label"),
@@ -89,26 +107,27 @@ def worst_declining_months(mom: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def day_type_summary(weekend: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Weekday and weekend figures as means of the yearly ones, in which all years weigh the same."""
+    """Weekday and weekend figures as means of the yearly ones, so all years weigh the same."""
     means = weekend.groupBy(*by, "day_type").agg(
-        *(rounded_mean(figure).alias(figure) for figure in ("avg_daily_sales", "peak_sales"))
+        rounded_mean("avg_daily_sales").alias("avg_daily_sales"),
+        rounded_mean("peak_sales").alias("peak_sales"),
     )
     return means.withColumn("peak_in_range", F.max("peak_sales").over(Window.partitionBy(*by)))
 
 
 def highlights_from_days(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The input of :func:`headline_figures`, one row per year, in a single pass over flagged days."""
+    """The input of :func:`headline_figures`, one row per year, in one pass over flagged days."""
     years = (
-        reports.quarterly_figures(days, by)
+        quarterly_figures(days, by)
         .groupBy(*by, "year")
         .agg(
-            F.expr("round(sum(sales), 2) AS annual_sales"),
-            *(F.expr(f"round(sum({area}), 2) AS {area}") for area in AREA_COLUMNS),
-            F.expr("min_by(quarter, struct(-pct_underperforming, quarter)) AS quarter"),
-            F.expr("max(pct_underperforming) AS pct_underperforming"),
+            rounded_sum("sales").alias("annual_sales"),
+            *(rounded_sum(area).alias(area) for area in AREA_COLUMNS),
+            _at_highest("pct_underperforming", "quarter", ties=["quarter"]).alias("quarter"),
+            F.max("pct_underperforming").alias("pct_underperforming"),
         )
     )
-    return reports.with_yoy_growth(years, by)
+    return with_yoy_growth(years, by)
 
 
 def highlights_from_reports(
@@ -117,7 +136,7 @@ def highlights_from_reports(
     """The input of :func:`headline_figures` from three finished reports, stacked."""
     areas = revenue.withColumns(
         {
-            area.column: F.expr(f"if(therapy = '{area.name}', total_revenue, NULL)")
+            area.column: F.when(F.col("therapy") == area.name, F.col("total_revenue"))
             for area in THERAPY_AREAS
         }
     )
@@ -127,40 +146,32 @@ def highlights_from_reports(
 
 def headline_figures(highlights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Peak year, best growth, top therapy area and riskiest quarter; null without a candidate."""
+    riskiest = _at_highest("pct_underperforming", labels.quarter_label(), ties=["year", "quarter"])
     figures = highlights.groupBy(*by).agg(
-        _at_highest("annual_sales", F.col("year"), ties="year").alias("peak_year"),
-        F.expr("max(yoy_growth_pct) AS best_yoy_growth_pct"),
-        *(F.expr(f"sum({area}) AS {area}") for area in AREA_COLUMNS),
-        _at_highest("pct_underperforming", labels.quarter_label(), ties="year, quarter").alias(
-            "worst_quarter"
-        ),
-        F.expr("max(pct_underperforming) AS worst_pct"),
+        _at_highest("annual_sales", "year", ties=["year"]).alias("peak_year"),
+        F.max("yoy_growth_pct").alias("best_yoy_growth_pct"),
+        *sums_of(*AREA_COLUMNS),
+        riskiest.alias("worst_quarter"),
+        F.max("pct_underperforming").alias("worst_pct"),
     )
-    return figures.withColumn("top_therapy", highest_area()).selectExpr(
+    return figures.withColumn("top_therapy", highest_area()).select(
         *by, "peak_year", "best_yoy_growth_pct", "top_therapy", "worst_quarter", "worst_pct"
     )
 
 
-def status_column(quality: DataFrame) -> str | None:
-    """The first column of a quality report with "status" in its name."""
-    return next((column for column in quality.columns if "status" in column.lower()), None)
-
-
 def coloured_checks(quality: DataFrame) -> DataFrame:
     """A quality report with each status's ``colour``; unchanged if it has no status column."""
-    status = status_column(quality)
-    return quality.withColumn("colour", labels.status_colour(f"`{status}`")) if status else quality
+    status = _status_column(quality)
+    return quality if status is None else quality.withColumn("colour", labels.status_colour(status))
 
 
 def check_tally(quality: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many checks of a quality report passed, failed and warned."""
-    name = status_column(quality)
-    status = F.col(f"`{name}`") if name else F.lit(None)
-    return quality.groupBy(*by).agg(
-        F.count_if(status == "PASS").alias("passed"),
-        F.count_if(status == "FAIL").alias("failed"),
-        F.count_if(status == "WARN").alias("warnings"),
-    )
+    status = _status_column(quality)
+    if status is None:
+        status = F.lit(None)
+    counts = (F.count_if(status == value).alias(name) for name, value in COUNTED_STATUSES.items())
+    return quality.groupBy(*by).agg(*counts)
 
 
 def with_titles(panel: DataFrame, titles: Sequence[str]) -> DataFrame:
@@ -168,11 +179,16 @@ def with_titles(panel: DataFrame, titles: Sequence[str]) -> DataFrame:
     return panel.toDF(*titles) if len(titles) == len(panel.columns) else panel
 
 
-def _top(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+def _status_column(quality: DataFrame) -> Column | None:
+    """The first column of a quality report with "status" in its name."""
+    return next((F.col(f"`{name}`") for name in quality.columns if "status" in name.lower()), None)
+
+
+def _top(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], size: int) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("position", position).where(f"position <= {count}")
+    return rows.withColumn("position", position).where(F.col("position") <= size)
 
 
-def _at_highest(measure: str, value: Column, ties: str) -> Column:
-    """Aggregate: the value on the row with the highest non-null measure, then the least ``ties``."""
-    return F.min_by(value, F.expr(f"if({measure} IS NULL, NULL, struct(-{measure}, {ties}))"))
+def _at_highest(measure: str, value: ColumnOrName, ties: Sequence[str]) -> Column:
+    """Aggregate: the value on the row with the highest non-null measure and the least ``ties``."""
+    return F.min_by(value, F.when(F.isnotnull(measure), F.struct(F.negative(measure), *ties)))

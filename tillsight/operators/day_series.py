@@ -1,23 +1,30 @@
 """Analyses along an outlet's calendar, on the latest row of each day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import ALERT_PCT, AREA_TOTALS, CHAIN, OUTLET, THERAPY_AREAS, TOTAL
-from tillsight.functions.dates import quarter_of
-from tillsight.functions.exact import growth_percent, mean, ratio, rounded_ratio, underperforms
+from tillsight.functions.dates import days_in_quarter, quarter_of
+from tillsight.functions.exact import growth_percent, mean, ratio, rounded_ratio
 from tillsight.functions.therapy import one_row_per_area
-from tillsight.operators.enrich import BASELINE_COLUMNS, flag_performance
-from tillsight.operators.periods import in_month_before
-from tillsight.operators.versions import current_days
+from tillsight.operators.enrich import (
+    BASELINE_COLUMNS,
+    baseline_over,
+    is_below_baseline,
+    performance_flag,
+)
+from tillsight.operators.periods import in_month_before, per_calendar_month
+from tillsight.operators.versions import OUTLET_DAY, current_days
 
 DAYS_PER_YEAR = 365.25
 
 
 def over_earlier_days(
-    aggregate: Column, farthest: int, nearest: int, by: tuple[str, ...] = OUTLET
+    aggregate: Column, farthest: int, nearest: int, by: Sequence[str] = OUTLET
 ) -> Column:
-    """A sum or count over the days from ``farthest`` to ``nearest`` days back; 0 if there are none.
+    """A sum or count over the days from ``farthest`` to ``nearest`` days back; 0 without any.
 
     Spark adds up a sliding frame anew for every row. The difference of two growing frames costs
     two additions per row, however long the span.
@@ -31,47 +38,50 @@ def over_earlier_days(
     return up_to(nearest) - up_to(farthest + 1)
 
 
-def trailing_baseline_flags(rows: DataFrame, span_days: int = 90) -> DataFrame:
-    """Flag each day against the mean of the calendar days before it, so later days change nothing."""
+def unbroken_runs(days: DataFrame, by: Sequence[str], *figures: Column) -> DataFrame:
+    """One row for each run of consecutive dates, with its bounds, its length and the figures.
+
+    ``days`` has at most one row per key and ``day``.
+    """
+    # Consecutive days keep the same distance from their position in the series.
+    position = F.row_number().over(Window.partitionBy(*by).orderBy("day"))
+    return (
+        days.withColumn("run", F.unix_date("day") - position)
+        .groupBy(*by, "run")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").cast("int").alias("days"),
+            *figures,
+        )
+        .drop("run")
+    )
+
+
+def trailing_baseline_flags(rows: DataFrame, span_days: int) -> DataFrame:
+    """Flag each day against the mean of the calendar days before it, never of later ones."""
     days = current_days(rows, TOTAL).withColumns(
         {
             "baseline_sales": over_earlier_days(F.sum(TOTAL), span_days, 1),
             "baseline_days": over_earlier_days(F.count(TOTAL), span_days, 1).cast("int"),
         }
     )
-    return flag_performance(
-        days.withColumns({"days": F.col("baseline_days"), "baseline": ratio(*BASELINE_COLUMNS)})
-    ).withColumnRenamed("days", "baseline_days")
+    return days.select(
+        *OUTLET_DAY,
+        TOTAL,
+        "baseline_days",
+        ratio(*BASELINE_COLUMNS).alias("baseline"),
+        performance_flag().alias("performance_flag"),
+    )
 
 
-def underperforming_spells(rows: DataFrame, min_days: int = 7) -> DataFrame:
+def underperforming_spells(rows: DataFrame, min_days: int) -> DataFrame:
     """Unbroken runs of underperforming days, with what they sold less than the outlet's mean."""
-    calendar = Window.partitionBy(*OUTLET).orderBy("day")
-    history = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bad_days = (
-        current_days(rows, TOTAL)
-        .withColumns(
-            {
-                "baseline_sales": F.sum(TOTAL).over(history),
-                "baseline_days": F.count(TOTAL).over(history),
-            }
-        )
-        .where(underperforms(TOTAL, *BASELINE_COLUMNS))
-    )
-    shortfall = ratio(f"count(*) * baseline_sales - sum({TOTAL}) * baseline_days", "baseline_days")
-    return (
-        # Consecutive days keep the same distance from their position among the bad days.
-        bad_days.withColumn("spell", F.unix_date("day") - F.row_number().over(calendar))
-        .groupBy(*OUTLET, "spell", *BASELINE_COLUMNS)
-        .agg(
-            F.expr("min(day) AS first_day"),
-            F.expr("max(day) AS last_day"),
-            F.expr("int(count(*)) AS days"),
-            shortfall.alias("shortfall"),
-        )
-        .where(f"days >= {min_days}")
-        .drop("spell", *BASELINE_COLUMNS)
-    )
+    days = current_days(rows, TOTAL).withColumns(baseline_over(Window.partitionBy(*OUTLET)))
+    sales, counted = (F.any_value(column) for column in BASELINE_COLUMNS)
+    shortfall = ratio(F.count("*") * sales - F.sum(TOTAL) * counted, counted)
+    spells = unbroken_runs(days.where(is_below_baseline()), OUTLET, shortfall.alias("shortfall"))
+    return spells.where(F.col("days") >= min_days)
 
 
 def quarter_alerts(days: DataFrame) -> DataFrame:
@@ -79,40 +89,30 @@ def quarter_alerts(days: DataFrame) -> DataFrame:
 
     ``days`` has one row per outlet and day. ``alert_day`` is the bad day that tips the count.
     """
-    last_year = Window.partitionBy(*OUTLET).orderBy("year").rangeBetween(-1, -1)
+    year_before = Window.partitionBy(*OUTLET).orderBy("year").rangeBetween(-1, -1)
     quarter = Window.partitionBy(*OUTLET, "year", "quarter").orderBy("day")
-    quarter_length = "date_diff(add_months(trunc(day, 'QUARTER'), 3), trunc(day, 'QUARTER'))"
     return (
         days.withColumn("year", F.year("day"))
-        .withColumns(
-            {
-                "baseline_sales": F.sum(TOTAL).over(last_year),
-                "baseline_days": F.count(TOTAL).over(last_year),
-            }
-        )
-        .where(underperforms(TOTAL, *BASELINE_COLUMNS))
-        .withColumn("quarter", quarter_of("month(day)"))
+        .withColumns(baseline_over(year_before))
+        .where(is_below_baseline())
+        .withColumn("quarter", quarter_of(F.month("day")))
         .withColumn("bad_so_far", F.row_number().over(quarter))
-        .where(f"100 * bad_so_far > {ALERT_PCT} * {quarter_length}")
+        .where(F.col("bad_so_far") * 100 > days_in_quarter("day") * ALERT_PCT)
         .groupBy(*OUTLET, "year", "quarter")
         .agg(
             F.max(ratio(*BASELINE_COLUMNS)).alias("baseline"),
-            F.expr("max(bad_so_far) AS bad_days"),
-            F.expr("min(day) AS alert_day"),
+            F.max("bad_so_far").alias("bad_days"),
+            F.min("day").alias("alert_day"),
         )
     )
 
 
 def partial_periods(rows: DataFrame) -> DataFrame:
     """Mark incomplete months and compare months by sales per reported day."""
-    months = (
-        current_days(rows, TOTAL)
-        .groupBy(*OUTLET, F.expr("year(day) AS year"), F.expr("month(day) AS month"))
-        .agg(
-            F.expr(f"sum({TOTAL}) AS sales"),
-            F.expr(f"int(count({TOTAL})) AS days_reported"),
-            F.expr("day(last_day(min(day))) AS days_in_month"),
-        )
+    months = per_calendar_month(current_days(rows, TOTAL), OUTLET).agg(
+        F.sum(TOTAL).alias("sales"),
+        F.count(TOTAL).cast("int").alias("days_reported"),
+        F.dayofmonth(F.last_day(F.min("day"))).alias("days_in_month"),
     )
     compared = months.withColumns(
         {
@@ -120,11 +120,14 @@ def partial_periods(rows: DataFrame) -> DataFrame:
             "prev_days": in_month_before("days_reported", OUTLET),
         }
     )
+    growth = growth_percent(
+        F.col("sales") * F.col("prev_days"), F.col("prev_sales") * F.col("days_reported")
+    )
     return compared.withColumns(
         {
-            "is_partial": F.expr("days_reported < days_in_month"),
+            "is_partial": F.col("days_reported") < F.col("days_in_month"),
             "sales_per_day": rounded_ratio("sales", "days_reported", 2),
-            "per_day_growth_pct": growth_percent("sales * prev_days", "prev_sales * days_reported"),
+            "per_day_growth_pct": growth,
         }
     ).drop("sales", "prev_sales", "prev_days")
 
@@ -138,20 +141,18 @@ def like_for_like_yoy(rows: DataFrame) -> DataFrame:
     same_date = Window.partitionBy(*OUTLET, "date_in_year").orderBy("year")
     pairs = (
         current_days(rows, *CHAIN, TOTAL)
-        .where(f"{TOTAL} IS NOT NULL")
-        .selectExpr(
-            *OUTLET, *CHAIN, TOTAL, "year(day) AS year", "100 * month(day) + day(day) AS date_in_year"
-        )
-        .withColumns(
-            {"prev_year": F.lag("year").over(same_date), "prev_total": F.lag(TOTAL).over(same_date)}
-        )
+        .where(F.isnotnull(TOTAL))
+        .withColumn("year", F.year("day"))
+        .withColumn("date_in_year", F.month("day") * 100 + F.dayofmonth("day"))
+        .withColumn("prev_year", F.lag("year").over(same_date))
+        .withColumn("prev_total", F.lag(TOTAL).over(same_date))
         .where("prev_year = year - 1")
     )
     sums = pairs.groupBy(*CHAIN, "year").agg(
-        F.expr("count(DISTINCT outlet_id) AS outlets"),
-        F.expr("count(*) AS paired_days"),
-        F.expr(f"sum({TOTAL}) AS sales"),
-        F.expr("sum(prev_total) AS prev_sales"),
+        F.count_distinct(*OUTLET).alias("outlets"),
+        F.count("*").alias("paired_days"),
+        F.sum(TOTAL).alias("sales"),
+        F.sum("prev_total").alias("prev_sales"),
     )
     return sums.withColumn("growth_pct", growth_percent("sales", "prev_sales"))
 
@@ -160,16 +161,11 @@ def therapy_trend_slopes(rows: DataFrame) -> DataFrame:
     """The least-squares trend of each outlet's daily sales per therapy area, as change per year."""
     fits = (
         F.struct(
-            F.expr(f"count({area.total}) AS days"),
-            mean(area.total).alias("mean"),
-            F.expr(f"regr_slope({area.total}, unix_date(day)) AS slope"),
+            F.count(area.total).alias("days"),
+            mean(area.total).alias("mean_daily_sales"),
+            (F.regr_slope(area.total, F.unix_date("day")) * DAYS_PER_YEAR).alias("slope_per_year"),
         ).alias(area.column)
         for area in THERAPY_AREAS
     )
-    areas = one_row_per_area(
-        days="{area}.days",
-        mean_daily_sales="{area}.mean",
-        slope_per_year=f"{{area}}.slope * {DAYS_PER_YEAR}",
-    )
     outlets = current_days(rows, *AREA_TOTALS).groupBy(*OUTLET).agg(*fits)
-    return outlets.select(*OUTLET, areas).where("days >= 2")
+    return one_row_per_area(outlets, "fit").select(*OUTLET, "therapy", "fit.*").where("days >= 2")

@@ -1,15 +1,22 @@
-"""When and why an outlet's sales fall: causes, streaks, seasons and lasting shifts."""
+"""When and why an outlet's monthly sales fall: causes, streaks, seasons and lasting shifts."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import AREA_COLUMNS, OUTLET, TOTAL
+from tillsight.functions.columns import add_up
 from tillsight.functions.dates import month_number
 from tillsight.functions.exact import percent, ratio, rounded_mean
-from tillsight.functions.therapy import area_day_counts, area_sums, lowest_area, one_row_per_area
+from tillsight.functions.therapy import (
+    area_sales_and_days,
+    area_sums,
+    lowest_area,
+    one_row_per_area,
+)
 from tillsight.operators.dashboard import WORST_MONTHS
-from tillsight.operators.periods import HAS_MONTH, in_month_before, per_month, per_year
+from tillsight.operators.periods import in_month_before, per_month
 from tillsight.operators.reports import mom_report
+from tillsight.operators.versions import first_per_key
 
 
 def decline_attribution(days: DataFrame) -> DataFrame:
@@ -17,40 +24,34 @@ def decline_attribution(days: DataFrame) -> DataFrame:
 
     Only days with all amounts count, so that the areas' changes add up to the total change.
     """
-    months = per_month(days.where(f"{TOTAL} IS NOT NULL"), OUTLET).agg(*area_sums(days))
+    months = per_month(days.where(F.isnotnull(TOTAL)), OUTLET).agg(*area_sums(days))
     changes = months.withColumns(
         {area: F.col(area) - in_month_before(area, OUTLET) for area in AREA_COLUMNS}
     )
-    return (
-        changes.withColumns(
-            {
-                "total_change": F.expr(" + ".join(AREA_COLUMNS)),
-                "main_driver": lowest_area(),
-                "driver_change": F.least(*AREA_COLUMNS),
-            }
-        )
-        .where("total_change < 0")
-        .withColumns(
-            {
-                "driver_share_pct": percent("driver_change", "total_change"),
-                "areas_down": F.expr(" + ".join(f"int({area} < 0)" for area in AREA_COLUMNS)),
-            }
-        )
-        .drop(*AREA_COLUMNS)
+    total_change, largest_loss = add_up(AREA_COLUMNS), F.least(*AREA_COLUMNS)
+    return changes.where(total_change < 0).select(
+        *OUTLET,
+        "year",
+        "month",
+        total_change.alias("total_change"),
+        lowest_area().alias("main_driver"),
+        largest_loss.alias("driver_change"),
+        percent(largest_loss, total_change).alias("driver_share_pct"),
+        add_up([(F.col(area) < 0).cast("int") for area in AREA_COLUMNS]).alias("areas_down"),
     )
 
 
-def therapy_decline_streaks(days: DataFrame, min_months: int = 3) -> DataFrame:
+def therapy_decline_streaks(days: DataFrame, min_months: int) -> DataFrame:
     """Runs of calendar months in which an area's mean daily sales fell every month."""
     series = (*OUTLET, "therapy")
-    levels = (
-        per_month(days, OUTLET)
-        .agg(*area_sums(days), *area_day_counts())
-        .select(*OUTLET, "year", "month", one_row_per_area(sales="{area}", days="{area}_days"))
+    months = per_month(days, OUTLET).agg(*area_sales_and_days(days))
+    falling = (
+        one_row_per_area(months, "level")
+        .select(*series, "year", "month", "level.*")
+        .withColumn("prev_sales", in_month_before("sales", series))
+        .withColumn("prev_days", in_month_before("days", series))
+        .where("sales * prev_days < prev_sales * days")
     )
-    falling = levels.withColumns(
-        {"prev_sales": in_month_before("sales", series), "prev_days": in_month_before("days", series)}
-    ).where("sales * prev_days < prev_sales * days")
     # Consecutive months keep the same distance from their position among the falling months.
     position = F.row_number().over(Window.partitionBy(*series).orderBy("year", "month"))
     month = month_number()
@@ -60,53 +61,28 @@ def therapy_decline_streaks(days: DataFrame, min_months: int = 3) -> DataFrame:
         .agg(
             F.min("year").alias("start_year"),
             F.min_by("month", month).alias("start_month"),
-            F.expr("int(count(*)) AS months"),
+            F.count("*").cast("int").alias("months"),
             F.min_by(ratio("prev_sales", "prev_days"), month).alias("level_before"),
             F.max_by(ratio("sales", "days"), month).alias("level_after"),
         )
-        .where(f"months >= {min_months}")
+        .where(F.col("months") >= min_months)
         .drop("streak")
     )
 
 
-def best_quarter_consistency(days: DataFrame) -> DataFrame:
-    """How each quarter ranks in the years for which an outlet has sales in all twelve months."""
-    quarters = per_year(days.where(HAS_MONTH), OUTLET, "quarter").agg(
-        F.expr(f"sum({TOTAL}) AS sales"),
-        # A bit per month counts distinct months without the second shuffle of count(DISTINCT).
-        F.expr(f"bit_count(bit_or(if({TOTAL} IS NULL, 0, shiftleft(1, sale_month)))) AS months"),
-    )
-    year = Window.partitionBy(*OUTLET, "year")
-    ranked = quarters.withColumns(
-        {
-            "year_months": F.sum("months").over(year),
-            "rank": F.rank().over(year.orderBy(F.desc("sales"))),
-        }
-    )
-    return (
-        ranked.where("year_months = 12")
-        .groupBy(*OUTLET, "quarter")
-        .agg(
-            F.expr("int(count(*)) AS years_ranked"),
-            F.expr("int(count_if(rank = 1)) AS times_first"),
-            F.expr("avg(rank) AS mean_rank"),
-            F.expr("every(rank = 1) AS always_first"),
-        )
-    )
-
-
 def recurring_decline_months(days: DataFrame) -> DataFrame:
     """For each of the twelve months, how often it is among outlets' ten worst declines."""
     steepest_first = Window.partitionBy(*OUTLET).orderBy("mom_growth_pct", "year", "month")
+    declined = F.col("mom_growth_pct") < 0
     per_outlet = (
         mom_report(days, OUTLET)
         .where("mom_growth_pct IS NOT NULL")
         .withColumn("position", F.row_number().over(steepest_first))
         .groupBy(*OUTLET, "month")
         .agg(
-            F.expr("count(*) AS compared"),
-            F.expr("count_if(mom_growth_pct < 0) AS declines"),
-            F.expr(f"count_if(mom_growth_pct < 0 AND position <= {WORST_MONTHS}) AS in_worst_ten"),
+            F.count("*").alias("compared"),
+            F.count_if(declined).alias("declines"),
+            F.count_if(declined & (F.col("position") <= WORST_MONTHS)).alias("in_worst_ten"),
         )
     )
     every_month = days.sparkSession.range(1, 13, numPartitions=1).selectExpr("int(id) AS month")
@@ -115,8 +91,8 @@ def recurring_decline_months(days: DataFrame) -> DataFrame:
         per_outlet.unionByName(every_month, allowMissingColumns=True)
         .groupBy("month")
         .agg(
-            *(F.expr(f"zeroifnull(sum({count})) AS {count}") for count in counts),
-            F.expr("count_if(in_worst_ten >= 2) AS recurring_outlets"),
+            *(F.zeroifnull(F.sum(count)).alias(count) for count in counts),
+            F.count_if(F.col("in_worst_ten") >= 2).alias("recurring_outlets"),
         )
     )
 
@@ -128,11 +104,12 @@ def level_shifts(days: DataFrame, min_months: int = 12, min_side: int = 3) -> Da
     greatest, for gap = n × (sum before) - k × (sum of all). The quotient is compared as a whole
     part and a remainder, so that equal fits tie exactly and the earliest split wins.
     """
-    levels = per_month(days, OUTLET).agg(rounded_mean(TOTAL).cast("decimal(18,2)").alias("level"))
     outlet = Window.partitionBy(*OUTLET)
     earlier = outlet.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
-        levels.where("level IS NOT NULL")
+        per_month(days, OUTLET)
+        .agg(rounded_mean(TOTAL).cast("decimal(18,2)").alias("level"))
+        .where("level IS NOT NULL")
         .withColumns(
             {
                 "months_before": F.count("level").over(earlier),
@@ -141,28 +118,23 @@ def level_shifts(days: DataFrame, min_months: int = 12, min_side: int = 3) -> Da
                 "sum_all": F.sum("level").over(outlet),
             }
         )
-        .where(f"months >= {min_months} AND months_before BETWEEN {min_side} AND months - {min_side}")
-        .selectExpr(
-            "*",
-            "CAST(100 * (months * sum_before - months_before * sum_all) AS DECIMAL(19,0)) AS gap",
-            "months_before * (months - months_before) AS weight",
-        )
-        .selectExpr("*", "(gap * gap) % weight AS remainder")
     )
-    best_first = outlet.orderBy(
-        F.expr("(gap * gap - remainder) / weight").desc(),
-        ratio("remainder", "weight").desc(),
-        "months_before",
+    months, before = F.col("months"), F.col("months_before")
+    sum_all, sum_before = F.col("sum_all"), F.col("sum_before")
+    after = months - before
+    gap_in_cents = ((months * sum_before - before * sum_all) * 100).cast("decimal(19,0)")
+    square, weight = gap_in_cents * gap_in_cents, before * after
+    remainder = square % weight
+    candidates = splits.where((months >= min_months) & (F.least(before, after) >= min_side))
+    scored = candidates.withColumns(
+        {"whole_fit": (square - remainder) / weight, "fractional_fit": ratio(remainder, weight)}
     )
-    return (
-        splits.withColumn("position", F.row_number().over(best_first))
-        .where("position = 1")
-        .select(
-            *OUTLET,
-            F.expr("year AS shift_year"),
-            F.expr("month AS shift_month"),
-            F.expr("int(months) AS months"),
-            ratio("sum_before", "months_before").alias("mean_before"),
-            ratio("sum_all - sum_before", "months - months_before").alias("mean_after"),
-        )
+    best_first = (F.desc("whole_fit"), F.desc("fractional_fit"), "months_before")
+    return first_per_key(scored, OUTLET, best_first).select(
+        *OUTLET,
+        F.col("year").alias("shift_year"),
+        F.col("month").alias("shift_month"),
+        months.cast("int"),
+        ratio(sum_before, before).alias("mean_before"),
+        ratio(sum_all - sum_before, after).alias("mean_after"),
     )

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tillsight.config import AREA_TOTALS, THERAPY_AREAS, TOTAL
+from tillsight.functions.columns import ColumnOrName, add_up
 from tillsight.functions.dates import day_type_of, quarter_of
 from tillsight.functions.exact import fast_sum, underperforms
 from tillsight.functions.therapy import dominant_therapy
@@ -16,10 +17,24 @@ UNDERPERFORMING, ON_TRACK = "Underperforming", "On Track"
 BASELINE_COLUMNS = ("baseline_sales", "baseline_days")
 
 
+def enrich(
+    rows: DataFrame, by: Sequence[str] = (), baselines: DataFrame | None = None
+) -> DataFrame:
+    """Classify rows and flag them against their key's mean, keeping all raw columns.
+
+    Pass ``baselines`` if they are already known, to save the pass that computes them. Rows whose
+    key has no baseline row are then left out.
+    """
+    days = classify(rows)
+    if baselines is None:
+        baselines = sales_baselines(days, by)
+    return flag_performance(_with_baseline(days, baselines, by))
+
+
 def with_totals(rows: DataFrame) -> DataFrame:
     """Add each therapy area's total and the day's total. A missing amount makes its sums null."""
-    areas = (f"{_added(area.codes)} AS {area.total}" for area in THERAPY_AREAS)
-    return rows.selectExpr("*", *areas).selectExpr("*", f"{_added(AREA_TOTALS)} AS {TOTAL}")
+    areas = {area.total: add_up(area.codes) for area in THERAPY_AREAS}
+    return rows.withColumns(areas).withColumn(TOTAL, add_up(AREA_TOTALS))
 
 
 def classify(rows: DataFrame) -> DataFrame:
@@ -35,45 +50,46 @@ def classify(rows: DataFrame) -> DataFrame:
 
 def sales_baselines(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each key's baseline, the mean of its totals, and its number of records."""
-    return days.groupBy(*by).agg(
-        fast_sum(days, TOTAL).alias("baseline_sales"),
-        F.expr(f"count({TOTAL}) AS baseline_days"),
-        F.expr("count(*) AS total_records"),
-    )
+    return days.groupBy(*by).agg(*baseline_of_group(days), F.count("*").alias("total_records"))
 
 
-def with_baseline(days: DataFrame, baselines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give each day the baseline of its key. Days whose key has no baseline row are left out."""
-    if not by:
-        baseline = baselines.selectExpr(f"struct({', '.join(BASELINE_COLUMNS)})").scalar()
-        return days.withColumn("baseline", baseline).selectExpr("* EXCEPT (baseline)", "baseline.*")
-    facts = baselines.selectExpr(*by, *BASELINE_COLUMNS, "total_records")
-    joined = salted_join(days, facts, by, row_count="total_records")
-    return joined.selectExpr(*(f"`{column}`" for column in days.columns), *BASELINE_COLUMNS)
+def baseline_of_group(days: DataFrame) -> list[Column]:
+    """Aggregates: the baseline columns for the days of a group."""
+    return [fast_sum(days, TOTAL).alias("baseline_sales"), F.count(TOTAL).alias("baseline_days")]
 
 
-def flag_performance(days: DataFrame) -> DataFrame:
-    """Replace the baseline that days carry with a flag. Without a total or mean it is On Track."""
-    flag = F.when(underperforms(TOTAL, *BASELINE_COLUMNS), UNDERPERFORMING).otherwise(ON_TRACK)
-    return days.withColumn("performance_flag", flag).drop(*BASELINE_COLUMNS)
+def baseline_over(window: WindowSpec, total: ColumnOrName = TOTAL) -> dict[str, Column]:
+    """The baseline columns for the days in a window, which must be of bounded size."""
+    return {
+        "baseline_sales": F.sum(total).over(window),
+        "baseline_days": F.count(total).over(window),
+    }
 
 
-def enrich(
-    rows: DataFrame, by: Sequence[str] = (), baselines: DataFrame | None = None
-) -> DataFrame:
-    """Classify rows and flag them against their key's mean, keeping all raw columns.
+def is_below_baseline() -> Column:
+    """Whether a day underperforms the baseline that it carries."""
+    return underperforms(TOTAL, *BASELINE_COLUMNS)
 
-    Pass ``baselines`` if they are already known, to save the pass that computes them.
-    """
-    days = classify(rows)
-    if baselines is None:
-        baselines = sales_baselines(days, by)
-    return flag_performance(with_baseline(days, baselines, by))
+
+def performance_flag() -> Column:
+    """The flag of a day that carries a baseline. Without a total or a mean it is On Track."""
+    return F.when(is_below_baseline(), UNDERPERFORMING).otherwise(ON_TRACK)
 
 
-def _added(columns: Sequence[str]) -> str:
-    """SQL that adds columns in pairs, as a decimal's type grows by a digit with each level."""
-    if len(columns) == 1:
-        return columns[0]
-    half = len(columns) // 2
-    return f"({_added(columns[:half])} + {_added(columns[half:])})"
+def flag_performance(days: DataFrame) -> DataFrame:
+    """Replace the baseline that days carry with their ``performance_flag``."""
+    return days.withColumn("performance_flag", performance_flag()).drop(*BASELINE_COLUMNS)
+
+
+def is_flagged() -> Column:
+    """Whether a day has been flagged as underperforming."""
+    return F.col("performance_flag") == UNDERPERFORMING
+
+
+def _with_baseline(days: DataFrame, baselines: DataFrame, by: Sequence[str]) -> DataFrame:
+    if not by:
+        baseline = baselines.select(F.struct(*BASELINE_COLUMNS)).scalar()
+        return days.withColumn("baseline", baseline).select("*", "baseline.*").drop("baseline")
+    facts = baselines.select(*by, *BASELINE_COLUMNS, "total_records")
+    joined = salted_join(days, facts, by, row_count="total_records")
+    return joined.select(*days.columns, *BASELINE_COLUMNS)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import AREA_COLUMNS, TOTAL
+from tillsight.functions.columns import add_up
 from tillsight.functions.exact import ratio
 from tillsight.functions.therapy import area_sums, one_row_per_area
 from tillsight.operators.enrich import with_totals
-from tillsight.operators.periods import HAS_MONTH, HAS_YEAR, per_month, per_year
+from tillsight.operators.periods import HAS_YEAR, per_month, per_year
 
 PERCENTILES = (10, 50, 90, 99)
 SAMPLE_ONE_IN = 10
@@ -22,15 +23,15 @@ _SKETCH_BITS = 15
 
 def sales_quantiles(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Approximate percentiles of the daily total per year, from sketches merged across tasks."""
-    fractions = ", ".join(str(percentile / 100) for percentile in PERCENTILES)
-    estimate = f"percentile_approx(double({TOTAL}), array({fractions}), {_QUANTILE_ACCURACY})"
+    fractions = [percentile / 100 for percentile in PERCENTILES]
+    estimates = F.percentile_approx(F.col(TOTAL).cast("double"), fractions, _QUANTILE_ACCURACY)
     return (
-        days.groupBy(*by, F.expr("sale_year AS year"))
-        .agg(F.expr(f"count({TOTAL}) AS days"), F.expr(f"{estimate} AS estimates"))
-        .where("days > 0")
-        .selectExpr(
-            *by, "year", "days", *(f"estimates[{i}] AS p{p}" for i, p in enumerate(PERCENTILES))
+        days.groupBy(*by, F.col("sale_year").alias("year"))
+        .agg(
+            F.count(TOTAL).alias("days"),
+            *(estimates[index].alias(f"p{pct}") for index, pct in enumerate(PERCENTILES)),
         )
+        .where("days > 0")
     )
 
 
@@ -39,43 +40,39 @@ def reporting_outlets(rows: DataFrame) -> DataFrame:
 
     Rows are sketched once, per month. Years and the whole history merge the months' sketches.
     """
-    sketched = {"outlets": "outlet_id", "outlet_days": "xxhash64(outlet_id, datum)"}
-    months = per_month(rows.where(f"datum IS NOT NULL AND {HAS_MONTH}")).agg(
-        F.expr("count(*) AS row_count"),
-        *(F.expr(f"hll_sketch_agg({key}, {_SKETCH_BITS}) AS {name}") for name, key in sketched.items()),
+    sketched = {"outlets": F.col("outlet_id"), "outlet_days": F.xxhash64("outlet_id", "datum")}
+    months = per_month(rows.where("datum IS NOT NULL")).agg(
+        F.count("*").alias("row_count"),
+        *(F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in sketched.items()),
     )
     merged = months.rollup("year", "month").agg(
-        F.expr("sum(row_count) AS row_count"),
-        *(F.expr(f"hll_union_agg({name}) AS {name}") for name in sketched),
+        F.sum("row_count").alias("row_count"),
+        *(F.hll_union_agg(name).alias(name) for name in sketched),
     )
     # A sketch that was never merged estimates from the order of its input. Merging it with itself
     # makes the estimate depend on the set of values alone.
     return merged.where("row_count > 0").withColumns(
-        {name: F.expr(f"hll_sketch_estimate(hll_union({name}, {name}))") for name in sketched}
+        {name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in sketched}
     )
 
 
 def sample_lines(rows: DataFrame) -> DataFrame:
     """One copy of about every tenth line. A hash of its id decides, so a rerun takes the same."""
-    drawn = f"pmod(xxhash64(line_id), {SAMPLE_ONE_IN}) = 0"
-    return rows.where(f"{HAS_YEAR} AND {drawn}").distinct()
+    is_drawn = F.pmod(F.xxhash64("line_id"), SAMPLE_ONE_IN) == 0
+    return rows.where(HAS_YEAR).where(is_drawn).distinct()
 
 
 def revenue_from_sample(rows: DataFrame, sample: DataFrame) -> DataFrame:
     """Yearly revenue and shares per therapy area, scaled up from :func:`sample_lines`."""
-    lines = per_year(rows).agg(F.expr("count(DISTINCT line_id) AS lines"))
+    lines = per_year(rows).agg(F.count_distinct("line_id").alias("lines"))
     days = with_totals(sample)
-    sums = per_year(days).agg(F.expr("count(*) AS sampled_lines"), *area_sums(days))
+    sums = per_year(days).agg(F.count("*").alias("sampled_lines"), *area_sums(days))
     years = lines.join(sums, "year", "left").fillna(0, ["sampled_lines", *AREA_COLUMNS])
-    return (
-        years.select("*", one_row_per_area(sales="{area}"))
-        .withColumn("share_pct", ratio("100 * sales", " + ".join(AREA_COLUMNS)))
-        .selectExpr(
-            "year",
-            "therapy",
-            "lines",
-            "sampled_lines",
-            f"{SAMPLE_ONE_IN} * sales AS estimated_revenue",
-            "share_pct",
-        )
+    return one_row_per_area(years.withColumn("all_areas", add_up(AREA_COLUMNS)), "sales").select(
+        "year",
+        "therapy",
+        "lines",
+        "sampled_lines",
+        (F.col("sales") * SAMPLE_ONE_IN).alias("estimated_revenue"),
+        ratio(F.col("sales") * 100, "all_areas").alias("share_pct"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import AREA_COLUMNS, CONCENTRATION_PCT, PRODUCT_CODES, TOTAL
+from tillsight.functions.columns import add_up
 from tillsight.functions.exact import fast_sum, percent
 from tillsight.functions.therapy import area_sums, highest_area, one_row_per_area
 from tillsight.operators.periods import mom_trends, per_month, per_year
@@ -13,16 +14,16 @@ from tillsight.operators.periods import mom_trends, per_month, per_year
 
 def therapy_mom_trends(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Month-over-month growth of each therapy area."""
-    months = per_month(days, by).agg(*area_sums(days))
-    areas = months.select(*by, "year", "month", one_row_per_area(monthly_sales="round({area}, 2)"))
     series = [*by, "therapy"]
-    return mom_trends(areas.selectExpr(*series, "year", "month", "monthly_sales"), series)
+    areas = one_row_per_area(per_month(days, by).agg(*area_sums(days)), "sales")
+    months = areas.select(*series, "year", "month", F.round("sales", 2).alias("monthly_sales"))
+    return mom_trends(months, series)
 
 
 def dominant_therapy_days(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """On how many days of a year each area led, and how many of those had an amount missing."""
     counts = per_year(days, by, "dominant_therapy").agg(
-        F.expr("count(*) AS days"), F.expr(f"count_if({TOTAL} IS NULL) AS uncertain_days")
+        F.count("*").alias("days"), F.count_if(F.isnull(TOTAL)).alias("uncertain_days")
     )
     return (
         counts.withColumn("year_days", F.sum("days").over(Window.partitionBy(*by, "year")))
@@ -35,27 +36,25 @@ def product_code_revenue(rows: DataFrame, therapy_map: DataFrame) -> DataFrame:
     """Yearly revenue and missing amounts per product code, with its share of its mapped area."""
     codes = (
         F.struct(
-            F.expr(f"'{code.upper()}' AS product_code"),
+            F.lit(code.upper()).alias("product_code"),
             fast_sum(rows, code).alias("sales"),
-            F.expr(f"count_if({code} IS NULL) AS null_amounts"),
+            F.count_if(F.isnull(code)).alias("null_amounts"),
         )
         for code in PRODUCT_CODES
     )
-    same_area = Window.partitionBy("year", "therapy")
     return (
         per_year(rows)
         .agg(F.array(*codes).alias("codes"))
-        .selectExpr("year", "inline(codes)")
+        .select("year", F.inline("codes"))
         .join(therapy_map, "product_code", "left")
-        .withColumn("area_sales", F.sum("sales").over(same_area))
-        .withColumn("share_of_therapy_pct", percent("sales", "area_sales"))
-        .selectExpr(
+        .withColumn("area_sales", F.sum("sales").over(Window.partitionBy("year", "therapy")))
+        .select(
             "year",
             "product_code",
             "therapy",
-            "round(sales, 2) AS revenue",
+            F.round("sales", 2).alias("revenue"),
             "null_amounts",
-            "share_of_therapy_pct",
+            percent("sales", "area_sales").alias("share_of_therapy_pct"),
         )
     )
 
@@ -65,14 +64,14 @@ def with_top_area(sums: DataFrame) -> DataFrame:
     revenues = sums.fillna(0, AREA_COLUMNS).withColumns(
         {
             "top_therapy": highest_area(),
-            "top_revenue": F.expr(f"greatest({', '.join(AREA_COLUMNS)})"),
-            "total_revenue": F.expr(" + ".join(AREA_COLUMNS)),
+            "top_revenue": F.greatest(*AREA_COLUMNS),
+            "total_revenue": add_up(AREA_COLUMNS),
         }
     )
     return revenues.drop(*AREA_COLUMNS).withColumns(
         {
             "top_share_pct": percent("top_revenue", "total_revenue"),
-            "at_risk": F.expr(f"100 * top_revenue > {CONCENTRATION_PCT} * total_revenue"),
+            "at_risk": F.col("top_revenue") * 100 > F.col("total_revenue") * CONCENTRATION_PCT,
         }
     )
 

@@ -5,21 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import AREA_COLUMNS
-from tillsight.functions.dates import quarter_of
+from tillsight.config import AREA_COLUMNS, CRISIS_DECLINE_PCT
+from tillsight.functions.columns import sums_of
+from tillsight.functions.dates import QUARTERS, quarter_of
 from tillsight.functions.exact import growth_percent
 from tillsight.functions.labels import month_name
+from tillsight.operators import periods
 from tillsight.operators.mix import with_top_area
-from tillsight.operators.periods import HAS_YEAR, in_previous_present, monthly_sums, with_mom_growth
-from tillsight.operators.reports import with_yoy_growth
 
-# A year in which sales fall by this percentage or more is a crisis year.
-CRISIS_DECLINE_PCT = 10
 # A fall is put into perspective if the period also has this percentage fewer reported days.
 THIN_PERIOD_PCT = 15
 
-_QUARTERS = ("Q1", "Q2", "Q3", "Q4")
-
 
 def executive_summary(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Concentration risk, crisis years, strongest quarter and worst month, with a ``summary`` text.
@@ -27,118 +23,142 @@ def executive_summary(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The figures are those of the revenue, year-over-year, quarterly rank and month-over-month
     reports. They are rolled up from one set of monthly sums, so the days are read once.
     """
-    years = _years(_months(days, by), by)
-    wins = ", ".join(
-        f"struct(int(count_if(array_contains(best_quarters, '{quarter}'))) AS wins, "
-        f"-{position} AS precedence, '{quarter}' AS quarter)"
-        for position, quarter in enumerate(_QUARTERS)
-    )
-    findings = years.groupBy(*by).agg(
-        *(F.expr(f"sum({area}) AS {area}") for area in AREA_COLUMNS),
-        F.expr("sort_array(collect_list(crisis)) AS crises"),
-        F.expr(f"array_max(array({wins})) AS strongest"),
-        F.expr("int(count(annual_sales)) AS years_reported"),
-        F.expr("min(decline) AS worst"),
+    findings = (
+        _years(_months(days, by), by)
+        .groupBy(*by)
+        .agg(
+            *sums_of(*AREA_COLUMNS),
+            F.sort_array(F.collect_list("crisis")).alias("crises"),
+            _most_often_best().alias("strongest"),
+            F.count("annual_sales").cast("int").alias("years_reported"),
+            F.min("decline").alias("worst"),
+        )
     )
+    has_revenue = F.col("total_revenue") > 0
+    strongest, worst = F.col("strongest"), F.col("worst")
     sentences = (_concentration(), _crises(), _strongest_quarter(), _worst_month())
-    return (
-        with_top_area(findings)
-        .withColumn("summary", F.concat_ws(" ", *sentences))
-        .selectExpr(
-            *by,
-            "if(total_revenue > 0, top_therapy, NULL) AS top_therapy",
-            "if(total_revenue > 0, top_share_pct, NULL) AS top_share_pct",
-            "total_revenue > 0 AND at_risk AS concentration_risk",
-            "crises.year AS crisis_years",
-            "if(strongest.wins > 0, strongest.quarter, NULL) AS strongest_quarter",
-            "strongest.wins AS years_strongest",
-            "years_reported",
-            "worst.year AS worst_year",
-            "worst.month AS worst_month",
-            "worst.pct AS worst_month_pct",
-            "summary",
-        )
+    return with_top_area(findings).select(
+        *by,
+        F.when(has_revenue, F.col("top_therapy")).alias("top_therapy"),
+        F.when(has_revenue, F.col("top_share_pct")).alias("top_share_pct"),
+        (has_revenue & F.col("at_risk")).alias("concentration_risk"),
+        F.col("crises.year").alias("crisis_years"),
+        F.when(strongest["wins"] > 0, strongest["quarter"]).alias("strongest_quarter"),
+        strongest["wins"].alias("years_strongest"),
+        "years_reported",
+        worst["year"].alias("worst_year"),
+        worst["month"].alias("worst_month"),
+        worst["pct"].alias("worst_month_pct"),
+        F.concat_ws(" ", *sentences).alias("summary"),
     )
 
 
 def _months(days: DataFrame, by: Sequence[str]) -> DataFrame:
     """Monthly sums with each real month's ``decline``. Other months still count for their year."""
-    series = [*by, "is_real"]
-    months = monthly_sums(days.where(HAS_YEAR), by).withColumns(
+    months = periods.monthly_sums(days.where(periods.HAS_YEAR), by).withColumns(
         {
             "sales": F.col("monthly_sales"),
-            "monthly_sales": F.expr("round(monthly_sales, 2)"),
-            "is_real": F.expr("month BETWEEN 1 AND 12"),
+            "monthly_sales": F.round("monthly_sales", 2),
+            "is_real": F.col("month").between(1, 12),
             "quarter": quarter_of("month"),
         }
     )
-    decline = "struct(mom_growth_pct AS pct, year, month, days_pct)"
+    if by:
+        # All later windows and groupings share this one shuffle of the monthly sums.
+        months = months.repartition(*by)
+    series = [*by, "is_real"]
+    growth = F.col("mom_growth_pct")
+    decline = F.struct(growth.alias("pct"), "year", "month", "days_pct")
     return (
-        with_mom_growth(months.repartition(*by) if by else months, series, places=1)
-        .withColumn("prev_days", in_previous_present("trading_days", series, "year", "month"))
-        .withColumn("days_pct", growth_percent("trading_days", "prev_days"))
-        .withColumn("decline", F.expr(f"if(is_real AND mom_growth_pct < 0, {decline}, NULL)"))
+        periods.with_mom_growth(months, series, places=1)
+        .transform(_with_change_in_days, series, "year", "month")
+        .withColumn("decline", F.when(F.col("is_real") & (growth < 0), decline))
     )
 
 
 def _years(months: DataFrame, by: Sequence[str]) -> DataFrame:
     """Yearly sums with the year's best quarters, its worst decline and whether it is a crisis."""
-    rolled_up = [
-        *(F.expr(f"sum({column}) AS {column}") for column in ("sales", "trading_days", *AREA_COLUMNS)),
-        F.expr("min(decline) AS decline"),
-    ]
+    rolled_up = sums_of("sales", "trading_days", *AREA_COLUMNS)
+    rolled_up.append(F.min("decline").alias("decline"))
+    best_quarter = F.when(F.col("sales") == F.col("best_sales"), F.col("quarter"))
     years = (
         months.groupBy(*by, "year", "quarter")
         .agg(*rolled_up)
         .withColumn("best_sales", F.max("sales").over(Window.partitionBy(*by, "year")))
         .groupBy(*by, "year")
-        .agg(F.expr("collect_list(if(sales = best_sales, quarter, NULL)) AS best_quarters"), *rolled_up)
-        .withColumn("annual_sales", F.expr("round(sales, 2)"))
+        .agg(F.collect_list(best_quarter).alias("best_quarters"), *rolled_up)
+        .withColumn("annual_sales", F.round("sales", 2))
     )
-    crisis = "struct(year, yoy_growth_pct AS pct, days_pct)"
+    growth = F.col("yoy_growth_pct")
+    crisis = F.struct("year", growth.alias("pct"), "days_pct")
     return (
-        with_yoy_growth(years, by)
-        .withColumn("prev_days", in_previous_present("trading_days", by, "year"))
-        .withColumn("days_pct", growth_percent("trading_days", "prev_days"))
-        .withColumn("crisis", F.expr(f"if(yoy_growth_pct <= -{CRISIS_DECLINE_PCT}, {crisis}, NULL)"))
+        periods.with_yoy_growth(years, by)
+        .transform(_with_change_in_days, by, "year")
+        .withColumn("crisis", F.when(growth <= -CRISIS_DECLINE_PCT, crisis))
     )
 
 
+def _with_change_in_days(rows: DataFrame, by: Sequence[str], *period: str) -> DataFrame:
+    before = periods.in_previous_present("trading_days", by, *period)
+    change = growth_percent("trading_days", "prev_days")
+    return rows.withColumn("prev_days", before).withColumn("days_pct", change)
+
+
+def _most_often_best() -> Column:
+    """Aggregate: the ``quarter`` with the most ``wins`` over the years, the earlier on a tie."""
+    tallies = (
+        F.struct(
+            F.count_if(F.array_contains("best_quarters", quarter)).cast("int").alias("wins"),
+            F.lit(-position).alias("precedence"),
+            F.lit(quarter).alias("quarter"),
+        )
+        for position, quarter in enumerate(QUARTERS)
+    )
+    return F.greatest(*tallies)
+
+
 def _concentration() -> Column:
-    return F.expr(
-        """if(total_revenue > 0,
-              'The largest therapy area is ' || top_therapy || ' with ' || top_share_pct
-                  || '% of revenue, which is ' || if(at_risk, 'a', 'no') || ' concentration risk.',
-              'No revenue was reported.')"""
+    sentence = F.format_string(
+        "The largest therapy area is %s with %s%% of revenue, which is %s concentration risk.",
+        "top_therapy",
+        "top_share_pct",
+        F.when(F.col("at_risk"), "a").otherwise("no"),
     )
+    return F.when(F.col("total_revenue") > 0, sentence).otherwise("No revenue was reported.")
 
 
 def _crises() -> Column:
-    described = f"transform(crises, crisis -> crisis.year || ' ' || {_fall('crisis')})"
-    return F.expr(
-        f"""if(size(crises) = 0,
-               'No year fell by {CRISIS_DECLINE_PCT}% or more.',
-               if(size(crises) = 1, 'Crisis year: ', 'Crisis years: ')
-                   || array_join({described}, ', ') || '.')"""
+    described = F.transform("crises", lambda year: F.concat_ws(" ", year["year"], _fall(year)))
+    listed, count = F.array_join(described, ", "), F.size("crises")
+    return (
+        F.when(count == 0, f"No year fell by {CRISIS_DECLINE_PCT}% or more.")
+        .when(count == 1, F.format_string("Crisis year: %s.", listed))
+        .otherwise(F.format_string("Crisis years: %s.", listed))
     )
 
 
 def _strongest_quarter() -> Column:
-    return F.expr(
-        """if(strongest.wins > 0,
-              strongest.quarter || ' was the strongest quarter in ' || strongest.wins || ' of '
-                  || years_reported || if(years_reported = 1, ' year.', ' years.'),
-              NULL)"""
+    sentence = F.format_string(
+        "%s was the strongest quarter in %d of %d %s.",
+        "strongest.quarter",
+        "strongest.wins",
+        "years_reported",
+        F.when(F.col("years_reported") == 1, "year").otherwise("years"),
     )
+    return F.when(F.col("strongest.wins") > 0, sentence)
 
 
 def _worst_month() -> Column:
-    rest = F.expr(f"' ' || worst.year || ' ' || {_fall('worst')} || '.'")
-    sentence = F.concat(F.lit("The worst month was "), month_name("worst.month"), rest)
-    return F.coalesce(sentence, F.lit("No month declined."))
+    worst = F.col("worst")
+    sentence = F.format_string(
+        "The worst month was %s %d %s.", month_name(worst["month"]), worst["year"], _fall(worst)
+    )
+    return F.when(worst.isNotNull(), sentence).otherwise("No month declined.")
 
 
-def _fall(period: str) -> str:
-    """SQL for a fall in brackets, which says so if the period was also reported more thinly."""
-    caveat = f"', on ' || -{period}.days_pct || '% fewer reported days'"
-    return f"'(' || {period}.pct || '%' || if({period}.days_pct <= -{THIN_PERIOD_PCT}, {caveat}, '') || ')'"
+def _fall(period: Column) -> Column:
+    """A fall in brackets, which says so if the period was also reported more thinly."""
+    pct, fewer_days = period["pct"], -period["days_pct"]
+    qualified = F.format_string("(%s%%, on %s%% fewer reported days)", pct, fewer_days)
+    plain = F.format_string("(%s%%)", pct)
+    return F.when(fewer_days >= THIN_PERIOD_PCT, qualified).otherwise(plain)

@@ -1,17 +1,19 @@
 """Storage notifications: which files arrived, when, and which job runs they call for."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.dates import epoch_micros
 from tillsight.functions.object_keys import decode_key
 from tillsight.operators.skew import salted_join
 
 RAW_FOLDER = "raw/"
 START_RUN = "start_run"
+# The status code with which a request to start a run is answered.
+STATUS_OK = 200
+# Uploads at most this far apart belong to one burst.
 BURST_GAP_MINUTES = 10
 
-_IS_CREATED = "startswith(event_name, 'ObjectCreated:')"
-_IS_RAW_UPLOAD = f"{_IS_CREATED} AND startswith(file_key, '{RAW_FOLDER}')"
 _STORED_OBJECT = ("object_key", "uploaded_at")
 
 
@@ -22,34 +24,35 @@ def all_records(messages: DataFrame) -> DataFrame:
 
 def trigger_decisions(messages: DataFrame) -> DataFrame:
     """Decide from each message's first record whether to start a run, ignore it or reject it."""
-    action = f"""
-        CASE WHEN bucket IS NULL OR file_key IS NULL THEN 'invalid'
-             WHEN {_IS_RAW_UPLOAD} THEN '{START_RUN}'
-             ELSE 'ignore' END"""
+    action = (
+        F.when(F.isnull("bucket") | F.isnull("file_key"), "invalid")
+        .when(_is_raw_upload(), START_RUN)
+        .otherwise("ignore")
+    )
     return (
-        _flatten(messages.withColumn("record", F.expr("get(records, 0)")))
-        .withColumn("action", F.expr(action))
-        .selectExpr(
+        _flatten(messages.withColumn("record", F.get("records", 0)))
+        .withColumn("action", action)
+        .select(
             "message_id",
             "bucket",
             "file_key",
             "action",
-            f"if(action = '{START_RUN}', 200, NULL) AS status_code",
-            "greatest(array_size(records) - 1, 0) AS unread_records",
+            F.when(F.col("action") == START_RUN, STATUS_OK).alias("status_code"),
+            F.greatest(F.array_size("records") - 1, F.lit(0)).alias("unread_records"),
         )
     )
 
 
 def run_requests(decisions: DataFrame) -> DataFrame:
     """A request for each run to start. Its id follows from the message, so a retry repeats it."""
-    return decisions.where(f"action = '{START_RUN}'").selectExpr(
-        "concat('run-', message_id) AS run_id", "message_id", "bucket", "file_key"
-    )
+    run_id = F.concat(F.lit("run-"), "message_id").alias("run_id")
+    starts = decisions.where(F.col("action") == START_RUN)
+    return starts.select("message_id", run_id, "bucket", "file_key")
 
 
 def announced_files(files: DataFrame, messages: DataFrame) -> DataFrame:
     """The files whose upload at least one message announces."""
-    announced = _announcements(messages).selectExpr(*_STORED_OBJECT).distinct()
+    announced = _announcements(messages).select(*_STORED_OBJECT).distinct()
     return salted_join(files, announced, _STORED_OBJECT, "semi")
 
 
@@ -58,44 +61,55 @@ def reconcile_files(files: DataFrame, messages: DataFrame) -> DataFrame:
     announced = (
         _announcements(messages)
         .groupBy(*_STORED_OBJECT)
-        .agg(F.expr("count(DISTINCT message_id) AS messages"), F.expr("min(received_at) AS first"))
+        .agg(
+            F.count_distinct("message_id").alias("messages"),
+            F.min("received_at").alias("first_received_at"),
+        )
     )
-    return salted_join(files, announced, _STORED_OBJECT, "left").selectExpr(
+    count = F.zeroifnull("messages")
+    status = F.when(count == 0, "missing").when(count == 1, "once").otherwise("repeated")
+    return salted_join(files, announced, _STORED_OBJECT, "left").select(
         "file_id",
-        "zeroifnull(messages) AS messages",
-        f"{_micros('first')} - {_micros('uploaded_at')} AS delay_micros",
-        "CASE WHEN messages > 1 THEN 'repeated' WHEN messages = 1 THEN 'once' ELSE 'missing' END "
-        "AS status",
+        count.alias("messages"),
+        (epoch_micros("first_received_at") - epoch_micros("uploaded_at")).alias("delay_micros"),
+        status.alias("status"),
     )
 
 
 def deliveries(messages: DataFrame) -> DataFrame:
     """Every record that announces a raw file, as an arrival with a single delivery."""
-    records = all_records(messages)
-    return records.where(f"{_IS_RAW_UPLOAD} AND bucket IS NOT NULL AND event_time IS NOT NULL").selectExpr(
-        "bucket",
-        "file_key",
-        "event_time",
-        "1L AS deliveries",
-        "received_at AS first_received_at",
-        "size_bytes",
+    return (
+        all_records(messages)
+        .where(_is_raw_upload() & F.isnotnull("bucket") & F.isnotnull("event_time"))
+        .select(
+            "bucket",
+            "file_key",
+            "event_time",
+            F.lit(1).alias("deliveries"),
+            F.col("received_at").alias("first_received_at"),
+            "size_bytes",
+        )
     )
 
 
 def combine_deliveries(arrivals: DataFrame) -> DataFrame:
     """Reduce arrivals to one for each upload. The result can be combined with further ones."""
     return arrivals.groupBy("bucket", "file_key", "event_time").agg(
-        F.expr("sum(deliveries) AS deliveries"),
-        F.expr("min(first_received_at) AS first_received_at"),
-        F.expr("max(size_bytes) AS size_bytes"),
+        F.sum("deliveries").alias("deliveries"),
+        F.min("first_received_at").alias("first_received_at"),
+        F.max("size_bytes").alias("size_bytes"),
     )
 
 
 def folder_uploads(messages: DataFrame) -> DataFrame:
     """Every record of an upload into an outlet's folder. Keys stay as the messages write them."""
-    folder = f"regexp_extract(escaped_key, '^{RAW_FOLDER}([^/]+)/') AS folder"
-    created = all_records(messages).where(f"{_IS_CREATED} AND event_time IS NOT NULL")
-    return created.selectExpr(folder, "escaped_key", "event_time").where("folder != ''")
+    folder = F.regexp_extract("escaped_key", f"^{RAW_FOLDER}([^/]+)/", 1)
+    return (
+        all_records(messages)
+        .where(_is_created() & F.isnotnull("event_time"))
+        .select(folder.alias("folder"), "escaped_key", "event_time")
+        .where("folder != ''")
+    )
 
 
 def upload_bursts(uploads: DataFrame) -> DataFrame:
@@ -105,56 +119,63 @@ def upload_bursts(uploads: DataFrame) -> DataFrame:
     as long as the gap. A slot lies within one burst, so only its first and last time are needed to
     find the bursts, however many uploads it holds.
     """
-    gap = f"INTERVAL {BURST_GAP_MINUTES} MINUTES"
-    minute = "1440L * unix_date(date(event_time)) + 60 * hour(event_time) + minute(event_time)"
-    slotted = uploads.withColumn("slot", F.expr(f"floor(({minute}) / {BURST_GAP_MINUTES})"))
+    gap = BURST_GAP_MINUTES * 60 * 1_000_000
+    timed = uploads.withColumn("micros", epoch_micros("event_time"))
+    slotted = timed.withColumn("slot", F.col("micros") - F.pmod("micros", gap))
     in_time_order = Window.partitionBy("folder").orderBy("slot")
     slots = (
         slotted.groupBy("folder", "slot")
-        .agg(F.expr("min(event_time) AS opens"), F.expr("max(event_time) AS closes"))
-        .withColumn("previous", F.lag("closes").over(in_time_order))
-        .withColumn("burst", F.expr(f"count_if(opens - previous > {gap})").over(in_time_order))
-        .select("folder", "slot", "burst")
+        .agg(
+            F.min("micros").alias("opens"),
+            F.max("micros").alias("closes"),
+            F.count("*").alias("records"),
+        )
+        .withColumn("pause", F.col("opens") - F.lag("closes").over(in_time_order))
+        .withColumn("burst", F.count_if(F.col("pause") > gap).over(in_time_order))
+        .select("folder", "slot", "burst", "records")
     )
     per_file = (
-        salted_join(slotted, slots, ("folder", "slot"), "left")
+        salted_join(slotted, slots, ("folder", "slot"), "left", row_count="records")
         .groupBy("folder", "burst", "escaped_key")
         .agg(
-            F.expr("min(event_time) AS first_upload"),
-            F.expr("max(event_time) AS last_upload"),
-            F.expr("count(DISTINCT event_time) AS uploads"),
+            F.min("event_time").alias("first_upload"),
+            F.max("event_time").alias("last_upload"),
+            F.count_distinct("event_time").alias("uploads"),
         )
     )
     return (
         per_file.groupBy("folder", "burst")
         .agg(
-            F.expr("min(first_upload) AS first_upload"),
-            F.expr("max(last_upload) AS last_upload"),
-            F.expr("sum(uploads) AS uploads"),
-            F.expr("count(*) AS files"),
+            F.min("first_upload").alias("first_upload"),
+            F.max("last_upload").alias("last_upload"),
+            F.sum("uploads").alias("uploads"),
+            F.count("*").alias("files"),
         )
         .drop("burst")
     )
 
 
 def _flatten(records: DataFrame) -> DataFrame:
-    return records.selectExpr(
-        "* EXCEPT (record)",
-        "record.event_name",
-        "record.event_time",
-        "record.s3.bucket.name AS bucket",
-        "record.s3.object.key AS escaped_key",
-        "record.s3.object.size AS size_bytes",
-    ).withColumn("file_key", decode_key("escaped_key"))
+    return records.withColumns(
+        {
+            "event_name": F.col("record.event_name"),
+            "event_time": F.col("record.event_time"),
+            "bucket": F.col("record.s3.bucket.name"),
+            "escaped_key": F.col("record.s3.object.key"),
+            "file_key": decode_key("record.s3.object.key"),
+            "size_bytes": F.col("record.s3.object.size"),
+        }
+    ).drop("record")
 
 
 def _announcements(messages: DataFrame) -> DataFrame:
-    created = all_records(messages).where(_IS_CREATED)
-    return created.selectExpr(
-        "file_key AS object_key", "event_time AS uploaded_at", "message_id", "received_at"
-    )
+    created = all_records(messages).where(_is_created())
+    return created.withColumnsRenamed({"file_key": "object_key", "event_time": "uploaded_at"})
+
+
+def _is_created() -> Column:
+    return F.col("event_name").startswith("ObjectCreated:")
 
 
-def _micros(moment: str) -> str:
-    """Microseconds since 1970 of a zoneless timestamp, untouched by the session's time zone."""
-    return f"bigint(1000000 * CAST({moment} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(19,6)))"
+def _is_raw_upload() -> Column:
+    return _is_created() & F.col("file_key").startswith(RAW_FOLDER)

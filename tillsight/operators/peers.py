@@ -1,14 +1,18 @@
-"""Outlets beside their peers: regions, chains and league tables."""
+"""Outlets beside their peers: regions, chains, league tables and revenue classes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import CHAIN, OUTLET, TOTAL
-from tillsight.functions.exact import rounded_mean, underperforms
+from tillsight.functions.columns import first_true
+from tillsight.functions.exact import fast_sum, percent, rounded_mean, rounded_sum, underperforms
 from tillsight.operators.periods import HAS_MONTH, per_month, per_year
-from tillsight.operators.ranks import medians, with_rank
+from tillsight.operators.ranks import medians, with_rank, with_running_total
 from tillsight.operators.skew import salted_join
 
+# The largest outlets that bring these percentages of revenue are class A and B; the rest are C.
+PARETO_CLASSES = {"A": 80, "B": 95}
+
 
 def region_chain_rollup(days: DataFrame, outlets: DataFrame) -> DataFrame:
     """Annual sales per region and chain, with subtotals for each and for the portfolio.
@@ -16,35 +20,35 @@ def region_chain_rollup(days: DataFrame, outlets: DataFrame) -> DataFrame:
     Days are summed per outlet first, so the join and the four groupings see only those sums.
     """
     outlet_years = per_year(days, (*OUTLET, *CHAIN)).agg(
-        F.expr("count(*) AS days"), F.expr(f"sum({TOTAL}) AS sales")
+        F.count("*").alias("days"), fast_sum(days, TOTAL).alias("sales")
     )
     located = outlet_years.join(outlets.select(*OUTLET, "region_name"), list(OUTLET), "left")
-    levels = [["year", "region_name", "chain_id"], ["year", "region_name"], ["year", "chain_id"]]
-    level = """
-        CASE WHEN grouping(region_name) = 0 AND grouping(chain_id) = 0 THEN 'region_chain'
-             WHEN grouping(region_name) = 0 THEN 'region'
-             WHEN grouping(chain_id) = 0 THEN 'chain'
-             ELSE 'portfolio' END AS level"""
-    totals = located.groupingSets([*levels, ["year"]], "year", "region_name", "chain_id").agg(
-        F.expr(level),
-        F.expr("count(DISTINCT outlet_id) AS outlets"),
-        F.expr("sum(days) AS days"),
-        F.expr("round(sum(sales), 2) AS sales"),
+    keys = ["year", "region_name", "chain_id"]
+    groupings = [keys, ["year", "region_name"], ["year", "chain_id"], ["year"]]
+    by_region, by_chain = F.grouping("region_name") == 0, F.grouping("chain_id") == 0
+    levels = {"region_chain": by_region & by_chain, "region": by_region, "chain": by_chain}
+    return (
+        located.groupingSets(groupings, *keys)
+        .agg(
+            first_true(levels).otherwise("portfolio").alias("level"),
+            F.count_distinct(*OUTLET).alias("outlets"),
+            F.sum("days").alias("days"),
+            rounded_sum("sales").alias("sales"),
+        )
+        .select("level", *keys, "outlets", "days", "sales")
     )
-    return totals.selectExpr("level", "* EXCEPT (level)")
 
 
 def league_table(days: DataFrame, outlets: DataFrame, chains: DataFrame) -> DataFrame:
     """The outlets of each chain and year ranked by average daily sales, with their names."""
-    counted = days.where(f"chain_id IS NOT NULL AND {TOTAL} IS NOT NULL")
-    means = per_year(counted, (*CHAIN, *OUTLET)).agg(
-        F.expr(f"count({TOTAL}) AS days"), rounded_mean(TOTAL).alias("avg_daily_sales")
+    means = per_year(_chain_days(days), (*CHAIN, *OUTLET)).agg(
+        F.count(TOTAL).alias("days"), rounded_mean(TOTAL).alias("avg_daily_sales")
     )
     return (
         with_rank(means, (*CHAIN, "year"), "avg_daily_sales")
         .join(outlets.select(*OUTLET, "outlet_name"), list(OUTLET), "left")
         .join(chains, list(CHAIN), "left")
-        .selectExpr(
+        .select(
             "chain_id",
             "year",
             "outlet_id",
@@ -53,7 +57,7 @@ def league_table(days: DataFrame, outlets: DataFrame, chains: DataFrame) -> Data
             "days",
             "avg_daily_sales",
             "rank",
-            "group_size AS ranked_outlets",
+            F.col("group_size").alias("ranked_outlets"),
         )
     )
 
@@ -61,11 +65,38 @@ def league_table(days: DataFrame, outlets: DataFrame, chains: DataFrame) -> Data
 def chain_peer_shortfall(days: DataFrame) -> DataFrame:
     """Per outlet and month, the days that underperformed against the chain's median day."""
     chain_month = (*CHAIN, "sale_year", "sale_month")
-    counted = days.where(f"chain_id IS NOT NULL AND {HAS_MONTH} AND {TOTAL} IS NOT NULL")
+    counted = _chain_days(days).where(HAS_MONTH)
     typical = medians(counted, chain_month, TOTAL)
     compared = salted_join(counted, typical, chain_month, "left", row_count="group_size")
     return per_month(compared, (*CHAIN, *OUTLET)).agg(
-        F.expr("any_value(median) AS chain_median"),
-        F.expr("count(*) AS days"),
-        F.count_if(underperforms(TOTAL, "median")).alias("days_below"),
+        F.any_value("median").alias("chain_median"),
+        F.count("*").alias("days"),
+        F.count_if(underperforms(TOTAL, "median", F.lit(1))).alias("days_below"),
     )
+
+
+def pareto_classes(days: DataFrame) -> DataFrame:
+    """Class each year's selling outlets as A, B or C by the revenue of the outlets above them.
+
+    Outlets with equal sales always share a class and a cumulative share.
+    """
+    outlets = per_year(days, OUTLET).agg(fast_sum(days, TOTAL).alias("sales")).where("sales > 0")
+    steps = outlets.groupBy("year", "sales").agg(
+        F.count("*").alias("outlets"), F.sum("sales").alias("revenue")
+    )
+    total = F.col("group_total")
+    above = total - F.col("up_to")
+    within = {name: above * 100 < total * pct for name, pct in PARETO_CLASSES.items()}
+    classes = with_running_total(steps, ["year"], "sales", "revenue").select(
+        "year",
+        "sales",
+        "outlets",
+        percent(above + F.col("revenue"), total).alias("cumulative_share_pct"),
+        first_true(within).otherwise("C").alias("revenue_class"),
+    )
+    classed = salted_join(outlets, classes, ["year", "sales"], "left", row_count="outlets")
+    return classed.select("year", *OUTLET, "sales", "cumulative_share_pct", "revenue_class")
+
+
+def _chain_days(days: DataFrame) -> DataFrame:
+    return days.where(F.isnotnull(*CHAIN) & F.isnotnull(TOTAL))

@@ -11,12 +11,13 @@ from tillsight.functions.exact import fast_sum, growth_percent
 from tillsight.functions.therapy import area_sums
 
 HAS_YEAR = "sale_year IS NOT NULL"
-HAS_MONTH = f"{HAS_YEAR} AND sale_month BETWEEN 1 AND 12"
+HAS_MONTH = "sale_year IS NOT NULL AND sale_month BETWEEN 1 AND 12"
+MONTHLY_AMOUNTS = ("monthly_sales", *AREA_COLUMNS)
 
 
 def per_year(days: DataFrame, by: Sequence[str] = (), *within: str) -> GroupedData:
     """Group the days that have a year by ``year``, and by further columns within it."""
-    return days.where(HAS_YEAR).groupBy(*by, F.expr("sale_year AS year"), *within)
+    return days.where(HAS_YEAR).withColumnRenamed("sale_year", "year").groupBy(*by, "year", *within)
 
 
 def per_month(days: DataFrame, by: Sequence[str] = ()) -> GroupedData:
@@ -26,7 +27,13 @@ def per_month(days: DataFrame, by: Sequence[str] = ()) -> GroupedData:
 
 def per_supplied_month(days: DataFrame, by: Sequence[str] = ()) -> GroupedData:
     """Group all days by ``year`` and ``month``; missing and impossible values form groups too."""
-    return days.groupBy(*by, F.expr("sale_year AS year"), F.expr("sale_month AS month"))
+    renamed = days.withColumnsRenamed({"sale_year": "year", "sale_month": "month"})
+    return renamed.groupBy(*by, "year", "month")
+
+
+def per_calendar_month(days: DataFrame, by: Sequence[str] = ()) -> GroupedData:
+    """Group dated days by the ``year`` and ``month`` of their ``day``, not by the supplied ones."""
+    return days.groupBy(*by, F.year("day").alias("year"), F.month("day").alias("month"))
 
 
 def in_previous_present(value: str, by: Sequence[str], *period: str) -> Column:
@@ -46,36 +53,41 @@ def monthly_sums(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return per_supplied_month(days, by).agg(
         fast_sum(days, TOTAL).alias("monthly_sales"),
         *area_sums(days),
-        F.expr("count(*) AS trading_days"),
+        F.count("*").alias("trading_days"),
     )
 
 
 def round_monthly_sums(sums: DataFrame) -> DataFrame:
     """Round the result of :func:`monthly_sums` for presentation."""
-    amounts = ("monthly_sales", *AREA_COLUMNS)
-    return sums.withColumns({amount: F.expr(f"round({amount}, 2)") for amount in amounts})
+    return sums.withColumns({amount: F.round(amount, 2) for amount in MONTHLY_AMOUNTS})
 
 
 def monthly_summary(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sales per supplied month, in total and per area, with the quarter and the trading days."""
-    summary = round_monthly_sums(monthly_sums(days, by)).withColumn("quarter", quarter_of("month"))
-    return summary.selectExpr(
-        *by, "year", "month", "quarter", "monthly_sales", *AREA_COLUMNS, "trading_days"
+    return round_monthly_sums(monthly_sums(days, by)).select(
+        *by, "year", "month", quarter_of("month").alias("quarter"), *MONTHLY_AMOUNTS, "trading_days"
     )
 
 
+def with_yoy_growth(years: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the ``annual_sales`` of the previous present year and the growth since."""
+    compared = years.withColumn("prev_year", in_previous_present("annual_sales", by, "year"))
+    return compared.withColumn("yoy_growth_pct", growth_percent("annual_sales", "prev_year"))
+
+
 def with_mom_growth(months: DataFrame, by: Sequence[str] = (), places: int = 2) -> DataFrame:
     """Add the ``monthly_sales`` of the previous present month and the growth since."""
     previous = in_previous_present("monthly_sales", by, "year", "month")
-    return months.withColumn("prev_month_sales", previous).withColumn(
-        "mom_growth_pct", growth_percent("monthly_sales", "prev_month_sales", places)
-    )
+    growth = growth_percent("monthly_sales", "prev_month_sales", places)
+    return months.withColumn("prev_month_sales", previous).withColumn("mom_growth_pct", growth)
 
 
 def mom_trends(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add month-over-month growth and its class. A month without a growth figure is Stable."""
+    growth = F.col("mom_growth_pct")
     trend = (
-        "CASE WHEN mom_growth_pct < 0 THEN 'Declining' "
-        f"WHEN mom_growth_pct >= {STRONG_GROWTH_PCT} THEN 'Strong Growth' ELSE 'Stable' END"
+        F.when(growth < 0, "Declining")
+        .when(growth >= STRONG_GROWTH_PCT, "Strong Growth")
+        .otherwise("Stable")
     )
-    return with_mom_growth(months, by).withColumn("mom_trend", F.expr(trend))
+    return with_mom_growth(months, by).withColumn("mom_trend", trend)

@@ -1,4 +1,9 @@
-"""The nine data quality checks of a run, and the gate that decides whether it is published."""
+"""The nine data quality checks of a run, and the gate that decides whether it is published.
+
+Three checks are critical and FAIL if they find anything: a missing date, a negative total and a
+date that an outlet sent twice. Ten or more days without sales give a WARN, which never halts a
+run. The other five checks only inform. The gate also refuses a run of under 100 records.
+"""
 
 from collections.abc import Sequence
 
@@ -6,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import FILE, MIN_RECORDS, OUTLET, TOTAL, ZERO_SALES_WARNING_DAYS
+from tillsight.functions.columns import first_true
 from tillsight.functions.dates import parse_day
-from tillsight.functions.exact import rounded_ratio, underperforms
-from tillsight.operators.enrich import BASELINE_COLUMNS, sales_baselines, with_baseline
+from tillsight.functions.exact import rounded_ratio
+from tillsight.operators import enrich
 
 # The checks in the order of the report.
 CHECKS = (
@@ -24,59 +30,67 @@ CHECKS = (
 )
 # The checks that halt a run if they find anything, in the order in which the gate names them.
 CRITICAL_CHECKS = ("null_dates", "negative_sales", "duplicate_dates")
+# The checks that judge each row by itself, and so add up across loads.
+ROW_CHECKS = ("total_records", "null_dates", "negative_sales", "zero_sales_days")
+# The statuses that are counted, by the column that holds their count.
+COUNTED_STATUSES = {"passed": "PASS", "failed": "FAIL", "warnings": "WARN"}
 PASSED, TOO_FEW_RECORDS = "passed", "too_few_records"
 
-_COUNTS = ("total_records", *CRITICAL_CHECKS, "zero_sales_days", "underperforming_days")
-# The status of each graded check. All other checks only inform.
-_STATUS = {
-    **{check: f"if({check} = 0, 'PASS', 'FAIL')" for check in CRITICAL_CHECKS},
-    "zero_sales_days": f"if(zero_sales_days < {ZERO_SALES_WARNING_DAYS}, 'PASS', 'WARN')",
-}
-_ALL_STATUSES = ", ".join(_STATUS.values())
-
 
 def row_checks() -> list[Column]:
-    """Aggregates: the checks that judge each row by itself, and so add up across loads."""
+    """Aggregates: the ``ROW_CHECKS`` of the days in a group."""
     return [
-        F.expr("count(*) AS total_records"),
-        F.expr("count_if(datum IS NULL) AS null_dates"),
-        F.expr(f"count_if({TOTAL} < 0) AS negative_sales"),
-        F.expr(f"count_if({TOTAL} = 0) AS zero_sales_days"),
+        F.count("*").alias("total_records"),
+        F.count_if(F.isnull("datum")).alias("null_dates"),
+        F.count_if(F.col(TOTAL) < 0).alias("negative_sales"),
+        F.count_if(F.col(TOTAL) == 0).alias("zero_sales_days"),
     ]
 
 
-def check_runs(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per run with a column for each check, the baseline and the gate's ``outcome``."""
-    compared = with_baseline(days, sales_baselines(days, by), by)
-    measured = compared.groupBy(*by).agg(*row_checks(), *_baseline_checks())
-    return _graded(_with_dates(measured, days, by))
+def check_runs(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per run of raw rows, with each check, the baseline and the gate's ``outcome``."""
+    return _check(enrich.enrich(rows, by), rows, by)
+
+
+def check_enriched(days: DataFrame) -> DataFrame:
+    """As :func:`check_runs` for a single run whose days are already flagged."""
+    return _check(days, days, by=())
 
 
 def check_files(days: DataFrame, files: DataFrame) -> DataFrame:
     """As :func:`check_runs` with a run for each of the ``files``, even one without any days.
 
-    A file is a single value of a single row, so it is known to fit into one task. That allows one
-    pass and one shuffle, and spares parsing the files again for the comparison with their mean.
+    A file is a single value of a single row, so it is known to fit into one task. Its days are
+    flagged by a window, which spares parsing the files again for the comparison with their mean.
     """
-    file = Window.partitionBy(*FILE)
-    compared = days.withColumns(
-        {"baseline_sales": F.sum(TOTAL).over(file), "baseline_days": F.count(TOTAL).over(file)}
-    )
+    compared = days.withColumns(enrich.baseline_over(Window.partitionBy(*FILE)))
+    distinct_texts = F.size(F.collect_set(F.struct("datum")))
     measured = (
-        compared.withColumn("day", parse_day("datum"))
+        enrich.flag_performance(compared)
+        .withColumn("day", parse_day("datum"))
         .groupBy(*FILE)
-        .agg(*row_checks(), *_baseline_checks(), _dates("size(collect_set(struct(datum)))"))
+        .agg(*row_checks(), *_sales_checks(days), _dates(distinct_texts))
     )
-    return _graded(files.join(measured, list(FILE), "left"))
+    counts = [*ROW_CHECKS, "duplicate_dates", "underperforming_days"]
+    runs = files.join(_unpack_dates(measured), list(FILE), "left").fillna(0, counts)
+    return _with_average(_with_outcome(runs))
 
 
 def report(runs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn each checked run into nine rows of ``check_name``, ``result`` as text and ``status``."""
-    results = {check: f"string({check})" for check in CHECKS}
-    results["avg_daily_sales"] = "regexp_replace(string(avg_daily_sales), '0$', '')"
-    statuses = dict.fromkeys(CHECKS, "'INFO'") | _STATUS
-    cells = ", ".join(f"'{check}', {results[check]}, {statuses[check]}" for check in CHECKS)
-    return runs.selectExpr(*keep, f"stack({len(CHECKS)}, {cells}) AS (check_name, result, status)")
+    results = {check: F.col(check).cast("string") for check in CHECKS}
+    # The average is written like 41.25, 41.2 or 41.0.
+    results["avg_daily_sales"] = F.regexp_replace(results["avg_daily_sales"], "0$", "")
+    statuses = dict.fromkeys(CHECKS, F.lit("INFO")) | _graded_statuses()
+    lines = (
+        F.struct(
+            F.lit(check).alias("check_name"),
+            results[check].alias("result"),
+            statuses[check].alias("status"),
+        )
+        for check in CHECKS
+    )
+    return runs.select(*keep, F.inline(F.array(*lines)))
 
 
 def status_counts(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -84,68 +98,84 @@ def status_counts(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     No graded check needs the mean, so this is cheaper than :func:`check_runs`.
     """
-    checked = _graded(_with_dates(days.groupBy(*by).agg(*row_checks()), days, by))
-    tally = {"passed": "PASS", "failed": "FAIL", "warnings": "WARN"}
-    return checked.selectExpr(
+    runs = _with_outcome(_join_date_checks(days.groupBy(*by).agg(*row_checks()), days, by))
+    statuses = F.array(*_graded_statuses().values())
+
+    def times(wanted: str) -> Column:
+        return F.size(F.filter(statuses, lambda status: status == wanted))
+
+    return runs.select(
         *by,
-        *(
-            f"size(filter(array({_ALL_STATUSES}), status -> status = '{status}')) AS {column}"
-            for column, status in tally.items()
-        ),
-        f"nullif(outcome, '{PASSED}') AS first_failure",
-        f"outcome = '{PASSED}' AS publishable",
+        *(times(status).alias(column) for column, status in COUNTED_STATUSES.items()),
+        F.nullif("outcome", F.lit(PASSED)).alias("first_failure"),
+        has_passed().alias("publishable"),
     )
 
 
-def passing(runs: DataFrame) -> DataFrame:
-    """The checked runs that may be published."""
-    return runs.where(f"outcome = '{PASSED}'")
+def has_passed() -> Column:
+    """Whether a checked run may be published."""
+    return F.col("outcome") == PASSED
 
 
 def worst_status() -> Column:
     """The worst status among the graded checks: FAIL, else WARN, else PASS."""
-    return F.expr(
-        f"CASE WHEN 'FAIL' IN ({_ALL_STATUSES}) THEN 'FAIL' "
-        f"WHEN 'WARN' IN ({_ALL_STATUSES}) THEN 'WARN' ELSE 'PASS' END"
-    )
+    statuses = F.array(*_graded_statuses().values())
+    found = {status: F.array_contains(statuses, status) for status in ("FAIL", "WARN")}
+    return first_true(found).otherwise("PASS")
 
 
-def _baseline_checks() -> list[Column]:
-    """Aggregates over days that carry their run's baseline."""
-    sales, days = (f"any_value({column})" for column in BASELINE_COLUMNS)
-    return [
-        F.count_if(underperforms(TOTAL, *BASELINE_COLUMNS)).alias("underperforming_days"),
-        rounded_ratio(sales, days, 2).alias("avg_daily_sales"),
-        F.expr(f"{sales} AS baseline_sales"),
-        F.expr(f"{days} AS baseline_days"),
-    ]
+def _graded_statuses() -> dict[str, Column]:
+    critical = {
+        check: F.when(F.col(check) == 0, "PASS").otherwise("FAIL") for check in CRITICAL_CHECKS
+    }
+    few_idle_days = F.col("zero_sales_days") < ZERO_SALES_WARNING_DAYS
+    return critical | {"zero_sales_days": F.when(few_idle_days, "PASS").otherwise("WARN")}
 
 
-def _dates(texts: str) -> Column:
+def _check(flagged: DataFrame, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    measured = flagged.groupBy(*by).agg(*row_checks(), *_sales_checks(flagged))
+    return _with_average(_with_outcome(_join_date_checks(measured, rows, by)))
+
+
+def _sales_checks(days: DataFrame) -> list[Column]:
+    flagged = F.count_if(enrich.is_flagged()).alias("underperforming_days")
+    return [flagged, *enrich.baseline_of_group(days)]
+
+
+def _dates(distinct_texts: Column) -> Column:
     """Aggregate: a run's number of distinct date texts, and its first and last day."""
-    return F.expr(f"struct({texts} AS texts, min(day) AS first, max(day) AS last) AS dates")
+    return F.struct(
+        distinct_texts.alias("texts"), F.min("day").alias("first"), F.max("day").alias("last")
+    ).alias("dates")
+
+
+def _unpack_dates(measured: DataFrame) -> DataFrame:
+    return measured.withColumns(
+        {
+            "duplicate_dates": F.col("total_records") - F.col("dates.texts"),
+            "date_range_start": F.col("dates.first"),
+            "date_range_end": F.col("dates.last"),
+        }
+    ).drop("dates")
 
 
-def _with_dates(measured: DataFrame, days: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add each run's ``dates``. Only keys and date texts are shuffled for them.
+def _join_date_checks(measured: DataFrame, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each run's checks of its dates. Only keys and date texts are shuffled for them.
 
     A date is a duplicate within one outlet, also in a run that spans many outlets.
     """
-    sender = [key for key in days.columns if key in (*by, *OUTLET)]
-    texts = days.selectExpr(*sender, "datum").distinct().withColumn("day", parse_day("datum"))
-    dates = texts.groupBy(*by).agg(_dates("count(*)"))
-    return measured.join(dates, list(by)) if by else measured.withColumn("dates", dates.scalar())
-
-
-def _graded(measured: DataFrame) -> DataFrame:
-    checked = measured.selectExpr(
-        "* EXCEPT (dates)",
-        "total_records - dates.texts AS duplicate_dates",
-        "dates.first AS date_range_start",
-        "dates.last AS date_range_end",
-    )
-    failures = " ".join(f"WHEN {check} > 0 THEN '{check}'" for check in CRITICAL_CHECKS)
-    too_few = f"WHEN total_records < {MIN_RECORDS} THEN '{TOO_FEW_RECORDS}'"
-    outcome = F.expr(f"CASE {failures} {too_few} ELSE '{PASSED}' END")
-    counts = [count for count in _COUNTS if count in checked.columns]
-    return checked.fillna(0, counts).withColumn("outcome", outcome)
+    sender = [key for key in rows.columns if key in (*by, *OUTLET)]
+    texts = rows.select(*sender, "datum").distinct().withColumn("day", parse_day("datum"))
+    dates = texts.groupBy(*by).agg(_dates(F.count("*")))
+    joined = measured.join(dates, list(by)) if by else measured.withColumn("dates", dates.scalar())
+    return _unpack_dates(joined)
+
+
+def _with_average(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("avg_daily_sales", rounded_ratio(*enrich.BASELINE_COLUMNS, places=2))
+
+
+def _with_outcome(runs: DataFrame) -> DataFrame:
+    failures = {check: F.col(check) > 0 for check in CRITICAL_CHECKS}
+    failures[TOO_FEW_RECORDS] = F.col("total_records") < MIN_RECORDS
+    return runs.withColumn("outcome", first_true(failures).otherwise(PASSED))

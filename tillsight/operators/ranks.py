@@ -1,11 +1,14 @@
-"""Exact ranks and medians within groups that are too large for one task.
+"""Exact ranks, medians and running totals within groups that are too large for one task.
 
-A window over a chain would send all of its rows to one task. Here rows are first counted per
-distinct value. The values are cut into bands of fixed width, each band is ranked by a task of its
-own, and only one count per band meets in a window over the group.
+A window over a chain would send all of its rows to one task. Here rows are first reduced to one
+per distinct value. The values are cut into bands of fixed width, each band is added up by a task of
+its own, and only one sum per band meets in a window over the group.
+
+Keys and values must not be null.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,54 +16,55 @@ from pyspark.sql import functions as F
 from tillsight.operators.skew import salted_join
 
 # With three decimal places, a band holds at most 100,000 distinct values.
-BAND_WIDTH = 100
+BAND_WIDTH = 100.0
 
 
 def with_rank(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Add ``rank``, highest value first with ties sharing a rank, and the ``group_size``.
-
-    Keys and values must not be null.
-    """
-    ranks = _value_positions(rows, by, value).selectExpr(
-        *by, value, "occurrences", "int(group_size - up_to + 1) AS rank", "group_size"
+    """Add ``rank``, highest value first with ties sharing a rank, and the ``group_size``."""
+    ranks = _positions(rows, by, value).select(
+        *by,
+        value,
+        "count",
+        (F.col("group_total") - F.col("up_to") + 1).cast("int").alias("rank"),
+        F.col("group_total").alias("group_size"),
     )
-    ranked = salted_join(rows, ranks, [*by, value], "left", row_count="occurrences")
-    return ranked.drop("occurrences")
+    return salted_join(rows, ranks, [*by, value], "left", row_count="count").drop("count")
 
 
 def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each ``group_size`` and ``median``: the middle value, or the mean of the two in the middle.
-
-    Keys and values must not be null.
-    """
-    middle = _value_positions(rows, by, value).where(
-        "2 * up_to >= group_size AND 2 * (up_to - occurrences) <= group_size"
+    """Each ``group_size`` and ``median``: the middle value, or the mean of the middle two."""
+    return (
+        _positions(rows, by, value)
+        .where("group_total BETWEEN 2 * (up_to - count) AND 2 * up_to")
+        .groupBy(*by, F.col("group_total").alias("group_size"))
+        .agg(((F.min(value) + F.max(value)) * Decimal("0.5")).alias("median"))
     )
-    median = F.expr(f"(min({value}) + max({value})) * 0.5BD AS median")
-    return middle.groupBy(*by, "group_size").agg(median)
 
 
-def _value_positions(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per distinct value: its occurrences, the rows ``up_to`` and including it, the group size."""
-    counts = rows.groupBy(*by, value).agg(F.expr("count(*) AS occurrences"))
-    # A band that can't be null adds no filter to the join, so both of its sides share the counts.
-    band = F.expr(f"coalesce(floor(double({value}) / {BAND_WIDTH}), 0)")
-    banded = counts.withColumn("band", band)
+def with_running_total(steps: DataFrame, by: Sequence[str], value: str, measure: str) -> DataFrame:
+    """Add the sum of a measure ``up_to`` and including each value, and its ``group_total``.
+
+    ``steps`` has one row for each group and distinct value.
+    """
+    # A band that can't be null adds no filter to the join, so both of its sides share the steps.
+    banded = steps.withColumn("band", F.coalesce(F.floor(F.col(value) / BAND_WIDTH), F.lit(0)))
     group = Window.partitionBy(*by)
     lower_bands = group.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     bands = (
         banded.groupBy(*by, "band")
-        .agg(F.expr("sum(occurrences) AS band_size"))
-        .withColumns(
-            {
-                "below_band": F.zeroifnull(F.sum("band_size").over(lower_bands)),
-                "group_size": F.sum("band_size").over(group),
-            }
-        )
+        .agg(F.sum(measure).alias("band_total"))
+        .withColumn("below_band", F.zeroifnull(F.sum("band_total").over(lower_bands)))
+        .withColumn("group_total", F.sum("band_total").over(group))
     )
-    within_band = F.sum("occurrences").over(Window.partitionBy(*by, "band").orderBy(value))
+    within_band = F.sum(measure).over(Window.partitionBy(*by, "band").orderBy(value))
     return (
         banded.withColumn("within_band", within_band)
         .join(bands, [*by, "band"])
-        .selectExpr(*by, value, "occurrences", "below_band + within_band AS up_to", "group_size")
+        .withColumn("up_to", F.col("below_band") + F.col("within_band"))
+        .select(*steps.columns, "up_to", "group_total")
     )
+
+
+def _positions(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Per distinct value: its ``count`` of rows, and the running total of these counts."""
+    return with_running_total(rows.groupBy(*by, value).count(), by, value, "count")

@@ -2,97 +2,63 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import ALERT_PCT, AREA_COLUMNS, AREA_TOTALS, TOTAL
+from tillsight.functions.columns import add_up, sums_of
+from tillsight.functions.dates import WEEKDAY, WEEKEND
 from tillsight.functions.exact import fast_sum, growth_percent, percent, rounded_ratio
 from tillsight.functions.therapy import area_sums, one_row_per_area
-from tillsight.operators.enrich import UNDERPERFORMING
-from tillsight.operators.periods import in_previous_present, per_month, per_year, with_mom_growth
-
-
-def condense(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sum enriched days into a few rows per month, from which all reports here come out the same.
-
-    Several reports then share one pass over the days.
-    """
-    classes = ("sale_year", "sale_month", "quarter", "day_type", "performance_flag")
-    return _tallied(days).groupBy(*by, *classes).agg(
-        *(fast_sum(days, amount).alias(amount) for amount in (TOTAL, *AREA_TOTALS)),
-        F.expr("sum(total_days) AS total_days"),
-        F.expr("sum(days_with_total) AS days_with_total"),
-        F.expr("max(peak_sales) AS peak_sales"),
-        F.expr("min(lowest_sales) AS lowest_sales"),
-    )
-
-
-def _tallied(days: DataFrame) -> DataFrame:
-    """Single days in the shape of condensed ones, which pass unchanged."""
-    if "total_days" in days.columns:
-        return days
-    return days.selectExpr(
-        "*",
-        "1L AS total_days",
-        f"bigint({TOTAL} IS NOT NULL) AS days_with_total",
-        f"{TOTAL} AS peak_sales",
-        f"{TOTAL} AS lowest_sales",
-    )
+from tillsight.operators.enrich import is_flagged
+from tillsight.operators.periods import (
+    in_previous_present,
+    per_month,
+    per_year,
+    with_mom_growth,
+    with_yoy_growth,
+)
 
 
 def yoy_growth(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Annual sales with their growth. The first year stays, without a comparison."""
-    years = per_year(days, by).agg(F.expr(f"round(sum({TOTAL}), 2) AS annual_sales"))
-    return with_yoy_growth(years, by)
-
-
-def with_yoy_growth(years: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the ``annual_sales`` of the previous present year and the growth since."""
-    return years.withColumn("prev_year", in_previous_present("annual_sales", by, "year")).withColumn(
-        "yoy_growth_pct", growth_percent("annual_sales", "prev_year")
-    )
+    return with_yoy_growth(per_year(days, by).agg(_sales(days).alias("annual_sales")), by)
 
 
 def revenue_by_year_therapy(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Yearly revenue with one row per therapy area."""
-    years = per_year(days, by).agg(*area_sums(days))
-    return years.select(*by, "year", one_row_per_area(total_revenue="round({area}, 2)"))
+    areas = one_row_per_area(per_year(days, by).agg(*area_sums(days)), "total_revenue")
+    return areas.withColumn("total_revenue", F.round("total_revenue", 2))
 
 
 def mom_report(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Monthly growth, as Growing or Declining. The first month serves only as a predecessor."""
-    months = per_month(days, by).agg(F.expr(f"round(sum({TOTAL}), 2) AS monthly_sales"))
+    months = per_month(days, by).agg(_sales(days).alias("monthly_sales"))
     return (
-        months.withColumn("predecessor", in_previous_present("month", by, "year", "month"))
-        .transform(with_mom_growth, by, places=1)
+        with_mom_growth(months, by, places=1)
+        .withColumn("predecessor", in_previous_present("month", by, "year", "month"))
         .where("predecessor IS NOT NULL")
-        .selectExpr(
-            *by,
-            "year",
-            "month",
-            "monthly_sales",
-            "prev_month_sales AS prev_month",
-            "mom_growth_pct",
-            "if(mom_growth_pct < 0, 'Declining', 'Growing') AS trend",
-        )
+        .drop("predecessor")
+        .withColumnRenamed("prev_month_sales", "prev_month")
+        .withColumn("trend", F.when(F.col("mom_growth_pct") < 0, "Declining").otherwise("Growing"))
     )
 
 
 def weekend_pattern(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The average, best and worst day of each year, for weekdays and weekends."""
     return per_year(_tallied(days), by, "day_type").agg(
-        rounded_ratio(f"sum({TOTAL})", "sum(days_with_total)", 2).alias("avg_daily_sales"),
-        F.expr("round(max(peak_sales), 2) AS peak_sales"),
-        F.expr("round(min(lowest_sales), 2) AS lowest_sales"),
-        F.expr("sum(total_days) AS total_days"),
+        rounded_ratio(fast_sum(days, TOTAL), F.sum("days_with_total"), 2).alias("avg_daily_sales"),
+        F.round(F.max("peak_sales"), 2).alias("peak_sales"),
+        F.round(F.min("lowest_sales"), 2).alias("lowest_sales"),
+        F.sum("total_days").alias("total_days"),
     )
 
 
 def quarterly_rank(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The quarters of each year ranked by sales. Ties share a rank, and null sales come last."""
-    sales = F.expr(f"round(sum({TOTAL}), 2) AS quarterly_sales")
+    quarters = per_year(days, by, "quarter").agg(_sales(days).alias("quarterly_sales"))
     best_first = Window.partitionBy(*by, "year").orderBy(F.desc_nulls_last("quarterly_sales"))
-    return per_year(days, by, "quarter").agg(sales).withColumn("rank", F.rank().over(best_first))
+    return quarters.withColumn("rank", F.rank().over(best_first))
 
 
 def quarterly_figures(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -100,8 +66,8 @@ def quarterly_figures(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     quarters = per_year(_tallied(days), by, "quarter").agg(
         fast_sum(days, TOTAL).alias("sales"),
         *area_sums(days),
-        F.expr("sum(total_days) AS total_days"),
-        F.expr(f"sum(if(performance_flag = '{UNDERPERFORMING}', total_days, 0)) AS bad_days"),
+        F.sum("total_days").alias("total_days"),
+        F.sum(F.when(is_flagged(), F.col("total_days")).otherwise(0)).alias("bad_days"),
     )
     return quarters.withColumn("pct_underperforming", percent("bad_days", "total_days"))
 
@@ -113,34 +79,74 @@ def underperformance(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def underperformance_alerts(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The quarters in which more than half of the days underperformed."""
-    return underperformance(days, by).where(f"pct_underperforming > {ALERT_PCT}")
+    return underperformance(days, by).where(F.col("pct_underperforming") > ALERT_PCT)
 
 
 def revenue_share(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each therapy area's revenue over all time, and its share of all four."""
     sums = days.groupBy(*by).agg(*area_sums(days)).fillna(0, AREA_COLUMNS)
-    areas = sums.select(
-        *by, F.expr(f"{' + '.join(AREA_COLUMNS)} AS all_areas"), one_row_per_area(revenue="{area}")
-    )
-    return areas.withColumn("share_pct", percent("revenue", "all_areas")).selectExpr(
-        *by, "therapy", "round(revenue, 2) AS total_revenue", "share_pct"
+    return one_row_per_area(sums.withColumn("all_areas", add_up(AREA_COLUMNS)), "revenue").select(
+        *by,
+        "therapy",
+        F.round("revenue", 2).alias("total_revenue"),
+        percent("revenue", "all_areas").alias("share_pct"),
     )
 
 
 def weekend_premium(days: DataFrame, key: str) -> DataFrame:
     """How much more a weekend day sells than a weekday: per key, and overall under a null key."""
-    measures = {
-        "weekend_sales": f"sum({TOTAL}) FILTER (WHERE day_type = 'Weekend')",
-        "weekend_days": f"count({TOTAL}) FILTER (WHERE day_type = 'Weekend')",
-        "weekday_sales": f"sum({TOTAL}) FILTER (WHERE day_type = 'Weekday')",
-        "weekday_days": f"count({TOTAL}) FILTER (WHERE day_type = 'Weekday')",
-    }
-    per_key = days.groupBy(key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    overall = per_key.selectExpr(*(f"sum({name}) AS {name}" for name in measures))
-    premium = growth_percent("weekend_sales * weekday_days", "weekday_sales * weekend_days")
+    on_weekend = F.when(F.col("day_type") == WEEKEND, F.col(TOTAL))
+    on_weekday = F.when(F.col("day_type") == WEEKDAY, F.col(TOTAL))
+    per_key = days.groupBy(key).agg(
+        F.sum(on_weekend).alias("weekend_sales"),
+        F.count(on_weekend).alias("weekend_days"),
+        F.sum(on_weekday).alias("weekday_sales"),
+        F.count(on_weekday).alias("weekday_days"),
+    )
+    overall = per_key.agg(*sums_of(*per_key.drop(key).columns))
+    premium = growth_percent(
+        F.col("weekend_sales") * F.col("weekday_days"),
+        F.col("weekday_sales") * F.col("weekend_days"),
+    )
     return per_key.unionByName(overall, allowMissingColumns=True).select(
         key,
         rounded_ratio("weekend_sales", "weekend_days", 2).alias("weekend_avg"),
         rounded_ratio("weekday_sales", "weekday_days", 2).alias("weekday_avg"),
         premium.alias("premium_pct"),
     )
+
+
+def condense(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sum enriched days into a few rows per month that can stand in for them.
+
+    The six exported reports come out the same from these rows, and so share one pass over the days.
+    """
+    classes = ("sale_year", "sale_month", "quarter", "day_type", "performance_flag")
+    return (
+        _tallied(days)
+        .groupBy(*by, *classes)
+        .agg(
+            *(fast_sum(days, amount).alias(amount) for amount in (TOTAL, *AREA_TOTALS)),
+            *sums_of("total_days", "days_with_total"),
+            F.max("peak_sales").alias("peak_sales"),
+            F.min("lowest_sales").alias("lowest_sales"),
+        )
+    )
+
+
+def _tallied(days: DataFrame) -> DataFrame:
+    """Single days in the shape of condensed ones, which pass unchanged."""
+    if "total_days" in days.columns:
+        return days
+    return days.withColumns(
+        {
+            "total_days": F.lit(1),
+            "days_with_total": F.isnotnull(TOTAL).cast("int"),
+            "peak_sales": F.col(TOTAL),
+            "lowest_sales": F.col(TOTAL),
+        }
+    )
+
+
+def _sales(days: DataFrame) -> Column:
+    return F.round(fast_sum(days, TOTAL), 2)

@@ -22,10 +22,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The list is broadcast in joins. If it turns out empty, Spark drops what depends on it.
     """
-    counts = rows.groupBy(*keys).agg(_slices(rows, "count(*)").alias("slices"))
+    counts = rows.groupBy(*keys).agg(_slices(rows, F.count("*")).alias("slices"))
     return _hottest(counts, keys)
 
 
+def split_off_hot(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and the rows of the given :func:`hot_keys`."""
+    keys = [column for column in hot.columns if column != "slices"]
+    return rows.join(hot, keys, "anti"), rows.join(hot, keys, "semi")
+
+
 def salted_join(
     rows: DataFrame,
     facts: DataFrame,
@@ -46,31 +52,32 @@ def salted_join(
         raise ValueError(f"A {how} join would repeat the facts of hot keys")
     keys = list(keys)
     if row_count:
-        sliced = facts.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-        sliced = sliced.withColumn("slices", _slices(rows, row_count))
+        for key in keys:
+            facts = facts.where(F.isnotnull(key))
+        sliced = facts.withColumn("slices", _slices(rows, F.col(row_count)))
         hot = _hottest(sliced, keys)
     else:
         hot = hot_keys(rows, keys)
         sliced = facts.join(hot, keys, "left")
-    own_salt = F.expr("spark_partition_id() % greatest(slices, 1)")
-    every_salt = F.expr("explode(sequence(0, greatest(slices, 1) - 1))")
-    salted = rows.join(hot, keys, "left").withColumn("salt", own_salt)
-    replicated = sliced.withColumn("salt", every_salt).drop("slices")
-    return salted.join(replicated, [*keys, "salt"], how).drop("salt", "slices")
+    salts = F.greatest("slices", F.lit(1))
+    salted = rows.join(hot, keys, "left").withColumn("salt", F.spark_partition_id() % salts)
+    replicated = sliced.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(replicated.drop("slices"), [*keys, "salt"], how).drop("salt", "slices")
 
 
-def spread_over_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal rows out by key if they come from fewer files than there are cores.
+def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out the rows of a small scan by a unique key, for costly work on each of them.
 
-    A larger input keeps all cores busy as it is, and isn't shuffled.
+    A few row groups of compressed CSV text hold a lot of parsing, but only a few tasks would get
+    any. A scan with several tasks for each core balances itself, and isn't shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
-def _slices(rows: DataFrame, row_count: str) -> Column:
+def _slices(rows: DataFrame, row_count: Column) -> Column:
     limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    return F.expr(f"int(ceil({row_count} / {limit}))")
+    return F.ceil(row_count / limit).cast("int")
 
 
 def _hottest(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:

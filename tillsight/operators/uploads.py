@@ -9,8 +9,8 @@ from tillsight.config import FILE, OUTLET, PRODUCT_CODES
 from tillsight.functions import csv_text
 from tillsight.operators import quality
 from tillsight.operators.enrich import BASELINE_COLUMNS, classify, flag_performance, with_totals
-from tillsight.operators.skew import spread_over_cores
 from tillsight.operators.versions import last_per_key
+from tillsight.sources.storage import materialise
 
 # The columns of a sales file: their names in the daily table, and their headers in lower case.
 HEADERS = {
@@ -20,17 +20,17 @@ HEADERS = {
     "sale_month": "month",
     "weekday_name": "weekday name",
 }
+# Of an outlet's files, the last in this order is the newest.
 UPLOAD_ORDER = ("uploaded_at", "file_id")
 # Files don't declare a precision, so their amounts get more digits than any till writes.
-EXACT_AMOUNT = "DECIMAL(30,12)"
-
-_KNOWN_HEADERS = ", ".join(f"'{header}'" for header in HEADERS.values())
-_LINES_PER_BLOCK = 1000
+EXACT_AMOUNT = "decimal(30,12)"
+# The types that a column can be inferred as. Each holds all values of those before it.
+INFERRED_TYPES = ("integer", "double", "string")
 
 
 def newest_files(files: DataFrame) -> DataFrame:
-    """The ``file_id`` of each outlet's newest upload."""
-    return last_per_key(files, OUTLET, UPLOAD_ORDER, ["file_id"])
+    """The row of each outlet's newest upload."""
+    return last_per_key(files, OUTLET, UPLOAD_ORDER)
 
 
 def parse_files(
@@ -41,10 +41,9 @@ def parse_files(
     What is absent, empty or unreadable becomes null, so no record stops the read. Columns under
     other headers are kept in the ``extra_columns`` map.
     """
-    return _record_texts(files, keep).withColumns(
-        {code: csv_text.plain_decimal(F.col(code), amount_type) for code in PRODUCT_CODES}
-        | {part: csv_text.whole_number(F.col(part)) for part in ("sale_year", "sale_month")}
-    )
+    amounts = {code: csv_text.plain_decimal(code, amount_type) for code in PRODUCT_CODES}
+    calendar = {part: csv_text.whole_number(part) for part in ("sale_year", "sale_month")}
+    return _record_texts(files, keep).withColumns(amounts | calendar)
 
 
 def check_uploads(files: DataFrame) -> DataFrame:
@@ -57,55 +56,58 @@ def enrich_uploads(files: DataFrame, runs: DataFrame) -> DataFrame:
 
     A file gets its baseline before it is parsed, so no other file is parsed and no row is joined.
     """
-    carried = (*FILE, *BASELINE_COLUMNS)
-    chosen = files.join(runs.selectExpr(*carried), list(FILE))
-    return flag_performance(classify(parse_files(chosen, carried)))
+    chosen = files.join(runs.select("file_id", *BASELINE_COLUMNS), "file_id")
+    return flag_performance(classify(parse_files(chosen, (*FILE, *BASELINE_COLUMNS))))
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """For each header field of each file, the narrowest type that holds all of its values."""
-    width = (
-        F.when(~csv_text.is_plain_decimal(F.col("field")), 3)
-        .when(F.expr("contains(field, '.')"), 2)
-        .otherwise(1)
-    )
+    headed = _lines_and_header(files, ["file_id"])
+    field = F.col("field")
+    type_index = F.when(csv_text.is_plain_decimal(field), field.contains(".").cast("int"))
+    widest = len(INFERRED_TYPES) - 1
     values = (
-        _records(_line_blocks(files, ["file_id"]).drop("header"))
-        .selectExpr("file_id", "posexplode(fields) AS (index, field)")
-        .withColumn("field", F.trim("field"))
-        .where("field != ''")
+        _records(headed)
+        .select("file_id", F.posexplode_outer("fields").alias("index", "field"))
+        .withColumn("field", F.trim(field))
+        .where(field != "")
         .groupBy("file_id", "index")
-        .agg(F.max(width).alias("width"), F.expr("count(*) AS filled"))
+        .agg(F.max(type_index.otherwise(widest)).alias("type"), F.count("*").alias("filled"))
     )
-    headers = _with_lines(files).selectExpr("file_id", "posexplode(header) AS (index, column_name)")
-    return headers.join(values, ["file_id", "index"], "left").selectExpr(
-        "file_id",
-        "index + 1 AS position",
-        "column_name",
-        "CASE width WHEN 1 THEN 'integer' WHEN 2 THEN 'double' ELSE 'string' END AS inferred_type",
-        "zeroifnull(filled) AS filled",
-        f"column_name IN ({_KNOWN_HEADERS}) AS expected",
+    return (
+        headed.select("file_id", F.posexplode("header").alias("index", "column_name"))
+        .join(values, ["file_id", "index"], "left")
+        .fillna({"type": widest, "filled": 0})
+        .select(
+            "file_id",
+            (F.col("index") + 1).alias("position"),
+            "column_name",
+            F.get(F.lit(list(INFERRED_TYPES)), "type").alias("inferred_type"),
+            "filled",
+            F.col("column_name").isin(*HEADERS.values()).alias("expected"),
+        )
     )
 
 
 def successive_uploads(files: DataFrame) -> DataFrame:
     """Each upload but an outlet's first, with the ``prev_file_id`` of the one before it.
 
-    One outlet may have sent a large part of all files, so they are put in order hour by hour.
-    Only each hour's last file enters the window over the whole outlet.
+    One outlet may have sent a large part of all files, so they are put in order by a distributed
+    sort. Only the last file of each of its slices enters a window over the whole outlet. The
+    slices come from sampling, so they are stored before they are used twice.
     """
-    hourly = files.selectExpr(
-        *OUTLET, *UPLOAD_ORDER, "24L * unix_date(date(uploaded_at)) + hour(uploaded_at) AS hour"
+    order = (*OUTLET, *UPLOAD_ORDER)
+    in_order = files.select(*order).repartitionByRange(*order)
+    sliced = materialise(in_order.withColumn("slice", F.spark_partition_id()), "upload-order")
+    outlet_slice = [*OUTLET, "slice"]
+    across_slices = F.lag("file_id").over(Window.partitionBy(*OUTLET).orderBy("slice"))
+    within_slice = F.lag("file_id").over(Window.partitionBy(*outlet_slice).orderBy(*UPLOAD_ORDER))
+    slices = last_per_key(sliced, outlet_slice, UPLOAD_ORDER).select(
+        *outlet_slice, across_slices.alias("before_slice")
     )
-    outlet_hour = [*OUTLET, "hour"]
-    hours = last_per_key(hourly, outlet_hour, UPLOAD_ORDER, ["file_id"]).select(
-        *outlet_hour,
-        F.lag("file_id").over(Window.partitionBy(*OUTLET).orderBy("hour")).alias("before_hour"),
-    )
-    within_hour = F.lag("file_id").over(Window.partitionBy(*outlet_hour).orderBy(*UPLOAD_ORDER))
     return (
-        hourly.join(hours, outlet_hour)
-        .select("file_id", *OUTLET, F.coalesce(within_hour, "before_hour").alias("prev_file_id"))
+        sliced.join(slices, outlet_slice)
+        .select("file_id", *OUTLET, F.coalesce(within_slice, "before_slice").alias("prev_file_id"))
         .where("prev_file_id IS NOT NULL")
     )
 
@@ -120,82 +122,69 @@ def restatement_diff(files: DataFrame) -> DataFrame:
     pairs = successive_uploads(files)
     successors = pairs.selectExpr("prev_file_id AS file_id", "file_id AS next_file_id")
     records = _record_texts(files.join(successors, "file_id", "left"), successors.columns)
-    # No field contains a line break.
-    amounts = rf"array_join(array({', '.join(PRODUCT_CODES)}), '\n', '')"
-    sides = records.selectExpr(
-        "datum",
-        "record_no",
-        f"{amounts} AS amounts",
-        "stack(2, file_id, true, next_file_id, false) AS (new_file_id, is_new)",
-    )
+    # A comparison goes by the id of its newer file. No field contains a line break.
+    comparisons = F.when(F.isnotnull("datum"), F.array("file_id", "next_file_id"))
+    is_new = F.col("file_id") == F.col("comparison")
     days = (
-        sides.where("if(datum IS NULL, false, new_file_id IS NOT NULL)")
-        .groupBy(F.expr("new_file_id AS file_id"), "datum")
+        records.withColumn("amounts", F.array_join(F.array(*PRODUCT_CODES), "\n", ""))
+        .withColumn("comparison", F.explode(comparisons))
+        .where("comparison IS NOT NULL")
+        .groupBy("comparison", "datum")
         .agg(
-            F.expr("max_by(amounts, record_no) FILTER (WHERE is_new) AS new"),
-            F.expr("max_by(amounts, record_no) FILTER (WHERE NOT is_new) AS old"),
+            F.max_by("amounts", F.when(is_new, F.col("record_no"))).alias("new"),
+            F.max_by("amounts", F.when(~is_new, F.col("record_no"))).alias("old"),
         )
-        .withColumn("same", F.expr("new = old") | (_as_numbers("new") == _as_numbers("old")))
     )
+    new, old = F.col("new"), F.col("old")
     kinds = {
-        "added_days": "old IS NULL",
-        "removed_days": "new IS NULL",
-        "changed_days": "NOT same",
-        "same_days": "same",
+        "added_days": old.isNull(),
+        "removed_days": new.isNull(),
+        "changed_days": ~F.col("same"),
+        "same_days": F.col("same"),
     }
-    counts = days.groupBy("file_id").agg(
-        *(F.expr(f"count_if({condition}) AS {kind}") for kind, condition in kinds.items())
+    counts = (
+        days.withColumn("same", (new == old) | (_as_numbers(new) == _as_numbers(old)))
+        .groupBy(F.col("comparison").alias("file_id"))
+        .agg(*(F.count_if(condition).alias(kind) for kind, condition in kinds.items()))
     )
     return pairs.join(counts, "file_id", "left").fillna(0, list(kinds))
 
 
-def _as_numbers(amounts: str) -> Column:
+def _as_numbers(amounts: Column) -> Column:
     texts = F.split(amounts, "\n")
     return F.transform(texts, lambda text: csv_text.plain_decimal(text, EXACT_AMOUNT))
 
 
 def _record_texts(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each record's trimmed fields under their column names, which are looked up once per file."""
-    # array_position is 0 for an absent header, and ``get`` then returns null.
-    positions = (
-        f"int(array_position(header, '{header}')) - 1 AS {column}_at"
-        for column, header in HEADERS.items()
-    )
-    blocks = _line_blocks(files, keep).selectExpr(
-        "*", *positions, f"array_except(header, array({_KNOWN_HEADERS})) AS extra_headers"
+
+    def index_of(name: Column | str) -> Column:
+        return F.array_position("header", name).cast("int") - 1
+
+    other_headers = F.array_except("header", F.lit(list(HEADERS.values())))
+    headed = _lines_and_header(files, keep).withColumns(
+        {
+            **{f"{column}_index": index_of(header) for column, header in HEADERS.items()},
+            "other_indexes": F.map_from_arrays(other_headers, F.transform(other_headers, index_of)),
+            "header_size": F.size("header"),
+        }
     )
-    extra_field = "nullif(trim(get(fields, int(array_position(header, name)) - 1)), '')"
-    return _records(blocks).selectExpr(
+    others = F.transform_values("other_indexes", lambda _, at: csv_text.field_at("fields", at))
+    return _records(headed).select(
         *keep,
         "record_no",
-        *(f"nullif(trim(get(fields, {column}_at)), '') AS {column}" for column in HEADERS),
-        "size(fields) = size(header) AS well_formed",
-        f"map_from_arrays(extra_headers, transform(extra_headers, name -> {extra_field})) "
-        "AS extra_columns",
+        *(csv_text.field_at("fields", f"{column}_index").alias(column) for column in HEADERS),
+        (F.size("fields") == F.col("header_size")).alias("well_formed"),
+        others.alias("extra_columns"),
     )
 
 
-def _with_lines(files: DataFrame) -> DataFrame:
-    lines = files.withColumn("lines", csv_text.non_empty_lines("csv_text"))
-    return lines.withColumn("header", csv_text.header_names("get(lines, 0)"))
-
+def _lines_and_header(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    split = files.select(*keep, csv_text.non_empty_lines("csv_text").alias("lines"))
+    return split.withColumn("header", csv_text.header_names(F.get("lines", 0)))
 
-def _line_blocks(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The data lines of each file in blocks, each with the header and its first record's number.
 
-    CSV text compresses about tenfold, so even a small table holds a lot of parsing to share out.
-    """
-    starts = f"explode(sequence(1, greatest(size(lines) - 1, 1), {_LINES_PER_BLOCK}))"
-    return (
-        _with_lines(files)
-        .selectExpr(*keep, "header", "lines", f"{starts} AS first_record")
-        .withColumn("lines", F.expr(f"slice(lines, first_record + 1, {_LINES_PER_BLOCK})"))
-        .transform(spread_over_cores, ["file_id", "first_record"])
-    )
-
-
-def _records(blocks: DataFrame) -> DataFrame:
-    lines = blocks.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (offset, line)")
-    return lines.withColumns(
-        {"record_no": F.expr("first_record + offset"), "fields": csv_text.split_fields("line")}
-    )
+def _records(headed: DataFrame) -> DataFrame:
+    # For an inner explode Spark would split every text twice more, to filter out empty arrays.
+    lines = headed.select("*", F.posexplode_outer("lines").alias("record_no", "line"))
+    return lines.where("record_no > 0").withColumn("fields", csv_text.split_fields("line"))

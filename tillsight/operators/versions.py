@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import OUTLET, PRODUCT_CODES
-from tillsight.functions.dates import parse_day, weekday_name_of
+from tillsight.functions.dates import format_day, parse_day, weekday_name_of
 from tillsight.functions.exact import fast_sum
 from tillsight.operators.enrich import with_totals
-from tillsight.operators.skew import hot_keys
+from tillsight.operators.skew import hot_keys, split_off_hot
 
 OUTLET_DAY = ("outlet_id", "day")
+# Of the lines for one day, the last in this order is the current one.
 LOAD_ORDER = ("loaded_at", "line_id")
 
 
@@ -21,23 +22,19 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", F.explode(F.array(parse_day("datum")))).where("day IS NOT NULL")
 
 
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """The columns of each key's last row in the given order.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row in the given order.
 
-    An aggregate, unlike a window, reduces a key to one row per task before the shuffle.
+    Spark applies a limit on a row number before the shuffle as well as after it, so even a hot key
+    sends only one row from each task.
     """
-    last = f"max_by(struct({', '.join(columns)}), struct({', '.join(order)})) AS last"
-    return rows.groupBy(*keys).agg(F.expr(last)).selectExpr(*keys, "last.*")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """The columns of each key's first row in the given order."""
-    first = f"min_by(struct({', '.join(columns)}), struct({', '.join(order)})) AS first"
-    return rows.groupBy(*keys).agg(F.expr(first)).selectExpr(*keys, "first.*")
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row in the order of the given columns."""
+    return first_per_key(rows, keys, [F.desc(column) for column in order])
 
 
 def current_days(rows: DataFrame, *columns: str) -> DataFrame:
@@ -52,17 +49,13 @@ def latest_per_day(days: DataFrame, columns: Sequence[str], hot_outlets: DataFra
     need no further shuffle. Only hot outlets take an extra one, to shed their repeats before
     their rows meet in one task.
     """
-    carried = [*LOAD_ORDER, *columns]
-    ordinary, hot = (
-        days.join(hot_outlets, list(OUTLET), how).selectExpr(*OUTLET_DAY, *carried)
-        for how in ("anti", "semi")
-    )
+    ordinary, hot = split_off_hot(days.select(*OUTLET_DAY, *LOAD_ORDER, *columns), hot_outlets)
     next_day = F.lead("day").over(Window.partitionBy(*OUTLET).orderBy("day", *LOAD_ORDER))
     return (
-        ordinary.union(last_per_key(hot, OUTLET_DAY, LOAD_ORDER, carried))
+        ordinary.unionByName(last_per_key(hot, OUTLET_DAY, LOAD_ORDER))
         .withColumn("next_day", next_day)
         .where("next_day IS DISTINCT FROM day")
-        .selectExpr(*OUTLET_DAY, *columns)
+        .select(*OUTLET_DAY, *columns)
     )
 
 
@@ -71,16 +64,15 @@ def consolidate_days(rows: DataFrame) -> DataFrame:
 
     Rows are summed per date text first, so each spelling of a date is parsed only once.
     """
-
-    def summed(parts: DataFrame, key: str) -> DataFrame:
-        sums = (fast_sum(parts, code).alias(code) for code in PRODUCT_CODES)
-        return parts.groupBy(key).agg(*sums)
-
-    days = summed(dated(summed(rows, "datum")), "day")
-    return days.withColumn("weekday_name", weekday_name_of("day")).selectExpr(
-        "format_string('%d/%d/%04d', month(day), day(day), year(day)) AS datum",
+    days = _sum_amounts(dated(_sum_amounts(rows, "datum")), "day")
+    return days.select(
+        format_day("day").alias("datum"),
         *PRODUCT_CODES,
-        "year(day) AS sale_year",
-        "month(day) AS sale_month",
-        "weekday_name",
+        F.year("day").alias("sale_year"),
+        F.month("day").alias("sale_month"),
+        weekday_name_of("day").alias("weekday_name"),
     )
+
+
+def _sum_amounts(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(*(fast_sum(rows, code).alias(code) for code in PRODUCT_CODES))

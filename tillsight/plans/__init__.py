@@ -2,5 +2,10 @@
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame with its amounts as doubles. Those that
 write also take an ``output_dir``; without one they use a new folder under ``spark.checkpoint.dir``.
+
+Unless a docstring says otherwise, every row counts, repeats too, under the year and month that its
+sender supplied. Queries on *current days* instead go by the date in ``datum`` and take only the
+latest line of each outlet and day. A sum skips missing amounts, and is rounded once, at the end.
+
 The ``sql`` folder states the same results independently in DuckDB's SQL, for the tests.
 """

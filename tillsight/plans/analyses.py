@@ -1,22 +1,28 @@
-"""Analyses that explain the reports: therapy mix, declines, daily series and peer comparisons."""
+"""Analyses that explain the reports: therapy mix, declines, seasons and peer comparisons."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.config import CHAIN, OUTLET
 from tillsight.functions.exact import as_doubles
-from tillsight.operators import day_series, declines, mix, peers
-from tillsight.plans.inputs import raw_rows, sales_days
+from tillsight.operators import day_series, declines, growth, mix, peers, seasons
+from tillsight.plans.inputs import classified_days, raw_rows, sales_days
 from tillsight.sources.tables import read_table
 
 
 def therapy_mom_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-over-month growth of each therapy area within each chain."""
+    """Month-over-month growth of each therapy area within each chain.
+
+    An area can decline for months while the total stays flat; here it shows.
+    """
     return as_doubles(mix.therapy_mom_trends(sales_days(spark, data_dir), CHAIN))
 
 
 def dominant_therapy_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On how many days each therapy area led, per chain and year."""
-    return as_doubles(mix.dominant_therapy_days(sales_days(spark, data_dir), CHAIN))
+    """On how many days each therapy area led, per chain and year.
+
+    ``uncertain_days`` counts those on which an amount is missing, so that the lead may be wrong.
+    """
+    return as_doubles(mix.dominant_therapy_days(classified_days(spark, data_dir), CHAIN))
 
 
 def product_code_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,67 +37,146 @@ def concentration_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decline_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each outlet's declining months, with the therapy area that lost the most."""
+    """Each outlet's declining months, with the therapy area that lost the most.
+
+    That area's share of the loss exceeds 100 percent when the others gained on balance.
+    """
     return as_doubles(declines.decline_attribution(sales_days(spark, data_dir)))
 
 
-def therapy_decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Therapy areas that declined for three or more months in a row at an outlet."""
-    return declines.therapy_decline_streaks(sales_days(spark, data_dir))
+def therapy_decline_streaks(spark: SparkSession, data_dir: str, min_months: int = 3) -> DataFrame:
+    """Therapy areas whose mean daily sales at an outlet fell for several months in a row.
 
-
-def best_quarter_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How consistently each quarter is an outlet's strongest across its complete years."""
-    return declines.best_quarter_consistency(sales_days(spark, data_dir))
+    A month without sales figures ends a streak.
+    """
+    return declines.therapy_decline_streaks(sales_days(spark, data_dir), min_months)
 
 
 def recurring_decline_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar months that keep turning up among outlets' ten worst declines."""
+    """The calendar months that keep turning up among outlets' ten worst declines.
+
+    A decline in such a month is more likely the season than a problem.
+    """
     return declines.recurring_decline_months(sales_days(spark, data_dir))
 
 
 def level_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month of the strongest lasting rise or fall in each outlet's sales."""
+    """The month of the strongest lasting rise or fall in each outlet's mean daily sales.
+
+    An outlet needs twelve months of sales, with at least three on each side of the shift.
+    """
     return declines.level_shifts(sales_days(spark, data_dir))
 
 
-def trailing_baseline_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each outlet day flagged against the mean of the 90 days before it."""
-    return as_doubles(day_series.trailing_baseline_flags(raw_rows(spark, data_dir)))
+def crisis_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years in which an outlet's mean daily sales fell by a tenth, and whether it recovered.
+
+    Recovery is full if the next year regains the level before the fall, partial if it only
+    improves, none if it doesn't, and pending while there is no next year.
+    """
+    return as_doubles(growth.crisis_recovery(sales_days(spark, data_dir), OUTLET))
+
+
+def growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portfolio's change in sales from year to year, by what happened to its outlets.
+
+    Outlets that opened, closed, grew or shrank get a row each. The changes add up to the year's.
+    """
+    return as_doubles(growth.growth_bridge(sales_days(spark, data_dir)))
+
+
+def best_quarter_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How consistently each quarter is an outlet's strongest across its complete years."""
+    return seasons.best_quarter_consistency(classified_days(spark, data_dir))
+
+
+def quarterly_sales_targets(spark: SparkSession, data_dir: str, growth_pct: int = 5) -> DataFrame:
+    """Each outlet's sales targets for the four quarters after its last complete year.
 
+    The year's goal is shared out by the quarters' shares over all complete years, so that strong
+    quarters carry more of it.
+    """
+    return as_doubles(seasons.quarterly_targets(classified_days(spark, data_dir), growth_pct))
 
-def underperforming_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each outlet's runs of seven or more underperforming days, and what they cost."""
-    return day_series.underperforming_spells(raw_rows(spark, data_dir))
+
+def weekday_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet's demand per therapy area and weekday on current days, to schedule restocking.
+
+    A demand index of 120 percent means a fifth more than on the outlet's mean day.
+    """
+    return as_doubles(seasons.weekday_demand(raw_rows(spark, data_dir)))
+
+
+def trailing_baseline_flags(spark: SparkSession, data_dir: str, span_days: int = 90) -> DataFrame:
+    """Each current day flagged against the outlet's mean over the calendar days just before it.
+
+    Unlike a flag against the mean of all time, it doesn't change when later days arrive.
+    """
+    return as_doubles(day_series.trailing_baseline_flags(raw_rows(spark, data_dir), span_days))
+
+
+def underperforming_spells(spark: SparkSession, data_dir: str, min_days: int = 7) -> DataFrame:
+    """Each outlet's runs of underperforming current days, and what they cost against its mean.
+
+    A day that is missing or has no total ends a run.
+    """
+    return day_series.underperforming_spells(raw_rows(spark, data_dir), min_days)
 
 
 def partial_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each outlet's months marked as complete or not, with growth per reported day."""
+    """Each outlet's months of current days marked as complete or not, with growth per day.
+
+    Growth per reported day keeps a half-reported month from looking like a collapse.
+    """
     return as_doubles(day_series.partial_periods(raw_rows(spark, data_dir)))
 
 
 def like_for_like_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each chain's yearly growth on the same outlets and dates only."""
+    """Each chain's yearly growth on the current days that its outlets also had a year before.
+
+    Openings, closures and incomplete years have no effect on it.
+    """
     return as_doubles(day_series.like_for_like_yoy(raw_rows(spark, data_dir)))
 
 
 def therapy_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long-run trend of every therapy area at every outlet."""
+    """The long-run trend of every therapy area at every outlet, fitted to its current days.
+
+    The slope is the change in daily sales over one year.
+    """
     return day_series.therapy_trend_slopes(raw_rows(spark, data_dir))
 
 
 def region_chain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annual sales by region and chain, with subtotals for each and for the portfolio."""
+    """Annual sales by region and chain, with subtotals for each and for the portfolio.
+
+    A row counts for the chain that it names itself, and for the region of its outlet.
+    """
     outlets = read_table(spark, data_dir, "outlets")
     return as_doubles(peers.region_chain_rollup(sales_days(spark, data_dir), outlets))
 
 
 def outlet_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outlets of each chain ranked per year by average daily sales."""
+    """The outlets of each chain ranked per year by average daily sales, with their names.
+
+    An outlet that changed chains during a year is ranked in both.
+    """
     outlets, chains = (read_table(spark, data_dir, name) for name in ("outlets", "chains"))
     return as_doubles(peers.league_table(sales_days(spark, data_dir), outlets, chains))
 
 
 def chain_peer_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per outlet and month, the days below 80 percent of the chain's median day."""
+    """Per outlet and month, the days below 80 percent of the chain's median day in that month.
+
+    A slump that hits the whole chain moves the median too, so only an outlet's own shows.
+    """
     return as_doubles(peers.chain_peer_shortfall(sales_days(spark, data_dir)))
+
+
+def outlet_pareto_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's outlets classed by their weight in the portfolio's revenue.
+
+    The largest outlets that together bring 80 percent are class A, those that bring the next
+    15 percent class B, and the rest class C.
+    """
+    return as_doubles(peers.pareto_classes(sales_days(spark, data_dir)))

@@ -1,39 +1,86 @@
 """Audits of the delivered rows, and the job that sets bad ones aside."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillsight.functions.exact import as_doubles
 from tillsight.operators import audits
+from tillsight.operators.quarantine import with_quarantine_reason
 from tillsight.plans.inputs import raw_rows
 from tillsight.sources import storage
 
 
-def bad_row_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the rows into those that pass the critical checks and those that don't, with a reason.
+def bad_row_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Set aside the rows that would fail a critical check, so that the rest can be published.
 
-    One write replaces both tables, ``screened/verdict=clean`` and ``screened/verdict=quarantined``,
-    so together they always hold exactly the input. Returns the quarantined rows.
+    Of a date that an outlet sent more than once, the latest line stays. One write replaces both
+    tables, ``screened/verdict=clean`` and ``screened/verdict=quarantined``, so together they always
+    hold exactly the input. Returns the quarantined rows with their reasons.
     """
     folder = storage.child(output_dir or storage.work_folder(spark, "quarantine"), "screened")
-    screened = audits.with_quarantine_reason(raw_rows(spark, data_dir))
-    verdict = "if(reason IS NULL, 'clean', 'quarantined') AS verdict"
-    written = storage.write_table(screened.selectExpr("*", verdict), folder, ["verdict"])
+    screened = with_quarantine_reason(raw_rows(spark, data_dir))
+    verdict = F.when(F.isnull("reason"), "clean").otherwise("quarantined")
+    written = storage.write_table(screened.withColumn("verdict", verdict), folder, ["verdict"])
     for table in ("verdict=clean", "verdict=quarantined"):
         path = storage.child(folder, table)
         if not storage.exists(spark, path):
             storage.write_table(storage.empty_table(spark, screened.schema), path)
-    return written.where("verdict = 'quarantined'").select("line_id", "outlet_id", "datum", "reason")
+    quarantined = written.where("verdict = 'quarantined'")
+    return quarantined.select("line_id", "outlet_id", "datum", "reason")
 
 
 def calendar_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines whose date text is unreadable or contradicts their year, month or weekday."""
+    """Lines whose date text is unreadable or contradicts their year, month or weekday.
+
+    The reports trust those three columns, so such lines are counted in the wrong place. There is
+    one row per line and problem, with the value that the date calls for.
+    """
     return audits.calendar_mismatches(raw_rows(spark, data_dir))
 
 
 def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of calendar days that an outlet never reported."""
+    """The stretches of days that an outlet never reported, between its first and last day."""
     return audits.missing_day_gaps(raw_rows(spark, data_dir))
 
 
-def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per chain and year, how long sales days take to arrive and how many take over 30 days."""
-    return audits.reporting_lag(raw_rows(spark, data_dir))
+def reporting_lag(spark: SparkSession, data_dir: str, late_after_days: int = 30) -> DataFrame:
+    """Per chain and year, how long sales days take to arrive and how many come late.
+
+    Only the first line of an outlet's day counts, so a restatement isn't taken for a delay.
+    """
+    return audits.reporting_lag(raw_rows(spark, data_dir), late_after_days)
+
+
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much restated days have moved each month's portfolio sales since they were first sent.
+
+    This tells how far a fresh monthly figure can be trusted. Months go by the date in ``datum``.
+    """
+    return as_doubles(audits.restatement_impact(raw_rows(spark, data_dir)))
+
+
+def closure_periods(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
+    """Each outlet's runs of current days without any sales.
+
+    They explain a zero-sales warning: a long run is a closure, scattered days are holidays.
+    """
+    return audits.closure_periods(raw_rows(spark, data_dir), min_days)
+
+
+def product_code_outages(spark: SparkSession, data_dir: str, min_days: int = 7) -> DataFrame:
+    """Each outlet's runs of current days on which one product code's amount is missing.
+
+    Such days have no total and drop out of the sales figures, yet they pass every quality check.
+    """
+    return audits.product_code_outages(raw_rows(spark, data_dir), min_days)
+
+
+def keying_error_suspects(spark: SparkSession, data_dir: str, min_factor: int = 15) -> DataFrame:
+    """The amounts that are many times what their outlet usually sells of the product code.
+
+    A mistyped amount passes the gate and raises the mean that all other days are flagged against.
+    There is one row per line and product code.
+    """
+    return as_doubles(audits.keying_error_suspects(raw_rows(spark, data_dir), min_factor))

@@ -1,4 +1,7 @@
-"""The data behind the dashboard: for the portfolio, and for every saved filter of an outlet."""
+"""The data behind the dashboard: for the portfolio, and for every saved filter of an outlet.
+
+A saved filter shows one outlet in the years that it lists, or in all years if it has no list.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -8,14 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.config import CHAIN, FILTER, OUTLET
 from tillsight.functions.exact import as_doubles
 from tillsight.operators import dashboard, narrative, reports
-from tillsight.plans.inputs import flagged_days, raw_rows, sales_days
+from tillsight.operators.enrich import enrich, sales_baselines, with_totals
+from tillsight.plans.inputs import classified_days, flagged_days, raw_rows, sales_days
 from tillsight.plans.processing import folder_writer
 from tillsight.plans.reports import BUSINESS_REPORTS, export_reports
 from tillsight.session import run_together
 from tillsight.sources.report_files import load_report
-from tillsight.sources.storage import child, work_folder
+from tillsight.sources.storage import child, staged, work_folder
 from tillsight.sources.tables import read_table
 
+# The column titles of the panels that are shown as tables.
+_TITLES = {
+    "worst_quarters": ("Place", "Quarter", "Bad days", "All days", "Underperforming"),
+    "worst_months": ("Place", "Year", "Month", "Sales", "Change"),
+    "yoy_table": ("Year", "Sales", "Year before", "Growth"),
+}
+
 
 class PortfolioDashboard:
     """The panels of the portfolio's dashboard, from a folder of exported reports.
@@ -48,27 +59,27 @@ class PortfolioDashboard:
         """How many quality checks passed, failed and warned."""
         return dashboard.check_tally(self.report("quality"))
 
+    def metrics(self) -> dict[str, DataFrame]:
+        """The two panels of single figures, by name."""
+        return {"headline_figures": self.headline_figures(), "check_tally": self.check_tally()}
+
     def panels(self) -> dict[str, DataFrame]:
-        """All figures, chart series and tables by name. Tables carry their display titles."""
+        """All metrics, chart series and tables by name. Tables carry their display titles."""
         years = [y for y in self.available_years() if self._years is None or y in self._years]
-        worst_quarters = dashboard.worst_quarters(self.report("underperformance"))
-        worst_months = dashboard.worst_declining_months(self.report("mom"))
-        yoy_table = dashboard.yoy_table(self.report("yoy_growth"))
+        quarters = self.report("quarterly_rank")
+        tables = {
+            "worst_quarters": dashboard.worst_quarters(self.report("underperformance")),
+            "worst_months": dashboard.worst_declining_months(self.report("mom")),
+            "yoy_table": dashboard.yoy_table(self.report("yoy_growth")),
+        }
         return {
-            "headline_figures": self.headline_figures(),
+            **self.metrics(),
             "annual_sales": self.report("yoy_growth").select("year", "annual_sales"),
             "revenue_by_therapy": dashboard.revenue_by_therapy(self.report("revenue")),
-            "quarter_year_pivot": dashboard.quarter_year_pivot(self.report("quarterly_rank"), years),
+            "quarter_year_pivot": dashboard.quarter_year_pivot(quarters, years),
             "day_types": dashboard.day_type_summary(self.report("weekend")),
-            "worst_quarters": dashboard.with_titles(
-                worst_quarters, ("Place", "Quarter", "Bad days", "All days", "Underperforming")
-            ),
-            "worst_months": dashboard.with_titles(
-                worst_months, ("Place", "Year", "Month", "Sales", "Change")
-            ),
-            "yoy_table": dashboard.with_titles(yoy_table, ("Year", "Sales", "Year before", "Growth")),
+            **{name: dashboard.with_titles(table, _TITLES[name]) for name, table in tables.items()},
             "quality_checks": dashboard.coloured_checks(self.report("quality")),
-            "check_tally": self.check_tally(),
         }
 
 
@@ -77,61 +88,78 @@ def dashboard_refresh_job(
     data_dir: str,
     output_dir: str | None = None,
     years: Sequence[int] = (2022, 2023, 2024),
+    all_panels: bool = False,
 ) -> DataFrame:
     """Export the reports, load them as the dashboard does and compute its headline figures.
 
-    Writes the figures and the tally of the quality checks, and returns the figures.
+    Writes the figures for the selected years and the tally of the quality checks to ``panels``,
+    and with ``all_panels`` the data of every chart and table too. Returns the figures.
     """
     output_dir = output_dir or work_folder(spark, "dashboard")
     exports = child(output_dir, "exports")
-    export_reports(flagged_days(spark, data_dir), exports)
+    rows = raw_rows(spark, data_dir)
+    with staged(sales_baselines(with_totals(rows)), "baseline") as baseline:
+        export_reports(enrich(rows, baselines=baseline), exports)
     board = PortfolioDashboard(spark, exports, years)
-    write = folder_writer(output_dir)
-    figures, _ = run_together(
-        spark,
-        lambda: write("headline_figures", board.headline_figures()),
-        lambda: write("check_tally", board.check_tally()),
-    )
-    return as_doubles(figures)
+    panels = board.panels() if all_panels else board.metrics()
+    write = folder_writer(child(output_dir, "panels"))
+    writes = (partial(write, name, panel) for name, panel in panels.items())
+    written = dict(zip(panels, run_together(spark, *writes)))
+    return as_doubles(written["headline_figures"])
 
 
 def available_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The years that each outlet's dashboard offers in its filter."""
+    """The years that each outlet's dashboard offers in its filter, in ascending order."""
     return dashboard.available_years(raw_rows(spark, data_dir), OUTLET, "sale_year")
 
 
 def filtered_yoy_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year-over-year table of every saved filter, still comparing with hidden years."""
-    shown = _shown(spark, data_dir, reports.yoy_growth(sales_days(spark, data_dir), OUTLET))
-    return as_doubles(dashboard.yoy_table(shown, FILTER))
+    """The year-over-year table of every saved filter, with labelled growth.
+
+    A shown year is compared with the outlet's year before it, even if the filter hides that one.
+    """
+    years = reports.yoy_growth(sales_days(spark, data_dir), OUTLET)
+    return as_doubles(dashboard.yoy_table(_shown(spark, data_dir, years), FILTER))
 
 
 def filtered_revenue_by_therapy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per therapy area over the years of every saved filter."""
+    """Revenue per therapy area over the years of every saved filter.
+
+    It adds up the rounded yearly figures, so that it agrees with the revenue report.
+    """
     revenue = reports.revenue_by_year_therapy(sales_days(spark, data_dir), OUTLET)
     return as_doubles(dashboard.revenue_by_therapy(_shown(spark, data_dir, revenue), FILTER))
 
 
 def worst_quarters_top5(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five quarters with the highest share of underperforming days, for every saved filter."""
+    """The five quarters with the highest share of underperforming days, for every saved filter.
+
+    Days are judged against the outlet's mean over all years, so no filter changes a day's flag.
+    """
     quarters = reports.underperformance(flagged_days(spark, data_dir, OUTLET), OUTLET)
     return dashboard.worst_quarters(_shown(spark, data_dir, quarters), FILTER)
 
 
 def worst_declining_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten steepest monthly declines, for every saved filter."""
+    """The ten steepest monthly declines of every saved filter, labelled for display."""
     months = reports.mom_report(sales_days(spark, data_dir), OUTLET)
     return dashboard.worst_declining_months(_shown(spark, data_dir, months), FILTER)
 
 
 def day_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekday and weekend figures of every saved filter, as means of the yearly figures."""
-    pattern = reports.weekend_pattern(sales_days(spark, data_dir), OUTLET)
+    """Weekday and weekend figures of every saved filter, as means of the yearly figures.
+
+    Each shown year weighs the same, however many days it has.
+    """
+    pattern = reports.weekend_pattern(classified_days(spark, data_dir), OUTLET)
     return as_doubles(dashboard.day_type_summary(_shown(spark, data_dir, pattern), FILTER))
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Peak year, best growth, top therapy area and riskiest quarter of every saved filter."""
+    """Peak year, best growth, top therapy area and riskiest quarter of every saved filter.
+
+    Ties go to the earlier period or to the alphabetically first area.
+    """
     highlights = dashboard.highlights_from_days(flagged_days(spark, data_dir, OUTLET), OUTLET)
     return as_doubles(dashboard.headline_figures(_shown(spark, data_dir, highlights), FILTER))
 
@@ -140,12 +168,16 @@ def quarter_year_pivot(
     spark: SparkSession, data_dir: str, years: Sequence[int] = (2021, 2022, 2023, 2024, 2025)
 ) -> DataFrame:
     """Each chain's quarterly sales, with quarters as rows and the given years as columns."""
-    quarters = reports.quarterly_rank(sales_days(spark, data_dir), CHAIN)
+    quarters = reports.quarterly_rank(classified_days(spark, data_dir), CHAIN)
     return as_doubles(dashboard.quarter_year_pivot(quarters, years, CHAIN))
 
 
 def executive_summary_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each chain's executive summary with the figures it cites; null stands for the independents."""
+    """Each chain's executive summary as text, beside the figures that it cites.
+
+    It covers the dependence on one therapy area, the years in which sales fell by a tenth or more,
+    the strongest quarter and the worst month. The null chain stands for the independent outlets.
+    """
     return as_doubles(narrative.executive_summary(sales_days(spark, data_dir), CHAIN))
 
 

@@ -18,19 +18,28 @@ from tillsight.sources.storage import work_folder
 
 
 def approx_daily_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of daily sales per chain and year."""
+    """Estimated percentiles of daily sales per chain and year.
+
+    They show where in a chain's spread of days the underperformance threshold falls.
+    """
     return estimates.sales_quantiles(sales_days(spark, data_dir), CHAIN)
 
 
 def approx_reporting_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated outlets and outlet days behind each month, each year and the whole history."""
+    """Estimated outlets and outlet days behind each month, each year and the whole history.
+
+    A year's row has a null month, and the row for the whole history a null year as well.
+    """
     return estimates.reporting_outlets(raw_rows(spark, data_dir))
 
 
 def sampled_revenue_share(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a repeatable one-in-ten ``sample`` and estimate yearly revenue per area from it."""
+    """Write a repeatable one-in-ten ``sample`` and estimate yearly revenue per area from it.
+
+    A line counts once, however often it was delivered. The sample stays for other quick questions.
+    """
     write = folder_writer(output_dir or work_folder(spark, "sample"))
     rows = raw_rows(spark, data_dir)
     sample = write("sample", estimates.sample_lines(rows))
@@ -38,29 +47,42 @@ def sampled_revenue_share(
 
 
 def seasonal_index_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each therapy area's monthly seasonal index, freed from the sizes of the reporting outlets."""
+    """Each therapy area's monthly seasonal index, freed from the sizes of the reporting outlets.
+
+    An index of 1.2 means that a day of that month sells a fifth more than one of a mean month.
+    """
     return seasonal_indexes(sales_days(spark, data_dir))
 
 
 def robust_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An underperformance threshold per outlet that keying errors and closures don't distort."""
+    """An underperformance threshold per outlet that keying errors and closures don't distort.
+
+    Totals more than three standard deviations from the mean are dropped until none is left.
+    """
     return robust_baselines(sales_days(spark, data_dir))
 
 
 def outlet_mix_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segments of outlets with a similar therapy mix."""
+    """Four segments of outlets with a similar therapy mix, to plan assortments and stock for."""
     return mix_segments(sales_days(spark, data_dir))
 
 
 def monthly_demand_forecast(
     spark: SparkSession, data_dir: str, year: int = 2025, months: int = 9
 ) -> DataFrame:
-    """Forecast daily demand per outlet and therapy area for held-out months, beside the actual."""
+    """Forecast daily demand per outlet and therapy area for the first months of a year.
+
+    The model sees only the current days of earlier years. Each forecast stands beside the actual
+    demand and beside the plain mean of the past, so that its accuracy can be judged.
+    """
     return backtest(raw_rows(spark, data_dir), year, months)
 
 
 def underperformance_risk_model(
     spark: SparkSession, data_dir: str, first_day: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """Each outlet day's risk of underperforming as known a week before, beside what happened."""
+    """Each current day's risk of underperforming as known a week before, beside what happened.
+
+    The model is trained on the days before ``first_day``, and scores the days from then on.
+    """
     return underperformance_risk(raw_rows(spark, data_dir), first_day)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillsight.config import AREA_COLUMNS, AREA_TOTALS, OUTLET, TOTAL
 from tillsight.functions.exact import as_doubles
 from tillsight.operators import dashboard, periods, quality
-from tillsight.operators.enrich import classify
+from tillsight.operators.enrich import with_totals
 from tillsight.operators.versions import consolidate_days
 from tillsight.plans import processing
 from tillsight.plans.inputs import flagged_days, raw_rows, sales_days
@@ -20,12 +20,21 @@ _REGISTERED_TABLES = {
     "monthly_summary": "monthly_sales",
     "mom_trends": "monthly_sales",
 }
+_TABLE_CONTENTS_SQL = """
+    SELECT '{table}' AS table_name,
+           count(*) AS row_count,
+           count(DISTINCT outlet_id) AS outlet_count,
+           CAST(sum({sales}) AS DOUBLE) AS total_sales
+    FROM {name}
+"""
 
 
 def daily_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the whole table as one run and publish it if it passes the gate.
 
-    Returns the written quality report with the gate's ``outcome``, also when the gate fails.
+    ``quality_reports`` is always overwritten. Only a run that passes goes on to overwrite
+    ``daily_enriched``, ``monthly_summary`` and ``mom_trends``, so bad data never reaches the
+    dashboard. Returns the nine checks with the gate's ``outcome``, also when the gate fails.
     """
     output_dir = output_dir or work_folder(spark, "daily-etl")
     try:
@@ -36,10 +45,13 @@ def daily_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return checked.report.drop("colour").withColumn("outcome", F.lit(outcome))
 
 
-def portfolio_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def portfolio_etl_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Sum all outlets into one row per day, then check and publish these days as one run.
 
-    Returns the published month-over-month trends, or no rows when the gate fails.
+    This gives head office a single series for the whole portfolio. Rows without a readable date
+    are left out. Returns the published month-over-month trends, or no rows when the gate fails.
     """
     output_dir = output_dir or work_folder(spark, "portfolio-etl")
     with staged(consolidate_days(raw_rows(spark, data_dir)), "portfolio-days") as days:
@@ -47,7 +59,7 @@ def portfolio_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None
             _, published = processing.run_as_one(days, output_dir)
             trends = published.mom_trends
         except processing.QualityGateError:
-            no_days = classify(empty_table(spark, days.schema))
+            no_days = with_totals(empty_table(spark, days.schema))
             trends = periods.mom_trends(periods.monthly_summary(no_days))
     return as_doubles(trends.drop(*AREA_COLUMNS))
 
@@ -55,7 +67,8 @@ def portfolio_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None
 def outlet_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every outlet as a run of its own and publish the outlets that pass.
 
-    Returns the published month-over-month trends. ``run_outcomes`` says why the others failed.
+    Each outlet is flagged against its own mean, and its faults hold back no other outlet.
+    ``run_outcomes`` records why an outlet failed. Returns the published month-over-month trends.
     """
     output_dir = output_dir or work_folder(spark, "outlet-etl")
     _, published = processing.run_per_outlet(raw_rows(spark, data_dir), output_dir)
@@ -65,48 +78,54 @@ def outlet_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 def catalog_registration_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "tillsight"
 ) -> DataFrame:
-    """Run the ETL per outlet and register its four tables for SQL in a database.
+    """Run the ETL per outlet and register its four tables in a database, for analysts' SQL.
 
-    Returns what SQL finds under each table name: rows, outlets and sales.
+    Returns what SQL finds under each table name: rows, outlets and sales. These figures are
+    written too, so they still describe this run after the next one has been registered.
     """
     output_dir = output_dir or work_folder(spark, "catalog")
     checked, published = processing.run_per_outlet(raw_rows(spark, data_dir), output_dir)
-    tables = {"quality_reports": checked.report, **vars(published)}
+    written = {"quality_reports": checked.report, **vars(published)}
     catalog.create_database(spark, database, child(output_dir, "database"))
-    counts = []
+    statements = []
     for table, sales in _REGISTERED_TABLES.items():
         name = catalog.qualified_name(database, table)
-        partition_by = processing.PARTITION_COLUMNS.get(table, ())
-        catalog.register_table(spark, name, child(output_dir, table), tables[table].schema, partition_by)
-        counts.append(
-            f"SELECT '{table}' AS table_name, count(*) AS row_count, "
-            f"count(DISTINCT outlet_id) AS outlet_count, double(sum({sales})) AS total_sales "
-            f"FROM {name}"
-        )
+        layout = processing.PARTITION_COLUMNS.get(table, ())
+        catalog.register_table(spark, name, child(output_dir, table), written[table].schema, layout)
+        statements.append(_TABLE_CONTENTS_SQL.format(table=table, sales=sales, name=name))
     write = processing.folder_writer(output_dir)
-    return write("reconciliation", spark.sql(" UNION ALL ".join(counts)))
+    return write("reconciliation", spark.sql("UNION ALL".join(statements)))
 
 
 def daily_enriched(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every row with its totals, dominant therapy, day type, performance flag and quarter.
 
-    The table keeps all raw columns; the result has the identifying and the new ones.
+    A day underperforms if it sells less than 80 percent of the mean day of the whole table. The
+    written table keeps all raw columns; the result has the identifying and the new ones.
     """
     write = processing.folder_writer(output_dir or work_folder(spark, "daily-enriched"))
     days = write("daily_enriched", flagged_days(spark, data_dir))
     classes = ("dominant_therapy", "day_type", "performance_flag", "quarter")
-    return as_doubles(days.selectExpr("line_id", *OUTLET, "datum", *AREA_TOTALS, TOTAL, *classes))
+    return as_doubles(days.select("line_id", *OUTLET, "datum", *AREA_TOTALS, TOTAL, *classes))
 
 
 def monthly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the portfolio's sales per month, in total and per therapy area, in time order."""
+    """Write the portfolio's sales per month, in total and per therapy area, in time order.
+
+    Rows with a missing or impossible year or month form months of their own, so that the trading
+    days account for every row.
+    """
     write = processing.folder_writer(output_dir or work_folder(spark, "monthly-summary"))
     summary = periods.monthly_summary(sales_days(spark, data_dir))
     return as_doubles(write("monthly_summary", processing.in_one_file(summary)))
 
 
 def mom_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The portfolio's calendar months, each classed as Declining, Stable or Strong Growth."""
+    """The portfolio's calendar months, each classed as Declining, Stable or Strong Growth.
+
+    Growth is strong from 10 percent. This is the trend table of the ETL without its gate, for
+    looking at data that is still being cleaned.
+    """
     days = sales_days(spark, data_dir).where(periods.HAS_MONTH)
     return as_doubles(periods.mom_trends(periods.monthly_summary(days)))
 
@@ -116,7 +135,7 @@ def outlet_quality_report(
 ) -> DataFrame:
     """Write every outlet's nine quality checks, with the colour shown for each status."""
     write = processing.folder_writer(output_dir or work_folder(spark, "quality-reports"))
-    report = quality.report(quality.check_runs(sales_days(spark, data_dir), OUTLET), OUTLET)
+    report = quality.report(quality.check_runs(raw_rows(spark, data_dir), OUTLET), OUTLET)
     return write("quality_reports", dashboard.coloured_checks(report))
 
 

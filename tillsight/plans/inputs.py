@@ -1,11 +1,13 @@
-"""The daily sales table at the stages of enrichment that the queries start from."""
+"""The input tables at the stages of preparation that the queries start from."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators.enrich import classify, enrich
-from tillsight.sources.tables import read_table
+from tillsight.operators.enrich import classify, enrich, with_totals
+from tillsight.operators.skew import spread_over_cores
+from tillsight.sources.csv_folder import read_csv_folder
+from tillsight.sources.tables import has_table, read_table
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,10 +16,22 @@ def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows with their totals and classes. Spark computes only those that a query uses."""
+    """The rows with their totals."""
+    return with_totals(raw_rows(spark, data_dir))
+
+
+def classified_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows with their totals, dominant therapy, day type and quarter."""
     return classify(raw_rows(spark, data_dir))
 
 
 def flagged_days(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
     """The fully enriched rows, flagged against the mean of their key or of the whole table."""
     return enrich(raw_rows(spark, data_dir), by)
+
+
+def uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``sales_files`` table or, if the folder has none, the CSV files below the folder."""
+    if has_table(spark, data_dir, "sales_files"):
+        return spread_over_cores(read_table(spark, data_dir, "sales_files"), "file_id")
+    return read_csv_folder(spark, data_dir)

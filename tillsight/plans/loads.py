@@ -1,4 +1,9 @@
-"""Keeping stored tables up to date as late and restated rows are loaded."""
+"""Keeping stored tables up to date as late and restated rows are loaded.
+
+:func:`upsert_days`, :func:`refresh_months` and :func:`backfill_year` each apply one load to a
+stored table. The jobs below them cut the input table into two loads at a ``cutoff``. A load is
+known by its id and applied once, so rows that arrive later need a load of their own.
+"""
 
 from datetime import datetime
 
@@ -7,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tillsight.config import OUTLET, TOTAL
 from tillsight.functions.dates import period_of
-from tillsight.functions.exact import as_doubles
+from tillsight.functions.exact import as_doubles, fast_sum, rounded_sum
 from tillsight.operators.enrich import with_totals
 from tillsight.operators.periods import HAS_MONTH, with_mom_growth
-from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, dated
+from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, dated, last_per_key
 from tillsight.plans.inputs import raw_rows
-from tillsight.sources import storage
-from tillsight.sources.ledger import LineLedger
+from tillsight.sources.load_log import LOAD, PERIOD, log_load
+from tillsight.sources.storage import child, read_stored, work_folder, write_table
 from tillsight.sources.versioned import VersionedTable
 
 
@@ -23,25 +28,25 @@ def upsert_days(load: DataFrame, load_id: str, output_dir: str) -> DataFrame:
     ``versions`` counts a day's distinct lines, and ``first_load`` and ``last_load`` number the
     loads that brought any. Only the quarters that the load has days in are rewritten.
     """
-    spark = load.sparkSession
-    table = VersionedTable(spark, storage.child(output_dir, "current_days"), period_of(F.col("day")))
-    whole_row = ", ".join(column for column in load.columns if column not in OUTLET_DAY)
-
-    def keep_latest(rows: DataFrame) -> DataFrame:
-        days = rows.groupBy(*OUTLET_DAY).agg(
-            F.expr(f"max_by(struct({whole_row}), struct({', '.join(LOAD_ORDER)})) AS latest"),
-            F.expr("sum(versions) AS versions"),
-            F.expr("min(first_load) AS first_load"),
-            F.expr("max(last_load) AS last_load"),
+    quarter = period_of("day")
+    table = VersionedTable(load.sparkSession, child(output_dir, "current_days"), quarter)
+    if table.has(load_id):
+        return table.read()
+    arriving = dated(load)
+    lines = arriving.select(*OUTLET_DAY, "line_id")
+    logged = log_load(lines, child(output_dir, "seen_lines"), table.version(), quarter)
+    tallies = (
+        logged.history()
+        .where(F.col(PERIOD).isin(logged.periods))
+        .groupBy(*OUTLET_DAY)
+        .agg(
+            F.count_distinct("line_id").alias("versions"),
+            F.min(LOAD).alias("first_load"),
+            F.max(LOAD).alias("last_load"),
         )
-        return days.selectExpr(*OUTLET_DAY, "latest.*", "versions", "first_load", "last_load")
-
-    number = table.version()
-    lines = LineLedger(spark, storage.child(output_dir, "seen_lines")).admit(load_id, load)
-    changes = dated(lines).selectExpr(
-        "*", "1L AS versions", f"{number} AS first_load", f"{number} AS last_load"
     )
-    table.merge(load_id, changes, keep_latest, partitions_from=dated(load))
+    winners = last_per_key(table.with_stored(arriving, logged.periods), OUTLET_DAY, LOAD_ORDER)
+    table.replace(load_id, winners.join(tallies, list(OUTLET_DAY)), logged.periods)
     return table.read()
 
 
@@ -51,26 +56,16 @@ def refresh_months(load: DataFrame, load_id: str, output_dir: str) -> DataFrame:
     The table keeps each month's unrounded sum, so it equals a full recompute without reading the
     rows of earlier loads. ``last_load`` numbers the last load that had rows in a month.
     """
-    table = VersionedTable(load.sparkSession, storage.child(output_dir, "outlet_months"))
-
-    def add_up(parts: DataFrame) -> DataFrame:
-        months = parts.groupBy(*OUTLET, "year", "month").agg(
-            F.expr("round(sum(exact_sales), 2) AS monthly_sales"),
-            F.expr("sum(trading_days) AS trading_days"),
-            F.expr("CAST(sum(exact_sales) AS DECIMAL(28,3)) AS exact_sales"),
-            F.expr("max(last_load) AS last_load"),
-        )
-        return with_mom_growth(months, OUTLET)
-
-    changes = with_totals(load.where(HAS_MONTH)).selectExpr(
+    table = VersionedTable(load.sparkSession, child(output_dir, "outlet_months"))
+    changes = with_totals(load.where(HAS_MONTH)).select(
         *OUTLET,
-        "sale_year AS year",
-        "sale_month AS month",
-        f"{TOTAL} AS exact_sales",
-        "1L AS trading_days",
-        f"{table.version()} AS last_load",
+        F.col("sale_year").alias("year"),
+        F.col("sale_month").alias("month"),
+        F.col(TOTAL).alias("exact_sales"),
+        F.lit(1).alias("trading_days"),
+        F.lit(table.version()).alias("last_load"),
     )
-    table.merge(load_id, changes, add_up)
+    table.merge(load_id, changes, _add_up_months)
     return table.read()
 
 
@@ -82,11 +77,11 @@ def backfill_year(rows: DataFrame, year: int, table_path: str) -> DataFrame:
     replacement = rows.where(F.col("sale_year") == year)
     if replacement.isEmpty():
         # A dynamic overwrite only replaces the partitions that it writes rows to.
-        storage.write_table(replacement.drop("sale_year"), storage.child(table_path, f"sale_year={year}"))
+        write_table(replacement.drop("sale_year"), child(table_path, f"sale_year={year}"))
     else:
         writer = replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("sale_year").parquet(table_path)
-    return storage.read_stored(rows.sparkSession, table_path, rows.schema)
+    return read_stored(rows.sparkSession, table_path, rows.schema)
 
 
 def latest_day_upsert(
@@ -97,14 +92,19 @@ def latest_day_upsert(
 ) -> DataFrame:
     """Store the days loaded before the cutoff, then merge in the late and restated days since.
 
-    Returns each outlet day's current line, and whether the merge kept, inserted or updated it.
+    A newer line replaces the whole row of its day. Returns each outlet day's current line, and
+    whether the merge kept, inserted or updated it.
     """
-    output_dir = output_dir or storage.work_folder(spark, "current-days")
-    for load_id, load in _loads(raw_rows(spark, data_dir), cutoff).items():
+    output_dir = output_dir or work_folder(spark, "current-days")
+    for load_id, load in _two_loads(raw_rows(spark, data_dir), cutoff):
         days = upsert_days(load, load_id, output_dir)
-    change = "CASE WHEN last_load = 0 THEN 'kept' WHEN first_load > 0 THEN 'inserted' ELSE 'updated' END"
+    change = (
+        F.when(F.col("last_load") == 0, "kept")
+        .when(F.col("first_load") > 0, "inserted")
+        .otherwise("updated")
+    )
     return as_doubles(
-        with_totals(days).selectExpr(*OUTLET_DAY, "line_id", TOTAL, "versions", f"{change} AS change")
+        with_totals(days).select(*OUTLET_DAY, "line_id", TOTAL, "versions", change.alias("change"))
     )
 
 
@@ -116,12 +116,14 @@ def incremental_monthly_refresh(
 ) -> DataFrame:
     """Store monthly sales of the rows loaded before the cutoff, then add the rows loaded since.
 
-    Returns the refreshed months, and whether the second load ``touched`` each.
+    Returns the refreshed months, and whether the second load ``touched`` each. The growth of an
+    untouched month changes too if the month before it does.
     """
-    output_dir = output_dir or storage.work_folder(spark, "outlet-months")
-    for load_id, load in _loads(raw_rows(spark, data_dir), cutoff).items():
+    output_dir = output_dir or work_folder(spark, "outlet-months")
+    for load_id, load in _two_loads(raw_rows(spark, data_dir), cutoff):
         months = refresh_months(load, load_id, output_dir)
-    return as_doubles(months.selectExpr("* EXCEPT (exact_sales, last_load)", "last_load > 0 AS touched"))
+    marked = months.withColumn("touched", F.col("last_load") > 0)
+    return as_doubles(marked.drop("exact_sales", "last_load"))
 
 
 def year_backfill(
@@ -136,33 +138,45 @@ def year_backfill(
     The first run stores the table from the rows loaded before the cutoff, and notes its row
     counts. Returns each outlet year's stored rows then and now, and its sales now.
     """
-    output_dir = output_dir or storage.work_folder(spark, "backfill")
-    table_path = storage.child(output_dir, "daily_by_year")
+    output_dir = output_dir or work_folder(spark, "backfill")
+    table_path = child(output_dir, "daily_by_year")
     rows = raw_rows(spark, data_dir)
-    outlet_year = [*OUTLET, "sale_year"]
-    first_counts = VersionedTable(spark, storage.child(output_dir, "first_load_counts"))
-    if not first_counts.version():
-        first_id, first_load = next(iter(_loads(rows, cutoff).items()))
-        stored = storage.write_table(first_load, table_path, ["sale_year"])
-        first_counts.replace(first_id, stored.groupBy(*outlet_year).agg(F.expr("count(*) AS rows_before")))
-    after = with_totals(backfill_year(rows, year, table_path)).groupBy(*outlet_year).agg(
-        F.expr("count(*) AS rows_after"), F.expr(f"double(sum({TOTAL})) AS sales")
+    outlet_year = [*OUTLET, F.col("sale_year").alias("year")]
+
+    before = VersionedTable(spark, child(output_dir, "first_load_counts"))
+    if not before.version():
+        (load_id, first_load), _ = _two_loads(rows, cutoff)
+        stored = write_table(first_load, table_path, ["sale_year"])
+        before.replace(load_id, stored.groupBy(*outlet_year).agg(F.count("*").alias("rows_before")))
+
+    days = with_totals(backfill_year(rows, year, table_path))
+    after = days.groupBy(*outlet_year).agg(
+        F.count("*").alias("rows_after"), fast_sum(days, TOTAL).cast("double").alias("sales")
     )
-    # A union pairs the counts of rows without a year too, which a join on the year would not.
-    both = first_counts.read().unionByName(after, allowMissingColumns=True)
+    same_year = F.expr("after.outlet_id = before.outlet_id AND after.year <=> before.year")
     return (
-        both.groupBy(*OUTLET, F.expr("sale_year AS year"))
-        .agg(
-            F.expr("zeroifnull(max(rows_before)) AS rows_before"),
-            F.expr("max(rows_after) AS rows_after"),
-            F.expr("max(sales) AS sales"),
-        )
-        .where("rows_after > 0")
+        after.alias("after")
+        .join(before.read().alias("before"), same_year, "left")
+        .select("after.outlet_id", "after.year", "rows_before", "rows_after", "sales")
+        .fillna(0, ["rows_before"])
+    )
+
+
+def _add_up_months(parts: DataFrame) -> DataFrame:
+    months = parts.groupBy(*OUTLET, "year", "month").agg(
+        rounded_sum("exact_sales").alias("monthly_sales"),
+        F.sum("trading_days").alias("trading_days"),
+        F.sum("exact_sales").cast("decimal(28,3)").alias("exact_sales"),
+        F.max("last_load").alias("last_load"),
     )
+    return with_mom_growth(months, OUTLET)
 
 
-def _loads(rows: DataFrame, cutoff: datetime) -> dict[str, DataFrame]:
-    """The rows loaded before the cutoff and those loaded since, by load id."""
-    is_earlier = F.expr(f"loaded_at < TIMESTAMP_NTZ '{cutoff.isoformat()}'")
+def _two_loads(rows: DataFrame, cutoff: datetime) -> list[tuple[str, DataFrame]]:
+    """The rows loaded before the cutoff and those loaded since, each with a load id."""
+    is_earlier = F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
     stamp = f"{cutoff:%Y%m%dT%H%M%S}"
-    return {f"before-{stamp}": rows.where(is_earlier), f"since-{stamp}": rows.where(~is_earlier)}
+    return [
+        (f"before-{stamp}", rows.where(is_earlier)),
+        (f"since-{stamp}", rows.where(~is_earlier)),
+    ]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tillsight.config import OUTLET
 from tillsight.operators import periods, quality
 from tillsight.operators.dashboard import coloured_checks
-from tillsight.operators.enrich import enrich, with_totals
+from tillsight.operators.enrich import enrich
 from tillsight.sources import storage
 
 logger = logging.getLogger(__name__)
@@ -88,7 +88,7 @@ def run_as_one(rows: DataFrame, output_dir: str) -> tuple[Checked, Published]:
     earlier processed tables stay as they are.
     """
     write = folder_writer(output_dir)
-    checked = record_checks(quality.check_runs(with_totals(rows)), write)
+    checked = record_checks(quality.check_runs(rows), write)
     outcome = checked.runs.select("outcome").first()["outcome"]
     if outcome != quality.PASSED:
         logger.error("Nothing is published in %s: the quality gate found %s", output_dir, outcome)
@@ -99,6 +99,6 @@ def run_as_one(rows: DataFrame, output_dir: str) -> tuple[Checked, Published]:
 def run_per_outlet(rows: DataFrame, output_dir: str) -> tuple[Checked, Published]:
     """Process each outlet as a run with its own mean, report and gate; publish those that pass."""
     write = folder_writer(output_dir)
-    checked = record_checks(quality.check_runs(with_totals(rows), OUTLET), write, OUTLET)
-    days = enrich(rows, OUTLET, baselines=quality.passing(checked.runs))
+    checked = record_checks(quality.check_runs(rows, OUTLET), write, OUTLET)
+    days = enrich(rows, OUTLET, baselines=checked.runs.where(quality.has_passed()))
     return checked, publish(days, write, OUTLET)

@@ -5,11 +5,12 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.config import OUTLET
 from tillsight.functions.exact import as_doubles
 from tillsight.operators import quality, reports
-from tillsight.plans.inputs import flagged_days, sales_days
+from tillsight.plans.inputs import classified_days, flagged_days, sales_days
 from tillsight.plans.processing import folder_writer
 from tillsight.session import run_together
 from tillsight.sources.report_files import export_report, load_report
@@ -17,15 +18,15 @@ from tillsight.sources.storage import child, staged, work_folder
 
 
 class BusinessReport(NamedTuple):
-    """How a report is computed, SQL for what tells its rows of a year apart, and its main figure."""
+    """How a report is computed, the column that tells a year's rows apart, and its main figure."""
 
     build: Callable[[DataFrame], DataFrame]
-    item: str
+    item: str | None
     value: str
 
 
 BUSINESS_REPORTS = {
-    "yoy_growth": BusinessReport(reports.yoy_growth, "'all'", "annual_sales"),
+    "yoy_growth": BusinessReport(reports.yoy_growth, None, "annual_sales"),
     "revenue": BusinessReport(reports.revenue_by_year_therapy, "therapy", "total_revenue"),
     "mom": BusinessReport(reports.mom_report, "month", "monthly_sales"),
     "weekend": BusinessReport(reports.weekend_pattern, "day_type", "avg_daily_sales"),
@@ -38,16 +39,16 @@ def export_reports(days: DataFrame, folder: str) -> None:
     """Export the six business reports and the quality report of enriched days as CSV files."""
     spark = days.sparkSession
 
+    def export_business_report(name: str, condensed: DataFrame) -> None:
+        export_report(BUSINESS_REPORTS[name].build(condensed), folder, name)
+
     def export_business_reports() -> None:
         with staged(reports.condense(days), "condensed-days") as condensed:
-            exports = (
-                partial(export_report, report.build(condensed), folder, name)
-                for name, report in BUSINESS_REPORTS.items()
-            )
+            exports = (partial(export_business_report, name, condensed) for name in BUSINESS_REPORTS)
             run_together(spark, *exports)
 
     def export_quality_report() -> None:
-        export_report(quality.report(quality.check_runs(days)), folder, "quality")
+        export_report(quality.report(quality.check_enriched(days)), folder, "quality")
 
     run_together(spark, export_business_reports, export_quality_report)
 
@@ -57,46 +58,62 @@ def business_reports_job(
 ) -> DataFrame:
     """Write the enriched daily table and export all reports from it to ``exports``.
 
-    Returns the main figure of every exported business report row, as read back from the files.
+    All reports read that one table, so their figures agree with each other. Returns the main
+    figure of every exported business report row, as read back from the files.
     """
     output_dir = output_dir or work_folder(spark, "business-reports")
-    days = folder_writer(output_dir)("daily_enriched", flagged_days(spark, data_dir))
+    write = folder_writer(output_dir)
     exports = child(output_dir, "exports")
-    export_reports(days, exports)
+    export_reports(write("daily_enriched", flagged_days(spark, data_dir)), exports)
 
-    def lead_values(name: str) -> DataFrame:
+    def main_figures(name: str) -> DataFrame:
         _, item, value = BUSINESS_REPORTS[name]
-        return load_report(spark, exports, name).selectExpr(
-            f"'{name}' AS report", "year", f"string({item}) AS item", f"double({value}) AS value"
+        return load_report(spark, exports, name).select(
+            F.lit(name).alias("report"),
+            "year",
+            (F.col(item).cast("string") if item else F.lit("all")).alias("item"),
+            F.col(value).cast("double").alias("value"),
         )
 
-    loaded = run_together(spark, *(partial(lead_values, name) for name in BUSINESS_REPORTS))
+    loaded = run_together(spark, *(partial(main_figures, name) for name in BUSINESS_REPORTS))
     return reduce(DataFrame.union, loaded)
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annual portfolio sales with year-over-year growth."""
+    """Annual portfolio sales with their growth against the nearest earlier year.
+
+    Incomplete years are compared as they are; ``like_for_like_yoy`` corrects for that.
+    """
     return as_doubles(reports.yoy_growth(sales_days(spark, data_dir)))
 
 
 def revenue_by_year_therapy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly portfolio revenue per therapy area."""
+    """Yearly portfolio revenue per therapy area.
+
+    A missing amount takes a day out of its own area only, not out of the other three.
+    """
     return as_doubles(reports.revenue_by_year_therapy(sales_days(spark, data_dir)))
 
 
 def mom_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's portfolio growth against the month before, as Growing or Declining."""
+    """Each month's portfolio growth against the month before, as Growing or Declining.
+
+    This shows the sudden drops that quarterly figures hide. The very first month has no row.
+    """
     return as_doubles(reports.mom_report(sales_days(spark, data_dir)))
 
 
 def weekend_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average, peak and lowest sales on weekdays and weekends, per year."""
-    return as_doubles(reports.weekend_pattern(sales_days(spark, data_dir)))
+    """Average, peak and lowest sales on weekdays and weekends, per year.
+
+    The day type follows the weekday name that the sender supplied, not the date.
+    """
+    return as_doubles(reports.weekend_pattern(classified_days(spark, data_dir)))
 
 
 def quarterly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarters of each year ranked by portfolio sales."""
-    return as_doubles(reports.quarterly_rank(sales_days(spark, data_dir)))
+    """The quarters of each year ranked by portfolio sales, with ties sharing a rank."""
+    return as_doubles(reports.quarterly_rank(classified_days(spark, data_dir)))
 
 
 def underperformance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,14 +123,18 @@ def underperformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def underperformance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlet quarters in which over half of the days underperformed the outlet's own mean."""
-    return as_doubles(reports.underperformance_alerts(flagged_days(spark, data_dir, OUTLET), OUTLET))
+    days = flagged_days(spark, data_dir, OUTLET)
+    return as_doubles(reports.underperformance_alerts(days, OUTLET))
 
 
 def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each therapy area's share of all portfolio revenue."""
+    """Each therapy area's revenue over all time, and its share of the portfolio."""
     return as_doubles(reports.revenue_share(sales_days(spark, data_dir)))
 
 
 def weekend_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more a weekend day sells: per outlet, and for the portfolio under a null outlet."""
-    return as_doubles(reports.weekend_premium(sales_days(spark, data_dir), *OUTLET))
+    """How much more a weekend day sells: per outlet, and for the portfolio under a null outlet.
+
+    Every day weighs the same, unlike in the dashboard's ``day_type_summary``.
+    """
+    return as_doubles(reports.weekend_premium(classified_days(spark, data_dir), *OUTLET))

@@ -32,6 +32,13 @@ area_sales AS NOT MATERIALIZED (
            unnest([anti_inflammatory, analgesics, cns_drugs, respiratory]) AS amount
     FROM sales
 ),
+code_sales AS NOT MATERIALIZED (
+    SELECT *,
+           unnest(['M01AB', 'M01AE', 'N02BA', 'N02BE', 'N05B', 'N05C', 'R03', 'R06'])
+               AS product_code,
+           (1000 * unnest([m01ab, m01ae, n02ba, n02be, n05b, n05c, r03, r06]))::BIGINT AS amount
+    FROM sales
+),
 flagged AS (
     SELECT *,
            coalesce(5::HUGEINT * total * count(total) OVER () < 4 * sum(total) OVER (), false) AS bad,

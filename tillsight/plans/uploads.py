@@ -1,32 +1,36 @@
-"""Jobs and queries on uploaded CSV files and the notifications that announce them."""
+"""Jobs and queries on uploaded CSV files and the notifications that announce them.
+
+An upload holds an outlet's whole history so far, and replaces the one before. Where no
+notifications are needed, ``data_dir`` may be a folder of CSV files in place of the tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.config import FILE, TOTAL
-from tillsight.functions.exact import as_doubles
+from tillsight.config import FILE, OUTLET, TOTAL
+from tillsight.functions.exact import as_doubles, rounded_sum
 from tillsight.operators import notifications, quality, uploads
 from tillsight.operators.periods import per_year
 from tillsight.plans import processing
+from tillsight.plans.inputs import uploaded_files
 from tillsight.sources import report_files, storage
-from tillsight.sources.csv_folder import read_csv_folder
-from tillsight.sources.tables import has_table, read_table
+from tillsight.sources.tables import read_table
 
 
 def csv_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check each outlet's newest upload as a run, and publish the files that pass.
 
-    ``data_dir`` holds the ``sales_files`` table, or else a folder of CSV files for each outlet.
-    Returns each outlet's outcome, with the rows and sales found for it in the written table.
+    An outlet whose newest file fails publishes nothing; an older file doesn't stand in. Returns
+    each outlet's outcome, with the rows and sales found for it in the written daily table.
     """
     write = processing.folder_writer(output_dir or storage.work_folder(spark, "csv-etl"))
-    files = _read_uploads(spark, data_dir)
-    newest = files.join(uploads.newest_files(files), list(FILE), "semi")
+    files = uploaded_files(spark, data_dir)
+    newest = files.join(uploads.newest_files(files).select("file_id"), "file_id")
     runs = processing.record_checks(uploads.check_uploads(newest), write, FILE).runs
-    days = uploads.enrich_uploads(files, quality.passing(runs))
+    days = uploads.enrich_uploads(files, runs.where(quality.has_passed()))
     published = processing.publish(days, write, FILE)
     written = published.daily_enriched.groupBy(*FILE).agg(
-        F.expr("count(*) AS published_rows"), F.expr(f"sum({TOTAL}) AS published_sales")
+        F.count("*").alias("published_rows"), F.sum(TOTAL).alias("published_sales")
     )
     outcomes = runs.select(*FILE, "total_records", "outcome")
     return as_doubles(outcomes.join(written, list(FILE), "left").fillna(0, ["published_rows"]))
@@ -37,68 +41,81 @@ def upload_to_dashboard_job(
 ) -> DataFrame:
     """Go from notifications to the dashboard's annual sales in one job.
 
-    Every announced file is checked once, and each outlet publishes its newest one that passes.
-    Returns the annual sales as read back from their CSV export.
+    Every announced file is checked once, however often it is announced, and each outlet publishes
+    its newest one that passes. Returns the annual sales as read back from their CSV export.
     """
     output_dir = output_dir or storage.work_folder(spark, "upload-to-dashboard")
     write = processing.folder_writer(output_dir)
-    files = read_table(spark, data_dir, "sales_files")
+    stored = read_table(spark, data_dir, "sales_files").drop("csv_text")
     messages = read_table(spark, data_dir, "upload_events")
-    announced = notifications.announced_files(files.drop("csv_text"), messages)
-    files = files.join(write("announced_files", announced), "file_id", "semi")
-    runs = processing.record_checks(uploads.check_uploads(files), write, FILE).runs
-    winners = runs.join(uploads.newest_files(quality.passing(runs)), list(FILE), "semi")
+    announced = write("announced_files", notifications.announced_files(stored, messages))
+
+    files = uploaded_files(spark, data_dir)
+    checks = uploads.check_uploads(files.join(announced.select("file_id"), "file_id"))
+    runs = processing.record_checks(checks, write, FILE).runs
+    winners = uploads.newest_files(runs.where(quality.has_passed()))
     days = processing.publish(uploads.enrich_uploads(files, winners), write, FILE).daily_enriched
+
     annual_sales = per_year(days.where("sale_year BETWEEN 1 AND 9999")).agg(
-        F.expr("count(DISTINCT outlet_id) AS outlets"),
-        F.expr("count(*) AS days"),
-        F.expr(f"round(sum({TOTAL}), 2) AS annual_sales"),
+        F.count_distinct(*OUTLET).alias("outlets"),
+        F.count("*").alias("days"),
+        rounded_sum(TOTAL).alias("annual_sales"),
     )
     exports = storage.child(output_dir, "exports")
     report_files.export_report(annual_sales, exports, "annual_sales")
     return as_doubles(report_files.load_report(spark, exports, "annual_sales"))
 
 
-def upload_trigger_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upload_trigger_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Request a job run for each message whose first record announces a new raw file.
 
     Requests are added to ``run_requests`` unless their message already has one. Returns what was
-    decided for every message.
+    decided for every message; one without a bucket or key is invalid, and stops nothing.
     """
     path = storage.child(output_dir or storage.work_folder(spark, "upload-trigger"), "run_requests")
     decisions = notifications.trigger_decisions(read_table(spark, data_dir, "upload_events"))
     requests = notifications.run_requests(decisions)
     if storage.exists(spark, path):
         requested = storage.read_stored(spark, path, requests.schema)
-        requests = requests.join(requested, "message_id", "anti").select(*requests.columns)
+        requests = requests.join(requested, "message_id", "anti")
     requests.write.mode("append").parquet(path)
     return decisions
 
 
 def csv_files_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every uploaded file as a typed row, read by the file's own header."""
-    records = uploads.parse_files(_read_uploads(spark, data_dir), ["file_id"], "DOUBLE")
-    return records.drop("extra_columns").withColumnsRenamed({"sale_year": "year", "sale_month": "month"})
+    """Every record of every uploaded file as a typed row, read by the file's own header.
+
+    A field that is absent, empty or no plain number becomes null. ``well_formed`` says whether a
+    record has as many fields as its header.
+    """
+    records = uploads.parse_files(uploaded_files(spark, data_dir), ["file_id"], "double")
+    names = {"sale_year": "year", "sale_month": "month"}
+    return records.drop("extra_columns").withColumnsRenamed(names)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of each uploaded file, with types inferred from all of their values."""
-    return uploads.infer_schemas(_read_uploads(spark, data_dir))
+    """The columns of each uploaded file, with types inferred from all of their values.
+
+    An unexpected column, or amounts that have turned into text, show here before a run fails.
+    """
+    return uploads.infer_schemas(uploaded_files(spark, data_dir))
 
 
 def file_restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that each upload adds, drops or changes against the outlet's previous one."""
-    return uploads.restatement_diff(_read_uploads(spark, data_dir))
+    """The days that each upload adds, drops or changes against the outlet's previous one.
+
+    Days are matched by their date text, and amounts are compared as numbers.
+    """
+    return uploads.restatement_diff(uploaded_files(spark, data_dir))
 
 
 def file_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each stored file was announced never, once or repeatedly, and how late."""
+    """Whether each stored file was announced never, once or repeatedly, and how late.
+
+    A file that was never announced has started no run.
+    """
     return notifications.reconcile_files(
         read_table(spark, data_dir, "sales_files"), read_table(spark, data_dir, "upload_events")
     )
-
-
-def _read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    if has_table(spark, data_dir, "sales_files"):
-        return read_table(spark, data_dir, "sales_files")
-    return read_csv_folder(spark, data_dir)

@@ -20,7 +20,11 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
 
 
 def register_table(
-    spark: SparkSession, name: str, folder: str, schema: StructType, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Point an external table at a folder, replacing an earlier registration of that name.
 

@@ -1,12 +1,15 @@
 """CSV files in a folder, presented in the shape of the ``sales_files`` table.
 
-Each outlet uploads into a folder of its own whose name ends in its id, such as
-``raw/Main Street Pharmacy 17/``. A folder without a number gets an id from a hash of its name. A
-file's modification time is its upload time. Spark's file sources don't list files of zero bytes.
+An outlet uploads into a folder of its own whose name ends in its id, such as
+``raw/Main Street Pharmacy 17/``. A file that lies directly in the top folder names its outlet
+itself, as in ``raw/17.csv``. A name without a number gets an id from its hash. A file's
+modification time is its upload time. Spark's file sources don't list files of zero bytes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillsight.sources.storage import full_uri
 from tillsight.sources.tables import batch_bytes
 
 _SCHEMA = "value STRING"
@@ -18,28 +21,32 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.schema(_SCHEMA).text(folder, **_OPTIONS)
     if files.isEmpty():
         raise FileNotFoundError(f"There are no CSV files below {folder}")
-    return _as_uploads(files)
+    return _as_uploads(files, full_uri(spark, folder))
 
 
 def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the CSV files that appear below the folder, each under a new name."""
     reader = spark.readStream.schema(_SCHEMA).option("maxBytesPerTrigger", batch_bytes(spark))
-    return _as_uploads(reader.text(folder, **_OPTIONS))
+    return _as_uploads(reader.text(folder, **_OPTIONS), full_uri(spark, folder))
+
+
+def _as_uploads(files: DataFrame, top_folder: str) -> DataFrame:
+    # File paths are URIs, in which a plus is no space.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    modified = F.unix_micros("_metadata.file_modification_time")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return files.select(
+        F.xxhash64(path, modified).alias("file_id"),
+        _outlet_id(path, top_folder).alias("outlet_id"),
+        path.alias("object_key"),
+        F.timestamp_add("MICROSECOND", modified, epoch).alias("uploaded_at"),
+        F.col("value").alias("csv_text"),
+    )
 
 
-def _as_uploads(files: DataFrame) -> DataFrame:
-    described = files.selectExpr(
-        # File paths are URIs, in which a plus is no space.
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS object_key",
-        "unix_micros(_metadata.file_modification_time) AS modified",
-        "value AS csv_text",
-    )
-    folder = "split_part(object_key, '/', -2)"
-    trailing_number = f"try_cast(regexp_substr({folder}, '[0-9]+$') AS BIGINT)"
-    return described.selectExpr(
-        "xxhash64(object_key, modified) AS file_id",
-        f"coalesce({trailing_number}, xxhash64({folder})) AS outlet_id",
-        "object_key",
-        "timestampadd(MICROSECOND, modified, TIMESTAMP_NTZ '1970-01-01') AS uploaded_at",
-        "csv_text",
-    )
+def _outlet_id(path: Column, top_folder: str) -> Column:
+    file_name = F.substring_index(path, "/", -1)
+    lies_on_top = path == F.concat_ws("/", F.lit(top_folder.rstrip("/")), file_name)
+    own_name = F.regexp_replace(file_name, r"(?i)\.csv$", "")
+    name = F.when(lies_on_top, own_name).otherwise(F.split_part(path, F.lit("/"), F.lit(-2)))
+    return F.coalesce(F.regexp_substr(name, F.lit("[0-9]+$")).try_cast("long"), F.xxhash64(name))

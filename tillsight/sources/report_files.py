@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ReportFormat:
-    """A report's column types, and the SQL expressions that its file is sorted by."""
+    """A report's column types, and the columns that its file is sorted by; a minus reverses one."""
 
     schema: str
     order: tuple[str, ...]
@@ -45,13 +45,17 @@ REPORT_FORMATS = {
         ("year", "rank", "quarter"),
     ),
     "underperformance": ReportFormat(
-        f"year INT, quarter STRING, total_days BIGINT, bad_days BIGINT, "
+        "year INT, quarter STRING, total_days BIGINT, bad_days BIGINT, "
         f"pct_underperforming {_PERCENT}",
         ("-pct_underperforming", "year", "quarter"),
     ),
-    "quality": ReportFormat("check_name STRING, result STRING, status STRING", ("check_name",)),
+    "quality": ReportFormat(
+        "check_name STRING, result STRING, status STRING",
+        ("check_name",),
+    ),
     "annual_sales": ReportFormat(
-        f"year INT, outlets BIGINT, days BIGINT, annual_sales {_MONEY}", ("year",)
+        f"year INT, outlets BIGINT, days BIGINT, annual_sales {_MONEY}",
+        ("year",),
     ),
 }
 
@@ -63,14 +67,11 @@ def export_report(report: DataFrame, folder: str, name: str) -> None:
     Spark's ``quoteAll`` would quote nulls too, so the lines are put together here and handed to
     the writer as a single column that it leaves alone.
     """
-    fields = ", ".join(
-        f"""coalesce('"' || replace(string(`{column}`), '"', '""') || '"', '')"""
-        for column in report.columns
-    )
+    order = (F.expr(key).asc_nulls_last() for key in REPORT_FORMATS[name].order)
     header = ",".join(f'"{column}"' for column in report.columns)
-    order = [F.expr(key).asc_nulls_last() for key in REPORT_FORMATS[name].order]
-    lines = report.repartition(1).sortWithinPartitions(*order).selectExpr(f"concat_ws(',', {fields})")
-    lines.toDF(header).write.csv(
+    line = F.concat_ws(",", *map(_quoted, report.columns))
+    lines = report.repartition(1).sortWithinPartitions(*order).select(line.alias(header))
+    lines.write.csv(
         storage.child(folder, name), mode="overwrite", header=True, sep="\x1f", quote="", escape=""
     )
 
@@ -85,12 +86,13 @@ def load_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if not storage.exists(spark, path):
         logger.warning("Report %s is missing at %s; export the business reports first", name, path)
         return storage.empty_table(spark, schema)
-    text = spark.read.csv(path, header=True, escape='"')
-    text = text.toDF(*(column.strip().lower() for column in text.columns))
-    return text.withColumns(
-        {
-            field.name: F.expr(f"try_cast({field.name} AS {field.dataType.simpleString()})")
-            for field in schema
-            if field.name in text.columns
-        }
-    )
+    as_written = spark.read.csv(path, header=True, escape='"')
+    texts = as_written.toDF(*(column.strip().lower() for column in as_written.columns))
+    known = (field for field in schema if field.name in texts.columns)
+    return texts.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in known})
+
+
+def _quoted(column: str) -> Column:
+    quote = F.lit('"')
+    escaped = F.replace(F.col(column).cast("string"), quote, F.lit('""'))
+    return F.coalesce(F.concat(quote, escaped, quote), F.lit(""))

@@ -7,7 +7,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -32,12 +31,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table, also an empty one, with partition columns back in their place."""
-    return spark.read.schema(schema).parquet(path).selectExpr(*(f"`{n}`" for n in schema.names))
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins and unions with them."""
-    return spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -119,6 +118,7 @@ def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The cluster's shared folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:

@@ -21,7 +21,9 @@ SCHEMAS = {
         records ARRAY<STRUCT<
             event_name: STRING,
             event_time: TIMESTAMP_NTZ,
-            s3: STRUCT<bucket: STRUCT<name: STRING>, object: STRUCT<key: STRING, size: BIGINT>>>>""",
+            s3: STRUCT<
+                bucket: STRUCT<name: STRING>,
+                object: STRUCT<key: STRING, size: BIGINT>>>>""",
     "dashboard_filters": "filter_id BIGINT, outlet_id BIGINT, selected_years ARRAY<INT>",
     "outlets": "outlet_id BIGINT, outlet_name STRING, chain_id BIGINT, region_name STRING",
     "chains": "chain_id BIGINT, chain_name STRING",

@@ -1,9 +1,9 @@
 """Parquet tables that take one load at a time, atomically and at most once.
 
 Overwriting a folder that is also being read loses the table if the job stops half way. Here a
-load writes only new files, and then a small manifest that lists the folders which make up the
-table. Readers follow the newest manifest, so they see a load completely or not at all. The
-manifest is named after the load, so a replayed load is recognised and skipped.
+load writes only new files, and then a small manifest that names the folder of each partition.
+Readers follow the newest manifest, so they see a load completely or not at all. The manifest is
+named after the load, so a replayed load is recognised and skipped.
 
 A table has one writer at a time. Nothing is ever deleted; see
 :meth:`VersionedTable.superseded_folders`.
@@ -29,21 +29,7 @@ class _Manifest:
 
     version: int
     schema: dict
-    kept: dict[str, int]
-    added: dict[str, int]
-
-    @property
-    def folders(self) -> dict[str, int]:
-        return self.kept | self.added
-
-
-@dataclass(frozen=True)
-class Appended:
-    """The rows that a load appended, their partitions, and what these held before the load."""
-
-    rows: DataFrame
-    partitions: list[int]
-    earlier: DataFrame
+    folders: dict[str, int]
 
 
 class VersionedTable:
@@ -56,126 +42,94 @@ class VersionedTable:
         self._partition_by = partition_by
 
     def version(self) -> int:
-        """How many loads have been applied."""
+        """How many loads have been applied, which is also the number of the next load."""
         return self._current().version
 
     def has(self, load_id: str) -> bool:
         """Whether the load has been applied."""
-        return self._manifest_of(load_id) is not None
+        if not re.fullmatch(r"[\w.-]+", load_id):
+            raise ValueError(f"A load id has only letters, digits, '_', '.' and '-': {load_id!r}")
+        return bool(storage.list_names(self._spark, self._manifests, f"*@{load_id}.json"))
 
     def partitions(self) -> list[int]:
         """The partitions that hold rows."""
-        return sorted(set(self._current().folders.values()))
+        return sorted(self._current().folders.values())
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows. Files outside the given partitions aren't even listed."""
         current = self._current()
         if not current.version:
             raise FileNotFoundError(f"Nothing has been loaded into {self._path}")
-        return self._scan(current.schema, current.folders, partitions)
-
-    def append(self, load_id: str, rows: DataFrame) -> Appended:
-        """Add rows, without a shuffle. A replay adds nothing and returns the same as before."""
-        manifest = self._manifest_of(load_id) or self._commit(load_id, rows, (), rebalance=False)
-        partitions = sorted(set(manifest.added.values()))
-        return Appended(
-            rows=self._scan(manifest.schema, manifest.added),
-            partitions=partitions,
-            earlier=self._scan(manifest.schema, manifest.kept, partitions),
-        )
+        schema = StructType.fromJson(current.schema)
+        paths = [
+            storage.child(self._path, folder)
+            for folder, partition in current.folders.items()
+            if partitions is None or partition in partitions
+        ]
+        if not paths:
+            return storage.empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*paths)
 
     def replace(
         self, load_id: str, rows: DataFrame, partitions: Collection[int] | None = None
     ) -> None:
         """Put rows in the place of the given partitions, or of the whole table."""
-        if not self.has(load_id):
-            self._commit(load_id, rows, self.partitions() if partitions is None else partitions)
+        if self.has(load_id):
+            return
+        before = self._current()
+        folders = {
+            folder: partition
+            for folder, partition in before.folders.items()
+            if partitions is not None and partition not in partitions
+        }
+        folders |= self._write(rows, f"data/{load_id}-{uuid.uuid4().hex}")
+        if self.version() != before.version:
+            raise RuntimeError(f"Another writer changed {self._path} during load {load_id}")
+        manifest = _Manifest(before.version + 1, rows.schema.jsonValue(), folders)
+        path = storage.child(self._manifests, f"{manifest.version:010d}@{load_id}.json")
+        storage.publish_text(self._spark, path, json.dumps(asdict(manifest)))
 
     def merge(
-        self,
-        load_id: str,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        partitions_from: DataFrame | None = None,
+        self, load_id: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows and changes)``.
 
-        ``combine`` must return at least the columns of ``changes``. Finding the partitions takes a
-        pass over the changes, or over ``partitions_from``, any cheaper rows that cover them.
+        ``combine`` must return at least the columns of ``changes``.
         """
-        if self.has(load_id):
-            return
-        touched = self._partitions_of(partitions_from or changes) if self.version() else []
-        if touched:
-            changes = self.read(touched).selectExpr(*changes.columns).unionByName(changes)
-        self._commit(load_id, combine(changes), touched)
+        touched = self._touched_by(changes)
+        self.replace(load_id, combine(self.with_stored(changes, touched)), touched)
+
+    def with_stored(self, rows: DataFrame, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows, together with the same columns of any that are stored in the partitions."""
+        return self.read(partitions).select(*rows.columns).union(rows) if self.version() else rows
 
     def superseded_folders(self) -> list[str]:
         """Folders that only older versions use, for a retention policy to remove."""
         current = self._current()
         names = storage.list_names(self._spark, self._manifests, "*.json")[: current.version]
-        return [
-            storage.child(self._path, folder)
-            for manifest in map(self._read_manifest, names)
-            for folder in manifest.added.keys() - current.folders.keys()
-        ]
+        ever_used = {folder for name in names for folder in self._read_manifest(name).folders}
+        return [storage.child(self._path, old) for old in sorted(ever_used - set(current.folders))]
 
-    def _partitions_of(self, rows: DataFrame) -> list[int]:
-        if self._partition_by is None:
-            return [0]
+    def _touched_by(self, rows: DataFrame) -> list[int]:
+        stored = self.partitions()
+        if not stored or self._partition_by is None:
+            return stored
         return [row[0] for row in rows.select(self._partition_by).distinct().collect()]
 
-    def _commit(
-        self, load_id: str, rows: DataFrame, replaced: Collection[int], rebalance: bool = True
-    ) -> _Manifest:
-        before = self._current()
-        manifest = _Manifest(
-            version=before.version + 1,
-            schema=rows.schema.jsonValue(),
-            kept={folder: part for folder, part in before.folders.items() if part not in replaced},
-            added=self._write(rows, f"data/{load_id}-{uuid.uuid4().hex}", rebalance),
-        )
-        if self.version() != before.version:
-            raise RuntimeError(f"Another writer changed {self._path} during load {load_id}")
-        path = storage.child(self._manifests, f"{manifest.version:010d}@{load_id}.json")
-        storage.publish_text(self._spark, path, json.dumps(asdict(manifest)))
-        return manifest
-
-    def _write(self, rows: DataFrame, folder: str, rebalance: bool) -> dict[str, int]:
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, int]:
         path = storage.child(self._path, folder)
         if self._partition_by is None:
             rows.write.parquet(path)
             return {folder: 0}
-        divided = rows.withColumn(_PARTITION, self._partition_by)
-        if rebalance:
-            # Splits large partitions over many tasks, and gives each small one a single file.
-            divided = divided.hint("rebalance", _PARTITION)
+        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
+        divided = rows.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
         divided.write.partitionBy(_PARTITION).parquet(path)
         names = storage.list_names(self._spark, path, f"{_PARTITION}=*")
         return {storage.child(folder, name): int(name.partition("=")[2]) for name in names}
 
-    def _scan(
-        self, schema: dict, folders: dict[str, int], partitions: Collection[int] | None = None
-    ) -> DataFrame:
-        columns = StructType.fromJson(schema)
-        paths = [
-            storage.child(self._path, folder)
-            for folder, part in folders.items()
-            if partitions is None or part in partitions
-        ]
-        if not paths:
-            return storage.empty_table(self._spark, columns)
-        return self._spark.read.schema(columns).parquet(*paths)
-
     def _current(self) -> _Manifest:
         name = storage.last_name(self._spark, self._manifests, "*.json")
-        return self._read_manifest(name) if name else _Manifest(0, {}, {}, {})
-
-    def _manifest_of(self, load_id: str) -> _Manifest | None:
-        if not re.fullmatch(r"[\w.-]+", load_id):
-            raise ValueError(f"A load id has only letters, digits, '_', '.' and '-': {load_id!r}")
-        name = storage.last_name(self._spark, self._manifests, f"*@{load_id}.json")
-        return self._read_manifest(name) if name else None
+        return self._read_manifest(name) if name else _Manifest(0, {}, {})
 
     def _read_manifest(self, name: str) -> _Manifest:
         text = storage.read_text(self._spark, storage.child(self._manifests, name))

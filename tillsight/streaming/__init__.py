@@ -1,11 +1,11 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Rows come months late and copies come at any time, and all of them must count correctly. No
-watermark could ever release state, so the state is kept in Parquet tables divided by quarter and
-not in the state store. A batch reads only the quarters it touches, and is reduced before it is
-shuffled, which the state store's deduplication and session windows don't do for a hot key.
+watermark could ever release state, so the state is kept in Parquet tables and not in the state
+store. A batch reads only the periods it touches, and is reduced before it is shuffled, which the
+state store's deduplication and session windows don't do for a hot key.
 
-Each job takes in the files that have arrived since its last run with the same ``output_dir``, stops,
-and returns its stored result. Given an ``interval`` it keeps running instead. The ``sql`` folder
-states the final results independently in DuckDB's SQL, for the tests.
+Each job takes in the files that have arrived since its last run with the same ``output_dir``,
+stops, and returns its stored result. Given an ``interval`` it keeps running instead. The ``sql``
+folder states the final results independently in DuckDB's SQL, for the tests.
 """

@@ -3,18 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import ColumnOrName
 from tillsight.functions.dates import period_of
 from tillsight.operators import notifications
+from tillsight.sources.load_log import PERIOD, log_load
 from tillsight.sources.storage import child
 from tillsight.sources.tables import stream_table
 from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.runner import maintain
 
+_NEVER = 2**31 - 1
+
 
 def stream_arrival_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep ``arrivals`` current: one row per uploaded raw file, however often it is announced."""
+    """Keep ``arrivals`` current: one row per uploaded raw file, however often it is announced.
+
+    Every record of a message is read, where the upload trigger reads only the first.
+    """
     deliveries = notifications.deliveries(stream_table(spark, data_dir, "upload_events"))
     return maintain("arrivals", deliveries, _update_arrivals, output_dir, interval)
 
@@ -22,9 +29,9 @@ def stream_arrival_dedup(
 def stream_upload_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep ``bursts`` current: a folder's uploads within minutes of each other, which need one run.
+    """Keep ``bursts`` current: a folder's uploads that follow each other within ten minutes.
 
-    A late message may extend a burst or join two.
+    A burst needs only one job run. A late message may extend a burst or join two.
     """
     uploads = notifications.folder_uploads(stream_table(spark, data_dir, "upload_events"))
     return maintain("bursts", uploads, _update_bursts, output_dir, interval)
@@ -32,28 +39,26 @@ def stream_upload_bursts(
 
 def _update_arrivals(deliveries: DataFrame, load_id: str, output_dir: str) -> None:
     path = child(output_dir, "arrivals")
-    arrivals = VersionedTable(deliveries.sparkSession, path, period_of(F.col("event_time")))
+    arrivals = VersionedTable(deliveries.sparkSession, path, period_of("event_time"))
     arrivals.merge(load_id, deliveries, notifications.combine_deliveries)
 
 
 def _update_bursts(uploads: DataFrame, load_id: str, output_dir: str) -> None:
     """Form anew the bursts that end in or after the quarter that the batch reaches back to."""
-    spark = uploads.sparkSession
-    ending = period_of(F.col("last_upload"))
-    history = VersionedTable(spark, child(output_dir, "uploads"), period_of(F.col("event_time")))
-    bursts = VersionedTable(spark, child(output_dir, "bursts"), ending)
-    arrived = history.append(load_id, uploads)
-    if not bursts.version():
-        bursts.replace(load_id, notifications.upload_bursts(arrived.rows))
-    elif arrived.partitions:
-        gap = f"INTERVAL {notifications.BURST_GAP_MINUTES} MINUTES"
-        reached = _earliest_period(arrived.rows, f"event_time - {gap}")
-        reopened = [period for period in bursts.partitions() if period >= reached]
-        # A reopened burst may have begun in an earlier quarter, and needs all of its uploads.
-        begun = min(reached, _earliest_period(bursts.read(reopened), "first_upload") or reached)
-        evidence = history.read([period for period in history.partitions() if period >= begun])
-        bursts.replace(load_id, notifications.upload_bursts(evidence).where(ending >= reached), reopened)
-
-
-def _earliest_period(rows: DataFrame, moment: str) -> int | None:
-    return rows.select(F.min(period_of(F.expr(moment)))).first()[0]
+    ending = period_of("last_upload")
+    table = VersionedTable(uploads.sparkSession, child(output_dir, "bursts"), ending)
+    log_path = child(output_dir, "uploads")
+    batch = log_load(uploads, log_path, table.version(), period_of("event_time"))
+    gap = F.make_dt_interval(mins=F.lit(notifications.BURST_GAP_MINUTES))
+    reached = _earliest_period(batch.rows, F.col("event_time") - gap)
+    reopened = [period for period in table.partitions() if period >= reached]
+    # A reopened burst may have begun in an earlier quarter, and needs all of its uploads.
+    begun = _earliest_period(table.read(reopened), "first_upload") if reopened else reached
+    evidence = batch.history().where(F.col(PERIOD) >= min(begun, reached))
+    bursts = notifications.upload_bursts(evidence).where(ending >= reached)
+    table.replace(load_id, bursts, reopened)
+
+
+def _earliest_period(rows: DataFrame, moment: ColumnOrName) -> int:
+    """The period of the earliest moment, or one that lies after all others if there are no rows."""
+    return rows.select(F.coalesce(F.min(period_of(moment)), F.lit(_NEVER))).first()[0]

@@ -1,4 +1,4 @@
-"""Running a stream whose batches are applied to versioned tables."""
+"""Running a stream whose batches are applied to a versioned table."""
 
 from collections.abc import Callable
 
@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from tillsight.sources.storage import child, empty_table, work_folder
 from tillsight.sources.versioned import VersionedTable
 
-# Takes a batch, its load id and the job's output folder.
+# Takes a batch, its load id and the job's output folder. It commits the job's table last.
 BatchHandler = Callable[[DataFrame, str, str], None]
 
 
 def maintain(
-    table: str,
+    table_name: str,
     arrivals: DataFrame,
     apply_batch: BatchHandler,
     output_dir: str | None = None,
@@ -21,18 +21,23 @@ def maintain(
     """Apply every new batch of a stream, and return the table that the batches keep current.
 
     Runs until nothing is left or, with an interval, until it is stopped. A batch that was
-    interrupted comes again with the same rows and the same load id. Tables that already took it
-    skip it, so every row is applied exactly once. The checkpoint lies among the tables, because
-    its batch numbers mean nothing without them.
+    interrupted comes again with the same rows and the same number. It is skipped if the table
+    already has it, so every row is applied exactly once. The checkpoint lies in the table's
+    folder, because its batch numbers mean nothing without that table.
     """
     spark = arrivals.sparkSession
-    output_dir = output_dir or work_folder(spark, table)
+    output_dir = output_dir or work_folder(spark, table_name)
+    table = VersionedTable(spark, child(output_dir, table_name))
+
+    def apply_once(batch: DataFrame, number: int) -> None:
+        load_id = f"batch-{number}"
+        if not table.has(load_id):
+            apply_batch(batch, load_id, output_dir)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
-        arrivals.writeStream.foreachBatch(
-            lambda batch, number: apply_batch(batch, f"batch-{number}", output_dir)
-        )
-        .option("checkpointLocation", child(output_dir, "checkpoint"))
+        arrivals.writeStream.foreachBatch(apply_once)
+        .option("checkpointLocation", child(output_dir, table_name, "checkpoint"))
         .trigger(**trigger)
         .start()
     )
@@ -40,7 +45,6 @@ def maintain(
         query.awaitTermination()
     finally:
         query.stop()
-    result = VersionedTable(spark, child(output_dir, table))
-    if not result.version():
+    if not table.version():
         apply_batch(empty_table(spark, arrivals.schema), "nothing-arrived", output_dir)
-    return result.read()
+    return table.read()

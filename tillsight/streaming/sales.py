@@ -3,41 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.config import AREA_COLUMNS, AREA_TOTALS, CHAIN, OUTLET, TOTAL
-from tillsight.functions.dates import parse_day, period_of, periods_of_years, year_of_period
+from tillsight.config import AREA_TOTALS, CHAIN, OUTLET, TOTAL
+from tillsight.functions.columns import sums_of
+from tillsight.functions.dates import parse_day, period_of
 from tillsight.functions.exact import as_doubles
 from tillsight.operators import periods, quality
 from tillsight.operators.day_series import quarter_alerts
 from tillsight.operators.enrich import with_totals
 from tillsight.operators.skew import hot_keys, salted_join
 from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, dated, latest_per_day
-from tillsight.sources.ledger import LineLedger
+from tillsight.sources.load_log import PERIOD, log_load, new_lines
 from tillsight.sources.storage import child
 from tillsight.sources.tables import stream_table
 from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.runner import maintain
 
-_ROW_CHECKS = ("total_records", "null_dates", "negative_sales", "zero_sales_days")
-
 
 def stream_monthly_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each chain's ``monthly_summary`` current, counting a redelivered line once."""
-    days = _arriving_days(spark, data_dir).selectExpr(
+    """Keep each chain's monthly sales current in ``chain_months``, in total and per area.
+
+    A redelivered line counts once, and no row is ever too late to count.
+    """
+    days = _arriving_days(spark, data_dir).select(
         *LOAD_ORDER, *CHAIN, "sale_year", "sale_month", *AREA_TOTALS, TOTAL
     )
-    sums = maintain("monthly_summary", days, _update_monthly_summary, output_dir, interval)
+    sums = maintain("chain_months", days, _update_monthly_summary, output_dir, interval)
     return as_doubles(periods.round_monthly_sums(sums))
 
 
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep ``load_quality`` current: the quality checks and their grade for each day of loading."""
-    days = _arriving_days(spark, data_dir).selectExpr(
-        *OUTLET, "datum", TOTAL, "date(loaded_at) AS load_date"
-    )
+    """Keep ``load_quality`` current: the quality checks and their grade for each day of loading.
+
+    A row is a duplicate if its outlet's date was loaded before, on any day. A FAIL is recorded and
+    doesn't stop the stream.
+    """
+    load_date = F.col("loaded_at").cast("date").alias("load_date")
+    days = _arriving_days(spark, data_dir).select(*OUTLET, "datum", TOTAL, load_date)
     return maintain("load_quality", days, _update_load_quality, output_dir, interval)
 
 
@@ -46,9 +51,10 @@ def stream_underperformance_alerts(
 ) -> DataFrame:
     """Keep ``open_alerts`` current: quarters with over half their days short of last year's mean.
 
-    Late and restated rows revise or withdraw alerts.
+    An alert opens on the day that tips the count, weeks before the quarter ends. Late and restated
+    rows revise or withdraw alerts.
     """
-    days = dated(_arriving_days(spark, data_dir)).selectExpr(*OUTLET_DAY, *LOAD_ORDER, TOTAL)
+    days = dated(_arriving_days(spark, data_dir)).select(*OUTLET_DAY, *LOAD_ORDER, TOTAL)
     return maintain("open_alerts", days, _update_alerts, output_dir, interval)
 
 
@@ -60,14 +66,12 @@ def _update_monthly_summary(days: DataFrame, load_id: str, output_dir: str) -> N
     """Add the batch's new lines to the stored sums, which stay unrounded for that purpose."""
 
     def add_up(sums: DataFrame) -> DataFrame:
-        figures = ("monthly_sales", *AREA_COLUMNS, "trading_days")
-        totals = (F.expr(f"sum({figure}) AS {figure}") for figure in figures)
-        return sums.groupBy(*CHAIN, "year", "month").agg(*totals)
+        figures = sums_of(*periods.MONTHLY_AMOUNTS, "trading_days")
+        return sums.groupBy(*CHAIN, "year", "month").agg(*figures)
 
-    spark = days.sparkSession
-    lines = LineLedger(spark, child(output_dir, "seen_lines")).admit(load_id, days)
-    summary = VersionedTable(spark, child(output_dir, "monthly_summary"))
-    summary.merge(load_id, periods.monthly_sums(lines, CHAIN), add_up)
+    table = VersionedTable(days.sparkSession, child(output_dir, "chain_months"))
+    lines = new_lines(days, child(output_dir, "seen_line_ids"), table.version())
+    table.merge(load_id, periods.monthly_sums(lines, CHAIN), add_up)
 
 
 def _update_load_quality(days: DataFrame, load_id: str, output_dir: str) -> None:
@@ -78,45 +82,43 @@ def _update_load_quality(days: DataFrame, load_id: str, output_dir: str) -> None
     """
 
     def add_up(counts: DataFrame) -> DataFrame:
-        sums = (F.expr(f"sum({check}) AS {check}") for check in (*_ROW_CHECKS, "duplicate_dates"))
-        return counts.groupBy("load_date").agg(*sums).withColumn("status", quality.worst_status())
+        dates = counts.groupBy("load_date").agg(*sums_of(*quality.ROW_CHECKS, "duplicate_dates"))
+        return dates.withColumn("status", quality.worst_status())
 
     def earliest(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy(*OUTLET, "datum").agg(F.expr("min(load_date) AS load_date"))
+        return sightings.groupBy(*OUTLET, "datum").agg(F.min("load_date").alias("first"))
 
-    spark = days.sparkSession
-    sightings = VersionedTable(spark, child(output_dir, "seen_dates"), period_of(parse_day("datum")))
-    seen = sightings.append(load_id, days.drop(TOTAL))
+    table = VersionedTable(days.sparkSession, child(output_dir, "load_quality"))
+    period = period_of(parse_day("datum"))
+    batch = log_load(days.drop(TOTAL), child(output_dir, "seen_dates"), table.version(), period)
     same_text = F.expr("batch.outlet_id = known.outlet_id AND batch.datum <=> known.datum")
     allowances = (
-        earliest(seen.rows)
+        earliest(batch.rows)
         .alias("batch")
-        .join(earliest(seen.earlier).alias("known"), same_text, "left")
-        .where("known.load_date IS NULL OR batch.load_date < known.load_date")
-        .selectExpr("stack(2, batch.load_date, -1L, known.load_date, 1L) AS (load_date, duplicate_dates)")
+        .join(earliest(batch.earlier_in_same_periods()).alias("known"), same_text, "left")
+        .where("known.first IS NULL OR batch.first < known.first")
+        .selectExpr("stack(2, batch.first, -1, known.first, 1) AS (load_date, duplicate_dates)")
         .where("load_date IS NOT NULL")
     )
-    counts = days.groupBy("load_date").agg(*quality.row_checks(), F.expr("count(*) AS duplicate_dates"))
-    report = VersionedTable(spark, child(output_dir, "load_quality"))
-    report.merge(load_id, counts.unionByName(allowances, allowMissingColumns=True), add_up)
+    every_row = F.count("*").alias("duplicate_dates")
+    counts = days.groupBy("load_date").agg(*quality.row_checks(), every_row)
+    table.merge(load_id, counts.unionByName(allowances, allowMissingColumns=True), add_up)
 
 
 def _update_alerts(days: DataFrame, load_id: str, output_dir: str) -> None:
-    """Judge the batch's outlets anew in the years it touches and in those they are the baseline of."""
-    spark = days.sparkSession
-    history = VersionedTable(spark, child(output_dir, "day_totals"), period_of(F.col("day")))
-    arrived = history.append(load_id, days)
-    touched = set(map(year_of_period, arrived.partitions))
-    judged = touched | {year + 1 for year in touched}
-    evidence = history.read(periods_of_years(judged | {year - 1 for year in touched}))
+    """Judge the batch's outlets anew, in the years that it touches and in the year after each."""
+    table = VersionedTable(days.sparkSession, child(output_dir, "open_alerts"), F.col("year"))
+    batch = log_load(days, child(output_dir, "day_totals"), table.version(), F.year("day"))
+    judged = {year + step for year in batch.periods for step in (0, 1)}
+    baseline_years = {year - 1 for year in judged}
+    evidence = batch.history().where(F.col(PERIOD).isin(judged | baseline_years))
 
     def judge(rows: DataFrame) -> DataFrame:
         alerts = quarter_alerts(latest_per_day(rows, [TOTAL], hot_keys(evidence, OUTLET)))
-        return alerts.where(F.col("year").isin(*judged))
+        return alerts.where(F.col("year").isin(judged))
 
-    table = VersionedTable(spark, child(output_dir, "open_alerts"), F.col("year"))
     if table.version():
-        outlets = arrived.rows.select(*OUTLET).distinct()
+        outlets = batch.rows.select(*OUTLET).distinct()
         unaffected = table.read(judged).join(outlets, list(OUTLET), "anti")
         alerts = unaffected.unionByName(judge(salted_join(evidence, outlets, OUTLET, "semi")))
     else:

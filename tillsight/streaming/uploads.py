@@ -1,7 +1,7 @@
 """The ETL as a stream: every uploaded file is a run, and each outlet publishes its newest good one.
 
 Rewriting the processed tables for every upload would cost as much as the tables are large. A batch
-instead appends the rows of its winning files, and then updates ``outlet_runs``, which names each
+instead adds the rows of its winning files, and then commits ``outlet_runs``, which names each
 outlet's current files. That last step switches all of an outlet's tables at once. Read them with
 :func:`read_published`, and shed replaced rows now and then with :func:`compact_published`.
 """
@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.config import FILE, OUTLET
+from tillsight.functions.columns import sums_of
 from tillsight.operators import quality, uploads
 from tillsight.operators.dashboard import coloured_checks
+from tillsight.operators.skew import spread_over_cores
 from tillsight.plans import processing
 from tillsight.session import run_together
 from tillsight.sources.csv_folder import watch_csv_folder
+from tillsight.sources.load_log import LOAD, write_load
 from tillsight.sources.storage import child
 from tillsight.sources.tables import has_table, stream_table
 from tillsight.sources.versioned import VersionedTable
@@ -34,85 +37,96 @@ def upload_triggered_etl_stream(
 ) -> DataFrame:
     """Check every arriving file, and publish it if it is its outlet's newest one that passes.
 
-    ``data_dir`` holds the ``sales_files`` table, or else is watched for CSV files in a folder for
-    each outlet. Returns each outlet's runs, and the files that its report and tables come from.
+    A failing file replaces the outlet's quality report but leaves its published rows alone.
+    ``data_dir`` holds the ``sales_files`` table, or else is watched for new CSV files. Returns
+    each outlet's runs, and the files that its report and its tables come from.
     """
     if has_table(spark, data_dir, "sales_files"):
         files = stream_table(spark, data_dir, "sales_files")
     else:
         files = watch_csv_folder(spark, data_dir)
-    return maintain("outlet_runs", files, _process_uploads, output_dir, interval).selectExpr(
+    return maintain("outlet_runs", files, _process_uploads, output_dir, interval).select(
         *OUTLET,
         "runs",
         "failed_runs",
-        "newest.file_id AS report_file_id",
-        "published.file_id AS published_file_id",
-        "published.total_records AS published_rows",
-        "double(published.baseline_sales) AS published_sales",
+        F.col("newest.file_id").alias("report_file_id"),
+        F.col("published.file_id").alias("published_file_id"),
+        F.col("published.total_records").alias("published_rows"),
+        F.col("published.sales").cast("double").alias("published_sales"),
     )
 
 
 def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """One of the ``PUBLISHED_TABLES``, with the rows of each outlet's current file."""
-    outlets = _table(spark, output_dir, "outlet_runs").read()
-    return _of_current_files(_table(spark, output_dir, name).read(), outlets, PUBLISHED_TABLES[name])
+    current = _outlet_runs(spark, output_dir).read().select(f"{PUBLISHED_TABLES[name]}.*")
+    oldest, newest = current.select(F.min(LOAD), F.max(LOAD)).first()
+    loads = spark.read.parquet(_log_path(output_dir, name))
+    in_use = loads.where(F.col(LOAD).between(oldest, newest))
+    return in_use.join(current, [LOAD, "file_id"], "semi").select(*loads.drop(LOAD).columns)
 
 
 def compact_published(spark: SparkSession, output_dir: str) -> None:
-    """Rewrite the tables without the rows of replaced files. Run it between runs of the stream."""
-    finished = _table(spark, output_dir, "outlet_runs").version()
-    if finished != _table(spark, output_dir, "run_outcomes").version():
-        raise RuntimeError("The stream stopped within a batch; run it again before compacting")
+    """Copy the current rows into a load of their own, after which no earlier load is read.
+
+    Run it between runs of the stream.
+    """
+    outlet_runs = _outlet_runs(spark, output_dir)
+    number = outlet_runs.version()
     for name in PUBLISHED_TABLES:
-        current = read_published(spark, output_dir, name)
-        _table(spark, output_dir, name).replace(f"compacted-{finished}", current)
+        write_load(read_published(spark, output_dir, name), _log_path(output_dir, name), number)
+    moved = {role: F.col(role).withField(LOAD, F.lit(number)) for role in PUBLISHED_TABLES.values()}
+    outlet_runs.replace(f"compaction-{number}", outlet_runs.read().withColumns(moved))
+
 
+def _process_uploads(batch: DataFrame, load_id: str, output_dir: str) -> None:
+    spark = batch.sparkSession
+    outlet_runs = _outlet_runs(spark, output_dir)
+    number = outlet_runs.version()
 
-def _process_uploads(files: DataFrame, load_id: str, output_dir: str) -> None:
-    spark = files.sparkSession
-    outlet_runs = _table(spark, output_dir, "outlet_runs")
-    if outlet_runs.has(load_id):
-        return
+    def add(name: str, rows: DataFrame) -> DataFrame:
+        return write_load(rows, _log_path(output_dir, name), number)
 
-    def append(name: str, rows: DataFrame) -> DataFrame:
-        return _table(spark, output_dir, name).append(load_id, rows).rows
+    files = spread_over_cores(batch, "file_id")
+    runs = add("run_outcomes", uploads.check_uploads(files))
+    outlets = _per_outlet(outlet_runs.with_stored(_as_outlet_runs(runs, number)))
 
-    runs = append("run_outcomes", uploads.check_uploads(files))
-    outlets = _tally(runs, outlet_runs.read() if outlet_runs.version() else None)
-    report = quality.report(_of_current_files(runs, outlets, "newest"), FILE)
-    days = uploads.enrich_uploads(files, _of_current_files(runs, outlets, "published"))
+    def runs_that_are(role: str) -> DataFrame:
+        return runs.join(outlets.select(f"{role}.file_id"), "file_id", "semi")
+
+    report = coloured_checks(quality.report(runs_that_are("newest"), FILE))
+    days = uploads.enrich_uploads(files, runs_that_are("published"))
     run_together(
         spark,
-        lambda: append("quality_reports", coloured_checks(report)),
-        lambda: processing.publish(days, append, FILE),
+        lambda: add("quality_reports", report),
+        lambda: processing.publish(days, add, FILE),
     )
     outlet_runs.replace(load_id, outlets)
 
 
-def _tally(runs: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Each outlet's count of runs, newest file and newest passing file, including the new runs."""
-    order = ", ".join(uploads.UPLOAD_ORDER)
-    passed = f"outcome = '{quality.PASSED}'"
-    tallies = runs.selectExpr(
+def _as_outlet_runs(runs: DataFrame, number: int) -> DataFrame:
+    """Each checked file as the ``outlet_runs`` row of an outlet that has sent nothing else."""
+    file = [*uploads.UPLOAD_ORDER, F.lit(number).alias(LOAD)]
+    contents = ["total_records", F.col("baseline_sales").alias("sales")]
+    return runs.select(
         *OUTLET,
-        "1L AS runs",
-        f"bigint(NOT {passed}) AS failed_runs",
-        f"struct({order}) AS newest",
-        f"if({passed}, struct({order}, total_records, baseline_sales), NULL) AS published",
+        F.lit(1).alias("runs"),
+        (~quality.has_passed()).cast("int").alias("failed_runs"),
+        F.struct(*file).alias("newest"),
+        F.when(quality.has_passed(), F.struct(*file, *contents)).alias("published"),
     )
-    if earlier is not None:
-        tallies = earlier.unionByName(tallies)
-    return tallies.groupBy(*OUTLET).agg(
-        F.expr("sum(runs) AS runs"),
-        F.expr("sum(failed_runs) AS failed_runs"),
-        F.expr("max(newest) AS newest"),
-        F.expr("max(published) AS published"),
+
+
+def _per_outlet(outlet_runs: DataFrame) -> DataFrame:
+    return outlet_runs.groupBy(*OUTLET).agg(
+        *sums_of("runs", "failed_runs"),
+        F.max("newest").alias("newest"),
+        F.max("published").alias("published"),
     )
 
 
-def _of_current_files(rows: DataFrame, outlets: DataFrame, role: str) -> DataFrame:
-    return rows.join(outlets.select(f"{role}.file_id"), "file_id", "semi").select(*rows.columns)
+def _outlet_runs(spark: SparkSession, output_dir: str) -> VersionedTable:
+    return VersionedTable(spark, child(output_dir, "outlet_runs"))
 
 
-def _table(spark: SparkSession, output_dir: str, name: str) -> VersionedTable:
-    return VersionedTable(spark, child(output_dir, name))
+def _log_path(output_dir: str, name: str) -> str:
+    return child(output_dir, "processed_uploads", name)
