@@ -5,7 +5,7 @@ import pytest
 
 from tests import messy
 from tests.building import write_tables
-from tillsight.operators.skew import ROWS_PER_TASK_SETTING
+from tillsight.operators.skew import HOT_KEY_ROWS_SETTING
 from tillsight.session import build_session
 from tillsight.sources import storage
 
@@ -59,7 +59,7 @@ def configure(spark):
 @pytest.fixture
 def as_on_a_cluster(configure):
     """Takes small tables down the paths of large ones: hot keys are salted and joins shuffle."""
-    configure({ROWS_PER_TASK_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({HOT_KEY_ROWS_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.fixture

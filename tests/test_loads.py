@@ -5,9 +5,10 @@ from decimal import Decimal
 
 import pytest
 
+from tests import messy
 from tests.building import arrow_table, files_below, history, sale, write_tables
+from tests.comparing import assert_matches_sql
 from tillsight.plans import loads
-from tillsight.sources.versioned import VersionedTable
 
 DAY = date(2023, 3, 4)
 
@@ -37,7 +38,7 @@ def test_a_stop_during_the_upsert_leaves_the_old_table_readable(spark, load, tmp
     stop_before_commit("current_days")
     with pytest.raises(InterruptedError):
         loads.upsert_days(second, "second", str(tmp_path))
-    assert VersionedTable(spark, str(tmp_path / "current_days")).read().collect() == before
+    assert loads.read_current_days(spark, str(tmp_path)).collect() == before
     after = loads.upsert_days(second, "second", str(tmp_path))
     assert after.select("m01ab", "versions").collect() == [(6, 2)]
 
@@ -67,3 +68,17 @@ def test_backfill_touches_only_its_year_and_can_be_repeated(spark, load, tmp_pat
     assert set(loads.year_backfill(spark, data, str(tmp_path)).collect()) == expected
     assert loads.backfill_year(load(), 2023, str(table)).count() == 11
     assert files_below(table / "sale_year=2022") == other_year
+
+
+@pytest.mark.parametrize("job", [loads.latest_day_upsert, loads.incremental_monthly_refresh])
+def test_a_later_run_takes_in_the_rows_loaded_since_and_then_nothing(spark, tmp_path, job):
+    data, output = tmp_path / "data", tmp_path / "output"
+    rows, today = messy.tables()["daily_sales"], datetime(2025, 6, 1)
+    write_tables(data, daily_sales=[row for row in rows if row["loaded_at"] <= today])
+    job(spark, str(data), str(output))
+
+    write_tables(data, daily_sales=[row for row in rows if row["loaded_at"] > today])
+    assert_matches_sql(job(spark, str(data), str(output)), job.__name__, data)
+    written = files_below(output)
+    job(spark, str(data), str(output))
+    assert files_below(output) == written

@@ -14,7 +14,7 @@ from tests.building import history, sale, write_tables
 from tests.comparing import assert_same_rows, select
 from tillsight.models.forecast import backtest
 from tillsight.models.risk import underperformance_risk
-from tillsight.operators.skew import ROWS_PER_TASK_SETTING
+from tillsight.operators.skew import HOT_KEY_ROWS_SETTING
 from tillsight.operators.versions import dated
 from tillsight.plans import estimates
 from tillsight.plans.inputs import raw_rows
@@ -69,7 +69,7 @@ def test_robust_baseline_of_hot_outlets_equals_brute_force(spark, messy_dir, as_
 
 @pytest.mark.parametrize("rows_per_task", [2, 1000])
 def test_a_total_exactly_three_deviations_out_is_kept(spark, tmp_path, configure, rows_per_task):
-    configure({ROWS_PER_TASK_SETTING: rows_per_task})
+    configure({HOT_KEY_ROWS_SETTING: rows_per_task})
     rows = history(9, "0.1") + history(1, "0.7") + history(10, "0.1", outlet_id=2) + history(1, "0.7", outlet_id=2)
     result = estimates.robust_baseline(spark, write_tables(tmp_path, daily_sales=rows))
     assert sorted(row[:4] for row in result.collect()) == [(1, 10, 10, 0), (2, 11, 10, 1)]

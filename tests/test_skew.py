@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.ranks import medians, with_rank
-from tillsight.operators.skew import ROWS_PER_TASK_SETTING, salted_join
+from tillsight.operators.skew import HOT_KEY_ROWS_SETTING, salted_join
 
 
 @pytest.fixture
@@ -22,7 +22,7 @@ def test_a_salted_join_equals_the_plain_join(spark, rows, as_on_a_cluster, how):
 
 
 def test_identical_rows_of_a_hot_key_reach_many_tasks(rows, as_on_a_cluster, configure):
-    configure({ROWS_PER_TASK_SETTING: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({HOT_KEY_ROWS_SETTING: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
     joined = salted_join(rows, rows.groupBy("key").count(), ["key"])
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0)).collect()
     assert max(hot_rows for _, hot_rows in tasks) < 1000

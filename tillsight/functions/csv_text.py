@@ -13,7 +13,8 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 # A comma and the field after it. A quote that is never closed runs to the end of the line.
 _FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
-_QUOTED_PART = r'\A"((?:[^"]++|"")*+)"?'
+# Text in quotes: at the start of a field, or right behind such text, where the quote was doubled.
+_QUOTED_TEXT = r'(?:(?<=\n)"|\G("))([^"]*+)"?'
 
 
 def non_empty_lines(text: ColumnOrName) -> Column:
@@ -24,11 +25,15 @@ def non_empty_lines(text: ColumnOrName) -> Column:
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The unquoted, untrimmed fields of a line. Only lines with a quote need a pattern."""
+    """The unquoted, untrimmed fields of a line.
+
+    Only lines with a quote need patterns. Their separating commas become line breaks, which no
+    field contains, so that all fields are unquoted at once.
+    """
     line = as_column(line)
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
-    unquoted = F.transform(as_written, _unquote)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+    separated = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1")
+    unquoted = F.substr(F.regexp_replace(separated, _QUOTED_TEXT, "$1$2"), F.lit(2))
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
 def header_names(line: ColumnOrName) -> Column:
@@ -55,9 +60,3 @@ def plain_decimal(text: ColumnOrName, number_type: str) -> Column:
 def whole_number(text: ColumnOrName) -> Column:
     """A plain decimal with its fraction cut off, so that ``3.0`` is month 3; else null."""
     return F.when(is_plain_decimal(text), F.substring_index(text, ".", 1).try_cast("int"))
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_PART, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_replace(field, _QUOTED_PART, "")
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

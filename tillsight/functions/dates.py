@@ -1,5 +1,7 @@
 """Sales days and the calendar classes that the reports group them by."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,6 +65,11 @@ def month_number(year: ColumnOrName = "year", month: ColumnOrName = "month") ->
     return as_column(year).cast("long") * 12 + as_column(month)
 
 
+def zoneless(moment: datetime) -> Column:
+    """A zoneless timestamp literal, where ``lit`` would apply the machine's time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def epoch_micros(moment: ColumnOrName) -> Column:
     """Microseconds since 1970 of a zoneless timestamp, whatever the session's time zone."""
     elapsed = as_column(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01'")

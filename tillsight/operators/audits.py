@@ -142,31 +142,30 @@ def keying_error_suspects(rows: DataFrame, min_factor: int) -> DataFrame:
     The usual amount is the mean of the outlet's other rows, so an error doesn't hide behind the
     mean that it raises.
     """
-    usual = rows.groupBy(*OUTLET).agg(
-        F.count("*").alias("records"),
-        *(fast_sum(rows, code).alias(f"{code}_sum") for code in PRODUCT_CODES),
-        *(F.count(code).alias(f"{code}_rows") for code in PRODUCT_CODES),
-    )
-
-    def suspicion(code: str) -> tuple[Column, Column]:
-        amount = F.col(code)
-        other_sum, other_rows = F.col(f"{code}_sum") - amount, F.col(f"{code}_rows") - 1
-        stands_out = (
-            (amount * other_rows >= other_sum * min_factor)
-            & (other_sum > 0)
-            & (other_rows >= MIN_ROWS_FOR_USUAL_AMOUNT)
-        )
-        return stands_out, F.struct(
-            F.lit(code.upper()).alias("product_code"),
-            amount.alias("amount"),
-            ratio(other_sum, other_rows).alias("usual_amount"),
-        )
 
+    def history(code: str) -> Column:
+        sales, count = fast_sum(rows, code), F.count(code)
+        # Just under the least amount that can stand out. Only the few above it are tested exactly.
+        screen = ratio(sales, count - 1 + min_factor) * (0.999 * min_factor)
+        figures = F.struct(sales.alias("sales"), count.alias("count"), screen.alias("screen"))
+        return figures.alias(f"{code}_history")
+
+    def candidate(code: str) -> tuple[Column, Column]:
+        amount, figures = F.col(code).alias("amount"), F.col(f"{code}_history").alias("history")
+        name = F.lit(code.upper()).alias("product_code")
+        return amount > figures["screen"], F.struct(name, amount, figures)
+
+    histories = rows.groupBy(*OUTLET).agg(F.count("*").alias("rows"), *map(history, PRODUCT_CODES))
+    amount = F.col("amount")
+    other_sales, other_rows = F.col("history.sales") - amount, F.col("history.count") - 1
     return (
-        salted_join(rows, usual, OUTLET, row_count="records")
-        .withColumn("suspect", _rows_where(*map(suspicion, PRODUCT_CODES)))
-        .where("suspect IS NOT NULL")
-        .select("line_id", *OUTLET, "datum", "suspect.*")
+        salted_join(rows, histories, OUTLET, row_count="rows")
+        .withColumn("candidate", _rows_where(*map(candidate, PRODUCT_CODES)))
+        .select("line_id", *OUTLET, "datum", "candidate.*")
+        .where((other_sales > 0) & (other_rows >= MIN_ROWS_FOR_USUAL_AMOUNT))
+        .where(amount * other_rows >= other_sales * min_factor)
+        .withColumn("usual_amount", ratio(other_sales, other_rows))
+        .drop("history")
         .distinct()
     )
 

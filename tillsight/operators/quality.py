@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import FILE, MIN_RECORDS, OUTLET, TOTAL, ZERO_SALES_WARNING_DAYS
+from tillsight.config import MIN_RECORDS, OUTLET, TOTAL, ZERO_SALES_WARNING_DAYS
 from tillsight.functions.columns import first_true
 from tillsight.functions.dates import parse_day
 from tillsight.functions.exact import rounded_ratio
@@ -63,16 +63,18 @@ def check_files(days: DataFrame, files: DataFrame) -> DataFrame:
     A file is a single value of a single row, so it is known to fit into one task. Its days are
     flagged by a window, which spares parsing the files again for the comparison with their mean.
     """
-    compared = days.withColumns(enrich.baseline_over(Window.partitionBy(*FILE)))
-    distinct_texts = F.size(F.collect_set(F.struct("datum")))
+    by_date_text = Window.partitionBy("file_id").orderBy("datum")
+    whole_file = by_date_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    text_number = F.dense_rank().over(by_date_text)
+    compared = days.withColumns({**enrich.baseline_over(whole_file), "text_number": text_number})
     measured = (
         enrich.flag_performance(compared)
         .withColumn("day", parse_day("datum"))
-        .groupBy(*FILE)
-        .agg(*row_checks(), *_sales_checks(days), _dates(distinct_texts))
+        .groupBy("file_id")
+        .agg(*row_checks(), *_sales_checks(days), _dates(F.max("text_number")))
     )
     counts = [*ROW_CHECKS, "duplicate_dates", "underperforming_days"]
-    runs = files.join(_unpack_dates(measured), list(FILE), "left").fillna(0, counts)
+    runs = files.join(_unpack_dates(measured), "file_id", "left").fillna(0, counts)
     return _with_average(_with_outcome(runs))
 
 

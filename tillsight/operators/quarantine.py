@@ -1,38 +1,23 @@
 """Choosing the rows to set aside, so that the others pass the critical checks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.config import OUTLET, TOTAL
 from tillsight.functions.columns import first_true
 from tillsight.operators.enrich import with_totals
 from tillsight.operators.skew import hot_keys, split_off_hot
-from tillsight.operators.versions import LOAD_ORDER
-
-_FINAL_SLICE = -1
+from tillsight.operators.versions import mark_latest
 
 
 def with_quarantine_reason(rows: DataFrame) -> DataFrame:
     """Add the critical check that each row would fail as ``reason``, null for rows to keep.
 
     Of the otherwise sound rows with one outlet and date text, one copy of the latest is kept.
-    For a hot outlet the choice takes two steps, first within each input partition and then among
-    these winners, so that no number of copies ends up in a single task.
     """
     own_fault = first_true({"null_dates": F.isnull("datum"), "negative_sales": F.col(TOTAL) < 0})
     judged = with_totals(rows).select(*rows.columns, own_fault.alias("reason"))
-    ordinary, hot = split_off_hot(judged, hot_keys(rows, OUTLET))
-    hot_marked = (
-        hot.withColumn("slice", F.spark_partition_id())
-        .transform(_mark_duplicates, "slice")
-        .withColumn("slice", F.when(F.isnull("reason"), _FINAL_SLICE).otherwise(F.col("slice")))
-        .transform(_mark_duplicates, "slice")
-        .drop("slice")
-    )
-    return _mark_duplicates(ordinary).unionByName(hot_marked).select(*judged.columns)
-
-
-def _mark_duplicates(rows: DataFrame, *within: str) -> DataFrame:
-    rivals = Window.partitionBy(*OUTLET, "datum", "reason", *within)
-    place = F.row_number().over(rivals.orderBy(*map(F.desc, LOAD_ORDER)))
-    return rows.withColumn("reason", F.coalesce("reason", F.when(place > 1, "duplicate_dates")))
+    rivals = (*OUTLET, "datum", "reason")
+    marked = mark_latest(split_off_hot(judged, hot_keys(rows, OUTLET)), rivals)
+    reason = F.coalesce("reason", F.when(~F.col("is_latest"), "duplicate_dates"))
+    return marked.select(*rows.columns, reason.alias("reason"))

@@ -6,15 +6,27 @@ rows is both, so hot keys are found and salted here.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK_SETTING = "spark.tillsight.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 1_000_000
+# A key with more rows than this is hot. An outlet that sends each day once needs a century for it.
+HOT_KEY_ROWS_SETTING = "spark.tillsight.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 50_000
 # Bounds the broadcast list of hot keys to a few megabytes. A key that doesn't make the list has at
 # most a hundred-thousandth of the rows, and is processed whole like any ordinary key.
 MAX_HOT_KEYS = 100_000
+# A join cuts a hot key into this many slices, and into more if they would exceed this many rows.
+MIN_SLICES = 16
+MAX_SLICE_ROWS = 2_000_000
+
+
+class Split(NamedTuple):
+    """The rows of the keys that fit into one task, and the rows of the hot keys."""
+
+    ordinary: DataFrame
+    hot: DataFrame
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,14 +34,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The list is broadcast in joins. If it turns out empty, Spark drops what depends on it.
     """
-    counts = rows.groupBy(*keys).agg(_slices(rows, F.count("*")).alias("slices"))
-    return _hottest(counts, keys)
+    return _hottest(_with_slices(rows.groupBy(*keys).count(), "count"), keys, "count")
 
 
-def split_off_hot(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, and the rows of the given :func:`hot_keys`."""
+def split_off_hot(rows: DataFrame, hot: DataFrame) -> Split:
+    """Separate the rows of the given :func:`hot_keys` from the others."""
     keys = [column for column in hot.columns if column != "slices"]
-    return rows.join(hot, keys, "anti"), rows.join(hot, keys, "semi")
+    return Split(rows.join(hot, keys, "anti"), rows.join(hot, keys, "semi"))
 
 
 def salted_join(
@@ -52,16 +63,17 @@ def salted_join(
         raise ValueError(f"A {how} join would repeat the facts of hot keys")
     keys = list(keys)
     if row_count:
+        # The join would add these filters to its own side only, and compute the facts twice.
         for key in keys:
             facts = facts.where(F.isnotnull(key))
-        sliced = facts.withColumn("slices", _slices(rows, F.col(row_count)))
-        hot = _hottest(sliced, keys)
+        sliced = _with_slices(facts, row_count)
+        hot = _hottest(sliced, keys, row_count)
     else:
         hot = hot_keys(rows, keys)
         sliced = facts.join(hot, keys, "left")
-    salts = F.greatest("slices", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("salt", F.spark_partition_id() % salts)
-    replicated = sliced.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    slices = F.coalesce("slices", F.lit(1))
+    salted = rows.join(hot, keys, "left").withColumn("salt", F.spark_partition_id() % slices)
+    replicated = sliced.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(replicated.drop("slices"), [*keys, "salt"], how).drop("salt", "slices")
 
 
@@ -75,13 +87,15 @@ def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
-def _slices(rows: DataFrame, row_count: Column) -> Column:
-    limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    return F.ceil(row_count / limit).cast("int")
+def _with_slices(counts: DataFrame, row_count: str) -> DataFrame:
+    threshold = int(counts.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    size = F.col(row_count)
+    slices = F.greatest(F.ceil(size / MAX_SLICE_ROWS).cast("int"), F.lit(MIN_SLICES))
+    return counts.withColumn("slices", F.when(size > threshold, slices).otherwise(1))
 
 
-def _hottest(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hottest(sliced: DataFrame, keys: Sequence[str], row_count: str) -> DataFrame:
     # Sorting on all columns keeps them from being pruned, so that Spark computes facts which are
     # also joined only once, and knows their size before it shuffles the rows.
-    largest_first = sliced.where("slices > 1").orderBy(F.desc("slices"), *sliced.columns)
+    largest_first = sliced.where("slices > 1").orderBy(F.desc(row_count), *sliced.columns)
     return F.broadcast(largest_first.limit(MAX_HOT_KEYS).select(*keys, "slices"))

@@ -158,22 +158,27 @@ def _as_numbers(amounts: Column) -> Column:
 def _record_texts(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each record's trimmed fields under their column names, which are looked up once per file."""
 
-    def index_of(name: Column | str) -> Column:
-        return F.array_position("header", name).cast("int") - 1
+    def indexes_of(names: Column) -> Column:
+        return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
 
-    other_headers = F.array_except("header", F.lit(list(HEADERS.values())))
+    known_headers = F.lit(list(HEADERS.values()))
+    other_headers = F.array_except("header", known_headers)
     headed = _lines_and_header(files, keep).withColumns(
         {
-            **{f"{column}_index": index_of(header) for column, header in HEADERS.items()},
-            "other_indexes": F.map_from_arrays(other_headers, F.transform(other_headers, index_of)),
+            "known_indexes": indexes_of(known_headers),
+            "other_indexes": F.map_from_arrays(other_headers, indexes_of(other_headers)),
             "header_size": F.size("header"),
         }
     )
+    known = (
+        csv_text.field_at("fields", F.get("known_indexes", place)).alias(column)
+        for place, column in enumerate(HEADERS)
+    )
     others = F.transform_values("other_indexes", lambda _, at: csv_text.field_at("fields", at))
     return _records(headed).select(
         *keep,
         "record_no",
-        *(csv_text.field_at("fields", f"{column}_index").alias(column) for column in HEADERS),
+        *known,
         (F.size("fields") == F.col("header_size")).alias("well_formed"),
         others.alias("extra_columns"),
     )

@@ -1,6 +1,6 @@
 """Reducing the copies and restatements of a sales day to one row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,12 +9,16 @@ from tillsight.config import OUTLET, PRODUCT_CODES
 from tillsight.functions.dates import format_day, parse_day, weekday_name_of
 from tillsight.functions.exact import fast_sum
 from tillsight.operators.enrich import with_totals
-from tillsight.operators.skew import hot_keys, split_off_hot
+from tillsight.operators.skew import Split, hot_keys, split_off_hot
 
 OUTLET_DAY = ("outlet_id", "day")
 # Of the lines for one day, the last in this order is the current one.
 LOAD_ORDER = ("loaded_at", "line_id")
 
+# Spark sorts fastest by the first key, and within a hot outlet only the day tells rows apart.
+_DAY_AND_OUTLET = ("day", "outlet_id")
+_FINAL_SLICE = -1
+
 
 def dated(rows: DataFrame) -> DataFrame:
     """The rows whose ``datum`` is a readable date, with that date as ``day``."""
@@ -39,26 +43,57 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def current_days(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per outlet and day of raw rows, with the given columns or totals of its latest."""
-    return latest_per_day(with_totals(dated(rows)), columns, hot_keys(rows, OUTLET))
+    # Rows are split first, so that each date is parsed on one side only.
+    ordinary, hot = split_off_hot(rows, hot_keys(rows, OUTLET))
+    return latest_per_day(Split(with_totals(dated(ordinary)), with_totals(dated(hot))), columns)
 
 
-def latest_per_day(days: DataFrame, columns: Sequence[str], hot_outlets: DataFrame) -> DataFrame:
+def latest_per_day(days: Split, columns: Sequence[str]) -> DataFrame:
     """The columns of each outlet day's latest row, partitioned by outlet and in date order.
 
     An outlet then has no more rows than the calendar has days, and windows along that calendar
     need no further shuffle. Only hot outlets take an extra one, to shed their repeats before
     their rows meet in one task.
     """
-    ordinary, hot = split_off_hot(days.select(*OUTLET_DAY, *LOAD_ORDER, *columns), hot_outlets)
+    ordinary, hot = (part.select(*OUTLET_DAY, *LOAD_ORDER, *columns) for part in days)
     next_day = F.lead("day").over(Window.partitionBy(*OUTLET).orderBy("day", *LOAD_ORDER))
     return (
-        ordinary.unionByName(last_per_key(hot, OUTLET_DAY, LOAD_ORDER))
+        ordinary.unionByName(last_per_key(hot, _DAY_AND_OUTLET, LOAD_ORDER))
         .withColumn("next_day", next_day)
         .where("next_day IS DISTINCT FROM day")
         .select(*OUTLET_DAY, *columns)
     )
 
 
+def mark_latest(rows: Split, keys: Sequence[str]) -> DataFrame:
+    """Keep all rows and add ``is_latest``, which holds for one copy of each key's latest line."""
+
+    def mark(part: DataFrame, group: Sequence[str]) -> DataFrame:
+        latest_first = Window.partitionBy(*group).orderBy(*map(F.desc, LOAD_ORDER))
+        return part.withColumn("is_latest", F.row_number().over(latest_first) == 1)
+
+    return _mark_in_slices(rows, keys, mark)
+
+
+def line_history(days: Split, copy_order: str) -> DataFrame:
+    """The lines of each outlet day, with ``is_latest`` on the current one.
+
+    Of the copies of a line, the first by ``copy_order`` stays. A superseded line of a hot outlet
+    may stay once for each slice, so such lines are to be counted by their id.
+    """
+
+    def mark(part: DataFrame, group: Sequence[str]) -> DataFrame:
+        latest_first = Window.partitionBy(*group).orderBy(*map(F.desc, LOAD_ORDER), copy_order)
+        return (
+            part.withColumn("successor", F.lag("line_id").over(latest_first))
+            .where("successor IS DISTINCT FROM line_id")
+            .withColumn("is_latest", F.isnull("successor"))
+            .drop("successor")
+        )
+
+    return _mark_in_slices(days, _DAY_AND_OUTLET, mark)
+
+
 def consolidate_days(rows: DataFrame) -> DataFrame:
     """One raw row per day for the whole portfolio, with each amount summed over all rows.
 
@@ -74,5 +109,21 @@ def consolidate_days(rows: DataFrame) -> DataFrame:
     )
 
 
+def _mark_in_slices(
+    rows: Split, keys: Sequence[str], mark: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
+    """Let ``mark`` find each key's latest row without bringing a hot key into one task.
+
+    Hot rows first compete within their input partition, and then only these winners meet.
+    """
+    sliced_keys = [*keys, "slice"]
+    heats = mark(rows.hot.withColumn("slice", F.spark_partition_id()), sliced_keys)
+    next_slice = F.when(F.col("is_latest"), _FINAL_SLICE).otherwise(F.col("slice"))
+    final = mark(heats.withColumn("slice", next_slice), sliced_keys)
+    has_won = F.col("is_latest") & (F.col("slice") == _FINAL_SLICE)
+    hot = final.withColumn("is_latest", has_won).drop("slice")
+    return mark(rows.ordinary, keys).unionByName(hot)
+
+
 def _sum_amounts(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(*(fast_sum(rows, code).alias(code) for code in PRODUCT_CODES))

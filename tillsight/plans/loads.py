@@ -1,8 +1,8 @@
 """Keeping stored tables up to date as late and restated rows are loaded.
 
 :func:`upsert_days`, :func:`refresh_months` and :func:`backfill_year` each apply one load to a
-stored table. The jobs below them cut the input table into two loads at a ``cutoff``. A load is
-known by its id and applied once, so rows that arrive later need a load of their own.
+stored table. The jobs below them start such a table from the rows loaded before a ``cutoff``, and
+then bring it up to date. Run again with the same ``output_dir``, they take in what is new.
 """
 
 from datetime import datetime
@@ -11,59 +11,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.config import OUTLET, TOTAL
-from tillsight.functions.dates import period_of
-from tillsight.functions.exact import as_doubles, fast_sum, rounded_sum
+from tillsight.functions.dates import period_of, zoneless
+from tillsight.functions.exact import as_doubles, fast_sum
 from tillsight.operators.enrich import with_totals
 from tillsight.operators.periods import HAS_MONTH, with_mom_growth
-from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, dated, last_per_key
+from tillsight.operators.skew import hot_keys, split_off_hot
+from tillsight.operators.versions import OUTLET_DAY, dated, line_history
 from tillsight.plans.inputs import raw_rows
-from tillsight.sources.load_log import LOAD, PERIOD, log_load
 from tillsight.sources.storage import child, read_stored, work_folder, write_table
 from tillsight.sources.versioned import VersionedTable
 
 
 def upsert_days(load: DataFrame, load_id: str, output_dir: str) -> DataFrame:
-    """Merge raw rows into ``current_days``, which holds each outlet day's latest row; return it.
+    """Merge raw rows into ``current_days`` by outlet and day; return :func:`read_current_days`.
 
-    ``versions`` counts a day's distinct lines, and ``first_load`` and ``last_load`` number the
-    loads that brought any. Only the quarters that the load has days in are rewritten.
+    A line that is superseded stays in the table with ``is_latest`` turned off, so that it is known
+    when it is delivered again. Only the quarters that the load has days in are rewritten.
     """
-    quarter = period_of("day")
-    table = VersionedTable(load.sparkSession, child(output_dir, "current_days"), quarter)
-    if table.has(load_id):
-        return table.read()
-    arriving = dated(load)
-    lines = arriving.select(*OUTLET_DAY, "line_id")
-    logged = log_load(lines, child(output_dir, "seen_lines"), table.version(), quarter)
-    tallies = (
-        logged.history()
-        .where(F.col(PERIOD).isin(logged.periods))
+    spark = load.sparkSession
+    table = _current_days_table(spark, output_dir)
+    if not table.has(load_id):
+        # Each spelling of a date is parsed once to find the quarters.
+        touched = table.touched_by(dated(load.select("datum").distinct()))
+        lines = table.with_stored(dated(load).withColumn("load", F.lit(table.version())), touched)
+        hot_outlets = hot_keys(table.with_stored(load.select(*OUTLET), touched), OUTLET)
+        table.replace(load_id, line_history(split_off_hot(lines, hot_outlets), "load"), touched)
+    return read_current_days(spark, output_dir)
+
+
+def read_current_days(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each stored outlet day's latest row.
+
+    ``versions`` counts the day's distinct lines, and ``first_load`` and ``last_load`` number the
+    loads that brought a new one.
+    """
+    lines = _current_days_table(spark, output_dir).read()
+    restated = (
+        lines.where("NOT is_latest")
         .groupBy(*OUTLET_DAY)
         .agg(
             F.count_distinct("line_id").alias("versions"),
-            F.min(LOAD).alias("first_load"),
-            F.max(LOAD).alias("last_load"),
+            F.min("load").alias("first_load"),
+            F.max("load").alias("last_load"),
         )
     )
-    winners = last_per_key(table.with_stored(arriving, logged.periods), OUTLET_DAY, LOAD_ORDER)
-    table.replace(load_id, winners.join(tallies, list(OUTLET_DAY)), logged.periods)
-    return table.read()
+    days = lines.where("is_latest").join(restated, list(OUTLET_DAY), "left")
+    return days.withColumns(
+        {
+            "versions": F.zeroifnull("versions") + 1,
+            "first_load": F.least("first_load", "load"),
+            "last_load": F.greatest("last_load", "load"),
+        }
+    ).drop("load", "is_latest")
 
 
 def refresh_months(load: DataFrame, load_id: str, output_dir: str) -> DataFrame:
     """Add raw rows to ``outlet_months``, the monthly sales and growth per outlet; return it.
 
     The table keeps each month's unrounded sum, so it equals a full recompute without reading the
-    rows of earlier loads. ``last_load`` numbers the last load that had rows in a month.
+    rows of earlier loads. ``loaded_at`` is the latest time of loading among a month's rows.
     """
-    table = VersionedTable(load.sparkSession, child(output_dir, "outlet_months"))
+    table = _outlet_months_table(load.sparkSession, output_dir)
     changes = with_totals(load.where(HAS_MONTH)).select(
         *OUTLET,
         F.col("sale_year").alias("year"),
         F.col("sale_month").alias("month"),
         F.col(TOTAL).alias("exact_sales"),
         F.lit(1).alias("trading_days"),
-        F.lit(table.version()).alias("last_load"),
+        "loaded_at",
     )
     table.merge(load_id, changes, _add_up_months)
     return table.read()
@@ -96,16 +111,17 @@ def latest_day_upsert(
     whether the merge kept, inserted or updated it.
     """
     output_dir = output_dir or work_folder(spark, "current-days")
-    for load_id, load in _two_loads(raw_rows(spark, data_dir), cutoff):
-        days = upsert_days(load, load_id, output_dir)
+    table = _current_days_table(spark, output_dir)
+    for load_id, load in _pending_loads(raw_rows(spark, data_dir), cutoff, table).items():
+        upsert_days(load, load_id, output_dir)
+    days = with_totals(read_current_days(spark, output_dir))
     change = (
         F.when(F.col("last_load") == 0, "kept")
         .when(F.col("first_load") > 0, "inserted")
         .otherwise("updated")
     )
-    return as_doubles(
-        with_totals(days).select(*OUTLET_DAY, "line_id", TOTAL, "versions", change.alias("change"))
-    )
+    shown = days.select(*OUTLET_DAY, "line_id", TOTAL, "versions", change.alias("change"))
+    return as_doubles(shown)
 
 
 def incremental_monthly_refresh(
@@ -116,14 +132,15 @@ def incremental_monthly_refresh(
 ) -> DataFrame:
     """Store monthly sales of the rows loaded before the cutoff, then add the rows loaded since.
 
-    Returns the refreshed months, and whether the second load ``touched`` each. The growth of an
+    Returns the refreshed months, and whether the later rows ``touched`` each. The growth of an
     untouched month changes too if the month before it does.
     """
     output_dir = output_dir or work_folder(spark, "outlet-months")
-    for load_id, load in _two_loads(raw_rows(spark, data_dir), cutoff):
-        months = refresh_months(load, load_id, output_dir)
-    marked = months.withColumn("touched", F.col("last_load") > 0)
-    return as_doubles(marked.drop("exact_sales", "last_load"))
+    table = _outlet_months_table(spark, output_dir)
+    for load_id, load in _pending_loads(raw_rows(spark, data_dir), cutoff, table).items():
+        refresh_months(load, load_id, output_dir)
+    marked = table.read().withColumn("touched", F.col("loaded_at") >= zoneless(cutoff))
+    return as_doubles(marked.drop("exact_sales", "loaded_at"))
 
 
 def year_backfill(
@@ -145,9 +162,9 @@ def year_backfill(
 
     before = VersionedTable(spark, child(output_dir, "first_load_counts"))
     if not before.version():
-        (load_id, first_load), _ = _two_loads(rows, cutoff)
+        first_load = rows.where(F.col("loaded_at") < zoneless(cutoff))
         stored = write_table(first_load, table_path, ["sale_year"])
-        before.replace(load_id, stored.groupBy(*outlet_year).agg(F.count("*").alias("rows_before")))
+        before.replace("first", stored.groupBy(*outlet_year).agg(F.count("*").alias("rows_before")))
 
     days = with_totals(backfill_year(rows, year, table_path))
     after = days.groupBy(*outlet_year).agg(
@@ -162,21 +179,40 @@ def year_backfill(
     )
 
 
+def _current_days_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    path = child(output_dir, "current_days")
+    return VersionedTable(spark, path, period_of("day"), rebalance=False)
+
+
+def _outlet_months_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    return VersionedTable(spark, child(output_dir, "outlet_months"))
+
+
 def _add_up_months(parts: DataFrame) -> DataFrame:
+    # The stored type would otherwise widen with every load.
+    exact_type = f"decimal(38, {parts.schema['exact_sales'].dataType.scale})"
+    exact_sales = F.sum("exact_sales").cast(exact_type)
     months = parts.groupBy(*OUTLET, "year", "month").agg(
-        rounded_sum("exact_sales").alias("monthly_sales"),
+        F.round(exact_sales, 2).alias("monthly_sales"),
         F.sum("trading_days").alias("trading_days"),
-        F.sum("exact_sales").cast("decimal(28,3)").alias("exact_sales"),
-        F.max("last_load").alias("last_load"),
+        exact_sales.alias("exact_sales"),
+        F.max("loaded_at").alias("loaded_at"),
     )
     return with_mom_growth(months, OUTLET)
 
 
-def _two_loads(rows: DataFrame, cutoff: datetime) -> list[tuple[str, DataFrame]]:
-    """The rows loaded before the cutoff and those loaded since, each with a load id."""
-    is_earlier = F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-    stamp = f"{cutoff:%Y%m%dT%H%M%S}"
-    return [
-        (f"before-{stamp}", rows.where(is_earlier)),
-        (f"since-{stamp}", rows.where(~is_earlier)),
-    ]
+def _pending_loads(
+    rows: DataFrame, cutoff: datetime, table: VersionedTable
+) -> dict[str, DataFrame]:
+    """The loads that the table lacks, by id and in order.
+
+    A new table gets the rows from before the cutoff and then the others. One that exists gets the
+    rows loaded after the latest that it has seen.
+    """
+    loaded_at = F.col("loaded_at")
+    if not table.version():
+        is_earlier = loaded_at < zoneless(cutoff)
+        return {"load-0": rows.where(is_earlier), "load-1": rows.where(~is_earlier)}
+    (seen_until,) = table.read().agg(F.max(loaded_at)).first()
+    unseen = rows.where(loaded_at > zoneless(seen_until)) if seen_until else rows
+    return {} if unseen.isEmpty() else {f"load-{table.version()}": unseen}

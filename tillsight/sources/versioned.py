@@ -33,13 +33,24 @@ class _Manifest:
 
 
 class VersionedTable:
-    """A table at ``path``, which its writer may divide by an integer expression of its columns."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
+    """A table at ``path``, which its writer may divide by an integer expression of its columns.
+
+    Rows are shuffled by that expression before they are written, which keeps the files few. Turn
+    ``rebalance`` off where the tasks hold enough rows anyway to fill a file for each partition.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Column | None = None,
+        rebalance: bool = True,
+    ):
         self._spark = spark
         self._path = path
         self._manifests = storage.child(path, "versions")
         self._partition_by = partition_by
+        self._rebalance = rebalance
 
     def version(self) -> int:
         """How many loads have been applied, which is also the number of the next load."""
@@ -96,9 +107,17 @@ class VersionedTable:
 
         ``combine`` must return at least the columns of ``changes``.
         """
-        touched = self._touched_by(changes)
+        touched = self.touched_by(changes)
         self.replace(load_id, combine(self.with_stored(changes, touched)), touched)
 
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """The stored partitions that the rows belong to."""
+        stored = self.partitions()
+        if not stored or self._partition_by is None:
+            return stored
+        wanted = {row[0] for row in rows.select(self._partition_by).distinct().collect()}
+        return sorted(wanted.intersection(stored))
+
     def with_stored(self, rows: DataFrame, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows, together with the same columns of any that are stored in the partitions."""
         return self.read(partitions).select(*rows.columns).union(rows) if self.version() else rows
@@ -110,19 +129,14 @@ class VersionedTable:
         ever_used = {folder for name in names for folder in self._read_manifest(name).folders}
         return [storage.child(self._path, old) for old in sorted(ever_used - set(current.folders))]
 
-    def _touched_by(self, rows: DataFrame) -> list[int]:
-        stored = self.partitions()
-        if not stored or self._partition_by is None:
-            return stored
-        return [row[0] for row in rows.select(self._partition_by).distinct().collect()]
-
     def _write(self, rows: DataFrame, folder: str) -> dict[str, int]:
         path = storage.child(self._path, folder)
         if self._partition_by is None:
             rows.write.parquet(path)
             return {folder: 0}
-        # Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        divided = rows.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
+        divided = rows.withColumn(_PARTITION, self._partition_by)
+        if self._rebalance:
+            divided = divided.hint("rebalance", _PARTITION)
         divided.write.partitionBy(_PARTITION).parquet(path)
         names = storage.list_names(self._spark, path, f"{_PARTITION}=*")
         return {storage.child(folder, name): int(name.partition("=")[2]) for name in names}

@@ -10,7 +10,7 @@ from tillsight.functions.exact import as_doubles
 from tillsight.operators import periods, quality
 from tillsight.operators.day_series import quarter_alerts
 from tillsight.operators.enrich import with_totals
-from tillsight.operators.skew import hot_keys, salted_join
+from tillsight.operators.skew import hot_keys, salted_join, split_off_hot
 from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, dated, latest_per_day
 from tillsight.sources.load_log import PERIOD, log_load, new_lines
 from tillsight.sources.storage import child
@@ -114,8 +114,8 @@ def _update_alerts(days: DataFrame, load_id: str, output_dir: str) -> None:
     evidence = batch.history().where(F.col(PERIOD).isin(judged | baseline_years))
 
     def judge(rows: DataFrame) -> DataFrame:
-        alerts = quarter_alerts(latest_per_day(rows, [TOTAL], hot_keys(evidence, OUTLET)))
-        return alerts.where(F.col("year").isin(judged))
+        current = latest_per_day(split_off_hot(rows, hot_keys(evidence, OUTLET)), [TOTAL])
+        return quarter_alerts(current).where(F.col("year").isin(judged))
 
     if table.version():
         outlets = batch.rows.select(*OUTLET).distinct()
