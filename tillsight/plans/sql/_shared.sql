@@ -18,8 +18,10 @@ WITH sales AS NOT MATERIALIZED (
                 ELSE 'Respiratory' END AS dominant_therapy,
            CASE WHEN sale_month BETWEEN 1 AND 3 THEN 'Q1' WHEN sale_month BETWEEN 4 AND 6 THEN 'Q2'
                 WHEN sale_month BETWEEN 7 AND 9 THEN 'Q3' ELSE 'Q4' END AS quarter,
-           CASE WHEN weekday_name IN ('Saturday', 'Sunday') THEN 'Weekend' ELSE 'Weekday' END AS day_type,
-           CASE WHEN regexp_full_match(datum, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND datum NOT LIKE '%/0000'
+           CASE WHEN weekday_name IN ('Saturday', 'Sunday') THEN 'Weekend' ELSE 'Weekday' END
+               AS day_type,
+           CASE WHEN regexp_full_match(datum, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                    AND datum NOT LIKE '%/0000'
                 THEN try_strptime(datum, '%m/%d/%Y')::DATE END AS day
     FROM daily_sales
 ),
@@ -41,15 +43,18 @@ code_sales AS NOT MATERIALIZED (
 ),
 flagged AS (
     SELECT *,
-           coalesce(5::HUGEINT * total * count(total) OVER () < 4 * sum(total) OVER (), false) AS bad,
-           coalesce(5::HUGEINT * total * count(total) OVER outlet < 4 * sum(total) OVER outlet, false) AS bad_for_outlet
+           coalesce(5::HUGEINT * total * count(total) OVER () < 4 * sum(total) OVER (), false)
+               AS bad,
+           coalesce(5::HUGEINT * total * count(total) OVER outlet < 4 * sum(total) OVER outlet,
+                    false) AS bad_for_outlet
     FROM sales
     WINDOW outlet AS (PARTITION BY outlet_id)
 ),
 current_days AS (
     SELECT * FROM sales
     WHERE day IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY outlet_id, day ORDER BY loaded_at DESC, line_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY outlet_id, day ORDER BY loaded_at DESC, line_id DESC) = 1
 ),
 outlet_checks AS (
     SELECT outlet_id,
@@ -75,7 +80,8 @@ outlet_years AS (
                 FROM sales WHERE year IS NOT NULL GROUP BY ALL))
 ),
 outlet_quarters AS (
-    SELECT outlet_id, year, quarter, count(*) AS total_days, count(*) FILTER (bad_for_outlet) AS bad_days,
+    SELECT outlet_id, year, quarter, count(*) AS total_days,
+           count(*) FILTER (bad_for_outlet) AS bad_days,
            round(1000 * bad_days / total_days)::BIGINT AS permille
     FROM flagged WHERE year IS NOT NULL GROUP BY outlet_id, year, quarter
 ),
@@ -94,7 +100,8 @@ shown_years AS (
 file_lines AS (
     SELECT file_id, generate_subscripts(lines, 1) - 1 AS record_no, unnest(lines) AS line
     FROM (SELECT file_id,
-                 [line FOR line IN regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n')
+                 [line FOR line IN regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''),
+                                                         '\r?\n')
                   IF line <> ''] AS lines
           FROM sales_files)
 ),
@@ -112,7 +119,8 @@ file_records AS (
            nullif(fields[list_position(header, 'datum')], '') AS datum,
            nullif(fields[list_position(header, 'weekday name')], '') AS weekday_name,
            [nullif(regexp_extract(fields[list_position(header, name)], '^-?[0-9]+(\.[0-9]+)?$'), '')
-            FOR name IN ['m01ab', 'm01ae', 'n02ba', 'n02be', 'n05b', 'n05c', 'r03', 'r06', 'year', 'month']] AS numbers,
+            FOR name IN ['m01ab', 'm01ae', 'n02ba', 'n02be', 'n05b', 'n05c', 'r03', 'r06', 'year',
+                         'month']] AS numbers,
            try_cast(numbers[1:8] AS DECIMAL(30, 12)[]) AS amounts,
            CASE WHEN list_count(amounts) = 8 THEN list_sum(amounts) END AS total,
            try_cast(split_part(numbers[9], '.', 1) AS INTEGER) AS year,
@@ -123,7 +131,8 @@ file_records AS (
 ),
 file_checks AS (
     SELECT outlet_id, file_id, uploaded_at, count(record_no) AS total_records, sum(total) AS sales,
-           CASE WHEN count(datum) < total_records THEN 'null_dates' WHEN min(total) < 0 THEN 'negative_sales'
+           CASE WHEN count(datum) < total_records THEN 'null_dates'
+                WHEN min(total) < 0 THEN 'negative_sales'
                 WHEN count(DISTINCT datum) < total_records THEN 'duplicate_dates'
                 WHEN total_records < 100 THEN 'too_few_records' ELSE 'passed' END AS outcome
     FROM sales_files LEFT JOIN file_records USING (file_id)
@@ -136,12 +145,14 @@ event_records AS (
            record.s3.object.key AS escaped_key, record.s3.object.size AS size_bytes,
            starts_with(record.event_name, 'ObjectCreated:') AS created,
            CASE WHEN escaped_key = '' THEN '' ELSE array_to_string(
-               [CASE WHEN len(piece) > 1 THEN coalesce(try(url_decode(piece)), chr(65533)) ELSE piece END
+               [CASE WHEN len(piece) > 1 THEN coalesce(try(url_decode(piece)), chr(65533))
+                     ELSE piece END
                 FOR piece IN regexp_extract_all(replace(escaped_key, '+', ' '),
                     '(?is)%(?:C[2-9A-F]|D[0-9A-F])%[89AB][0-9A-F]'
                     || '|%(?:E0%[AB]|E[1-9ABCEF]%[89AB]|ED%[89])[0-9A-F](?:%[89AB][0-9A-F])?'
                     || '|%(?:F0%[9AB]|F[1-3]%[89AB]|F4%8)[0-9A-F](?:%[89AB][0-9A-F]){0,2}'
                     || '|%[0-9A-F]{2}|.')], '') END AS file_key
-    FROM (SELECT message_id, received_at, generate_subscripts(records, 1) AS position, unnest(records) AS record
+    FROM (SELECT message_id, received_at, generate_subscripts(records, 1) AS position,
+                 unnest(records) AS record
           FROM upload_events)
 )

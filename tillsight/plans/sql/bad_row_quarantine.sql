@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT *, CASE WHEN datum IS NULL THEN 'null_dates' WHEN total < 0 THEN 'negative_sales' END AS reason FROM sales
+    SELECT *, CASE WHEN datum IS NULL THEN 'null_dates' WHEN total < 0 THEN 'negative_sales' END
+               AS reason FROM sales
 )
 SELECT line_id, outlet_id, datum, reason FROM judged WHERE reason IS NOT NULL
 UNION ALL

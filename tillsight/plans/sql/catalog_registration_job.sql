@@ -6,7 +6,8 @@ SELECT 'quality_reports' AS table_name, 9 * count(*) AS row_count, count(*) AS o
        NULL::DOUBLE AS total_sales
 FROM outlet_checks
 UNION ALL
-SELECT 'daily_enriched', coalesce(sum(days), 0)::BIGINT, count(DISTINCT outlet_id), sum(total) / 1000 FROM months
+SELECT 'daily_enriched', coalesce(sum(days), 0)::BIGINT, count(DISTINCT outlet_id),
+       sum(total) / 1000 FROM months
 UNION ALL
 SELECT unnest(['monthly_summary', 'mom_trends']), count(*), count(DISTINCT outlet_id),
        sum(round(total / 10)::HUGEINT) / 100

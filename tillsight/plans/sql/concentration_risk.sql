@@ -1,4 +1,5 @@
-SELECT outlet_id, year, first(therapy ORDER BY sold DESC, therapy) AS top_therapy, max(sold) / 1000 AS top_revenue,
+SELECT outlet_id, year, first(therapy ORDER BY sold DESC, therapy) AS top_therapy,
+       max(sold) / 1000 AS top_revenue,
        sum(sold) / 1000 AS total_revenue, round(1000 * max(sold) / sum(sold)) / 10 AS top_share_pct,
        2 * max(sold) > sum(sold) AS at_risk
 FROM (SELECT outlet_id, year, therapy, coalesce(sum(amount), 0) AS sold

@@ -1,11 +1,13 @@
 WITH cells AS (
-    SELECT file_id, record_no, generate_subscripts(fields, 1)::INTEGER AS position, unnest(fields) AS field
+    SELECT file_id, record_no, generate_subscripts(fields, 1)::INTEGER AS position,
+           unnest(fields) AS field
     FROM file_fields
 ), counted AS (
     SELECT file_id, position, lower(min(field) FILTER (record_no = 0)) AS column_name,
            count(*) FILTER (record_no > 0 AND field <> '') AS filled,
            count(*) FILTER (record_no > 0 AND regexp_full_match(field, '-?[0-9]+')) AS whole,
-           count(*) FILTER (record_no > 0 AND regexp_full_match(field, '-?[0-9]+\.[0-9]+')) AS fractional
+           count(*) FILTER (record_no > 0 AND regexp_full_match(field, '-?[0-9]+\.[0-9]+'))
+               AS fractional
     FROM cells GROUP BY ALL
 )
 SELECT file_id, position, column_name,

@@ -14,7 +14,8 @@ WITH checks AS (
     FROM flagged
 )
 SELECT check_name, result,
-       CASE WHEN check_name IN ('null_dates', 'negative_sales', 'duplicate_dates') THEN if(result = '0', 'PASS', 'FAIL')
+       CASE WHEN check_name IN ('null_dates', 'negative_sales', 'duplicate_dates')
+                THEN if(result = '0', 'PASS', 'FAIL')
             WHEN check_name = 'zero_sales_days' THEN if(result::BIGINT < 10, 'PASS', 'WARN')
             ELSE 'INFO' END AS status,
        outcome

@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT file_id, outlet_id, lag(file_id) OVER (PARTITION BY outlet_id ORDER BY uploaded_at, file_id) AS prev_file_id
+    SELECT file_id, outlet_id,
+           lag(file_id) OVER (PARTITION BY outlet_id ORDER BY uploaded_at, file_id) AS prev_file_id
     FROM sales_files QUALIFY prev_file_id IS NOT NULL
 ), days AS (
     SELECT file_id, datum, amounts FROM file_records WHERE datum IS NOT NULL
@@ -7,7 +8,8 @@ WITH pairs AS (
 ), compared AS (
     SELECT file_id, later.amounts AS later_amounts, earlier.amounts AS earlier_amounts
     FROM days AS later
-    FULL JOIN (SELECT pairs.file_id, datum, amounts FROM pairs JOIN days ON days.file_id = prev_file_id) AS earlier
+    FULL JOIN (SELECT pairs.file_id, datum, amounts FROM pairs
+               JOIN days ON days.file_id = prev_file_id) AS earlier
     USING (file_id, datum)
 )
 SELECT file_id, outlet_id, prev_file_id,

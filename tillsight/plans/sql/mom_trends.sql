@@ -1,6 +1,8 @@
 WITH months AS (
-    SELECT year, month, quarter, round(sum(total) / 10)::HUGEINT AS cents, cents / 100 AS monthly_sales,
-           round(sum(COLUMNS(['anti_inflammatory', 'analgesics', 'cns_drugs', 'respiratory'])) / 10)::HUGEINT / 100,
+    SELECT year, month, quarter, round(sum(total) / 10)::HUGEINT AS cents,
+           cents / 100 AS monthly_sales,
+           round(sum(COLUMNS(['anti_inflammatory', 'analgesics', 'cns_drugs', 'respiratory']))
+                     / 10)::HUGEINT / 100,
            count(*) AS trading_days
     FROM sales WHERE year IS NOT NULL AND month BETWEEN 1 AND 12 GROUP BY year, month, quarter
 )

@@ -6,4 +6,5 @@ WITH means AS (
 SELECT chain_id, year, outlet_id, chain_name, outlet_name, days, avg_daily_sales,
        (rank() OVER (PARTITION BY chain_id, year ORDER BY avg_daily_sales DESC))::INTEGER AS rank,
        count(*) OVER (PARTITION BY chain_id, year) AS ranked_outlets
-FROM means LEFT JOIN chains USING (chain_id) LEFT JOIN (SELECT outlet_id, outlet_name FROM outlets) USING (outlet_id)
+FROM means LEFT JOIN chains USING (chain_id)
+LEFT JOIN (SELECT outlet_id, outlet_name FROM outlets) USING (outlet_id)

@@ -7,7 +7,8 @@ WITH days AS (
            (100 * round(sum(total), 2))::HUGEINT AS cents, count(*) AS trading_days
     FROM days GROUP BY ALL
 )
-SELECT year, month, quarter, cents / 100 AS monthly_sales, trading_days, prev_cents / 100 AS prev_month_sales,
+SELECT year, month, quarter, cents / 100 AS monthly_sales, trading_days,
+       prev_cents / 100 AS prev_month_sales,
        round(10000 * (cents - prev_cents) / nullif(prev_cents, 0))::HUGEINT / 100 AS mom_growth_pct,
        CASE WHEN mom_growth_pct < 0 THEN 'Declining' WHEN mom_growth_pct >= 10 THEN 'Strong Growth'
             ELSE 'Stable' END AS mom_trend

@@ -1,4 +1,5 @@
-SELECT ['region_chain', 'region', 'chain', 'portfolio'][grouping(region_name, sales.chain_id) + 1] AS level,
+SELECT ['region_chain', 'region', 'chain', 'portfolio'][grouping(region_name, sales.chain_id) + 1]
+           AS level,
        year, region_name, sales.chain_id, count(DISTINCT outlet_id) AS outlets, count(*) AS days,
        round(sum(total) / 10)::HUGEINT / 100 AS sales
 FROM sales LEFT JOIN outlets USING (outlet_id)
