@@ -35,7 +35,11 @@ _COLUMNS = {
         "csv_text": _TEXT,
     },
     "upload_events": {"message_id": _ID, "received_at": _MOMENT, "records": pa.list_(_RECORD)},
-    "dashboard_filters": {"filter_id": _ID, "outlet_id": _ID, "selected_years": pa.list_(pa.int32())},
+    "dashboard_filters": {
+        "filter_id": _ID,
+        "outlet_id": _ID,
+        "selected_years": pa.list_(pa.int32()),
+    },
     "outlets": {"outlet_id": _ID, "outlet_name": _TEXT, "chain_id": _ID, "region_name": _TEXT},
     "chains": {"chain_id": _ID, "chain_name": _TEXT},
     "therapy_map": {"product_code": _TEXT, "therapy": _TEXT},
@@ -47,14 +51,15 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema(_COLUMNS[name]))
 
 
-def write_tables(folder: Path, **tables: list[dict]) -> str:
+def write_tables(folder: Path, parts: int = 3, **tables: list[dict]) -> str:
     """Add rows to the tables of a data folder, in several files each if they are many."""
     for name, rows in tables.items():
         table = Path(folder) / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        files = 3 if len(rows) > 20 else 1
+        files = parts if len(rows) > 20 else 1
         for part in range(files):
-            pq.write_table(arrow_table(name, rows[part::files]), table / f"{uuid.uuid4().hex}.parquet")
+            file = table / f"{uuid.uuid4().hex}.parquet"
+            pq.write_table(arrow_table(name, rows[part::files]), file)
     return str(folder)
 
 
@@ -84,7 +89,9 @@ def sale(day: date, total: object = 10, outlet_id: int = 1, **columns: object) -
     return row | {code: Decimal(str(row[code])) for code in PRODUCT_CODES if row[code] is not None}
 
 
-def history(length: int, total: object = 10, first: date = date(2023, 1, 1), **columns) -> list[dict]:
+def history(
+    length: int, total: object = 10, first: date = date(2023, 1, 1), **columns
+) -> list[dict]:
     """Sound rows for consecutive days."""
     return [sale(day, total, **columns) for day in calendar(first, length)]
 
@@ -98,7 +105,9 @@ def csv_history(length: int, total: object = 10, first: date = date(2023, 1, 1))
     return "\n".join([HEADER, *records]) + "\n"
 
 
-def upload(file_id: int, outlet_id: int, csv_text: str, uploaded_at: datetime | None = None) -> dict:
+def upload(
+    file_id: int, outlet_id: int, csv_text: str, uploaded_at: datetime | None = None
+) -> dict:
     """A stored file, by default uploaded in the order of the ids."""
     return {
         "file_id": file_id,

@@ -43,10 +43,11 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, f"list of {field.type.value_type}" if pa.types.is_list(field.type) else str(field.type))
-        for field in table.schema
-    ]
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
+def _type_name(kind: pa.DataType) -> str:
+    return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
 
 
 def _order(row: tuple) -> tuple:

@@ -9,18 +9,31 @@ from tillsight.operators.skew import HOT_KEY_ROWS_SETTING
 from tillsight.session import build_session
 from tillsight.sources import storage
 
+# Takes small tables down the paths of large ones: hot keys are salted and joins shuffle.
+AS_ON_A_CLUSTER = {HOT_KEY_ROWS_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def start_session(tmp_path_factory):
+    """Returns the running session, or starts one with the given further settings."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("tests", "local[*]", settings)
+
+    def start(further: dict[str, str] | None = None):
+        # A task gets a second attempt, as on a cluster.
+        return build_session("tests", "local[*,2]", settings | (further or {}))
+
+    return start
+
+
+@pytest.fixture(scope="module")
+def spark(start_session):
+    return start_session()
 
 
 @pytest.fixture(scope="session")
@@ -58,8 +71,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Takes small tables down the paths of large ones: hot keys are salted and joins shuffle."""
-    configure({HOT_KEY_ROWS_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure(AS_ON_A_CLUSTER)
 
 
 @pytest.fixture

@@ -26,10 +26,16 @@ _FAULTS = {
     "r06": [None, "250.125"],
 }
 _AMOUNTS = [0, 0, 1, 1, 2, 3, "0.005", "2.5", "7.333"]
+_DELAYS = [0, 0, 1, 7, 30, 31, 200, -2]
 _CSV_FAULTS = [
     *("", " ", "n/a", '"3,5"', " 4.5 ", '" 2 "', "-", "1e3", ".5", "5.", "+1", "１", "\t1", "-0"),
     *("3.0", "007", "0.0005", "2147483648", '""', '"a ""b"", c"', 'a""b'),
 ]
+_EVENT_NAMES = ["ObjectCreated:Put"] * 9 + ["ObjectCreated:Copy", "ObjectRemoved:Delete", None]
+_FOLDERS = [
+    *["raw/One+1/"] * 4,
+    *("raw/Two+2/", "raw/Two%202/", "raw//", "raw/", "RAW/a/", "raw%2Fb/"),
+]
 _KEY_ENDINGS = [
     *("a.csv", "b+c.csv", "a%2Bb.csv", "100%+final.csv", "half%2", "bad%E2%82.csv", "%e5%ba%97"),
     *("twice%2520coded", "%ED%A0%80", "%C0%AF%FF", "é%C3", "%F0%9F%93", "deep/er.csv", "", "%%41"),
@@ -51,8 +57,13 @@ def tables() -> dict[str, list[dict]]:
             for number, outlet in enumerate([1] * 70 + sorted([*range(2, 21)] * len(years)))
         ],
         "outlets": [
-            {"outlet_id": n, "outlet_name": f"Outlet {n}", "chain_id": 3, "region_name": regions[n % 5]}
-            for n in range(1, 15)
+            {
+                "outlet_id": outlet,
+                "outlet_name": f"Outlet {outlet}",
+                "chain_id": 3,
+                "region_name": regions[outlet % 5],
+            }
+            for outlet in range(1, 15)
         ],
         "chains": [{"chain_id": 1, "chain_name": "First"}, {"chain_id": 2, "chain_name": None}],
         "therapy_map": [
@@ -68,12 +79,13 @@ def _daily_sales(chance: random.Random) -> list[dict]:
         rows = []
         for day in calendar(first, length):
             slump = (day.year + outlet) % 2 and day.month in (4, 5, 6, 12)
-            columns = {code: chance.choice(_AMOUNTS[:5] if slump else _AMOUNTS) for code in PRODUCT_CODES}
+            amounts = _AMOUNTS[:5] if slump else _AMOUNTS
+            columns = {code: chance.choice(amounts) for code in PRODUCT_CODES}
             for column, values in _FAULTS.items():
                 if chance.random() < fault_rate:
                     columns[column] = chance.choice(values)
             row = sale(day, outlet_id=outlet, **(columns | fixed))
-            row["loaded_at"] += timedelta(days=chance.choice([0, 0, 1, 7, 30, 31, 200, -2]), hours=1)
+            row["loaded_at"] += timedelta(days=chance.choice(_DELAYS), hours=1)
             if chance.random() > fault_rate:
                 rows.append(row)
         return rows
@@ -102,14 +114,16 @@ def _daily_sales(chance: random.Random) -> list[dict]:
         sale(date(2023, 5, 2), outlet_id=16, datum="12/31/9999"),
         *history(2, outlet_id=17, datum=None),
     ]
-    rows += chance.choices([row for row in rows if row["outlet_id"] in (1, 3)], k=100) + [rows[500]] * 300
+    rows += chance.choices([row for row in rows if row["outlet_id"] in (1, 3)], k=100)
+    rows += [rows[500]] * 300
     chance.shuffle(rows)
     return rows
 
 
 def _sales_files(chance: random.Random) -> list[dict]:
     def dirty_file() -> str:
-        sound = csv_history(chance.choice([60, 100, 110, 130]), chance.choice([1, "1.0", 2]), date(2022, 11, 1))
+        length, total = chance.choice([60, 100, 110, 130]), chance.choice([1, "1.0", 2])
+        sound = csv_history(length, total, date(2022, 11, 1))
         header, *records = (line.split(",") for line in sound.splitlines())
         for fields in records:
             if chance.random() < 0.2:
@@ -117,24 +131,32 @@ def _sales_files(chance: random.Random) -> list[dict]:
             if chance.random() < 0.004:
                 fields[:2] = chance.choice([("", "1"), ("11/1/2022", "5"), (fields[0], "-9")])
         order = chance.sample(range(12), 12) if chance.random() < 0.3 else range(12)
-        header = [chance.choice([name, f" {name.upper()} ", f'"{name.lower()}"']) for name in header]
+        spellings = ([name, f" {name.upper()} ", f'"{name.lower()}"'] for name in header)
+        header = list(map(chance.choice, spellings))
         lines = [",".join(fields[position] for position in order) for fields in (header, *records)]
         lines[0] += chance.choice(["", "", ",Note", ",datum", ",,Note,Note"])
         lines[5] += ',"late, ""recounted""",surplus'
         lines.insert(chance.randrange(len(lines)), "")
         ending = chance.choice(["\n", "\r\n"])
-        return chance.choice(["", "\N{BYTE ORDER MARK}"]) + ending.join(lines) + chance.choice(["", ending])
+        start = chance.choice(["", "\N{BYTE ORDER MARK}"])
+        return start + ending.join(lines) + chance.choice(["", ending])
 
     texts = [dirty_file() for _ in range(45)]
     moments = [datetime(2024, 3, 10, 1, 50) + timedelta(minutes=20 * step) for step in range(9)]
     owners = [1, 1, 1, 2, 3, 4, 5, 6, 7]
-    files = [upload(n, chance.choice(owners), text, chance.choice(moments)) for n, text in enumerate(texts)]
+    files = [
+        upload(number, chance.choice(owners), text, chance.choice(moments))
+        for number, text in enumerate(texts)
+    ]
     special = [
         *("", "\r\n\n", HEADER, f"{HEADER}\n \n1/1/2023,1", csv_history(120).replace(",", ";")),
-        *(csv_history(2001), csv_history(120).replace("R06", "Other"), csv_history(120, "0.000000001")),
+        csv_history(2001),
+        csv_history(120).replace("R06", "Other"),
+        csv_history(120, "0.000000001"),
     ]
     for number, text in enumerate(special):
-        files += [upload(100 + number, 10 + number, csv_history(100)), upload(200 + number, 10 + number, text)]
+        files.append(upload(100 + number, 10 + number, csv_history(100)))
+        files.append(upload(200 + number, 10 + number, text))
     chance.shuffle(files)
     return files
 
@@ -148,13 +170,13 @@ def _upload_events(chance: random.Random, files: list[dict]) -> list[dict]:
     # Uploads crowd around a year end, a quarter end and a change to summer time.
     crowded = [datetime(2024, 1, 1), datetime(2024, 4, 1), datetime(2024, 3, 10, 2, 30)]
     for _ in range(500):
-        folder = chance.choice(["raw/One+1/"] * 4 + ["raw/Two+2/", "raw/Two%202/", "raw//", "raw/", "RAW/a/", "raw%2Fb/"])
-        offset = timedelta(minutes=5 * chance.randint(-20, 20), microseconds=chance.choice([0, 0, 1]))
+        folder, minutes = chance.choice(_FOLDERS), 5 * chance.randint(-20, 20)
+        offset = timedelta(minutes=minutes, microseconds=chance.choice([0, 0, 1]))
         records.append(
             record(
                 chance.choice([folder + chance.choice(_KEY_ENDINGS)] * 20 + [None, ""]),
                 chance.choice([chance.choice(crowded) + offset] * 20 + [None]),
-                chance.choice(["ObjectCreated:Put"] * 9 + ["ObjectCreated:Copy", "ObjectRemoved:Delete", None]),
+                chance.choice(_EVENT_NAMES),
                 chance.choice(["lake"] * 9 + ["other", None]),
                 chance.choice([1, 2, None]),
             )
@@ -163,6 +185,8 @@ def _upload_events(chance: random.Random, files: list[dict]) -> list[dict]:
     chance.shuffle(records)
     lists = [None, [], [records[0]] * 2]
     while records:
-        lists.append([records.pop() for _ in range(min(len(records), chance.choice([1, 1, 1, 2, 3])))])
-    received = (datetime(2024, 3, 9) + timedelta(microseconds=chance.randrange(10**12)) for _ in lists)
+        size = min(len(records), chance.choice([1, 1, 1, 2, 3]))
+        lists.append([records.pop() for _ in range(size)])
+    earliest = datetime(2024, 3, 9)
+    received = (earliest + timedelta(microseconds=chance.randrange(10**12)) for _ in lists)
     return list(map(message, lists, received))

@@ -1,22 +1,39 @@
 """Every query with a fixed result equals its independent statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.conftest import AS_ON_A_CLUSTER
 from tillsight.expected_results import expected_sql
 from tillsight.jobs import JOBS
 
-pytestmark = pytest.mark.parametrize("name", expected_sql())
+# The data folders to compare on, each with the settings for it.
+SCENARIOS = {
+    "sample_dir": {},
+    "messy_dir": AS_ON_A_CLUSTER | {"spark.sql.session.timeZone": "America/Los_Angeles"},
+    "empty_dir": {},
+}
 
 
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(request, spark):
+    """Runs a scenario's selected comparisons side by side, as one alone leaves most cores idle."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for key, value in SCENARIOS[request.param].items():
+        session.conf.set(key, str(value))
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](session, data_dir), name, data_dir)
 
-def test_on_messy_tables_with_hot_keys(spark, messy_dir, as_on_a_cluster, configure, name):
-    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    assert_matches_sql(JOBS[name](spark, messy_dir), name, messy_dir)
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("name", expected_sql())
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -21,12 +21,29 @@ def test_help_lists_every_job(capsys):
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, data_dir, tmp_path):
     saved = str(tmp_path / "result")
-    assert main(["quarter_year_pivot", data_dir, "--years", "2023", "2030", "--save-to", saved]) == 0
+    options = ["--years", "2023", "2030", "--save-to", saved]
+    assert main(["quarter_year_pivot", data_dir, *options]) == 0
     assert [row.asDict() for row in spark.read.parquet(saved).collect()] == [
         {"chain_id": 1, "quarter": "Q1", "y2023": 30, "y2030": None}
     ]
 
 
 def test_a_failed_gate_shows_the_report_and_fails_the_command(data_dir, tmp_path, capsys):
-    assert main(["daily_etl_job", data_dir, "--output-dir", str(tmp_path / "output")]) == GATE_FAILED
+    output = str(tmp_path / "output")
+    assert main(["daily_etl_job", data_dir, "--output-dir", output]) == GATE_FAILED
     assert "too_few_records" in capsys.readouterr().out
+
+
+def test_sql_runs_on_the_tables_that_a_job_has_written(data_dir, tmp_path, capsys, caplog):
+    output = str(tmp_path / "output")
+    assert main(["outlet_etl_job", data_dir, "--output-dir", output]) == GATE_FAILED
+    statement = "SELECT concat(outcome, ' in ', outlet_id) FROM run_outcomes"
+    assert main(["sql", output, statement]) == 0
+    assert "too_few_records in 1" in capsys.readouterr().out
+    assert "Table daily_enriched" in caplog.text
+
+
+@pytest.mark.parametrize("option", [["--factor", "most"], ["--conf", "no.value"]])
+def test_an_unreadable_option_is_a_usage_error(option):
+    with pytest.raises(SystemExit, match="2"):
+        main(["underperformance", "anywhere", *option])

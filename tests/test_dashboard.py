@@ -1,7 +1,6 @@
 """Report files, the portfolio dashboard that loads them, and the executive summary."""
 
 from datetime import date
-from decimal import Decimal
 
 import pytest
 
@@ -44,7 +43,9 @@ def test_exports_quote_values_leave_nulls_bare_and_are_sorted(exports):
 
 def test_an_export_replaces_the_earlier_one_and_survives_the_round_trip(spark, tmp_path):
     schema = "check_name STRING, result STRING, status STRING"
-    for rows in ([("a", "1", "INFO"), ("b", "2", "INFO")], [('say "hi", \\ twice ', None, "PASS")], []):
+    plain = [("a", "1", "INFO"), ("b", "2", "INFO")]
+    awkward = [('say "hi", \\ twice ', None, "PASS")]
+    for rows in (plain, awkward, []):
         export_report(spark.createDataFrame(rows, schema), str(tmp_path), "quality")
         assert load_report(spark, str(tmp_path), "quality").collect() == rows
 
@@ -58,7 +59,10 @@ def test_panels_follow_the_year_selection_but_the_quality_report_does_not(spark,
     assert panels["worst_months"] == [(1, "2023", "Mar", "₹1,100.00", "📉 -72.5%")]
     assert [row["Quarter"] for row in panels["worst_quarters"]] == ["2023 Q1", "2023 Q2"]
     assert sorted(panels["quarter_year_pivot"]) == [("Q1", 1100), ("Q2", 2100)]
-    assert sorted(panels["day_types"]) == [("Weekday", 1100, 1100, 1100), ("Weekend", 1050, 1100, 1100)]
+    assert sorted(panels["day_types"]) == [
+        ("Weekday", 1100, 1100, 1100),
+        ("Weekend", 1050, 1100, 1100),
+    ]
     assert ("total_records", "5", "INFO", "blue") in panels["quality_checks"]
     assert panels["check_tally"] == [(4, 0, 0)]
 
@@ -69,6 +73,15 @@ def test_selecting_no_year_empties_the_panels(spark, exports):
     assert panels["quarter_year_pivot"].isEmpty() and panels["yoy_table"].isEmpty()
 
 
+def test_a_cached_dashboard_serves_several_selections_and_then_lets_go(spark, exports):
+    with PortfolioDashboard(spark, str(exports)).cached() as board:
+        for year in (2022, 2023):
+            assert board.showing([year]).headline_figures().first().peak_year == year
+        assert board.report("yoy_growth").count() == 2
+        assert board.report("yoy_growth").storageLevel.useMemory
+    assert not board.report("yoy_growth").storageLevel.useMemory
+
+
 def test_missing_reports_are_logged_and_odd_headers_are_understood(spark, tmp_path, caplog):
     for name, text in {
         "yoy_growth": " Annual_Sales ,YEAR,prev_year,yoy_growth_pct\n5.5,2020,,\n",
@@ -90,7 +103,8 @@ def test_a_quality_report_without_a_status_column_is_shown_as_it_is(spark):
 
 
 def test_executive_summary_states_the_findings(spark, tmp_path):
-    rows = [sale(day, 20 if day.month > 9 else 10, n02ba=5) for day in calendar(date(2022, 1, 1), 375)]
+    days = calendar(date(2022, 1, 1), 375)
+    rows = [sale(day, 20 if day.month > 9 else 10, n02ba=5) for day in days]
     rows += [sale(date(2022, 1, 1), None, chain_id=None, outlet_id=2)]
     summaries = executive_summary_text(spark, write_tables(tmp_path, daily_sales=rows))
     assert {row.chain_id: row.summary for row in summaries.collect()} == {
@@ -103,7 +117,8 @@ def test_executive_summary_states_the_findings(spark, tmp_path):
 
 
 def test_executive_summary_cites_the_figures_of_the_reports(spark, messy_dir):
-    growth = "round(1000 * (cents - lag(cents) OVER series) / nullif(lag(cents) OVER series, 0)) / 10"
+    previous = "lag(cents) OVER series"
+    growth = f"round(1000 * (cents - {previous}) / nullif({previous}, 0)) / 10"
     expected = select(
         messy_dir,
         f"""WITH years AS (
@@ -121,5 +136,6 @@ def test_executive_summary_cites_the_figures_of_the_reports(spark, messy_dir):
                    min(month_pct) FILTER (month_pct < 0)
             FROM (FROM years UNION ALL BY NAME FROM months) GROUP BY chain_id""",
     )
-    cited = executive_summary_text(spark, messy_dir).select("chain_id", "crisis_years", "worst_month_pct")
+    summaries = executive_summary_text(spark, messy_dir)
+    cited = summaries.select("chain_id", "crisis_years", "worst_month_pct")
     assert_same_rows(cited.collect(), expected)

@@ -4,6 +4,7 @@ import bisect
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import select
 from tillsight.operators.estimates import reporting_outlets
@@ -22,7 +23,8 @@ def test_quantiles_are_totals_near_the_wanted_rank(spark, data_dir):
         "SELECT chain_id, year, list(total / 1000 ORDER BY total) FROM sales "
         "WHERE total IS NOT NULL GROUP BY ALL",
     )
-    result = {row[:2]: row for row in estimates.approx_daily_sales_quantiles(spark, data_dir).collect()}
+    rows = estimates.approx_daily_sales_quantiles(spark, data_dir).collect()
+    result = {row[:2]: row for row in rows}
     assert len(result) == len(groups)
     for chain, year, totals in groups:
         _, _, days, *quantiles = result[chain, year]
@@ -36,11 +38,13 @@ def test_quantiles_are_totals_near_the_wanted_rank(spark, data_dir):
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     groups = select(
         data_dir,
-        """SELECT year, month, count(*), count(DISTINCT outlet_id), count(DISTINCT (outlet_id, datum))
+        """SELECT year, month, count(*),
+                  count(DISTINCT outlet_id), count(DISTINCT (outlet_id, datum))
            FROM sales WHERE datum IS NOT NULL AND year IS NOT NULL AND month BETWEEN 1 AND 12
            GROUP BY ROLLUP (year, month) HAVING count(*) > 0""",
     )
-    result = {row[:2]: row for row in estimates.approx_reporting_outlets(spark, data_dir).collect()}
+    rows = estimates.approx_reporting_outlets(spark, data_dir).collect()
+    result = {row[:2]: row for row in rows}
     assert len(result) == len(groups)
     for year, month, rows, *distinct in groups:
         assert result[year, month].row_count == rows
@@ -48,7 +52,7 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_distinct_counts_ignore_repeats_and_row_order(spark, sample_dir):
-    rows = raw_rows(spark, sample_dir).selectExpr("outlet_id", "datum", "sale_year", "1 AS sale_month")
+    rows = raw_rows(spark, sample_dir).withColumn("sale_month", F.lit(1))
     once = reporting_outlets(rows.coalesce(1)).drop("row_count")
     twice = reporting_outlets(rows.union(rows).repartition(5)).drop("row_count")
     assert set(once.collect()) == set(twice.collect())

@@ -28,7 +28,9 @@ def stored(spark, *path):
         ([], "too_few_records"),
     ],
 )
-def test_the_gate_names_the_first_failure_after_writing_the_report(spark, tmp_path, faults, outcome):
+def test_the_gate_names_the_first_failure_after_writing_the_report(
+    spark, tmp_path, faults, outcome
+):
     data = write_tables(tmp_path / "data", daily_sales=history(50) + faults)
     report = etl.daily_etl_job(spark, data, str(tmp_path)).collect()
     assert {row.outcome for row in report} == {outcome}
@@ -53,14 +55,17 @@ def test_a_failed_run_replaces_the_report_but_not_the_processed_tables(spark, tm
     assert [files_below(tmp_path / table) for table in PROCESSED] == published
 
 
-def test_a_rerun_drops_outlets_that_now_fail_even_under_dynamic_overwrite(spark, tmp_path, configure):
+def test_a_rerun_drops_outlets_that_now_fail_even_under_dynamic_overwrite(
+    spark, tmp_path, configure
+):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     rows = history(100) + history(100, 1000, date(2020, 1, 1), outlet_id=2)
     data = write_tables(tmp_path / "data", daily_sales=rows)
 
     def daily_table():
         etl.catalog_registration_job(spark, data, str(tmp_path / "it's out"), database="rerun")
-        return set(spark.sql("SELECT outlet_id, performance_flag FROM rerun.daily_enriched").collect())
+        flags = spark.sql("SELECT outlet_id, performance_flag FROM rerun.daily_enriched")
+        return set(flags.collect())
 
     assert daily_table() == {(1, "On Track"), (2, "On Track")}
     write_tables(tmp_path / "data", daily_sales=[sale(LATER, -1, outlet_id=2)])
@@ -72,14 +77,22 @@ def test_a_rerun_drops_outlets_that_now_fail_even_under_dynamic_overwrite(spark,
 
 def test_csv_job_on_a_folder_takes_the_newest_file_and_keeps_extra_columns(spark, tmp_path):
     noted = csv_history(100).replace("Name\n", "Name,Note\n").replace("day\n", 'day,"a, b"\n')
-    texts = {"A 1/old.csv": csv_history(200), "A 1/new.csv": noted, "B 2/old.csv": noted, "B 2/new.csv": "\n"}
+    texts = {
+        "A 1/old.csv": csv_history(200),
+        "A 1/new.csv": noted,
+        "B 2/old.csv": noted,
+        "B 2/new.csv": "\n",
+    }
     for second, (name, text) in enumerate(texts.items(), start=1_700_000_000):
         file = tmp_path / "raw" / name
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text(text)
         os.utime(file, (second, second))
     result = uploads.csv_etl_job(spark, str(tmp_path / "raw"), str(tmp_path)).drop("file_id")
-    assert set(result.collect()) == {(1, 100, "passed", 100, 1000), (2, 0, "too_few_records", 0, None)}
+    assert set(result.collect()) == {
+        (1, 100, "passed", 100, 1000),
+        (2, 0, "too_few_records", 0, None),
+    }
     assert stored(spark, tmp_path, "daily_enriched").first().extra_columns == {"note": "a, b"}
     assert stored(spark, tmp_path, "quality_reports").count() == 18
 
@@ -92,7 +105,8 @@ def test_csv_job_refuses_a_folder_without_input(spark, tmp_path):
 def test_a_message_gets_one_run_request_however_often_the_trigger_runs(spark, tmp_path):
     def requests_after(*keys):
         messages = [message([record(key, datetime(2024, 1, 1))]) for key in keys]
-        uploads.upload_trigger_job(spark, write_tables(tmp_path / "data", upload_events=messages), str(tmp_path))
+        data = write_tables(tmp_path / "data", upload_events=messages)
+        uploads.upload_trigger_job(spark, data, str(tmp_path))
         return stored(spark, tmp_path, "run_requests").collect()
 
     first = requests_after("raw/a+b.csv", "processed/c.csv")
@@ -103,7 +117,9 @@ def test_a_message_gets_one_run_request_however_often_the_trigger_runs(spark, tm
     assert sorted(requests_after()) == sorted(second)
 
 
-def test_quarantine_splits_the_input_and_its_clean_table_passes(spark, messy_dir, tmp_path, as_on_a_cluster):
+def test_quarantine_splits_the_input_and_its_clean_table_passes(
+    spark, messy_dir, tmp_path, as_on_a_cluster
+):
     bad_row_quarantine(spark, messy_dir, str(tmp_path))
     rows = read_table(spark, messy_dir, "daily_sales")
     clean, quarantined = (

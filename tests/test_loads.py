@@ -32,7 +32,9 @@ def test_upsert_ignores_replays_redeliveries_and_older_lines(load, tmp_path):
     assert merge("third", older, restated) == [(restated["line_id"], None, 3)]
 
 
-def test_a_stop_during_the_upsert_leaves_the_old_table_readable(spark, load, tmp_path, stop_before_commit):
+def test_a_stop_during_the_upsert_leaves_the_old_table_readable(
+    spark, load, tmp_path, stop_before_commit
+):
     before = loads.upsert_days(load(sale(DAY, 5)), "first", str(tmp_path)).collect()
     second = load(sale(DAY, 6))
     stop_before_commit("current_days")

@@ -10,10 +10,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import history, sale, write_tables
+from tests.building import calendar, history, sale, write_tables
 from tests.comparing import assert_same_rows, select
-from tillsight.models.forecast import backtest
-from tillsight.models.risk import underperformance_risk
+from tillsight.models.forecast import backtest, outlook
+from tillsight.models.risk import coming_week_risk, underperformance_risk
 from tillsight.operators.skew import HOT_KEY_ROWS_SETTING
 from tillsight.operators.versions import dated
 from tillsight.plans import estimates
@@ -24,7 +24,9 @@ MODELS = [
     estimates.seasonal_index_fit,
     estimates.outlet_mix_segments,
     estimates.monthly_demand_forecast,
+    estimates.demand_outlook,
     estimates.underperformance_risk_model,
+    estimates.week_ahead_risk,
 ]
 
 
@@ -39,14 +41,18 @@ def tripled_from(rows, first_day):
     return dated(rows).withColumn("n02be", tripled).drop("day")
 
 
+def known_before(rows, first_day):
+    return dated(rows).where(F.col("day") < first_day).drop("day")
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_no_rows_give_no_result(spark, empty_dir, model):
     assert model(spark, empty_dir).collect() == []
 
 
 def trimmed_by_brute_force(data_dir):
-    outlets = select(data_dir, "SELECT outlet_id, list(total) FROM sales WHERE total IS NOT NULL GROUP BY ALL")
-    for outlet, totals in outlets:
+    query = "SELECT outlet_id, list(total) FROM sales WHERE total IS NOT NULL GROUP BY ALL"
+    for outlet, totals in select(data_dir, query):
         passes = [totals]
         while len(passes) < 2 or passes[-1] != passes[-2]:
             mean = Fraction(sum(passes[-1]), len(passes[-1]))
@@ -67,10 +73,11 @@ def test_robust_baseline_of_hot_outlets_equals_brute_force(spark, messy_dir, as_
     assert_same_rows(result, list(trimmed_by_brute_force(messy_dir)))
 
 
-@pytest.mark.parametrize("rows_per_task", [2, 1000])
-def test_a_total_exactly_three_deviations_out_is_kept(spark, tmp_path, configure, rows_per_task):
-    configure({HOT_KEY_ROWS_SETTING: rows_per_task})
-    rows = history(9, "0.1") + history(1, "0.7") + history(10, "0.1", outlet_id=2) + history(1, "0.7", outlet_id=2)
+@pytest.mark.parametrize("hot_key_rows", [2, 1000])
+def test_a_total_exactly_three_deviations_out_is_kept(spark, tmp_path, configure, hot_key_rows):
+    configure({HOT_KEY_ROWS_SETTING: hot_key_rows})
+    rows = history(9, "0.1") + history(1, "0.7")
+    rows += history(10, "0.1", outlet_id=2) + history(1, "0.7", outlet_id=2)
     result = estimates.robust_baseline(spark, write_tables(tmp_path, daily_sales=rows))
     assert sorted(row[:4] for row in result.collect()) == [(1, 10, 10, 0), (2, 11, 10, 1)]
 
@@ -86,7 +93,8 @@ def test_seasonal_indexes_equal_alternating_fitting(spark, data_dir):
     assert result.keys() == set(zip(cells.therapy, cells.month))
     for therapy, area in cells.groupby("therapy"):
         days, sales = (
-            area.pivot_table(column, "outlet", "month", fill_value=0).to_numpy() for column in ("days", "sales")
+            area.pivot_table(column, "outlet", "month", fill_value=0).to_numpy()
+            for column in ("days", "sales")
         )
         counted, index = np.array([result[therapy, month] for month in range(1, 13)]).T
         levels = sales.sum(axis=1) / (days @ index)
@@ -171,6 +179,28 @@ def test_forecast_beats_the_plain_mean_without_seeing_the_future(spark, sample_d
     assert [row.forecast for row in other_future] == [row.forecast for row in result]
 
 
+def test_the_outlook_gives_the_tested_forecasts_before_their_months_begin(spark, data_dir):
+    rows, start = raw_rows(spark, data_dir), date(2025, 1, 1)
+    coming = outlook(known_before(rows, start), start, 2).collect()
+    tested = {row[:3]: row.forecast for row in backtest(rows, 2025, 2).collect()}
+    given = {(row.outlet_id, row.therapy, row.month): row.forecast for row in coming}
+    shared = tested.keys() & given.keys()
+    assert len(given) == len(coming) and len(shared) > 0.9 * len(tested)
+    assert all(given[key] == pytest.approx(tested[key]) for key in shared)
+    assert all(row.monthly_demand == row.forecast * {1: 31, 2: 28}[row.month] for row in coming)
+
+
+def test_closed_and_new_outlets_get_no_predictions(spark, tmp_path):
+    rows = history(365) + history(200, outlet_id=2)
+    rows += history(60, first=date(2023, 11, 2), outlet_id=3)
+    data_dir, start = write_tables(tmp_path, daily_sales=rows), date(2024, 1, 1)
+    months = estimates.demand_outlook(spark, data_dir, start, 13).where("forecast > 0").collect()
+    assert {(row.outlet_id, round(row.forecast, 9)) for row in months} == {(1, 10)}
+    assert (len(months), max(row[2:4] for row in months)) == (13, (2025, 1))
+    week = estimates.week_ahead_risk(spark, data_dir, start).collect()
+    assert sorted(row[:2] for row in week) == [(1, day) for day in calendar(start, 7)]
+
+
 def test_risk_covers_the_held_out_days(spark, data_dir):
     expected = select(
         data_dir,
@@ -195,3 +225,13 @@ def test_risk_ranks_bad_days_higher_from_week_old_totals(spark, sample_dir):
     altered = sorted(underperformance_risk(tripled_from(rows, change), first_day).collect())
     differs = result.risk != [row.risk for row in altered]
     assert result.day[differs].min() == change + timedelta(days=7)
+
+
+def test_the_coming_week_gets_the_tested_risks_before_it_begins(spark, data_dir):
+    rows, first_day = raw_rows(spark, data_dir), date(2025, 1, 1)
+    week = coming_week_risk(known_before(rows, first_day), first_day).collect()
+    tested = underperformance_risk(rows, first_day).where("day < '2025-01-08'").collect()
+    given = {row[:2]: row.risk for row in week}
+    shared = [row for row in tested if row[:2] in given]
+    assert len(given) == len(week) and len(shared) > 0.9 * len(tested)
+    assert all(given[row[:2]] == pytest.approx(row.risk) for row in shared)

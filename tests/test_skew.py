@@ -1,11 +1,14 @@
 """Hot keys are spread over tasks without changing any result."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.ranks import medians, with_rank
-from tillsight.operators.skew import HOT_KEY_ROWS_SETTING, salted_join
+from tillsight.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, salted_join, split_off_hot
+from tillsight.operators.versions import line_history, mark_latest
 
 
 @pytest.fixture
@@ -33,6 +36,41 @@ def test_joins_that_would_repeat_facts_are_refused(rows):
         salted_join(rows, rows, ["key"], "full")
 
 
+@pytest.fixture
+def restated_days(spark, as_on_a_cluster, configure):
+    """Outlet 0 has a third of the rows, all for one day: six copies each of 500 lines."""
+    configure({HOT_KEY_ROWS_SETTING: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    days = spark.range(9000, numPartitions=30).selectExpr(
+        "id % 1500 AS line_id",
+        "if(id % 3 = 0, 0, id % 500 + 1) AS outlet_id",
+        "DATE '2023-01-01' AS day",
+        "id % 5 AS loaded_at",
+        "id DIV 1500 AS copy",
+    )
+    return split_off_hot(days, hot_keys(days, ["outlet_id"]))
+
+
+def latest_lines(days):
+    in_order = sorted(days, key=lambda day: (day.loaded_at, day.line_id))
+    return sorted({day.outlet_id: day.line_id for day in in_order}.values())
+
+
+def test_marking_the_latest_lines_keeps_all_rows_and_spreads_a_hot_day(restated_days):
+    marked = mark_latest(restated_days, ["outlet_id", "day"])
+    days = marked.withColumn("task", F.spark_partition_id()).collect()
+    assert len(days) == 9000
+    assert sorted(day.line_id for day in days if day.is_latest) == latest_lines(days)
+    assert max(Counter(day.task for day in days if day.outlet_id == 0).values()) < 1000
+
+
+def test_the_line_history_has_every_line_and_the_first_copy_of_the_latest(restated_days):
+    days = line_history(restated_days, "copy").collect()
+    latest = latest_lines(days)
+    current = sorted((day.line_id, day.copy) for day in days if day.is_latest)
+    assert current == [(line_id, 0) for line_id in latest]
+    assert {day.line_id for day in days if not day.is_latest} == set(range(1500)) - set(latest)
+
+
 @pytest.fixture
 def amounts(spark):
     """Groups of odd and even sizes, with tied values across several bands on both sides of 0."""
@@ -43,7 +81,8 @@ def amounts(spark):
 
 def test_ranks_equal_those_of_a_single_window(amounts):
     group = Window.partitionBy("key")
-    expected = amounts.select("*", F.rank().over(group.orderBy(F.desc("amount"))), F.count("*").over(group))
+    rank = F.rank().over(group.orderBy(F.desc("amount")))
+    expected = amounts.select("*", rank, F.count("*").over(group))
     assert sorted(with_rank(amounts, ["key"], "amount").collect()) == sorted(expected.collect())
 
 

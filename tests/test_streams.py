@@ -73,13 +73,13 @@ def test_a_late_baseline_raises_an_alert_and_a_restatement_withdraws_it(spark, t
 
 
 def test_late_uploads_join_and_extend_bursts_across_a_quarter_end(spark, tmp_path):
-    midnight = datetime(2024, 4, 1)
+    midnight, minute = datetime(2024, 4, 1), timedelta(minutes=1)
 
     def bursts_after(*minutes):
-        messages = [message([record("raw/a/x", midnight + timedelta(minutes=m))]) for m in minutes]
+        messages = [message([record("raw/a/x", midnight + m * minute)]) for m in minutes]
         data = write_tables(tmp_path / "data", upload_events=messages)
         bursts = stream_upload_bursts(spark, data, str(tmp_path / "output")).collect()
-        return {((row.first_upload - midnight) // timedelta(minutes=1), row.uploads) for row in bursts}
+        return {((row.first_upload - midnight) // minute, row.uploads) for row in bursts}
 
     assert bursts_after(-100, -15, -8, 12) == {(-100, 1), (-15, 2), (12, 1)}
     assert bursts_after(2) == {(-100, 1), (-15, 4)}
@@ -90,12 +90,26 @@ def test_late_uploads_join_and_extend_bursts_across_a_quarter_end(spark, tmp_pat
 
 def test_a_batch_leaves_the_files_of_other_quarters_in_use(spark, tmp_path):
     def files_after(event_time):
-        data = write_tables(tmp_path / "data", upload_events=[message([record("raw/a/x", event_time)])])
+        messages = [message([record("raw/a/x", event_time)])]
+        data = write_tables(tmp_path / "data", upload_events=messages)
         return set(stream_arrival_dedup(spark, data, str(tmp_path / "output")).inputFiles())
 
     assert files_after(datetime(2024, 1, 5)) < files_after(datetime(2024, 7, 5))
 
 
+def test_a_file_counts_even_if_it_keeps_an_old_modification_time(spark, tmp_path):
+    def arrivals_after(key, modified):
+        known = files_below(tmp_path / "data")
+        messages = [message([record(key, datetime(2024, 1, 5))])]
+        data = write_tables(tmp_path / "data", upload_events=messages)
+        (file,) = files_below(tmp_path / "data").keys() - known.keys()
+        os.utime(file, (modified.timestamp(),) * 2)
+        return stream_arrival_dedup(spark, data, str(tmp_path / "output")).count()
+
+    assert arrivals_after("raw/a/x", datetime(2024, 6, 1)) == 1
+    assert arrivals_after("raw/a/y", datetime(2024, 1, 5)) == 2
+
+
 def test_only_a_newer_passing_file_replaces_published_rows(spark, tmp_path):
     output = str(tmp_path / "output")
 
@@ -104,7 +118,8 @@ def test_only_a_newer_passing_file_replaces_published_rows(spark, tmp_path):
         return {name: {row.file_id for row in table.collect()} for name, table in tables.items()}
 
     def files_after(*uploads):
-        upload_triggered_etl_stream(spark, write_tables(tmp_path / "data", sales_files=list(uploads)), output)
+        data = write_tables(tmp_path / "data", sales_files=list(uploads))
+        upload_triggered_etl_stream(spark, data, output)
         return current_files()
 
     def showing(report, published):
@@ -124,7 +139,8 @@ def test_watching_a_folder_of_csv_files(spark, tmp_path):
     folder.mkdir(parents=True)
 
     def run():
-        return upload_triggered_etl_stream(spark, str(tmp_path / "raw"), str(tmp_path / "output")).collect()
+        outlets = upload_triggered_etl_stream(spark, str(folder.parent), str(tmp_path / "output"))
+        return outlets.collect()
 
     assert run() == []
     for second, text in enumerate([csv_history(100, 2), csv_history(3)], start=1_700_000_000):
@@ -132,5 +148,6 @@ def test_watching_a_folder_of_csv_files(spark, tmp_path):
         file.write_text(text)
         os.utime(file, (second, second))
     (outlet,) = run()
-    assert (outlet.outlet_id, outlet.runs, outlet.failed_runs, outlet.published_sales) == (42, 2, 1, 200)
+    assert (outlet.outlet_id, outlet.runs, outlet.failed_runs) == (42, 2, 1)
+    assert outlet.published_sales == 200
     assert outlet.report_file_id != outlet.published_file_id

@@ -5,38 +5,50 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.jobs import JOBS
-from tillsight.operators.quality import PASSED
+from tillsight.operators.quality import has_passed
 from tillsight.session import build_session
+from tillsight.sources.catalog import discover_tables
 
-# The exit status of a job that its quality gate halted, so that a scheduler sees a failure.
+# The exit status of a job whose quality gate let nothing through, for a scheduler to see.
 GATE_FAILED = 3
 
-# For the jobs that have a single gate, how their result shows that it halted them.
-_HALTED = {
-    "daily_etl_job": lambda report: report.first()["outcome"] != PASSED,
-    "portfolio_etl_job": lambda trends: trends.isEmpty(),
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or save its result. Returns the exit status."""
     options = vars(_parser().parse_args(arguments))
-    name, master, save_to, show = (options.pop(key) for key in ("job", "master", "save_to", "show"))
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = JOBS[name](build_session(f"tillsight {name}", master), **options)
+    name, job, save_to, show = (options.pop(key) for key in ("name", "job", "save_to", "show"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillsight").setLevel(logging.INFO)
+    spark = build_session(f"tillsight {name}", options.pop("master"), dict(options.pop("conf")))
+    result = job(spark, **options)
     if save_to:
         result.write.parquet(save_to)
     else:
         result.show(show, truncate=False)
-    return GATE_FAILED if name in _HALTED and _HALTED[name](result) else 0
+    return GATE_FAILED if _was_halted(name, result) else 0
+
+
+def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement on the tables that an ETL job has written to a folder."""
+    discover_tables(spark, data_dir)
+    return spark.sql(statement)
+
+
+def _was_halted(name: str, result: DataFrame) -> bool:
+    if name in ("daily_etl_job", "csv_etl_job"):
+        return result.where(has_passed()).isEmpty()
+    return name in ("portfolio_etl_job", "outlet_etl_job") and result.isEmpty()
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillsight", description="Daily pharmacy sales analytics.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    commands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
+    for name, job in (JOBS | {"sql": sql}).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
@@ -44,14 +56,22 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
-    """The arguments that all jobs have, and an option for each optional parameter of this one."""
-    command.add_argument("data_dir", help="the folder of input tables")
+    """The arguments that all jobs have, and one for each further parameter of this one."""
+    command.set_defaults(job=job)
+    command.add_argument("data_dir", help="a folder of tables or of CSV files, or one CSV file")
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    command.add_argument(
+        "--conf", action="append", type=_setting, default=[], help="a Spark setting, as KEY=VALUE"
+    )
     command.add_argument("--save-to", help="write the result to this new Parquet folder")
     command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
-    for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.default is not parameter.empty:
-            command.add_argument(f"--{name.replace('_', '-')}", **_option(parameter.default))
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    for parameter in parameters:
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name)
+        else:
+            flag = f"--{parameter.name.replace('_', '-')}"
+            command.add_argument(flag, **_option(parameter.default))
 
 
 def _option(default: object) -> dict:
@@ -65,4 +85,18 @@ def _option(default: object) -> dict:
         return option | {"nargs": "*", "type": type(default[0])}
     if isinstance(default, date):
         return option | {"type": type(default).fromisoformat}
+    if isinstance(default, Decimal):
+        return option | {"type": _decimal}
     return option | {"type": type(default)}
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", maxsplit=1)
+    return key, value
+
+
+def _decimal(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except ArithmeticError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a number") from None

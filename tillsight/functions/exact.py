@@ -62,6 +62,15 @@ def growth_percent(current: ColumnOrName, previous: ColumnOrName, places: int =
     return percent(as_column(current) - as_column(previous), previous, places)
 
 
+def mean_growth_percent(
+    sales: ColumnOrName, days: ColumnOrName, prev_sales: ColumnOrName, prev_days: ColumnOrName
+) -> Column:
+    """The rounded percentage change between two unrounded means of daily sales."""
+    return growth_percent(
+        as_column(sales) * as_column(prev_days), as_column(prev_sales) * as_column(days)
+    )
+
+
 def rounded_mean(value: ColumnOrName) -> Column:
     """Aggregate: the mean of the non-null values, rounded to two places."""
     return rounded_ratio(F.sum(value), F.count(value), 2)
@@ -78,11 +87,13 @@ def mean(value: ColumnOrName) -> Column:
 
 
 def underperforms(
-    value: ColumnOrName, baseline_sum: ColumnOrName, baseline_count: ColumnOrName
+    value: ColumnOrName,
+    baseline_sum: ColumnOrName,
+    baseline_count: ColumnOrName,
+    factor: Decimal = UNDERPERFORMANCE_FACTOR,
 ) -> Column:
-    """Whether ``value`` is strictly below the underperformance share of a baseline mean."""
-    threshold = as_column(baseline_sum) * UNDERPERFORMANCE_FACTOR
-    return as_column(value) * as_column(baseline_count) < threshold
+    """Whether ``value`` is strictly below ``factor`` times a baseline mean."""
+    return as_column(value) * as_column(baseline_count) < as_column(baseline_sum) * factor
 
 
 def as_doubles(result: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ JOBS = {
         uploads.file_restatement_diff,
         uploads.file_event_reconciliation,
         reports.business_reports_job,
+        reports.outlet_reports_job,
         reports.yoy_growth,
         reports.revenue_by_year_therapy,
         reports.mom_report,
@@ -75,6 +76,9 @@ JOBS = {
         analyses.outlet_pareto_classes,
         analyses.crisis_recovery,
         analyses.growth_bridge,
+        analyses.hidden_monthly_drops,
+        analyses.regional_shocks,
+        analyses.mid_year_review,
         analyses.quarterly_sales_targets,
         analyses.weekday_demand_profile,
         estimates.approx_daily_sales_quantiles,
@@ -84,7 +88,9 @@ JOBS = {
         estimates.robust_baseline,
         estimates.outlet_mix_segments,
         estimates.monthly_demand_forecast,
+        estimates.demand_outlook,
         estimates.underperformance_risk_model,
+        estimates.week_ahead_risk,
         sales_streams.stream_monthly_summary,
         sales_streams.stream_quality_monitor,
         sales_streams.stream_underperformance_alerts,

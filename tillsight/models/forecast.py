@@ -6,6 +6,8 @@ weighted mean of past months with their seasonality taken out. Months without sa
 and say nothing about demand, so they are skipped.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from tillsight.sources.storage import materialise
 MIN_HISTORY_DAYS = 180
 # Each month weighs this much of the month after it.
 MONTHLY_DECAY = 0.7
+# An outlet that has reported nothing for longer is taken to have closed, and gets no outlook.
+MAX_SILENT_MONTHS = 3
 
 
 def backtest(rows: DataFrame, year: int, months: int) -> DataFrame:
@@ -27,27 +31,61 @@ def backtest(rows: DataFrame, year: int, months: int) -> DataFrame:
 
     ``naive`` is the plain mean of the same history, the yardstick that the forecast must beat.
     """
-    series = materialise(_monthly_series(rows, year), "forecast")
-    sales, days, factor = F.col("sales"), F.col("days"), F.col("factor")
-    is_learnt = (F.col("year") < year) & (sales > 0)
-    weight = F.when(is_learnt, F.pow(MONTHLY_DECAY, 12 * year - month_number()))
-    level = F.try_divide(_series_sum(weight * sales), _series_sum(weight * days * factor))
-    # There is at most one factor for each of the four areas and twelve months.
-    factors = F.broadcast(_seasonal_factors(series.where(is_learnt)))
-    return (
-        series.join(factors, ["therapy", "month"], "left")
-        .fillna(1.0, ["factor"])
-        .withColumns({"actual": ratio(sales, days), "forecast": F.zeroifnull(level) * factor})
-        .where((F.col("year") == year) & (F.col("month") <= months))
-        .select(*OUTLET, "therapy", "month", "actual", "naive", "forecast")
+    series, factors = _fit(rows, date(year, 1, 1))
+    held_out = series.where((F.col("year") == year) & (F.col("month") <= months))
+    return _with_forecast(held_out, factors).select(
+        *OUTLET, "therapy", "month", ratio("sales", "days").alias("actual"), "naive", "forecast"
+    )
+
+
+def outlook(rows: DataFrame, start: date, months: int) -> DataFrame:
+    """Forecast the months from that of ``start`` on, per day and in all, from the months before."""
+    series, factors = _fit(rows, start)
+    recent = series.where(_months_before(start).between(1, MAX_SILENT_MONTHS))
+    month_ends = (F.last_day(F.add_months(F.lit(start), ahead)) for ahead in range(months))
+    coming = (
+        recent.select(*OUTLET, "therapy", "level")
+        .distinct()
+        .withColumn("month_end", F.explode(F.array(*month_ends)))
+        .withColumns({"year": F.year("month_end"), "month": F.month("month_end")})
     )
+    whole_month = F.col("forecast") * F.dayofmonth("month_end")
+    return _with_forecast(coming, factors).select(
+        *OUTLET, "therapy", "year", "month", "forecast", whole_month.alias("monthly_demand")
+    )
+
+
+def _fit(rows: DataFrame, start: date) -> tuple[DataFrame, DataFrame]:
+    """The monthly series with their ``level`` and the seasonal factors, as known before a month."""
+    series = materialise(_monthly_series(rows, start), "forecast")
+    sales, age = F.col("sales"), _months_before(start)
+    is_learnt = (age > 0) & (sales > 0)
+    factors = _seasonal_factors(series.where(is_learnt))
+    weight = F.when(is_learnt, F.pow(MONTHLY_DECAY, age))
+    seasonal_days = F.col("days") * F.col("factor")
+    level = F.try_divide(_series_sum(weight * sales), _series_sum(weight * seasonal_days))
+    return _with_factor(series, factors).withColumn("level", F.zeroifnull(level)), factors
+
+
+def _with_forecast(months: DataFrame, factors: DataFrame) -> DataFrame:
+    seasonal = _with_factor(months.drop("factor"), factors)
+    return seasonal.withColumn("forecast", F.col("level") * F.col("factor"))
+
+
+def _with_factor(months: DataFrame, factors: DataFrame) -> DataFrame:
+    # There is at most one factor for each of the four areas and twelve months.
+    return months.join(F.broadcast(factors), ["therapy", "month"], "left").fillna(1.0, ["factor"])
+
+
+def _months_before(start: date) -> Column:
+    return month_number(F.lit(start.year), F.lit(start.month)) - month_number()
 
 
-def _monthly_series(rows: DataFrame, year: int) -> DataFrame:
-    """Monthly sales and days of the outlets and areas with enough history before the year."""
+def _monthly_series(rows: DataFrame, start: date) -> DataFrame:
+    """Monthly sales and days of the outlets and areas with enough history before a month."""
     days = current_days(rows, *AREA_TOTALS)
     months = per_calendar_month(days, OUTLET).agg(*area_sales_and_days(days))
-    is_history = F.col("year") < year
+    is_history = _months_before(start) > 0
     return (
         one_row_per_area(months, "demand")
         .select(*OUTLET, "therapy", "year", "month", "demand.*")

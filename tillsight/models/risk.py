@@ -8,7 +8,7 @@ run on one weighted row per cell of the grid, however large the input is.
 
 import math
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -23,6 +23,8 @@ from tillsight.sources.storage import materialise, staged
 
 LEAD_DAYS = 7
 MIN_HISTORY_DAYS = 100
+# An outlet that has sent no total for longer is taken to have closed, and gets no coming week.
+MAX_SILENT_DAYS = 28
 FEATURES = ("recent_odds", "yearly_odds", "weekday_odds", "season_sin", "season_cos")
 
 _GRID_STEPS_PER_UNIT = 4
@@ -30,22 +32,41 @@ _GRID_STEPS_PER_UNIT = 4
 
 def underperformance_risk(rows: DataFrame, first_day: date) -> DataFrame:
     """Train on the days before ``first_day`` and give every later day its ``risk`` and outcome."""
-    days = materialise(_features(rows, first_day), "risk")
+    return _score(current_days(rows, TOTAL).where(F.isnotnull(TOTAL)), first_day)
+
+
+def coming_week_risk(rows: DataFrame, first_day: date) -> DataFrame:
+    """Train on the days before ``first_day`` and give the ``risk`` of the week that it begins."""
+    day = F.col("day")
+    last_day = F.max(day).over(Window.partitionBy(*OUTLET))
+    has_coming_week = (day == last_day) & (day >= first_day - timedelta(MAX_SILENT_DAYS))
+    week = [F.lit(first_day + timedelta(ahead)) for ahead in range(LEAD_DAYS)]
+    # An outlet's last day is followed by the week's days, which have no totals yet.
+    days = (
+        current_days(rows, TOTAL)
+        .where(F.isnotnull(TOTAL) & (day < first_day))
+        .withColumn("dates", F.when(has_coming_week, F.array(day, *week)).otherwise(F.array(day)))
+        .select(*OUTLET, F.explode("dates").alias("day"), TOTAL)
+        .withColumn(TOTAL, F.when(day < first_day, F.col(TOTAL)))
+    )
+    return _score(days, first_day).drop("underperformed")
+
+
+def _score(days: DataFrame, first_day: date) -> DataFrame:
+    examples = materialise(_features(days, first_day), "risk")
     is_history = F.col("day") < first_day
-    risk = _fit(days.where(is_history))
-    return days.where(~is_history).select(*OUTLET_DAY, "underperformed", risk.alias("risk"))
+    risk = _fit(examples.where(is_history))
+    return examples.where(~is_history).select(*OUTLET_DAY, "underperformed", risk.alias("risk"))
 
 
-def _features(rows: DataFrame, first_day: date) -> DataFrame:
+def _features(days: DataFrame, first_day: date) -> DataFrame:
     """Each day's outcome and features, for the outlets with enough history."""
     calendar = Window.partitionBy(*OUTLET).orderBy(F.unix_date("day"))
     all_days = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     past_total = F.when(F.col("day") < first_day, F.col(TOTAL))
     season = F.month("day") * (math.tau / 12)
     return (
-        current_days(rows, TOTAL)
-        .where(F.isnotnull(TOTAL))
-        .withColumns(baseline_over(all_days, past_total))
+        days.withColumns(baseline_over(all_days, past_total))
         .where(F.col("baseline_days") >= MIN_HISTORY_DAYS)
         .withColumns({"underperformed": is_below_baseline(), "weekday": F.weekday("day")})
         .select(

@@ -63,8 +63,9 @@ def missing_day_gaps(rows: DataFrame) -> DataFrame:
         .where(itself & ~(before & after))
         .select(*OUTLET, F.date_add("month", number - 1).alias("day"), before.alias("continues"))
     )
+    calendar = Window.partitionBy(*OUTLET).orderBy("day")
     return (
-        borders.withColumn("previous", F.lag("day").over(Window.partitionBy(*OUTLET).orderBy("day")))
+        borders.withColumn("previous", F.lag("day").over(calendar))
         .where("NOT continues AND day > previous + 1")
         .select(
             *OUTLET,

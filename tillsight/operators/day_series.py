@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tillsight.config import ALERT_PCT, AREA_TOTALS, CHAIN, OUTLET, THERAPY_AREAS, TOTAL
 from tillsight.functions.dates import days_in_quarter, quarter_of
-from tillsight.functions.exact import growth_percent, mean, ratio, rounded_ratio
+from tillsight.functions.exact import (
+    growth_percent,
+    mean,
+    mean_growth_percent,
+    ratio,
+    rounded_ratio,
+)
 from tillsight.functions.therapy import one_row_per_area
 from tillsight.operators.enrich import (
     BASELINE_COLUMNS,
@@ -120,9 +126,7 @@ def partial_periods(rows: DataFrame) -> DataFrame:
             "prev_days": in_month_before("days_reported", OUTLET),
         }
     )
-    growth = growth_percent(
-        F.col("sales") * F.col("prev_days"), F.col("prev_sales") * F.col("days_reported")
-    )
+    growth = mean_growth_percent("sales", "days_reported", "prev_sales", "prev_days")
     return compared.withColumns(
         {
             "is_partial": F.col("days_reported") < F.col("days_in_month"),

@@ -1,11 +1,12 @@
 """Enriching raw daily rows with totals, classes and the performance flag."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tillsight.config import AREA_TOTALS, THERAPY_AREAS, TOTAL
+from tillsight.config import AREA_TOTALS, THERAPY_AREAS, TOTAL, UNDERPERFORMANCE_FACTOR
 from tillsight.functions.columns import ColumnOrName, add_up
 from tillsight.functions.dates import day_type_of, quarter_of
 from tillsight.functions.exact import fast_sum, underperforms
@@ -18,17 +19,20 @@ BASELINE_COLUMNS = ("baseline_sales", "baseline_days")
 
 
 def enrich(
-    rows: DataFrame, by: Sequence[str] = (), baselines: DataFrame | None = None
+    rows: DataFrame,
+    by: Sequence[str] = (),
+    baselines: DataFrame | None = None,
+    factor: Decimal = UNDERPERFORMANCE_FACTOR,
 ) -> DataFrame:
-    """Classify rows and flag them against their key's mean, keeping all raw columns.
+    """Classify rows and flag those below ``factor`` times their key's mean; raw columns stay.
 
-    Pass ``baselines`` if they are already known, to save the pass that computes them. Rows whose
-    key has no baseline row are then left out.
+    Keys must not be null. Pass ``baselines`` if they are already known, to save the pass that
+    computes them. Rows whose key has none are then left out; remove those of hot keys beforehand.
     """
     days = classify(rows)
     if baselines is None:
         baselines = sales_baselines(days, by)
-    return flag_performance(_with_baseline(days, baselines, by))
+    return flag_performance(_with_baseline(days, baselines, by), factor)
 
 
 def with_totals(rows: DataFrame) -> DataFrame:
@@ -66,19 +70,19 @@ def baseline_over(window: WindowSpec, total: ColumnOrName = TOTAL) -> dict[str,
     }
 
 
-def is_below_baseline() -> Column:
+def is_below_baseline(factor: Decimal = UNDERPERFORMANCE_FACTOR) -> Column:
     """Whether a day underperforms the baseline that it carries."""
-    return underperforms(TOTAL, *BASELINE_COLUMNS)
+    return underperforms(TOTAL, *BASELINE_COLUMNS, factor)
 
 
-def performance_flag() -> Column:
+def performance_flag(factor: Decimal = UNDERPERFORMANCE_FACTOR) -> Column:
     """The flag of a day that carries a baseline. Without a total or a mean it is On Track."""
-    return F.when(is_below_baseline(), UNDERPERFORMING).otherwise(ON_TRACK)
+    return F.when(is_below_baseline(factor), UNDERPERFORMING).otherwise(ON_TRACK)
 
 
-def flag_performance(days: DataFrame) -> DataFrame:
+def flag_performance(days: DataFrame, factor: Decimal = UNDERPERFORMANCE_FACTOR) -> DataFrame:
     """Replace the baseline that days carry with their ``performance_flag``."""
-    return days.withColumn("performance_flag", performance_flag()).drop(*BASELINE_COLUMNS)
+    return days.withColumn("performance_flag", performance_flag(factor)).drop(*BASELINE_COLUMNS)
 
 
 def is_flagged() -> Column:

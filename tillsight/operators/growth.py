@@ -43,9 +43,16 @@ def growth_bridge(days: DataFrame) -> DataFrame:
     An outlet that has closed thus still appears, which a window over its own years would miss.
     """
     outlet_years = per_year(days, OUTLET).agg(fast_sum(days, TOTAL).alias("amount"))
-    entries = outlet_years.where("amount IS NOT NULL").selectExpr(
-        *OUTLET,
-        "stack(2, bigint(year), NULL, amount, year + 1L, amount, NULL) AS (year, prev_sales, sales)",
+    years_ahead, amount = F.col("years_ahead"), F.col("amount")
+    entries = (
+        outlet_years.where(amount.isNotNull())
+        .withColumn("years_ahead", F.explode(F.lit([0, 1])))
+        .select(
+            *OUTLET,
+            (F.col("year").cast("long") + years_ahead).alias("year"),
+            F.when(years_ahead == 1, amount).alias("prev_sales"),
+            F.when(years_ahead == 0, amount).alias("sales"),
+        )
     )
     sales, previous = F.col("sales"), F.col("prev_sales")
     movement = (

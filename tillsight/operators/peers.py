@@ -41,8 +41,9 @@ def region_chain_rollup(days: DataFrame, outlets: DataFrame) -> DataFrame:
 
 def league_table(days: DataFrame, outlets: DataFrame, chains: DataFrame) -> DataFrame:
     """The outlets of each chain and year ranked by average daily sales, with their names."""
+    # With the mean first, the ranking shares this aggregation although it has no use for ``days``.
     means = per_year(_chain_days(days), (*CHAIN, *OUTLET)).agg(
-        F.count(TOTAL).alias("days"), rounded_mean(TOTAL).alias("avg_daily_sales")
+        rounded_mean(TOTAL).alias("avg_daily_sales"), F.count(TOTAL).alias("days")
     )
     return (
         with_rank(means, (*CHAIN, "year"), "avg_daily_sales")

@@ -73,24 +73,32 @@ def check_files(days: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(*row_checks(), *_sales_checks(days), _dates(F.max("text_number")))
     )
-    counts = [*ROW_CHECKS, "duplicate_dates", "underperforming_days"]
+    counts = [*ROW_CHECKS, "duplicate_dates", "underperforming_days", "baseline_days"]
     runs = files.join(_unpack_dates(measured), "file_id", "left").fillna(0, counts)
     return _with_average(_with_outcome(runs))
 
 
-def report(runs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Turn each checked run into nine rows of ``check_name``, ``result`` as text and ``status``."""
-    results = {check: F.col(check).cast("string") for check in CHECKS}
+def report(runs: DataFrame, keep: Sequence[str] = (), extended: bool = False) -> DataFrame:
+    """Turn each checked run into nine rows of ``check_name``, ``result`` as text and ``status``.
+
+    An ``extended`` report adds what the nine checks don't show: ``min_records`` fails for a run
+    that is too short for the gate, and ``missing_totals`` counts the rows that lack an amount.
+    """
+    results = {check: F.col(check) for check in CHECKS}
     # The average is written like 41.25, 41.2 or 41.0.
-    results["avg_daily_sales"] = F.regexp_replace(results["avg_daily_sales"], "0$", "")
-    statuses = dict.fromkeys(CHECKS, F.lit("INFO")) | _graded_statuses()
+    results["avg_daily_sales"] = F.regexp_replace("avg_daily_sales", "0$", "")
+    statuses = _graded_statuses()
+    if extended:
+        records = F.col("total_records")
+        results |= {"min_records": records, "missing_totals": records - F.col("baseline_days")}
+        statuses["min_records"] = F.when(records >= MIN_RECORDS, "PASS").otherwise("FAIL")
     lines = (
         F.struct(
             F.lit(check).alias("check_name"),
-            results[check].alias("result"),
-            statuses[check].alias("status"),
+            result.cast("string").alias("result"),
+            statuses.get(check, F.lit("INFO")).alias("status"),
         )
-        for check in CHECKS
+        for check, result in results.items()
     )
     return runs.select(*keep, F.inline(F.array(*lines)))
 

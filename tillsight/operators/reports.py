@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.config import ALERT_PCT, AREA_COLUMNS, AREA_TOTALS, TOTAL
 from tillsight.functions.columns import add_up, sums_of
 from tillsight.functions.dates import WEEKDAY, WEEKEND
-from tillsight.functions.exact import fast_sum, growth_percent, percent, rounded_ratio
+from tillsight.functions.exact import fast_sum, mean_growth_percent, percent, rounded_ratio
 from tillsight.functions.therapy import area_sums, one_row_per_area
 from tillsight.operators.enrich import is_flagged
 from tillsight.operators.periods import (
@@ -77,9 +77,11 @@ def underperformance(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return quarterly_figures(days, by).drop("sales", *AREA_COLUMNS)
 
 
-def underperformance_alerts(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The quarters in which more than half of the days underperformed."""
-    return underperformance(days, by).where(F.col("pct_underperforming") > ALERT_PCT)
+def underperformance_alerts(
+    days: DataFrame, by: Sequence[str] = (), alert_pct: int = ALERT_PCT
+) -> DataFrame:
+    """The quarters in which more than ``alert_pct`` percent of the days underperformed."""
+    return underperformance(days, by).where(F.col("pct_underperforming") > alert_pct)
 
 
 def revenue_share(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -104,10 +106,7 @@ def weekend_premium(days: DataFrame, key: str) -> DataFrame:
         F.count(on_weekday).alias("weekday_days"),
     )
     overall = per_key.agg(*sums_of(*per_key.drop(key).columns))
-    premium = growth_percent(
-        F.col("weekend_sales") * F.col("weekday_days"),
-        F.col("weekday_sales") * F.col("weekend_days"),
-    )
+    premium = mean_growth_percent("weekend_sales", "weekend_days", "weekday_sales", "weekday_days")
     return per_key.unionByName(overall, allowMissingColumns=True).select(
         key,
         rounded_ratio("weekend_sales", "weekend_days", 2).alias("weekend_avg"),

@@ -34,7 +34,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The list is broadcast in joins. If it turns out empty, Spark drops what depends on it.
     """
-    return _hottest(_with_slices(rows.groupBy(*keys).count(), "count"), keys, "count")
+    return hot_among(rows.groupBy(*keys).count(), keys, "count")
+
+
+def hot_among(counts: DataFrame, keys: Sequence[str], row_count: str) -> DataFrame:
+    """As :func:`hot_keys`, from one row per key whose column ``row_count`` is already known."""
+    return _hottest(_with_slices(counts, row_count), keys, row_count)
 
 
 def split_off_hot(rows: DataFrame, hot: DataFrame) -> Split:
@@ -57,7 +62,7 @@ def salted_join(
     the facts turn out to be small, Spark broadcasts them instead of shuffling ``rows``.
 
     Finding the hot keys takes a pass over the key columns, unless the facts have exactly one row
-    per key and ``row_count`` names their column with the key's number of rows.
+    for every key of ``rows``, and ``row_count`` names their column with the key's number of rows.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join would repeat the facts of hot keys")

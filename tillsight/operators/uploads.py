@@ -33,6 +33,28 @@ def newest_files(files: DataFrame) -> DataFrame:
     return last_per_key(files, OUTLET, UPLOAD_ORDER)
 
 
+def current_files(files: DataFrame) -> DataFrame:
+    """As :func:`newest_files`, for files with their text. Only their keys are sorted."""
+    return files.join(newest_files(files).select("file_id"), "file_id")
+
+
+def as_daily_rows(files: DataFrame) -> DataFrame:
+    """The records of files in the shape of loaded daily rows. A file names no chain.
+
+    Line ids count up from a hash of the file, so of a date that it repeats the last is current.
+    Extra columns are kept as JSON text, because rows with a map can't be compared for equality.
+    """
+    line_id = F.shiftright(F.xxhash64("file_id"), 1) + F.col("record_no")
+    return parse_files(files, (*FILE, "uploaded_at")).select(
+        line_id.alias("line_id"),
+        *OUTLET,
+        F.lit(None).cast("long").alias("chain_id"),
+        *HEADERS,
+        F.col("uploaded_at").alias("loaded_at"),
+        F.to_json("extra_columns").alias("extra_columns"),
+    )
+
+
 def parse_files(
     files: DataFrame, keep: Sequence[str] = FILE, amount_type: str = EXACT_AMOUNT
 ) -> DataFrame:

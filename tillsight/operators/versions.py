@@ -55,10 +55,12 @@ def latest_per_day(days: Split, columns: Sequence[str]) -> DataFrame:
     need no further shuffle. Only hot outlets take an extra one, to shed their repeats before
     their rows meet in one task.
     """
-    ordinary, hot = (part.select(*OUTLET_DAY, *LOAD_ORDER, *columns) for part in days)
+    line = (*LOAD_ORDER, *columns)
+    hot = days.hot.groupBy(*_DAY_AND_OUTLET).agg(F.max(F.struct(*line)).alias("latest"))
     next_day = F.lead("day").over(Window.partitionBy(*OUTLET).orderBy("day", *LOAD_ORDER))
     return (
-        ordinary.unionByName(last_per_key(hot, _DAY_AND_OUTLET, LOAD_ORDER))
+        days.ordinary.select(*OUTLET_DAY, *line)
+        .unionByName(hot.select(*OUTLET_DAY, "latest.*"))
         .withColumn("next_day", next_day)
         .where("next_day IS DISTINCT FROM day")
         .select(*OUTLET_DAY, *columns)

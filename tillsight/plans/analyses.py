@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.config import CHAIN, OUTLET
 from tillsight.functions.exact import as_doubles
-from tillsight.operators import day_series, declines, growth, mix, peers, seasons
+from tillsight.operators import day_series, declines, early_warnings, growth, mix, peers, seasons
 from tillsight.plans.inputs import classified_days, raw_rows, sales_days
 from tillsight.sources.tables import read_table
 
@@ -85,6 +85,35 @@ def growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(growth.growth_bridge(sales_days(spark, data_dir)))
 
 
+def hidden_monthly_drops(spark: SparkSession, data_dir: str, min_drop_pct: int = 20) -> DataFrame:
+    """Each outlet's sharp monthly drops that its quarterly figures don't show.
+
+    The month's mean day fell by ``min_drop_pct`` or more against the month before, while that of
+    its quarter was at least as high as in the quarter before.
+    """
+    days = sales_days(spark, data_dir)
+    return as_doubles(early_warnings.hidden_monthly_drops(days, min_drop_pct))
+
+
+def regional_shocks(spark: SparkSession, data_dir: str, min_outlets: int = 5) -> DataFrame:
+    """Per region and month, the share of outlets that sold a tenth less per day than a year before.
+
+    If most of them did, the cause is a market shock and not an outlet's own doing. Regions go by
+    their names in lower case without padding, and unregistered outlets form the null region.
+    """
+    days, outlets = sales_days(spark, data_dir), read_table(spark, data_dir, "outlets")
+    return as_doubles(early_warnings.regional_shocks(days, outlets, min_outlets))
+
+
+def mid_year_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet's year as projected at the end of June, and whether that calls for a review.
+
+    The first half is scaled up as it was in the year before. An outlet that is a tenth behind is
+    heading for a crisis year. A complete year has its actual sales beside the projection.
+    """
+    return as_doubles(early_warnings.mid_year_review(sales_days(spark, data_dir)))
+
+
 def best_quarter_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How consistently each quarter is an outlet's strongest across its complete years."""
     return seasons.best_quarter_consistency(classified_days(spark, data_dir))

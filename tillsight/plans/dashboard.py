@@ -3,7 +3,9 @@
 A saved filter shows one outlet in the years that it lists, or in all years if it has no list.
 """
 
-from collections.abc import Sequence
+import copy
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,23 @@ class PortfolioDashboard:
         self._reports = dict(zip(self.REPORTS, run_together(spark, *loads)))
         self._years = years
 
+    def showing(self, years: Sequence[int] | None) -> "PortfolioDashboard":
+        """The same loaded reports under another selection of years."""
+        board = copy.copy(self)
+        board._years = years
+        return board
+
+    @contextmanager
+    def cached(self) -> Iterator["PortfolioDashboard"]:
+        """Hold the reports in memory while many selections are looked at."""
+        for report in self._reports.values():
+            report.persist()
+        try:
+            yield self
+        finally:
+            for report in self._reports.values():
+                report.unpersist()
+
     def report(self, name: str) -> DataFrame:
         """A report under the year selection."""
         return dashboard.select_years(self._reports[name], self._years)

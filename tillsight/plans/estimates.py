@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.config import CHAIN
 from tillsight.functions.exact import as_doubles
-from tillsight.models.forecast import backtest
-from tillsight.models.risk import underperformance_risk
+from tillsight.models.forecast import backtest, outlook
+from tillsight.models.risk import coming_week_risk, underperformance_risk
 from tillsight.models.robust_baseline import robust_baselines
 from tillsight.models.seasonality import seasonal_indexes
 from tillsight.models.segments import mix_segments
@@ -78,6 +78,17 @@ def monthly_demand_forecast(
     return backtest(raw_rows(spark, data_dir), year, months)
 
 
+def demand_outlook(
+    spark: SparkSession, data_dir: str, start: date = date(2025, 10, 1), months: int = 6
+) -> DataFrame:
+    """The demand to stock for, per outlet and therapy area, in the months from ``start`` on.
+
+    This applies the model that ``monthly_demand_forecast`` tests to months that needn't have begun.
+    ``forecast`` is the demand of one day. Outlets that have gone silent are left out.
+    """
+    return outlook(raw_rows(spark, data_dir), start, months)
+
+
 def underperformance_risk_model(
     spark: SparkSession, data_dir: str, first_day: date = date(2025, 1, 1)
 ) -> DataFrame:
@@ -86,3 +97,14 @@ def underperformance_risk_model(
     The model is trained on the days before ``first_day``, and scores the days from then on.
     """
     return underperformance_risk(raw_rows(spark, data_dir), first_day)
+
+
+def week_ahead_risk(
+    spark: SparkSession, data_dir: str, first_day: date = date(2025, 10, 1)
+) -> DataFrame:
+    """Each trading outlet's risk of underperforming on the seven days from ``first_day`` on.
+
+    This applies the model of ``underperformance_risk_model`` to days that needn't have come yet, so
+    that managers can still act on them.
+    """
+    return coming_week_risk(raw_rows(spark, data_dir), first_day)

@@ -131,11 +131,15 @@ def mom_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlet_quality_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, extended: bool = False
 ) -> DataFrame:
-    """Write every outlet's nine quality checks, with the colour shown for each status."""
+    """Write every outlet's nine quality checks, with the colour shown for each status.
+
+    An ``extended`` report also grades the number of records and counts the rows without a total.
+    """
     write = processing.folder_writer(output_dir or work_folder(spark, "quality-reports"))
-    report = quality.report(quality.check_runs(raw_rows(spark, data_dir), OUTLET), OUTLET)
+    runs = quality.check_runs(raw_rows(spark, data_dir), OUTLET)
+    report = quality.report(runs, OUTLET, extended)
     return write("quality_reports", dashboard.coloured_checks(report))
 
 

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.enrich import classify, enrich, with_totals
 from tillsight.operators.skew import spread_over_cores
+from tillsight.operators.uploads import as_daily_rows, current_files
 from tillsight.sources.csv_folder import read_csv_folder
 from tillsight.sources.tables import has_table, read_table
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily sales rows as loaded."""
-    return read_table(spark, data_dir, "daily_sales")
+    """The ``daily_sales`` table or, if there is none, the rows of each outlet's newest upload."""
+    if has_table(spark, data_dir, "daily_sales"):
+        return read_table(spark, data_dir, "daily_sales")
+    return as_daily_rows(current_files(uploaded_files(spark, data_dir)))
 
 
 def sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +34,7 @@ def flagged_days(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) ->
 
 
 def uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``sales_files`` table or, if the folder has none, the CSV files below the folder."""
+    """The ``sales_files`` table or, if there is none, the CSV files at or below the path."""
     if has_table(spark, data_dir, "sales_files"):
         return spread_over_cores(read_table(spark, data_dir, "sales_files"), "file_id")
     return read_csv_folder(spark, data_dir)

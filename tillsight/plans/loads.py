@@ -180,8 +180,7 @@ def year_backfill(
 
 
 def _current_days_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    path = child(output_dir, "current_days")
-    return VersionedTable(spark, path, period_of("day"), rebalance=False)
+    return VersionedTable(spark, child(output_dir, "current_days"), period_of("day"))
 
 
 def _outlet_months_table(spark: SparkSession, output_dir: str) -> VersionedTable:

@@ -1,17 +1,19 @@
-"""The portfolio's business reports, and the job that exports them for the dashboard."""
+"""The business reports, and the jobs that store them for the portfolio and for each outlet."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.config import OUTLET
+from tillsight.config import ALERT_PCT, OUTLET, UNDERPERFORMANCE_FACTOR
 from tillsight.functions.exact import as_doubles
 from tillsight.operators import quality, reports
-from tillsight.plans.inputs import classified_days, flagged_days, sales_days
-from tillsight.plans.processing import folder_writer
+from tillsight.operators.enrich import enrich
+from tillsight.plans.inputs import classified_days, flagged_days, raw_rows, sales_days
+from tillsight.plans.processing import folder_writer, run_per_outlet
 from tillsight.session import run_together
 from tillsight.sources.report_files import export_report, load_report
 from tillsight.sources.storage import child, staged, work_folder
@@ -20,7 +22,7 @@ from tillsight.sources.storage import child, staged, work_folder
 class BusinessReport(NamedTuple):
     """How a report is computed, the column that tells a year's rows apart, and its main figure."""
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     item: str | None
     value: str
 
@@ -39,13 +41,12 @@ def export_reports(days: DataFrame, folder: str) -> None:
     """Export the six business reports and the quality report of enriched days as CSV files."""
     spark = days.sparkSession
 
-    def export_business_report(name: str, condensed: DataFrame) -> None:
+    def export(name: str, condensed: DataFrame) -> None:
         export_report(BUSINESS_REPORTS[name].build(condensed), folder, name)
 
     def export_business_reports() -> None:
         with staged(reports.condense(days), "condensed-days") as condensed:
-            exports = (partial(export_business_report, name, condensed) for name in BUSINESS_REPORTS)
-            run_together(spark, *exports)
+            run_together(spark, *(partial(export, name, condensed) for name in BUSINESS_REPORTS))
 
     def export_quality_report() -> None:
         export_report(quality.report(quality.check_enriched(days)), folder, "quality")
@@ -66,19 +67,34 @@ def business_reports_job(
     exports = child(output_dir, "exports")
     export_reports(write("daily_enriched", flagged_days(spark, data_dir)), exports)
 
-    def main_figures(name: str) -> DataFrame:
-        _, item, value = BUSINESS_REPORTS[name]
-        return load_report(spark, exports, name).select(
-            F.lit(name).alias("report"),
-            "year",
-            (F.col(item).cast("string") if item else F.lit("all")).alias("item"),
-            F.col(value).cast("double").alias("value"),
-        )
+    def load(name: str) -> DataFrame:
+        return _main_figures(name, load_report(spark, exports, name))
 
-    loaded = run_together(spark, *(partial(main_figures, name) for name in BUSINESS_REPORTS))
+    loaded = run_together(spark, *(partial(load, name) for name in BUSINESS_REPORTS))
     return reduce(DataFrame.union, loaded)
 
 
+def outlet_reports_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the ETL per outlet, and write the six business reports of every outlet that passes.
+
+    Each report is one Parquet table in ``reports``, from which an outlet's dashboard takes its own
+    rows. Returns the main figure of every written row.
+    """
+    output_dir = output_dir or work_folder(spark, "outlet-reports")
+    _, published = run_per_outlet(raw_rows(spark, data_dir), output_dir)
+    write = folder_writer(child(output_dir, "reports"))
+
+    def store(name: str, condensed: DataFrame) -> DataFrame:
+        report = BUSINESS_REPORTS[name].build(condensed, OUTLET)
+        return _main_figures(name, write(name, report), OUTLET)
+
+    with staged(reports.condense(published.daily_enriched, OUTLET), "condensed-days") as days:
+        written = run_together(spark, *(partial(store, name, days) for name in BUSINESS_REPORTS))
+    return reduce(DataFrame.union, written)
+
+
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual portfolio sales with their growth against the nearest earlier year.
 
@@ -116,15 +132,28 @@ def quarterly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(reports.quarterly_rank(classified_days(spark, data_dir)))
 
 
-def underperformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per quarter, the share of days below 80 percent of the portfolio's mean daily sales."""
-    return as_doubles(reports.underperformance(flagged_days(spark, data_dir)))
+def underperformance(
+    spark: SparkSession, data_dir: str, factor: Decimal = UNDERPERFORMANCE_FACTOR
+) -> DataFrame:
+    """Per quarter, the share of days that sold well below the portfolio's mean day.
+
+    A day underperforms if its total is less than ``factor`` times that mean.
+    """
+    return as_doubles(reports.underperformance(enrich(raw_rows(spark, data_dir), factor=factor)))
+
 
+def underperformance_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    factor: Decimal = UNDERPERFORMANCE_FACTOR,
+    alert_pct: int = ALERT_PCT,
+) -> DataFrame:
+    """The outlet quarters in which too many days underperformed the outlet's own mean.
 
-def underperformance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outlet quarters in which over half of the days underperformed the outlet's own mean."""
-    days = flagged_days(spark, data_dir, OUTLET)
-    return as_doubles(reports.underperformance_alerts(days, OUTLET))
+    An alert needs more than ``alert_pct`` percent of the days below ``factor`` times that mean.
+    """
+    days = enrich(raw_rows(spark, data_dir), OUTLET, factor=factor)
+    return as_doubles(reports.underperformance_alerts(days, OUTLET, alert_pct))
 
 
 def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +167,14 @@ def weekend_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     Every day weighs the same, unlike in the dashboard's ``day_type_summary``.
     """
     return as_doubles(reports.weekend_premium(classified_days(spark, data_dir), *OUTLET))
+
+
+def _main_figures(name: str, report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    _, item, value = BUSINESS_REPORTS[name]
+    return report.select(
+        *by,
+        F.lit(name).alias("report"),
+        "year",
+        (F.col(item).cast("string") if item else F.lit("all")).alias("item"),
+        F.col(value).cast("double").alias("value"),
+    )

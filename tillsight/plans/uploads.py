@@ -1,7 +1,7 @@
 """Jobs and queries on uploaded CSV files and the notifications that announce them.
 
 An upload holds an outlet's whole history so far, and replaces the one before. Where no
-notifications are needed, ``data_dir`` may be a folder of CSV files in place of the tables.
+notifications are needed, ``data_dir`` may be a CSV file or a folder of them in place of the tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +25,8 @@ def csv_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     write = processing.folder_writer(output_dir or storage.work_folder(spark, "csv-etl"))
     files = uploaded_files(spark, data_dir)
-    newest = files.join(uploads.newest_files(files).select("file_id"), "file_id")
-    runs = processing.record_checks(uploads.check_uploads(newest), write, FILE).runs
+    checks = uploads.check_uploads(uploads.current_files(files))
+    runs = processing.record_checks(checks, write, FILE).runs
     days = uploads.enrich_uploads(files, runs.where(quality.has_passed()))
     published = processing.publish(days, write, FILE)
     written = published.daily_enriched.groupBy(*FILE).agg(

@@ -20,6 +20,8 @@ def build_session(
             "spark.ui.enabled": "false",
             # Recording the Python call site of every column makes plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Keeps the generated classes of a whole job, so that later batches reuse them.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

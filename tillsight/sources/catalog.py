@@ -1,11 +1,15 @@
 """Making written Parquet folders available to SQL under table names."""
 
+import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tillsight.sources.storage import full_uri
+from tillsight.sources.storage import child, exists, full_uri, list_names
+
+logger = logging.getLogger(__name__)
 
 
 def qualified_name(database: str, table: str) -> str:
@@ -43,6 +47,27 @@ def register_table(
         spark.catalog.recoverPartitions(name)
 
 
+def discover_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Make a temporary view of each finished Parquet table in a folder, and return their names.
+
+    Columns and partitions are taken from the files, so this needs no metastore.
+    """
+    found = []
+    for name in list_names(spark, folder, "*"):
+        if not name.isidentifier() or not exists(spark, child(folder, name, "_SUCCESS")):
+            continue
+        try:
+            table = spark.read.parquet(child(folder, name))
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            logger.warning("Table %s in %s has no files to take its columns from", name, folder)
+        else:
+            table.createOrReplaceTempView(_identifier(name))
+            found.append(name)
+    return found
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

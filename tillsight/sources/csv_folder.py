@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.sources.storage import full_uri
-from tillsight.sources.tables import batch_bytes
+from tillsight.sources.tables import file_stream
 
 _SCHEMA = "value STRING"
 _OPTIONS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
@@ -20,14 +20,14 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each CSV file below the folder. A folder without any is taken for a mistake."""
     files = spark.read.schema(_SCHEMA).text(folder, **_OPTIONS)
     if files.isEmpty():
-        raise FileNotFoundError(f"There are no CSV files below {folder}")
+        raise FileNotFoundError(f"{folder} holds neither the input tables nor any CSV file")
     return _as_uploads(files, full_uri(spark, folder))
 
 
 def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the CSV files that appear below the folder, each under a new name."""
-    reader = spark.readStream.schema(_SCHEMA).option("maxBytesPerTrigger", batch_bytes(spark))
-    return _as_uploads(reader.text(folder, **_OPTIONS), full_uri(spark, folder))
+    files = file_stream(spark, _SCHEMA).text(folder, **_OPTIONS)
+    return _as_uploads(files, full_uri(spark, folder))
 
 
 def _as_uploads(files: DataFrame, top_folder: str) -> DataFrame:

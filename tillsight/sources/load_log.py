@@ -70,4 +70,6 @@ def new_lines(rows: DataFrame, path: str, number: int) -> DataFrame:
     earlier = load.earlier_in_same_periods().select("line_id").distinct()
     # Spark broadcasts the ids of a small load, and the log is then filtered without a shuffle.
     seen = earlier.join(load.rows.select("line_id").distinct(), "line_id", "semi")
-    return rows.distinct().join(seen, "line_id", "anti")
+    # Copies are equal. Unlike a distinct, grouping them by id leaves them partitioned for the join.
+    values = (F.max(column).alias(column) for column in rows.drop("line_id").columns)
+    return rows.groupBy("line_id").agg(*values).join(seen, "line_id", "anti")

@@ -1,5 +1,6 @@
 """Folders and Parquet tables on whatever file system the cluster shares."""
 
+import logging
 import re
 import tempfile
 import uuid
@@ -9,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,6 +29,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Overwrite a Parquet table and return it as read back."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
+    logger.info("Wrote %s", path)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 

@@ -4,6 +4,7 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillsight.sources.storage import child, exists, glob_below
 
@@ -33,11 +34,14 @@ SCHEMAS = {
 # A stream works through a backlog in batches of this much input per core, so that a failure
 # repeats one batch and not the whole backlog.
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+# By default a stream ignores a file that was modified a week before the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the data folder holds the table."""
-    return exists(spark, child(data_dir, f"{name}.parquet"))
+    """Whether the data folder holds the table. A CSV file given in its place holds none."""
+    is_file = str(data_dir).lower().endswith(".csv")
+    return not is_file and exists(spark, child(data_dir, f"{name}.parquet"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,10 +53,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table as a stream in which every new file is an arrival."""
     # A file stream takes a plain path for a folder; a pattern matches a single file as well.
     pattern = glob_below(data_dir, f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)
+    return file_stream(spark, SCHEMAS[name]).parquet(pattern)
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How much input one batch of a stream takes on this cluster."""
-    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader for arriving files that skips none and sizes its batches for the cluster."""
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": _MAX_FILE_AGE}
+    return spark.readStream.schema(schema).options(**options)

@@ -10,6 +10,7 @@ A table has one writer at a time. Nothing is ever deleted; see
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Collection
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from tillsight.sources import storage
 
+logger = logging.getLogger(__name__)
+
 _PARTITION = "part"
 
 
@@ -33,24 +36,13 @@ class _Manifest:
 
 
 class VersionedTable:
-    """A table at ``path``, which its writer may divide by an integer expression of its columns.
-
-    Rows are shuffled by that expression before they are written, which keeps the files few. Turn
-    ``rebalance`` off where the tasks hold enough rows anyway to fill a file for each partition.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Column | None = None,
-        rebalance: bool = True,
-    ):
+    """A table at ``path``, which its writer may divide by an integer expression of its columns."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
         self._spark = spark
         self._path = path
         self._manifests = storage.child(path, "versions")
         self._partition_by = partition_by
-        self._rebalance = rebalance
 
     def version(self) -> int:
         """How many loads have been applied, which is also the number of the next load."""
@@ -99,6 +91,7 @@ class VersionedTable:
         manifest = _Manifest(before.version + 1, rows.schema.jsonValue(), folders)
         path = storage.child(self._manifests, f"{manifest.version:010d}@{load_id}.json")
         storage.publish_text(self._spark, path, json.dumps(asdict(manifest)))
+        logger.info("Committed %s as version %d of %s", load_id, manifest.version, self._path)
 
     def merge(
         self, load_id: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -134,10 +127,7 @@ class VersionedTable:
         if self._partition_by is None:
             rows.write.parquet(path)
             return {folder: 0}
-        divided = rows.withColumn(_PARTITION, self._partition_by)
-        if self._rebalance:
-            divided = divided.hint("rebalance", _PARTITION)
-        divided.write.partitionBy(_PARTITION).parquet(path)
+        rows.withColumn(_PARTITION, self._partition_by).write.partitionBy(_PARTITION).parquet(path)
         names = storage.list_names(self._spark, path, f"{_PARTITION}=*")
         return {storage.child(folder, name): int(name.partition("=")[2]) for name in names}
 

@@ -85,19 +85,18 @@ def _update_load_quality(days: DataFrame, load_id: str, output_dir: str) -> None
         dates = counts.groupBy("load_date").agg(*sums_of(*quality.ROW_CHECKS, "duplicate_dates"))
         return dates.withColumn("status", quality.worst_status())
 
-    def earliest(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy(*OUTLET, "datum").agg(F.min("load_date").alias("first"))
-
     table = VersionedTable(days.sparkSession, child(output_dir, "load_quality"))
     period = period_of(parse_day("datum"))
     batch = log_load(days.drop(TOTAL), child(output_dir, "seen_dates"), table.version(), period)
-    same_text = F.expr("batch.outlet_id = known.outlet_id AND batch.datum <=> known.datum")
+    sightings = batch.rows.withColumnRenamed("load_date", "new").unionByName(
+        batch.earlier_in_same_periods().withColumnRenamed("load_date", "known"),
+        allowMissingColumns=True,
+    )
     allowances = (
-        earliest(batch.rows)
-        .alias("batch")
-        .join(earliest(batch.earlier_in_same_periods()).alias("known"), same_text, "left")
-        .where("known.first IS NULL OR batch.first < known.first")
-        .selectExpr("stack(2, batch.first, -1, known.first, 1) AS (load_date, duplicate_dates)")
+        sightings.groupBy(*OUTLET, "datum")
+        .agg(F.min("new").alias("new"), F.min("known").alias("known"))
+        .where("known IS NULL OR new < known")
+        .selectExpr("stack(2, new, -1, known, 1) AS (load_date, duplicate_dates)")
         .where("load_date IS NOT NULL")
     )
     every_row = F.count("*").alias("duplicate_dates")
@@ -123,4 +122,5 @@ def _update_alerts(days: DataFrame, load_id: str, output_dir: str) -> None:
         alerts = unaffected.unionByName(judge(salted_join(evidence, outlets, OUTLET, "semi")))
     else:
         alerts = judge(evidence)
-    table.replace(load_id, alerts, judged)
+    # Alerts are few, and would leave each of the many tasks in a tiny file of its own.
+    table.replace(load_id, alerts.hint("rebalance"), judged)
