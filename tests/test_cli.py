@@ -43,6 +43,14 @@ def test_sql_runs_on_the_tables_that_a_job_has_written(data_dir, tmp_path, capsy
     assert "Table daily_enriched" in caplog.text
 
 
+def test_a_panel_is_shown_from_a_plain_report_file(spark, tmp_path, capsys):
+    report = "year,annual_sales,prev_year,yoy_growth_pct\n2022,80,,\n2023,90,80,12.5\n"
+    (tmp_path / "yoy_growth.csv").write_text(report)
+    assert main(["panel", str(tmp_path), "yoy_table", "--years", "2023"]) == 0
+    shown = capsys.readouterr().out
+    assert "+12.5%" in shown and "2022" not in shown
+
+
 @pytest.mark.parametrize("option", [["--factor", "most"], ["--conf", "no.value"]])
 def test_an_unreadable_option_is_a_usage_error(option):
     with pytest.raises(SystemExit, match="2"):

@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 
 from tests.building import calendar, history, sale, write_tables
-from tests.comparing import assert_same_rows, select
+from tests.comparing import assert_same_rows, rows_of, run_sql, select
+from tillsight.expected_results import expected_sql
 from tillsight.operators import dashboard
 from tillsight.plans.dashboard import PortfolioDashboard, executive_summary_text
 from tillsight.plans.reports import business_reports_job
@@ -41,6 +42,15 @@ def test_exports_quote_values_leave_nulls_bare_and_are_sorted(exports):
     assert text_of(exports / "revenue").splitlines()[6] == '"2023","Respiratory","1200.00"'
 
 
+@pytest.mark.parametrize("tables", ["messy_dir", "empty_dir"])
+def test_the_exported_quality_report_is_that_of_the_etl(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    business_reports_job(spark, data_dir, str(tmp_path))
+    expected = run_sql(data_dir, expected_sql()["daily_etl_job"]).drop_columns("outcome")
+    exported = load_report(spark, str(tmp_path / "exports"), "quality")
+    assert_same_rows(exported.collect(), rows_of(expected))
+
+
 def test_an_export_replaces_the_earlier_one_and_survives_the_round_trip(spark, tmp_path):
     schema = "check_name STRING, result STRING, status STRING"
     plain = [("a", "1", "INFO"), ("b", "2", "INFO")]

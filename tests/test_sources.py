@@ -33,7 +33,8 @@ def test_a_logged_load_knows_what_its_periods_held_also_when_replayed(spark, tmp
         load = log(1, spark.range(15, 17))
         assert (ids(load.rows), load.periods) == ([15, 16], [1])
         assert ids(load.earlier_in_same_periods()) == [10, 11]
-        assert ids(log(2, spark.range(18, 19)).history()) == [8, 9, 10, 11, 15, 16, 18]
+        assert not any("period=0" in file for file in load.earlier_in_same_periods().inputFiles())
+        assert ids(log(2, spark.range(18, 19)).history(range(5))) == [8, 9, 10, 11, 15, 16, 18]
 
 
 def test_a_line_is_new_only_in_the_first_load_that_has_it(spark, tmp_path):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.jobs import JOBS
 from tillsight.operators.quality import has_passed
+from tillsight.plans.dashboard import PortfolioDashboard
 from tillsight.session import build_session
 from tillsight.sources.catalog import discover_tables
 
@@ -39,6 +40,14 @@ def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def panel(spark: SparkSession, data_dir: str, title: str, years: Sequence[int] = ()) -> DataFrame:
+    """Show a dashboard panel from a folder of exported reports, by default for all years."""
+    panels = PortfolioDashboard(spark, data_dir, years or None).panels()
+    if title not in panels:
+        raise ValueError(f"There is no panel {title!r}; choose from {', '.join(panels)}")
+    return panels[title]
+
+
 def _was_halted(name: str, result: DataFrame) -> bool:
     if name in ("daily_etl_job", "csv_etl_job"):
         return result.where(has_passed()).isEmpty()
@@ -48,7 +57,7 @@ def _was_halted(name: str, result: DataFrame) -> bool:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillsight", description="Daily pharmacy sales analytics.")
     commands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
-    for name, job in (JOBS | {"sql": sql}).items():
+    for name, job in (JOBS | {"sql": sql, "panel": panel}).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
@@ -75,14 +84,14 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def _option(default: object) -> dict:
-    """How to read an option, going by the type of its default."""
+    """How to read an option, going by the type of its default. Lists are lists of years."""
     if default is None:
         return {}
     option = {"default": default, "help": "default: %(default)s"}
     if isinstance(default, bool):
         return option | {"action": argparse.BooleanOptionalAction}
     if isinstance(default, tuple):
-        return option | {"nargs": "*", "type": type(default[0])}
+        return option | {"nargs": "*", "type": int}
     if isinstance(default, date):
         return option | {"type": type(default).fromisoformat}
     if isinstance(default, Decimal):

@@ -14,6 +14,7 @@ WEEKDAY, WEEKEND = "Weekday", "Weekend"
 
 # M/d/yyyy in ASCII digits with nothing around it.
 _DAY_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+_EPOCH = datetime(1970, 1, 1)
 
 
 def parse_day(text: ColumnOrName) -> Column:
@@ -70,9 +71,14 @@ def zoneless(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(instant: ColumnOrName) -> Column:
+    """An instant as the zoneless timestamp that it is in UTC, whatever the session's time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), zoneless(_EPOCH))
+
+
 def epoch_micros(moment: ColumnOrName) -> Column:
     """Microseconds since 1970 of a zoneless timestamp, whatever the session's time zone."""
-    elapsed = as_column(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    elapsed = as_column(moment) - zoneless(_EPOCH)
     return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("long")
 
 

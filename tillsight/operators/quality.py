@@ -49,12 +49,24 @@ def row_checks() -> list[Column]:
 
 def check_runs(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per run of raw rows, with each check, the baseline and the gate's ``outcome``."""
-    return _check(enrich.enrich(rows, by), rows, by)
+    days = enrich.enrich(rows, by)
+    measured = days.groupBy(*by).agg(*row_checks(), *_sales_checks(days))
+    return _with_average(_with_outcome(_join_date_checks(measured, rows, by)))
+
 
+def check_condensed(condensed: DataFrame, rows: DataFrame) -> DataFrame:
+    """As :func:`check_runs` for one run whose days were condensed with their :func:`row_checks`.
 
-def check_enriched(days: DataFrame) -> DataFrame:
-    """As :func:`check_runs` for a single run whose days are already flagged."""
-    return _check(days, days, by=())
+    Only the dates are still read from the ``rows``.
+    """
+    flagged_days = F.sum(F.when(enrich.is_flagged(), F.col("total_records")))
+    measured = condensed.agg(
+        *(F.zeroifnull(F.sum(check)).alias(check) for check in ROW_CHECKS),
+        F.zeroifnull(flagged_days).alias("underperforming_days"),
+        F.sum(TOTAL).alias("baseline_sales"),
+        F.sum("days_with_total").alias("baseline_days"),
+    )
+    return _with_average(_with_outcome(_join_date_checks(measured, rows, by=())))
 
 
 def check_files(days: DataFrame, files: DataFrame) -> DataFrame:
@@ -142,11 +154,6 @@ def _graded_statuses() -> dict[str, Column]:
     return critical | {"zero_sales_days": F.when(few_idle_days, "PASS").otherwise("WARN")}
 
 
-def _check(flagged: DataFrame, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    measured = flagged.groupBy(*by).agg(*row_checks(), *_sales_checks(flagged))
-    return _with_average(_with_outcome(_join_date_checks(measured, rows, by)))
-
-
 def _sales_checks(days: DataFrame) -> list[Column]:
     flagged = F.count_if(enrich.is_flagged()).alias("underperforming_days")
     return [flagged, *enrich.baseline_of_group(days)]

@@ -115,10 +115,11 @@ def weekend_premium(days: DataFrame, key: str) -> DataFrame:
     )
 
 
-def condense(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def condense(days: DataFrame, by: Sequence[str] = (), further: Sequence[Column] = ()) -> DataFrame:
     """Sum enriched days into a few rows per month that can stand in for them.
 
     The six exported reports come out the same from these rows, and so share one pass over the days.
+    ``further`` aggregates are taken in the same pass.
     """
     classes = ("sale_year", "sale_month", "quarter", "day_type", "performance_flag")
     return (
@@ -129,6 +130,7 @@ def condense(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             *sums_of("total_days", "days_with_total"),
             F.max("peak_sales").alias("peak_sales"),
             F.min("lowest_sales").alias("lowest_sales"),
+            *further,
         )
     )
 

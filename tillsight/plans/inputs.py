@@ -8,6 +8,7 @@ from tillsight.operators.enrich import classify, enrich, with_totals
 from tillsight.operators.skew import spread_over_cores
 from tillsight.operators.uploads import as_daily_rows, current_files
 from tillsight.sources.csv_folder import read_csv_folder
+from tillsight.sources.json_folder import read_json_folder
 from tillsight.sources.tables import has_table, read_table
 
 
@@ -38,3 +39,10 @@ def uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     if has_table(spark, data_dir, "sales_files"):
         return spread_over_cores(read_table(spark, data_dir, "sales_files"), "file_id")
     return read_csv_folder(spark, data_dir)
+
+
+def upload_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``upload_events`` table or, if there is none, the JSON files below the folder."""
+    if has_table(spark, data_dir, "upload_events"):
+        return read_table(spark, data_dir, "upload_events")
+    return read_json_folder(spark, data_dir)

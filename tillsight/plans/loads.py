@@ -18,7 +18,14 @@ from tillsight.operators.periods import HAS_MONTH, with_mom_growth
 from tillsight.operators.skew import hot_keys, split_off_hot
 from tillsight.operators.versions import OUTLET_DAY, dated, line_history
 from tillsight.plans.inputs import raw_rows
-from tillsight.sources.storage import child, read_stored, work_folder, write_table
+from tillsight.sources.storage import (
+    child,
+    materialise,
+    read_stored,
+    replace_partitions,
+    work_folder,
+    write_table,
+)
 from tillsight.sources.versioned import VersionedTable
 
 
@@ -94,8 +101,7 @@ def backfill_year(rows: DataFrame, year: int, table_path: str) -> DataFrame:
         # A dynamic overwrite only replaces the partitions that it writes rows to.
         write_table(replacement.drop("sale_year"), child(table_path, f"sale_year={year}"))
     else:
-        writer = replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("sale_year").parquet(table_path)
+        replace_partitions(replacement, table_path, ["sale_year"])
     return read_stored(rows.sparkSession, table_path, rows.schema)
 
 
@@ -213,5 +219,6 @@ def _pending_loads(
         is_earlier = loaded_at < zoneless(cutoff)
         return {"load-0": rows.where(is_earlier), "load-1": rows.where(~is_earlier)}
     (seen_until,) = table.read().agg(F.max(loaded_at)).first()
-    unseen = rows.where(loaded_at > zoneless(seen_until)) if seen_until else rows
+    # A merge reads its load several times, and would search the whole input each time.
+    unseen = materialise(rows.where(loaded_at > zoneless(seen_until or datetime.min)), "new-rows")
     return {} if unseen.isEmpty() else {f"load-{table.version()}": unseen}

@@ -39,19 +39,18 @@ BUSINESS_REPORTS = {
 
 def export_reports(days: DataFrame, folder: str) -> None:
     """Export the six business reports and the quality report of enriched days as CSV files."""
-    spark = days.sparkSession
 
-    def export(name: str, condensed: DataFrame) -> None:
-        export_report(BUSINESS_REPORTS[name].build(condensed), folder, name)
+    def quality_report(condensed: DataFrame) -> DataFrame:
+        return quality.report(quality.check_condensed(condensed, days))
 
-    def export_business_reports() -> None:
-        with staged(reports.condense(days), "condensed-days") as condensed:
-            run_together(spark, *(partial(export, name, condensed) for name in BUSINESS_REPORTS))
+    builders = {name: report.build for name, report in BUSINESS_REPORTS.items()}
+    builders["quality"] = quality_report
 
-    def export_quality_report() -> None:
-        export_report(quality.report(quality.check_enriched(days)), folder, "quality")
+    def export(name: str, condensed: DataFrame) -> None:
+        export_report(builders[name](condensed), folder, name)
 
-    run_together(spark, export_business_reports, export_quality_report)
+    with staged(reports.condense(days, further=quality.row_checks()), "condensed") as condensed:
+        run_together(days.sparkSession, *(partial(export, name, condensed) for name in builders))
 
 
 def business_reports_job(

@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT day,
-           sum(m01ab) + sum(m01ae) + sum(n02ba) + sum(n02be) + sum(n05b) + sum(n05c) + sum(r03) + sum(r06) AS total
+           sum(m01ab) + sum(m01ae) + sum(n02ba) + sum(n02be)
+               + sum(n05b) + sum(n05c) + sum(r03) + sum(r06) AS total
     FROM sales WHERE day IS NOT NULL GROUP BY day
 ), months AS (
     SELECT year(day)::INTEGER AS year, month(day)::INTEGER AS month, 'Q' || quarter(day) AS quarter,

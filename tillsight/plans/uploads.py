@@ -1,7 +1,8 @@
 """Jobs and queries on uploaded CSV files and the notifications that announce them.
 
-An upload holds an outlet's whole history so far, and replaces the one before. Where no
-notifications are needed, ``data_dir`` may be a CSV file or a folder of them in place of the tables.
+An upload holds an outlet's whole history so far, and replaces the one before. A job that needs only
+the files also takes a folder of CSV files as ``data_dir``. One that needs only the notifications
+also takes a folder of JSON files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tillsight.functions.exact import as_doubles, rounded_sum
 from tillsight.operators import notifications, quality, uploads
 from tillsight.operators.periods import per_year
 from tillsight.plans import processing
-from tillsight.plans.inputs import uploaded_files
+from tillsight.plans.inputs import upload_messages, uploaded_files
 from tillsight.sources import report_files, storage
 from tillsight.sources.tables import read_table
 
@@ -75,7 +76,7 @@ def upload_trigger_job(
     decided for every message; one without a bucket or key is invalid, and stops nothing.
     """
     path = storage.child(output_dir or storage.work_folder(spark, "upload-trigger"), "run_requests")
-    decisions = notifications.trigger_decisions(read_table(spark, data_dir, "upload_events"))
+    decisions = notifications.trigger_decisions(upload_messages(spark, data_dir))
     requests = notifications.run_requests(decisions)
     if storage.exists(spark, path):
         requested = storage.read_stored(spark, path, requests.schema)

@@ -9,6 +9,7 @@ modification time is its upload time. Spark's file sources don't list files of z
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.dates import in_utc
 from tillsight.sources.storage import full_uri
 from tillsight.sources.tables import file_stream
 
@@ -33,13 +34,12 @@ def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 def _as_uploads(files: DataFrame, top_folder: str) -> DataFrame:
     # File paths are URIs, in which a plus is no space.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    modified = F.unix_micros("_metadata.file_modification_time")
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    modified = F.col("_metadata.file_modification_time")
     return files.select(
         F.xxhash64(path, modified).alias("file_id"),
         _outlet_id(path, top_folder).alias("outlet_id"),
         path.alias("object_key"),
-        F.timestamp_add("MICROSECOND", modified, epoch).alias("uploaded_at"),
+        in_utc(modified).alias("uploaded_at"),
         F.col("value").alias("csv_text"),
     )
 

@@ -1,62 +1,76 @@
-"""Remembering what earlier loads brought, so that a new load can be compared with it.
+"""Remembering what earlier batches of a stream brought, to compare a new batch with it.
 
-A log belongs to a versioned table. It has a folder ``load=<n>`` for each load, where ``n`` is the
-table's version before that load. A load writes its folder first and commits the table last. If it
-stops in between, the next load gets the same number and overwrites the folder, so a log never
-counts a load that its table doesn't have.
+A log is a Parquet table with a folder ``period=<p>/load=<n>`` for each calendar period of each
+load, so that a batch lists and reads only the periods that it has to do with.
 
-Logged rows carry a calendar ``period`` to look them up by. Loads follow the calendar closely, so
-Parquet's statistics let a filter on it skip most of a long log. Folders per period would multiply
-the number of small files instead.
+A log belongs to a versioned table, and ``n`` is that table's version before the load. A load writes
+its folders first and commits the table last. If it stops in between, it is replayed with the same
+rows and the same number, and overwrites its own folders.
 """
 
+import re
+from collections.abc import Container
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillsight.functions.dates import period_of
 from tillsight.sources import storage
 
 LOAD = "load"
-PERIOD = "period"
+_PERIOD = "period"
 
 
 @dataclass(frozen=True)
 class LoggedLoad:
-    """The newest load in the log at ``path``, with its ``rows`` as stored."""
+    """The newest load in the log at ``path``."""
 
+    spark: SparkSession
     path: str
     number: int
-    rows: DataFrame
+    schema: StructType
 
     @cached_property
     def periods(self) -> list[int]:
         """The periods that the load has rows in."""
-        return [row[PERIOD] for row in self.rows.select(PERIOD).distinct().collect()]
+        return self._periods_at(f"{_PERIOD}=*/{LOAD}={self.number}")
 
-    def history(self) -> DataFrame:
-        """The rows of this load and of all earlier ones, each with the number of its ``load``."""
-        log = self.rows.sparkSession.read.schema(self.rows.schema).parquet(self.path)
-        return log.where(F.col(LOAD) <= self.number)
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The load's rows as stored."""
+        return self._read(self.periods, F.col(LOAD) == self.number)
+
+    def history(self, periods: Container[int]) -> DataFrame:
+        """The rows of this load and of all earlier ones in the given periods."""
+        logged = [period for period in self._periods_at(f"{_PERIOD}=*") if period in periods]
+        return self._read(logged, F.col(LOAD) <= self.number)
 
     def earlier_in_same_periods(self) -> DataFrame:
         """The rows of earlier loads in the periods that this load has rows in."""
-        if self.number == 0:
-            return self.rows.limit(0)
-        is_earlier = F.col(LOAD) < self.number
-        return self.history().where(is_earlier & F.col(PERIOD).isin(self.periods)).drop(LOAD)
+        return self._read(self.periods if self.number else [], F.col(LOAD) < self.number)
 
+    def _periods_at(self, pattern: str) -> list[int]:
+        folders = storage.list_names(self.spark, self.path, pattern)
+        return sorted(int(re.match(f"{_PERIOD}=([^/]+)", folder)[1]) for folder in folders)
 
-def write_load(rows: DataFrame, path: str, number: int) -> DataFrame:
-    """Store the rows of a load in the log at ``path``, and return them as read back."""
-    return storage.write_table(rows, storage.child(path, f"{LOAD}={number}"))
+    def _read(self, periods: list[int], loads: Column) -> DataFrame:
+        if periods:
+            folders = (storage.child(self.path, f"{_PERIOD}={period}") for period in periods)
+            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            rows = reader.parquet(*folders).where(loads)
+        else:
+            rows = storage.empty_table(self.spark, self.schema)
+        return rows.drop(_PERIOD, LOAD)
 
 
 def log_load(rows: DataFrame, path: str, number: int, period: Column) -> LoggedLoad:
-    """Store the rows of a load with their period, for comparing them with the rest of the log."""
-    return LoggedLoad(path, number, write_load(rows.withColumn(PERIOD, period), path, number))
+    """Store the rows of a load under their period, for comparing them with the rest of the log."""
+    logged = rows.withColumns({_PERIOD: period, LOAD: F.lit(number)})
+    storage.replace_partitions(logged, path, [_PERIOD, LOAD])
+    return LoggedLoad(rows.sparkSession, path, number, logged.schema)
 
 
 def new_lines(rows: DataFrame, path: str, number: int) -> DataFrame:
@@ -65,11 +79,10 @@ def new_lines(rows: DataFrame, path: str, number: int) -> DataFrame:
     A copy may come at any later time, so no id is ever forgotten. All copies of a line share its
     ``loaded_at``, so only the ids from the same quarters of loading need to be compared.
     """
-    ids = rows.select("line_id", period_of("loaded_at").alias(PERIOD))
-    load = LoggedLoad(path, number, write_load(ids, path, number))
-    earlier = load.earlier_in_same_periods().select("line_id").distinct()
+    ids = rows.select("line_id", period_of("loaded_at").alias(_PERIOD))
+    load = log_load(ids, path, number, F.col(_PERIOD))
     # Spark broadcasts the ids of a small load, and the log is then filtered without a shuffle.
-    seen = earlier.join(load.rows.select("line_id").distinct(), "line_id", "semi")
+    seen = load.earlier_in_same_periods().distinct().join(load.rows.distinct(), "line_id", "semi")
     # Copies are equal. Unlike a distinct, grouping them by id leaves them partitioned for the join.
     values = (F.max(column).alias(column) for column in rows.drop("line_id").columns)
     return rows.groupBy("line_id").agg(*values).join(seen, "line_id", "anti")

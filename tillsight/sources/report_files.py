@@ -79,12 +79,14 @@ def export_report(report: DataFrame, folder: str, name: str) -> None:
 def load_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Load an exported report by its header, whatever the order, case and padding of the names.
 
-    A missing report is logged and comes back empty, so the rest of the dashboard still loads.
+    A plain file ``<name>.csv`` can stand in for the export. A missing report is logged and comes
+    back empty, so the rest of the dashboard still loads.
     """
-    path = storage.child(folder, name)
+    candidates = (storage.child(folder, entry) for entry in (name, f"{name}.csv"))
+    path = next((path for path in candidates if storage.exists(spark, path)), None)
     schema = StructType.fromDDL(REPORT_FORMATS[name].schema)
-    if not storage.exists(spark, path):
-        logger.warning("Report %s is missing at %s; export the business reports first", name, path)
+    if path is None:
+        logger.warning("Report %s is missing in %s; export the reports first", name, folder)
         return storage.empty_table(spark, schema)
     as_written = spark.read.csv(path, header=True, escape='"')
     texts = as_written.toDF(*(column.strip().lower() for column in as_written.columns))

@@ -33,6 +33,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Overwrite only those partitions of a Parquet table that the rows belong to."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table, also an empty one, with partition columns back in their place."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
@@ -77,8 +83,10 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names in a folder that match a glob pattern."""
-    return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
+    """The sorted names below a folder that match a glob pattern, with as many levels as it has."""
+    levels = pattern.count("/") + 1
+    paths = (status.getPath().toString() for status in _matches(spark, folder, pattern))
+    return ["/".join(path.split("/")[-levels:]) for path in paths]
 
 
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:

@@ -1,4 +1,7 @@
-"""Streams over arriving storage notifications: arrivals and bursts of uploads."""
+"""Streams over arriving storage notifications: arrivals and bursts of uploads.
+
+``data_dir`` holds the ``upload_events`` table, or else is watched for new JSON files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +9,10 @@ from pyspark.sql import functions as F
 from tillsight.functions.columns import ColumnOrName
 from tillsight.functions.dates import period_of
 from tillsight.operators import notifications
-from tillsight.sources.load_log import PERIOD, log_load
+from tillsight.sources.json_folder import watch_json_folder
+from tillsight.sources.load_log import log_load
 from tillsight.sources.storage import child
-from tillsight.sources.tables import stream_table
+from tillsight.sources.tables import has_table, stream_table
 from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.runner import maintain
 
@@ -22,7 +26,7 @@ def stream_arrival_dedup(
 
     Every record of a message is read, where the upload trigger reads only the first.
     """
-    deliveries = notifications.deliveries(stream_table(spark, data_dir, "upload_events"))
+    deliveries = notifications.deliveries(_arriving_messages(spark, data_dir))
     return maintain("arrivals", deliveries, _update_arrivals, output_dir, interval)
 
 
@@ -33,10 +37,16 @@ def stream_upload_bursts(
 
     A burst needs only one job run. A late message may extend a burst or join two.
     """
-    uploads = notifications.folder_uploads(stream_table(spark, data_dir, "upload_events"))
+    uploads = notifications.folder_uploads(_arriving_messages(spark, data_dir))
     return maintain("bursts", uploads, _update_bursts, output_dir, interval)
 
 
+def _arriving_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    if has_table(spark, data_dir, "upload_events"):
+        return stream_table(spark, data_dir, "upload_events")
+    return watch_json_folder(spark, data_dir)
+
+
 def _update_arrivals(deliveries: DataFrame, load_id: str, output_dir: str) -> None:
     path = child(output_dir, "arrivals")
     arrivals = VersionedTable(deliveries.sparkSession, path, period_of("event_time"))
@@ -54,7 +64,7 @@ def _update_bursts(uploads: DataFrame, load_id: str, output_dir: str) -> None:
     reopened = [period for period in table.partitions() if period >= reached]
     # A reopened burst may have begun in an earlier quarter, and needs all of its uploads.
     begun = _earliest_period(table.read(reopened), "first_upload") if reopened else reached
-    evidence = batch.history().where(F.col(PERIOD) >= min(begun, reached))
+    evidence = batch.history(range(min(begun, reached), _NEVER))
     bursts = notifications.upload_bursts(evidence).where(ending >= reached)
     table.replace(load_id, bursts, reopened)
 

@@ -12,7 +12,7 @@ from tillsight.operators.day_series import quarter_alerts
 from tillsight.operators.enrich import with_totals
 from tillsight.operators.skew import hot_keys, salted_join, split_off_hot
 from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, dated, latest_per_day
-from tillsight.sources.load_log import PERIOD, log_load, new_lines
+from tillsight.sources.load_log import log_load, new_lines
 from tillsight.sources.storage import child
 from tillsight.sources.tables import stream_table
 from tillsight.sources.versioned import VersionedTable
@@ -110,7 +110,7 @@ def _update_alerts(days: DataFrame, load_id: str, output_dir: str) -> None:
     batch = log_load(days, child(output_dir, "day_totals"), table.version(), F.year("day"))
     judged = {year + step for year in batch.periods for step in (0, 1)}
     baseline_years = {year - 1 for year in judged}
-    evidence = batch.history().where(F.col(PERIOD).isin(judged | baseline_years))
+    evidence = batch.history(judged | baseline_years)
 
     def judge(rows: DataFrame) -> DataFrame:
         current = latest_per_day(split_off_hot(rows, hot_keys(evidence, OUTLET)), [TOTAL])

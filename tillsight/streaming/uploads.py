@@ -6,6 +6,8 @@ outlet's current files. That last step switches all of an outlet's tables at onc
 :func:`read_published`, and shed replaced rows now and then with :func:`compact_published`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from tillsight.operators.skew import spread_over_cores
 from tillsight.plans import processing
 from tillsight.session import run_together
 from tillsight.sources.csv_folder import watch_csv_folder
-from tillsight.sources.load_log import LOAD, write_load
-from tillsight.sources.storage import child
+from tillsight.sources.load_log import LOAD
+from tillsight.sources.storage import child, write_table
 from tillsight.sources.tables import has_table, stream_table
 from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.runner import maintain
@@ -73,7 +75,7 @@ def compact_published(spark: SparkSession, output_dir: str) -> None:
     outlet_runs = _outlet_runs(spark, output_dir)
     number = outlet_runs.version()
     for name in PUBLISHED_TABLES:
-        write_load(read_published(spark, output_dir, name), _log_path(output_dir, name), number)
+        _add_load(output_dir, number, name, read_published(spark, output_dir, name))
     moved = {role: F.col(role).withField(LOAD, F.lit(number)) for role in PUBLISHED_TABLES.values()}
     outlet_runs.replace(f"compaction-{number}", outlet_runs.read().withColumns(moved))
 
@@ -82,10 +84,7 @@ def _process_uploads(batch: DataFrame, load_id: str, output_dir: str) -> None:
     spark = batch.sparkSession
     outlet_runs = _outlet_runs(spark, output_dir)
     number = outlet_runs.version()
-
-    def add(name: str, rows: DataFrame) -> DataFrame:
-        return write_load(rows, _log_path(output_dir, name), number)
-
+    add = partial(_add_load, output_dir, number)
     files = spread_over_cores(batch, "file_id")
     runs = add("run_outcomes", uploads.check_uploads(files))
     outlets = _per_outlet(outlet_runs.with_stored(_as_outlet_runs(runs, number)))
@@ -128,5 +127,9 @@ def _outlet_runs(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, child(output_dir, "outlet_runs"))
 
 
+def _add_load(output_dir: str, number: int, name: str, rows: DataFrame) -> DataFrame:
+    return write_table(rows, child(_log_path(output_dir, name), f"{LOAD}={number}"))
+
+
 def _log_path(output_dir: str, name: str) -> str:
     return child(output_dir, "processed_uploads", name)
