@@ -45,7 +45,8 @@ def restated_days(spark, as_on_a_cluster, configure):
         "if(id % 3 = 0, 0, id % 500 + 1) AS outlet_id",
         "DATE '2023-01-01' AS day",
         "id % 5 AS loaded_at",
-        "id DIV 1500 AS copy",
+        "id DIV 1500 AS first_load",
+        "id DIV 1500 AS last_load",
     )
     return split_off_hot(days, hot_keys(days, ["outlet_id"]))
 
@@ -63,12 +64,14 @@ def test_marking_the_latest_lines_keeps_all_rows_and_spreads_a_hot_day(restated_
     assert max(Counter(day.task for day in days if day.outlet_id == 0).values()) < 1000
 
 
-def test_the_line_history_has_every_line_and_the_first_copy_of_the_latest(restated_days):
-    days = line_history(restated_days, "copy").collect()
-    latest = latest_lines(days)
-    current = sorted((day.line_id, day.copy) for day in days if day.is_latest)
-    assert current == [(line_id, 0) for line_id in latest]
-    assert {day.line_id for day in days if not day.is_latest} == set(range(1500)) - set(latest)
+def test_the_line_history_has_every_line_once_and_tallies_each_day(restated_days):
+    days = line_history(restated_days).collect()
+    assert sorted(day.line_id for day in days) == list(range(1500))
+    current = [day for day in days if day.is_latest]
+    assert sorted(day.line_id for day in current) == latest_lines(days)
+    lines_per_day = Counter(day.outlet_id for day in days)
+    assert {day.outlet_id: day.versions for day in current} == lines_per_day
+    assert {(day.first_load, day.last_load) for day in current} == {(0, 5)}
 
 
 @pytest.fixture

@@ -18,4 +18,6 @@ def decode_key(key: ColumnOrName) -> Column:
     replaces an encoded surrogate as a whole, where Unicode recommends one U+FFFD per byte.
     """
     escaped = F.regexp_replace(key, _STRAY_PERCENT, "%25")
-    return F.url_decode(F.regexp_replace(escaped, _SURROGATE_LEAD_BYTE, _REPLACEMENT_CHARACTER))
+    decoded = F.url_decode(F.regexp_replace(escaped, _SURROGATE_LEAD_BYTE, _REPLACEMENT_CHARACTER))
+    spaced = F.replace(key, F.lit("+"), F.lit(" "))
+    return F.when(F.contains(key, F.lit("%")), decoded).otherwise(spaced)

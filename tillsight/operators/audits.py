@@ -146,15 +146,16 @@ def keying_error_suspects(rows: DataFrame, min_factor: int) -> DataFrame:
 
     def history(code: str) -> Column:
         sales, count = fast_sum(rows, code), F.count(code)
-        # Just under the least amount that can stand out. Only the few above it are tested exactly.
-        screen = ratio(sales, count - 1 + min_factor) * (0.999 * min_factor)
+        # Only the few amounts near or above the least that can stand out are tested exactly.
+        least = F.when(sales > 0, ratio(sales, count - 1 + min_factor) * min_factor)
+        screen = (least * 0.999).try_cast(rows.schema[code].dataType)
         figures = F.struct(sales.alias("sales"), count.alias("count"), screen.alias("screen"))
         return figures.alias(f"{code}_history")
 
     def candidate(code: str) -> tuple[Column, Column]:
         amount, figures = F.col(code).alias("amount"), F.col(f"{code}_history").alias("history")
         name = F.lit(code.upper()).alias("product_code")
-        return amount > figures["screen"], F.struct(name, amount, figures)
+        return amount >= figures["screen"], F.struct(name, amount, figures)
 
     histories = rows.groupBy(*OUTLET).agg(F.count("*").alias("rows"), *map(history, PRODUCT_CODES))
     amount = F.col("amount")

@@ -97,13 +97,17 @@ def revenue_share(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def weekend_premium(days: DataFrame, key: str) -> DataFrame:
     """How much more a weekend day sells than a weekday: per key, and overall under a null key."""
-    on_weekend = F.when(F.col("day_type") == WEEKEND, F.col(TOTAL))
-    on_weekday = F.when(F.col("day_type") == WEEKDAY, F.col(TOTAL))
-    per_key = days.groupBy(key).agg(
-        F.sum(on_weekend).alias("weekend_sales"),
-        F.count(on_weekend).alias("weekend_days"),
-        F.sum(on_weekday).alias("weekday_sales"),
-        F.count(on_weekday).alias("weekday_days"),
+    split = days.withColumns(
+        {
+            "on_weekend": F.when(F.col("day_type") == WEEKEND, F.col(TOTAL)),
+            "on_weekday": F.when(F.col("day_type") == WEEKDAY, F.col(TOTAL)),
+        }
+    )
+    per_key = split.groupBy(key).agg(
+        fast_sum(split, "on_weekend").alias("weekend_sales"),
+        F.count("on_weekend").alias("weekend_days"),
+        fast_sum(split, "on_weekday").alias("weekday_sales"),
+        F.count("on_weekday").alias("weekday_days"),
     )
     overall = per_key.agg(*sums_of(*per_key.drop(key).columns))
     premium = mean_growth_percent("weekend_sales", "weekend_days", "weekday_sales", "weekday_days")

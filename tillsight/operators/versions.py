@@ -1,6 +1,7 @@
 """Reducing the copies and restatements of a sales day to one row."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,26 +75,36 @@ def mark_latest(rows: Split, keys: Sequence[str]) -> DataFrame:
         latest_first = Window.partitionBy(*group).orderBy(*map(F.desc, LOAD_ORDER))
         return part.withColumn("is_latest", F.row_number().over(latest_first) == 1)
 
-    return _mark_in_slices(rows, keys, mark)
+    return mark(rows.ordinary, keys).unionByName(_mark_in_slices(rows.hot, keys, mark))
 
 
-def line_history(days: Split, copy_order: str) -> DataFrame:
-    """The lines of each outlet day, with ``is_latest`` on the current one.
+def line_history(days: Split) -> DataFrame:
+    """One copy of every line, with ``is_latest`` on the current one of each outlet day.
 
-    Of the copies of a line, the first by ``copy_order`` stays. A superseded line of a hot outlet
-    may stay once for each slice, so such lines are to be counted by their id.
+    Rows come with the ``first_load`` and the ``last_load`` that had them. A current line leaves
+    with those of its whole day, and with the day's number of lines as ``versions``.
     """
+    loads = {"first_load": F.min("first_load"), "last_load": F.max("last_load")}
 
-    def mark(part: DataFrame, group: Sequence[str]) -> DataFrame:
-        latest_first = Window.partitionBy(*group).orderBy(*map(F.desc, LOAD_ORDER), copy_order)
+    def mark(part: DataFrame, group: Sequence[str], versions: Column) -> DataFrame:
+        so_far = Window.partitionBy(*group).orderBy(*LOAD_ORDER)
+        figures = {**loads, "versions": versions, "next_line": F.lead("line_id")}
         return (
-            part.withColumn("successor", F.lag("line_id").over(latest_first))
-            .where("successor IS DISTINCT FROM line_id")
-            .withColumn("is_latest", F.isnull("successor"))
-            .drop("successor")
+            part.withColumns({name: figure.over(so_far) for name, figure in figures.items()})
+            .where("next_line IS DISTINCT FROM line_id")
+            .withColumn("is_latest", F.isnull("next_line"))
+            .drop("next_line")
         )
 
-    return _mark_in_slices(days, _DAY_AND_OUTLET, mark)
+    # Copies of a hot outlet's lines go first, so that the counts of its slices add up.
+    hot_lines = (
+        days.hot.groupBy(*days.hot.drop(*loads).columns)
+        .agg(*(figure.alias(name) for name, figure in loads.items()))
+        .withColumn("versions", F.lit(1))
+    )
+    hot = _mark_in_slices(hot_lines, _DAY_AND_OUTLET, partial(mark, versions=F.sum("versions")))
+    lines = mark(days.ordinary, _DAY_AND_OUTLET, F.dense_rank()).unionByName(hot)
+    return lines.withColumn("versions", F.when(F.col("is_latest"), F.col("versions")))
 
 
 def consolidate_days(rows: DataFrame) -> DataFrame:
@@ -112,19 +123,18 @@ def consolidate_days(rows: DataFrame) -> DataFrame:
 
 
 def _mark_in_slices(
-    rows: Split, keys: Sequence[str], mark: Callable[[DataFrame, Sequence[str]], DataFrame]
+    hot: DataFrame, keys: Sequence[str], mark: Callable[[DataFrame, Sequence[str]], DataFrame]
 ) -> DataFrame:
-    """Let ``mark`` find each key's latest row without bringing a hot key into one task.
+    """Let ``mark`` set ``is_latest`` on each key's latest row, without a whole key in one task.
 
-    Hot rows first compete within their input partition, and then only these winners meet.
+    Rows first compete within their input partition, and then only these winners meet.
     """
     sliced_keys = [*keys, "slice"]
-    heats = mark(rows.hot.withColumn("slice", F.spark_partition_id()), sliced_keys)
+    heats = mark(hot.withColumn("slice", F.spark_partition_id()), sliced_keys)
     next_slice = F.when(F.col("is_latest"), _FINAL_SLICE).otherwise(F.col("slice"))
     final = mark(heats.withColumn("slice", next_slice), sliced_keys)
     has_won = F.col("is_latest") & (F.col("slice") == _FINAL_SLICE)
-    hot = final.withColumn("is_latest", has_won).drop("slice")
-    return mark(rows.ordinary, keys).unionByName(hot)
+    return final.withColumn("is_latest", has_won).drop("slice")
 
 
 def _sum_amounts(rows: DataFrame, key: str) -> DataFrame:

@@ -40,9 +40,10 @@ def upsert_days(load: DataFrame, load_id: str, output_dir: str) -> DataFrame:
     if not table.has(load_id):
         # Each spelling of a date is parsed once to find the quarters.
         touched = table.touched_by(dated(load.select("datum").distinct()))
-        lines = table.with_stored(dated(load).withColumn("load", F.lit(table.version())), touched)
+        numbers = dict.fromkeys(["first_load", "last_load"], F.lit(table.version()))
+        lines = table.with_stored(dated(load).withColumns(numbers), touched)
         hot_outlets = hot_keys(table.with_stored(load.select(*OUTLET), touched), OUTLET)
-        table.replace(load_id, line_history(split_off_hot(lines, hot_outlets), "load"), touched)
+        table.replace(load_id, line_history(split_off_hot(lines, hot_outlets)), touched)
     return read_current_days(spark, output_dir)
 
 
@@ -50,26 +51,9 @@ def read_current_days(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each stored outlet day's latest row.
 
     ``versions`` counts the day's distinct lines, and ``first_load`` and ``last_load`` number the
-    loads that brought a new one.
+    loads that brought any.
     """
-    lines = _current_days_table(spark, output_dir).read()
-    restated = (
-        lines.where("NOT is_latest")
-        .groupBy(*OUTLET_DAY)
-        .agg(
-            F.count_distinct("line_id").alias("versions"),
-            F.min("load").alias("first_load"),
-            F.max("load").alias("last_load"),
-        )
-    )
-    days = lines.where("is_latest").join(restated, list(OUTLET_DAY), "left")
-    return days.withColumns(
-        {
-            "versions": F.zeroifnull("versions") + 1,
-            "first_load": F.least("first_load", "load"),
-            "last_load": F.greatest("last_load", "load"),
-        }
-    ).drop("load", "is_latest")
+    return _current_days_table(spark, output_dir).read().where("is_latest").drop("is_latest")
 
 
 def refresh_months(load: DataFrame, load_id: str, output_dir: str) -> DataFrame:
