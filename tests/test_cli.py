@@ -52,6 +52,12 @@ def test_a_panel_is_shown_from_a_plain_report_file(spark, tmp_path, capsys):
 
 
 @pytest.mark.parametrize("option", [["--factor", "most"], ["--conf", "no.value"]])
-def test_an_unreadable_option_is_a_usage_error(option):
+def test_an_unreadable_option_is_a_usage_error(data_dir, option):
     with pytest.raises(SystemExit, match="2"):
-        main(["underperformance", "anywhere", *option])
+        main(["underperformance", data_dir, *option])
+
+
+def test_a_mistyped_path_is_a_usage_error(data_dir, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["yoy_growth", f"{data_dir}-mistyped"])
+    assert "no file or folder" in capsys.readouterr().err

@@ -118,6 +118,11 @@ def test_fields_split_as_in_the_csv_module(spark):
     ]
 
 
+def test_header_names_are_trimmed_and_in_lower_case_in_any_script(spark):
+    names = evaluate(spark, csv_text.header_names("line"), line=[' M01AB ,"Weekday Name",GRÖSSE,'])
+    assert names == [["m01ab", "weekday name", "grösse", ""]]
+
+
 def test_numbers_must_be_plain_decimals(spark):
     plain = ["3", "-3.9", "007", "2147483648"]
     others = ["3.", ".5", "+1", "1e3", "3,5", "NaN", "３", "3\n", None]

@@ -24,6 +24,7 @@ STREAMS = [
     ("stream_monthly_summary", "daily_sales", "chain_months"),
     ("stream_quality_monitor", "daily_sales", "load_quality"),
     ("stream_underperformance_alerts", "daily_sales", "open_alerts"),
+    ("stream_silent_outlets", "daily_sales", "outlet_silence"),
     ("stream_arrival_dedup", "upload_events", "arrivals"),
     ("stream_upload_bursts", "upload_events", "bursts"),
     ("upload_triggered_etl_stream", "sales_files", "outlet_runs"),

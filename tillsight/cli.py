@@ -14,6 +14,7 @@ from tillsight.operators.quality import has_passed
 from tillsight.plans.dashboard import PortfolioDashboard
 from tillsight.session import build_session
 from tillsight.sources.catalog import discover_tables
+from tillsight.sources.storage import exists
 
 # The exit status of a job whose quality gate let nothing through, for a scheduler to see.
 GATE_FAILED = 3
@@ -21,11 +22,14 @@ GATE_FAILED = 3
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or save its result. Returns the exit status."""
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     name, job, save_to, show = (options.pop(key) for key in ("name", "job", "save_to", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillsight").setLevel(logging.INFO)
     spark = build_session(f"tillsight {name}", options.pop("master"), dict(options.pop("conf")))
+    if not exists(spark, options["data_dir"]):
+        parser.error(f"there is no file or folder {options['data_dir']}")
     result = job(spark, **options)
     if save_to:
         result.write.parquet(save_to)

@@ -1,6 +1,7 @@
 """General building blocks for column expressions."""
 
 from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,13 @@ def first_true(conditions: Mapping[str, Column]) -> Column:
     return chosen
 
 
+def lower_case(text: ColumnOrName) -> Column:
+    """As ``lower``, whose first use stalls an executor for seconds, but without it for ASCII."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, translated).otherwise(F.lower(text))
+
+
 def sums_of(*names: str) -> list[Column]:
     """Aggregates: the sum of each column, under its own name."""
     return [F.sum(name).alias(name) for name in names]

@@ -7,7 +7,7 @@ their own header, so their text is taken apart with built-in string functions in
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import ColumnOrName, as_column
+from tillsight.functions.columns import ColumnOrName, as_column, lower_case
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
@@ -38,7 +38,7 @@ def split_fields(line: ColumnOrName) -> Column:
 
 def header_names(line: ColumnOrName) -> Column:
     """The column names in a header line, trimmed and in lower case."""
-    return F.transform(split_fields(line), lambda name: F.lower(F.trim(name)))
+    return F.transform(split_fields(line), lambda name: lower_case(F.trim(name)))
 
 
 def field_at(fields: ColumnOrName, index: ColumnOrName) -> Column:

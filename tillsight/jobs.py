@@ -94,6 +94,7 @@ JOBS = {
         sales_streams.stream_monthly_summary,
         sales_streams.stream_quality_monitor,
         sales_streams.stream_underperformance_alerts,
+        sales_streams.stream_silent_outlets,
         notification_streams.stream_arrival_dedup,
         notification_streams.stream_upload_bursts,
         upload_streams.upload_triggered_etl_stream,

@@ -106,6 +106,28 @@ def reporting_lag(rows: DataFrame, late_after_days: int) -> DataFrame:
     )
 
 
+def last_reports(rows: DataFrame) -> DataFrame:
+    """When each outlet was last heard from, and the latest day that it has sent up to then.
+
+    A date after the day of its loading is a typing error and doesn't count. Works on a stream too.
+    """
+    day = F.col("day")
+    plausible_day = F.when(day <= F.col("loaded_at").cast("date"), day)
+    return (
+        rows.withColumn("day", parse_day("datum"))
+        .groupBy(*OUTLET)
+        .agg(F.max("loaded_at").alias("last_loaded_at"), F.max(plausible_day).alias("last_day"))
+    )
+
+
+def with_silence(outlets: DataFrame, max_silent_days: int) -> DataFrame:
+    """Add to :func:`last_reports` how many days each outlet lags behind the newest load of all."""
+    load_date = F.col("last_loaded_at").cast("date")
+    today = outlets.agg(F.max(load_date)).scalar()
+    lagging = outlets.withColumn("silent_days", F.date_diff(today, load_date))
+    return lagging.withColumn("is_silent", F.col("silent_days") > max_silent_days)
+
+
 def restatement_impact(rows: DataFrame) -> DataFrame:
     """Per calendar month, the portfolio's sales as first reported and as they stand now."""
     line = F.struct(*LOAD_ORDER, F.col(TOTAL).alias("total"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import ALERT_PCT, CRISIS_DECLINE_PCT, OUTLET, TOTAL
+from tillsight.functions.columns import lower_case
 from tillsight.functions.dates import month_number
 from tillsight.functions.exact import (
     fast_sum,
@@ -34,7 +35,7 @@ def regional_shocks(days: DataFrame, outlets: DataFrame, min_outlets: int) -> Da
 
     Outlets are counted, not their sales added, so that no large outlet can pass for a whole market.
     """
-    regions = outlets.select(*OUTLET, F.lower(F.trim("region_name")).alias("region"))
+    regions = outlets.select(*OUTLET, lower_case(F.trim("region_name")).alias("region"))
     change, compared, down = F.col("change_pct"), F.col("outlets"), F.col("outlets_down")
     return (
         _outlet_months(days)

@@ -17,6 +17,7 @@ def maintain(
     apply_batch: BatchHandler,
     output_dir: str | None = None,
     interval: str | None = None,
+    output_mode: str = "append",
 ) -> DataFrame:
     """Apply every new batch of a stream, and return the table that the batches keep current.
 
@@ -33,10 +34,14 @@ def maintain(
         load_id = f"batch-{number}"
         if not table.has(load_id):
             apply_batch(batch, load_id, output_dir)
+        elif output_mode != "append":
+            # Spark saves the state of an aggregation only when its batch is computed.
+            batch.write.format("noop").mode("overwrite").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         arrivals.writeStream.foreachBatch(apply_once)
+        .outputMode(output_mode)
         .option("checkpointLocation", child(output_dir, table_name, "checkpoint"))
         .trigger(**trigger)
         .start()

@@ -7,13 +7,13 @@ from tillsight.config import AREA_TOTALS, CHAIN, OUTLET, TOTAL
 from tillsight.functions.columns import sums_of
 from tillsight.functions.dates import parse_day, period_of
 from tillsight.functions.exact import as_doubles
-from tillsight.operators import periods, quality
+from tillsight.operators import audits, periods, quality
 from tillsight.operators.day_series import quarter_alerts
 from tillsight.operators.enrich import with_totals
 from tillsight.operators.skew import hot_keys, salted_join, split_off_hot
 from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, dated, latest_per_day
 from tillsight.sources.load_log import log_load, new_lines
-from tillsight.sources.storage import child
+from tillsight.sources.storage import child, staged
 from tillsight.sources.tables import stream_table
 from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.runner import maintain
@@ -58,6 +58,28 @@ def stream_underperformance_alerts(
     return maintain("open_alerts", days, _update_alerts, output_dir, interval)
 
 
+def stream_silent_outlets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    max_silent_days: int = 7,
+) -> DataFrame:
+    """Keep ``outlet_silence`` current: when each outlet last reported, and which have gone quiet.
+
+    An outlet that stops sending fails no quality check, and only shows weeks later as a decline.
+    Silence is measured against the newest load of any outlet, so a backlog raises no false alarm.
+    """
+
+    def update(outlets: DataFrame, load_id: str, folder: str) -> None:
+        table = VersionedTable(outlets.sparkSession, child(folder, "outlet_silence"))
+        with staged(outlets, "last-reports") as stored:
+            table.replace(load_id, audits.with_silence(stored, max_silent_days))
+
+    reports = audits.last_reports(stream_table(spark, data_dir, "daily_sales"))
+    return maintain("outlet_silence", reports, update, output_dir, interval, "complete")
+
+
 def _arriving_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_totals(stream_table(spark, data_dir, "daily_sales"))
 
