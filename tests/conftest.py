@@ -5,13 +5,10 @@ import pytest
 
 from tests import messy
 from tests.building import write_tables
-from tillsight.operators.skew import HOT_KEY_ROWS_SETTING
+from tests.settings import AS_ON_A_CLUSTER
 from tillsight.session import build_session
 from tillsight.sources import storage
 
-# Takes small tables down the paths of large ones: hot keys are salted and joins shuffle.
-AS_ON_A_CLUSTER = {HOT_KEY_ROWS_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1}
-
 
 @pytest.fixture(scope="session")
 def start_session(tmp_path_factory):
@@ -89,3 +86,16 @@ def stop_before_commit(monkeypatch):
         monkeypatch.setattr(storage, "publish_text", fail_once)
 
     return arm
+
+
+@pytest.fixture
+def stop_after_commit(monkeypatch):
+    """Makes a job fail right after its next commit, before it can note that it is done."""
+    publish_text = storage.publish_text
+
+    def publish_and_fail(spark, path, text):
+        publish_text(spark, path, text)
+        monkeypatch.setattr(storage, "publish_text", publish_text)
+        raise InterruptedError("stopped by the test")
+
+    monkeypatch.setattr(storage, "publish_text", publish_and_fail)

@@ -5,23 +5,25 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tests.conftest import AS_ON_A_CLUSTER
+from tests.settings import AS_ON_A_CLUSTER, FAR_FROM_UTC, LEGACY_DEFAULTS
 from tillsight.expected_results import expected_sql
 from tillsight.jobs import JOBS
 
 # The data folders to compare on, each with the settings for it.
 SCENARIOS = {
-    "sample_dir": {},
-    "messy_dir": AS_ON_A_CLUSTER | {"spark.sql.session.timeZone": "America/Los_Angeles"},
-    "empty_dir": {},
+    "sample": ("sample_dir", {}),
+    "messy": ("messy_dir", LEGACY_DEFAULTS),
+    "messy_with_hot_keys": ("messy_dir", AS_ON_A_CLUSTER | FAR_FROM_UTC),
+    "empty": ("empty_dir", {}),
 }
 
 
 @pytest.fixture(scope="module", params=SCENARIOS)
 def comparisons(request, spark):
     """Runs a scenario's selected comparisons side by side, as one alone leaves most cores idle."""
-    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
-    for key, value in SCENARIOS[request.param].items():
+    tables, settings = SCENARIOS[request.param]
+    data_dir, session = request.getfixturevalue(tables), spark.newSession()
+    for key, value in settings.items():
         session.conf.set(key, str(value))
 
     def compare(name):

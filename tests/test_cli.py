@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.building import history, write_tables
@@ -19,6 +22,12 @@ def test_help_lists_every_job(capsys):
     assert all(name in listing for name in JOBS)
 
 
+@pytest.mark.parametrize("document", ["README.md", "docs/results.md"])
+def test_the_documents_name_every_job(document):
+    text = (Path(__file__).parents[1] / document).read_text(encoding="utf-8")
+    assert JOBS.keys() <= set(re.findall(r"\w+", text))
+
+
 def test_options_reach_the_job_and_the_result_is_saved(spark, data_dir, tmp_path):
     saved = str(tmp_path / "result")
     options = ["--years", "2023", "2030", "--save-to", saved]

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from tests.settings import FAR_FROM_UTC
 from tillsight.plans.uploads import upload_trigger_job
 from tillsight.streaming.notifications import stream_arrival_dedup
 
@@ -26,7 +27,7 @@ def notification(*keys, event_name="ObjectCreated:Put"):
 
 @pytest.fixture
 def inbox(tmp_path, configure):
-    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
+    configure(FAR_FROM_UTC)
     texts = [
         notification("raw/Caf%C3%A9+7/a.csv", "raw/8/b.csv"),
         notification("raw/8/b.csv"),

@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import history, sale, write_tables
 from tillsight.plans import analyses, etl, reports
@@ -109,3 +110,19 @@ def test_the_first_half_is_scaled_up_as_in_the_year_before(run):
     rows = months(2023, [10] * 6 + [20] * 6) + months(2024, [9] * 7)
     rows += months(2023, [10] * 11, outlet_id=2) + months(2024, [1] * 12, outlet_id=2)
     assert run(analyses.mid_year_review, rows) == [(1, 2024, 54, -10, 162, None, True)]
+
+
+def test_reports_at_different_grains_account_for_the_same_days_and_sales(spark, messy_dir):
+    def total(query, column, condition="true"):
+        rows = query(spark, messy_dir).where("year IS NOT NULL").where(condition)
+        return rows.agg(F.sum(column)).first()[0]
+
+    days = total(etl.monthly_summary, "trading_days")
+    assert total(reports.weekend_pattern, "total_days") == days
+    assert total(reports.underperformance, "total_days") == days
+    assert total(analyses.region_chain_rollup, "days", "level = 'region'") == days
+
+    # Each of the few dozen figures is rounded by itself.
+    sales = pytest.approx(total(reports.yoy_growth, "annual_sales"), abs=0.5, rel=0)
+    assert total(etl.monthly_summary, "monthly_sales") == sales
+    assert total(reports.quarterly_rank, "quarterly_sales") == sales

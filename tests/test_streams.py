@@ -1,6 +1,8 @@
 """Streams over several batches: arrival order, stops in mid-batch and reruns change nothing."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -10,6 +12,7 @@ from tests import messy
 from tests.building import csv_history, files_below, history, message, record, upload, write_tables
 from tests.comparing import assert_matches_sql
 from tillsight.jobs import JOBS
+from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.notifications import stream_arrival_dedup, stream_upload_bursts
 from tillsight.streaming.sales import stream_underperformance_alerts
 from tillsight.streaming.uploads import (
@@ -56,6 +59,46 @@ def test_stream_is_current_after_every_batch_despite_a_stop(
     assert files_below(output) == written
 
 
+@pytest.mark.parametrize("name", ["stream_quality_monitor", "stream_silent_outlets"])
+def test_a_batch_that_is_replayed_after_its_commit_counts_once(
+    spark, tmp_path, stop_after_commit, name
+):
+    rows, output = messy.tables()["daily_sales"], str(tmp_path / "output")
+    data = write_tables(tmp_path / "data", daily_sales=rows[0::2])
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        JOBS[name](spark, data, output)
+    write_tables(tmp_path / "data", daily_sales=rows[1::2])
+    assert_matches_sql(JOBS[name](spark, data, output), name, data)
+
+
+def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, tmp_path):
+    arrivals = VersionedTable(spark, str(tmp_path / "output" / "arrivals"))
+
+    def announce(key):
+        messages = [message([record(key, datetime(2024, 1, 5))])]
+        (file,) = files_below(write_tables(tmp_path / key, upload_events=messages))
+        file.rename(tmp_path / "data" / "upload_events.parquet" / file.name)
+
+    def await_arrivals(count):
+        deadline = time.monotonic() + 120
+        while not (arrivals.version() and arrivals.read().count() == count):
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    data, output = write_tables(tmp_path / "data", upload_events=[]), str(tmp_path / "output")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_arrival_dedup, spark, data, output, interval="1 second")
+        try:
+            for count, key in enumerate(["raw/a/x", "raw/a/y"], start=1):
+                announce(key)
+                await_arrivals(count)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().count() == 2
+
+
 def test_a_late_baseline_raises_an_alert_and_a_restatement_withdraws_it(spark, tmp_path):
     def alerts_after(rows):
         data = write_tables(tmp_path / "data", daily_sales=rows)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillsight.config import AREA_COLUMNS, OUTLET, THERAPY_AREAS
 from tillsight.functions import labels
-from tillsight.functions.columns import ColumnOrName, lower_case, sums_of
+from tillsight.functions.columns import ColumnOrName, sums_of
 from tillsight.functions.exact import rounded_mean, rounded_sum
 from tillsight.functions.therapy import highest_area
 from tillsight.operators.periods import with_yoy_growth
@@ -95,7 +95,7 @@ def worst_quarters(underperformance: DataFrame, by: Sequence[str] = ()) -> DataF
 
 def worst_declining_months(mom: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ten steepest monthly declines; ties go to the earlier month."""
-    declines = mom.where(lower_case("trend") == "declining")
+    declines = mom.where(F.col("trend").rlike("(?i)^declining$"))
     return _top(declines, by, ("mom_growth_pct", "year", "month"), WORST_MONTHS).select(
         *by,
         "position",

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillsight.config import ALERT_PCT, AREA_TOTALS, CHAIN, OUTLET, THERAPY_AREAS, TOTAL
 from tillsight.functions.dates import days_in_quarter, quarter_of
 from tillsight.functions.exact import (
+    fast_sum,
     growth_percent,
-    mean,
     mean_growth_percent,
     ratio,
     rounded_ratio,
@@ -163,13 +163,14 @@ def like_for_like_yoy(rows: DataFrame) -> DataFrame:
 
 def therapy_trend_slopes(rows: DataFrame) -> DataFrame:
     """The least-squares trend of each outlet's daily sales per therapy area, as change per year."""
+    days = current_days(rows, *AREA_TOTALS)
     fits = (
         F.struct(
             F.count(area.total).alias("days"),
-            mean(area.total).alias("mean_daily_sales"),
+            ratio(fast_sum(days, area.total), F.count(area.total)).alias("mean_daily_sales"),
             (F.regr_slope(area.total, F.unix_date("day")) * DAYS_PER_YEAR).alias("slope_per_year"),
         ).alias(area.column)
         for area in THERAPY_AREAS
     )
-    outlets = current_days(rows, *AREA_TOTALS).groupBy(*OUTLET).agg(*fits)
+    outlets = days.groupBy(*OUTLET).agg(*fits)
     return one_row_per_area(outlets, "fit").select(*OUTLET, "therapy", "fit.*").where("days >= 2")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillsight.config import AREA_COLUMNS, OUTLET, TOTAL
 from tillsight.functions.columns import add_up
 from tillsight.functions.dates import month_number
-from tillsight.functions.exact import percent, ratio, rounded_mean
+from tillsight.functions.exact import percent, ratio
 from tillsight.functions.therapy import (
     area_sales_and_days,
     area_sums,
@@ -14,7 +14,7 @@ from tillsight.functions.therapy import (
     one_row_per_area,
 )
 from tillsight.operators.dashboard import WORST_MONTHS
-from tillsight.operators.periods import in_month_before, per_month
+from tillsight.operators.periods import average_day, in_month_before, per_month
 from tillsight.operators.reports import mom_report
 from tillsight.operators.versions import first_per_key
 
@@ -108,7 +108,7 @@ def level_shifts(days: DataFrame, min_months: int = 12, min_side: int = 3) -> Da
     earlier = outlet.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
         per_month(days, OUTLET)
-        .agg(rounded_mean(TOTAL).cast("decimal(18,2)").alias("level"))
+        .agg(average_day(days).cast("decimal(18,2)").alias("level"))
         .where("level IS NOT NULL")
         .withColumns(
             {

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillsight.config import CRISIS_DECLINE_PCT, OUTLET, TOTAL
 from tillsight.functions.columns import sums_of
-from tillsight.functions.exact import fast_sum, growth_percent, rounded_mean
-from tillsight.operators.periods import per_year
+from tillsight.functions.exact import fast_sum, growth_percent
+from tillsight.operators.periods import average_day, per_year
 
 
 def crisis_recovery(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -26,7 +26,7 @@ def crisis_recovery(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     return (
         per_year(days, by)
-        .agg(rounded_mean(TOTAL).alias("avg_daily_sales"))
+        .agg(average_day(days).alias("avg_daily_sales"))
         .where(level.isNotNull())
         .withColumn("avg_before", F.lag(level).over(series))
         .withColumn("avg_after", F.lead(level).over(series))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillsight.config import CHAIN, OUTLET, TOTAL
 from tillsight.functions.columns import first_true
-from tillsight.functions.exact import fast_sum, percent, rounded_mean, rounded_sum, underperforms
-from tillsight.operators.periods import HAS_MONTH, per_month, per_year
+from tillsight.functions.exact import fast_sum, percent, rounded_sum, underperforms
+from tillsight.operators.periods import HAS_MONTH, average_day, per_month, per_year
 from tillsight.operators.ranks import medians, with_rank, with_running_total
 from tillsight.operators.skew import salted_join
 
@@ -43,7 +43,7 @@ def league_table(days: DataFrame, outlets: DataFrame, chains: DataFrame) -> Data
     """The outlets of each chain and year ranked by average daily sales, with their names."""
     # With the mean first, the ranking shares this aggregation although it has no use for ``days``.
     means = per_year(_chain_days(days), (*CHAIN, *OUTLET)).agg(
-        rounded_mean(TOTAL).alias("avg_daily_sales"), F.count(TOTAL).alias("days")
+        average_day(days).alias("avg_daily_sales"), F.count(TOTAL).alias("days")
     )
     return (
         with_rank(means, (*CHAIN, "year"), "avg_daily_sales")

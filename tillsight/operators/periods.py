@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.config import AREA_COLUMNS, STRONG_GROWTH_PCT, TOTAL
 from tillsight.functions.dates import month_number, quarter_of
-from tillsight.functions.exact import fast_sum, growth_percent
+from tillsight.functions.exact import fast_sum, growth_percent, rounded_ratio
 from tillsight.functions.therapy import area_sums
 
 HAS_YEAR = "sale_year IS NOT NULL"
@@ -48,6 +48,11 @@ def in_month_before(value: str, by: Sequence[str]) -> Column:
     return F.when(month - F.lag(month).over(series) == 1, F.lag(value).over(series))
 
 
+def average_day(days: DataFrame) -> Column:
+    """Aggregate: the mean total of the days in a group, rounded to two places."""
+    return rounded_ratio(fast_sum(days, TOTAL), F.count(TOTAL), 2)
+
+
 def monthly_sums(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Unrounded sales per supplied month, in total and per area, and the number of days."""
     return per_supplied_month(days, by).agg(

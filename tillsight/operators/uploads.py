@@ -35,7 +35,7 @@ def newest_files(files: DataFrame) -> DataFrame:
 
 def current_files(files: DataFrame) -> DataFrame:
     """As :func:`newest_files`, for files with their text. Only their keys are sorted."""
-    return files.join(newest_files(files).select("file_id"), "file_id")
+    return files.join(newest_files(files).select("file_id"), "file_id", "semi")
 
 
 def as_daily_rows(files: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tillsight.config import OUTLET, TOTAL
 from tillsight.functions.dates import period_of, zoneless
 from tillsight.functions.exact import as_doubles, fast_sum
 from tillsight.operators.enrich import with_totals
-from tillsight.operators.periods import HAS_MONTH, with_mom_growth
+from tillsight.operators.periods import per_month, with_mom_growth
 from tillsight.operators.skew import hot_keys, split_off_hot
 from tillsight.operators.versions import OUTLET_DAY, dated, line_history
 from tillsight.plans.inputs import raw_rows
@@ -63,13 +63,11 @@ def refresh_months(load: DataFrame, load_id: str, output_dir: str) -> DataFrame:
     rows of earlier loads. ``loaded_at`` is the latest time of loading among a month's rows.
     """
     table = _outlet_months_table(load.sparkSession, output_dir)
-    changes = with_totals(load.where(HAS_MONTH)).select(
-        *OUTLET,
-        F.col("sale_year").alias("year"),
-        F.col("sale_month").alias("month"),
-        F.col(TOTAL).alias("exact_sales"),
-        F.lit(1).alias("trading_days"),
-        "loaded_at",
+    days = with_totals(load)
+    changes = per_month(days, OUTLET).agg(
+        fast_sum(days, TOTAL).alias("exact_sales"),
+        F.count("*").alias("trading_days"),
+        F.max("loaded_at").alias("loaded_at"),
     )
     table.merge(load_id, changes, _add_up_months)
     return table.read()

@@ -52,7 +52,7 @@ def upload_to_dashboard_job(
     announced = write("announced_files", notifications.announced_files(stored, messages))
 
     files = uploaded_files(spark, data_dir)
-    checks = uploads.check_uploads(files.join(announced.select("file_id"), "file_id"))
+    checks = uploads.check_uploads(files.join(announced, "file_id", "semi"))
     runs = processing.record_checks(checks, write, FILE).runs
     winners = uploads.newest_files(runs.where(quality.has_passed()))
     days = processing.publish(uploads.enrich_uploads(files, winners), write, FILE).daily_enriched
