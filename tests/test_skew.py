@@ -39,11 +39,12 @@ def test_joins_that_would_repeat_facts_are_refused(rows):
 @pytest.fixture
 def restated_days(spark, as_on_a_cluster, configure):
     """Outlet 0 has a third of the rows, all for one day: six copies each of 500 lines."""
-    configure({HOT_KEY_ROWS_SETTING: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({HOT_KEY_ROWS_SETTING: 100})
     days = spark.range(9000, numPartitions=30).selectExpr(
         "id % 1500 AS line_id",
         "if(id % 3 = 0, 0, id % 500 + 1) AS outlet_id",
-        "DATE '2023-01-01' AS day",
+        # The same day for all rows, but no constant, which Spark would plan differently.
+        "DATE '2023-01-01' + int(id DIV 9000) AS day",
         "id % 5 AS loaded_at",
         "id DIV 1500 AS first_load",
         "id DIV 1500 AS last_load",

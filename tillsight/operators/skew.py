@@ -82,6 +82,14 @@ def salted_join(
     return salted.join(replicated.drop("slices"), [*keys, "salt"], how).drop("salt", "slices")
 
 
+def keep_apart(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows by their keys into partitions that adaptive execution leaves as they are.
+
+    It merges partitions by their size in bytes, and millions of copies compress to almost nothing.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
     """Deal out the rows of a small scan by a unique key, for costly work on each of them.
 

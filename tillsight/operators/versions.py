@@ -10,7 +10,7 @@ from tillsight.config import OUTLET, PRODUCT_CODES
 from tillsight.functions.dates import format_day, parse_day, weekday_name_of
 from tillsight.functions.exact import fast_sum
 from tillsight.operators.enrich import with_totals
-from tillsight.operators.skew import Split, hot_keys, split_off_hot
+from tillsight.operators.skew import Split, hot_keys, keep_apart, split_off_hot
 
 OUTLET_DAY = ("outlet_id", "day")
 # Of the lines for one day, the last in this order is the current one.
@@ -18,6 +18,8 @@ LOAD_ORDER = ("loaded_at", "line_id")
 
 # Spark sorts fastest by the first key, and within a hot outlet only the day tells rows apart.
 _DAY_AND_OUTLET = ("day", "outlet_id")
+# Slices are hashed to tasks, and even out only if there are several for each task.
+_SLICES_PER_PARTITION = 8
 _FINAL_SLICE = -1
 
 
@@ -127,12 +129,16 @@ def _mark_in_slices(
 ) -> DataFrame:
     """Let ``mark`` set ``is_latest`` on each key's latest row, without a whole key in one task.
 
-    Rows first compete within their input partition, and then only these winners meet.
+    Rows first compete within slices of their input partition, and then only these winners meet.
     """
     sliced_keys = [*keys, "slice"]
-    heats = mark(hot.withColumn("slice", F.spark_partition_id()), sliced_keys)
-    next_slice = F.when(F.col("is_latest"), _FINAL_SLICE).otherwise(F.col("slice"))
-    final = mark(heats.withColumn("slice", next_slice), sliced_keys)
+
+    def compete(rows: DataFrame, own_slice: Column) -> DataFrame:
+        return mark(keep_apart(rows.withColumn("slice", own_slice), sliced_keys), sliced_keys)
+
+    part = F.pmod(F.hash("line_id"), _SLICES_PER_PARTITION)
+    heats = compete(hot, F.spark_partition_id() * _SLICES_PER_PARTITION + part)
+    final = compete(heats, F.when(F.col("is_latest"), _FINAL_SLICE).otherwise(F.col("slice")))
     has_won = F.col("is_latest") & (F.col("slice") == _FINAL_SLICE)
     return final.withColumn("is_latest", has_won).drop("slice")
 
