@@ -11,7 +11,8 @@ _PACKAGE = Path(__file__).parent
 
 def expected_sql() -> dict[str, str]:
     """A complete statement for each query whose result is fixed, by query name."""
-    files = sorted(_PACKAGE.glob("*/sql/[!_]*.sql"))
+    folders = (_PACKAGE / "plans" / "sql", _PACKAGE / "streaming" / "sql")
+    files = sorted(path for folder in folders for path in folder.glob("[!_]*.sql"))
     return {path.stem: with_shared_tables(path.read_text(encoding="utf-8")) for path in files}
 
 
