@@ -115,7 +115,9 @@ def test_documents_with_shared_chunks_round_trip(spark, byte_tokenizer, as_on_a_
     assert Counter((row.doc_id, bytes(row.ids), row.decoded) for row in result) == Counter(expected)
     assert all(row.n_tokens * TOKEN_ID.itemsize == len(row.ids) for row in result)
     reused = {row.doc_id: row.reused_bytes / max(len(row.decoded.encode()), 1) for row in result}
-    assert min(reused[doc_id] for doc_id in (100, 111, 200, 300, 301)) > 0.6 and reused[302] == 0
+    assert min(reused[doc_id] for doc_id in (100, 111, 200)) > 0.6 and reused[302] == 0
+    # Its words have three bytes each, so most chunks of the unspaced text are too short to share.
+    assert min(reused[300], reused[301]) > 0.3
 
 
 def test_decoding_equals_the_library_on_any_ids(spark, byte_tokenizer):

@@ -45,7 +45,9 @@ def encode_documents(
         chunks = stage(map_slices(texts, partial(_digest_chunks, window=2 * chunk_words), _CHUNKS))
         encoded = materialise(_encode_shared(chunks, docs, tokenizer, stage), "bpe-chunks")
         shared = encoded.select("digest", "copies")
-        uses = materialise(salted_join(chunks, shared, ["digest"], "semi", "copies"), "bpe-uses")
+        # Repeated rows share a key, and need each chunk only once.
+        uses = salted_join(chunks, shared, ["digest"], "semi", "copies").distinct()
+        uses = materialise(uses, "bpe-uses")
 
     borrowed = (
         salted_join(uses, encoded, ["digest"], row_count="copies")
