@@ -5,7 +5,6 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -92,7 +91,8 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_sample_corpus_matches_its_sql(spark, sample_dir):
     result = queries.near_duplicate_groups(spark, sample_dir).toArrow()
     expected = run_sql(sample_dir, NEAR_DUPLICATE_GROUPS_SQL)
-    assert (result.column_names, result.schema.types) == (expected.schema.names, expected.schema.types)
+    assert result.column_names == expected.column_names
+    assert result.schema.types == expected.schema.types
     assert sorted(rows_of(result)) == sorted(rows_of(expected))
 
 
@@ -101,7 +101,8 @@ def test_hashed_sets_overlap_like_sets_of_words(size):
     texts = [*ODD_TEXTS, "a\0 a", "abcdefgh12345678 12345678abcdefgh", "É é A a", "a b a b a b a"]
     hashed = [set(row.tolist()) for row in shingle_sets(ragged(texts), size)]
     plain = [shingles(text, size) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == overlaps
 
 
 def test_signatures_are_unbiased_and_vary_less_than_independent_minima():

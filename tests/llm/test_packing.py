@@ -23,8 +23,8 @@ LENGTHS = {
 
 
 def pieces_of(spark, lengths):
-    rows = [(n, 0, length, 0) for n, length in enumerate(lengths)]
-    return table(spark, rows, **dict.fromkeys(["doc_id", "piece", "length", "ids_crc32"], pa.int64()))
+    types = dict.fromkeys(["doc_id", "piece", "length", "ids_crc32"], pa.int64())
+    return table(spark, [(n, 0, length, 0) for n, length in enumerate(lengths)], **types)
 
 
 def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
@@ -89,7 +89,8 @@ def test_odd_documents_are_cut_packed_and_assembled(spark, byte_tokenizer):
 
 
 def test_an_empty_table_gives_no_sequences(spark, byte_tokenizer):
-    assert pack_pieces(cut_into_pieces(documents(spark, []), byte_tokenizer, 8, 2), 8).collect() == []
+    pieces = cut_into_pieces(documents(spark, []), byte_tokenizer, 8, 2)
+    assert pack_pieces(pieces, 8).collect() == []
 
 
 def test_a_piece_longer_than_a_sequence_is_refused(spark):

@@ -13,7 +13,7 @@ PASSAGE, SHORT = prose("passage", 80), prose("short", 49)
 
 def chunks(*texts: str | None) -> list[bytes]:
     batch = ragged(texts)
-    return [piece.tobytes() for piece in batch.spans(*chunk_bounds(batch, 16, 25))]
+    return [piece.tobytes() for piece in batch.spans(*chunk_bounds(batch, 16))]
 
 
 def own(seed: object) -> str:
@@ -32,6 +32,7 @@ CASES = {
     "too short, again": (f"{own(12)} {SHORT} {own(13)}", None),
     "within one text": (f"{prose('x', 60)} | {prose('x', 60)} ||", f"{prose('x', 60)} | ||"),
     "a line over and over": ("\n".join([own(14)] * 500), own(14)),
+    "a word over and over": (f"{own(16)}{' spam' * 200} {own(17)}", f"{own(16)} spam {own(17)}"),
     "very long, first": (prose("long", 100_000), None),
     "very long, shifted": (f"{own(15)} {prose('long', 100_000)}", own(15)),
 }

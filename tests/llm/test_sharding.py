@@ -27,10 +27,11 @@ def test_only_oversized_buckets_are_split(spark, as_on_a_cluster, monkeypatch, l
     if not broadcast:
         monkeypatch.setattr(sharding, "_MAX_BROADCAST_ENTRIES", 0)
     texts = [*ODD_TEXTS, prose("very long", 9_000), *(prose(n % 400, 30) for n in range(600))]
-    docs = documents(spark, [*enumerate(texts), *[(7, "x" * 200), (None, "no id"), (None, None)] * 3])
+    repeated = [(7, "x" * 200), (None, "no id"), (None, None)] * 3
+    docs = documents(spark, [*enumerate(texts), *repeated])
     directory = build_directory(docs, limit)
     assigned = assign_shards(docs.withColumn("shard_id", F.lit("stale")), directory)
-    rows = assigned.select(sharding.document_hash(), sharding.document_bytes(), "shard_id").collect()
+    rows = assigned[sharding.document_hash(), sharding.document_bytes(), "shard_id"].collect()
 
     assert len(rows) == docs.count()
     assert {h: shard for h, _, shard in rows} == split([row[:2] for row in rows], limit)
@@ -69,5 +70,6 @@ def test_an_empty_table_has_no_shards(spark, tmp_path):
 def test_the_sample_corpus_fits_its_shards(spark, sample_dir):
     listed = queries.document_shards(spark, sample_dir, max_bytes=200_000)
     shards = listed.groupBy("hash_prefix").agg(F.sum("n_bytes"), F.count("*")).collect()
-    assert max(shard[1] for shard in shards) <= 200_000 and sum(shard[2] for shard in shards) == 1000
+    assert max(shard[1] for shard in shards) <= 200_000
+    assert sum(shard[2] for shard in shards) == 1000
     assert sum(2 ** -len(shard.hash_prefix) for shard in shards) == 1

@@ -64,7 +64,8 @@ def test_features_are_scaled_by_their_log_count_ratio(spark):
     docs = documents(spark, [(n, "x" if n < 10 else "y") for n in range(40)])
     model = train_toxicity(docs, labels(spark, [(n, int(n < 10)) for n in range(40)]))
     # " x " is in 10 toxic texts and " y " in 30 clean ones; the classes' shares are 1/4 and 3/4.
-    assert sorted(model.ratios) == pytest.approx([-math.log(30 / 0.75 + 1), math.log(10 / 0.25 + 1)])
+    expected = [-math.log(30 / 0.75 + 1), math.log(10 / 0.25 + 1)]
+    assert sorted(model.ratios) == pytest.approx(expected)
     assert np.all(model.weights > 0)
 
 

@@ -57,13 +57,14 @@ def test_neighbours_are_found_at_every_scale(spark):
 def test_neighbours_of_the_sample_embeddings(spark, sample_dir):
     stored = pq.read_table(f"{sample_dir}/embeddings.parquet", columns=["vec_id", "embedding"])
     vectors, found = dict(rows_of(stored)), queries.nearest_embeddings(spark, sample_dir)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert found.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert_recall(rows_of(found.toArrow()), vectors, [i for i in vectors if i % 100 == 0])
 
 
 def test_only_vectors_that_collide_often_are_verified():
     random = np.random.default_rng(0)
-    matrix = np.repeat(random.normal(size=(100, 64)), 40, axis=0) + random.normal(0, 0.3, (4000, 64))
+    matrix = random.normal(size=(100, 64)).repeat(40, axis=0) + random.normal(0, 0.3, (4000, 64))
     rows, _ = CollisionIndex(matrix, 128, 0.98, 0).candidates(matrix[0], 10, np.arange(4000) == 0)
     assert 10 <= len(rows) and rows.max() < 40
 
@@ -117,7 +118,8 @@ def test_odd_vectors_have_defined_scores(spark):
     usable = [(0, [1.9, -0.1]), (1, [0, 0]), (2, [-3]), (2, [-3]), (3, []), (4, [1e30, -1e30])]
     rows = quantise(embeddings(spark, usable + UNUSABLE), 1)
     found = top_inner_products(rows, rows.where("vec_id = 0 OR vec_id > 4"), shard_rows=2)
-    assert sorted(found.collect()) == [(0, 1, 4, 2**63 - 1), (0, 2, 1, 0), (0, 3, 3, 0), (0, 4, 2, -3)]
+    expected = [(0, 1, 4, 2**63 - 1), (0, 2, 1, 0), (0, 3, 3, 0), (0, 4, 2, -3)]
+    assert sorted(found.collect()) == expected
 
 
 def test_top_scores_of_the_sample_embeddings_match_their_sql(spark, sample_dir):

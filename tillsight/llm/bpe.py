@@ -129,7 +129,7 @@ def _read_byte_level(path: str | Path) -> TokenizerFile:
 
 def _digest_chunks(batch: pa.RecordBatch, window: int) -> list:
     texts = Ragged.from_arrow(batch["text"])
-    starts, ends = chunk_bounds(texts, window, _MIN_CHUNK_BYTES)
+    starts, ends = chunk_bounds(texts, window)
     worthwhile = ends - starts >= _MIN_CHUNK_BYTES
     starts, ends = starts[worthwhile], ends[worthwhile]
     data = texts.values.tobytes()

@@ -44,23 +44,15 @@ def gear_hashes(texts: Ragged, ends: np.ndarray) -> np.ndarray:
     return state[ends] - (state[text_starts].astype(np.int64) << steps).astype(np.uint16)
 
 
-def chunk_bounds(texts: Ragged, window: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the chunks, which tile the texts and average half a window.
-
-    Neighbouring chunks that are each shorter than ``min_bytes`` become one, so that a stretch
-    which only repeats a word or two isn't cut after every word.
-    """
+def chunk_bounds(texts: Ragged, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the chunks, which tile the texts and average half a window."""
     word_ends = word_spans(texts)[1]
     text_of_word = texts.rows_at(word_ends - 1)
     ranked = gear_hashes(texts, word_ends).astype(np.int64) << 32 | np.arange(len(word_ends))
     smallest = _sliding_minimum(ranked, window)
     smallest = smallest[text_of_word[: len(smallest)] == text_of_word[window - 1 :]]
     chosen = word_ends[smallest[run_starts(smallest)] & 0xFFFFFFFF]
-
     cuts = sorted_distinct(np.concatenate([chosen, texts.offsets]))
-    long_enough = np.diff(cuts) >= min_bytes
-    kept = cuts[1:-1][long_enough[:-1] | long_enough[1:]]
-    cuts = sorted_distinct(np.concatenate([kept, texts.offsets]))
     return cuts[:-1], cuts[1:]
 
 

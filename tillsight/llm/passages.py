@@ -72,18 +72,17 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def _digest_chunks(batch: pa.RecordBatch, min_words: int) -> list:
-    """One row per chunk, except those so short that they would repeat by chance.
+    """One row per chunk. Short ones recur by chance, and count only right after themselves.
 
     A passage loses less than one window at each edge, so a third of it or more is whole chunks.
     """
     texts = Ragged.from_arrow(batch["text"])
-    min_bytes = min_words // 2
-    starts, ends = chunk_bounds(texts, min_words // 3, min_bytes)
-    telling = ends - starts >= min_bytes
-    starts, ends = starts[telling], ends[telling]
+    starts, ends = chunk_bounds(texts, min_words // 3)
     data = texts.values.tobytes()
     hashes = (xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
     digests = np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
+    telling = (ends - starts >= min_words // 2) | ~run_starts(digests)
+    starts, ends, digests = starts[telling], ends[telling], digests[telling]
 
     order = np.argsort(digests, kind="stable")
     digests, rows = digests[order], texts.rows_at(starts[order])
