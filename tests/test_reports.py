@@ -40,7 +40,7 @@ def test_growth_over_six_years_with_two_crises(run):
     rows = [sale(date(year, 1, 2), sales) for year, (sales, _) in known.items()]
     result = run(reports.yoy_growth, rows)
     assert {row.year: (row.annual_sales, row.yoy_growth_pct) for row in result} == known
-    crises = run(analyses.crisis_recovery, rows)
+    crises = run(analyses.crisis_recovery, rows, min_days=1)
     assert [(row.year, row.recovery) for row in crises] == [(2017, "partial"), (2019, "pending")]
 
 

@@ -84,13 +84,14 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(parameter.name)
         else:
             flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, **_option(parameter.default))
+            command.add_argument(flag, **_option(parameter))
 
 
-def _option(default: object) -> dict:
+def _option(parameter: inspect.Parameter) -> dict:
     """How to read an option, going by the type of its default. Lists are lists of years."""
+    default = parameter.default
     if default is None:
-        return {}
+        return {"type": date.fromisoformat} if parameter.annotation == date | None else {}
     option = {"default": default, "help": "default: %(default)s"}
     if isinstance(default, bool):
         return option | {"action": argparse.BooleanOptionalAction}

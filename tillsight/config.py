@@ -29,6 +29,8 @@ PRODUCT_CODES = tuple(code for area in THERAPY_AREAS for code in area.codes)
 AREA_COLUMNS = tuple(area.column for area in THERAPY_AREAS)
 AREA_TOTALS = tuple(area.total for area in THERAPY_AREAS)
 TOTAL = "total_daily_sales"
+# The total as text, in the few records of files whose amounts have more digits than their type.
+LONG_TOTAL = "long_total"
 
 # A day underperforms when it sells less than this share of its baseline.
 UNDERPERFORMANCE_FACTOR = Decimal("0.8")
@@ -40,6 +42,8 @@ STRONG_GROWTH_PCT = 10
 CRISIS_DECLINE_PCT = 10
 # One therapy area with more than this percentage of revenue is a concentration risk.
 CONCENTRATION_PCT = 50
+# An outlet that lags this many days behind the newest sales day of all is taken to have closed.
+CLOSED_AFTER_DAYS = 90
 # The quality report warns from this many days without sales.
 ZERO_SALES_WARNING_DAYS = 10
 # The quality gate refuses a run with fewer records.

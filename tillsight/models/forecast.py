@@ -30,16 +30,20 @@ def backtest(rows: DataFrame, year: int, months: int) -> DataFrame:
     """Forecast the first months of a year from the years before, beside what actually sold.
 
     ``naive`` is the plain mean of the same history, the yardstick that the forecast must beat.
+    Only series with a long history are judged.
     """
     series, factors = _fit(rows, date(year, 1, 1))
-    held_out = series.where((F.col("year") == year) & (F.col("month") <= months))
+    held_out = series.where("is_long").where((F.col("year") == year) & (F.col("month") <= months))
     return _with_forecast(held_out, factors).select(
         *OUTLET, "therapy", "month", ratio("sales", "days").alias("actual"), "naive", "forecast"
     )
 
 
 def outlook(rows: DataFrame, start: date, months: int) -> DataFrame:
-    """Forecast the months from that of ``start`` on, per day and in all, from the months before."""
+    """Forecast the months from that of ``start`` on, per day and in all, from the months before.
+
+    A short history gives the level as well as it can; the seasons come from the long ones.
+    """
     series, factors = _fit(rows, start)
     recent = series.where(_months_before(start).between(1, MAX_SILENT_MONTHS))
     month_ends = (F.last_day(F.add_months(F.lit(start), ahead)) for ahead in range(months))
@@ -60,7 +64,7 @@ def _fit(rows: DataFrame, start: date) -> tuple[DataFrame, DataFrame]:
     series = materialise(_monthly_series(rows, start), "forecast")
     sales, age = F.col("sales"), _months_before(start)
     is_learnt = (age > 0) & (sales > 0)
-    factors = _seasonal_factors(series.where(is_learnt))
+    factors = _seasonal_factors(series.where(is_learnt & F.col("is_long")))
     weight = F.when(is_learnt, F.pow(MONTHLY_DECAY, age))
     seasonal_days = F.col("days") * F.col("factor")
     level = F.try_divide(_series_sum(weight * sales), _series_sum(weight * seasonal_days))
@@ -82,7 +86,7 @@ def _months_before(start: date) -> Column:
 
 
 def _monthly_series(rows: DataFrame, start: date) -> DataFrame:
-    """Monthly sales and days of the outlets and areas with enough history before a month."""
+    """Monthly sales and days per outlet and area, and whether its history by then ``is_long``."""
     days = current_days(rows, *AREA_TOTALS)
     months = per_calendar_month(days, OUTLET).agg(*area_sales_and_days(days))
     is_history = _months_before(start) > 0
@@ -91,7 +95,8 @@ def _monthly_series(rows: DataFrame, start: date) -> DataFrame:
         .select(*OUTLET, "therapy", "year", "month", "demand.*")
         .withColumn("history_sales", _series_sum(F.when(is_history, F.col("sales"))))
         .withColumn("history_days", _series_sum(F.when(is_history, F.col("days"))))
-        .where((F.col("days") > 0) & (F.col("history_days") >= MIN_HISTORY_DAYS))
+        .where("days > 0 AND history_days > 0")
+        .withColumn("is_long", F.col("history_days") >= MIN_HISTORY_DAYS)
         .withColumn("naive", ratio("history_sales", "history_days"))
         .drop("history_sales", "history_days")
     )

@@ -31,12 +31,19 @@ _GRID_STEPS_PER_UNIT = 4
 
 
 def underperformance_risk(rows: DataFrame, first_day: date) -> DataFrame:
-    """Train on the days before ``first_day`` and give every later day its ``risk`` and outcome."""
-    return _score(current_days(rows, TOTAL).where(F.isnotnull(TOTAL)), first_day)
+    """Train on the days before ``first_day`` and give every later day its ``risk`` and outcome.
+
+    Only outlets with enough history are judged, since the outcome depends on their earlier mean.
+    """
+    scored = _score(current_days(rows, TOTAL).where(F.isnotnull(TOTAL)), first_day)
+    return scored.where("NOT pooled").drop("pooled")
 
 
 def coming_week_risk(rows: DataFrame, first_day: date) -> DataFrame:
-    """Train on the days before ``first_day`` and give the ``risk`` of the week that it begins."""
+    """Train on the days before ``first_day`` and give the ``risk`` of the week that it begins.
+
+    An outlet with too short a history is ``pooled``: it gets the share of bad days of all others.
+    """
     day = F.col("day")
     last_day = F.max(day).over(Window.partitionBy(*OUTLET))
     has_coming_week = (day == last_day) & (day >= first_day - timedelta(MAX_SILENT_DAYS))
@@ -44,7 +51,7 @@ def coming_week_risk(rows: DataFrame, first_day: date) -> DataFrame:
     # An outlet's last day is followed by the week's days, which have no totals yet.
     days = (
         current_days(rows, TOTAL)
-        .where(F.isnotnull(TOTAL) & (day < first_day))
+        .where(day < first_day)
         .withColumn("dates", F.when(has_coming_week, F.array(day, *week)).otherwise(F.array(day)))
         .select(*OUTLET, F.explode("dates").alias("day"), TOTAL)
         .withColumn(TOTAL, F.when(day < first_day, F.col(TOTAL)))
@@ -53,25 +60,28 @@ def coming_week_risk(rows: DataFrame, first_day: date) -> DataFrame:
 
 
 def _score(days: DataFrame, first_day: date) -> DataFrame:
-    examples = materialise(_features(days, first_day), "risk")
-    is_history = F.col("day") < first_day
-    risk = _fit(examples.where(is_history))
-    return examples.where(~is_history).select(*OUTLET_DAY, "underperformed", risk.alias("risk"))
+    with staged(_features(days, first_day), "risk-examples") as examples:
+        is_history = F.col("day") < first_day
+        history = examples.where(is_history & ~F.col("pooled") & F.isnotnull("underperformed"))
+        own_risk, pooled_risk = _fit(history)
+        risk = F.when(F.col("pooled"), pooled_risk).otherwise(own_risk).alias("risk")
+        scored = examples.where(~is_history).select(*OUTLET_DAY, "underperformed", risk, "pooled")
+        return materialise(scored, "risk")
 
 
 def _features(days: DataFrame, first_day: date) -> DataFrame:
-    """Each day's outcome and features, for the outlets with enough history."""
+    """Each day's outcome and features, and whether its outlet's history is too short."""
     calendar = Window.partitionBy(*OUTLET).orderBy(F.unix_date("day"))
     all_days = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     past_total = F.when(F.col("day") < first_day, F.col(TOTAL))
     season = F.month("day") * (math.tau / 12)
     return (
         days.withColumns(baseline_over(all_days, past_total))
-        .where(F.col("baseline_days") >= MIN_HISTORY_DAYS)
         .withColumns({"underperformed": is_below_baseline(), "weekday": F.weekday("day")})
         .select(
             *OUTLET_DAY,
             "underperformed",
+            (F.col("baseline_days") < MIN_HISTORY_DAYS).alias("pooled"),
             _log_odds(28, OUTLET).alias("recent_odds"),
             _log_odds(364, OUTLET).alias("yearly_odds"),
             _log_odds(364, (*OUTLET, "weekday")).alias("weekday_odds"),
@@ -91,8 +101,8 @@ def _log_odds(span_days: int, by: Sequence[str]) -> Column:
     return F.rint(F.log((bad + 0.5) / (good + 0.5)) * _GRID_STEPS_PER_UNIT) / _GRID_STEPS_PER_UNIT
 
 
-def _fit(history: DataFrame) -> Column:
-    """Fit the regression and return it as an expression over the feature columns."""
+def _fit(history: DataFrame) -> tuple[Column, float]:
+    """The fitted regression as an expression over the features, and the share of bad days."""
     cells = history.groupBy(*FEATURES, "underperformed").agg(F.count("*").alias("days"))
     # One neutral day of each outcome keeps the fit finite if the history has only one, or none.
     prior = history.sparkSession.range(2, numPartitions=1).select(
@@ -109,5 +119,6 @@ def _fit(history: DataFrame) -> Column:
             "days",
         )
         model = LogisticRegression(weightCol="days", regParam=1e-4, tol=1e-5).fit(examples)
+        (bad_share,) = examples.selectExpr("sum(label * days) / sum(days)").first()
     terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), bad_share

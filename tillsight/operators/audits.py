@@ -13,7 +13,14 @@ from tillsight.operators.day_series import unbroken_runs
 from tillsight.operators.enrich import with_totals
 from tillsight.operators.periods import per_calendar_month
 from tillsight.operators.skew import salted_join
-from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, current_days, dated, first_per_key
+from tillsight.operators.versions import (
+    LOAD_ORDER,
+    OUTLET_DAY,
+    current_days,
+    dated,
+    first_per_key,
+    is_plausible,
+)
 
 # An outlet's usual amount of a product code is trusted once it rests on this many rows.
 MIN_ROWS_FOR_USUAL_AMOUNT = 30
@@ -111,8 +118,7 @@ def last_reports(rows: DataFrame) -> DataFrame:
 
     A date after the day of its loading is a typing error and doesn't count. Works on a stream too.
     """
-    day = F.col("day")
-    plausible_day = F.when(day <= F.col("loaded_at").cast("date"), day)
+    plausible_day = F.when(is_plausible(), F.col("day"))
     return (
         rows.withColumn("day", parse_day("datum"))
         .groupBy(*OUTLET)
@@ -121,11 +127,14 @@ def last_reports(rows: DataFrame) -> DataFrame:
 
 
 def with_silence(outlets: DataFrame, max_silent_days: int) -> DataFrame:
-    """Add to :func:`last_reports` how many days each outlet lags behind the newest load of all."""
-    load_date = F.col("last_loaded_at").cast("date")
-    today = outlets.agg(F.max(load_date)).scalar()
-    lagging = outlets.withColumn("silent_days", F.date_diff(today, load_date))
-    return lagging.withColumn("is_silent", F.col("silent_days") > max_silent_days)
+    """Add to :func:`last_reports` how far each outlet's last day lags behind the newest of all.
+
+    An outlet that has never sent a plausible day has no such figure, and counts as silent.
+    """
+    today = outlets.agg(F.max("last_day")).scalar()
+    lagging = outlets.withColumn("silent_days", F.date_diff(today, "last_day"))
+    is_silent = F.isnull("silent_days") | (F.col("silent_days") > max_silent_days)
+    return lagging.withColumn("is_silent", is_silent)
 
 
 def restatement_impact(rows: DataFrame) -> DataFrame:

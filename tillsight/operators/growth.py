@@ -1,38 +1,55 @@
 """What lies behind yearly growth: crises and recoveries, openings and closures."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import CRISIS_DECLINE_PCT, OUTLET, TOTAL
-from tillsight.functions.columns import sums_of
-from tillsight.functions.exact import fast_sum, growth_percent
-from tillsight.operators.periods import average_day, per_year
+from tillsight.config import CLOSED_AFTER_DAYS, CRISIS_DECLINE_PCT, OUTLET, TOTAL
+from tillsight.functions.columns import first_true, sums_of
+from tillsight.functions.exact import fast_sum, growth_percent, rounded_ratio
+from tillsight.operators.periods import per_year
+from tillsight.operators.versions import current_months
+
+# A month's mean day is compared once it rests on this many days.
+MIN_MONTH_DAYS = 5
 
 
-def crisis_recovery(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The years in which mean daily sales fell sharply, and how far the next year made up for it.
+def crisis_recovery(rows: DataFrame, min_days: int = MIN_MONTH_DAYS) -> DataFrame:
+    """The years in which an outlet's sales fell sharply, and how far the next year made up for it.
 
-    Means are compared, not sums, so that an incomplete year isn't taken for a crisis.
+    A year is compared with the one directly before, on the calendar months that both have, and
+    each of those counts by its mean day. So neither a part year nor its season looks like a crisis.
     """
-    series = Window.partitionBy(*by).orderBy("year")
-    before, level, after = F.col("avg_before"), F.col("avg_daily_sales"), F.col("avg_after")
-    recovery = (
-        F.when(after.isNull(), "pending")
-        .when(after >= before, "full")
-        .when(after > level, "partial")
-        .otherwise("none")
+    same_month = Window.partitionBy(*OUTLET, "month").orderBy("year").rangeBetween(-1, -1)
+    next_year = Window.partitionBy(*OUTLET).orderBy("year").rangeBetween(1, 1)
+    years = (
+        current_months(rows)
+        .where(F.col("days") >= min_days)
+        .withColumn("level", rounded_ratio("sales", "days", 2))
+        .withColumn("before", F.max("level").over(same_month))
+        .where("before IS NOT NULL")
+        .groupBy(*OUTLET, "year", "last_day", "today")
+        .agg(F.count("*").alias("shared_months"), *sums_of("level", "before"))
+        .withColumns({f"next_{name}": F.max(name).over(next_year) for name in ("level", "before")})
     )
-    return (
-        per_year(days, by)
-        .agg(average_day(days).alias("avg_daily_sales"))
-        .where(level.isNotNull())
-        .withColumn("avg_before", F.lag(level).over(series))
-        .withColumn("avg_after", F.lead(level).over(series))
-        .withColumn("change_pct", growth_percent(level, before))
-        .where((before > 0) & (F.col("change_pct") <= -CRISIS_DECLINE_PCT))
-        .withColumn("recovery", recovery)
+    level, before = F.col("level"), F.col("before")
+    next_level, next_before = F.col("next_level"), F.col("next_before")
+    recoveries = {
+        "none": next_level <= next_before,
+        "full": (next_level * level >= next_before * before) & (level > 0),
+        "partial": next_level > next_before,
+        "unknown": F.year("last_day") > F.col("year") + 1,
+        "closed": F.date_diff("today", "last_day") > CLOSED_AFTER_DAYS,
+    }
+    change = growth_percent(level, before)
+    return years.where((before > 0) & (change <= -CRISIS_DECLINE_PCT)).select(
+        *OUTLET,
+        "year",
+        "shared_months",
+        rounded_ratio(level, "shared_months", 2).alias("avg_daily_sales"),
+        rounded_ratio(before, "shared_months", 2).alias("avg_before"),
+        change.alias("change_pct"),
+        growth_percent(next_level, next_before).alias("next_change_pct"),
+        first_true(recoveries).otherwise("pending").alias("recovery"),
     )
 
 

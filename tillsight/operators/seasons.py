@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import AREA_TOTALS, OUTLET, TOTAL
-from tillsight.functions.dates import weekday_name_of
+from tillsight.config import AREA_TOTALS, CLOSED_AFTER_DAYS, OUTLET, TOTAL
+from tillsight.functions.dates import QUARTERS, month_number, quarter_of, weekday_name_of
 from tillsight.functions.exact import fast_sum, percent, rounded_ratio
 from tillsight.functions.therapy import area_sales_and_days, one_row_per_area
 from tillsight.operators.periods import HAS_MONTH, per_year
-from tillsight.operators.versions import current_days
+from tillsight.operators.versions import current_days, current_months
 
 
 def best_quarter_consistency(days: DataFrame) -> DataFrame:
@@ -28,27 +28,49 @@ def best_quarter_consistency(days: DataFrame) -> DataFrame:
     )
 
 
-def quarterly_targets(days: DataFrame, growth_pct: int) -> DataFrame:
-    """Grow each outlet's last complete year, and share that out as its quarters usually sell."""
-    outlet = Window.partitionBy(*OUTLET)
-    quarters = (
-        _quarters_of_complete_years(days)
-        .groupBy(*OUTLET, "quarter")
-        .agg(
-            F.max("year").alias("base_year"),
-            F.max_by("sales", "year").alias("latest_sales"),
-            F.sum("sales").alias("usual_sales"),
-        )
-        .withColumn("base_sales", F.sum("latest_sales").over(outlet))
-        .withColumn("all_sales", F.sum("usual_sales").over(outlet))
+def quarterly_targets(rows: DataFrame, growth_pct: int) -> DataFrame:
+    """Plan the coming year for each trading outlet, and share it out as its quarters usually sell.
+
+    The goal is the mean day of the last twelve months, grown, for every day of that year. An outlet
+    without a complete year has no ``own_pattern``, and takes the pattern of all that have one.
+    """
+    months = current_months(rows)
+    age = month_number(F.year("today"), F.month("today")) - month_number()
+    is_trading = F.date_diff("today", "last_day") <= CLOSED_AFTER_DAYS
+    year_days = F.dayofyear(F.make_date("target_year", F.lit(12), F.lit(31)))
+    grown = F.sum("sales") * (100 + growth_pct) * year_days
+    goals = (
+        months.where(is_trading & (age < 12) & (F.col("days") > 0))
+        .withColumn("target_year", F.year("today") + 1)
+        .groupBy(*OUTLET, "target_year")
+        .agg(rounded_ratio(grown, F.sum("days") * 100, 2).alias("goal"))
+        .withColumn("quarter", F.explode(F.lit(list(QUARTERS))))
     )
-    weighted_goal = F.col("base_sales") * (100 + growth_pct) * F.col("usual_sales")
-    return quarters.where("all_sales > 0").select(
-        *OUTLET,
-        "quarter",
-        "base_year",
-        percent("usual_sales", "all_sales").alias("share_pct"),
-        rounded_ratio(weighted_goal, F.col("all_sales") * 100, 2).alias("target_sales"),
+    own = (
+        months.where("days > 0")
+        .withColumn("year_months", F.count("*").over(Window.partitionBy(*OUTLET, "year")))
+        .where("year_months = 12")
+        .groupBy(*OUTLET, quarter_of("month").alias("quarter"))
+        .agg(F.sum("sales").alias("own_part"))
+        .withColumn("own_whole", F.sum("own_part").over(Window.partitionBy(*OUTLET)))
+        .where("own_whole > 0")
+    )
+    pooled = own.groupBy("quarter").agg(
+        F.sum("own_part").alias("pooled_part"), F.sum("own_whole").alias("pooled_whole")
+    )
+    part = F.coalesce("own_part", "pooled_part", F.lit(1))
+    whole = F.coalesce("own_whole", "pooled_whole", F.lit(len(QUARTERS)))
+    return (
+        goals.join(own, [*OUTLET, "quarter"], "left")
+        .join(F.broadcast(pooled), "quarter", "left")
+        .select(
+            *OUTLET,
+            "target_year",
+            "quarter",
+            F.isnotnull("own_part").alias("own_pattern"),
+            percent(part, whole).alias("share_pct"),
+            rounded_ratio(F.col("goal") * part, whole, 2).alias("target_sales"),
+        )
     )
 
 

@@ -1,16 +1,19 @@
 """Reducing the copies and restatements of a sales day to one row."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import OUTLET, PRODUCT_CODES
+from tillsight.config import OUTLET, PRODUCT_CODES, TOTAL
 from tillsight.functions.dates import format_day, parse_day, weekday_name_of
 from tillsight.functions.exact import fast_sum
 from tillsight.operators.enrich import with_totals
+from tillsight.operators.periods import per_calendar_month
 from tillsight.operators.skew import Split, hot_keys, keep_apart, split_off_hot
+from tillsight.sources.storage import materialise
 
 OUTLET_DAY = ("outlet_id", "day")
 # Of the lines for one day, the last in this order is the current one.
@@ -29,6 +32,17 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", F.explode(F.array(parse_day("datum")))).where("day IS NOT NULL")
 
 
+def is_plausible() -> Column:
+    """Whether a row's ``day`` had come when it was loaded. A later one is a typing error."""
+    return F.col("day") <= F.col("loaded_at").cast("date")
+
+
+def newest_day(rows: DataFrame) -> date | None:
+    """The latest plausible sales day of any outlet, which stands for today; None without one."""
+    texts = rows.groupBy("datum").agg(F.max("loaded_at").alias("loaded_at"))
+    return dated(texts).where(is_plausible()).agg(F.max("day")).first()[0]
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in the given order.
 
@@ -51,6 +65,23 @@ def current_days(rows: DataFrame, *columns: str) -> DataFrame:
     return latest_per_day(Split(with_totals(dated(ordinary)), with_totals(dated(hot))), columns)
 
 
+def current_months(rows: DataFrame) -> DataFrame:
+    """Each outlet's ``sales`` and ``days`` with a total per calendar month of its plausible days.
+
+    Every row also has the outlet's ``last_day``, and as ``today`` the newest day of any outlet.
+    """
+    days = current_days(rows.withColumn("loaded_on", F.to_date("loaded_at")), TOTAL, "loaded_on")
+    months = per_calendar_month(days.where("day <= loaded_on"), OUTLET).agg(
+        fast_sum(days, TOTAL).alias("sales"),
+        F.count(TOTAL).alias("days"),
+        F.max("day").alias("last_day"),
+    )
+    months = materialise(
+        months.withColumn("last_day", F.max("last_day").over(Window.partitionBy(*OUTLET))), "months"
+    )
+    return months.withColumn("today", months.agg(F.max("last_day")).scalar())
+
+
 def latest_per_day(days: Split, columns: Sequence[str]) -> DataFrame:
     """The columns of each outlet day's latest row, partitioned by outlet and in date order.
 

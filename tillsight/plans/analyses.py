@@ -68,13 +68,17 @@ def level_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return declines.level_shifts(sales_days(spark, data_dir))
 
 
-def crisis_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def crisis_recovery(
+    spark: SparkSession, data_dir: str, min_days: int = growth.MIN_MONTH_DAYS
+) -> DataFrame:
     """The years in which an outlet's mean daily sales fell by a tenth, and whether it recovered.
 
-    Recovery is full if the next year regains the level before the fall, partial if it only
-    improves, none if it doesn't, and pending while there is no next year.
+    Adjacent years are compared on the months in which both have ``min_days`` current days. Recovery
+    is full if the next year's growth undoes the fall, partial if it is less, and none without any.
+    With no next year to compare it is unknown if the outlet traded after that gap, closed if it has
+    stopped reporting, and else pending.
     """
-    return as_doubles(growth.crisis_recovery(sales_days(spark, data_dir), OUTLET))
+    return as_doubles(growth.crisis_recovery(raw_rows(spark, data_dir), min_days))
 
 
 def growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +124,12 @@ def best_quarter_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarterly_sales_targets(spark: SparkSession, data_dir: str, growth_pct: int = 5) -> DataFrame:
-    """Each outlet's sales targets for the four quarters after its last complete year.
+    """Each trading outlet's sales targets for the quarters of the year after the newest sales day.
 
-    The year's goal is shared out by the quarters' shares over all complete years, so that strong
-    quarters carry more of it.
+    The goal grows the last twelve months. It is shared out by the quarters' shares over the
+    outlet's complete years, or the portfolio's if it has none, so that strong quarters carry more.
     """
-    return as_doubles(seasons.quarterly_targets(classified_days(spark, data_dir), growth_pct))
+    return as_doubles(seasons.quarterly_targets(raw_rows(spark, data_dir), growth_pct))
 
 
 def weekday_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:

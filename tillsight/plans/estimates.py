@@ -1,6 +1,6 @@
 """Approximate previews and fitted models."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from tillsight.models.robust_baseline import robust_baselines
 from tillsight.models.seasonality import seasonal_indexes
 from tillsight.models.segments import mix_segments
 from tillsight.operators import estimates
+from tillsight.operators.versions import newest_day
 from tillsight.plans.inputs import raw_rows, sales_days
 from tillsight.plans.processing import folder_writer
 from tillsight.sources.storage import work_folder
@@ -79,14 +80,17 @@ def monthly_demand_forecast(
 
 
 def demand_outlook(
-    spark: SparkSession, data_dir: str, start: date = date(2025, 10, 1), months: int = 6
+    spark: SparkSession, data_dir: str, start: date | None = None, months: int = 6
 ) -> DataFrame:
     """The demand to stock for, per outlet and therapy area, in the months from ``start`` on.
 
-    This applies the model that ``monthly_demand_forecast`` tests to months that needn't have begun.
-    ``forecast`` is the demand of one day. Outlets that have gone silent are left out.
+    This applies the model that ``monthly_demand_forecast`` tests to months that haven't begun: by
+    default those after the newest sales day. ``forecast`` is the demand of one day. New outlets are
+    included, and outlets that have gone silent are left out.
     """
-    return outlook(raw_rows(spark, data_dir), start, months)
+    rows = raw_rows(spark, data_dir)
+    next_month = start or (_today(rows).replace(day=1) + timedelta(days=31)).replace(day=1)
+    return outlook(rows, next_month, months)
 
 
 def underperformance_risk_model(
@@ -100,11 +104,18 @@ def underperformance_risk_model(
 
 
 def week_ahead_risk(
-    spark: SparkSession, data_dir: str, first_day: date = date(2025, 10, 1)
+    spark: SparkSession, data_dir: str, first_day: date | None = None
 ) -> DataFrame:
     """Each trading outlet's risk of underperforming on the seven days from ``first_day`` on.
 
-    This applies the model of ``underperformance_risk_model`` to days that needn't have come yet, so
-    that managers can still act on them.
+    This applies the model of ``underperformance_risk_model`` to days that haven't come yet, so
+    that managers can still act on them: by default those after the newest sales day. The risk of a
+    new outlet is ``pooled`` from the others.
     """
-    return coming_week_risk(raw_rows(spark, data_dir), first_day)
+    rows = raw_rows(spark, data_dir)
+    return coming_week_risk(rows, first_day or _today(rows) + timedelta(days=1))
+
+
+def _today(rows: DataFrame) -> date:
+    """The newest sales day. Without one no outlet is trading, and any day gives the same result."""
+    return newest_day(rows) or date(1970, 1, 1)
