@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 
 import numpy as np
@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import calendar, history, sale, write_tables
+from tests.building import calendar, csv_history, history, sale, write_tables
 from tests.comparing import assert_same_rows, select
 from tillsight.models.forecast import backtest, outlook
 from tillsight.models.risk import coming_week_risk, underperformance_risk
@@ -82,6 +82,16 @@ def test_a_total_exactly_three_deviations_out_is_kept(spark, tmp_path, configure
     assert sorted(row[:4] for row in result.collect()) == [(1, 10, 10, 0), (2, 11, 10, 1)]
 
 
+@pytest.mark.parametrize("hot_key_rows", [2, 1000])
+def test_the_robust_baseline_keeps_all_digits_of_a_file(spark, tmp_path, configure, hot_key_rows):
+    configure({HOT_KEY_ROWS_SETTING: hot_key_rows})
+    outlier = csv_history(1, "900000000000.5", date(2024, 1, 1)).splitlines()[1]
+    (tmp_path / "1.csv").write_text(csv_history(20, "0.000000123") + outlier)
+    (row,) = estimates.robust_baseline(spark, str(tmp_path)).collect()
+    assert (row.days, row.kept_days, row.rounds, row.robust_mean) == (21, 20, 1, 0.000000123)
+    assert row.plain_mean == pytest.approx(900000000000.5 / 21)
+
+
 def test_seasonal_indexes_equal_alternating_fitting(spark, data_dir):
     cells = select(
         data_dir,
@@ -190,15 +200,21 @@ def test_the_outlook_gives_the_tested_forecasts_before_their_months_begin(spark,
     assert all(row.monthly_demand == row.forecast * {1: 31, 2: 28}[row.month] for row in coming)
 
 
-def test_closed_and_new_outlets_get_no_predictions(spark, tmp_path):
+def test_new_outlets_get_predictions_after_the_newest_day_and_closed_ones_none(spark, tmp_path):
     rows = history(365) + history(200, outlet_id=2)
-    rows += history(60, first=date(2023, 11, 2), outlet_id=3)
-    data_dir, start = write_tables(tmp_path, daily_sales=rows), date(2024, 1, 1)
-    months = estimates.demand_outlook(spark, data_dir, start, 13).where("forecast > 0").collect()
-    assert {(row.outlet_id, round(row.forecast, 9)) for row in months} == {(1, 10)}
-    assert (len(months), max(row[2:4] for row in months)) == (13, (2025, 1))
-    week = estimates.week_ahead_risk(spark, data_dir, start).collect()
-    assert sorted(row[:2] for row in week) == [(1, day) for day in calendar(start, 7)]
+    rows += history(60, 4, first=date(2023, 11, 2), outlet_id=3)
+    mistyped = sale(date(2032, 1, 1), outlet_id=2, loaded_at=datetime(2023, 1, 1))
+    late = sale(date(2023, 8, 1), outlet_id=2, loaded_at=datetime(2024, 9, 1))
+    data_dir = write_tables(tmp_path, daily_sales=[*rows, mistyped, late])
+    months = estimates.demand_outlook(spark, data_dir, months=13).where("forecast > 0").collect()
+    assert {(row.outlet_id, round(row.forecast, 9)) for row in months} == {(1, 10), (3, 4)}
+    periods = [row[2:4] for row in months]
+    assert (len(periods), min(periods), max(periods)) == (26, (2024, 1), (2025, 1))
+
+    week, days = estimates.week_ahead_risk(spark, data_dir).collect(), calendar(date(2024, 1, 1), 7)
+    assert sorted(row[:2] for row in week) == [(outlet, day) for outlet in (1, 3) for day in days]
+    # No day of the 566 in long histories was bad, and the fit adds one day of each outcome.
+    assert {(row.outlet_id, row.risk) for row in week if row.pooled} == {(3, 1 / 568)}
 
 
 def test_risk_covers_the_held_out_days(spark, data_dir):

@@ -2,7 +2,8 @@
 
 Each pass drops the totals that lie more than three standard deviations from the mean of those
 still kept. That keeps an interval within the one before, which follows from the count, sum and sum
-of squares. These are taken in whole thousandths, so a total on the limit is judged correctly.
+of squares. These are whole multiples of the totals' last digit, so a total on the limit is judged
+correctly.
 
 An ordinary outlet is trimmed within one task. An outlet too large for that is trimmed by repeated
 aggregation across the cluster, with the same result.
@@ -10,22 +11,30 @@ aggregation across the cluster, with the same result.
 
 import math
 import sys
+from decimal import Decimal
+from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructType
 
 from tillsight.config import OUTLET, TOTAL, UNDERPERFORMANCE_FACTOR
-from tillsight.functions.exact import ratio
 from tillsight.operators.skew import hot_keys, split_off_hot
-from tillsight.sources.storage import materialise, staged
+from tillsight.sources.storage import staged
 
 MAX_DEVIATIONS = 3
 
-_UNITS = 1000
 _TRIMMED = "days BIGINT, kept_days BIGINT, rounds INT, plain_mean DOUBLE, robust_mean DOUBLE"
+_LONG_DIGITS = 18
+# Totals are cut into groups of this many digits, whose products a decimal sum can't overflow.
+_GROUP_DIGITS = 9
+
+# The count, the sum and the sum of squares of some totals.
+Moments = tuple[int, int, int]
 
 # Executors get the task functions below with the job, and need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,8 +42,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def robust_baselines(days: DataFrame) -> DataFrame:
     """Per outlet: the plain and the trimmed mean, and the latter's underperformance threshold."""
-    totals = days.select(*OUTLET, (F.col(TOTAL) * _UNITS).cast("long").alias("value"))
-    hot_outlets = hot_keys(days, OUTLET)
+    totals, hot_outlets = days.select(*OUTLET, TOTAL), hot_keys(days, OUTLET)
     if hot_outlets.isEmpty():
         trimmed = _trim_in_tasks(totals)
     else:
@@ -55,76 +63,87 @@ def _moments(values: np.ndarray) -> np.ndarray:
     return np.array([len(exact), exact.sum(), (exact * exact).sum()], dtype=object)
 
 
-def _trim(values: np.ndarray) -> tuple[int, int, int, float, float]:
-    """The ``_TRIMMED`` figures of one outlet's totals."""
-    moments = _moments(values)
-    days, total, _ = moments
+def _figures(start: Moments, end: Moments, passes: int, scale: int) -> tuple:
+    """The ``_TRIMMED`` figures from the moments before and after trimming."""
+    plain_mean, robust_mean = (total / (count * 10**scale) for count, total, _ in (start, end))
+    return start[0], end[0], passes, plain_mean, robust_mean
+
+
+def _trim(values: np.ndarray, scale: int) -> tuple:
+    """Trim one outlet's totals, given as whole numbers or, if too long for those, as decimals."""
+    if values.dtype == object:
+        values = np.array([int(Fraction(value) * 10**scale) for value in values], dtype=object)
+    start = moments = _moments(values)
     passes = 0
     while True:
         low, high = _kept_interval(*moments)
         inside = (low <= values) & (values <= high)
         if inside.all():
-            break
+            return _figures(start, moments, passes, scale)
         moments, values = moments - _moments(values[~inside]), values[inside]
         passes += 1
-    kept_days, kept_total, _ = moments
-    return days, kept_days, passes, total / days / _UNITS, kept_total / kept_days / _UNITS
 
 
 def _trim_in_tasks(totals: DataFrame) -> DataFrame:
     """Trim outlets that are known not to be hot, so that each one's totals fit into a list."""
+    kind, value = totals.schema[TOTAL].dataType, F.col(TOTAL)
+    if kind.precision <= _LONG_DIGITS:
+        value = (value * 10**kind.scale).cast("long")
 
     @F.pandas_udf(_TRIMMED)
     def trim(outlets: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_trim, outlets))
+        return pd.DataFrame(_trim(values, kind.scale) for values in outlets)
 
-    outlets = totals.groupBy(*OUTLET).agg(F.collect_list("value").alias("totals"))
+    outlets = totals.groupBy(*OUTLET).agg(F.collect_list(value).alias("totals"))
     trimmed = outlets.where("size(totals) > 0").withColumn("trimmed", trim("totals"))
     return trimmed.select(*OUTLET, "trimmed.*")
 
 
 def _trim_across_cluster(totals: DataFrame) -> DataFrame:
-    """Trim hot outlets with one aggregation per pass, over the counts of their distinct totals."""
-    counts = totals.where("value IS NOT NULL").groupBy(*OUTLET, "value").count()
-    with staged(counts, "distinct-totals") as values:
-        start = _summarise(values).withColumns(
-            {
-                "days": F.col("kept_days"),
-                "plain_mean": F.col("robust_mean"),
-                "rounds": F.lit(0),
-                "shrinking": F.lit(True),
-            }
-        )
-        state = materialise(start, "robust-baseline")
-        while not state.where("shrinking").isEmpty():
-            # The state has one row for each hot outlet, and the number of hot keys is bounded.
-            before = F.broadcast(state.withColumnRenamed("kept_days", "days_before"))
-            kept = values.join(before, list(OUTLET)).where("value BETWEEN keep.low AND keep.high")
-            after = (
-                _summarise(kept, "days", "plain_mean", "rounds", "days_before")
-                .withColumn("shrinking", F.col("kept_days") < F.col("days_before"))
-                .withColumn("rounds", F.col("rounds") + F.col("shrinking").cast("int"))
-            )
-            state = materialise(after.drop("days_before"), "robust-baseline")
-    return state.select(*OUTLET, "days", "kept_days", "rounds", "plain_mean", "robust_mean")
-
-
-def _summarise(kept: DataFrame, *carried: str) -> DataFrame:
-    """Each outlet's number and mean of kept totals, and the interval to ``keep`` of them."""
-
-    @F.pandas_udf("low BIGINT, high BIGINT")
-    def interval(count: pd.Series, total: pd.Series, squares: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(_kept_interval(*map(int, row)) for row in zip(count, total, squares))
-
-    subtotal = F.col("count").cast("decimal(19,0)") * F.col("value")
-    sums = kept.groupBy(*OUTLET, *carried).agg(
-        F.sum("count").alias("kept_days"),
-        F.sum(subtotal).alias("total"),
-        F.sum(subtotal * F.col("value")).alias("squares"),
-    )
-    return sums.withColumns(
-        {
-            "robust_mean": ratio("total", "kept_days") / _UNITS,
-            "keep": interval("kept_days", "total", "squares"),
-        }
+    """Trim hot outlets with one aggregation per pass, over the counts of their distinct totals.
+
+    Each pass collects and broadcasts one row per hot outlet, and their number is bounded.
+    """
+    spark, scale = totals.sparkSession, totals.schema[TOTAL].dataType.scale
+    limit = DecimalType(38, scale)
+    interval_schema = StructType().add(*OUTLET, "long").add("low", limit).add("high", limit)
+    with staged(totals.dropna().groupBy(*OUTLET, TOTAL).count(), "distinct-totals") as values:
+        start = _moments_per_outlet(values)
+        current, passes, shrinking = dict(start), dict.fromkeys(start, 0), start
+        while shrinking:
+            intervals = [
+                (outlet, *(Decimal(f"{end}E-{scale}") for end in _kept_interval(*moments)))
+                for outlet, moments in shrinking.items()
+            ]
+            bounds = F.broadcast(spark.createDataFrame(intervals, interval_schema))
+            kept = values.join(bounds, list(OUTLET)).where(f"{TOTAL} BETWEEN low AND high")
+            after = _moments_per_outlet(kept)
+            shrinking = {key: moments for key, moments in after.items() if moments != current[key]}
+            current |= shrinking
+            passes |= {outlet: passes[outlet] + 1 for outlet in shrinking}
+    rows = [(key, *_figures(start[key], current[key], passes[key], scale)) for key in start]
+    return spark.createDataFrame(rows, f"outlet_id BIGINT, {_TRIMMED}")
+
+
+def _moments_per_outlet(values: DataFrame) -> dict[int, Moments]:
+    """The exact moments of each outlet's totals, which come with their ``count``."""
+    kind = values.schema[TOTAL].dataType
+    groups = {}
+    for place in range(0, kind.precision, _GROUP_DIGITS):
+        unit, beyond = (Decimal(f"1E{at - kind.scale}") for at in (place, place + _GROUP_DIGITS))
+        groups[10**place] = F.expr(f"{TOTAL} % {beyond:f}BD DIV {unit:f}BD")
+    pairs = list(product(groups, repeat=2))
+    count = F.col("count").cast("decimal(19,0)")
+    sums = values.groupBy(*OUTLET).agg(
+        F.sum("count"),
+        F.array(*(F.sum(count * group) for group in groups.values())),
+        F.array(*(F.sum(count * (groups[a] * groups[b])) for a, b in pairs)),
     )
+    return {
+        outlet: (
+            days,
+            sum(weight * int(part) for weight, part in zip(groups, totals)),
+            sum(a * b * int(part) for (a, b), part in zip(pairs, squares)),
+        )
+        for outlet, days, totals, squares in sums.collect()
+    }
