@@ -1,4 +1,4 @@
-"""What the tasks of a query read, according to Spark's event log."""
+"""What the tasks of a query read and wrote, according to Spark's event log."""
 
 import json
 import time
@@ -15,11 +15,16 @@ _PATIENCE_SECONDS = 60
 
 @dataclass(frozen=True)
 class Work:
-    """The rows read from files, and for each stage the shuffled rows that each task received."""
+    """The rows read and written, and for each stage the shuffled rows that each task received."""
 
     rows_read: int
+    rows_written: int
     stages: list[list[int]]
 
+    @property
+    def rows_shuffled(self) -> int:
+        return sum(map(sum, self.stages))
+
 
 def logging_to(folder: Path) -> dict[str, str]:
     """The settings under which a session writes the log that :func:`measure` reads."""
@@ -37,16 +42,17 @@ def measure(spark: SparkSession, query: Callable[[], DataFrame]) -> Work:
     start = _end_of(spark, log)
     query().write.format("noop").mode("overwrite").save()
     end = _end_of(spark, log)
-    rows_read, stages = 0, defaultdict(list)
+    rows_read, rows_written, stages = 0, 0, defaultdict(list)
     for line in _read_from(log, start)[: end - start].splitlines():
         if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
             task = json.loads(line)
             metrics = task.get("Task Metrics")
             if metrics:
                 rows_read += metrics["Input Metrics"]["Records Read"]
+                rows_written += metrics["Output Metrics"]["Records Written"]
                 received = metrics["Shuffle Read Metrics"]["Total Records Read"]
                 stages[task["Stage ID"]].append(received)
-    return Work(rows_read, list(stages.values()))
+    return Work(rows_read, rows_written, list(stages.values()))
 
 
 def _end_of(spark: SparkSession, log: Path) -> int:

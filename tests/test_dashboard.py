@@ -1,5 +1,6 @@
 """Report files, the portfolio dashboard that loads them, and the executive summary."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -105,6 +106,35 @@ def test_missing_reports_are_logged_and_odd_headers_are_understood(spark, tmp_pa
     assert board.check_tally().collect() == [(1, 0, 2)]
 
 
+def test_a_report_folder_without_its_file_gives_empty_panels(spark, exports, tmp_path, caplog):
+    shutil.copytree(exports / "yoy_growth", tmp_path / "yoy_growth")
+    for name, leftover in {"revenue": "_SUCCESS", "mom": "part-0.csv"}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / leftover).touch()
+    values = PortfolioDashboard(spark, str(tmp_path)).every_selection().collect()
+    assert "Report revenue is missing" in caplog.text and "Report mom is missing" in caplog.text
+    assert {row.panel for row in values if row.value != 0} == {"annual", "growth"}
+
+
+def test_every_selection_is_served_from_one_load(spark, exports, tmp_path):
+    shutil.copytree(exports, tmp_path / "exports")
+    with PortfolioDashboard(spark, str(tmp_path / "exports")).cached() as board:
+        for file in tmp_path.rglob("*.csv"):
+            file.write_text("overwritten by the test")
+        rows = board.every_selection().collect()
+    shown = {row[:3]: row[3:] for row in rows}
+    assert {row.selection for row in rows} == {"all", "2022", "2023"} and len(shown) == len(rows)
+    assert shown["all", "therapy", "Anti-Inflammatory"] == (6000, None)
+    assert shown["2023", "therapy", "Anti-Inflammatory"] == (2000, None)
+    assert shown["2022", "growth", "2022"] == (None, None)
+    assert shown["2023", "growth", "2023"] == (-20, None)
+    assert shown["all", "day_type", "Weekday"] == (1550, None)
+    assert shown["all", "worst_quarters", "2022 Q4"] == (0, 3)
+    assert shown["2022", "worst_quarters", "2022 Q4"] == (0, 1)
+    assert shown["2023", "worst_months", "2023 Mar"] == (-72.5, 1)
+    assert [shown["2022", "quality", status][0] for status in ("PASS", "FAIL", "WARN")] == [4, 0, 0]
+
+
 def test_a_quality_report_without_a_status_column_is_shown_as_it_is(spark):
     report = spark.sql("SELECT 'a' AS check_name")
     assert dashboard.coloured_checks(report).columns == ["check_name"]

@@ -3,14 +3,19 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import messy
-from tests.building import arrow_table, files_below, history, sale, write_tables
+from tests.building import arrow_table, csv_history, files_below, history, sale, write_tables
 from tests.comparing import assert_matches_sql
 from tillsight.plans import loads
 
 DAY = date(2023, 3, 4)
+STORED_TABLES = {
+    loads.latest_day_upsert: "current_days",
+    loads.incremental_monthly_refresh: "outlet_months",
+}
 
 
 @pytest.fixture
@@ -72,15 +77,40 @@ def test_backfill_touches_only_its_year_and_can_be_repeated(spark, load, tmp_pat
     assert files_below(table / "sale_year=2022") == other_year
 
 
-@pytest.mark.parametrize("job", [loads.latest_day_upsert, loads.incremental_monthly_refresh])
-def test_a_later_run_takes_in_the_rows_loaded_since_and_then_nothing(spark, tmp_path, job):
-    data, output = tmp_path / "data", tmp_path / "output"
-    rows, today = messy.tables()["daily_sales"], datetime(2025, 6, 1)
-    write_tables(data, daily_sales=[row for row in rows if row["loaded_at"] <= today])
+@pytest.mark.parametrize("job, table", STORED_TABLES.items())
+def test_a_later_run_takes_in_new_files_whenever_their_rows_were_loaded(
+    spark, tmp_path, stop_before_commit, job, table
+):
+    data, output = tmp_path / "sales data", tmp_path / "output"
+    rows = messy.tables()["daily_sales"]
+    write_tables(data, daily_sales=rows[0::2])
     job(spark, str(data), str(output))
 
-    write_tables(data, daily_sales=[row for row in rows if row["loaded_at"] > today])
+    # These rows are older than, as old as, or copies of the rows that were taken in.
+    write_tables(data, daily_sales=rows[1::4] + rows[:100])
+    stop_before_commit(f"{table}/versions")
+    with pytest.raises(InterruptedError):
+        job(spark, str(data), str(output))
+    write_tables(data, daily_sales=rows[3::4])
     assert_matches_sql(job(spark, str(data), str(output)), job.__name__, data)
     written = files_below(output)
     job(spark, str(data), str(output))
     assert files_below(output) == written
+
+
+@pytest.mark.parametrize("job", STORED_TABLES)
+def test_a_rewritten_input_file_is_not_counted_twice(spark, tmp_path, job):
+    data, output = write_tables(tmp_path / "data", daily_sales=history(9)), str(tmp_path / "output")
+    job(spark, data, output)
+    (file,) = files_below(data)
+    pq.write_table(arrow_table("daily_sales", history(5, 3)), file)
+    assert_matches_sql(job(spark, data, output), job.__name__, data)
+
+
+def test_a_new_upload_restates_the_monthly_summary(spark, tmp_path):
+    def sales_after(text):
+        (tmp_path / "4.csv").write_text(text)
+        job = loads.incremental_monthly_refresh
+        return job(spark, str(tmp_path / "4.csv"), str(tmp_path / "output")).first().monthly_sales
+
+    assert [sales_after(csv_history(3)), sales_after(csv_history(4))] == [30, 40]

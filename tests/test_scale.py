@@ -1,12 +1,16 @@
 """Queries read their input only as often as they must, and hot keys overload no task."""
 
 from datetime import date, datetime, timedelta
+from urllib.parse import quote_plus
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import event_log, messy
-from tests.building import calendar, message, record, sale, write_tables
+from tests.building import calendar, csv_history, message, record, sale, upload, write_tables
+from tests.comparing import assert_matches_sql
 from tillsight.jobs import JOBS
+from tillsight.operators import uploads
 from tillsight.operators.skew import HOT_KEY_ROWS_SETTING
 from tillsight.plans.inputs import raw_rows
 
@@ -50,6 +54,22 @@ SHUFFLING = [
     "stream_arrival_dedup",
     "stream_upload_bursts",
 ]
+FILE_JOBS = [
+    "csv_etl_job",
+    "upload_to_dashboard_job",
+    "upload_triggered_etl_stream",
+    "reupload_to_sql_job",
+    "combined_sources_job",
+]
+# Streams that compare a batch with all that came before, each with its input table and the rows
+# that it may read for one late row. A lookup reads whole pages of 512 rows, and an alert rests on
+# three years of its outlet.
+STREAMS_WITH_HISTORY = [
+    ("stream_quality_monitor", "daily_sales", 2_000),
+    ("stream_underperformance_alerts", "daily_sales", 8_000),
+    ("stream_arrival_dedup", "upload_events", 500),
+    ("stream_upload_bursts", "upload_events", 2_000),
+]
 THIRD = 12_000
 
 
@@ -112,3 +132,56 @@ def test_no_task_gets_a_hot_key_whole(spark, skewed_dir, largest_share, name):
 def test_a_plain_join_would_overload_a_task(spark, skewed_dir, largest_share):
     rows = raw_rows(spark, skewed_dir)
     assert largest_share(lambda: rows.join(rows.groupBy("outlet_id").count(), "outlet_id")) > 0.3
+
+
+def test_the_outlet_etl_shuffles_ordinary_rows_at_most_twice(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    work = event_log.measure(spark, lambda: JOBS["outlet_etl_job"](spark, sample_dir))
+    assert work.rows_shuffled < 2.1 * raw_rows(spark, sample_dir).count()
+
+
+@pytest.mark.parametrize("name", FILE_JOBS)
+def test_each_file_is_parsed_once(spark, tmp_path, monkeypatch, name):
+    file = upload(1, 1, csv_history(100))
+    announcement = message([record(quote_plus(file["object_key"], "/"), file["uploaded_at"])])
+    data = write_tables(tmp_path, sales_files=[file], upload_events=[announcement], daily_sales=[])
+    parsed, parse_files = spark.sparkContext.accumulator(0), uploads.parse_files
+
+    def count_records(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    def parse_and_count(*arguments):
+        records = parse_files(*arguments)
+        return records.mapInArrow(count_records, records.schema)
+
+    monkeypatch.setattr(uploads, "parse_files", parse_and_count)
+    JOBS[name](spark, data).collect()
+    assert parsed.value == 100
+
+
+@pytest.mark.parametrize("name, table, may_read", STREAMS_WITH_HISTORY)
+def test_one_late_row_costs_little_of_a_long_history(
+    spark, sample_dir, tmp_path, record_property, name, table, may_read
+):
+    stored = pq.read_table(f"{sample_dir}/{table}.parquet")
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    (data / f"{table}.parquet").mkdir(parents=True)
+    pq.write_table(stored, data / f"{table}.parquet" / "history.parquet")
+    JOBS[name](spark, str(data), output)
+
+    if table == "daily_sales":
+        late = sale(date(2022, 3, 4), outlet_id=stored["outlet_id"][0].as_py(), line_id=-1)
+    else:
+        first = pq.read_table(f"{sample_dir}/sales_files.parquet").sort_by("uploaded_at")
+        key = quote_plus(first["object_key"][0].as_py(), "/")
+        moment = first["uploaded_at"][0].as_py()
+        late = message([record(key, moment), record(key, moment + timedelta(minutes=1))])
+    write_tables(data, **{table: [late]})
+    # The result isn't computed here, since reading all of it is no cost of the batch.
+    work = event_log.measure(spark, lambda: JOBS[name](spark, str(data), output).limit(0))
+    record_property("rows", (work.rows_read, work.rows_shuffled, work.rows_written))
+    assert work.rows_read < may_read
+    assert work.rows_shuffled < len(stored) / 50 and work.rows_written < 400
+    assert_matches_sql(JOBS[name](spark, str(data), output), name, data)

@@ -9,9 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.sources import catalog, storage
+from tillsight.sources import catalog, storage, versioned
 from tillsight.sources.csv_folder import read_csv_folder
-from tillsight.sources.load_log import log_load, new_lines
+from tillsight.sources.load_log import LoadLog, new_lines
 from tillsight.sources.versioned import VersionedTable
 
 
@@ -25,16 +25,36 @@ def table(spark, tmp_path):
 
 
 def test_a_logged_load_knows_what_its_periods_held_also_when_replayed(spark, tmp_path):
-    def log(number, rows):
-        return log_load(rows, str(tmp_path), number, period=F.expr("id DIV 10"))
+    def log(number):
+        return LoadLog(spark, str(tmp_path), number, period=F.expr("id DIV 10"), key="id")
 
-    log(0, spark.range(8, 12))
+    log(0).add(spark.range(8, 12))
     for _ in range(2):
-        load = log(1, spark.range(15, 17))
-        assert (ids(load.rows), load.periods) == ([15, 16], [1])
-        assert ids(load.earlier_in_same_periods()) == [10, 11]
-        assert not any("period=0" in file for file in load.earlier_in_same_periods().inputFiles())
-        assert ids(log(2, spark.range(18, 19)).history(range(5))) == [8, 9, 10, 11, 15, 16, 18]
+        assert ids(log(1).add(spark.range(15, 17))) == [15, 16]
+        earlier = log(1).earlier(spark.range(10, 20), ["id"])
+        assert ids(earlier) == [10, 11]
+        assert not any("part=0" in file for file in earlier.inputFiles())
+        log(2).add(spark.range(18, 19))
+        assert ids(log(2).history(range(5))) == [8, 9, 10, 11, 15, 16, 18]
+
+
+def test_the_small_files_of_many_loads_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_SMALL_FILES", 3)
+    for number in range(8):
+        log = LoadLog(spark, str(tmp_path), number, period=F.expr("id DIV 10"), key="id")
+        assert ids(log.add(spark.range(number, number + 1))) == [number]
+        assert len(log.history([0]).inputFiles()) <= 3
+    assert ids(log.history([0])) == list(range(8))
+
+
+def test_a_revision_rewrites_only_the_files_with_outdated_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FILE_ROWS", 3)
+    table = VersionedTable(spark, str(tmp_path / "my data"), keys=["id"])
+    table.replace("a", spark.range(9, numPartitions=1))
+    before = set(table.read().inputFiles())
+    table.revise("b", spark.range(20, 21), table.look_up(spark.range(4, 5), ["id"]))
+    assert ids(table.read()) == [0, 1, 2, 3, 5, 6, 7, 8, 20]
+    assert len(before & set(table.read().inputFiles())) == 2
 
 
 def test_a_line_is_new_only_in_the_first_load_that_has_it(spark, tmp_path):
@@ -53,7 +73,7 @@ def test_replacing_can_empty_a_partition_and_deletes_nothing(spark, table):
     table.replace("b", spark.range(0), partitions=[1])
     assert ids(table.read()) == [8, 9]
     assert ids(earlier_reader) == [8, 9, 10, 11]
-    assert ids(spark.read.parquet(*table.superseded_folders())) == [10, 11]
+    assert ids(spark.read.parquet(*table.superseded_files())) == [10, 11]
 
 
 def test_a_merge_sees_only_the_partitions_it_touches_and_happens_once(spark, table):
@@ -101,6 +121,15 @@ def test_a_csv_file_belongs_to_the_outlet_of_its_folder_or_else_of_its_own_name(
     assert outlets == {"17.csv": 17, "Shop 5/2023.csv": 5, "Shop 5/2024.csv": 5}
 
 
+@pytest.mark.parametrize("other", ["South 4/a.csv", "4.csv", "east/North 4/a.csv"])
+def test_two_folders_never_become_one_outlet(spark, tmp_path, other):
+    for name in ["North 4/a.csv", other]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    with pytest.raises(ValueError, match="would both be outlet 4"):
+        read_csv_folder(spark, str(tmp_path))
+
+
 def test_registering_never_drops_a_managed_table(spark, tmp_path):
     catalog.create_database(spark, "guarded", str(tmp_path / "database"))
     rows = spark.range(2)

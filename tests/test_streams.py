@@ -12,15 +12,12 @@ from tests import messy
 from tests.building import csv_history, files_below, history, message, record, upload, write_tables
 from tests.comparing import assert_matches_sql
 from tillsight.jobs import JOBS
+from tillsight.sources.catalog import discover_tables
+from tillsight.sources.published import PUBLISHED_TABLES, compact_published, read_published
 from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.notifications import stream_arrival_dedup, stream_upload_bursts
-from tillsight.streaming.sales import stream_underperformance_alerts
-from tillsight.streaming.uploads import (
-    PUBLISHED_TABLES,
-    compact_published,
-    read_published,
-    upload_triggered_etl_stream,
-)
+from tillsight.streaming.sales import stream_silent_outlets, stream_underperformance_alerts
+from tillsight.streaming.uploads import upload_triggered_etl_stream
 
 # Each stream with its input table and the table that it commits last.
 STREAMS = [
@@ -31,6 +28,7 @@ STREAMS = [
     ("stream_arrival_dedup", "upload_events", "arrivals"),
     ("stream_upload_bursts", "upload_events", "bursts"),
     ("upload_triggered_etl_stream", "sales_files", "outlet_runs"),
+    ("reupload_to_sql_job", "upload_events", "outlet_runs"),
 ]
 
 
@@ -44,7 +42,7 @@ def test_stream_is_current_after_every_batch_despite_a_stop(
     def run():
         return JOBS[name](spark, str(data), str(output))
 
-    write_tables(data, **{table: rows[0::3]})
+    write_tables(data, **{"sales_files": messy.tables()["sales_files"], table: rows[0::3]})
     assert_matches_sql(run(), name, data)
 
     write_tables(data, **{table: rows[1::3]})
@@ -116,6 +114,18 @@ def test_a_late_baseline_raises_an_alert_and_a_restatement_withdraws_it(spark, t
     assert alerts_after(history(30, 1, date(2022, 1, 1), outlet_id=2)) == set()
 
 
+def test_an_old_row_that_comes_late_changes_no_silence(spark, tmp_path):
+    def silence_after(rows):
+        data = write_tables(tmp_path / "data", daily_sales=rows)
+        outlets = stream_silent_outlets(spark, data, str(tmp_path / "output"))
+        return sorted(outlets["outlet_id", "silent_days", "is_silent"].collect())
+
+    expected = [(1, 0, False), (2, 7, False), (3, 8, True)]
+    rows = history(20) + history(13, outlet_id=2) + history(12, outlet_id=3)
+    assert silence_after(rows) == expected
+    assert silence_after(history(1, outlet_id=3, loaded_at=datetime(2023, 9, 1))) == expected
+
+
 def test_late_uploads_join_and_extend_bursts_across_a_quarter_end(spark, tmp_path):
     midnight, minute = datetime(2024, 4, 1), timedelta(minutes=1)
 
@@ -176,6 +186,8 @@ def test_only_a_newer_passing_file_replaces_published_rows(spark, tmp_path):
     compact_published(spark, output)
     assert current_files() == showing({7, 8}, {5, 8})
     assert read_published(spark, output, "daily_enriched").count() == 200
+    assert discover_tables(spark, output) == list(PUBLISHED_TABLES)
+    assert spark.sql("SELECT sum(monthly_sales) FROM mom_trends").first()[0] == 2000
 
 
 def test_watching_a_folder_of_csv_files(spark, tmp_path):

@@ -57,6 +57,14 @@ def plain_decimal(text: ColumnOrName, number_type: str) -> Column:
     return F.when(is_plain_decimal(text), text.try_cast(number_type))
 
 
+def shortest_form(text: Column) -> Column:
+    """A plain decimal without needless zeros, so that equal numbers are equal texts; else null."""
+    without_trailing = F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
+    trimmed = F.when(text.contains("."), without_trailing).otherwise(text)
+    unpadded = F.regexp_replace(trimmed, "^(-?)0+(?=[0-9])", "$1")
+    return F.when(is_plain_decimal(text), F.regexp_replace(unpadded, r"^-0\z", "0"))
+
+
 def whole_number(text: ColumnOrName) -> Column:
     """A plain decimal with its fraction cut off, so that ``3.0`` is month 3; else null."""
     return F.when(is_plain_decimal(text), F.substring_index(text, ".", 1).try_cast("int"))

@@ -1,6 +1,16 @@
 """All queries and jobs by name. Each takes a session and a data folder and returns a DataFrame."""
 
-from tillsight.plans import analyses, audits, dashboard, estimates, etl, loads, reports, uploads
+from tillsight.plans import (
+    analyses,
+    audits,
+    combined,
+    dashboard,
+    estimates,
+    etl,
+    loads,
+    reports,
+    uploads,
+)
 from tillsight.streaming import notifications as notification_streams
 from tillsight.streaming import sales as sales_streams
 from tillsight.streaming import uploads as upload_streams
@@ -24,6 +34,7 @@ JOBS = {
         uploads.csv_schema_inference,
         uploads.file_restatement_diff,
         uploads.file_event_reconciliation,
+        combined.combined_sources_job,
         reports.business_reports_job,
         reports.outlet_reports_job,
         reports.yoy_growth,
@@ -36,6 +47,7 @@ JOBS = {
         reports.revenue_share,
         reports.weekend_premium,
         dashboard.dashboard_refresh_job,
+        dashboard.dashboard_panels_job,
         dashboard.available_years,
         dashboard.filtered_yoy_table,
         dashboard.filtered_revenue_by_therapy,
@@ -98,5 +110,6 @@ JOBS = {
         notification_streams.stream_arrival_dedup,
         notification_streams.stream_upload_bursts,
         upload_streams.upload_triggered_etl_stream,
+        upload_streams.reupload_to_sql_job,
     )
 }

@@ -80,10 +80,21 @@ def quarter_year_pivot(
     return shown.groupBy(*by, "quarter").agg(*cells)
 
 
-def worst_quarters(underperformance: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def riskiest_quarters(underperformance: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The five quarters with the highest share of bad days; ties go to the earlier quarter."""
     order = (F.desc("pct_underperforming"), "year", "quarter")
-    return _top(underperformance, by, order, WORST_QUARTERS).select(
+    return _top(underperformance, by, order, WORST_QUARTERS)
+
+
+def steepest_declines(mom: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ten steepest monthly declines; ties go to the earlier month."""
+    declines = mom.where(F.col("trend").rlike("(?i)^declining$"))
+    return _top(declines, by, ("mom_growth_pct", "year", "month"), WORST_MONTHS)
+
+
+def worst_quarters(underperformance: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`riskiest_quarters`, labelled for display."""
+    return riskiest_quarters(underperformance, by).select(
         *by,
         "position",
         labels.quarter_label().alias("period"),
@@ -94,9 +105,8 @@ def worst_quarters(underperformance: DataFrame, by: Sequence[str] = ()) -> DataF
 
 
 def worst_declining_months(mom: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ten steepest monthly declines; ties go to the earlier month."""
-    declines = mom.where(F.col("trend").rlike("(?i)^declining$"))
-    return _top(declines, by, ("mom_growth_pct", "year", "month"), WORST_MONTHS).select(
+    """The :func:`steepest_declines`, labelled for display."""
+    return steepest_declines(mom, by).select(
         *by,
         "position",
         F.col("year").cast("string"),

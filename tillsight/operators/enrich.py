@@ -6,10 +6,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tillsight.config import AREA_TOTALS, THERAPY_AREAS, TOTAL, UNDERPERFORMANCE_FACTOR
+from tillsight.config import AREA_TOTALS, LONG_TOTAL, THERAPY_AREAS, TOTAL, UNDERPERFORMANCE_FACTOR
 from tillsight.functions.columns import ColumnOrName, add_up
 from tillsight.functions.dates import day_type_of, quarter_of
-from tillsight.functions.exact import fast_sum, underperforms
+from tillsight.functions.exact import fast_sum, rounded_sum, underperforms
+from tillsight.functions.long_decimals import LARGEST_AMOUNT, nearest_amount
 from tillsight.functions.therapy import dominant_therapy
 from tillsight.operators.skew import salted_join
 
@@ -38,7 +39,26 @@ def enrich(
 def with_totals(rows: DataFrame) -> DataFrame:
     """Add each therapy area's total and the day's total. A missing amount makes its sums null."""
     areas = {area.total: add_up(area.codes) for area in THERAPY_AREAS}
-    return rows.withColumns(areas).withColumn(TOTAL, add_up(AREA_TOTALS))
+    total = add_up(AREA_TOTALS)
+    if LONG_TOTAL in rows.columns:
+        total = F.when(F.isnull(LONG_TOTAL), total).otherwise(nearest_amount(F.col(LONG_TOTAL)))
+    return rows.withColumns(areas).withColumn(TOTAL, total)
+
+
+def unrounded_sales(days: DataFrame) -> Column:
+    """Aggregate: the sum of the totals as a double, also of those too long for their column."""
+    if LONG_TOTAL not in days.columns:
+        return fast_sum(days, TOTAL).cast("double")
+    ordinary = F.sum(F.when(F.isnull(LONG_TOTAL), F.col(TOTAL))).cast("double")
+    long = F.sum(F.col(LONG_TOTAL).cast("double"))
+    return F.coalesce(ordinary + long, ordinary, long)
+
+
+def rounded_sales(days: DataFrame) -> Column:
+    """Aggregate: the sum of the totals to two places, as text that holds a sum of any size."""
+    all_fit = F.max(F.abs(TOTAL)) < LARGEST_AMOUNT
+    beyond_the_type = unrounded_sales(days).cast("string")
+    return F.when(all_fit, rounded_sum(TOTAL).cast("string")).otherwise(beyond_the_type)
 
 
 def classify(rows: DataFrame) -> DataFrame:

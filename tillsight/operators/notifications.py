@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import epoch_micros
 from tillsight.functions.object_keys import decode_key
+from tillsight.operators.lookups import as_of_join, narrowed
 from tillsight.operators.skew import salted_join
 
 RAW_FOLDER = "raw/"
@@ -50,6 +51,25 @@ def run_requests(decisions: DataFrame) -> DataFrame:
     return starts.select("message_id", run_id, "bucket", "file_key")
 
 
+def requested_runs(messages: DataFrame) -> DataFrame:
+    """The messages whose first record announces a raw file, with that file's ``object_key``."""
+    first_records = _flatten(messages.withColumn("record", F.get("records", 0)))
+    key = F.col("file_key").alias("object_key")
+    return first_records.where(_is_raw_upload()).select("message_id", "received_at", key)
+
+
+def with_file_at_receipt(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the ``file_id`` that was newest under each request's key when it was received."""
+    keys = requests.select("object_key").distinct()
+    versions = narrowed(files, keys, "object_key").join(keys, "object_key", "semi").select(
+        "object_key",
+        F.col("uploaded_at").alias("received_at"),
+        F.struct("uploaded_at", "file_id").alias("version"),
+    )
+    joined = as_of_join(requests, versions, "object_key", "received_at")
+    return joined.select(*requests.columns, "version.file_id")
+
+
 def announced_files(files: DataFrame, messages: DataFrame) -> DataFrame:
     """The files whose upload at least one message announces."""
     announced = _announcements(messages).select(*_STORED_OBJECT).distinct()

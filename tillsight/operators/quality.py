@@ -15,6 +15,7 @@ from tillsight.functions.columns import first_true
 from tillsight.functions.dates import parse_day
 from tillsight.functions.exact import rounded_ratio
 from tillsight.operators import enrich
+from tillsight.operators.skew import hot_keys, split_off_hot
 
 # The checks in the order of the report.
 CHECKS = (
@@ -48,10 +49,16 @@ def row_checks() -> list[Column]:
 
 
 def check_runs(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per run of raw rows, with each check, the baseline and the gate's ``outcome``."""
-    days = enrich.enrich(rows, by)
-    measured = days.groupBy(*by).agg(*row_checks(), *_sales_checks(days))
-    return _with_average(_with_outcome(_join_date_checks(measured, rows, by)))
+    """One row per run of raw rows, with each check, the baseline and the gate's ``outcome``.
+
+    An ordinary run is shuffled once and checked within one task. A hot one, or the whole table,
+    is checked by aggregations instead, which never bring its rows together.
+    """
+    if not by:
+        return _with_average(_with_outcome(_measure_across_cluster(rows, by)))
+    ordinary, hot = split_off_hot(rows, hot_keys(rows, by))
+    measured = _measure_in_tasks(enrich.with_totals(ordinary), by)
+    return _with_average(_with_outcome(measured.unionByName(_measure_across_cluster(hot, by))))
 
 
 def check_condensed(condensed: DataFrame, rows: DataFrame) -> DataFrame:
@@ -72,21 +79,13 @@ def check_condensed(condensed: DataFrame, rows: DataFrame) -> DataFrame:
 def check_files(days: DataFrame, files: DataFrame) -> DataFrame:
     """As :func:`check_runs` with a run for each of the ``files``, even one without any days.
 
-    A file is a single value of a single row, so it is known to fit into one task. Its days are
-    flagged by a window, which spares parsing the files again for the comparison with their mean.
+    A file is a single value of a single row, so it is known to fit into one task. Its row also
+    has its unrounded ``sales``.
     """
-    by_date_text = Window.partitionBy("file_id").orderBy("datum")
-    whole_file = by_date_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    text_number = F.dense_rank().over(by_date_text)
-    compared = days.withColumns({**enrich.baseline_over(whole_file), "text_number": text_number})
-    measured = (
-        enrich.flag_performance(compared)
-        .withColumn("day", parse_day("datum"))
-        .groupBy("file_id")
-        .agg(*row_checks(), *_sales_checks(days), _dates(F.max("text_number")))
-    )
+    sales = enrich.unrounded_sales(days).alias("sales")
+    measured = _measure_in_tasks(days.drop(*OUTLET), ["file_id"], sales)
     counts = [*ROW_CHECKS, "duplicate_dates", "underperforming_days", "baseline_days"]
-    runs = files.join(_unpack_dates(measured), "file_id", "left").fillna(0, counts)
+    runs = files.join(measured, "file_id", "left").fillna(0, counts)
     return _with_average(_with_outcome(runs))
 
 
@@ -154,6 +153,28 @@ def _graded_statuses() -> dict[str, Column]:
     return critical | {"zero_sales_days": F.when(few_idle_days, "PASS").otherwise("WARN")}
 
 
+def _measure_in_tasks(days: DataFrame, by: Sequence[str], *further: Column) -> DataFrame:
+    """The checks of runs that each fit into a task: mean, flags and dates from one shuffle."""
+    sender = [key for key in OUTLET if key in days.columns and key not in by]
+    by_date_text = Window.partitionBy(*by).orderBy(*sender, "datum")
+    whole_run = by_date_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    text_number = F.dense_rank().over(by_date_text)
+    compared = days.withColumns({**enrich.baseline_over(whole_run), "text_number": text_number})
+    measured = (
+        enrich.flag_performance(compared)
+        .withColumn("day", parse_day("datum"))
+        .groupBy(*by)
+        .agg(*row_checks(), *_sales_checks(days), _dates(F.max("text_number")), *further)
+    )
+    return _unpack_dates(measured)
+
+
+def _measure_across_cluster(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    days = enrich.enrich(rows, by)
+    measured = days.groupBy(*by).agg(*row_checks(), *_sales_checks(days))
+    return _join_date_checks(measured, rows, by)
+
+
 def _sales_checks(days: DataFrame) -> list[Column]:
     flagged = F.count_if(enrich.is_flagged()).alias("underperforming_days")
     return [flagged, *enrich.baseline_of_group(days)]

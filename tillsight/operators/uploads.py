@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.config import FILE, OUTLET, PRODUCT_CODES
-from tillsight.functions import csv_text
+from tillsight.config import FILE, LONG_TOTAL, OUTLET, PRODUCT_CODES
+from tillsight.functions import csv_text, long_decimals
 from tillsight.operators import quality
 from tillsight.operators.enrich import BASELINE_COLUMNS, classify, flag_performance, with_totals
 from tillsight.operators.versions import last_per_key
@@ -22,8 +22,6 @@ HEADERS = {
 }
 # Of an outlet's files, the last in this order is the newest.
 UPLOAD_ORDER = ("uploaded_at", "file_id")
-# Files don't declare a precision, so their amounts get more digits than any till writes.
-EXACT_AMOUNT = "decimal(30,12)"
 # The types that a column can be inferred as. Each holds all values of those before it.
 INFERRED_TYPES = ("integer", "double", "string")
 
@@ -52,34 +50,36 @@ def as_daily_rows(files: DataFrame) -> DataFrame:
         *HEADERS,
         F.col("uploaded_at").alias("loaded_at"),
         F.to_json("extra_columns").alias("extra_columns"),
+        LONG_TOTAL,
     )
 
 
-def parse_files(
-    files: DataFrame, keep: Sequence[str] = FILE, amount_type: str = EXACT_AMOUNT
-) -> DataFrame:
+def parse_files(files: DataFrame, keep: Sequence[str] = FILE, exact: bool = True) -> DataFrame:
     """One typed raw daily row per record, with the file's ``keep`` columns.
 
     What is absent, empty or unreadable becomes null, so no record stops the read. Columns under
-    other headers are kept in the ``extra_columns`` map.
+    other headers are kept in the ``extra_columns`` map. Amounts are doubles or, if ``exact``,
+    decimals. A record with an amount too long for those also has its total as text.
     """
-    amounts = {code: csv_text.plain_decimal(code, amount_type) for code in PRODUCT_CODES}
+    fields = {code: F.col(code) for code in PRODUCT_CODES}
+    if exact:
+        amounts = {code: long_decimals.amount_of(text) for code, text in fields.items()}
+        amounts[LONG_TOTAL] = long_decimals.sum_if_long(list(fields.values()))
+    else:
+        amounts = {code: csv_text.plain_decimal(text, "double") for code, text in fields.items()}
     calendar = {part: csv_text.whole_number(part) for part in ("sale_year", "sale_month")}
     return _record_texts(files, keep).withColumns(amounts | calendar)
 
 
-def check_uploads(files: DataFrame) -> DataFrame:
-    """Each file's quality checks and outcome, beside all of its columns but the text."""
-    return quality.check_files(with_totals(parse_files(files)), files.drop("csv_text"))
+def check_uploads(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Each file's quality checks and outcome from its records, beside its columns but the text."""
+    return quality.check_files(with_totals(records), files.drop("csv_text"))
 
 
-def enrich_uploads(files: DataFrame, runs: DataFrame) -> DataFrame:
-    """The enriched rows of those files that are among the checked ``runs``.
-
-    A file gets its baseline before it is parsed, so no other file is parsed and no row is joined.
-    """
-    chosen = files.join(runs.select("file_id", *BASELINE_COLUMNS), "file_id")
-    return flag_performance(classify(parse_files(chosen, (*FILE, *BASELINE_COLUMNS))))
+def enrich_uploads(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """The enriched records of those files that are among the checked ``runs``."""
+    chosen = records.join(runs.select("file_id", *BASELINE_COLUMNS), "file_id")
+    return flag_performance(classify(chosen.select(*records.columns, *BASELINE_COLUMNS)))
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def restatement_diff(files: DataFrame) -> DataFrame:
 
 def _as_numbers(amounts: Column) -> Column:
     texts = F.split(amounts, "\n")
-    return F.transform(texts, lambda text: csv_text.plain_decimal(text, EXACT_AMOUNT))
+    return F.transform(texts, csv_text.shortest_form)
 
 
 def _record_texts(files: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ A saved filter shows one outlet in the years that it lists, or in all years if i
 
 import copy
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from tillsight.config import CHAIN, FILTER, OUTLET
 from tillsight.functions.exact import as_doubles
 from tillsight.operators import dashboard, narrative, reports
 from tillsight.operators.enrich import enrich, sales_baselines, with_totals
+from tillsight.operators.panels import panel_values
 from tillsight.plans.inputs import classified_days, flagged_days, raw_rows, sales_days
 from tillsight.plans.processing import folder_writer
 from tillsight.plans.reports import BUSINESS_REPORTS, export_reports
@@ -42,6 +43,7 @@ class PortfolioDashboard:
     def __init__(self, spark: SparkSession, exports_dir: str, years: Sequence[int] | None = None):
         loads = (partial(load_report, spark, exports_dir, name) for name in self.REPORTS)
         self._reports = dict(zip(self.REPORTS, run_together(spark, *loads)))
+        self._spark = spark
         self._years = years
 
     def showing(self, years: Sequence[int] | None) -> "PortfolioDashboard":
@@ -52,10 +54,10 @@ class PortfolioDashboard:
 
     @contextmanager
     def cached(self) -> Iterator["PortfolioDashboard"]:
-        """Hold the reports in memory while many selections are looked at."""
-        for report in self._reports.values():
-            report.persist()
+        """Read each report once, and hold it in memory while many selections are looked at."""
         try:
+            reads = (report.persist().count for report in self._reports.values())
+            run_together(self._spark, *reads)
             yield self
         finally:
             for report in self._reports.values():
@@ -82,6 +84,10 @@ class PortfolioDashboard:
         """The two panels of single figures, by name."""
         return {"headline_figures": self.headline_figures(), "check_tally": self.check_tally()}
 
+    def every_selection(self) -> DataFrame:
+        """The values of all charts and tables, for all years together and for each year alone."""
+        return panel_values(self._reports)
+
     def panels(self) -> dict[str, DataFrame]:
         """All metrics, chart series and tables by name. Tables carry their display titles."""
         years = [y for y in self.available_years() if self._years is None or y in self._years]
@@ -115,18 +121,28 @@ def dashboard_refresh_job(
     and with ``all_panels`` the data of every chart and table too. Returns the figures.
     """
     output_dir = output_dir or work_folder(spark, "dashboard")
-    exports = child(output_dir, "exports")
-    rows = raw_rows(spark, data_dir)
-    with staged(sales_baselines(with_totals(rows)), "baseline") as baseline:
-        export_reports(enrich(rows, baselines=baseline), exports)
-    board = PortfolioDashboard(spark, exports, years)
-    panels = board.panels() if all_panels else board.metrics()
+    board = _export_and_load(spark, data_dir, output_dir).showing(years)
     write = folder_writer(child(output_dir, "panels"))
-    writes = (partial(write, name, panel) for name, panel in panels.items())
-    written = dict(zip(panels, run_together(spark, *writes)))
+    with board.cached() if all_panels else nullcontext():
+        panels = board.panels() if all_panels else board.metrics()
+        writes = (partial(write, name, panel) for name, panel in panels.items())
+        written = dict(zip(panels, run_together(spark, *writes)))
     return as_doubles(written["headline_figures"])
 
 
+def dashboard_panels_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the reports, load them once and serve every panel for all years and for each year.
+
+    Writes ``panel_values`` and returns it: one row per selection, panel and item, with its value
+    and, in the two panels of the worst periods, its position.
+    """
+    output_dir = output_dir or work_folder(spark, "dashboard-panels")
+    with _export_and_load(spark, data_dir, output_dir).cached() as board:
+        return folder_writer(output_dir)("panel_values", board.every_selection())
+
+
 def available_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years that each outlet's dashboard offers in its filter, in ascending order."""
     return dashboard.available_years(raw_rows(spark, data_dir), OUTLET, "sale_year")
@@ -200,5 +216,12 @@ def executive_summary_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(narrative.executive_summary(sales_days(spark, data_dir), CHAIN))
 
 
+def _export_and_load(spark: SparkSession, data_dir: str, output_dir: str) -> PortfolioDashboard:
+    exports, rows = child(output_dir, "exports"), raw_rows(spark, data_dir)
+    with staged(sales_baselines(with_totals(rows)), "baseline") as baseline:
+        export_reports(enrich(rows, baselines=baseline), exports)
+    return PortfolioDashboard(spark, exports)
+
+
 def _shown(spark: SparkSession, data_dir: str, report: DataFrame) -> DataFrame:
     return dashboard.apply_saved_filters(report, read_table(spark, data_dir, "dashboard_filters"))

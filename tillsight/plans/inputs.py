@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators.enrich import classify, enrich, with_totals
 from tillsight.operators.skew import spread_over_cores
 from tillsight.operators.uploads import as_daily_rows, current_files
-from tillsight.sources.csv_folder import read_csv_folder
+from tillsight.sources.csv_folder import list_csv_folder, read_csv_folder
+from tillsight.sources.intake import list_files
 from tillsight.sources.json_folder import read_json_folder
+from tillsight.sources.storage import child
 from tillsight.sources.tables import has_table, read_table
 
 
@@ -19,6 +21,14 @@ def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_daily_rows(current_files(uploaded_files(spark, data_dir)))
 
 
+def input_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A listing of the files that :func:`raw_rows` reads."""
+    for table in ("daily_sales", "sales_files"):
+        if has_table(spark, data_dir, table):
+            return list_files(spark, child(data_dir, f"{table}.parquet"))
+    return list_csv_folder(spark, data_dir)
+
+
 def sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows with their totals."""
     return with_totals(raw_rows(spark, data_dir))

@@ -2,10 +2,12 @@
 
 :func:`upsert_days`, :func:`refresh_months` and :func:`backfill_year` each apply one load to a
 stored table. The jobs below them start such a table from the rows loaded before a ``cutoff``, and
-then bring it up to date. Run again with the same ``output_dir``, they take in what is new.
+then bring it up to date. Run again with the same ``output_dir``, they take in the new files.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,50 +19,61 @@ from tillsight.operators.enrich import with_totals
 from tillsight.operators.periods import per_month, with_mom_growth
 from tillsight.operators.skew import hot_keys, split_off_hot
 from tillsight.operators.versions import OUTLET_DAY, dated, line_history
-from tillsight.plans.inputs import raw_rows
+from tillsight.plans.inputs import input_files, raw_rows
+from tillsight.sources.intake import deliveries
 from tillsight.sources.storage import (
     child,
-    materialise,
     read_stored,
     replace_partitions,
     work_folder,
     write_table,
 )
+from tillsight.sources.tables import has_table, read_files
 from tillsight.sources.versioned import VersionedTable
 
+_LOAD_SPAN = ("first_load", "last_load")
 
-def upsert_days(load: DataFrame, load_id: str, output_dir: str) -> DataFrame:
+
+def upsert_days(
+    load: DataFrame, load_id: str, output_dir: str, starts_over: bool = False
+) -> DataFrame:
     """Merge raw rows into ``current_days`` by outlet and day; return :func:`read_current_days`.
 
     A line that is superseded stays in the table with ``is_latest`` turned off, so that it is known
-    when it is delivered again. Only the quarters that the load has days in are rewritten.
+    when it is delivered again. Only the quarters that the load has days in are rewritten, unless
+    it ``starts_over`` and replaces all that is stored.
     """
     spark = load.sparkSession
     table = _current_days_table(spark, output_dir)
     if not table.has(load_id):
-        # Each spelling of a date is parsed once to find the quarters.
-        touched = table.touched_by(dated(load.select("datum").distinct()))
-        numbers = dict.fromkeys(["first_load", "last_load"], F.lit(table.version()))
-        lines = table.with_stored(dated(load).withColumns(numbers), touched)
-        hot_outlets = hot_keys(table.with_stored(load.select(*OUTLET), touched), OUTLET)
-        table.replace(load_id, line_history(split_off_hot(lines, hot_outlets)), touched)
+        lines = dated(load).withColumns(dict.fromkeys(_LOAD_SPAN, F.col("loaded_at")))
+        outlets, touched = load.select(*OUTLET), None
+        if not starts_over:
+            # Each spelling of a date is parsed once to find the quarters.
+            touched = table.touched_by(dated(load.select("datum").distinct()))
+            lines, outlets = table.with_stored(lines, touched), table.with_stored(outlets, touched)
+        merged = line_history(split_off_hot(lines, hot_keys(outlets, OUTLET)))
+        table.replace(load_id, merged, touched)
     return read_current_days(spark, output_dir)
 
 
 def read_current_days(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each stored outlet day's latest row.
 
-    ``versions`` counts the day's distinct lines, and ``first_load`` and ``last_load`` number the
-    loads that brought any.
+    ``versions`` counts the day's distinct lines, and ``first_load`` and ``last_load`` say when
+    the first and the last of them were loaded.
     """
     return _current_days_table(spark, output_dir).read().where("is_latest").drop("is_latest")
 
 
-def refresh_months(load: DataFrame, load_id: str, output_dir: str) -> DataFrame:
+def refresh_months(
+    load: DataFrame, load_id: str, output_dir: str, starts_over: bool = False
+) -> DataFrame:
     """Add raw rows to ``outlet_months``, the monthly sales and growth per outlet; return it.
 
     The table keeps each month's unrounded sum, so it equals a full recompute without reading the
-    rows of earlier loads. ``loaded_at`` is the latest time of loading among a month's rows.
+    rows of earlier loads. ``loaded_at`` is the latest time of loading among a month's rows. A
+    load that ``starts_over`` replaces all that is stored.
     """
     table = _outlet_months_table(load.sparkSession, output_dir)
     days = with_totals(load)
@@ -69,7 +82,10 @@ def refresh_months(load: DataFrame, load_id: str, output_dir: str) -> DataFrame:
         F.count("*").alias("trading_days"),
         F.max("loaded_at").alias("loaded_at"),
     )
-    table.merge(load_id, changes, _add_up_months)
+    if starts_over:
+        table.replace(load_id, _add_up_months(changes))
+    else:
+        table.merge(load_id, changes, _add_up_months)
     return table.read()
 
 
@@ -99,13 +115,12 @@ def latest_day_upsert(
     whether the merge kept, inserted or updated it.
     """
     output_dir = output_dir or work_folder(spark, "current-days")
-    table = _current_days_table(spark, output_dir)
-    for load_id, load in _pending_loads(raw_rows(spark, data_dir), cutoff, table).items():
-        upsert_days(load, load_id, output_dir)
+    upsert = partial(upsert_days, output_dir=output_dir)
+    _take_in(spark, data_dir, child(output_dir, "current_days"), cutoff, upsert)
     days = with_totals(read_current_days(spark, output_dir))
     change = (
-        F.when(F.col("last_load") == 0, "kept")
-        .when(F.col("first_load") > 0, "inserted")
+        F.when(F.col("last_load") < zoneless(cutoff), "kept")
+        .when(F.col("first_load") >= zoneless(cutoff), "inserted")
         .otherwise("updated")
     )
     shown = days.select(*OUTLET_DAY, "line_id", TOTAL, "versions", change.alias("change"))
@@ -124,10 +139,10 @@ def incremental_monthly_refresh(
     untouched month changes too if the month before it does.
     """
     output_dir = output_dir or work_folder(spark, "outlet-months")
-    table = _outlet_months_table(spark, output_dir)
-    for load_id, load in _pending_loads(raw_rows(spark, data_dir), cutoff, table).items():
-        refresh_months(load, load_id, output_dir)
-    marked = table.read().withColumn("touched", F.col("loaded_at") >= zoneless(cutoff))
+    refresh = partial(refresh_months, output_dir=output_dir)
+    _take_in(spark, data_dir, child(output_dir, "outlet_months"), cutoff, refresh)
+    months = _outlet_months_table(spark, output_dir).read()
+    marked = months.withColumn("touched", F.col("loaded_at") >= zoneless(cutoff))
     return as_doubles(marked.drop("exact_sales", "loaded_at"))
 
 
@@ -188,19 +203,20 @@ def _add_up_months(parts: DataFrame) -> DataFrame:
     return with_mom_growth(months, OUTLET)
 
 
-def _pending_loads(
-    rows: DataFrame, cutoff: datetime, table: VersionedTable
-) -> dict[str, DataFrame]:
-    """The loads that the table lacks, by id and in order.
+def _take_in(
+    spark: SparkSession, data_dir: str, folder: str, cutoff: datetime, apply: Callable[..., object]
+) -> None:
+    """Apply the input files that the table in ``folder`` lacks, whenever their rows were loaded.
 
-    A new table gets the rows from before the cutoff and then the others. One that exists gets the
-    rows loaded after the latest that it has seen.
+    A new table gets the rows from before the cutoff and then the others. So does one whose input
+    was rewritten, or consists of uploads, each of which restates an outlet's whole history.
     """
-    loaded_at = F.col("loaded_at")
-    if not table.version():
-        is_earlier = loaded_at < zoneless(cutoff)
-        return {"load-0": rows.where(is_earlier), "load-1": rows.where(~is_earlier)}
-    (seen_until,) = table.read().agg(F.max(loaded_at)).first()
-    # A merge reads its load several times, and would search the whole input each time.
-    unseen = materialise(rows.where(loaded_at > zoneless(seen_until or datetime.min)), "new-rows")
-    return {} if unseen.isEmpty() else {f"load-{table.version()}": unseen}
+    is_earlier = F.col("loaded_at") < zoneless(cutoff)
+    from_table = has_table(spark, data_dir, "daily_sales")
+    listing, noted_at = input_files(spark, data_dir), child(folder, "input_files")
+    for number, files, starts_over in deliveries(listing, noted_at, only_whole=not from_table):
+        rows = read_files(spark, files, "daily_sales") if from_table else raw_rows(spark, data_dir)
+        if starts_over:
+            apply(rows.where(is_earlier), f"delivery-{number}-start", starts_over=True)
+            rows = rows.where(~is_earlier)
+        apply(rows, f"delivery-{number}")

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillsight.config import OUTLET
 from tillsight.operators import periods, quality
@@ -20,7 +21,9 @@ from tillsight.sources import storage
 
 logger = logging.getLogger(__name__)
 
-PARTITION_COLUMNS = {"daily_enriched": ("sale_year",)}
+PARTITION_COLUMNS = {"daily_enriched": ("year_folder",)}
+# The sender's year is unchecked. Only these get a folder each; all others share the folder 0.
+_FOLDER_YEARS = (1990, 2099)
 
 # Stores rows as the named table and returns them as read back.
 TableWriter = Callable[[str, DataFrame], DataFrame]
@@ -56,8 +59,11 @@ def folder_writer(output_dir: str) -> TableWriter:
     """Overwrites each table as a Parquet folder of its name."""
 
     def write(name: str, rows: DataFrame) -> DataFrame:
+        layout = PARTITION_COLUMNS.get(name, ())
+        year = F.col("sale_year")
+        folders = dict.fromkeys(layout, F.when(year.between(*_FOLDER_YEARS), year).otherwise(0))
         path = storage.child(output_dir, name)
-        return storage.write_table(rows, path, PARTITION_COLUMNS.get(name, ()))
+        return storage.write_table(rows.withColumns(folders), path, layout)
 
     return write
 

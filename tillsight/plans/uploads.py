@@ -8,9 +8,9 @@ also takes a folder of JSON files.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.config import FILE, OUTLET, TOTAL
-from tillsight.functions.exact import as_doubles, rounded_sum
+from tillsight.config import FILE, OUTLET
 from tillsight.operators import notifications, quality, uploads
+from tillsight.operators.enrich import rounded_sales, unrounded_sales
 from tillsight.operators.periods import per_year
 from tillsight.plans import processing
 from tillsight.plans.inputs import upload_messages, uploaded_files
@@ -25,16 +25,13 @@ def csv_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     each outlet's outcome, with the rows and sales found for it in the written daily table.
     """
     write = processing.folder_writer(output_dir or storage.work_folder(spark, "csv-etl"))
-    files = uploaded_files(spark, data_dir)
-    checks = uploads.check_uploads(uploads.current_files(files))
-    runs = processing.record_checks(checks, write, FILE).runs
-    days = uploads.enrich_uploads(files, runs.where(quality.has_passed()))
-    published = processing.publish(days, write, FILE)
-    written = published.daily_enriched.groupBy(*FILE).agg(
-        F.count("*").alias("published_rows"), F.sum(TOTAL).alias("published_sales")
+    files = uploads.current_files(uploaded_files(spark, data_dir))
+    runs, days = _run_files(files, write)
+    written = days.groupBy(*FILE).agg(
+        F.count("*").alias("published_rows"), unrounded_sales(days).alias("published_sales")
     )
     outcomes = runs.select(*FILE, "total_records", "outcome")
-    return as_doubles(outcomes.join(written, list(FILE), "left").fillna(0, ["published_rows"]))
+    return outcomes.join(written, list(FILE), "left").fillna(0, ["published_rows"])
 
 
 def upload_to_dashboard_job(
@@ -51,20 +48,16 @@ def upload_to_dashboard_job(
     messages = read_table(spark, data_dir, "upload_events")
     announced = write("announced_files", notifications.announced_files(stored, messages))
 
-    files = uploaded_files(spark, data_dir)
-    checks = uploads.check_uploads(files.join(announced, "file_id", "semi"))
-    runs = processing.record_checks(checks, write, FILE).runs
-    winners = uploads.newest_files(runs.where(quality.has_passed()))
-    days = processing.publish(uploads.enrich_uploads(files, winners), write, FILE).daily_enriched
+    _, days = _run_files(uploaded_files(spark, data_dir).join(announced, "file_id", "semi"), write)
 
     annual_sales = per_year(days.where("sale_year BETWEEN 1 AND 9999")).agg(
         F.count_distinct(*OUTLET).alias("outlets"),
         F.count("*").alias("days"),
-        rounded_sum(TOTAL).alias("annual_sales"),
+        rounded_sales(days).alias("annual_sales"),
     )
     exports = storage.child(output_dir, "exports")
     report_files.export_report(annual_sales, exports, "annual_sales")
-    return as_doubles(report_files.load_report(spark, exports, "annual_sales"))
+    return report_files.load_report(spark, exports, "annual_sales")
 
 
 def upload_trigger_job(
@@ -91,7 +84,7 @@ def csv_files_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     A field that is absent, empty or no plain number becomes null. ``well_formed`` says whether a
     record has as many fields as its header.
     """
-    records = uploads.parse_files(uploaded_files(spark, data_dir), ["file_id"], "double")
+    records = uploads.parse_files(uploaded_files(spark, data_dir), ["file_id"], exact=False)
     names = {"sale_year": "year", "sale_month": "month"}
     return records.drop("extra_columns").withColumnsRenamed(names)
 
@@ -120,3 +113,15 @@ def file_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return notifications.reconcile_files(
         read_table(spark, data_dir, "sales_files"), read_table(spark, data_dir, "upload_events")
     )
+
+
+def _run_files(files: DataFrame, write: processing.TableWriter) -> tuple[DataFrame, DataFrame]:
+    """Check the files and publish each outlet's newest that passes, parsing each file once.
+
+    Returns the written outcomes and the written daily table.
+    """
+    with storage.staged(uploads.parse_files(files), "records") as records:
+        runs = processing.record_checks(uploads.check_uploads(records, files), write, FILE).runs
+        winners = uploads.newest_files(runs.where(quality.has_passed()))
+        days = uploads.enrich_uploads(records, winners)
+        return runs, processing.publish(days, write, FILE).daily_enriched

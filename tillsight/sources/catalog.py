@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tillsight.sources.published import current_rows_sql
 from tillsight.sources.storage import child, exists, full_uri, list_names
 
 logger = logging.getLogger(__name__)
@@ -47,12 +48,23 @@ def register_table(
         spark.catalog.recoverPartitions(name)
 
 
+def register_published(spark: SparkSession, database: str, folder: str) -> None:
+    """Point four views in a database at the current rows of an upload stream's tables."""
+    create_database(spark, database, child(folder, "database"))
+    for table, query in current_rows_sql(spark, folder).items():
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified_name(database, table)} AS {query}")
+
+
 def discover_tables(spark: SparkSession, folder: str) -> list[str]:
     """Make a temporary view of each finished Parquet table in a folder, and return their names.
 
-    Columns and partitions are taken from the files, so this needs no metastore.
+    Columns and partitions are taken from the files, so this needs no metastore. The tables of an
+    upload stream are found too, with their current rows only.
     """
     found = []
+    for name, query in current_rows_sql(spark, folder).items():
+        spark.sql(query).createOrReplaceTempView(name)
+        found.append(name)
     for name in list_names(spark, folder, "*"):
         if not name.isidentifier() or not exists(spark, child(folder, name, "_SUCCESS")):
             continue

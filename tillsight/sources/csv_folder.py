@@ -3,50 +3,92 @@
 An outlet uploads into a folder of its own whose name ends in its id, such as
 ``raw/Main Street Pharmacy 17/``. A file that lies directly in the top folder names its outlet
 itself, as in ``raw/17.csv``. A name without a number gets an id from its hash. A file's
-modification time is its upload time. Spark's file sources don't list files of zero bytes.
+modification time is its upload time.
 """
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import in_utc
-from tillsight.sources.storage import full_uri
+from tillsight.sources.intake import list_files
+from tillsight.sources.storage import full_uri, modified_micros
 from tillsight.sources.tables import file_stream
 
 _SCHEMA = "value STRING"
-_OPTIONS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+
 
+def list_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``length`` and time ``modified`` of each CSV file, also one without bytes."""
+    scanned, listed = list_files(spark, folder, **_FILES), _paths(spark, folder)
+    # Spark lists files of zero bytes, but leaves them out of every scan.
+    empty = [path for (path,) in listed.join(scanned, "path", "anti").collect()]
+    times = pa.array([modified_micros(spark, path) for path in empty], pa.int64())
+    extra = pa.table({"path": pa.array(empty, pa.string()), "modified": times})
+    return scanned.unionByName(spark.createDataFrame(extra).withColumn("length", F.lit(0)))
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_csv_folder(spark: SparkSession, folder: str, may_be_empty: bool = False) -> DataFrame:
     """One row for each CSV file below the folder. A folder without any is taken for a mistake."""
-    files = spark.read.schema(_SCHEMA).text(folder, **_OPTIONS)
-    if files.isEmpty():
+    refuse_shared_outlets(spark, folder)
+    listing = list_csv_folder(spark, folder)
+    if not may_be_empty and listing.isEmpty():
         raise FileNotFoundError(f"{folder} holds neither the input tables nor any CSV file")
-    return _as_uploads(files, full_uri(spark, folder))
+    texts = _located(spark.read.schema(_SCHEMA).text(folder, wholetext=True, **_FILES))
+    without_bytes = listing.where("length = 0").select("path", "modified", F.lit(""))
+    return _as_uploads(texts.union(without_bytes), full_uri(spark, folder))
 
 
 def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the CSV files that appear below the folder, each under a new name."""
-    files = file_stream(spark, _SCHEMA).text(folder, **_OPTIONS)
-    return _as_uploads(files, full_uri(spark, folder))
+    """A stream of the CSV files with any bytes that appear below the folder under a new name."""
+    files = file_stream(spark, _SCHEMA).text(folder, wholetext=True, **_FILES)
+    return _as_uploads(_located(files), full_uri(spark, folder))
 
 
-def _as_uploads(files: DataFrame, top_folder: str) -> DataFrame:
+def refuse_shared_outlets(spark: SparkSession, folder: str) -> None:
+    """Fail if two folders would be the same outlet, and one replace the other's history."""
+    sender = _sender(full_uri(spark, folder))
+    outlets = _paths(spark, folder).groupBy(_outlet_id(sender).alias("outlet_id"))
+    extremes = outlets.agg(F.min(sender).alias("one"), F.max(sender).alias("other"))
+    if clash := extremes.where("one != other").first():
+        raise ValueError(
+            f"{clash.one} and {clash.other} would both be outlet {clash.outlet_id}; rename one"
+        )
+
+
+def _located(files: DataFrame) -> DataFrame:
     # File paths are URIs, in which a plus is no space.
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    modified = F.col("_metadata.file_modification_time")
+    modified = F.unix_micros("_metadata.file_modification_time")
+    return files.select(path.alias("path"), modified.alias("modified"), "value")
+
+
+def _as_uploads(files: DataFrame, top_folder: str) -> DataFrame:
     return files.select(
-        F.xxhash64(path, modified).alias("file_id"),
-        _outlet_id(path, top_folder).alias("outlet_id"),
-        path.alias("object_key"),
-        in_utc(modified).alias("uploaded_at"),
+        F.xxhash64("path", "modified").alias("file_id"),
+        _outlet_id(_sender(top_folder)).alias("outlet_id"),
+        F.col("path").alias("object_key"),
+        in_utc(F.timestamp_micros("modified")).alias("uploaded_at"),
         F.col("value").alias("csv_text"),
     )
 
 
-def _outlet_id(path: Column, top_folder: str) -> Column:
-    file_name = F.substring_index(path, "/", -1)
-    lies_on_top = path == F.concat_ws("/", F.lit(top_folder.rstrip("/")), file_name)
-    own_name = F.regexp_replace(file_name, r"(?i)\.csv$", "")
-    name = F.when(lies_on_top, own_name).otherwise(F.split_part(path, F.lit("/"), F.lit(-2)))
+def _sender(top_folder: str) -> Column:
+    """The path that names a file's outlet: its folder, or itself if it lies in the top folder."""
+    folder = F.regexp_replace("path", "/[^/]*$", "")
+    lies_on_top = folder == top_folder.rstrip("/")
+    return F.when(lies_on_top, F.regexp_replace("path", r"(?i)\.csv$", "")).otherwise(folder)
+
+
+def _outlet_id(sender: Column) -> Column:
+    name = F.substring_index(sender, "/", -1)
     return F.coalesce(F.regexp_substr(name, F.lit("[0-9]+$")).try_cast("long"), F.xxhash64(name))
+
+
+def _paths(spark: SparkSession, folder: str) -> DataFrame:
+    uris = list_files(spark, folder, **_FILES).inputFiles()
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in uris]
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))

@@ -1,76 +1,45 @@
 """Remembering what earlier batches of a stream brought, to compare a new batch with it.
 
-A log is a Parquet table with a folder ``period=<p>/load=<n>`` for each calendar period of each
-load, so that a batch lists and reads only the periods that it has to do with.
+A log is divided by calendar period and sorted by a key, so that a batch reads only the pages of
+its own periods and keys. The small files of many batches are merged as they pile up.
 
-A log belongs to a versioned table, and ``n`` is that table's version before the load. A load writes
-its folders first and commits the table last. If it stops in between, it is replayed with the same
-rows and the same number, and overwrites its own folders.
+A log belongs to a versioned table, and a load's number is that table's version before it. A load
+is logged first and committed to the table last. If it stops in between, it is replayed with the
+same rows and the same number, and finds itself logged already.
 """
 
-import re
-from collections.abc import Container
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillsight.functions.dates import period_of
-from tillsight.sources import storage
+from tillsight.sources.versioned import VersionedTable
 
 LOAD = "load"
-_PERIOD = "period"
 
 
-@dataclass(frozen=True)
-class LoggedLoad:
-    """The newest load in the log at ``path``."""
+class LoadLog:
+    """The log at ``path``, as the load with the given number sees it."""
 
-    spark: SparkSession
-    path: str
-    number: int
-    schema: StructType
+    def __init__(self, spark: SparkSession, path: str, number: int, period: Column, key: str):
+        self._table = VersionedTable(spark, path, period, [key])
+        self._number = number
 
-    @cached_property
-    def periods(self) -> list[int]:
-        """The periods that the load has rows in."""
-        return self._periods_at(f"{_PERIOD}=*/{LOAD}={self.number}")
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store the load's rows, and return them as stored."""
+        load_id = f"load-{self._number}"
+        self._table.revise(load_id, rows.withColumn(LOAD, F.lit(self._number)))
+        return self._table.written_by(load_id).where(F.col(LOAD) == self._number).drop(LOAD)
 
-    @cached_property
-    def rows(self) -> DataFrame:
-        """The load's rows as stored."""
-        return self._read(self.periods, F.col(LOAD) == self.number)
+    def earlier(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows of earlier loads that agree with a wanted row in its period and in the keys."""
+        found = self._table.look_up(wanted, keys)
+        return found.where(F.col(LOAD) < self._number).drop(LOAD, "file")
 
-    def history(self, periods: Container[int]) -> DataFrame:
+    def history(self, periods: Collection[int]) -> DataFrame:
         """The rows of this load and of all earlier ones in the given periods."""
-        logged = [period for period in self._periods_at(f"{_PERIOD}=*") if period in periods]
-        return self._read(logged, F.col(LOAD) <= self.number)
-
-    def earlier_in_same_periods(self) -> DataFrame:
-        """The rows of earlier loads in the periods that this load has rows in."""
-        return self._read(self.periods if self.number else [], F.col(LOAD) < self.number)
-
-    def _periods_at(self, pattern: str) -> list[int]:
-        folders = storage.list_names(self.spark, self.path, pattern)
-        return sorted(int(re.match(f"{_PERIOD}=([^/]+)", folder)[1]) for folder in folders)
-
-    def _read(self, periods: list[int], loads: Column) -> DataFrame:
-        if periods:
-            folders = (storage.child(self.path, f"{_PERIOD}={period}") for period in periods)
-            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-            rows = reader.parquet(*folders).where(loads)
-        else:
-            rows = storage.empty_table(self.spark, self.schema)
-        return rows.drop(_PERIOD, LOAD)
-
-
-def log_load(rows: DataFrame, path: str, number: int, period: Column) -> LoggedLoad:
-    """Store the rows of a load under their period, for comparing them with the rest of the log."""
-    logged = rows.withColumns({_PERIOD: period, LOAD: F.lit(number)})
-    storage.replace_partitions(logged, path, [_PERIOD, LOAD])
-    return LoggedLoad(rows.sparkSession, path, number, logged.schema)
+        return self._table.read(periods).where(F.col(LOAD) <= self._number).drop(LOAD)
 
 
 def new_lines(rows: DataFrame, path: str, number: int) -> DataFrame:
@@ -79,10 +48,11 @@ def new_lines(rows: DataFrame, path: str, number: int) -> DataFrame:
     A copy may come at any later time, so no id is ever forgotten. All copies of a line share its
     ``loaded_at``, so only the ids from the same quarters of loading need to be compared.
     """
-    ids = rows.select("line_id", period_of("loaded_at").alias(_PERIOD))
-    load = log_load(ids, path, number, F.col(_PERIOD))
-    # Spark broadcasts the ids of a small load, and the log is then filtered without a shuffle.
-    seen = load.earlier_in_same_periods().distinct().join(load.rows.distinct(), "line_id", "semi")
+    log = LoadLog(rows.sparkSession, path, number, F.col("period"), "line_id")
+    ids = log.add(rows.select("line_id", period_of("loaded_at").alias("period")))
     # Copies are equal. Unlike a distinct, grouping them by id leaves them partitioned for the join.
     values = (F.max(column).alias(column) for column in rows.drop("line_id").columns)
-    return rows.groupBy("line_id").agg(*values).join(seen, "line_id", "anti")
+    lines = rows.groupBy("line_id").agg(*values)
+    if not number:
+        return lines
+    return lines.join(log.earlier(ids, ["line_id"]).select("line_id").distinct(), "line_id", "anti")

@@ -54,7 +54,7 @@ REPORT_FORMATS = {
         ("check_name",),
     ),
     "annual_sales": ReportFormat(
-        f"year INT, outlets BIGINT, days BIGINT, annual_sales {_MONEY}",
+        "year INT, outlets BIGINT, days BIGINT, annual_sales DOUBLE",
         ("year",),
     ),
 }
@@ -79,21 +79,26 @@ def export_report(report: DataFrame, folder: str, name: str) -> None:
 def load_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Load an exported report by its header, whatever the order, case and padding of the names.
 
-    A plain file ``<name>.csv`` can stand in for the export. A missing report is logged and comes
-    back empty, so the rest of the dashboard still loads.
+    A plain file ``<name>.csv`` can stand in for the export. A report without a file, as a stopped
+    export leaves it, is logged and comes back empty, so the rest of the dashboard still loads.
     """
-    candidates = (storage.child(folder, entry) for entry in (name, f"{name}.csv"))
-    path = next((path for path in candidates if storage.exists(spark, path)), None)
+    files = _files_with_content(spark, folder, f"{name}/[!_.]*")
+    files = files or _files_with_content(spark, folder, f"{name}.csv")
     schema = StructType.fromDDL(REPORT_FORMATS[name].schema)
-    if path is None:
+    if not files:
         logger.warning("Report %s is missing in %s; export the reports first", name, folder)
         return storage.empty_table(spark, schema)
-    as_written = spark.read.csv(path, header=True, escape='"')
+    as_written = spark.read.csv(files, header=True, escape='"')
     texts = as_written.toDF(*(column.strip().lower() for column in as_written.columns))
     known = (field for field in schema if field.name in texts.columns)
     return texts.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in known})
 
 
+def _files_with_content(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    sizes = storage.list_sizes(spark, folder, pattern)
+    return [storage.child(folder, name) for name, size in sizes.items() if size]
+
+
 def _quoted(column: str) -> Column:
     quote = F.lit('"')
     escaped = F.replace(F.col(column).cast("string"), quote, F.lit('""'))

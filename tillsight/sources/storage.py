@@ -89,6 +89,21 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(path.split("/")[-levels:]) for path in paths]
 
 
+def list_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """As :func:`list_names`, with each file's size in bytes."""
+    levels = pattern.count("/") + 1
+    return {
+        "/".join(status.getPath().toString().split("/")[-levels:]): status.getLen()
+        for status in _matches(spark, folder, pattern)
+    }
+
+
+def modified_micros(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in microseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    return 1000 * file_system.getFileStatus(location).getModificationTime()
+
+
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The last of :func:`list_names`, without fetching the others from the JVM one by one."""
     matches = _matches(spark, folder, pattern)

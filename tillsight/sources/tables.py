@@ -3,6 +3,8 @@
 A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -49,6 +51,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(child(data_dir, f"{name}.parquet"))
 
 
+def read_files(spark: SparkSession, files: Sequence[str], name: str) -> DataFrame:
+    """Read only the given files of an input table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(*files)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table as a stream in which every new file is an arrival."""
     # A file stream takes a plain path for a folder; a pattern matches a single file as well.

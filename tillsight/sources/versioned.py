@@ -1,135 +1,220 @@
 """Parquet tables that take one load at a time, atomically and at most once.
 
 Overwriting a folder that is also being read loses the table if the job stops half way. Here a
-load writes only new files, and then a small manifest that names the folder of each partition.
+load writes only new files, and then a small manifest that names the files of each partition.
 Readers follow the newest manifest, so they see a load completely or not at all. The manifest is
 named after the load, so a replayed load is recognised and skipped.
 
 A table has one writer at a time. Nothing is ever deleted; see
-:meth:`VersionedTable.superseded_folders`.
+:meth:`VersionedTable.superseded_files`.
 """
 
 import json
 import logging
+import math
 import re
 import uuid
-from collections.abc import Callable, Collection
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillsight.operators.lookups import matching, narrowed
 from tillsight.sources import storage
 
 logger = logging.getLogger(__name__)
 
+# Changing a row rewrites its file, so no file has more rows than this.
+MAX_FILE_ROWS = 1_000_000
+# When a partition has this many small files, the next load merges them.
+MAX_SMALL_FILES = 16
+_SMALL_FILE_BYTES = 1 << 20
+# A lookup by key reads whole pages of this many rows.
+_PAGE_ROWS = 512
 _PARTITION = "part"
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    """One version of a table: its schema, and its folders with the partition of each."""
+    """One version of a table: its schema, and its files with the partition and size of each."""
 
     version: int
     schema: dict
-    folders: dict[str, int]
+    files: dict[str, tuple[int, int]]
 
+    def files_in(self, partitions: Collection[int] | None) -> set[str]:
+        """The files of the given partitions, or all for None."""
+        if partitions is None:
+            return set(self.files)
+        return {file for file, (partition, _) in self.files.items() if partition in partitions}
+
+    def small_files(self) -> set[str]:
+        return {file for file, (_, size) in self.files.items() if size < _SMALL_FILE_BYTES}
+
+    def piled_up(self) -> set[str]:
+        """The small files of the partitions that have too many of them."""
+        piles = Counter(self.files[file][0] for file in self.small_files())
+        crowded = {partition for partition, files in piles.items() if files >= MAX_SMALL_FILES}
+        return self.small_files() & self.files_in(crowded)
 
-class VersionedTable:
-    """A table at ``path``, which its writer may divide by an integer expression of its columns."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
+def gathered(rows: DataFrame, partition_by: Column) -> DataFrame:
+    """Bring each partition's rows together, or every task would write a small file for each."""
+    return rows.withColumn(_PARTITION, partition_by).hint("rebalance", _PARTITION).drop(_PARTITION)
+
+
+class VersionedTable:
+    """A table at ``path``, which its writer may divide by an integer expression of its columns.
+
+    Files are sorted by the first of the ``keys``, so that a few of its values can be looked up
+    without reading the rest.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Column | None = None,
+        keys: Sequence[str] = (),
+    ):
         self._spark = spark
         self._path = path
         self._manifests = storage.child(path, "versions")
         self._partition_by = partition_by
+        self._keys = list(keys)
 
     def version(self) -> int:
         """How many loads have been applied, which is also the number of the next load."""
-        return self._current().version
+        name = storage.last_name(self._spark, self._manifests, "*.json")
+        return int(name.partition("@")[0]) if name else 0
 
     def has(self, load_id: str) -> bool:
         """Whether the load has been applied."""
-        if not re.fullmatch(r"[\w.-]+", load_id):
+        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
             raise ValueError(f"A load id has only letters, digits, '_', '.' and '-': {load_id!r}")
         return bool(storage.list_names(self._spark, self._manifests, f"*@{load_id}.json"))
 
-    def partitions(self) -> list[int]:
-        """The partitions that hold rows."""
-        return sorted(self._current().folders.values())
-
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows. Files outside the given partitions aren't even listed."""
         current = self._current()
-        if not current.version:
-            raise FileNotFoundError(f"Nothing has been loaded into {self._path}")
-        schema = StructType.fromJson(current.schema)
-        paths = [
-            storage.child(self._path, folder)
-            for folder, partition in current.folders.items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            return storage.empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*paths)
+        return self._read(current, current.files_in(partitions))
+
+    def written_by(self, load_id: str) -> DataFrame:
+        """The rows in the current files that the given load wrote."""
+        current = self._current()
+        return self._read(current, [f for f in current.files if f.startswith(f"data/{load_id}@")])
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """The stored partitions that the rows belong to."""
+        stored = {partition for partition, _ in self._current().files.values()}
+        if stored and self._partition_by is not None:
+            stored &= {row[0] for row in rows.select(self._partition_by).distinct().collect()}
+        return sorted(stored)
+
+    def look_up(
+        self, wanted: DataFrame, keys: Sequence[str], partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The stored rows that agree with a wanted one in the keys, each with its ``file``.
+
+        Only the given partitions are searched, by default those that the wanted rows belong to.
+        """
+        stored = self.read(self.touched_by(wanted) if partitions is None else partitions)
+        # A table without files has no file paths to select.
+        path = F.col("_metadata.file_path") if stored.inputFiles() else F.lit("")
+        located = stored.withColumn("file", F.regexp_extract(path, r".*/(data/.*)", 1))
+        return matching(narrowed(located, wanted, self._keys[0]), wanted, keys)
 
     def replace(
         self, load_id: str, rows: DataFrame, partitions: Collection[int] | None = None
     ) -> None:
         """Put rows in the place of the given partitions, or of the whole table."""
+        if not self.has(load_id):
+            before = self._current()
+            self._commit(load_id, before, before.files_in(partitions), rows)
+
+    def revise(self, load_id: str, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+        """Add rows, and remove those that :meth:`look_up` found ``outdated``.
+
+        Only the files that hold an outdated row are rewritten, and small ones that have piled up.
+        """
         if self.has(load_id):
             return
         before = self._current()
-        folders = {
-            folder: partition
-            for folder, partition in before.folders.items()
-            if partitions is not None and partition not in partitions
-        }
-        folders |= self._write(rows, f"data/{load_id}-{uuid.uuid4().hex}")
-        if self.version() != before.version:
-            raise RuntimeError(f"Another writer changed {self._path} during load {load_id}")
-        manifest = _Manifest(before.version + 1, rows.schema.jsonValue(), folders)
-        path = storage.child(self._manifests, f"{manifest.version:010d}@{load_id}.json")
-        storage.publish_text(self._spark, path, json.dumps(asdict(manifest)))
-        logger.info("Committed %s as version %d of %s", load_id, manifest.version, self._path)
+        rewritten = before.piled_up()
+        if outdated is not None:
+            rewritten |= {file for (file,) in outdated.select("file").distinct().collect()}
+        if rewritten:
+            kept = self._read(before, rewritten)
+            if outdated is not None:
+                kept = matching(kept, outdated, self._keys, "anti")
+            small = rewritten & before.small_files()
+            tasks = len(rewritten - small) + math.ceil(len(small) / MAX_SMALL_FILES)
+            rows = rows.unionByName(kept.coalesce(tasks))
+        self._commit(load_id, before, rewritten, rows)
 
     def merge(
         self, load_id: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(stored rows and changes)``.
+        """Store ``combine(stored rows and changes)`` in the place of these stored rows.
 
-        ``combine`` must return at least the columns of ``changes``.
+        They are the rows with the keys of ``changes`` or, in a table without keys, all rows of the
+        partitions that it touches. ``combine`` must return at least the columns of ``changes``.
         """
-        touched = self.touched_by(changes)
-        self.replace(load_id, combine(self.with_stored(changes, touched)), touched)
-
-    def touched_by(self, rows: DataFrame) -> list[int]:
-        """The stored partitions that the rows belong to."""
-        stored = self.partitions()
-        if not stored or self._partition_by is None:
-            return stored
-        wanted = {row[0] for row in rows.select(self._partition_by).distinct().collect()}
-        return sorted(wanted.intersection(stored))
+        if self._keys and self.version():
+            with storage.staged(self.look_up(changes, self._keys), "outdated") as outdated:
+                combined = combine(outdated.select(changes.columns).union(changes))
+                self.revise(load_id, combined, outdated)
+        else:
+            touched = self.touched_by(changes)
+            self.replace(load_id, combine(self.with_stored(changes, touched)), touched)
 
     def with_stored(self, rows: DataFrame, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows, together with the same columns of any that are stored in the partitions."""
         return self.read(partitions).select(*rows.columns).union(rows) if self.version() else rows
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that only older versions use, for a retention policy to remove."""
+    def superseded_files(self) -> list[str]:
+        """Files that only older versions use, for a retention policy to remove."""
         current = self._current()
         names = storage.list_names(self._spark, self._manifests, "*.json")[: current.version]
-        ever_used = {folder for name in names for folder in self._read_manifest(name).folders}
-        return [storage.child(self._path, old) for old in sorted(ever_used - set(current.folders))]
+        ever_used = {file for name in names for file in self._read_manifest(name).files}
+        return [storage.child(self._path, old) for old in sorted(ever_used - set(current.files))]
 
-    def _write(self, rows: DataFrame, folder: str) -> dict[str, int]:
+    def _read(self, manifest: _Manifest, files: Collection[str]) -> DataFrame:
+        if not manifest.version:
+            raise FileNotFoundError(f"Nothing has been loaded into {self._path}")
+        schema = StructType.fromJson(manifest.schema)
+        if not files:
+            return storage.empty_table(self._spark, schema)
+        paths = (storage.child(self._path, file) for file in sorted(files))
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _commit(self, load_id: str, before: _Manifest, dropped: set[str], rows: DataFrame) -> None:
+        files = {file: facts for file, facts in before.files.items() if file not in dropped}
+        files |= self._write(rows, f"data/{load_id}@{uuid.uuid4().hex}")
+        if self.version() != before.version:
+            raise RuntimeError(f"Another writer changed {self._path} during load {load_id}")
+        manifest = _Manifest(before.version + 1, rows.schema.jsonValue(), files)
+        path = storage.child(self._manifests, f"{manifest.version:010d}@{load_id}.json")
+        storage.publish_text(self._spark, path, json.dumps(asdict(manifest)))
+        logger.info("Committed %s as version %d of %s", load_id, manifest.version, self._path)
+
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, tuple[int, int]]:
         path = storage.child(self._path, folder)
-        if self._partition_by is None:
-            rows.write.parquet(path)
-            return {folder: 0}
-        rows.withColumn(_PARTITION, self._partition_by).write.partitionBy(_PARTITION).parquet(path)
-        names = storage.list_names(self._spark, path, f"{_PARTITION}=*")
-        return {storage.child(folder, name): int(name.partition("=")[2]) for name in names}
+        layout = {} if self._partition_by is None else {_PARTITION: self._partition_by}
+        rows = rows.withColumns(layout)
+        options = {"maxRecordsPerFile": MAX_FILE_ROWS}
+        if self._keys:
+            rows = rows.sortWithinPartitions(*layout, self._keys[0])
+            options["parquet.page.row.count.limit"] = _PAGE_ROWS
+        rows.write.options(**options).partitionBy(*layout).parquet(path)
+        pattern = f"{_PARTITION}=*/*.parquet" if layout else "*.parquet"
+        return {
+            storage.child(folder, name): (int(re.split("[=/]", name)[1]) if layout else 0, size)
+            for name, size in storage.list_sizes(self._spark, path, pattern).items()
+        }
 
     def _current(self) -> _Manifest:
         name = storage.last_name(self._spark, self._manifests, "*.json")

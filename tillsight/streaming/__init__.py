@@ -2,9 +2,9 @@
 
 Rows come months late and copies come at any time, and all of them must count correctly, so no
 watermark could ever release state. State of one row per outlet is left to Spark's state store.
-State that grows with every row is kept in Parquet tables instead. There a batch reads only the
-periods it touches, and is reduced before it is shuffled, which the state store's deduplication and
-session windows don't do for a hot key.
+State that grows with every row is kept in Parquet tables instead. There a batch looks up only its
+own periods and keys, and rewrites only the files that hold them. It is also reduced before it is
+shuffled, which the state store's deduplication and session windows don't do for a hot key.
 
 Each job takes in the files that have arrived since its last run with the same ``output_dir``,
 stops, and returns its stored result. Given an ``interval`` it keeps running instead. The ``sql``

@@ -3,20 +3,22 @@
 ``data_dir`` holds the ``upload_events`` table, or else is watched for new JSON files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.columns import ColumnOrName
-from tillsight.functions.dates import period_of
+from tillsight.functions.dates import month_number, period_of
 from tillsight.operators import notifications
 from tillsight.sources.json_folder import watch_json_folder
-from tillsight.sources.load_log import log_load
-from tillsight.sources.storage import child
+from tillsight.sources.load_log import LoadLog
+from tillsight.sources.storage import child, staged
 from tillsight.sources.tables import has_table, stream_table
-from tillsight.sources.versioned import VersionedTable
+from tillsight.sources.versioned import VersionedTable, gathered
 from tillsight.streaming.runner import maintain
 
-_NEVER = 2**31 - 1
+_BURST = ("folder", "first_upload")
+_FOLDER_DAY = ["folder", "day"]
+# The partition of the few bursts that an upload of another quarter could join.
+_ACROSS_QUARTERS = -1
 
 
 def stream_arrival_dedup(
@@ -26,7 +28,7 @@ def stream_arrival_dedup(
 
     Every record of a message is read, where the upload trigger reads only the first.
     """
-    deliveries = notifications.deliveries(_arriving_messages(spark, data_dir))
+    deliveries = notifications.deliveries(arriving_messages(spark, data_dir))
     return maintain("arrivals", deliveries, _update_arrivals, output_dir, interval)
 
 
@@ -37,38 +39,59 @@ def stream_upload_bursts(
 
     A burst needs only one job run. A late message may extend a burst or join two.
     """
-    uploads = notifications.folder_uploads(_arriving_messages(spark, data_dir))
+    uploads = notifications.folder_uploads(arriving_messages(spark, data_dir))
     return maintain("bursts", uploads, _update_bursts, output_dir, interval)
 
 
-def _arriving_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def arriving_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notifications as a stream, from their table or else from JSON files."""
     if has_table(spark, data_dir, "upload_events"):
         return stream_table(spark, data_dir, "upload_events")
     return watch_json_folder(spark, data_dir)
 
 
 def _update_arrivals(deliveries: DataFrame, load_id: str, output_dir: str) -> None:
-    path = child(output_dir, "arrivals")
-    arrivals = VersionedTable(deliveries.sparkSession, path, period_of("event_time"))
-    arrivals.merge(load_id, deliveries, notifications.combine_deliveries)
+    """Combine the batch with the stored arrivals of the same uploads, and with no others."""
+    month = month_number(F.year("event_time"), F.month("event_time"))
+    path, keys = child(output_dir, "arrivals"), ["file_key", "bucket", "event_time"]
+    arrivals = VersionedTable(deliveries.sparkSession, path, month, keys)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return gathered(notifications.combine_deliveries(rows), month)
+
+    arrivals.merge(load_id, deliveries, combine)
 
 
 def _update_bursts(uploads: DataFrame, load_id: str, output_dir: str) -> None:
-    """Form anew the bursts that end in or after the quarter that the batch reaches back to."""
-    ending = period_of("last_upload")
-    table = VersionedTable(uploads.sparkSession, child(output_dir, "bursts"), ending)
-    log_path = child(output_dir, "uploads")
-    batch = log_load(uploads, log_path, table.version(), period_of("event_time"))
+    """Form bursts from the batch's new uploads and those of the bursts that they come close to."""
+    spark, (opens, closes) = uploads.sparkSession, _reach()
+    in_one_quarter = period_of(opens) == period_of(closes)
+    quarter = F.when(in_one_quarter, period_of(opens)).otherwise(_ACROSS_QUARTERS)
+    table = VersionedTable(spark, child(output_dir, "bursts"), quarter, _BURST)
+    log = LoadLog(spark, child(output_dir, "uploads"), table.version(), period_of("day"), "folder")
+    batch = uploads.distinct().withColumn("day", F.to_date("event_time"))
+    if not table.version():
+        table.revise(load_id, notifications.upload_bursts(log.add(batch)))
+        return
+
+    new = log.add(batch.join(log.earlier(batch, batch.columns), batch.columns, "anti"))
+    quarters = [period for (period,) in new.select(period_of("day")).distinct().collect()]
+    nearby = _by_day(table.look_up(new, ["folder"], [_ACROSS_QUARTERS, *quarters]))
+    reached = nearby.join(new, _FOLDER_DAY).where(F.col("event_time").between(opens, closes))
+    with staged(reached.select(*_BURST, "last_upload", "file").distinct(), "bursts") as reopened:
+        days = _by_day(reopened)
+        members = log.earlier(days, _FOLDER_DAY).join(days, _FOLDER_DAY)
+        members = members.where("event_time BETWEEN first_upload AND last_upload")
+        bursts = notifications.upload_bursts(new.union(members.select(new.columns)))
+        table.revise(load_id, bursts, reopened)
+
+
+def _reach() -> tuple[Column, Column]:
+    """The first and the last moment at which an upload would join a burst."""
     gap = F.make_dt_interval(mins=F.lit(notifications.BURST_GAP_MINUTES))
-    reached = _earliest_period(batch.rows, F.col("event_time") - gap)
-    reopened = [period for period in table.partitions() if period >= reached]
-    # A reopened burst may have begun in an earlier quarter, and needs all of its uploads.
-    begun = _earliest_period(table.read(reopened), "first_upload") if reopened else reached
-    evidence = batch.history(range(min(begun, reached), _NEVER))
-    bursts = notifications.upload_bursts(evidence).where(ending >= reached)
-    table.replace(load_id, bursts, reopened)
-
-
-def _earliest_period(rows: DataFrame, moment: ColumnOrName) -> int:
-    """The period of the earliest moment, or one that lies after all others if there are no rows."""
-    return rows.select(F.coalesce(F.min(period_of(moment)), F.lit(_NEVER))).first()[0]
+    return F.col("first_upload") - gap, F.col("last_upload") + gap
+
+
+def _by_day(bursts: DataFrame) -> DataFrame:
+    """Each burst once for every ``day`` within its reach, so that uploads find it by their day."""
+    return bursts.withColumn("day", F.explode(F.sequence(*map(F.to_date, _reach()))))

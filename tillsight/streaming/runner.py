@@ -18,6 +18,7 @@ def maintain(
     output_dir: str | None = None,
     interval: str | None = None,
     output_mode: str = "append",
+    after: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Apply every new batch of a stream, and return the table that the batches keep current.
 
@@ -25,6 +26,9 @@ def maintain(
     interrupted comes again with the same rows and the same number. It is skipped if the table
     already has it, so every row is applied exactly once. The checkpoint lies in the table's
     folder, because its batch numbers mean nothing without that table.
+
+    ``after`` is called with the output folder once each batch is committed, and at the start of a
+    run that finds earlier batches, since it may be lost with the session or in a stop.
     """
     spark = arrivals.sparkSession
     output_dir = output_dir or work_folder(spark, table_name)
@@ -37,7 +41,13 @@ def maintain(
         elif output_mode != "append":
             # Spark saves the state of an aggregation only when its batch is computed.
             batch.write.format("noop").mode("overwrite").save()
+        announce()
+
+    def announce() -> None:
+        if after and table.version():
+            after(output_dir)
 
+    announce()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         arrivals.writeStream.foreachBatch(apply_once)
@@ -52,4 +62,5 @@ def maintain(
         query.stop()
     if not table.version():
         apply_batch(empty_table(spark, arrivals.schema), "nothing-arrived", output_dir)
+        announce()
     return table.read()

@@ -10,12 +10,13 @@ from tillsight.functions.exact import as_doubles
 from tillsight.operators import audits, periods, quality
 from tillsight.operators.day_series import quarter_alerts
 from tillsight.operators.enrich import with_totals
+from tillsight.operators.lookups import narrowed
 from tillsight.operators.skew import hot_keys, salted_join, split_off_hot
 from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, dated, latest_per_day
-from tillsight.sources.load_log import log_load, new_lines
+from tillsight.sources.load_log import LoadLog, new_lines
 from tillsight.sources.storage import child, staged
 from tillsight.sources.tables import stream_table
-from tillsight.sources.versioned import VersionedTable
+from tillsight.sources.versioned import VersionedTable, gathered
 from tillsight.streaming.runner import maintain
 
 
@@ -68,7 +69,8 @@ def stream_silent_outlets(
     """Keep ``outlet_silence`` current: when each outlet last reported, and which have gone quiet.
 
     An outlet that stops sending fails no quality check, and only shows weeks later as a decline.
-    Silence is measured against the newest load of any outlet, so a backlog raises no false alarm.
+    Its last sales day is measured against the newest of any outlet. A backlog therefore raises no
+    false alarm, and an old row that comes late neither hides a silence nor starts one.
     """
 
     def update(outlets: DataFrame, load_id: str, folder: str) -> None:
@@ -107,42 +109,45 @@ def _update_load_quality(days: DataFrame, load_id: str, output_dir: str) -> None
         dates = counts.groupBy("load_date").agg(*sums_of(*quality.ROW_CHECKS, "duplicate_dates"))
         return dates.withColumn("status", quality.worst_status())
 
-    table = VersionedTable(days.sparkSession, child(output_dir, "load_quality"))
+    spark, keys = days.sparkSession, [*OUTLET, "datum"]
+    path = child(output_dir, "load_quality")
+    table = VersionedTable(spark, path, period_of("load_date"), ["load_date"])
     period = period_of(parse_day("datum"))
-    batch = log_load(days.drop(TOTAL), child(output_dir, "seen_dates"), table.version(), period)
-    sightings = batch.rows.withColumnRenamed("load_date", "new").unionByName(
-        batch.earlier_in_same_periods().withColumnRenamed("load_date", "known"),
-        allowMissingColumns=True,
-    )
+    log = LoadLog(spark, child(output_dir, "seen_dates"), table.version(), period, "outlet_id")
+    sightings = days.selectExpr(*keys, "load_date AS new", "date(NULL) AS known")
+    if table.version():
+        sightings = sightings.union(log.earlier(days, keys).selectExpr(*keys, "date(NULL)", "new"))
+    earliest = sightings.groupBy(keys).agg(F.min("new").alias("new"), F.min("known").alias("known"))
     allowances = (
-        sightings.groupBy(*OUTLET, "datum")
-        .agg(F.min("new").alias("new"), F.min("known").alias("known"))
-        .where("known IS NULL OR new < known")
+        log.add(gathered(earliest.where("known IS NULL OR new < known"), period))
         .selectExpr("stack(2, new, -1, known, 1) AS (load_date, duplicate_dates)")
         .where("load_date IS NOT NULL")
     )
     every_row = F.count("*").alias("duplicate_dates")
     counts = days.groupBy("load_date").agg(*quality.row_checks(), every_row)
-    table.merge(load_id, counts.unionByName(allowances, allowMissingColumns=True), add_up)
+    changes = add_up(counts.unionByName(allowances, allowMissingColumns=True))
+    with staged(changes, "quality-changes") as changes:
+        table.merge(load_id, changes, add_up)
 
 
 def _update_alerts(days: DataFrame, load_id: str, output_dir: str) -> None:
     """Judge the batch's outlets anew, in the years that it touches and in the year after each."""
-    table = VersionedTable(days.sparkSession, child(output_dir, "open_alerts"), F.col("year"))
-    batch = log_load(days, child(output_dir, "day_totals"), table.version(), F.year("day"))
-    judged = {year + step for year in batch.periods for step in (0, 1)}
-    baseline_years = {year - 1 for year in judged}
-    evidence = batch.history(judged | baseline_years)
+    spark, alert_key = days.sparkSession, [*OUTLET, "year", "quarter"]
+    table = VersionedTable(spark, child(output_dir, "open_alerts"), F.col("year"), alert_key)
+    log = LoadLog(spark, child(output_dir, "day_totals"), table.version(), F.year("day"), *OUTLET)
+    batch = log.add(days)
 
     def judge(rows: DataFrame) -> DataFrame:
-        current = latest_per_day(split_off_hot(rows, hot_keys(evidence, OUTLET)), [TOTAL])
-        return quarter_alerts(current).where(F.col("year").isin(judged))
-
-    if table.version():
-        outlets = batch.rows.select(*OUTLET).distinct()
-        unaffected = table.read(judged).join(outlets, list(OUTLET), "anti")
-        alerts = unaffected.unionByName(judge(salted_join(evidence, outlets, OUTLET, "semi")))
-    else:
-        alerts = judge(evidence)
-    # Alerts are few, and would leave each of the many tasks in a tiny file of its own.
-    table.replace(load_id, alerts.hint("rebalance"), judged)
+        current = latest_per_day(split_off_hot(rows, hot_keys(rows, OUTLET)), [TOTAL])
+        return gathered(quarter_alerts(current), F.col("year"))
+
+    if not table.version():
+        table.revise(load_id, judge(batch))
+        return
+    touched = [year for (year,) in batch.select(F.year("day")).distinct().collect()]
+    judged = {year + step for year in touched for step in (0, 1)}
+    outlets = batch.select(*OUTLET).distinct()
+    evidence = narrowed(log.history(judged | {year - 1 for year in judged}), outlets, *OUTLET)
+    alerts = judge(salted_join(evidence, outlets, OUTLET, "semi")).where(F.col("year").isin(judged))
+    with staged(table.look_up(outlets, OUTLET, judged), "outdated-alerts") as outdated:
+        table.revise(load_id, alerts, outdated)

@@ -1,11 +1,11 @@
-"""The ETL as a stream: every uploaded file is a run, and each outlet publishes its newest good one.
+"""The ETL as a stream: every upload is a run, and each outlet publishes its latest good one.
 
-Rewriting the processed tables for every upload would cost as much as the tables are large. A batch
-instead adds the rows of its winning files, and then commits ``outlet_runs``, which names each
-outlet's current files. That last step switches all of an outlet's tables at once. Read them with
-:func:`read_published`, and shed replaced rows now and then with :func:`compact_published`.
+One job is driven by arriving files and one by the notifications that announce them. Both keep the
+tables of :mod:`tillsight.sources.published`.
 """
 
+from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,105 +13,176 @@ from pyspark.sql import functions as F
 
 from tillsight.config import FILE, OUTLET
 from tillsight.functions.columns import sums_of
-from tillsight.operators import quality, uploads
+from tillsight.operators import notifications, quality, uploads
 from tillsight.operators.dashboard import coloured_checks
-from tillsight.operators.skew import spread_over_cores
+from tillsight.operators.enrich import unrounded_sales
+from tillsight.operators.lookups import matching, narrowed
+from tillsight.operators.skew import salted_join, spread_over_cores
 from tillsight.plans import processing
 from tillsight.session import run_together
-from tillsight.sources.csv_folder import watch_csv_folder
+from tillsight.sources import catalog
+from tillsight.sources.csv_folder import read_csv_folder, refuse_shared_outlets, watch_csv_folder
 from tillsight.sources.load_log import LOAD
-from tillsight.sources.storage import child, write_table
-from tillsight.sources.tables import has_table, stream_table
-from tillsight.sources.versioned import VersionedTable
+from tillsight.sources.published import OUTLET_RUNS, add_load, outlet_runs, read_loads
+from tillsight.sources.storage import child, exists, full_uri, staged, work_folder
+from tillsight.sources.tables import has_table, read_table, stream_table
+from tillsight.streaming.notifications import arriving_messages
 from tillsight.streaming.runner import maintain
 
-# The tables that the stream maintains, and which of an outlet's files each of them shows.
-PUBLISHED_TABLES = {
-    "quality_reports": "newest",
-    "daily_enriched": "published",
-    "monthly_summary": "published",
-    "mom_trends": "published",
-}
+NO_FILE = "no_file"
+# Of the runs that notifications start for one outlet, the last in this order is the latest.
+_REQUEST_ORDER = ("received_at", "message_id", "file_id")
 
 
 def upload_triggered_etl_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Check every arriving file, and publish it if it is its outlet's newest one that passes.
 
     A failing file replaces the outlet's quality report but leaves its published rows alone.
-    ``data_dir`` holds the ``sales_files`` table, or else is watched for new CSV files. Returns
-    each outlet's runs, and the files that its report and its tables come from.
+    ``data_dir`` holds the ``sales_files`` table, or else is watched for new CSV files; for files
+    that are overwritten in place, see ``reupload_to_sql_job``. Given a ``database``, the tables are
+    kept registered there. Returns each outlet's runs, and the files that its tables come from.
     """
-    if has_table(spark, data_dir, "sales_files"):
+    from_table = has_table(spark, data_dir, "sales_files")
+
+    def run_files(batch: DataFrame, load_id: str, folder: str) -> None:
+        if not from_table:
+            refuse_shared_outlets(spark, data_dir)
+        with staged(uploads.parse_files(spread_over_cores(batch, "file_id")), "records") as records:
+            checks = uploads.check_uploads(records, batch)
+            runs = _next_load(spark, folder)("run_outcomes", checks)
+            _publish(runs, runs, records, uploads.UPLOAD_ORDER, load_id, folder)
+
+    if from_table:
         files = stream_table(spark, data_dir, "sales_files")
     else:
         files = watch_csv_folder(spark, data_dir)
-    return maintain("outlet_runs", files, _process_uploads, output_dir, interval).select(
+    register = partial(catalog.register_published, spark, database) if database else None
+    outlets = maintain(OUTLET_RUNS, files, run_files, output_dir, interval, after=register)
+    return outlets.select(
         *OUTLET,
         "runs",
         "failed_runs",
         F.col("newest.file_id").alias("report_file_id"),
         F.col("published.file_id").alias("published_file_id"),
         F.col("published.total_records").alias("published_rows"),
-        F.col("published.sales").cast("double").alias("published_sales"),
+        F.col("published.sales").alias("published_sales"),
     )
 
 
-def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """One of the ``PUBLISHED_TABLES``, with the rows of each outlet's current file."""
-    current = _outlet_runs(spark, output_dir).read().select(f"{PUBLISHED_TABLES[name]}.*")
-    oldest, newest = current.select(F.min(LOAD), F.max(LOAD)).first()
-    loads = spark.read.parquet(_log_path(output_dir, name))
-    in_use = loads.where(F.col(LOAD).between(oldest, newest))
-    return in_use.join(current, [LOAD, "file_id"], "semi").select(*loads.drop(LOAD).columns)
-
+def reupload_to_sql_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    database: str = "tillsight_uploads",
+) -> DataFrame:
+    """Run the ETL on the file that each notification names, and keep the result queryable by SQL.
 
-def compact_published(spark: SparkSession, output_dir: str) -> None:
-    """Copy the current rows into a load of their own, after which no earlier load is read.
+    Every message whose first record announces a raw file is a run, a redelivered one too. It reads
+    what was stored under the key when the message was received. Without a ``sales_files`` table
+    the key is a path below ``data_dir``, so a file that is overwritten and announced runs again.
 
-    Run it between runs of the stream.
+    After every batch, the four tables in ``database`` show each outlet's last quality report and
+    the rows of its last run that passed. Returns every run's outcome, with the rows and sales that
+    SQL still finds of it.
+    """
+    output_dir = output_dir or work_folder(spark, "reuploads")
+    run = partial(_run_requests, data_dir)
+    arriving = notifications.requested_runs(arriving_messages(spark, data_dir))
+    register = partial(catalog.register_published, spark, database)
+    outlets = maintain(OUTLET_RUNS, arriving, run, output_dir, interval, after=register)
+    days = spark.table(catalog.qualified_name(database, "daily_enriched"))
+    live = days.groupBy(*OUTLET).agg(
+        F.count("*").alias("live_rows"), unrounded_sales(days).alias("live_sales")
+    )
+    live_runs = outlets.select(*OUTLET, "published.message_id").join(live, list(OUTLET))
+    runs = read_loads(spark, output_dir, "runs").select("message_id", "file_id", "outcome")
+    return runs.join(live_runs.drop(*OUTLET), "message_id", "left").fillna(0, ["live_rows"])
+
+
+def _run_requests(data_dir: str, batch: DataFrame, load_id: str, output_dir: str) -> None:
+    """Carry out a batch of requests. A file that several of them name is parsed once."""
+    files, requests = _requested_files(batch, data_dir)
+    with ExitStack() as tables:
+        requests = tables.enter_context(staged(requests, "requests"))
+        found = requests.where("file_id IS NOT NULL")
+        candidates = spread_over_cores(narrowed(files, found, "file_id"), "file_id")
+        named = matching(candidates, found, ["file_id"])
+        records = tables.enter_context(staged(uploads.parse_files(named), "records"))
+        checks = tables.enter_context(staged(uploads.check_uploads(records, named), "checks"))
+
+        outcomes = checks.select(*FILE, "outcome", "total_records", "sales")
+        runs = salted_join(requests, outcomes, ["file_id"], "left").fillna(NO_FILE, ["outcome"])
+        runs = _next_load(batch.sparkSession, output_dir)("runs", runs)
+        with_file = runs.where("file_id IS NOT NULL")
+        _publish(with_file, checks, records, _REQUEST_ORDER, load_id, output_dir)
+
+
+def _requested_files(requests: DataFrame, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All stored files, and the requests with the ``file_id`` that each is to read, or null."""
+    spark = requests.sparkSession
+    if has_table(spark, data_dir, "sales_files"):
+        files = read_table(spark, data_dir, "sales_files")
+        return files, notifications.with_file_at_receipt(requests, files)
+    # A folder holds one version of each file, which is the one to read whenever it was written.
+    raw_folder = child(data_dir, notifications.RAW_FOLDER)
+    top_folder = raw_folder if exists(spark, raw_folder) else data_dir
+    files = read_csv_folder(spark, top_folder, may_be_empty=True)
+    key = F.substr("object_key", F.lit(len(full_uri(spark, data_dir).rstrip("/")) + 2))
+    keys = files.select(key.alias("object_key"), "file_id")
+    return files, salted_join(requests, keys, ["object_key"], "left")
+
+
+def _next_load(spark: SparkSession, output_dir: str) -> processing.TableWriter:
+    return partial(add_load, output_dir, outlet_runs(spark, output_dir).version())
+
+
+def _publish(
+    runs: DataFrame,
+    checks: DataFrame,
+    records: DataFrame,
+    order: Sequence[str],
+    load_id: str,
+    output_dir: str,
+) -> None:
+    """Add the tables of the runs that are now their outlet's latest in ``order``, and commit.
+
+    ``checks`` has one row for each file of the ``runs``, and ``records`` has its parsed records.
     """
-    outlet_runs = _outlet_runs(spark, output_dir)
-    number = outlet_runs.version()
-    for name in PUBLISHED_TABLES:
-        _add_load(output_dir, number, name, read_published(spark, output_dir, name))
-    moved = {role: F.col(role).withField(LOAD, F.lit(number)) for role in PUBLISHED_TABLES.values()}
-    outlet_runs.replace(f"compaction-{number}", outlet_runs.read().withColumns(moved))
-
-
-def _process_uploads(batch: DataFrame, load_id: str, output_dir: str) -> None:
-    spark = batch.sparkSession
-    outlet_runs = _outlet_runs(spark, output_dir)
-    number = outlet_runs.version()
-    add = partial(_add_load, output_dir, number)
-    files = spread_over_cores(batch, "file_id")
-    runs = add("run_outcomes", uploads.check_uploads(files))
-    outlets = _per_outlet(outlet_runs.with_stored(_as_outlet_runs(runs, number)))
-
-    def runs_that_are(role: str) -> DataFrame:
-        return runs.join(outlets.select(f"{role}.file_id"), "file_id", "semi")
-
-    report = coloured_checks(quality.report(runs_that_are("newest"), FILE))
-    days = uploads.enrich_uploads(files, runs_that_are("published"))
+    spark = runs.sparkSession
+    table, add = outlet_runs(spark, output_dir), _next_load(spark, output_dir)
+    number = table.version()
+    outlets = _per_outlet(table.with_stored(_as_outlet_runs(runs, order, number)))
+
+    def files_that_are(role: str) -> DataFrame:
+        winners = outlets.select(f"{role}.*").where(F.col(LOAD) == number)
+        return checks.join(winners, "file_id", "semi")
+
+    report = coloured_checks(quality.report(files_that_are("newest"), FILE))
+    days = uploads.enrich_uploads(records, files_that_are("published"))
     run_together(
         spark,
         lambda: add("quality_reports", report),
         lambda: processing.publish(days, add, FILE),
     )
-    outlet_runs.replace(load_id, outlets)
+    table.replace(load_id, outlets)
 
 
-def _as_outlet_runs(runs: DataFrame, number: int) -> DataFrame:
-    """Each checked file as the ``outlet_runs`` row of an outlet that has sent nothing else."""
-    file = [*uploads.UPLOAD_ORDER, F.lit(number).alias(LOAD)]
-    contents = ["total_records", F.col("baseline_sales").alias("sales")]
+def _as_outlet_runs(runs: DataFrame, order: Sequence[str], number: int) -> DataFrame:
+    """Each run as the ``outlet_runs`` row of an outlet that has had no other."""
+    run = [*order, F.lit(number).alias(LOAD)]
     return runs.select(
         *OUTLET,
         F.lit(1).alias("runs"),
         (~quality.has_passed()).cast("int").alias("failed_runs"),
-        F.struct(*file).alias("newest"),
-        F.when(quality.has_passed(), F.struct(*file, *contents)).alias("published"),
+        F.struct(*run).alias("newest"),
+        F.when(quality.has_passed(), F.struct(*run, "total_records", "sales")).alias("published"),
     )
 
 
@@ -121,15 +192,3 @@ def _per_outlet(outlet_runs: DataFrame) -> DataFrame:
         F.max("newest").alias("newest"),
         F.max("published").alias("published"),
     )
-
-
-def _outlet_runs(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, child(output_dir, "outlet_runs"))
-
-
-def _add_load(output_dir: str, number: int, name: str, rows: DataFrame) -> DataFrame:
-    return write_table(rows, child(_log_path(output_dir, name), f"{LOAD}={number}"))
-
-
-def _log_path(output_dir: str, name: str) -> str:
-    return child(output_dir, "processed_uploads", name)
