@@ -30,7 +30,10 @@ def rows_of(table: pa.Table) -> list[tuple]:
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> None:
     """The result has the columns, types and rows of the named query's SQL statement."""
-    actual, expected = result.toArrow(), run_sql(data_dir, expected_sql()[name])
+    assert_same_table(result.toArrow(), run_sql(data_dir, expected_sql()[name]))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(rows_of(actual), rows_of(expected))
 

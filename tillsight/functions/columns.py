@@ -14,6 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A name of a column or table as SQL text, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def add_up(values: Sequence[ColumnOrName]) -> Column:
     """The sum of several columns, null if any of them is null.
 

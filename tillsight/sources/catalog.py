@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tillsight.functions.columns import quoted
 from tillsight.sources.published import current_rows_sql
 from tillsight.sources.storage import child, exists, full_uri, list_names
 
@@ -15,13 +16,13 @@ logger = logging.getLogger(__name__)
 
 def qualified_name(database: str, table: str) -> str:
     """A table's name as SQL text."""
-    return f"{_identifier(database)}.{_identifier(table)}"
+    return f"{quoted(database)}.{quoted(table)}"
 
 
 def create_database(spark: SparkSession, database: str, folder: str) -> None:
     """Create a database that lives in the folder, unless it exists."""
     location = _location(spark, folder)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {location}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
 
 
 def register_table(
@@ -40,8 +41,8 @@ def register_table(
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(f"{_identifier(f.name)} {f.dataType.simpleString()}" for f in schema)
-    layout = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else ""
+    columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
+    layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     location = _location(spark, folder)
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {location}")
     if partition_by:
@@ -75,15 +76,11 @@ def discover_tables(spark: SparkSession, folder: str) -> list[str]:
                 raise
             logger.warning("Table %s in %s has no files to take its columns from", name, folder)
         else:
-            table.createOrReplaceTempView(_identifier(name))
+            table.createOrReplaceTempView(quoted(name))
             found.append(name)
     return found
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _location(spark: SparkSession, folder: str) -> str:
     """A folder as an SQL literal. The catalog would take a relative path from the warehouse."""
     return "'" + full_uri(spark, folder).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -12,6 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import quoted
 from tillsight.sources.load_log import LOAD
 from tillsight.sources.storage import child, full_uri, write_table
 from tillsight.sources.versioned import VersionedTable
@@ -54,8 +55,8 @@ def current_rows_sql(spark: SparkSession, output_dir: str) -> dict[str, str]:
     return {
         name: f"""
             SELECT * EXCEPT ({LOAD})
-            FROM {_files(full_uri(spark, _log_path(output_dir, name)))} AS logged
-            SEMI JOIN {_files(folder)} AS outlets
+            FROM parquet.{quoted(full_uri(spark, _log_path(output_dir, name)))} AS logged
+            SEMI JOIN parquet.{quoted(folder)} AS outlets
                 ON logged.{LOAD} = outlets.{role}.{LOAD} AND logged.file_id = outlets.{role}.file_id
             WHERE logged.{LOAD} BETWEEN {oldest or 0} AND {table.version() - 1}"""
         for name, role in PUBLISHED_TABLES.items()
@@ -82,7 +83,3 @@ def compact_published(spark: SparkSession, output_dir: str) -> None:
 
 def _log_path(output_dir: str, name: str) -> str:
     return child(output_dir, "processed_uploads", name)
-
-
-def _files(folder: str) -> str:
-    return "parquet.`" + folder.replace("`", "``") + "`"

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillsight.functions.columns import quoted
+
 logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -41,7 +43,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table, also an empty one, with partition columns back in their place."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
