@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -20,9 +20,9 @@ from tillsight.sources.storage import exists
 GATE_FAILED = 3
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show or save its result. Returns the exit status."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> int:
+    """Run one job, by default a sales job, and show or save its result. Returns the exit status."""
+    parser = _parser(jobs or JOBS | {"sql": sql, "panel": panel})
     options = vars(parser.parse_args(arguments))
     name, job, save_to, show = (options.pop(key) for key in ("name", "job", "save_to", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -58,10 +58,10 @@ def _was_halted(name: str, result: DataFrame) -> bool:
     return name in ("portfolio_etl_job", "outlet_etl_job") and result.isEmpty()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tillsight", description="Daily pharmacy sales analytics.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tillsight", description="Run a job on a folder of data.")
     commands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
-    for name, job in (JOBS | {"sql": sql, "panel": panel}).items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
