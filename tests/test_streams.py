@@ -207,3 +207,6 @@ def test_watching_a_folder_of_csv_files(spark, tmp_path):
     assert (outlet.outlet_id, outlet.runs, outlet.failed_runs) == (42, 2, 1)
     assert outlet.published_sales == 200
     assert outlet.report_file_id != outlet.published_file_id
+    for runs, name in enumerate(["empty.csv", "empty too.csv"], start=3):
+        (folder / name).touch()
+        assert [(row.runs, row.failed_runs) for row in run()] == [(runs, runs - 1)]

@@ -34,12 +34,16 @@ def list_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_csv_folder(spark: SparkSession, folder: str, may_be_empty: bool = False) -> DataFrame:
     """One row for each CSV file below the folder. A folder without any is taken for a mistake."""
     refuse_shared_outlets(spark, folder)
-    listing = list_csv_folder(spark, folder)
-    if not may_be_empty and listing.isEmpty():
+    if not may_be_empty and _paths(spark, folder).isEmpty():
         raise FileNotFoundError(f"{folder} holds neither the input tables nor any CSV file")
     texts = _located(spark.read.schema(_SCHEMA).text(folder, wholetext=True, **_FILES))
-    without_bytes = listing.where("length = 0").select("path", "modified", F.lit(""))
-    return _as_uploads(texts.union(without_bytes), full_uri(spark, folder))
+    return _as_uploads(texts, full_uri(spark, folder)).union(files_without_bytes(spark, folder))
+
+
+def files_without_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each CSV file below the folder that no scan or stream would return."""
+    files = list_csv_folder(spark, folder).where("length = 0").withColumn("value", F.lit(""))
+    return _as_uploads(files, full_uri(spark, folder))
 
 
 def watch_csv_folder(spark: SparkSession, folder: str) -> DataFrame:

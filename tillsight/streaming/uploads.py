@@ -20,8 +20,7 @@ from tillsight.operators.lookups import matching, narrowed
 from tillsight.operators.skew import salted_join, spread_over_cores
 from tillsight.plans import processing
 from tillsight.session import run_together
-from tillsight.sources import catalog
-from tillsight.sources.csv_folder import read_csv_folder, refuse_shared_outlets, watch_csv_folder
+from tillsight.sources import catalog, csv_folder
 from tillsight.sources.load_log import LOAD
 from tillsight.sources.published import OUTLET_RUNS, add_load, outlet_runs, read_loads
 from tillsight.sources.storage import child, exists, full_uri, staged, work_folder
@@ -52,7 +51,8 @@ def upload_triggered_etl_stream(
 
     def run_files(batch: DataFrame, load_id: str, folder: str) -> None:
         if not from_table:
-            refuse_shared_outlets(spark, data_dir)
+            csv_folder.refuse_shared_outlets(spark, data_dir)
+            batch = batch.union(_new_empty_files(spark, data_dir, folder))
         with staged(uploads.parse_files(spread_over_cores(batch, "file_id")), "records") as records:
             checks = uploads.check_uploads(records, batch)
             runs = _next_load(spark, folder)("run_outcomes", checks)
@@ -61,7 +61,7 @@ def upload_triggered_etl_stream(
     if from_table:
         files = stream_table(spark, data_dir, "sales_files")
     else:
-        files = watch_csv_folder(spark, data_dir)
+        files = csv_folder.watch_csv_folder(spark, data_dir)
     register = partial(catalog.register_published, spark, database) if database else None
     outlets = maintain(OUTLET_RUNS, files, run_files, output_dir, interval, after=register)
     return outlets.select(
@@ -106,6 +106,14 @@ def reupload_to_sql_job(
     return runs.join(live_runs.drop(*OUTLET), "message_id", "left").fillna(0, ["live_rows"])
 
 
+def _new_empty_files(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """The files without bytes that haven't run yet. They start a batch, but give it no row."""
+    files = csv_folder.files_without_bytes(spark, data_dir)
+    if not outlet_runs(spark, output_dir).version():
+        return files
+    return files.join(read_loads(spark, output_dir, "run_outcomes"), "file_id", "anti")
+
+
 def _run_requests(data_dir: str, batch: DataFrame, load_id: str, output_dir: str) -> None:
     """Carry out a batch of requests. A file that several of them name is parsed once."""
     files, requests = _requested_files(batch, data_dir)
@@ -133,7 +141,7 @@ def _requested_files(requests: DataFrame, data_dir: str) -> tuple[DataFrame, Dat
     # A folder holds one version of each file, which is the one to read whenever it was written.
     raw_folder = child(data_dir, notifications.RAW_FOLDER)
     top_folder = raw_folder if exists(spark, raw_folder) else data_dir
-    files = read_csv_folder(spark, top_folder, may_be_empty=True)
+    files = csv_folder.read_csv_folder(spark, top_folder, may_be_empty=True)
     key = F.substr("object_key", F.lit(len(full_uri(spark, data_dir).rstrip("/")) + 2))
     keys = files.select(key.alias("object_key"), "file_id")
     return files, salted_join(requests, keys, ["object_key"], "left")
