@@ -31,7 +31,9 @@ def spark(start_session, tmp_path_factory):
 @pytest.fixture(scope="module")
 def skewed_dir(spark, tmp_path_factory):
     def text(n):
-        return [prose("copy", 60), f"{prose('near copy', 60)} {n}", prose(n, 60)][n % 3]
+        # The near copies form two groups, which are alike enough to share buckets but not linked.
+        near_copy = f"{prose('template', 50)} {prose(('group', n % 2), 10)} {n}"
+        return [prose("copy", 60), near_copy, prose(n, 60)][n % 3]
 
     folder = tmp_path_factory.mktemp("skewed")
     docs = documents(spark, ((n, text(n)) for n in range(3 * THIRD))).select("doc_id", "text")

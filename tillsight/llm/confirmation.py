@@ -1,19 +1,19 @@
 """Confirming the links within clusters of candidates, on full sets and in tasks of bounded size.
 
-Nearly every cluster fits one block, which one task compares. A larger cluster is dealt into
-blocks, and its most central node is added to each. The nodes that link up with that centre are the
-core. They are connected already, so a huge group of near copies needs no further comparisons. Only
-the remaining nodes are then compared with the other blocks that they share a bucket with.
+Nearly every cluster fits one block, which one task compares. In a larger cluster each node picks
+the most central node that it shares a bucket with. Where many pick the same centre, they are dealt
+into blocks and the centre is added to each. Those that link up with it are its core. A core is
+connected already, so even a huge group of near copies needs no comparisons within itself.
 
-Tasks return a spanning forest of the links that they find, never the pairs themselves.
+What is left is compared block against block, wherever two blocks share a bucket. Tasks return a
+spanning forest of the links that they find, never the pairs themselves.
 """
 
-from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrays import Ragged
@@ -33,85 +33,97 @@ def confirm_links(
     """Stored links (``node``, ``other``) that connect all similar nodes which share a bucket.
 
     ``candidates`` is a stored table of ``node``, ``cluster``, ``company``, ``bands``,
-    ``n_shingles`` and ``shingles``.
+    ``n_shingles`` and ``shingles``. Nodes and clusters are numbers from 0.
     """
-    centre = F.max(F.struct("company", "node"))["node"].alias("centre")
-    dealt = _deal(candidates, ["cluster"], block_shingles, centre)
-    is_centre = F.col("node") == F.col("centre")
-    every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    blocks = F.when(is_centre, every_block).otherwise(F.array("block"))
-    in_blocks = dealt.select(
-        "cluster", "node", "shingles", is_centre.alias("is_centre"), F.explode(blocks).alias("task")
-    )
-    compared = stage(_compare(in_blocks, threshold))
-    links = compared.where("node != other").select("node", "other")
-
-    unfinished = stage(
-        compared.groupBy("cluster")
-        .agg(F.count_if("is_centre").alias("n_blocks"), F.bool_and("in_core").alias("all_in_core"))
-        .where("n_blocks > 1 AND NOT all_in_core")
-        .select("cluster")
-    )
-    if unfinished.isEmpty():
+    large = stage(_blocks_needed(candidates, "cluster", block_shingles).where("n_blocks > 1"))
+    small = salted_join(candidates, large, ["cluster"], "anti", row_count="size")
+    links = stage(_compare(small.withColumn("task", F.col("cluster")), threshold))
+    if large.isEmpty():
         return links
-    sides = salted_join(compared, unfinished, ["cluster"], "semi").select("node", "in_core")
-    rest = stage(candidates.join(sides.dropDuplicates(["node"]), "node"))
-    rest = stage(_deal(rest, ["cluster", "in_core"], block_shingles))
-    in_pairs = rest.select("cluster", "node", "shingles", F.lit(False).alias("is_centre")).join(
-        _block_pairs(rest), "node"
-    )
-    further = _compare(in_pairs, threshold).where("node != other").select("node", "other")
-    return links.union(stage(further))
 
+    nodes = stage(salted_join(candidates, large, ["cluster"], "semi", row_count="size"))
+    shingles = nodes.select("node", "shingles")
+    crowds = stage(_deal(_with_centres(nodes), "centre", block_shingles).where("n_blocks > 1"))
+    around_centres = stage(_compare(_beside_centres(crowds).join(shingles, "node"), threshold))
+    dealt = stage(_deal(_with_sides(nodes, crowds, around_centres), "side", block_shingles))
+    between_blocks = stage(_compare(_block_pairs(dealt).join(shingles, "node"), threshold))
+    return links.union(around_centres).union(between_blocks)
 
-def _deal(nodes: DataFrame, keys: Sequence[str], block_shingles: int, *facts: Column) -> DataFrame:
-    """Give each node of a group one ``block`` of as many ``n_blocks`` as the group needs."""
+
+def _blocks_needed(nodes: DataFrame, group: str, block_shingles: int) -> DataFrame:
     needed = F.ceil(F.sum(F.col("n_shingles") + _NODE_OVERHEAD) / block_shingles)
-    groups = nodes.groupBy(*keys).agg(
-        F.count("*").alias("size"), F.least(needed, F.count("*")).alias("n_blocks"), *facts
-    )
-    joined = salted_join(nodes, groups, keys, row_count="size")
+    size = F.count("*")
+    return nodes.groupBy(group).agg(size.alias("size"), F.least(needed, size).alias("n_blocks"))
+
+
+def _deal(nodes: DataFrame, group: str, block_shingles: int) -> DataFrame:
+    """Give each node of a group one ``block`` of as many ``n_blocks`` as the group needs."""
+    groups = _blocks_needed(nodes, group, block_shingles)
+    joined = salted_join(nodes, groups, [group], row_count="size")
     return joined.withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
 
 
+def _with_centres(nodes: DataFrame) -> DataFrame:
+    """Each node's ``centre``: of all nodes in its buckets, the one with the most company."""
+    members = nodes.select("node", "n_shingles", "company", F.explode("bands").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(
+        F.max(F.struct("company", "node")).alias("best"), F.count("*").alias("size")
+    )
+    return (
+        salted_join(members, buckets, ["bucket"], row_count="size")
+        .groupBy("node", "n_shingles")
+        .agg(F.max("best")["node"].alias("centre"))
+    )
+
+
+def _beside_centres(crowds: DataFrame) -> DataFrame:
+    """One ``task`` for each block of a centre's nodes, which holds the centre too."""
+    both = F.explode(F.array("node", "centre")).alias("node")
+    tasks = crowds.select(F.struct("centre", "block").alias("task"), both)
+    return tasks.distinct().withColumn("is_centre", F.col("node") == F.col("task.centre"))
+
+
+def _with_sides(nodes: DataFrame, crowds: DataFrame, links: DataFrame) -> DataFrame:
+    """A node's ``side`` is its centre if it is in the core, else a negative number per cluster."""
+    cores = crowds.join(links.withColumnRenamed("other", "centre"), ["node", "centre"], "semi")
+    cores = cores.union(crowds.where("node = centre")).select("node", "centre")
+    side = F.coalesce("centre", -1 - F.col("cluster")).alias("side")
+    return nodes.join(cores, "node", "left").select("node", "n_shingles", "bands", side)
+
+
 def _block_pairs(nodes: DataFrame) -> DataFrame:
     """For each ``node``, every ``task``: its own block with one that it shares a bucket with.
 
-    Blocks of the core are numbered below zero, and aren't paired with each other. The blocks in a
-    bucket are held as bitmaps of 64, so a bucket that spans many blocks still makes few rows.
+    Two blocks of one core aren't paired. The blocks in a bucket are held as bitmaps of 64, so a
+    bucket that spans many blocks still makes few rows.
     """
-    own = F.when(F.col("in_core"), -1 - F.col("block")).otherwise(F.col("block")).alias("own")
-    members = nodes.select("node", "in_core", own, F.explode("bands").alias("bucket"))
-    audiences = F.when(F.col("in_core"), F.array(F.lit(False))).otherwise(F.lit([False, True]))
-    blocks_in_bucket = (
-        members.select("bucket", "own", F.explode(audiences).alias("in_core"))
-        .groupBy("bucket", "in_core", F.shiftright("own", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(own & 63)))").alias("bits"))
-    )
+    members = nodes.select("node", "side", "block", F.explode("bands").alias("bucket"))
+    bitmaps = members.groupBy(
+        "bucket", F.col("side").alias("other_side"), F.shiftright("block", 6).alias("word")
+    ).agg(F.expr("bit_or(shiftleft(1L, int(block & 63)))").alias("bits"))
+    sides = members.groupBy("bucket", "side").agg(F.count("*").alias("size"))
+    to_meet = sides.join(bitmaps, "bucket").where("side != other_side OR (side < 0 AND size > 1)")
     met = (
-        salted_join(members, blocks_in_bucket, ["bucket", "in_core"])
-        .groupBy("node", "own", "word")
+        salted_join(members, to_meet, ["bucket", "side"])
+        .groupBy("node", "side", "block", "other_side", "word")
         .agg(F.bit_or("bits").alias("bits"))
     )
     set_bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.bit_get("bits", bit) == 1)
-    partner = 64 * F.col("word") + F.col("bit")
-    task = F.struct(F.least("own", partner).alias("low"), F.greatest("own", partner).alias("high"))
+    own, other = F.array("side", "block"), F.array("other_side", 64 * F.col("word") + F.col("bit"))
+    task = F.concat(F.least(own, other), F.greatest(own, other))
     return met.withColumn("bit", F.explode(set_bits)).select("node", task.alias("task"))
 
 
 def _compare(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Within each cluster and task, tie every node to the first ``other`` that links lead to."""
+    """Within each ``task``, tie nodes to the first ``other`` that links lead to, or its centre."""
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("node")
+        table = table.sort_by([("is_centre", "descending"), ("node", "ascending")])
         sets = Ragged.from_arrow(table["shingles"].combine_chunks(), np.uint64)
         labels = smallest_reachable(len(sets), *similar_pairs(sets, threshold))
-        in_core = np.isin(labels, labels[table["is_centre"].to_numpy()])
-        return (
-            table.select(["cluster", "node", "is_centre"])
-            .append_column("other", table["node"].take(labels))
-            .append_column("in_core", [in_core])
-        )
-
-    schema = "cluster BIGINT, node BIGINT, is_centre BOOLEAN, other BIGINT, in_core BOOLEAN"
-    return nodes.groupBy("cluster", "task").applyInArrow(compare, schema)
+        names, tied = table["node"].to_numpy(), labels != np.arange(len(sets))
+        return pa.table({"node": names[tied], "other": names[labels[tied]]})
+
+    is_centre = F.col("is_centre") if "is_centre" in nodes.columns else F.lit(False)
+    tasks = nodes.select("task", "node", "shingles", is_centre.alias("is_centre")).groupBy("task")
+    return tasks.applyInArrow(compare, "node BIGINT, other BIGINT")
