@@ -25,12 +25,13 @@ from tillsight.operators.skew import salted_join
 from tillsight.sources.storage import materialise
 
 _CHUNKS = "digest BINARY, doc BIGINT, version BIGINT, start INT, length INT"
+_ENCODED = "doc_id BIGINT, ids BINARY, n_tokens BIGINT, reused_bytes BIGINT"
 # Encoding a shorter chunk again costs less than looking it up.
 _MIN_CHUNK_BYTES = 128
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_path: str | Path, chunk_words: int = 128
+    docs: DataFrame, tokenizer_path: str | Path, chunk_words: int = 128, round_trip: bool = False
 ) -> DataFrame:
     """Encode whole texts to exactly the ids that the tokenizers library gives.
 
@@ -38,6 +39,9 @@ def encode_documents(
     unsigned 32-bit integers), ``n_tokens``, and ``reused_bytes``, the part of the text that shared
     chunks cover. Chunks average ``chunk_words`` words. Other columns are ignored, a null id stays
     null, and a null text has no tokens, like an empty one. A text of any length is encoded whole.
+
+    With ``round_trip`` the ids are also ``decoded`` again. That equals calling :func:`decode`
+    afterwards, without a second Python process for each task.
     """
     tokenizer = _read_byte_level(tokenizer_path)
     texts = keyed_texts(docs)
@@ -58,8 +62,8 @@ def encode_documents(
     supplied = likely.join(borrowed, KEY, "left").unionByName(others, allowMissingColumns=True)
     return map_slices(
         supplied.select("doc_id", "text", "chunks"),
-        partial(_assemble, tokenizer=tokenizer),
-        "doc_id BIGINT, ids BINARY, n_tokens BIGINT, reused_bytes BIGINT",
+        partial(_assemble, tokenizer=tokenizer, round_trip=round_trip),
+        f"{_ENCODED}, decoded STRING" if round_trip else _ENCODED,
         ENCODING_SLICE_BYTES,
     )
 
@@ -161,7 +165,7 @@ def _encode_shared(
     )
 
 
-def _assemble(batch: pa.RecordBatch, tokenizer: TokenizerFile) -> list:
+def _assemble(batch: pa.RecordBatch, tokenizer: TokenizerFile, round_trip: bool) -> list:
     """Encode the stretches between the shared chunks, put all ids in order and repair the joins."""
     texts = Ragged.from_arrow(batch["text"])
     chunks = batch["chunks"].flatten()
@@ -178,7 +182,8 @@ def _assemble(batch: pa.RecordBatch, tokenizer: TokenizerFile) -> list:
     in_order = Ragged.from_arrow(piece_ids.take(np.argsort(np.append(own, shared))), TOKEN_ID)
 
     ids = repair_joins(texts, in_order.values, np.setdiff1d(cuts, texts.offsets), tokenizer)
-    return [batch["doc_id"], ids.to_arrow(), ids.lengths, np.bincount(rows, lengths, len(texts))]
+    columns = [batch["doc_id"], ids.to_arrow(), ids.lengths, np.bincount(rows, lengths, len(texts))]
+    return [*columns, _spell(ids.to_arrow(), tokenizer)] if round_trip else columns
 
 
 def _spell(column: pa.Array, tokenizer: TokenizerFile) -> list[str]:

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import bpe
+from tillsight.llm.bpe import encode_documents
 from tillsight.llm.near_duplicates import Similarity, group_near_duplicates
 from tillsight.llm.neighbours import nearest_neighbours
 from tillsight.llm.packing import cut_into_pieces, pack_pieces
@@ -76,11 +76,12 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
     path = tokenizer_path or _shared_tokenizer(BYTE_TOKENIZER)
-    return bpe.encode_documents(read_corpus_table(spark, data_dir, "documents"), path).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return encode_documents(docs, path, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "reused_bytes",
     )
 
