@@ -85,7 +85,18 @@ class Ragged:
         return Ragged(self.values[index_ranges(starts, lengths)], offsets_of(lengths))
 
     def take(self, rows: np.ndarray) -> "Ragged":
-        return self.spans(self.offsets[rows], self.offsets[rows + 1])
+        return Ragged.from_arrow(self.to_arrow().take(rows), self.values.dtype)
+
+    def value_counts(self) -> tuple["Ragged", np.ndarray]:
+        """Each row's distinct values in ascending order, and how often the row holds each."""
+        ordered = Ragged(self.values.copy(), self.offsets)
+        for row in ordered:
+            row.sort()
+        is_first = run_starts(ordered.values)
+        is_first[self.offsets[:-1][self.lengths > 0]] = True
+        firsts = np.flatnonzero(is_first)
+        distinct = Ragged(ordered.values[firsts], np.searchsorted(firsts, self.offsets))
+        return distinct, np.diff(firsts, append=len(is_first))
 
     def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the stretches of marked values. None spans two rows."""

@@ -30,12 +30,7 @@ def shingle_sets(texts: Ragged, size: int) -> Ragged:
         rolled = rolled * _ODD + spaced[place : place + len(rolled)]
     firsts = words.offsets[:-1] + np.arange(len(words)) * (size - 1)
     shingles = Ragged(mix(rolled[index_ranges(firsts, counts)]), offsets_of(counts))
-
-    for row in shingles:
-        row.sort()
-    distinct = run_starts(shingles.values)
-    distinct[shingles.offsets[:-1][counts > 0]] = True
-    return Ragged(shingles.values[distinct], offsets_of(distinct)[shingles.offsets])
+    return shingles.value_counts()[0]
 
 
 def min_max_signatures(sets: Ragged, n_permutations: int) -> np.ndarray:

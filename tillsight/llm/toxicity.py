@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsight.llm.arrays import Ragged, offsets_of, run_starts, sorted_distinct
+from tillsight.llm.arrays import Ragged, offsets_of, sorted_distinct
 from tillsight.llm.batches import column_function, map_slices, ship_library, slices
 from tillsight.llm.documents import whole_text
 from tillsight.llm.workspace import workspace
@@ -144,8 +144,8 @@ def _count_by_class(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """In how many clean and toxic texts of one task each n-gram occurs."""
     counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
     for batch in slices(batches):
-        words, word_ngrams = _words_and_ngrams(batch["text"])
-        present, _ = _count_in_texts(words, word_ngrams)
+        words, spellings = _words(batch["text"])
+        present, _ = _count_in_texts(words, _ngrams_of(spellings))
         labels = np.repeat(batch["toxic"].to_numpy(), present.lengths)
         np.add.at(counts.ravel(), labels << _HASH_BITS | present.values, np.int32(1))
     seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
@@ -166,51 +166,53 @@ def _vectors(batch: pa.RecordBatch, ngrams: np.ndarray, ratios: np.ndarray) -> l
 
 def _features(texts: pa.Array, ngrams: np.ndarray, ratios: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """For each text, the positions in ``ngrams`` of those that it holds; and their values."""
-    words, all_ngrams = _words_and_ngrams(texts)
-    used = np.isin(all_ngrams.values, ngrams, kind="table")
-    positions = np.searchsorted(ngrams, all_ngrams.values[used])
-    used_ngrams = Ragged(positions, offsets_of(used)[all_ngrams.offsets])
-    columns, counts = _count_in_texts(words, used_ngrams)
+    words, spellings = _words(texts)
+    found = _ngrams_of(spellings, only=ngrams)
+    positions = Ragged(np.searchsorted(ngrams, found.values), found.offsets)
+    columns, counts = _count_in_texts(words, positions)
     damping = np.sqrt((words.lengths + _EXTRA_WORDS) / _USUAL_WORDS)
     return columns, np.log1p(counts) * ratios[columns.values] / np.repeat(damping, columns.lengths)
 
 
-def _words_and_ngrams(column: pa.Array) -> tuple[Ragged, Ragged]:
-    """Each text as numbers of distinct words, and each such word's hashed n-grams.
-
-    Words are lower-cased and padded with a space, so that n-grams can mark their edges.
-    """
+def _words(column: pa.Array) -> tuple[Ragged, pa.Array]:
+    """Each text as the numbers of its lower-cased words, and the distinct words by number."""
     texts = Ragged.from_arrow(pc.utf8_lower(column))
     in_word = _IS_WORD_BYTE.take(texts.values)
     starts, ends = texts.runs(in_word)
     spelled = Ragged(texts.values[in_word], offsets_of(ends - starts))
     coded = spelled.to_arrow(pa.string()).dictionary_encode()
-    words = Ragged(coded.indices.to_numpy(), np.searchsorted(starts, texts.offsets))
+    numbers = Ragged(coded.indices.to_numpy(), np.searchsorted(starts, texts.offsets))
+    return numbers, coded.dictionary
+
 
-    padded = pc.binary_join_element_wise("", coded.dictionary, "", " ")
+def _ngrams_of(words: pa.Array, only: np.ndarray | slice = slice(None)) -> Ragged:
+    """Each word's distinct hashed n-grams. A space on each side lets them mark the word's edges."""
+    padded = pc.binary_join_element_wise("", words, "", " ")
     wide = Ragged.from_arrow(padded).values.tobytes().decode().encode("utf-32-le")
     characters = np.frombuffer(wide, "<u4").astype(np.uint64)
-    sizes = pc.utf8_length(padded).to_numpy()
-    owners = np.repeat(np.arange(len(sizes)), sizes)
+    owners = np.repeat(np.arange(len(words)), pc.utf8_length(padded).to_numpy())
+    wanted = np.zeros(1 << _HASH_BITS, dtype=bool)
+    wanted[only] = True
     hashes, pairs = characters * _HASH_MULTIPLIER, []
     for size in range(2, NGRAM_SIZES.stop):
-        hashes = (hashes[:-1] + characters[size - 1 :]) * _HASH_MULTIPLIER
+        hashes = hashes[:-1]
+        hashes += characters[size - 1 :]
+        hashes *= _HASH_MULTIPLIER
         if size in NGRAM_SIZES:
             buckets = (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
-            first_owners = owners[: len(hashes)]
-            pairs.append((first_owners << _HASH_BITS | buckets)[first_owners == owners[size - 1 :]])
-    return words, _unpack(sorted_distinct(np.concatenate(pairs)), len(sizes))
+            within_word = owners[: len(hashes)] == owners[size - 1 :]
+            kept = np.flatnonzero(within_word & wanted.take(buckets))
+            pairs.append(owners.take(kept) << _HASH_BITS | buckets.take(kept))
+    return _unpack(sorted_distinct(np.concatenate(pairs)), len(words))
 
 
 def _count_in_texts(words: Ragged, word_ngrams: Ragged) -> tuple[Ragged, np.ndarray]:
     """The distinct n-grams of each text, and the number of its words that hold each."""
-    found = word_ngrams.take(words.values)
-    pairs = np.sort(np.repeat(words.row_numbers(), found.lengths) << _HASH_BITS | found.values)
-    firsts = np.flatnonzero(run_starts(pairs))
-    return _unpack(pairs[firsts], len(words)), np.diff(firsts, append=len(pairs))
+    by_word = Ragged(word_ngrams.values.astype(np.int32), word_ngrams.offsets).take(words.values)
+    return Ragged(by_word.values, by_word.offsets[words.offsets]).value_counts()
 
 
 def _unpack(pairs: np.ndarray, n_rows: int) -> Ragged:
     """Sorted numbers that hold a row above a hash, as each row's hashes."""
-    offsets = np.searchsorted(pairs, np.arange(n_rows + 1) << _HASH_BITS)
+    offsets = offsets_of(np.bincount(pairs >> _HASH_BITS, minlength=n_rows))
     return Ragged(pairs & ((1 << _HASH_BITS) - 1), offsets)
