@@ -22,6 +22,7 @@ HASH_BITS = 60
 _BITS_PER_PASS = 12
 # The index of a directory is broadcast up to this many entries, and joined by a shuffle beyond.
 _MAX_BROADCAST_ENTRIES = 1_000_000
+_MAX_WRITING_TASKS = 100_000
 
 
 def document_hash() -> Column:
@@ -94,7 +95,10 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = MAX_SHARD_BYTES)
     """
     directory = build_directory(docs, max_bytes)
     assigned = assign_shards(docs, directory)
-    assigned.repartition("shard_id").write.partitionBy("shard_id").parquet(child(folder, "shards"))
+    # Shards of one depth have consecutive ids, so this gives a task one shard, or seldom a few.
+    n_tasks = min(max(directory.count(), 1), _MAX_WRITING_TASKS)
+    by_shard = assigned.repartitionById(n_tasks, (F.col("shard_id") % n_tasks).cast("int"))
+    by_shard.write.partitionBy("shard_id").parquet(child(folder, "shards"))
     write_table(directory, child(folder, "directory"))
     return docs.sparkSession.read.schema(assigned.schema).parquet(child(folder, "shards"))
 
