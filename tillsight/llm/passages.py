@@ -36,7 +36,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Earlier means under a smaller ``doc_id``, or further up in the same text, so the first copy
     stays. Whatever is cut has been verified against its source. A passage can be missed only if
-    nearly all its chunks first occur scattered over other places.
+    nearly all its chunks are very short, or first occur scattered over other places.
 
     Every row is returned, with the shortened ``text`` and with ``removed_spans``: the byte ranges
     of the original text that went, each with the white space on one side. A given column of that
