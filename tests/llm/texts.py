@@ -13,7 +13,7 @@ _SYLLABLES = "an er in on re th ti ou ed en ha ly st wh ñó é ß ach ment ció
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = """
     row doc version digest start end copies salt slices node cluster bands hash depth entry id size
-    lot bin ids cut change given excerpts chunks leader filter_word filter_bits toxic label a.b
+    lot bin ids cut change given excerpts chunks leader filter_part filter_bits toxic label a.b
 """.split()
 ODD_TEXTS = [
     None,

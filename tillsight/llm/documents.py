@@ -13,8 +13,9 @@ KEY = ["doc", "version"]
 # Stands for a null id, which thereby comes after all others.
 NO_ID = 2**63 - 1
 
-# The filter of `sift` has at most this many rows of 64 bits, whatever the number of keys.
-_FILTER_WORDS = 1 << 20
+# The filter of `sift` is at most 8 MB whatever the number of keys, in bitmaps of Spark's own size.
+_BITMAP_BITS = 32_768
+_FILTER_BITS = 2000 * _BITMAP_BITS
 
 
 class Sifted(NamedTuple):
@@ -55,12 +56,12 @@ def sift(rows: DataFrame, wanted: DataFrame) -> Sifted:
     largest size. Beyond some tens of millions of keys it lets more and more rows through, until
     the join shuffles all of them as it would without it.
     """
-    bit = F.pmod(F.xxhash64(*KEY), F.lit(64 * _FILTER_WORDS))
-    word = F.shiftright(bit, 6).alias("filter_word")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    bloom = wanted.groupBy(word).agg(F.bit_or(mask).alias("filter_bits"))
-    tested = rows.select("*", word).join(F.broadcast(bloom), "filter_word", "left")
-    is_set = F.coalesce("filter_bits", F.lit(0)).bitwiseAND(mask) != 0
+    place = F.pmod(F.xxhash64(*KEY), F.lit(_FILTER_BITS)).cast("int")
+    part, bit = F.floor(place / _BITMAP_BITS).alias("filter_part"), place % _BITMAP_BITS
+    bloom = wanted.groupBy(part).agg(F.bitmap_construct_agg(bit).alias("filter_bits"))
+    tested = rows.select("*", part).join(F.broadcast(bloom), "filter_part", "left")
+    byte = F.conv(F.hex(F.substring("filter_bits", F.shiftright(bit, 3) + 1, 1)), 16, 10)
+    is_set = F.bit_get(byte.cast("int"), bit % 8).eqNullSafe(1)
     return Sifted(*(tested.where(side).select(rows.columns) for side in (is_set, ~is_set)))
 
 
