@@ -63,10 +63,10 @@ FILE_JOBS = [
 ]
 # Streams that compare a batch with all that came before, each with its input table and the rows
 # that it may read for one late row. A lookup reads whole pages of 512 rows, and an alert rests on
-# three years of its outlet.
+# up to four years of its outlet.
 STREAMS_WITH_HISTORY = [
     ("stream_quality_monitor", "daily_sales", 2_000),
-    ("stream_underperformance_alerts", "daily_sales", 8_000),
+    ("stream_underperformance_alerts", "daily_sales", 12_000),
     ("stream_arrival_dedup", "upload_events", 500),
     ("stream_upload_bursts", "upload_events", 2_000),
 ]

@@ -61,11 +61,6 @@ class _Manifest:
         return self.small_files() & self.files_in(crowded)
 
 
-def gathered(rows: DataFrame, partition_by: Column) -> DataFrame:
-    """Bring each partition's rows together, or every task would write a small file for each."""
-    return rows.withColumn(_PARTITION, partition_by).hint("rebalance", _PARTITION).drop(_PARTITION)
-
-
 class VersionedTable:
     """A table at ``path``, which its writer may divide by an integer expression of its columns.
 

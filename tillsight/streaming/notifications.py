@@ -12,7 +12,7 @@ from tillsight.sources.json_folder import watch_json_folder
 from tillsight.sources.load_log import LoadLog
 from tillsight.sources.storage import child, staged
 from tillsight.sources.tables import has_table, stream_table
-from tillsight.sources.versioned import VersionedTable, gathered
+from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.runner import maintain
 
 _BURST = ("folder", "first_upload")
@@ -57,7 +57,8 @@ def _update_arrivals(deliveries: DataFrame, load_id: str, output_dir: str) -> No
     arrivals = VersionedTable(deliveries.sparkSession, path, month, keys)
 
     def combine(rows: DataFrame) -> DataFrame:
-        return gathered(notifications.combine_deliveries(rows), month)
+        # Otherwise every task would write a small file for every month.
+        return notifications.combine_deliveries(rows).repartitionByRange(month, *keys)
 
     arrivals.merge(load_id, deliveries, combine)
 

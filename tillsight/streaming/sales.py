@@ -16,7 +16,7 @@ from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, dated, latest_p
 from tillsight.sources.load_log import LoadLog, new_lines
 from tillsight.sources.storage import child, staged
 from tillsight.sources.tables import stream_table
-from tillsight.sources.versioned import VersionedTable, gathered
+from tillsight.sources.versioned import VersionedTable
 from tillsight.streaming.runner import maintain
 
 
@@ -119,7 +119,7 @@ def _update_load_quality(days: DataFrame, load_id: str, output_dir: str) -> None
         sightings = sightings.union(log.earlier(days, keys).selectExpr(*keys, "date(NULL)", "new"))
     earliest = sightings.groupBy(keys).agg(F.min("new").alias("new"), F.min("known").alias("known"))
     allowances = (
-        log.add(gathered(earliest.where("known IS NULL OR new < known"), period))
+        log.add(earliest.where("known IS NULL OR new < known").repartitionByRange(period, *keys))
         .selectExpr("stack(2, new, -1, known, 1) AS (load_date, duplicate_dates)")
         .where("load_date IS NOT NULL")
     )
@@ -139,7 +139,8 @@ def _update_alerts(days: DataFrame, load_id: str, output_dir: str) -> None:
 
     def judge(rows: DataFrame) -> DataFrame:
         current = latest_per_day(split_off_hot(rows, hot_keys(rows, OUTLET)), [TOTAL])
-        return gathered(quarter_alerts(current), F.col("year"))
+        # Alerts are few, and would leave each of the many tasks in a tiny file of its own.
+        return quarter_alerts(current).hint("rebalance")
 
     if not table.version():
         table.revise(load_id, judge(batch))
