@@ -71,6 +71,12 @@ def test_odd_rows_have_defined_results(spark):
     assert sorted(map(tuple, result), key=repr) == sorted(expected, key=repr)
 
 
+def test_a_filter_on_the_result_shortens_no_text_twice(spark, capsys):
+    docs = documents(spark, [(1, PASSAGE), (2, PASSAGE)])
+    remove_repeated_passages(docs).where("text != ''").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 

@@ -22,6 +22,7 @@ Values = pa.Array | np.ndarray | list
 # The arrays derived from a text are tens of times its size, so texts are worked on in slices.
 SLICE_BYTES = 1 << 20
 
+_BATCH_LIMIT_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _LIBRARY = Path(__file__).parents[1]
 _ARCHIVE = f"{_LIBRARY.name}-code.zip"
 _TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
@@ -46,20 +47,22 @@ def map_slices(
     size: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace each slice of rows with the columns that ``transform`` makes of it."""
-    ship_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_fields = to_arrow_schema(fields)
 
     def transform_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size):
             yield pa.record_batch(list(transform(batch)), schema=arrow_fields)
+        # A Python process outlives its task, and would hold on to what this one has freed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(transform_all, fields)
 
 
 def column_function(transform: Callable[..., Values], kind: str) -> Callable[..., Column]:
     """A function of columns, from a function of Arrow arrays that returns one value per row."""
-    ship_library(SparkSession.active())
+    prepare_executors(SparkSession.active())
     result_type = DataType.fromDDL(kind)
     arrow_type = to_arrow_type(result_type)
 
@@ -69,10 +72,22 @@ def column_function(transform: Callable[..., Values], kind: str) -> Callable[...
         parts = [pa.array(transform(*part.columns), arrow_type) for part in slices([batch])]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    return transform_all
+    # Otherwise a filter on the result is pushed below it, and runs the function a second time.
+    return transform_all.asNondeterministic()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_executors(spark: SparkSession) -> None:
+    """Set the session up for tasks that run this library's Python code.
+
+    Unless it has its own limit, Arrow batches get a small one. An executor holds several copies of
+    each batch outside its heap, and Spark's default lets a batch of texts grow to 64 MB.
+    """
+    if spark.conf.get(_BATCH_LIMIT_SETTING, None) is None:
+        spark.conf.set(_BATCH_LIMIT_SETTING, _BATCH_BYTES)
+    _ship_code(spark)
+
+
+def _ship_code(spark: SparkSession) -> None:
     """Make the library importable on executors that don't have it, once per application.
 
     A library that was itself loaded from an archive came with ``--py-files`` and is there already.

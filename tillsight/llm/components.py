@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.batches import ship_library
+from tillsight.llm.batches import prepare_executors
 from tillsight.llm.workspace import Stage
 from tillsight.operators.skew import salted_join
 
@@ -28,7 +28,7 @@ def connected_components(
 
     A component is named after one of its nodes.
     """
-    ship_library(links.sparkSession)
+    prepare_executors(links.sparkSession)
     links, rounds = links.select("node", "other"), []
     for seed in count():
         if links.count() <= max_local_links:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.batches import ship_library
+from tillsight.llm.batches import prepare_executors
 
 # Beyond this many tiles, a task works through several, one after the other.
 _MAX_TASKS = 100_000
@@ -51,7 +51,7 @@ def search_in_tiles(
     An id with several rows counts once, with its smallest vector. Shorter vectors are padded with
     zeros to the length of the longest.
     """
-    ship_library(vectors.sparkSession)
+    prepare_executors(vectors.sparkSession)
     n_shards = max(math.ceil(vectors.count() / shard_rows), 1)
     n_blocks = max(math.ceil(queries.count() / block_rows), 1)
     shards = _copies(vectors, n_shards, n_blocks).withColumns(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.llm.arrays import Ragged, offsets_of, sorted_distinct
-from tillsight.llm.batches import column_function, map_slices, ship_library, slices
+from tillsight.llm.batches import column_function, map_slices, prepare_executors, slices
 from tillsight.llm.documents import whole_text
 from tillsight.llm.workspace import workspace
 
@@ -87,7 +87,7 @@ def train_toxicity(
     one. Without both classes nothing can be learnt, and every text gets the smoothed share of toxic
     examples as its score, which is 0.5 without any.
     """
-    ship_library(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     with workspace(docs.sparkSession, "toxicity") as stage:
         examples = stage(_examples(docs, labels, max_examples))
         total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
