@@ -1,11 +1,14 @@
 """Chunks resist shifts, and exactly the later copies of long passages are cut."""
 
+import random
+import re
+
 import numpy as np
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, assert_extra_columns_intact, documents, prose, ragged
 from tillsight.llm import queries
-from tillsight.llm.chunking import GEAR, chunk_bounds, gear_hashes
+from tillsight.llm.chunking import GEAR, anchors, chunk_bounds, gear_hashes
 from tillsight.llm.passages import remove_repeated_passages
 
 PASSAGE, SHORT = prose("passage", 80), prose("short", 49)
@@ -21,6 +24,24 @@ def own(seed: object) -> str:
     return f"<{seed}> {prose(seed, 30)} <{seed}>"
 
 
+def words_left(texts: list[str], min_words: int = 50) -> list[list[bytes]]:
+    """The words of each text that lie in no run of ``min_words`` which was seen before."""
+    seen, left = set(), []
+    for text in map(str.encode, texts):
+        words, repeated = list(re.finditer(rb"\S+", text)), set()
+        for place, (first, last) in enumerate(zip(words, words[min_words - 1 :])):
+            run = text[first.start() : last.end()]
+            if run in seen:
+                repeated.update(range(place, place + min_words))
+            seen.add(run)
+        left.append([word[0] for place, word in enumerate(words) if place not in repeated])
+    return left
+
+
+def words_of(result) -> list[list[bytes]]:
+    return [text.encode().split() for _, text in sorted(result["doc_id", "text"].collect())]
+
+
 CASES = {
     "first copy stays": (f"{own(1)} {PASSAGE} {own(2)}", None),
     "inside a line": (f"{own(3)} {PASSAGE} {own(4)}", f"{own(3)} {own(4)}"),
@@ -82,19 +103,49 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_the_sample_corpus_loses_what_a_search_of_all_windows_finds(spark, sample_dir):
-    seen, expected = set(), {}
-    for doc in sorted(queries.read_corpus_table(spark, sample_dir, "documents").collect()):
-        words, repeated = doc.text.replace("\n", "\n ").split(" "), set()
-        for start in range(len(words) - 49):
-            window = hash(" ".join(words[start : start + 50]).strip())
-            if window in seen:
-                repeated.update(range(start, start + 50))
-            seen.add(window)
-        expected[doc.doc_id] = sum(len(words[place].strip().encode()) + 1 for place in repeated)
-    result = queries.deduplicated_passages(spark, sample_dir)
-    removed = dict(result["doc_id", "removed_bytes"].collect())
-    assert {i for i in removed if removed[i]} == {i for i in expected if expected[i]}
-    assert sum(removed.values()) == pytest.approx(sum(expected.values()), rel=0.01)
+    docs = sorted(queries.read_corpus_table(spark, sample_dir, "documents").collect())
+    expected = words_left([doc.text for doc in docs])
+    assert words_of(queries.deduplicated_passages(spark, sample_dir)) == expected
+
+
+def test_a_passage_is_found_although_all_its_parts_were_quoted_before(spark):
+    words = PASSAGE.split()
+    quotes = [f"{own(n)} {' '.join(words[n : n + 49])} {own(-n - 1)}" for n in range(32)]
+    texts = [*quotes, f"{own('a')} {PASSAGE}", f"{PASSAGE} {own('b')}"]
+    result = remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert [row.text for row in result.collect()] == [*texts[:-1], own("b")]
+
+
+@pytest.mark.parametrize("min_words", [10, 23, 50])
+def test_collages_lose_what_a_search_of_all_windows_finds(spark, as_on_a_cluster, min_words):
+    choices = random.Random(min_words)
+    sources = [
+        prose("source", 400).split(),
+        choices.choices("01", k=400),
+        [word * 30 for word in prose("long words", 200).split()],
+        ["tick", "tock\n"] * 100,
+    ]
+
+    def clipping():
+        words = choices.choice(sources)
+        start = choices.randrange(len(words))
+        return " ".join(words[start : start + choices.randint(1, 2 * min_words)])
+
+    texts = [" ".join(clipping() for _ in range(choices.randint(0, 5))) for _ in range(200)]
+    result = remove_repeated_passages(documents(spark, enumerate(texts)), min_words)
+    assert words_of(result) == words_left(texts, min_words)
+
+
+@pytest.mark.parametrize("letters", [["a ", "b "], ["on ", "ought ", "é\n"], "这是一个句子"])
+def test_a_passage_has_the_same_anchor_wherever_it_stands(letters):
+    choices = random.Random(0)
+    for seed in range(200):
+        passage = "".join(choices.choices(letters, k=50)).strip()
+        before = f"{prose(seed, seed % 40)} "
+        (start,), (end,) = anchors(ragged([passage]), 50).chunks
+        found, shift = anchors(ragged([f"{before}{passage} {own(seed)}"]), 50), len(before.encode())
+        context = dict(zip(zip(*found.chunks), zip(*found.contexts)))[start + shift, end + shift]
+        assert context[0] <= shift and shift + len(passage.encode()) <= context[1]
 
 
 def test_gear_hash_equals_the_rolling_form():

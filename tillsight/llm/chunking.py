@@ -6,13 +6,26 @@ it and leaves all other chunks as they were. Taking local minima instead of test
 limits a chunk to ``window`` words, so every long enough passage holds whole chunks.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
-from tillsight.llm.arrays import Ragged, is_space, mix, run_starts, sorted_distinct
+from tillsight.llm.arrays import Ragged, index_ranges, is_space, mix, run_starts, sorted_distinct
 
 # Each step shifts the 16-bit hash by one bit, so it depends on the last 16 bytes.
 _HASH_BYTES = 16
+# This many words, each with a space behind it, are at least as long.
+_HASH_WORDS = _HASH_BYTES // 2
 GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
+# In a shorter passage, every cut may depend on the text around it.
+MIN_PASSAGE_WORDS = _HASH_WORDS + 2
+
+
+class Anchors(NamedTuple):
+    """The starts and ends of some chunks, and of the contexts that their passages make up."""
+
+    chunks: tuple[np.ndarray, np.ndarray]
+    contexts: tuple[np.ndarray, np.ndarray]
 
 
 def word_spans(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
@@ -46,11 +59,38 @@ def gear_hashes(texts: Ragged, ends: np.ndarray) -> np.ndarray:
 
 def chunk_bounds(texts: Ragged, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the chunks, which tile the texts and average half a window."""
-    word_ends = word_spans(texts)[1]
-    text_of_word = texts.rows_at(word_ends - 1)
+    return _cut(texts, word_spans(texts)[1], window)
+
+
+def anchors(texts: Ragged, n_words: int) -> Anchors:
+    """The chunks that anchor passages of ``n_words`` words, each with the span of its passages.
+
+    A passage's anchor is the longest chunk that holds one of its middle words. Those words lie more
+    than a window from both edges, so equal passages have equal anchors whatever surrounds them.
+    Short chunks, which recur by chance, are seldom chosen.
+    """
+    window = max((n_words - _HASH_WORDS) * 2 // 5, 1)
+    middle = range(_HASH_WORDS + window, n_words - window + 1)
+    word_starts, word_ends = word_spans(texts)
+    starts, ends = _cut(texts, word_ends, window)
+    words_held = np.diff(np.searchsorted(word_ends, ends, "right"), prepend=0)
+    longest_first = np.repeat((starts - ends) << 32 | np.arange(len(starts)), words_held)
+    firsts = _first_words(texts, word_ends, n_words)
+    chosen = _sliding_minimum(longest_first, len(middle))[firsts + middle.start] & 0xFFFFFFFF
+    opens = run_starts(chosen)
+    chosen, lasts = chosen[opens], firsts[np.roll(opens, -1)] + n_words - 1
+    return Anchors((starts[chosen], ends[chosen]), (word_starts[firsts[opens]], word_ends[lasts]))
+
+
+def _first_words(texts: Ragged, word_ends: np.ndarray, n_words: int) -> np.ndarray:
+    """The numbers of the words that begin a run of ``n_words`` within their text."""
+    edges = np.searchsorted(word_ends, texts.offsets, "right")
+    return index_ranges(edges[:-1], np.maximum(np.diff(edges) - n_words + 1, 0))
+
+
+def _cut(texts: Ragged, word_ends: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     ranked = gear_hashes(texts, word_ends).astype(np.int64) << 32 | np.arange(len(word_ends))
-    smallest = _sliding_minimum(ranked, window)
-    smallest = smallest[text_of_word[: len(smallest)] == text_of_word[window - 1 :]]
+    smallest = _sliding_minimum(ranked, window)[_first_words(texts, word_ends, window)]
     chosen = word_ends[smallest[run_starts(smallest)] & 0xFFFFFFFF]
     cuts = sorted_distinct(np.concatenate([chosen, texts.offsets]))
     return cuts[:-1], cuts[1:]

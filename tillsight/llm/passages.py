@@ -1,42 +1,46 @@
 """Removing passages that an earlier place in the corpus already holds.
 
-Texts are cut into content-defined chunks, and chunks are deduplicated by digest: every later
-occurrence is matched with the first. A passage rarely begins or ends at a cut, so each match is
-then compared with its source byte by byte and grown to the passage's true edges.
+Texts are cut into content-defined chunks. Every passage is anchored in one chunk that its own words
+determine, and the passages of a chunk together are its context. Chunks are deduplicated by digest:
+
+1. A chunk that occurs once anchors no repeated passage. That settles most of a corpus.
+2. A chunk that recurs in the same context is cut with all of it. That settles the bulk of a copy.
+3. A chunk that recurs in different contexts lies near the edge of a copy, or is a common phrase.
+   Only its passages are digested one by one, and once for each distinct context.
+
+Occurrences are never compared in pairs, so a passage with any number of copies costs linear work.
 """
 
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.arrays import Ragged, run_starts
+from tillsight.llm.arrays import Ragged, index_ranges
 from tillsight.llm.batches import column_function, map_slices
-from tillsight.llm.chunking import chunk_bounds, word_spans
+from tillsight.llm.chunking import MIN_PASSAGE_WORDS, anchors, word_spans
 from tillsight.llm.documents import KEY, keyed, keyed_texts, sift, whole_text, with_text
 from tillsight.llm.workspace import Stage, workspace
 from tillsight.operators.skew import salted_join
 from tillsight.sources.storage import materialise
 
-_CHUNKS = "digest BIGINT, doc BIGINT, version BIGINT, start INT, end INT, earlier_start INT"
+# A stretch of text is known by the digests of its anchor and of its own bytes.
+_DIGESTS = ["chunk", "content"]
+_PLACE = [*KEY, "start", "end"]
+_STRETCHES = "chunk BIGINT, content BIGINT, doc BIGINT, version BIGINT, start INT, end INT"
 _SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
-# A long match is fetched from its source in parts of about this size.
-_EXCERPT_BYTES = 8192
-# A generous length of a word, for turning a number of words into the bytes to fetch.
-_BYTES_PER_WORD = 8
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut out every passage of at least ``min_words`` words that also occurs earlier.
 
     Earlier means under a smaller ``doc_id``, or further up in the same text, so the first copy
-    stays. Whatever is cut has been verified against its source. A passage can be missed only if
-    nearly all its chunks are very short, or first occur scattered over other places.
+    stays. Passages are equal if their bytes are, as told by two 64-bit digests. The result is that
+    of looking up every run of ``min_words`` words among all runs before it.
 
     Every row is returned, with the shortened ``text`` and with ``removed_spans``: the byte ranges
     of the original text that went, each with the white space on one side. A given column of that
@@ -44,24 +48,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     text that is a copy throughout becomes empty. Rows equal in id and text are one document and
     get the same result. Texts that share an id are ordered by hash, and null ids come last.
     """
-    if min_words < 10:
-        raise ValueError("Passages need at least 10 words to hold whole chunks")
-    texts = keyed_texts(docs)
-    with workspace(docs.sparkSession, "passages") as stage:
-        chunks = stage(map_slices(texts, partial(_digest_chunks, min_words=min_words), _CHUNKS))
-        matches = stage(_matches(_later_occurrences(chunks, stage), min_words))
-        excerpts = materialise(_with_source_bytes(matches, docs, stage), "passage-sources")
-
-    likely, untouched = sift(keyed(docs), excerpts)
-    per_document = excerpts.groupBy(*KEY).agg(
-        F.collect_list(F.struct("alignment", "start", "source_bytes")).alias("excerpts")
-    )
-    shorten = column_function(
-        partial(_shorten, min_words=min_words), f"STRUCT<text: STRING, spans: {_SPANS}>"
-    )
-    shortened = likely.join(per_document, KEY, "left").select(
-        "row", shorten(whole_text("row.text"), "excerpts").alias("cut")
-    )
+    if min_words < MIN_PASSAGE_WORDS:
+        raise ValueError(f"Passages need at least {MIN_PASSAGE_WORDS} words to hold whole chunks")
+    repeats = _find_repeats(docs, min_words)
+    likely, untouched = sift(keyed(docs), repeats)
+    shorten = column_function(_shorten, f"STRUCT<text: STRING, spans: {_SPANS}>")
+    supplied = likely.join(repeats, KEY, "left")
+    shortened = supplied.select("row", shorten(whole_text("row.text"), "repeats").alias("cut"))
     row = (
         F.col("row")
         .withField("text", F.coalesce("cut.text", "row.text"))
@@ -71,109 +64,103 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return both.select(row.alias("row")).select("row.*")
 
 
-def _digest_chunks(batch: pa.RecordBatch, min_words: int) -> list:
-    """One row per chunk. Short ones recur by chance, and count only right after themselves.
+def _find_repeats(docs: DataFrame, min_words: int) -> DataFrame:
+    """A stored table of documents' keys and their ``repeats``: byte ranges that may overlap."""
+    digest_contexts = partial(_digest_contexts, min_words=min_words)
+    digest_passages = partial(_digest_passages, min_words=min_words)
+    with workspace(docs.sparkSession, "passages") as stage:
+        contexts = stage(map_slices(keyed_texts(docs), digest_contexts, _STRETCHES))
+        recurring = stage(_sharing_a_chunk(contexts, stage))
+        distinct = stage(_first_places(recurring))
 
-    A passage loses less than one window at each edge, so a third of it or more is whole chunks.
-    """
-    texts = Ragged.from_arrow(batch["text"])
-    starts, ends = chunk_bounds(texts, min_words // 3)
-    data = texts.values.tobytes()
-    hashes = (xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
-    digests = np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
-    telling = (ends - starts >= min_words // 2) | ~run_starts(digests)
-    starts, ends, digests = starts[telling], ends[telling], digests[telling]
+        differing = _sharing_a_chunk(distinct.select("chunk", "first.*"), stage)
+        listed = F.collect_list(F.struct("chunk", "start", "end")).alias("contexts")
+        requests = stage(differing.groupBy(*KEY).agg(listed))
+        passages = stage(map_slices(with_text(requests, docs), digest_passages, _STRETCHES))
 
-    order = np.argsort(digests, kind="stable")
-    digests, rows = digests[order], texts.rows_at(starts[order])
-    starts, ends = starts[order] - texts.offsets[rows], ends[order] - texts.offsets[rows]
-    earlier_starts = pa.array(np.roll(starts, 1), mask=run_starts(digests) | run_starts(rows))
-    return [digests, *(batch[name].take(rows) for name in KEY), starts, ends, earlier_starts]
+        in_bulk = _later_places(recurring, distinct.where("copies > 1"))
+        at_edges = _later_places(passages, stage(_first_places(passages).where("copies > 1")))
+        repeats = F.collect_set(F.struct("start", "end")).alias("repeats")
+        return materialise(in_bulk.union(at_edges).groupBy(*KEY).agg(repeats), "repeats")
 
 
-def _later_occurrences(chunks: DataFrame, stage: Stage) -> DataFrame:
-    """The chunks seen before, each with its ``source``: the place where it was seen.
+def _sharing_a_chunk(stretches: DataFrame, stage: Stage) -> DataFrame:
+    """The rows whose ``chunk`` is also that of another row."""
+    shared = stage(stretches.groupBy("chunk").count().where("count > 1"))
+    return salted_join(stretches, shared, ["chunk"], "semi", row_count="count")
 
-    That is the previous place in the same text if there is one, so that a line repeated many times
-    is one long match. Otherwise it is the first place in the corpus.
-    """
-    place = F.struct(*KEY, "start")
-    new_in_text = chunks.where("earlier_start IS NULL").drop("earlier_start")
-    firsts = new_in_text.groupBy("digest").agg(
-        F.min(place).alias("source"), F.count("*").alias("copies")
-    )
-    repeated = stage(firsts.where("copies > 1"))
-    across = salted_join(new_in_text, repeated, ["digest"], row_count="copies")
-    within = chunks.where("earlier_start IS NOT NULL").withColumn(
-        "source", F.struct(*KEY, F.col("earlier_start").alias("start"))
+
+def _first_places(stretches: DataFrame) -> DataFrame:
+    """One row for each distinct stretch, with its ``first`` place and its number of ``copies``."""
+    return stretches.groupBy(*_DIGESTS).agg(
+        F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies")
     )
-    columns = [*KEY, "start", "end", "source"]
-    return across.where(place != F.col("source")).select(columns).union(within.select(columns))
 
 
-def _matches(occurrences: DataFrame, min_words: int) -> DataFrame:
-    """Join up chunks that line up with the same source, and add a margin on both sides.
+def _later_places(stretches: DataFrame, firsts: DataFrame) -> DataFrame:
+    joined = salted_join(stretches, firsts, _DIGESTS, row_count="copies")
+    return joined.where(F.struct(*_PLACE) != F.col("first")).select(_PLACE)
 
-    A match as short as a common phrase isn't worth fetching its source.
-    """
-    aligned = occurrences.groupBy(
-        *KEY,
-        F.col("source.doc").alias("source_doc"),
-        F.col("source.version").alias("source_version"),
-        (F.col("source.start") - F.col("start")).alias("shift"),
-        F.floor(F.col("start") / _EXCERPT_BYTES),
-    ).agg(F.min("start").alias("first"), F.max("end").alias("last"))
-    margin = min_words * _BYTES_PER_WORD
-    start = F.greatest(F.col("first") - margin, -F.col("shift"), F.lit(0))
-    return aligned.where(F.col("last") - F.col("first") > min_words).select(
-        F.struct(
-            *KEY,
-            F.xxhash64("source_doc", "source_version", "shift").alias("alignment"),
-            start.alias("start"),
-        ).alias("target"),
-        F.col("source_doc").alias("doc"),
-        F.col("source_version").alias("version"),
-        (start + F.col("shift")).alias("source_start"),
-        (F.col("last") + margin - start).alias("length"),
-    )
+
+def _digest_contexts(batch: pa.RecordBatch, min_words: int) -> list:
+    """One stretch for each chunk that anchors a passage: its context."""
+    texts = Ragged.from_arrow(batch["text"])
+    chunks, contexts = anchors(texts, min_words)
+    return [_digests(texts, *chunks), *_content_and_place(batch, texts, *contexts)]
+
+
+def _digest_passages(batch: pa.RecordBatch, min_words: int) -> list:
+    """One stretch for each passage in the ``contexts`` that are listed with a text."""
+    texts, listed = Ragged.from_arrow(batch["text"]), batch["contexts"]
+    chunks, starts, ends = (field.to_numpy() for field in listed.flatten().flatten())
+    origins = np.repeat(texts.offsets[:-1], pc.list_value_length(listed).to_numpy())
+    word_starts, word_ends = word_spans(texts)
+    first_words = np.searchsorted(word_starts, origins + starts)
+    counts = np.searchsorted(word_starts, origins + ends) - first_words - min_words + 1
+    firsts = index_ranges(first_words, counts)
+    passages = word_starts[firsts], word_ends[firsts + min_words - 1]
+    return [np.repeat(chunks, counts), *_content_and_place(batch, texts, *passages)]
 
 
-def _with_source_bytes(matches: DataFrame, docs: DataFrame, stage: Stage) -> DataFrame:
-    """Fetch each distinct excerpt once, however many copies ask for it."""
-    excerpt = [*KEY, "source_start", "length"]
-    requests = matches.groupBy(*excerpt).agg(F.count("*").alias("copies"))
-    source_bytes = F.substring("text", F.col("source_start") + 1, F.col("length"))
-    fetched = stage(with_text(requests, docs).withColumn("source_bytes", source_bytes).drop("text"))
-    answered = salted_join(matches, fetched, excerpt, row_count="copies")
-    return answered.select("target.*", "source_bytes")
+def _content_and_place(
+    batch: pa.RecordBatch, texts: Ragged, starts: np.ndarray, ends: np.ndarray
+) -> list:
+    rows = texts.rows_at(starts)
+    keys, origins = (batch[name].take(rows) for name in KEY), texts.offsets[rows]
+    return [_digests(texts, starts, ends), *keys, starts - origins, ends - origins]
 
 
-def _shorten(texts: pa.Array, excerpts: pa.Array, min_words: int) -> list[dict | None]:
+def _digests(texts: Ragged, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    data = texts.values.tobytes()
+    hashes = (xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist()))
+    return np.fromiter(hashes, np.uint64, len(starts)).view(np.int64)
+
+
+def _shorten(texts: pa.Array, repeats: pa.Array) -> list[dict | None]:
     """Each text without its repeated passages, or null if it has none."""
     results = []
-    for text, own in zip(Ragged.from_arrow(texts), excerpts.to_pylist()):
-        removed = _repeated_bytes(text, own, min_words) if own else np.zeros(0, dtype=bool)
-        spans = list(zip(*_stretches(removed)))
-        kept = text[~removed].tobytes().decode() if spans else None
-        results.append({"text": kept, "spans": spans} if spans else None)
+    for text, own in zip(Ragged.from_arrow(texts), repeats):
+        if not own.is_valid:
+            results.append(None)
+            continue
+        removed = _removed_bytes(text, *(field.to_numpy() for field in own.values.flatten()))
+        kept = text[~removed].tobytes().decode()
+        results.append({"text": kept, "spans": list(zip(*_marked_runs(removed)))})
     return results
 
 
-def _repeated_bytes(text: np.ndarray, excerpts: list[dict], min_words: int) -> np.ndarray:
-    """Marks the long runs of whole words that equal a source, and one gap beside each run."""
+def _removed_bytes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Marks the runs of words that the ranges cover, and one gap beside each run."""
     word_starts, word_ends = word_spans(Ragged(text, np.array([0, len(text)])))
-    repeated = np.zeros(len(word_starts), dtype=bool)
-    excerpts = sorted(excerpts, key=itemgetter("alignment", "start"))
-    for _, parts in groupby(excerpts, itemgetter("alignment")):
-        starts, ends = _equal_stretches(text, list(parts))
-        firsts, stops = np.searchsorted(word_starts, starts), word_ends.searchsorted(ends, "right")
-        long_enough = stops - firsts >= min_words
-        for first, stop in zip(firsts[long_enough], stops[long_enough]):
-            repeated[first:stop] = True
+    opened, closed = (
+        np.bincount(np.searchsorted(word_starts, edges), minlength=len(word_starts) + 1)
+        for edges in (starts, ends)
+    )
+    repeated = np.cumsum(opened - closed)[:-1] > 0
 
     gap_starts, gap_ends = np.append(0, word_ends), np.append(word_starts, len(text))
     removed = np.zeros(len(text), dtype=bool)
-    for first, stop in zip(*_stretches(repeated)):
+    for first, stop in zip(*_marked_runs(repeated)):
         removed[gap_starts[first] : gap_ends[stop]] = True
         if first > 0 and stop < len(repeated):
             # The words on both sides stay apart, and on separate lines if they were.
@@ -182,19 +169,6 @@ def _repeated_bytes(text: np.ndarray, excerpts: list[dict], min_words: int) -> n
     return removed
 
 
-def _equal_stretches(text: np.ndarray, parts: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """Where the text equals the excerpts of one source, which are in order and may overlap."""
-    origin = parts[0]["start"]
-    own = text[origin : max(part["start"] + len(part["source_bytes"]) for part in parts)]
-    equal = np.zeros(len(own), dtype=bool)
-    for part in parts:
-        start = part["start"] - origin
-        source = np.frombuffer(part["source_bytes"], np.uint8)[: len(own) - start]
-        equal[start : start + len(source)] = own[start : start + len(source)] == source
-    starts, ends = _stretches(equal)
-    return starts + origin, ends + origin
-
-
-def _stretches(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _marked_runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
     return edges[::2], edges[1::2]
