@@ -56,13 +56,35 @@ def test_each_shard_is_one_file_with_all_columns(spark, tmp_path):
     written = write_shards(documents(spark, rows), str(tmp_path), 4000).toArrow()
     assert sorted(rows_of(written.select(["doc_id", "text"]))) == rows
     assert_extra_columns_intact(written)
-    files = Counter(file.parent.name for file in tmp_path.glob("shards/*/*.parquet"))
+    files = Counter(file.parents[1].name for file in tmp_path.glob("shards/*/*/*.parquet"))
     listed = spark.read.parquet(str(tmp_path / "directory")).collect()
     assert files == {f"shard_id={shard.shard_id}": 1 for shard in listed} and len(files) > 3
     with pytest.raises(AnalysisException, match="already exists"):
         write_shards(documents(spark, rows), str(tmp_path))
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_repeated_rows_overflow_into_full_pages(
+    spark, tmp_path, as_on_a_cluster, monkeypatch, broadcast
+):
+    if not broadcast:
+        monkeypatch.setattr(sharding, "_MAX_BROADCAST_ENTRIES", 0)
+    rows = [(1, "x" * 300)] * 20 + [(2, "y" * 1500)] * 2 + [(3, "")] * 5 + [(4, None)] * 5
+    rows += [(n, prose(n, 20)) for n in range(5, 30)]
+    docs = documents(spark, rows).repartition(4).withColumn("page", F.lit("stale"))
+    written = write_shards(docs, str(tmp_path), 1000)
+    assert Counter(map(tuple, written["doc_id", "text"].collect())) == Counter(rows)
+    assert_extra_columns_intact(written.toArrow())
+    files = written.groupBy("shard_id", "page", F.col("_metadata.file_path")).agg(
+        F.collect_list("doc_id").alias("ids"), F.sum(sharding.document_bytes()).alias("n_bytes")
+    )
+    files = sorted(files.collect())
+    assert [file.ids for file in files if 1 in file.ids] == [[1] * 3] * 6 + [[1] * 2]
+    assert [file.ids for file in files if file.n_bytes > 1000] == [[2], [2]]
+    listed = spark.read.parquet(str(tmp_path / "directory"))["shard_id", "n_pages"].collect()
+    assert Counter(file.shard_id for file in files) == dict(listed)
+
+
 def test_an_empty_table_has_no_shards(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path)).collect() == []
 

@@ -134,10 +134,8 @@ def document_shards(
     """Write the documents as shards of limited size, and list which shard holds each."""
     docs = read_corpus_table(spark, data_dir, "documents")
     written = write_shards(docs, output_dir or work_folder(spark, "document-shards"), max_bytes)
-    prefix = F.substr(F.bin("shard_id"), F.lit(2))
-    return written.select(
-        "doc_id", "shard_id", prefix.alias("hash_prefix"), document_bytes().alias("n_bytes")
-    )
+    prefix = F.substr(F.bin("shard_id"), F.lit(2)).alias("hash_prefix")
+    return written.select("doc_id", "shard_id", prefix, document_bytes().alias("n_bytes"), "page")
 
 
 def packed_pieces(

@@ -5,6 +5,8 @@ with the empty prefix, and only a bucket that is too large is split, on the next
 grows, its shards therefore either stay or split, and no document moves between existing shards.
 
 A shard's id is its prefix after a leading 1 bit: shard 1 splits into 2 and 3, and 3 into 6 and 7.
+Rows that are equal in id and text have no bit to differ in. Where they alone exceed the limit,
+their shard goes on in overflow pages, each a file within the limit.
 """
 
 from functools import reduce
@@ -12,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.workspace import workspace
+from tillsight.llm.workspace import Stage, workspace
 from tillsight.sources.storage import child, materialise, write_table
 
 MAX_SHARD_BYTES = 64 << 20
@@ -39,8 +41,9 @@ def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFr
     """One row per shard with documents: ``shard_id``, ``depth``, ``n_documents``, ``n_bytes``.
 
     No bit can split a single document, nor rows that are equal in id and text. If these exceed
-    ``max_bytes`` they get a shard to themselves, which is marked ``oversized``. Null ids and texts
-    are hashed like any other, and an empty table has no shards.
+    ``max_bytes`` they get a shard to themselves, which is marked ``oversized``, and fill
+    ``n_pages`` files of up to ``page_rows`` rows. Null ids and texts are hashed like any other, and
+    an empty table has no shards.
     """
     if max_bytes < 1:
         raise ValueError("A shard must be able to hold at least one byte")
@@ -57,12 +60,39 @@ def build_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFr
             inside = _bucket(F.col("hash"), F.lit(last)) == F.col("shard_id")
             unsettled = unsettled.join(too_large.select("shard_id"), inside, "semi")
         directory = reduce(DataFrame.union, shards).drop("must_split")
-        oversized = F.col("n_bytes") > max_bytes
-        return materialise(directory.withColumn("oversized", oversized), "shard-directory")
+        oversized = (F.col("n_bytes") > max_bytes).alias("oversized")
+        page_rows = _rows_per_page(max_bytes).alias("page_rows")
+        n_pages = F.ceil(F.col("n_documents") / page_rows).alias("n_pages")
+        return materialise(directory.select("*", oversized, n_pages, page_rows), "shard-directory")
 
 
 def assign_shards(docs: DataFrame, directory: DataFrame) -> DataFrame:
-    """Add ``shard_id`` to the documents that the directory was built for, replacing any given one.
+    """Add ``shard_id`` to the documents that the directory was built for, replacing a given one."""
+    return _unpack(_look_up(docs, directory), "shard_id")
+
+
+def write_shards(docs: DataFrame, folder: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
+    """Write a Parquet file per shard and page below ``folder/shards``, then ``folder/directory``.
+
+    All columns and all rows are written, and returned as read back, with ``shard_id`` and ``page``
+    in place of any given ones. The page is 0 except in a shard of repeated rows that overflows, so
+    only a file with a single document can exceed ``max_bytes``. It fails rather than overwrite
+    shards that are already there.
+    """
+    directory = build_directory(docs, max_bytes)
+    with workspace(docs.sparkSession, "pages") as stage:
+        paged = _unpack(_with_pages(docs, directory, stage), "shard_id", "page")
+        # Shards of one depth have consecutive ids, so this gives a task one file, or seldom a few.
+        n_tasks = min(directory.agg(F.sum("n_pages")).first()[0] or 1, _MAX_WRITING_TASKS)
+        task = ((F.col("shard_id") + F.col("page")) % n_tasks).cast("int")
+        writer = paged.repartitionById(n_tasks, task).write.partitionBy("shard_id", "page")
+        writer.parquet(child(folder, "shards"))
+    write_table(directory, child(folder, "directory"))
+    return docs.sparkSession.read.schema(paged.schema).parquet(child(folder, "shards"))
+
+
+def _look_up(docs: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each document as the struct ``row``, with its shard's id, ``n_pages`` and ``page_rows``.
 
     The directory is indexed by the leading bits of the hash, and a shard with a shorter prefix
     fills several entries. The index has at most four entries per shard, so a few very deep shards
@@ -74,8 +104,8 @@ def assign_shards(docs: DataFrame, directory: DataFrame) -> DataFrame:
     surplus = F.greatest(F.col("depth") - index_bits, F.lit(0))
     prefix = F.call_function("shiftright", F.col("shard_id"), surplus)
     first, stop = (F.call_function("shiftleft", edge, spare) for edge in (prefix, prefix + 1))
-    entries = F.sequence(first, stop - 1)
-    index = directory.select("shard_id", "depth", F.explode(entries).alias("entry"))
+    entry = F.explode(F.sequence(first, stop - 1)).alias("entry")
+    index = directory.select("shard_id", "depth", "n_pages", "page_rows", entry)
     if (1 << index_bits) + n_shards <= _MAX_BROADCAST_ENTRIES:
         index = F.broadcast(index)
 
@@ -83,24 +113,39 @@ def assign_shards(docs: DataFrame, directory: DataFrame) -> DataFrame:
     belongs = (_bucket(F.col("hash"), F.lit(index_bits)) == F.col("entry")) & (
         _bucket(F.col("hash"), F.col("depth")) == F.col("shard_id")
     )
-    row = F.col("row").withField("shard_id", F.col("shard_id"))
-    return hashed.join(index, belongs, "left").select(row.alias("row")).select("row.*")
+    return hashed.join(index, belongs, "left").select("row", "shard_id", "n_pages", "page_rows")
 
 
-def write_shards(docs: DataFrame, folder: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
-    """Write one Parquet file per shard below ``folder/shards``, then ``folder/directory``.
+def _unpack(rows: DataFrame, *added: str) -> DataFrame:
+    """The fields of ``row`` as columns again, together with the named columns beside it."""
+    row = reduce(lambda row, name: row.withField(name, F.col(name)), added, F.col("row"))
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def _rows_per_page(max_bytes: int) -> Column:
+    """For a directory's entry. The rows of an oversized shard are all of one size."""
+    size = F.call_function("div", F.col("n_bytes"), F.col("n_documents"))
+    fitting = F.greatest(F.call_function("div", F.lit(max_bytes), size), F.lit(1))
+    return F.when(F.col("n_bytes") > max_bytes, fitting).otherwise(F.col("n_documents"))
 
-    All columns and all rows are written, and returned as read back. It fails rather than
-    overwrite shards that are already there.
+
+def _with_pages(docs: DataFrame, directory: DataFrame, stage: Stage) -> DataFrame:
+    """Each ``row`` with its ``shard_id`` and ``page``.
+
+    The rows of an overflowing shard are ranked within the parts in which they were read, and only
+    the counts of these parts meet in one task.
     """
-    directory = build_directory(docs, max_bytes)
-    assigned = assign_shards(docs, directory)
-    # Shards of one depth have consecutive ids, so this gives a task one shard, or seldom a few.
-    n_tasks = min(max(directory.count(), 1), _MAX_WRITING_TASKS)
-    by_shard = assigned.repartitionById(n_tasks, (F.col("shard_id") % n_tasks).cast("int"))
-    by_shard.write.partitionBy("shard_id").parquet(child(folder, "shards"))
-    write_table(directory, child(folder, "directory"))
-    return docs.sparkSession.read.schema(assigned.schema).parquet(child(folder, "shards"))
+    located, first_page = _look_up(docs, directory), F.lit(0).alias("page")
+    if directory.where("n_pages > 1").isEmpty():
+        return located.select("row", "shard_id", first_page)
+    position = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    copies = stage(located.where("n_pages > 1").withColumns(position))
+    so_far = F.sum("count").over(Window.partitionBy("shard_id").orderBy("part"))
+    parts = copies.groupBy("shard_id", "part").count().withColumn("so_far", so_far)
+    rank = F.row_number().over(Window.partitionBy("shard_id", "part").orderBy("serial"))
+    page = F.call_function("div", F.col("so_far") - rank, F.col("page_rows")).cast("int")
+    paged = copies.join(parts, ["shard_id", "part"]).select("row", "shard_id", page.alias("page"))
+    return paged.union(located.where("n_pages = 1").select("row", "shard_id", first_page))
 
 
 def _bucket(hashes: Column, depth: Column) -> Column:
