@@ -1,4 +1,4 @@
-"""A third of the corpus as exact copies and a third as near copies overload no task."""
+"""A third of the corpus as exact copies, as near copies or as one row overloads no task."""
 
 import pytest
 
@@ -41,6 +41,18 @@ def skewed_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def repeated_dir(spark, tmp_path_factory):
+    """A third of the rows are equal in id and text, and an earlier document has that text too."""
+    copy = prose("copy", 60)
+    rows = [(n, prose(n, 60)) if n % 3 else (3, copy) for n in range(3 * THIRD)]
+    folder = tmp_path_factory.mktemp("repeated")
+    docs = documents(spark, [(0, copy), *rows]).select("doc_id", "text")
+    docs.repartition(16).write.parquet(str(folder / "documents.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("corpus", ["skewed_dir", "repeated_dir"])
 @pytest.mark.parametrize(
     "query",
     [
@@ -52,7 +64,8 @@ def skewed_dir(spark, tmp_path_factory):
         queries.packed_pieces,
     ],
 )
-def test_no_task_gets_a_hot_group_whole(spark, skewed_dir, as_on_a_cluster, configure, query):
+def test_no_task_gets_a_hot_group_whole(spark, request, as_on_a_cluster, configure, query, corpus):
+    data_dir = request.getfixturevalue(corpus)
     configure(
         {
             HOT_KEY_ROWS_SETTING: 500,
@@ -61,7 +74,7 @@ def test_no_task_gets_a_hot_group_whole(spark, skewed_dir, as_on_a_cluster, conf
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )
-    work = event_log.measure(spark, lambda: query(spark, skewed_dir))
+    work = event_log.measure(spark, lambda: query(spark, data_dir))
     sizeable = [tasks for tasks in work.stages if sum(tasks) >= THIRD]
     assert max(max(tasks) / sum(tasks) for tasks in sizeable) < 0.3
     # Pairing the near copies would make two million rows.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.arrays import Ragged, index_ranges, offsets_of, sorted_distinct
 from tillsight.llm.batches import column_function, map_slices
 from tillsight.llm.chunking import chunk_bounds
-from tillsight.llm.documents import KEY, keyed_texts, sift, with_text
+from tillsight.llm.documents import KEY, keyed_texts, with_facts, with_text
 from tillsight.llm.tokenizer import ENCODING_SLICE_BYTES, TOKEN_ID, TokenizerFile, word_breaks
 from tillsight.llm.workspace import Stage, workspace
 from tillsight.operators.skew import salted_join
@@ -58,8 +58,8 @@ def encode_documents(
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("start", "length", "ids")).alias("chunks"))
     )
-    likely, others = sift(texts, uses)
-    supplied = likely.join(borrowed, KEY, "left").unionByName(others, allowMissingColumns=True)
+    likely, others = with_facts(texts, borrowed, wanted=uses)
+    supplied = likely.unionByName(others, allowMissingColumns=True)
     return map_slices(
         supplied.select("doc_id", "text", "chunks"),
         partial(_assemble, tokenizer=tokenizer, round_trip=round_trip),

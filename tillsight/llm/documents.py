@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.skew import salted_join
+
 KEY = ["doc", "version"]
 # Stands for a null id, which thereby comes after all others.
 NO_ID = 2**63 - 1
@@ -65,6 +67,16 @@ def sift(rows: DataFrame, wanted: DataFrame) -> Sifted:
     return Sifted(*(tested.where(side).select(rows.columns) for side in (is_set, ~is_set)))
 
 
+def with_facts(rows: DataFrame, facts: DataFrame, wanted: DataFrame | None = None) -> Sifted:
+    """Left-join facts, one row per key, to the keyed rows that are likely to have any.
+
+    The other rows stay where they are read. A row that is repeated very often is salted. If the
+    facts are costly to compute, give a stored table of their keys as ``wanted``.
+    """
+    likely, others = sift(rows, facts if wanted is None else wanted)
+    return Sifted(salted_join(likely, facts, KEY, "left"), others)
+
+
 def with_text(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """Add to rows with a document's key its ``text`` as bytes, once even if its row repeats."""
     named = sift(keyed(docs), requests).likely

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.arrays import Ragged, index_ranges
 from tillsight.llm.batches import column_function, map_slices
 from tillsight.llm.chunking import MIN_PASSAGE_WORDS, anchors, word_spans
-from tillsight.llm.documents import KEY, keyed, keyed_texts, sift, whole_text, with_text
+from tillsight.llm.documents import KEY, keyed, keyed_texts, whole_text, with_facts, with_text
 from tillsight.llm.workspace import Stage, workspace
 from tillsight.operators.skew import salted_join
 from tillsight.sources.storage import materialise
@@ -50,10 +50,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     if min_words < MIN_PASSAGE_WORDS:
         raise ValueError(f"Passages need at least {MIN_PASSAGE_WORDS} words to hold whole chunks")
-    repeats = _find_repeats(docs, min_words)
-    likely, untouched = sift(keyed(docs), repeats)
+    supplied, untouched = with_facts(keyed(docs), _find_repeats(docs, min_words))
     shorten = column_function(_shorten, f"STRUCT<text: STRING, spans: {_SPANS}>")
-    supplied = likely.join(repeats, KEY, "left")
     shortened = supplied.select("row", shorten(whole_text("row.text"), "repeats").alias("cut"))
     row = (
         F.col("row")
