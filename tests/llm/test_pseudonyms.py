@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from datetime import date, timedelta
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -18,6 +20,8 @@ IDENTIFIERS = {
     "4111111111111111": "card",
     "5555-5555-5555-4444": "card",
     "3782 822463 10005": "card",
+    "4222222222222": "card",
+    "3056 930902 5904": "card",
     "GB82WEST12345698765432": "iban",
     "DE89 3704 0044 0532 0130 00": "iban",
     "123-45-6789": "ssn",
@@ -29,10 +33,17 @@ IDENTIFIERS = {
     "2020-02-29": "date",
     "03/07/1985": "date",
     "24.12.1999": "date",
+    "2020/02/29": "date",
+    "03-07-1985": "date",
+    "25/12/1999": "date",
+    "07/Mar/1985": "date",
+    "07-May-1985": "date",
+    "Mar. 07, 1985": "date",
 }
 LOOK_ALIKES = """
     4111111111111112 GB83WEST12345698765432 666-45-6789 192.0.2.256 192.0.02.1 1.2.3.4.5 2021-02-29
     13/13/2020 x4111111111111111 3.4111111111111111 4.0 name@ @example.com 12345 ٤١١١١١١١١١١١١١١١
+    1700000000004 4222222222223 31/04/2020 2020-02/29 30-Feb-2020 2001:db8::1::2 2024:10:15 2000::10
 """
 
 
@@ -79,6 +90,23 @@ def test_a_value_keeps_its_pseudonym_in_every_spelling():
     assert replaced("1985-03-07T10:15:00") == f"{replaced('1985-03-07')}T10:15:00"
 
 
+def test_an_ipv6_address_keeps_its_pseudonym_in_every_spelling():
+    address = IPv6Address("2001:db8::8a2e:370:7334")
+    spellings = [address.compressed, address.exploded, address.exploded.upper()]
+    pseudonyms = [replaced(spelling) for spelling in spellings]
+    assert len({address, *map(IPv6Address, pseudonyms)}) == 2
+    assert list(map(len, pseudonyms)) == list(map(len, spellings))
+    assert [replaced(pseudonym, PERMUTATION.inverse()) for pseudonym in pseudonyms] == spellings
+
+
+@pytest.mark.parametrize("notation", ["%d/%m/%Y", "%m-%d-%Y", "%Y/%m/%d", "%d/%b/%Y"])
+def test_every_day_of_a_year_is_replaced_and_comes_back(notation):
+    days = [(date(2020, 1, 1) + timedelta(n)).strftime(notation) for n in range(366)]
+    pseudonyms = [replaced(day) for day in days]
+    assert not any(day == pseudonym for day, pseudonym in zip(days, pseudonyms))
+    assert [replaced(pseudonym, PERMUTATION.inverse()) for pseudonym in pseudonyms] == days
+
+
 @pytest.mark.parametrize("token", ["0123456789abcdef" * 2, "0123456789ABCDEF" * 4])
 def test_only_labelled_tokens_are_replaced(token):
     new = replaced(f'token = "{token}", commit {token}')

@@ -2,12 +2,16 @@
 
 A format's function returns another valid value of the same shape, or None if what the pattern
 found isn't valid. It permutes the value and not its spelling, so a number keeps its pseudonym
-whatever its separators, and a date whatever its notation.
+whatever its separators, and a date whatever its notation. The one exception is a date such as
+25/12/1999, which only its day above 12 tells from one with the month first: its pseudonym has such
+a day too, so it is linked within that notation alone.
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
+from functools import partial
+from ipaddress import AddressValueError, IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -17,6 +21,7 @@ _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
 # Area, group and serial numbers that a US social security number can have.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 # The values of an IPv4 octet, by its number of digits.
@@ -93,6 +98,24 @@ def _ipv4(match: re.Match, permutation: KeyedPermutation) -> str | None:
     return ".".join(map(str, permutation.symbols(octets, alphabets, "ipv4")))
 
 
+def _ipv6(match: re.Match, permutation: KeyedPermutation) -> str | None:
+    """The first digit, which marks a public address, stays. So do zeros that may be left out."""
+    address = match["value"]
+    try:
+        IPv6Address(address)
+    except AddressValueError:
+        return None
+    alphabets = {
+        place: _HEX_DIGITS[1:] if place == group.start() else _HEX_DIGITS
+        for group in re.finditer("[^0:][^:]*", address)
+        for place in range(max(group.start(), 1), group.end())
+    }
+    symbols = [address[place].lower() for place in alphabets]
+    changed = dict(zip(alphabets, permutation.symbols(symbols, list(alphabets.values()), "ipv6")))
+    image = "".join(changed.get(place, character) for place, character in enumerate(address))
+    return image.upper() if address.isupper() else image
+
+
 def _phone(match: re.Match, permutation: KeyedPermutation) -> str | None:
     """North American numbers keep any leading 1, and others their first two digits."""
     number = list(filter(str.isdigit, match["value"]))
@@ -103,23 +126,36 @@ def _phone(match: re.Match, permutation: KeyedPermutation) -> str | None:
     return _refill(match["value"], number[:kept] + line)
 
 
-def _date(match: re.Match, permutation: KeyedPermutation) -> str | None:
-    """Another real day from 1900 to 2099. Day and month are at least as wide as they were."""
-    named = match["month"] in _MONTHS
-    month = _MONTHS.index(match["month"]) + 1 if named else int(match["month"])
+def _date(
+    match: re.Match, permutation: KeyedPermutation, names: Sequence[str] = (), min_day: int = 1
+) -> str | None:
+    """Another real day from 1900 to 2099. Day and month are at least as wide as they were.
+
+    Months are numbers unless they have ``names``. Only days of the month from ``min_day`` on count.
+    """
+    month = names.index(match["month"]) + 1 if names else int(match["month"])
     try:
         day = date(int(match["year"]), month, int(match["day"]))
     except ValueError:
         return None
-    days = permutation.number((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "date")
-    image, text, origin = _FIRST_DAY + timedelta(days), match["value"], match.start("value")
+    if day.day < min_day:
+        return None
+    image = _other_day(day, permutation)
+    while image.day < min_day:
+        image = _other_day(image, permutation)
+    text, origin = match["value"], match.start("value")
     for part in sorted(("year", "month", "day"), key=match.start, reverse=True):
         number = getattr(image, part)
-        new = _MONTHS[number - 1] if named and part == "month" else f"{number:0{len(match[part])}}"
+        new = names[number - 1] if names and part == "month" else f"{number:0{len(match[part])}}"
         text = text[: match.start(part) - origin] + new + text[match.end(part) - origin :]
     return text
 
 
+def _other_day(day: date, permutation: KeyedPermutation) -> date:
+    days = permutation.number((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "date")
+    return _FIRST_DAY + timedelta(days)
+
+
 def _luhn_digit(body: list[str]) -> str:
     weighted = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(body)))
     return str(-sum(sum(divmod(value, 10)) for value in weighted) % 10)
@@ -143,6 +179,9 @@ def _alone(pattern: str) -> re.Pattern:
 
 _YEAR, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<day>\d\d?)"
 _MONTH, _MONTH_NAME = r"(?P<month>\d\d?)", f"(?P<month>{'|'.join(_MONTHS)})"
+_SHORT_MONTH = f"(?P<month>{'|'.join(_SHORT_MONTHS)})"
+_named_date, _short_date = partial(_date, names=_MONTHS), partial(_date, names=_SHORT_MONTHS)
+_day_first_date = partial(_date, min_day=13)
 
 # Where candidates overlap, the first format that accepts its own wins.
 FORMATS = (
@@ -161,12 +200,17 @@ FORMATS = (
     Format("phone", _alone(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"), _phone),
     Format("phone", _alone(r"\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}|\+[2-9]\d{7,14}"), _phone),
     Format("card", _alone(r"\d{15,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"), _card),
+    Format("card", _alone(r"4\d{12}|3\d{3}[ -]?\d{6}[ -]?\d{4}"), _card),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _ssn),
     Format("ipv4", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
-    Format("date", _alone(f"{_YEAR}-{_MONTH}-{_DAY}"), _date),
-    Format("date", _alone(f"{_MONTH}/{_DAY}/{_YEAR}"), _date),
+    Format("ipv6", _alone("(?i:[23][0-9a-f]{3}(?:::?[0-9a-f]{1,4}){2,7})"), _ipv6),
+    Format("date", _alone(f"{_YEAR}(?P<gap>[/-]){_MONTH}(?P=gap){_DAY}"), _date),
+    Format("date", _alone(f"{_MONTH}(?P<gap>[/-]){_DAY}(?P=gap){_YEAR}"), _date),
+    Format("date", _alone(f"{_DAY}(?P<gap>[/-]){_MONTH}(?P=gap){_YEAR}"), _day_first_date),
     Format("date", _alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
-    Format("date", _alone(f"{_MONTH_NAME} {_DAY}, {_YEAR}"), _date),
-    Format("date", _alone(f"{_DAY} {_MONTH_NAME} {_YEAR}"), _date),
+    Format("date", _alone(f"{_MONTH_NAME} {_DAY},? {_YEAR}"), _named_date),
+    Format("date", _alone(f"{_DAY} {_MONTH_NAME},? {_YEAR}"), _named_date),
+    Format("date", _alone(rf"{_SHORT_MONTH}\.? {_DAY},? {_YEAR}"), _short_date),
+    Format("date", _alone(rf"{_DAY}(?P<gap>[ /-]){_SHORT_MONTH}\.?(?P=gap){_YEAR}"), _short_date),
     Format("phone", _alone(r"\+[2-9]\d{0,2}(?: \(\d{1,4}\))?(?:[ -]\d{1,8}){1,5}"), _phone),
 )

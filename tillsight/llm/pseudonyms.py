@@ -34,9 +34,10 @@ def pseudonymise(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) ->
     """Replace the identifiers in ``text`` and list them in ``pseudonyms``.
 
     The kinds are card numbers and IBANs with right check digits, possible social security numbers,
-    phone numbers, IPv4 addresses, real dates, e-mail addresses and labelled hexadecimal access
-    tokens. A look-alike that fails its validation stays. ``pseudonyms`` gives each replacement's
-    ``kind`` and its ``start`` and ``end`` in characters of the new text, never the original.
+    phone numbers, IPv4 and public IPv6 addresses, real dates, e-mail addresses and labelled
+    hexadecimal access tokens. A look-alike that fails its validation stays. ``pseudonyms`` gives
+    each replacement's ``kind`` and its ``start`` and ``end`` in characters of the new text, never
+    the original.
 
     Every row is returned and texts of any length are searched whole. Null and empty texts stay as
     they are, with an empty list. A given column ``pseudonyms`` is replaced; others pass through.
@@ -45,7 +46,11 @@ def pseudonymise(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) ->
 
 
 def restore(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) -> DataFrame:
-    """Undo :func:`pseudonymise`. A restored day or month may have gained a leading zero."""
+    """Undo :func:`pseudonymise`. Values come back exactly, and their spelling nearly always.
+
+    A day or month may have gained a leading zero, a short month name whose pseudonym was May is
+    written out, and hexadecimal letters whose pseudonym had none are in lower case.
+    """
     return _rewrite(docs, KeyedPermutation(key).inverse(), kinds).drop("pseudonyms")
 
 
