@@ -19,7 +19,7 @@ from tillsight.llm.arrays import Ragged, index_ranges, offsets_of, sorted_distin
 from tillsight.llm.batches import column_function, map_slices
 from tillsight.llm.chunking import chunk_bounds
 from tillsight.llm.documents import KEY, keyed_texts, with_facts, with_text
-from tillsight.llm.tokenizer import ENCODING_SLICE_BYTES, TOKEN_ID, TokenizerFile, word_breaks
+from tillsight.llm.tokenizer import TOKEN_ID, TokenizerFile, word_breaks
 from tillsight.llm.workspace import Stage, workspace
 from tillsight.operators.skew import salted_join
 from tillsight.sources.storage import materialise
@@ -64,7 +64,6 @@ def encode_documents(
         supplied.select("doc_id", "text", "chunks"),
         partial(_assemble, tokenizer=tokenizer, round_trip=round_trip),
         f"{_ENCODED}, decoded STRING" if round_trip else _ENCODED,
-        ENCODING_SLICE_BYTES,
     )
 
 
@@ -161,7 +160,6 @@ def _encode_shared(
         with_text(shared, docs).select("digest", "copies", chunk.alias("chunk")),
         encode,
         "digest BINARY, copies BIGINT, ids BINARY",
-        ENCODING_SLICE_BYTES,
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tillsight.llm.arrays import Ragged
 from tillsight.llm.batches import map_slices
 from tillsight.llm.documents import KEY, keyed_texts, with_text
-from tillsight.llm.tokenizer import ENCODING_SLICE_BYTES, TokenizerFile
+from tillsight.llm.tokenizer import TokenizerFile
 from tillsight.llm.workspace import workspace
 from tillsight.operators.skew import salted_join
 from tillsight.sources.storage import child, empty_table, exists, materialise, read_stored
@@ -92,4 +92,4 @@ def _count(misses: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
         ids = tokenizer.encode(Ragged.from_arrow(batch["text"]))
         return [batch["content_digest"], ids.lengths, batch["copies"]]
 
-    return map_slices(misses, count, f"{_ENTRIES}, copies BIGINT", ENCODING_SLICE_BYTES)
+    return map_slices(misses, count, f"{_ENTRIES}, copies BIGINT")

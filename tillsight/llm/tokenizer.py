@@ -20,11 +20,10 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillsight.llm.arrays import Ragged, is_space, offsets_of, sorted_distinct
+from tillsight.llm.word_memory import WordMemory
 
 # Token ids are stored as binary values of little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
-# Texts are encoded in slices this large, so that looking up the remembered words pays off.
-ENCODING_SLICE_BYTES = 4 << 20
 
 # The most memory that the remembered words of one tokenizer take in a process.
 _REMEMBERED_BYTES = 24 << 20
@@ -97,7 +96,7 @@ class _Encoder:
 
     def __init__(self, file: TokenizerFile) -> None:
         self._file = file
-        self._words = self._word_ids = pa.array([], pa.large_binary())
+        self._memory = WordMemory(self._encode_words, _REMEMBERED_BYTES)
         if file.library == "sentencepiece":
             self._tokenizer = SentencePieceProcessor(model_proto=file.content)
         else:
@@ -111,22 +110,9 @@ class _Encoder:
         if not self._file.wordwise:
             return self._encode_each(texts)
         breaks = word_breaks(texts)
-        words = Ragged(texts.values, breaks).to_arrow()
-        by_word = Ragged.from_arrow(self._look_up(words), TOKEN_ID)
+        by_word = Ragged.from_arrow(self._memory.ids_of(Ragged(texts.values, breaks)), TOKEN_ID)
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(breaks, texts.offsets)])
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = self._encode_words(Ragged.from_arrow(coded.dictionary[known:])).to_arrow()
-        all_ids = pa.concat_arrays([self._word_ids, new_ids])
-        # Frequent words are met early, so the latest ones are forgotten when memory is full.
-        kept = len(all_ids)
-        while coded.dictionary[:kept].nbytes + all_ids[:kept].nbytes > _REMEMBERED_BYTES:
-            kept = kept * 9 // 10
-        self._words, self._word_ids = coded.dictionary[:kept], all_ids[:kept]
-        return all_ids.take(coded.indices[known:])
-
     def _encode_words(self, words: Ragged) -> Ragged:
         """Encode many words in one call where their bytes tell which tokens belong to which.
 
