@@ -15,7 +15,7 @@ from tillsight.functions.columns import first_true
 from tillsight.functions.dates import parse_day
 from tillsight.functions.exact import rounded_ratio
 from tillsight.operators import enrich
-from tillsight.operators.skew import hot_keys, split_off_hot
+from tillsight.operators.skew import hot_keys, partitions_to_sort, split_off_hot
 
 # The checks in the order of the report.
 CHECKS = (
@@ -83,7 +83,8 @@ def check_files(days: DataFrame, files: DataFrame) -> DataFrame:
     has its unrounded ``sales``.
     """
     sales = enrich.unrounded_sales(days).alias("sales")
-    measured = _measure_in_tasks(days.drop(*OUTLET), ["file_id"], sales)
+    by_file = days.drop(*OUTLET).repartition(partitions_to_sort(days), "file_id")
+    measured = _measure_in_tasks(by_file, ["file_id"], sales)
     counts = [*ROW_CHECKS, "duplicate_dates", "underperforming_days", "baseline_days"]
     runs = files.join(measured, "file_id", "left").fillna(0, counts)
     return _with_average(_with_outcome(runs))

@@ -9,6 +9,7 @@ from tillsight.functions.dates import parse_day
 from tillsight.operators import quality, uploads
 from tillsight.operators.enrich import enrich, unrounded_sales, with_totals
 from tillsight.operators.periods import per_calendar_month
+from tillsight.operators.skew import hot_keys, partitions_to_sort, split_off_hot
 from tillsight.operators.versions import LOAD_ORDER, OUTLET_DAY, last_per_key
 from tillsight.plans.inputs import uploaded_files
 from tillsight.plans.processing import folder_writer
@@ -29,29 +30,24 @@ def combined_sources_job(
     and day is enriched and written to ``daily_enriched``: the latest loaded row if there is one,
     else the file's last record. Returns that table's outlets, days and sales per source and month.
     """
-    write = folder_writer(output_dir or work_folder(spark, "combined-sources"))
+    write = folder_writer(output_dir or work_folder(spark, "combined-sources"), compact=True)
     files = uploaded_files(spark, data_dir)
     with (
-        staged(uploads.parse_files(files), "records") as records,
+        staged(uploads.parse_files(files), "records", compact=True) as records,
         staged(uploads.check_uploads(records, files), "checks") as checks,
     ):
         failed = checks.where(~quality.has_passed()).select(*FILE, F.col("outcome").alias("reason"))
         winners = uploads.newest_files(checks.where(quality.has_passed()))
-        rows = _with_reason(
-            _in_one_schema(
-                read_table(spark, data_dir, "daily_sales"), records.join(winners, "file_id", "semi")
-            )
+        loaded = read_table(spark, data_dir, "daily_sales")
+        uploaded = records.join(winners, "file_id", "semi")
+        current = _current_days(loaded, uploaded)
+        rejected = _with_reason(_in_one_schema(_rejected(loaded), _rejected(uploaded)))
+        days, *_ = run_together(
+            spark,
+            lambda: write("daily_enriched", enrich(current, OUTLET, partitioned=True)),
+            lambda: write("rejected_rows", rejected),
+            lambda: write("failed_files", failed),
         )
-        # Only loaded rows have a time of loading, so they come after all records of a file.
-        order = (*LOAD_ORDER, "record_no")
-        current = last_per_key(rows.where("reason IS NULL").drop("reason"), OUTLET_DAY, order)
-        with staged(current, "combined-days") as current:
-            days, *_ = run_together(
-                spark,
-                lambda: write("daily_enriched", enrich(current, OUTLET)),
-                lambda: write("rejected_rows", rows.where("reason IS NOT NULL")),
-                lambda: write("failed_files", failed),
-            )
     return per_calendar_month(days, ["source"]).agg(
         F.count_distinct(*OUTLET).alias("outlets"),
         F.count("*").alias("days"),
@@ -59,6 +55,21 @@ def combined_sources_job(
     )
 
 
+def _current_days(loaded: DataFrame, records: DataFrame) -> DataFrame:
+    """The sound row that counts for each outlet and ``day``, partitioned by outlet.
+
+    Each source is shuffled once, in its own types, since amounts are much wider in the common
+    schema. A hot outlet sheds its repeats first. Its records come from one file, which fits a task.
+    """
+    ordinary, hot = map(_sound, split_off_hot(loaded, hot_keys(loaded, OUTLET)))
+    thinned = last_per_key(_with_day(hot), OUTLET_DAY, LOAD_ORDER).drop("day")
+    sources = ordinary.unionByName(thinned).select(loaded.columns), _sound(records)
+    partitions = partitions_to_sort(loaded, records)
+    rows = _in_one_schema(*(source.repartition(partitions, *OUTLET) for source in sources))
+    # Only loaded rows have a time of loading, so they come after all records of a file.
+    return last_per_key(_with_day(rows), OUTLET_DAY, (*LOAD_ORDER, "record_no"))
+
+
 def _in_one_schema(loaded: DataFrame, records: DataFrame) -> DataFrame:
     """Both kinds of row with their ``source``. A column that one kind lacks is null for it."""
     return loaded.withColumn("source", F.lit(FROM_ROWS)).unionByName(
@@ -69,5 +80,17 @@ def _in_one_schema(loaded: DataFrame, records: DataFrame) -> DataFrame:
 def _with_reason(rows: DataFrame) -> DataFrame:
     """Add each row's ``day``, and the ``reason`` to reject it, which is null for a sound row."""
     faults = {"negative_sales": F.col(TOTAL) < 0, "unreadable_date": F.isnull("day")}
-    judged = with_totals(rows).withColumn("day", parse_day("datum"))
+    judged = _with_day(with_totals(rows))
     return judged.select(*rows.columns, "day", first_true(faults).alias("reason"))
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", parse_day("datum"))
+
+
+def _sound(rows: DataFrame) -> DataFrame:
+    return _with_reason(rows).where("reason IS NULL").select(rows.columns)
+
+
+def _rejected(rows: DataFrame) -> DataFrame:
+    return _with_reason(rows).where("reason IS NOT NULL").select(rows.columns)

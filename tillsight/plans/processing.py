@@ -55,7 +55,7 @@ class QualityGateError(ValueError):
         self.checked = checked
 
 
-def folder_writer(output_dir: str) -> TableWriter:
+def folder_writer(output_dir: str, compact: bool = False) -> TableWriter:
     """Overwrites each table as a Parquet folder of its name."""
 
     def write(name: str, rows: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def folder_writer(output_dir: str) -> TableWriter:
         year = F.col("sale_year")
         folders = dict.fromkeys(layout, F.when(year.between(*_FOLDER_YEARS), year).otherwise(0))
         path = storage.child(output_dir, name)
-        return storage.write_table(rows.withColumns(folders), path, layout)
+        return storage.write_table(rows.withColumns(folders), path, layout, compact)
 
     return write
 
