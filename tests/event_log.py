@@ -15,11 +15,15 @@ _PATIENCE_SECONDS = 60
 
 @dataclass(frozen=True)
 class Work:
-    """The rows read and written, and for each stage the shuffled rows that each task received."""
+    """The rows read and written, and for each stage the shuffled rows that each task received.
+
+    ``plans`` has the physical plans of all statements as text.
+    """
 
     rows_read: int
     rows_written: int
     stages: list[list[int]]
+    plans: str
 
     @property
     def rows_shuffled(self) -> int:
@@ -42,8 +46,10 @@ def measure(spark: SparkSession, query: Callable[[], DataFrame]) -> Work:
     start = _end_of(spark, log)
     query().write.format("noop").mode("overwrite").save()
     end = _end_of(spark, log)
-    rows_read, rows_written, stages = 0, 0, defaultdict(list)
-    for line in _read_from(log, start)[: end - start].splitlines():
+    rows_read, rows_written, stages, plans = 0, 0, defaultdict(list), []
+    for line in _read_from(log, start)[: end - start].splitlines()[:-1]:
+        if b"SparkListenerSQLExecutionStart" in line[:100]:
+            plans.append(json.loads(line)["physicalPlanDescription"])
         if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
             task = json.loads(line)
             metrics = task.get("Task Metrics")
@@ -52,7 +58,7 @@ def measure(spark: SparkSession, query: Callable[[], DataFrame]) -> Work:
                 rows_written += metrics["Output Metrics"]["Records Written"]
                 received = metrics["Shuffle Read Metrics"]["Total Records Read"]
                 stages[task["Stage ID"]].append(received)
-    return Work(rows_read, rows_written, list(stages.values()))
+    return Work(rows_read, rows_written, list(stages.values()), "\n".join(plans))
 
 
 def _end_of(spark: SparkSession, log: Path) -> int:

@@ -1,5 +1,6 @@
 """Jobs shuffle and sort no more rows than they must, in tasks that don't grow with the input."""
 
+import re
 from datetime import date
 
 import pytest
@@ -8,6 +9,7 @@ from tests import event_log
 from tests.building import csv_history, history, sale, upload, write_tables
 from tests.comparing import assert_matches_sql
 from tillsight.jobs import JOBS
+from tillsight.sources.open_files import OPEN_FILES_SETTING, a_file_per_folder
 
 OUTLETS, DAYS = 60, 200
 ROWS = OUTLETS * DAYS
@@ -52,3 +54,27 @@ def test_combined_days_are_shuffled_and_written_once(spark, data_dir, configure)
     assert len([tasks for tasks in work.stages if sum(tasks) >= ROWS]) == 1
     assert work.rows_written < 2 * ROWS
     assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+
+
+def sorts_by_year(spark, data_dir, name):
+    plans = event_log.measure(spark, lambda: JOBS[name](spark, data_dir)).plans
+    assert "WriteFiles" in plans
+    return re.findall(r"Arguments: \[(?:year_folder|sale_year)#\d+ ASC NULLS FIRST\]", plans)
+
+
+def test_enriched_days_reach_their_folders_unsorted(spark, data_dir):
+    assert not sorts_by_year(spark, data_dir, "daily_enriched")
+
+
+def test_the_limit_on_open_files_lasts_until_the_last_write_ends(spark, configure):
+    first, second = a_file_per_folder(spark), a_file_per_folder(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(OPEN_FILES_SETTING, None) is not None
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+    configure({OPEN_FILES_SETTING: 3})
+    with a_file_per_folder(spark):
+        assert spark.conf.get(OPEN_FILES_SETTING) == "3"
+    assert spark.conf.get(OPEN_FILES_SETTING) == "3"

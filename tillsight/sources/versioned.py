@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from tillsight.operators.lookups import matching, narrowed
 from tillsight.sources import storage
+from tillsight.sources.open_files import a_file_per_folder
 
 logger = logging.getLogger(__name__)
 
@@ -204,7 +205,8 @@ class VersionedTable:
         if self._keys:
             rows = rows.sortWithinPartitions(*layout, self._keys[0])
             options["parquet.page.row.count.limit"] = _PAGE_ROWS
-        rows.write.options(**options).partitionBy(*layout).parquet(path)
+        with a_file_per_folder(rows.sparkSession):
+            rows.write.options(**options).partitionBy(*layout).parquet(path)
         pattern = f"{_PARTITION}=*/*.parquet" if layout else "*.parquet"
         return {
             storage.child(folder, name): (int(re.split("[=/]", name)[1]) if layout else 0, size)
