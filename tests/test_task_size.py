@@ -78,3 +78,7 @@ def test_the_limit_on_open_files_lasts_until_the_last_write_ends(spark, configur
     with a_file_per_folder(spark):
         assert spark.conf.get(OPEN_FILES_SETTING) == "3"
     assert spark.conf.get(OPEN_FILES_SETTING) == "3"
+
+
+def test_the_risk_model_sorts_days_in_small_tasks(largest_task):
+    assert largest_task("underperformance_risk_model") < ROWS / 4
