@@ -82,3 +82,7 @@ def test_the_limit_on_open_files_lasts_until_the_last_write_ends(spark, configur
 
 def test_the_risk_model_sorts_days_in_small_tasks(largest_task):
     assert largest_task("underperformance_risk_model") < ROWS / 4
+
+
+def test_the_coming_week_is_scored_in_small_tasks(largest_task):
+    assert largest_task("week_ahead_risk") < ROWS / 4
