@@ -86,3 +86,7 @@ def test_the_risk_model_sorts_days_in_small_tasks(largest_task):
 
 def test_the_coming_week_is_scored_in_small_tasks(largest_task):
     assert largest_task("week_ahead_risk") < ROWS / 4
+
+
+def test_a_year_is_stored_and_replaced_unsorted(spark, data_dir):
+    assert not sorts_by_year(spark, data_dir, "year_backfill")
