@@ -9,6 +9,7 @@ from tests import event_log
 from tests.building import csv_history, history, sale, upload, write_tables
 from tests.comparing import assert_matches_sql
 from tillsight.jobs import JOBS
+from tillsight.operators import audits
 from tillsight.sources.open_files import OPEN_FILES_SETTING, a_file_per_folder
 
 OUTLETS, DAYS = 60, 200
@@ -90,3 +91,15 @@ def test_the_coming_week_is_scored_in_small_tasks(largest_task):
 
 def test_a_year_is_stored_and_replaced_unsorted(spark, data_dir):
     assert not sorts_by_year(spark, data_dir, "year_backfill")
+
+
+def test_usual_amounts_are_not_shuffled_to_find_keying_errors(spark, data_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    work = event_log.measure(spark, lambda: JOBS["keying_error_suspects"](spark, data_dir))
+    assert work.rows_shuffled < ROWS / 10
+
+
+def test_outlets_that_are_screened_together_lose_no_keying_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(audits, "SCREENED_GROUPS", 2)
+    name = "keying_error_suspects"
+    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)

@@ -21,9 +21,12 @@ from tillsight.operators.versions import (
     first_per_key,
     is_plausible,
 )
+from tillsight.sources.storage import materialise
 
 # An outlet's usual amount of a product code is trusted once it rests on this many rows.
 MIN_ROWS_FOR_USUAL_AMOUNT = 30
+# Outlets are screened for doubtful amounts in at most this many groups, which take about 20 MB.
+SCREENED_GROUPS = 1 << 18
 
 
 def calendar_mismatches(rows: DataFrame) -> DataFrame:
@@ -172,7 +175,7 @@ def keying_error_suspects(rows: DataFrame, min_factor: int) -> DataFrame:
     """Amounts of at least ``min_factor`` times what the outlet usually sells of the product code.
 
     The usual amount is the mean of the outlet's other rows, so an error doesn't hide behind the
-    mean that it raises.
+    mean that it raises. Only rows with a high amount are joined to their outlet's figures.
     """
 
     def history(code: str) -> Column:
@@ -189,10 +192,11 @@ def keying_error_suspects(rows: DataFrame, min_factor: int) -> DataFrame:
         return amount >= figures["screen"], F.struct(name, amount, figures)
 
     histories = rows.groupBy(*OUTLET).agg(F.count("*").alias("rows"), *map(history, PRODUCT_CODES))
+    histories = materialise(histories, "usual-amounts")
     amount = F.col("amount")
     other_sales, other_rows = F.col("history.sales") - amount, F.col("history.count") - 1
     return (
-        salted_join(rows, histories, OUTLET, row_count="rows")
+        salted_join(_with_high_amount(rows, histories), histories, OUTLET, row_count="rows")
         .withColumn("candidate", _rows_where(*map(candidate, PRODUCT_CODES)))
         .select("line_id", *OUTLET, "datum", "candidate.*")
         .where((other_sales > 0) & (other_rows >= MIN_ROWS_FOR_USUAL_AMOUNT))
@@ -203,6 +207,20 @@ def keying_error_suspects(rows: DataFrame, min_factor: int) -> DataFrame:
     )
 
 
+def _with_high_amount(rows: DataFrame, histories: DataFrame) -> DataFrame:
+    """All rows with an amount that reaches its outlet's screen, and some more, without a shuffle.
+
+    Outlets are hashed into groups, and each group is held to the lowest screens among them. So the
+    broadcast has a fixed largest size, and more outlets only let more rows through.
+    """
+    group = F.pmod(F.xxhash64(*OUTLET), F.lit(SCREENED_GROUPS)).alias("outlet_group")
+    lowest = (F.min(f"{code}_history.screen").alias(f"{code}_screen") for code in PRODUCT_CODES)
+    screens = histories.groupBy(group).agg(*lowest)
+    is_high = reduce(or_, (F.col(code) >= F.col(f"{code}_screen") for code in PRODUCT_CODES))
+    screened = rows.select("*", group).join(F.broadcast(screens), "outlet_group")
+    return screened.where(is_high).select(rows.columns)
+
+
 def _rows_where(*cases: tuple[Column, Column]) -> Column:
     """Generator: a row for each pair of condition and value, null where the condition fails.
 
