@@ -103,3 +103,7 @@ def test_outlets_that_are_screened_together_lose_no_keying_error(spark, sample_d
     monkeypatch.setattr(audits, "SCREENED_GROUPS", 2)
     name = "keying_error_suspects"
     assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
+
+
+def test_registered_tables_are_built_in_small_tasks(largest_task):
+    assert largest_task("catalog_registration_job") < ROWS / 4

@@ -57,7 +57,8 @@ def check_runs(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     if not by:
         return _with_average(_with_outcome(_measure_across_cluster(rows, by)))
     ordinary, hot = split_off_hot(rows, hot_keys(rows, by))
-    measured = _measure_in_tasks(enrich.with_totals(ordinary), by)
+    days = enrich.with_totals(ordinary).repartition(partitions_to_sort(rows), *by)
+    measured = _measure_in_tasks(days, by)
     return _with_average(_with_outcome(measured.unionByName(_measure_across_cluster(hot, by))))
 
 
