@@ -107,3 +107,8 @@ def test_outlets_that_are_screened_together_lose_no_keying_error(spark, sample_d
 
 def test_registered_tables_are_built_in_small_tasks(largest_task):
     assert largest_task("catalog_registration_job") < ROWS / 4
+
+
+def test_outlets_are_checked_in_small_tasks_and_published_unsorted(spark, data_dir, largest_task):
+    assert largest_task("outlet_etl_job") < ROWS / 4
+    assert not sorts_by_year(spark, data_dir, "outlet_etl_job")
