@@ -112,3 +112,7 @@ def test_registered_tables_are_built_in_small_tasks(largest_task):
 def test_outlets_are_checked_in_small_tasks_and_published_unsorted(spark, data_dir, largest_task):
     assert largest_task("outlet_etl_job") < ROWS / 4
     assert not sorts_by_year(spark, data_dir, "outlet_etl_job")
+
+
+def test_the_days_behind_outlet_reports_are_written_unsorted(spark, data_dir):
+    assert not sorts_by_year(spark, data_dir, "outlet_reports_job")
