@@ -116,3 +116,7 @@ def test_outlets_are_checked_in_small_tasks_and_published_unsorted(spark, data_d
 
 def test_the_days_behind_outlet_reports_are_written_unsorted(spark, data_dir):
     assert not sorts_by_year(spark, data_dir, "outlet_reports_job")
+
+
+def test_uploads_are_compared_in_small_tasks(largest_task):
+    assert largest_task("file_restatement_diff") < ROWS / 4
