@@ -120,3 +120,7 @@ def test_the_days_behind_outlet_reports_are_written_unsorted(spark, data_dir):
 
 def test_uploads_are_compared_in_small_tasks(largest_task):
     assert largest_task("file_restatement_diff") < ROWS / 4
+
+
+def test_a_load_is_merged_in_small_tasks(largest_task):
+    assert largest_task("latest_day_upsert") < ROWS / 2
