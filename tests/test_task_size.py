@@ -124,3 +124,11 @@ def test_uploads_are_compared_in_small_tasks(largest_task):
 
 def test_a_load_is_merged_in_small_tasks(largest_task):
     assert largest_task("latest_day_upsert") < ROWS / 2
+
+
+def test_the_days_behind_business_reports_are_written_unsorted(spark, data_dir):
+    assert not sorts_by_year(spark, data_dir, "business_reports_job")
+
+
+def test_the_dates_behind_business_reports_are_checked_in_small_tasks(largest_task):
+    assert largest_task("business_reports_job") < ROWS / 4

@@ -205,7 +205,13 @@ def _join_date_checks(measured: DataFrame, rows: DataFrame, by: Sequence[str]) -
     A date is a duplicate within one outlet, also in a run that spans many outlets.
     """
     sender = [key for key in rows.columns if key in (*by, *OUTLET)]
-    texts = rows.select(*sender, "datum").distinct().withColumn("day", parse_day("datum"))
+    texts = rows.select(*sender, "datum")
+    if sender and not by:
+        # Few texts repeat, so only a hot outlet's are worth holding in memory before the shuffle.
+        ordinary, hot = split_off_hot(texts, hot_keys(texts, sender))
+        thinned = ordinary.unionByName(hot.distinct())
+        texts = thinned.repartition(partitions_to_sort(rows), *texts.columns)
+    texts = texts.distinct().withColumn("day", parse_day("datum"))
     dates = texts.groupBy(*by).agg(_dates(F.count("*")))
     joined = measured.join(dates, list(by)) if by else measured.withColumn("dates", dates.scalar())
     return _unpack_dates(joined)
