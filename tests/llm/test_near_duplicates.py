@@ -20,6 +20,7 @@ from tests.llm.texts import (
 )
 from tillsight.llm import queries
 from tillsight.llm.components import connected_components
+from tillsight.llm.confirmation import _block_pairs
 from tillsight.llm.expected_results import NEAR_DUPLICATE_GROUPS_SQL
 from tillsight.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from tillsight.llm.shingles import band_keys, min_max_signatures, shingle_sets
@@ -129,3 +130,20 @@ def test_a_graph_too_large_for_one_task_is_contracted(spark, as_on_a_cluster):
     first = smallest_linked({node for link in links for node in link}, links)
     assert {node: first[label] for node, label in labels.items()} == first
     assert len(set(labels.values())) == len(set(first.values()))
+
+
+def test_blocks_are_paired_in_two_passes_over_the_bands(spark, as_on_a_cluster):
+    passed = spark.sparkContext.accumulator(0)
+
+    def count_nodes(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    nodes = spark.range(200).selectExpr(
+        "id AS node", "id % 2 AS side", "id % 3 AS block", "array(-1L, id) AS bands"
+    )
+    with workspace(spark, "test") as stage:
+        tasks = _block_pairs(nodes.mapInArrow(count_nodes, nodes.schema), stage).collect()
+    assert Counter(row.node for row in tasks) == dict.fromkeys(range(200), 3)
+    assert passed.value == 2 * 200

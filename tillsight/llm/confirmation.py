@@ -20,7 +20,7 @@ from tillsight.llm.arrays import Ragged
 from tillsight.llm.components import smallest_reachable
 from tillsight.llm.shingles import similar_pairs
 from tillsight.llm.workspace import Stage
-from tillsight.operators.skew import salted_join
+from tillsight.operators.skew import hot_among, salted_join
 
 BLOCK_SHINGLES = 1 << 17
 # A node counts as this many shingles more than it has, which bounds the nodes in a block.
@@ -46,7 +46,7 @@ def confirm_links(
     crowds = stage(_deal(_with_centres(nodes), "centre", block_shingles).where("n_blocks > 1"))
     around_centres = stage(_compare(_beside_centres(crowds).join(shingles, "node"), threshold))
     dealt = stage(_deal(_with_sides(nodes, crowds, around_centres), "side", block_shingles))
-    between_blocks = stage(_compare(_block_pairs(dealt).join(shingles, "node"), threshold))
+    between_blocks = stage(_compare(_block_pairs(dealt, stage).join(shingles, "node"), threshold))
     return links.union(around_centres).union(between_blocks)
 
 
@@ -91,20 +91,26 @@ def _with_sides(nodes: DataFrame, crowds: DataFrame, links: DataFrame) -> DataFr
     return nodes.join(cores, "node", "left").select("node", "n_shingles", "bands", side)
 
 
-def _block_pairs(nodes: DataFrame) -> DataFrame:
+def _block_pairs(nodes: DataFrame, stage: Stage) -> DataFrame:
     """For each ``node``, every ``task``: its own block with one that it shares a bucket with.
 
     Two blocks of one core aren't paired. The blocks in a bucket are held as bitmaps of 64, so a
-    bucket that spans many blocks still makes few rows.
+    bucket that spans many blocks still makes few rows. One pass over the bands gives all that is
+    needed of the buckets, and a second one brings it back to the nodes.
     """
     members = nodes.select("node", "side", "block", F.explode("bands").alias("bucket"))
-    bitmaps = members.groupBy(
-        "bucket", F.col("side").alias("other_side"), F.shiftright("block", 6).alias("word")
-    ).agg(F.expr("bit_or(shiftleft(1L, int(block & 63)))").alias("bits"))
-    sides = members.groupBy("bucket", "side").agg(F.count("*").alias("size"))
+    bucket_side = ["bucket", "side"]
+    words = stage(
+        members.groupBy(*bucket_side, F.shiftright("block", 6).alias("word")).agg(
+            F.expr("bit_or(shiftleft(1L, int(block & 63)))").alias("bits"),
+            F.count("*").alias("size"),
+        )
+    )
+    bitmaps = words.select("bucket", F.col("side").alias("other_side"), "word", "bits")
+    sides = words.groupBy(bucket_side).agg(F.sum("size").alias("size"))
     to_meet = sides.join(bitmaps, "bucket").where("side != other_side OR (side < 0 AND size > 1)")
     met = (
-        salted_join(members, to_meet, ["bucket", "side"])
+        salted_join(members, to_meet, bucket_side, hot=hot_among(sides, bucket_side, "size"))
         .groupBy("node", "side", "block", "other_side", "word")
         .agg(F.bit_or("bits").alias("bits"))
     )
