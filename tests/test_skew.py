@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillsight.operators.ranks import medians, with_rank
 from tillsight.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, salted_join, split_off_hot
 from tillsight.operators.versions import line_history, mark_latest
+from tillsight.sources.storage import materialise
 
 
 @pytest.fixture
@@ -31,6 +32,15 @@ def test_identical_rows_of_a_hot_key_reach_many_tasks(rows, as_on_a_cluster, con
     assert max(hot_rows for _, hot_rows in tasks) < 1000
 
 
+def test_a_hot_key_in_one_stored_file_reaches_many_tasks(rows, as_on_a_cluster, configure):
+    configure({HOT_KEY_ROWS_SETTING: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    stored = materialise(rows.coalesce(1), "test")
+    joined = salted_join(stored, stored.groupBy("key").count(), ["key"], stored=True)
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0)).collect()
+    assert sum(hot_rows for _, hot_rows in tasks) == stored.where("key = 0").count()
+    assert max(hot_rows for _, hot_rows in tasks) < 1000
+
+
 def test_joins_that_would_repeat_facts_are_refused(rows):
     with pytest.raises(ValueError):
         salted_join(rows, rows, ["key"], "full")

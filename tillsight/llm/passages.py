@@ -96,7 +96,7 @@ def _first_places(stretches: DataFrame) -> DataFrame:
 
 
 def _later_places(stretches: DataFrame, firsts: DataFrame) -> DataFrame:
-    joined = salted_join(stretches, firsts, _DIGESTS, row_count="copies")
+    joined = salted_join(stretches, firsts, _DIGESTS, row_count="copies", stored=True)
     return joined.where(F.struct(*_PLACE) != F.col("first")).select(_PLACE)
 
 
