@@ -17,13 +17,15 @@ _PATIENCE_SECONDS = 60
 class Work:
     """The rows read and written, and for each stage the shuffled rows that each task received.
 
-    ``plans`` has the physical plans of all statements as text.
+    ``plans`` has the physical plans of all statements as text. ``most_sent`` is the largest number
+    of rows that one task sent to a shuffle.
     """
 
     rows_read: int
     rows_written: int
     stages: list[list[int]]
     plans: str
+    most_sent: int
 
     @property
     def rows_shuffled(self) -> int:
@@ -46,7 +48,7 @@ def measure(spark: SparkSession, query: Callable[[], DataFrame]) -> Work:
     start = _end_of(spark, log)
     query().write.format("noop").mode("overwrite").save()
     end = _end_of(spark, log)
-    rows_read, rows_written, stages, plans = 0, 0, defaultdict(list), []
+    rows_read, rows_written, stages, plans, most_sent = 0, 0, defaultdict(list), [], 0
     for line in _read_from(log, start)[: end - start].splitlines()[:-1]:
         if b"SparkListenerSQLExecutionStart" in line[:100]:
             plans.append(json.loads(line)["physicalPlanDescription"])
@@ -58,7 +60,9 @@ def measure(spark: SparkSession, query: Callable[[], DataFrame]) -> Work:
                 rows_written += metrics["Output Metrics"]["Records Written"]
                 received = metrics["Shuffle Read Metrics"]["Total Records Read"]
                 stages[task["Stage ID"]].append(received)
-    return Work(rows_read, rows_written, list(stages.values()), "\n".join(plans))
+                sent = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                most_sent = max(most_sent, sent)
+    return Work(rows_read, rows_written, list(stages.values()), "\n".join(plans), most_sent)
 
 
 def _end_of(spark: SparkSession, log: Path) -> int:

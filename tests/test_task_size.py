@@ -10,6 +10,8 @@ from tests.building import csv_history, history, sale, upload, write_tables
 from tests.comparing import assert_matches_sql
 from tillsight.jobs import JOBS
 from tillsight.operators import audits
+from tillsight.operators.skew import INITIAL_PARTITIONS_SETTING, SCAN_BYTES_SETTING, shuffles_sized_for
+from tillsight.plans.inputs import raw_rows
 from tillsight.sources.open_files import OPEN_FILES_SETTING, a_file_per_folder
 
 OUTLETS, DAYS = 60, 200
@@ -89,6 +91,46 @@ def test_the_coming_week_is_scored_in_small_tasks(largest_task):
     assert largest_task("week_ahead_risk") < ROWS / 4
 
 
+@pytest.mark.parametrize("name", ["week_ahead_risk", "underperformance_risk_model"])
+def test_days_are_sorted_only_by_load_by_date_and_by_weekday(spark, data_dir, name):
+    plans = event_log.measure(spark, lambda: JOBS[name](spark, data_dir)).plans
+    assert len(re.findall(r"Arguments: \[outlet_id#\d+L ASC NULLS FIRST", plans)) == 3
+
+
+@pytest.fixture
+def most_sent(spark, tmp_path, configure):
+    """Runs a job on files that one task could scan; returns the most rows that a task shuffled."""
+    rows = [row for n in range(OUTLETS) for row in history(DAYS, 10 + n, outlet_id=n)]
+    files = write_tables(tmp_path, parts=16, daily_sales=rows)
+    configure(
+        {
+            "spark.sql.files.minPartitionNum": 1,
+            "spark.sql.files.openCostInBytes": 0,
+            "spark.tillsight.sortInputBytes": 4000,
+        }
+    )
+    return lambda name: event_log.measure(spark, lambda: JOBS[name](spark, files)).most_sent
+
+
+def test_the_days_behind_the_coming_week_are_sent_from_small_scans(most_sent):
+    assert most_sent("week_ahead_risk") < ROWS / 2
+
+
+@pytest.mark.parametrize("setting", [INITIAL_PARTITIONS_SETTING, SCAN_BYTES_SETTING])
+def test_sized_shuffles_leave_the_session_as_it_was(spark, data_dir, configure, setting):
+    configure({"spark.sql.shuffle.partitions": 2, "spark.tillsight.sortInputBytes": 4000})
+    rows = raw_rows(spark, data_dir)
+    with pytest.raises(InterruptedError), shuffles_sized_for(rows):
+        assert int(spark.conf.get(setting)) > 3
+        raise InterruptedError("stopped by the test")
+    assert spark.conf.get(setting, None) is None
+
+    configure({setting: 3})
+    with shuffles_sized_for(rows):
+        assert spark.conf.get(setting) == "3"
+    assert spark.conf.get(setting) == "3"
+
+
 def test_a_year_is_stored_and_replaced_unsorted(spark, data_dir):
     assert not sorts_by_year(spark, data_dir, "year_backfill")
 
