@@ -16,6 +16,13 @@ from tillsight.sources.open_files import OPEN_FILES_SETTING, a_file_per_folder
 
 OUTLETS, DAYS = 60, 200
 ROWS = OUTLETS * DAYS
+MONTHS = OUTLETS * 7
+# As with so many outlets that their means aren't broadcast and their months fill many partitions.
+AS_WITH_MANY_OUTLETS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 100,
+}
 
 
 @pytest.fixture(scope="module")
@@ -156,6 +163,38 @@ def test_outlets_are_checked_in_small_tasks_and_published_unsorted(spark, data_d
     assert not sorts_by_year(spark, data_dir, "outlet_etl_job")
 
 
+@pytest.fixture
+def measure_job(spark, data_dir, configure):
+    """Runs a job on far too few shuffle partitions; returns the work that it took."""
+    configure({"spark.sql.shuffle.partitions": 2, "spark.tillsight.sortInputBytes": 4000})
+    return lambda name: event_log.measure(spark, lambda: JOBS[name](spark, data_dir))
+
+
+def largest_share(work, least_rows):
+    return max(max(tasks) / sum(tasks) for tasks in work.stages if sum(tasks) >= least_rows)
+
+
+def test_many_outlets_are_published_in_small_tasks(spark, data_dir, configure, measure_job):
+    configure(AS_WITH_MANY_OUTLETS)
+    name = "outlet_etl_job"
+    assert largest_share(measure_job(name), MONTHS) < 1 / 4
+    assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+
+
+def test_the_days_of_many_outlets_are_flagged_in_small_tasks(configure, measure_job):
+    configure(AS_WITH_MANY_OUTLETS)
+    assert largest_share(measure_job("underperformance_alerts"), ROWS) < 1 / 4
+
+
+def test_days_are_not_shuffled_to_meet_the_means_of_few_outlets(measure_job):
+    assert measure_job("outlet_etl_job").rows_shuffled < 2 * ROWS
+
+
+def test_the_days_of_outlets_are_sent_from_small_scans(configure, most_sent):
+    configure(AS_WITH_MANY_OUTLETS)
+    assert most_sent("outlet_etl_job") < ROWS / 2
+
+
 def test_the_days_behind_outlet_reports_are_written_unsorted(spark, data_dir):
     assert not sorts_by_year(spark, data_dir, "outlet_reports_job")
 

@@ -16,7 +16,7 @@ from tillsight.config import OUTLET
 from tillsight.operators import periods, quality
 from tillsight.operators.dashboard import coloured_checks
 from tillsight.operators.enrich import enrich
-from tillsight.operators.skew import hot_among, split_off_hot
+from tillsight.operators.skew import hot_among, shuffles_sized_for, split_off_hot
 from tillsight.sources import storage
 
 logger = logging.getLogger(__name__)
@@ -106,8 +106,9 @@ def run_as_one(rows: DataFrame, output_dir: str) -> tuple[Checked, Published]:
 def run_per_outlet(rows: DataFrame, output_dir: str) -> tuple[Checked, Published]:
     """Process each outlet as a run with its own mean, report and gate; publish those that pass."""
     write = folder_writer(output_dir)
-    checked = record_checks(quality.check_runs(rows, OUTLET), write, OUTLET)
-    passed, failed = map(checked.runs.where, (quality.has_passed(), ~quality.has_passed()))
-    # The join drops failed outlets only after its shuffle, which is too late for a hot one.
-    candidates = split_off_hot(rows, hot_among(failed, OUTLET, "total_records")).ordinary
-    return checked, publish(enrich(candidates, OUTLET, baselines=passed), write, OUTLET)
+    with shuffles_sized_for(rows):
+        checked = record_checks(quality.check_runs(rows, OUTLET), write, OUTLET)
+        passed, failed = map(checked.runs.where, (quality.has_passed(), ~quality.has_passed()))
+        # The join drops failed outlets only after its shuffle, which is too late for a hot one.
+        candidates = split_off_hot(rows, hot_among(failed, OUTLET, "total_records")).ordinary
+        return checked, publish(enrich(candidates, OUTLET, baselines=passed), write, OUTLET)
