@@ -199,6 +199,13 @@ def test_the_days_behind_outlet_reports_are_written_unsorted(spark, data_dir):
     assert not sorts_by_year(spark, data_dir, "outlet_reports_job")
 
 
+def test_reports_of_many_outlets_are_built_in_small_tasks(spark, data_dir, configure, measure_job):
+    configure(AS_WITH_MANY_OUTLETS)
+    name = "outlet_reports_job"
+    assert largest_share(measure_job(name), MONTHS) < 1 / 4
+    assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+
+
 def test_uploads_are_compared_in_small_tasks(largest_task):
     assert largest_task("file_restatement_diff") < ROWS / 4
 

@@ -12,6 +12,7 @@ from tillsight.config import ALERT_PCT, OUTLET, UNDERPERFORMANCE_FACTOR
 from tillsight.functions.exact import as_doubles
 from tillsight.operators import quality, reports
 from tillsight.operators.enrich import enrich
+from tillsight.operators.skew import shuffles_sized_for
 from tillsight.plans.inputs import classified_days, flagged_days, raw_rows, sales_days
 from tillsight.plans.processing import folder_writer, run_per_outlet
 from tillsight.session import run_together
@@ -89,7 +90,10 @@ def outlet_reports_job(
         report = BUSINESS_REPORTS[name].build(condensed, OUTLET)
         return _main_figures(name, write(name, report), OUTLET)
 
-    with staged(reports.condense(published.daily_enriched, OUTLET), "condensed-days") as days:
+    with (
+        shuffles_sized_for(published.daily_enriched),
+        staged(reports.condense(published.daily_enriched, OUTLET), "condensed-days") as days,
+    ):
         written = run_together(spark, *(partial(store, name, days) for name in BUSINESS_REPORTS))
     return reduce(DataFrame.union, written)
 
